@@ -48,8 +48,9 @@ def normalize(text: Column | str) -> Column:
 
 
 def prose(text: Column | str) -> Column:
-    """``text`` without its links and mentions."""
-    return F.regexp_replace(text, LINK_OR_MENTION, " ")
+    """``text`` without its links and mentions. Most posts have none, and skip the costlier pattern."""
+    may_have_some = F.contains(text, F.lit("@")) | F.contains(text, F.lit("://"))
+    return F.coalesce(F.when(may_have_some, F.regexp_replace(text, LINK_OR_MENTION, " ")), text)
 
 
 def tokens(text: Column | str) -> Column:

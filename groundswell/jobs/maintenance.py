@@ -37,7 +37,8 @@ def compact(table: Table, tidy: Callable[[DataFrame], DataFrame] = lambda rows:
     """
     partitions = [value for value, pieces in table.pieces_per_partition().items() if pieces >= min_pieces]
     if partitions:
-        table.replace(tidy(table.read(partitions)), partitions)
+        rows = tidy(table.read(partitions))
+        table.replace(rows if table.partitioning else rows.hint("rebalance"), partitions)
 
 
 def compact_posts(lake: LakeTable, min_pieces: int = 1) -> DataFrame:

@@ -75,6 +75,33 @@ def related_keywords(
     )
 
 
+def community_spread(alerts: DataFrame, posts: DataFrame, communities: DataFrame, windows: Windows) -> DataFrame:
+    """Per alert, how its authors divide among ``communities``, a table of (``did``, ``community``).
+
+    A ``top_community_share`` near 1 marks a trend inside one circle. Authors of no community count towards
+    ``unique_authors`` only.
+    """
+    is_placed = F.col("community").isNotNull()
+    largest = F.min(F.when(is_placed, F.struct(-F.col("count"), "community", "count")))
+    authors = materialize(
+        posts_behind(alerts.select(*_ALERT, "window_end"), posts, windows.slide)
+        .select(*_ALERT, F.col("author_did").alias("did"))
+        .distinct()
+    )
+    return (
+        authors.join(communities, "did", "left")
+        .groupBy(*_ALERT, "community")
+        .count()
+        .groupBy(*_ALERT)
+        .agg(
+            F.sum("count").alias("unique_authors"),
+            F.count("community").alias("communities"),
+            largest["community"].alias("top_community"),
+            (F.coalesce(largest["count"], F.lit(0)) / F.sum("count")).alias("top_community_share"),
+        )
+    )
+
+
 def trend_stories(alerts: DataFrame, posts: DataFrame, rules: TrendRules, min_overlap: float = 0.5) -> DataFrame:
     """Each alert with its story, which is named after the story's first alert.
 

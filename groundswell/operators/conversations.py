@@ -1,11 +1,12 @@
-"""The structure that replies and mentions give to posts: threads, interactions and influence."""
+"""The structure that replies and mentions give to posts: threads, influence and communities."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.times import floor_time
 from groundswell.operators.terms import each_term, with_mention_terms
-from groundswell.plans.graphs import follow_to_roots, page_rank
+from groundswell.plans.communities import find_communities
+from groundswell.plans.graphs import both_directions, follow_to_roots, page_rank, relabel
 from groundswell.plans.reuse import materialize
 from groundswell.settings import HOUR
 
@@ -87,6 +88,34 @@ def author_influence(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     return page_rank(as_graph(edges), damping).withColumnsRenamed({"node": "did", "score": "influence"})
 
 
+def author_communities(edges: DataFrame) -> DataFrame:
+    """Each account with its ``community``, which is named after the member with the most interactions.
+
+    ``inside_share`` is the part of the account's interactions that stay in its community.
+    """
+    graph = materialize(as_graph(edges))
+    members = materialize(find_communities(graph))
+    accounts = materialize(
+        relabel(both_directions(graph), "target", members)
+        .join(members.toDF("source", "number"), "source")
+        .groupBy(F.col("source").alias("did"), "number")
+        .agg(
+            F.sum("weight").alias("interactions"),
+            F.sum(F.when(F.col("target") == F.col("number"), F.col("weight")).otherwise(0)).alias("inside"),
+        )
+    )
+    communities = accounts.groupBy("number").agg(
+        F.min(F.struct(-F.col("interactions"), "did"))["did"].alias("community"), F.count("*").alias("community_size")
+    )
+    return accounts.join(materialize(communities), "number").select(
+        "did",
+        "community",
+        "community_size",
+        "interactions",
+        (F.col("inside") / F.col("interactions")).alias("inside_share"),
+    )
+
+
 def _roots_of_stored(posts: DataFrame) -> DataFrame:
     is_reply = F.col("reply_to").isNotNull()
     parents = posts.select(F.col("uri").alias("parent"))

@@ -7,11 +7,11 @@ trending keywords, phrases, hashtags and accounts, in batch and in the streaming
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.scores import confidence_score, growth_rate
-from groundswell.functions.times import during, floor_time, micros_between, shift
+from groundswell.functions.times import during, floor_time, micros, micros_between, shift
 from groundswell.operators.terms import each_term
 from groundswell.plans.ranking import smallest_values, top_k
 from groundswell.plans.reuse import materialize
@@ -31,17 +31,17 @@ def detect_trends(
     only numbers and picks the few terms per window that can reach the top; a second looks up the posts
     behind those. The first pass runs at once, and ``posts`` is worth caching until the second is done.
     """
-    growth = term_growth(pane_counts(posts, rules.windows.slide, by), rules.windows, by)
+    pane = rules.windows.slide
+    growth = term_growth(without_sparse_panes(pane_counts(posts, pane, by), rules, by), rules.windows, by)
     rising = growth.where(is_rising(rules) & is_warmed_up(rules))
     if starting is not None:
         rising = rising.where(during("window_start", starting))
     finalists = materialize(_finalists(rising, rules, by))
 
     alert = finalists.columns
-    evidence = posts_behind(finalists, posts, rules.windows.slide, by).select(*alert, "author_did", "uri")
-    per_author = top_k(evidence, [*alert, "author_did"], ["uri"], rules.samples, "nth_post")
-    authors = per_author.groupBy(*alert).agg(F.count_if(F.col("nth_post") == 1).alias("unique_authors"))
-    samples = smallest_values(per_author, alert, "uri", rules.samples, "sample_posts")
+    evidence = _behind(finalists, each_term(posts), pane, by)
+    authors = evidence.groupBy(*alert).agg(F.count_distinct("author_did").alias("unique_authors"))
+    samples = smallest_values(evidence, alert, "uri", rules.samples, "sample_posts")
     trends = with_scores(authors.join(samples, alert)).where(F.col("unique_authors") >= rules.min_authors)
     return rank_trends(trends, rules.top, [*by, "window_start"]).select(*by, *ALERT.names)
 
@@ -60,6 +60,17 @@ def pane_counts(posts: DataFrame, pane: timedelta, by: Sequence[str] = ()) -> Da
     )
 
 
+def without_sparse_panes(panes: DataFrame, rules: TrendRules, by: Sequence[str] = ()) -> DataFrame:
+    """Leave out the panes that play no part in any window that could reach the minimum frequency.
+
+    Most terms are rare, so this is most panes. A term has one row per pane, however hot it is.
+    """
+    size, slide = micros(rules.windows.size), micros(rules.windows.slide)
+    in_time = Window.partitionBy(*by, "keyword").orderBy(F.unix_micros("pane_start"))
+    nearby = F.sum("occurrences").over(in_time.rangeBetween(slide - size, 2 * size - slide))
+    return panes.withColumn("nearby", nearby).where(F.col("nearby") >= rules.min_frequency).drop("nearby")
+
+
 def term_growth(panes: DataFrame, windows: Windows, by: Sequence[str] = ()) -> DataFrame:
     """Score every term in every window where it occurs against the adjacent earlier window."""
     current = F.col("is_current")
@@ -120,13 +131,8 @@ def rank_trends(trends: DataFrame, top: int, chart: Sequence[str] = ("window_sta
 
 
 def posts_behind(alerts: DataFrame, posts: DataFrame, pane: timedelta, by: Sequence[str] = ()) -> DataFrame:
-    """One row per alert and post of its window that has its keyword, with the columns of both.
-
-    Cutting the windows into panes of length ``pane`` makes this an equi-join.
-    """
-    panes = for_each_step(alerts, "pane_start", F.col("window_start"), shift("window_end", -pane), pane)
-    uses = each_term(posts.withColumn("pane_start", floor_time("created_at", pane)), once_per_post=True)
-    return uses.join(panes, [*by, "keyword", "pane_start"]).drop("pane_start")
+    """One row per alert and post of its window that has its keyword, with the columns of both."""
+    return _behind(alerts, each_term(posts, once_per_post=True), pane, by)
 
 
 def trends_by_authors(posts: DataFrame, rules: TrendRules) -> DataFrame:
@@ -162,8 +168,15 @@ def trends_from_counts(counts: DataFrame, rules: TrendRules) -> DataFrame:
     return rank_trends(trends, rules.top, ["window_start", "window_end"])
 
 
+def _behind(alerts: DataFrame, uses: DataFrame, pane: timedelta, by: Sequence[str]) -> DataFrame:
+    """Pair alerts with the uses of their keywords. Cutting the windows into panes makes it an equi-join."""
+    panes = for_each_step(alerts, "pane_start", F.col("window_start"), shift("window_end", -pane), pane)
+    uses = uses.withColumn("pane_start", floor_time("created_at", pane))
+    return uses.join(panes, [*by, "keyword", "pane_start"]).drop("pane_start")
+
+
 def _finalists(rising: DataFrame, rules: TrendRules, by: Sequence[str]) -> DataFrame:
     """The strongest terms that surely have enough authors, and all whose authors are still in doubt."""
     doubtful = F.when(F.col("authors_at_least") < rules.min_authors, F.col("keyword"))
     ranked = rank_trends(rising.withColumn("doubtful", doubtful), rules.top, [*by, "window_start", "doubtful"])
-    return ranked.select(*by, "keyword", "window_start", "window_end", "frequency", "previous_frequency")
+    return ranked.select("window_start", "window_end", *by, "keyword", "frequency", "previous_frequency")

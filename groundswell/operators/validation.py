@@ -24,7 +24,7 @@ MISSING_REQUIRED = "missing_required"
 
 def conform_posts(posts: DataFrame, on_error: OnError = "flag") -> DataFrame:
     """Bring rows to the post model: absent optional columns are added and null lists become empty."""
-    _require_columns(posts, REQUIRED_POST_FIELDS)
+    require_columns(posts, REQUIRED_POST_FIELDS)
     absent = {field.name: F.lit(None).cast(field.dataType) for field in POST if field.name not in posts.columns}
     lists = {name: F.coalesce(name, F.array().cast(STRINGS)) for name in ("mentions", "hashtags")}
     complete = ~any_null(*map(F.col, REQUIRED_POST_FIELDS))
@@ -33,7 +33,7 @@ def conform_posts(posts: DataFrame, on_error: OnError = "flag") -> DataFrame:
 
 def validate_counts(counts: DataFrame, on_error: OnError = "flag") -> DataFrame:
     """Check window counts: no negative numbers, a window of positive length, and a matching key."""
-    _require_columns(counts, COUNT.names)
+    require_columns(counts, COUNT.names)
     rules = {
         "negative_count": F.col("count") >= 0,
         "negative_authors": F.col("unique_authors") >= 0,
@@ -48,7 +48,7 @@ def validate_alerts(alerts: DataFrame, on_error: OnError = "flag", *, keyed: boo
 
     The model allows an alert without a keyword. ``keyed`` rejects it, for tables that are keyed by one.
     """
-    _require_columns(alerts, ALERT.names)
+    require_columns(alerts, ALERT.names)
     rules = {
         "negative_frequency": F.col("frequency") >= 0,
         "confidence_range": F.col("confidence_score").between(0, 1),
@@ -70,7 +70,7 @@ def any_null(*values: Column) -> Column:
     return reduce(operator.or_, (value.isNull() for value in values))
 
 
-def _require_columns(rows: DataFrame, required: Iterable[str]) -> None:
+def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
     absent = [name for name in required if name not in rows.columns]
     if absent:
         raise ValueError(f"required columns are absent: {', '.join(absent)}")

@@ -1,4 +1,4 @@
-"""Top-k per key. Spark trims each group to k rows before the shuffle, so a hot key costs little."""
+"""Top-k per key. Each group is trimmed before its rows meet in one task, so a hot key costs little."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,35 @@ from pyspark.sql import functions as F
 
 type Order = Sequence[Column | str]
 
+# Spark itself trims groups before the shuffle only for a top shorter than this. Longer ones are sharded.
+_LONG_TOP = 1000
+_SHARDS = 256
+
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each key by ``order``, numbered from 1 in the column ``rank``."""
+    if k >= _LONG_TOP:
+        sharded = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), F.lit(_SHARDS)))
+        rows = _numbered_top(sharded, [*keys, "_shard"], order, k, rank).select(*rows.columns)
+    return _numbered_top(rows, keys, order, k, rank)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each key by ``order``."""
+    return top_k(rows, keys, order, 1, "_position").drop("_position")
+
+
+def smallest_values(rows: DataFrame, keys: Sequence[str], column: str, k: int, name: str) -> DataFrame:
+    """One row per key with the sorted list ``name`` of its ``k`` smallest distinct values of ``column``."""
+    return (
+        rows.withColumn("_position", F.dense_rank().over(Window.partitionBy(*keys).orderBy(column)))
+        .where(F.col("_position") <= k)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set(column)).alias(name))
+    )
+
+
+def _numbered_top(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     # Uris and account ids all begin alike. Leading with a hash lets the sort decide on 8-byte prefixes.
     group = Window.partitionBy("_key_hash", *keys).orderBy(*order)
     return (
@@ -19,14 +45,3 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str
         .withColumn(rank, F.col(rank).cast("long"))
         .drop("_key_hash")
     )
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """The first row of each key by ``order``."""
-    return top_k(rows, keys, order, 1, "_position").drop("_position")
-
-
-def smallest_values(rows: DataFrame, keys: Sequence[str], column: str, k: int, name: str) -> DataFrame:
-    """One row per key with the sorted list ``name`` of its ``k`` smallest values of ``column``."""
-    smallest = top_k(rows.select(*keys, column), keys, [column], k, "_position")
-    return smallest.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias(name))

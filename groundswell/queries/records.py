@@ -10,7 +10,7 @@ from groundswell.queries import sql
 from groundswell.queries.common import stored_posts
 from groundswell.schemas import ALERT, ALERT_RECORD, COUNT, POST, flagged
 from groundswell.session import work_folder
-from groundswell.sources.feed import REJECTED_FRAME, landed_frames
+from groundswell.sources.feed import REJECTED_FRAME, LandedFrames
 from groundswell.sources.inputs import input_path, read_input
 from groundswell.sources.messages import REJECTED_MESSAGE, decode_alerts, decode_posts
 from groundswell.sources.table import Table
@@ -56,7 +56,7 @@ FIRST_DELIVERIES_SQL = sql.KEPT_POSTS
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw feed as JSON files, load its posts into a table, and say what became of every frame."""
     folder = work_folder(spark, "feed-ingest")
-    landed = landed_frames(spark, f"{folder}/frames")
+    landed = LandedFrames(spark, f"{folder}/frames")
     landed.publish(read_input(spark, data_dir, "feed_frames"))
     posts = Table(spark, f"{folder}/posts", transfers.INGESTED_POST)
     return transfers.ingest_frames(landed.read(), posts, Table(spark, f"{folder}/quarantine", REJECTED_FRAME))

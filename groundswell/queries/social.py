@@ -75,6 +75,11 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.author_influence(interaction_edges(spark, data_dir))
 
 
+def author_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts split into communities by their replies and mentions."""
+    return conversations.author_communities(interaction_edges(spark, data_dir))
+
+
 def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post with the root of its conversation and its depth in it."""
     return conversations.thread_roots(stored_posts(spark, data_dir))

@@ -1,6 +1,7 @@
 """Trends in stored posts, and what lies behind them."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from groundswell.operators.terms import TERM_COLUMNS
 from groundswell.plans.reuse import cached, materialize
 from groundswell.queries import sql
 from groundswell.queries.common import HOURLY_RULES, RULES, keyword_posts, stored_lexicon, stored_posts
+from groundswell.queries.social import author_communities
 from groundswell.schemas import ALERT
 from groundswell.session import work_folder
 from groundswell.settings import TrendRules
@@ -142,7 +144,7 @@ WHERE [live_frequency, live_authors, live_rank] IS DISTINCT FROM [full_frequency
 
 def trend_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each alert, who posted first and whether a few accounts produce most of it."""
-    return _explained(spark, data_dir, lambda alerts, posts: context.trend_drivers(alerts, posts, RULES.windows))
+    return _explained(spark, data_dir, partial(context.trend_drivers, windows=RULES.windows))
 
 
 _WINDOW_WORDS = f"SELECT *, term AS keyword FROM ({sql.windowed(sql.OCCURRENCES)})"
@@ -159,7 +161,7 @@ GROUP BY window_start, keyword"""
 
 def related_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each alert, the five words most often posted together with its keyword."""
-    return _explained(spark, data_dir, lambda alerts, posts: context.related_keywords(alerts, posts, RULES.windows))
+    return _explained(spark, data_dir, partial(context.related_keywords, windows=RULES.windows))
 
 
 RELATED_KEYWORDS_SQL = f"""
@@ -179,9 +181,15 @@ SELECT window_start, keyword, related_keyword, shared_posts, related_posts,
 FROM shared JOIN volumes USING (window_start) WHERE shared_posts >= 2 QUALIFY related_rank <= 5"""
 
 
+def trend_community_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alert, how many communities its authors come from, to tell one circle's trend from a broad one."""
+    spread = partial(context.community_spread, communities=author_communities(spark, data_dir), windows=RULES.windows)
+    return _explained(spark, data_dir, spread)
+
+
 def trend_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts grouped into stories: those that belong to one event, across keywords and windows."""
-    return _explained(spark, data_dir, lambda alerts, posts: context.trend_stories(alerts, posts, RULES))
+    return _explained(spark, data_dir, partial(context.trend_stories, rules=RULES))
 
 
 TREND_STORIES_SQL = f"""

@@ -7,11 +7,18 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# These only take effect when the JVM starts, where they can be overridden through ``build_session``.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A service runs the same plans in every batch; by default there is no room to keep them all compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default encoding of timestamps has no statistics, so time filters could skip no row groups.
@@ -24,8 +31,7 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "groundswell", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and the recommended ones wherever the cluster has not chosen."""
-    conf = SparkConf().setAll(list((settings or {}).items())).setIfMissing("spark.ui.enabled", "false")
-    spark = SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in unchosen(spark, RECOMMENDED_SETTINGS).items():
         spark.conf.set(key, value)
     return spark

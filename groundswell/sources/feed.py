@@ -8,10 +8,10 @@ from pyspark.sql.types import ArrayType
 
 from groundswell.functions.text import primary_language
 from groundswell.functions.times import parse_iso_time
-from groundswell.functions.wire import parse_json_object
+from groundswell.functions.wire import JSON_WRITE_OPTIONS, parse_json_object
 from groundswell.operators.validation import MALFORMED, MISSING_REQUIRED, OK, any_null
 from groundswell.schemas import FRAME, STRING, STRINGS, record
-from groundswell.sources.topics import FolderTopic
+from groundswell.sources.topics import FolderTopic, Reader
 
 POST_COLLECTION = "example.feed.post"
 SKIPPED = "skipped"
@@ -33,9 +33,25 @@ _PAYLOAD = record(
 )
 
 
-def landed_frames(spark: SparkSession, path: str) -> FolderTopic:
-    """The folder where frames land as JSON lines."""
-    return FolderTopic(spark, path, FRAME, "json")
+class LandedFrames(FolderTopic):
+    """The folder where frames land as JSON lines.
+
+    A line that cannot be read becomes the payload of a frame without a number, and so ends up in quarantine.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, FRAME)
+
+    def _load(self, reader: Reader, path: str) -> DataFrame:
+        lines = reader.schema(record(FRAME, unreadable=STRING)).option("timeZone", "UTC")
+        return lines.json(path, columnNameOfCorruptRecord="unreadable").select(
+            F.when(F.col("unreadable").isNull(), F.col("frame_seq")).alias("frame_seq"),
+            "relayed_at",
+            F.coalesce("unreadable", "payload").alias("payload"),
+        )
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.options(**JSON_WRITE_OPTIONS).json(path)
 
 
 def parse_frames(
@@ -51,7 +67,7 @@ def parse_frames(
     has_body = frame["op"] != "delete"
     wanted = frame["op"].isin(*operations) & (frame["collection"] == collection)
     status = (
-        F.when(frame.isNull(), MALFORMED)
+        F.when(any_null(frame, F.col("frame_seq"), F.col("relayed_at")), MALFORMED)
         .when(~wanted.eqNullSafe(True), SKIPPED)
         .when(any_null(frame["did"], frame["rkey"]), MISSING_REQUIRED)
         .when(has_body & any_null(body["text"], body["createdAt"]), MISSING_REQUIRED)

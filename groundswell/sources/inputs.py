@@ -3,9 +3,11 @@
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from groundswell import schemas
 from groundswell.functions.text import Lexicon, normalize
+from groundswell.operators.validation import require_columns
 
 INPUT_SCHEMAS = {
     "posts": schemas.DELIVERY,
@@ -32,6 +34,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(folder, name))
 
 
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet read with ``schema``. It fails at once if a column is absent, unless posts may go without it."""
+    optional = set(schemas.POST.names) - set(schemas.REQUIRED_POST_FIELDS) if "uri" in schema.names else set()
+    require_columns(spark.read.parquet(path), [name for name in schema.names if name not in optional])
+    return spark.read.schema(schema).parquet(path)
+
+
 def load_lexicon(stop_words: DataFrame) -> Lexicon:
     """The lexicon for a table of (word, language) rows."""
     entries = stop_words.select("language", normalize("word")).dropna().take(MAX_STOP_WORDS + 1)

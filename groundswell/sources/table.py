@@ -9,12 +9,13 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from groundswell.sources.files import Files
 
@@ -27,31 +28,43 @@ class Load(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """A table's partition column, and how to compute it from a row."""
+    """A table's partition column, and how to compute it from a row: a date, number or word, never null."""
 
     name: str
     value: Column
 
 
+def by_column(name: str) -> Partitioning:
+    return Partitioning(name, F.col(name))
+
+
+def by_hash(column: str, buckets: int) -> Partitioning:
+    """The column is named after the number of buckets, so that a table refuses a writer with another."""
+    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(column), F.lit(buckets)))
+
+
 class _Commit(NamedTuple):
     version: int
     folders: list[str]
     last_loads: dict[str, int]
+    schema: dict | None = None
+    partition: str | None = None
 
     def includes(self, load: Load | None) -> bool:
-        return load is not None and load.writer in self.last_loads and load.number <= self.last_loads[load.writer]
+        return load is not None and load.number <= self.last_loads.get(load.writer, -1)
 
-
-def by_column(name: str) -> Partitioning:
-    return Partitioning(name, F.col(name))
-
-
-def by_hash(column: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", F.pmod(F.xxhash64(column), F.lit(buckets)))
+    def folders_of(self, partitions: Iterable[object] | None) -> list[str]:
+        if partitions is None:
+            return self.folders
+        values = set(map(str, partitions))
+        return [folder for folder in self.folders if _partition_value(folder) in values]
 
 
 class Table:
-    """A folder of Parquet files with a declared schema. One that was never written reads as empty."""
+    """A folder of Parquet files with a declared schema. One that was never written reads as empty.
+
+    Readers may declare fewer columns than are stored; writers must declare them all.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning | None = None
@@ -63,12 +76,11 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as of now, with the partition column. Only the folders of ``partitions`` are listed."""
-        empty = self._with_partition(self.spark.range(0).select(*map(_null_of, self.schema)))
-        folders = self._within(self._latest().folders, partitions)
+        folders = _latest_commit(self._files).folders_of(partitions)
         if not folders:
-            return empty.limit(0)
-        reader = self.spark.read.schema(empty.schema).option("basePath", self._files.root)
-        return reader.parquet(*map(self._files.path, folders)).select(*empty.columns)
+            return self._empty
+        reader = self.spark.read.schema(self._empty.schema).option("basePath", self._files.root)
+        return reader.parquet(*map(self._files.path, folders)).select(*self._empty.columns)
 
     def append(self, rows: DataFrame, load: Load | None = None, split_by: Column | None = None) -> None:
         """Add ``rows``. Those that differ in the number ``split_by`` go to different files."""
@@ -78,10 +90,8 @@ class Table:
         """Add those of ``rows``, which are unique by ``keys``, whose key no partition holds yet."""
         self.append(rows.join(self.read().select(*keys), list(keys), "left_anti"), load)
 
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[object] | None = None, load: Load | None = None
-    ) -> None:
-        """Put ``rows`` in the place of ``partitions``, by default the whole table, also if there are none."""
+    def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None, load: Load | None = None) -> None:
+        """Add ``rows`` and drop ``partitions``, by default the whole table, also if there are no rows."""
         self._commit(rows, partitions, load, None)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
@@ -93,74 +103,85 @@ class Table:
         self.replace(combine(self.read(touched).unionByName(rows)), touched, load)
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
-        """The partitions that ``rows`` belong in; None, meaning everything, if the table has none."""
+        """The stored partitions that ``rows`` fall in; None, meaning everything, without partitioning."""
         if self.partitioning is None:
             return None
-        return [value for (value,) in rows.select(self.partitioning.value.cast("string")).distinct().collect()]
+        stored = self.pieces_per_partition()
+        values = rows.select(self.partitioning.value.cast("string")).distinct().collect() if stored else []
+        return [value for (value,) in values if value in stored]
 
     def pieces_per_partition(self) -> Counter[str]:
-        """How many separate writes each partition consists of."""
-        return Counter(map(_partition_value, self._latest().folders))
+        """How many separate writes each partition consists of. Without partitioning, its name is ''."""
+        return Counter(map(_partition_value, _latest_commit(self._files).folders))
 
     def has_taken(self, load: Load | None) -> bool:
-        return self._latest().includes(load)
+        return _latest_commit(self._files).includes(load)
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed, to expire once no job is using the table."""
-        unused = set(self._files.matching(self._folder_pattern("*"))) - set(self._latest().folders)
+        unused = set(self._pieces("*")) - set(_latest_commit(self._files).folders)
         return sorted(map(self._files.path, unused))
 
     def _commit(
-        self, rows: DataFrame, replaced: Iterable[object] | None, load: Load | None, split_by: Column | None
+        self, rows: DataFrame, dropped: Iterable[object] | None, load: Load | None, split_by: Column | None
     ) -> None:
-        before = self._latest()
+        before = _latest_commit(self._files)
         if before.includes(load):
             return
-        kept = set(before.folders) - set(self._within(before.folders, replaced))
-        folders = sorted(kept.union(self._write(rows, split_by)))
+        schema = self._empty.schema
+        if before.schema and set(stored := StructType.fromJson(before.schema).names) != set(schema.names):
+            raise ValueError(f"{self._files.root} has the columns {stored}, not {schema.names}")
+        folders = set(before.folders).difference(before.folders_of(dropped)).union(self._write(rows, split_by))
         last_loads = before.last_loads | ({load.writer: load.number} if load else {})
-        after = _Commit(before.version + 1, folders, last_loads)
+        partition = self.partitioning.name if self.partitioning else None
+        after = _Commit(before.version + 1, sorted(folders), last_loads, schema.jsonValue(), partition)
         self._files.create_text(_commit_name(after.version), json.dumps(after._asdict()))
 
     def _write(self, rows: DataFrame, split_by: Column | None) -> list[str]:
         write_id = f"w{uuid.uuid4().hex}"
-        layout = [self.partitioning.name] if self.partitioning else []
-        rows = self._with_partition(rows)
-        # Rebalancing gives files of even size: small partitions share a task and a hot one is split.
-        if split_by is None:
-            rows = rows.hint("rebalance", *(layout or self.schema.names)).withColumn("piece", F.lit(write_id))
-        else:
-            piece = F.concat_ws("-", F.lit(write_id), split_by)
-            rows = rows.withColumn("piece", piece).hint("rebalance", *layout, "piece")
-        rows.write.mode("append").partitionBy(*layout, "piece").parquet(self._files.root)
-        return self._files.matching(self._folder_pattern(f"{write_id}*"))
-
-    def _latest(self) -> _Commit:
-        # Versions have no gaps, so a binary search finds the last without listing a long history.
-        def is_free(version: int) -> bool:
-            return not self._files.exists(_commit_name(version))
-
-        beyond = 1
-        while not is_free(beyond):
-            beyond *= 2
-        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
-        if version == 0:
-            return _Commit(0, [], {})
-        return _Commit(**json.loads(self._files.read_text(_commit_name(version))))
+        piece = F.lit(write_id) if split_by is None else F.concat_ws("-", F.lit(write_id), split_by)
+        rows, layout = self._with_partition(rows).withColumn("piece", piece), ["piece"]
+        if self.partitioning:
+            layout.insert(0, self.partitioning.name)
+            # Rebalancing gives few files of even size: small partitions share a task and a hot one is split.
+            rows = rows.hint("rebalance", *layout)
+        rows.write.mode("append").partitionBy(*layout).parquet(self._files.root)
+        return self._pieces(f"{write_id}*")
+
+    def _pieces(self, pattern: str) -> list[str]:
+        partition = f"{self.partitioning.name}=*/" if self.partitioning else ""
+        return self._files.matching(f"{partition}piece={pattern}")
+
+    @cached_property
+    def _empty(self) -> DataFrame:
+        blank = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
+        return self._with_partition(blank.select("row.*")).limit(0)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = rows.select(*self.schema.names).to(self.schema)
         return rows.withColumn(*self.partitioning) if self.partitioning else rows
 
-    def _folder_pattern(self, piece: str) -> str:
-        return f"{self.partitioning.name}=*/piece={piece}" if self.partitioning else f"piece={piece}"
 
-    @staticmethod
-    def _within(folders: Collection[str], partitions: Iterable[object] | None) -> list[str]:
-        if partitions is None:
-            return list(folders)
-        values = set(map(str, partitions))
-        return [folder for folder in folders if _partition_value(folder) in values]
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The existing table at ``path``, with the schema and partition column that it was written with."""
+    commit = _latest_commit(Files(spark, path))
+    if commit.schema is None:
+        raise FileNotFoundError(f"no table has been committed at {path}")
+    partitioning = by_column(commit.partition) if commit.partition else None
+    return Table(spark, path, StructType.fromJson(commit.schema).toNullable(), partitioning)
+
+
+def _latest_commit(files: Files) -> _Commit:
+    """Versions have no gaps, so a binary search finds the last without listing a long history."""
+
+    def is_free(version: int) -> bool:
+        return not files.exists(_commit_name(version))
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+    return _Commit(**json.loads(files.read_text(_commit_name(version)))) if version else _Commit(0, [], {})
 
 
 def _commit_name(version: int) -> str:
@@ -168,8 +189,4 @@ def _commit_name(version: int) -> str:
 
 
 def _partition_value(folder: str) -> str:
-    return folder.split("/")[0].partition("=")[2]
-
-
-def _null_of(field: StructField) -> Column:
-    return F.lit(None).cast(field.dataType).alias(field.name)
+    return folder.rpartition("/")[0].partition("=")[2]

@@ -3,15 +3,17 @@
 import uuid
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from groundswell.functions.wire import JSON_WRITE_OPTIONS
 from groundswell.schemas import MESSAGE
 from groundswell.sources.files import Files
 from groundswell.sources.table import Load
 
+type Reader = DataFrameReader | DataStreamReader
+
 KAFKA_SCHEME = "kafka://"
 
 
@@ -26,41 +28,41 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A folder of Parquet or JSON files with a declared schema, by default that of keyed messages.
+    """A folder of files with a declared schema, by default Parquet files of keyed messages.
 
     Each publication is written under a hidden name and then renamed, so readers see it whole, and a
     load that is published again is ignored. This needs a file system that renames folders atomically.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType = MESSAGE, file_format: str = "parquet"
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = MESSAGE) -> None:
         self.spark = spark
         self.schema = schema
-        self.file_format = file_format
         self._files = Files(spark, path)
 
     def publish(self, rows: DataFrame, load: Load | None = None) -> None:
         attempt = uuid.uuid4().hex
         segment = f"segment-{load.writer}-{load.number:010d}" if load else f"segment-{attempt}"
-        if self._files.exists(segment):
-            return
-        draft = f"_draft-{attempt}"
-        options = JSON_WRITE_OPTIONS if self.file_format == "json" else {}
-        rows.select(*self.schema.names).write.save(self._files.path(draft), self.file_format, **options)
-        self._files.publish(draft, segment)
+        if not self._files.exists(segment):
+            draft = f"_draft-{attempt}"
+            self._save(rows.select(*self.schema.names), self._files.path(draft))
+            self._files.publish(draft, segment)
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(self._files.root, self.file_format, self.schema, **self._read_options)
+        return self._open(self.spark.read)
 
     def stream(self) -> DataFrame:
-        """The rows as a stream. A consumer may start before anything is published."""
+        return self._open(self.spark.readStream)
+
+    def _open(self, reader: Reader) -> DataFrame:
+        # A consumer may start before anything has been published.
         self._files.create_root()
-        return self.spark.readStream.load(self._files.root, self.file_format, self.schema, **self._read_options)
+        return self._load(reader.option("recursiveFileLookup", "true"), self._files.root)
 
-    @property
-    def _read_options(self) -> dict[str, str]:
-        return {"recursiveFileLookup": "true", "timeZone": "UTC"}
+    def _load(self, reader: Reader, path: str) -> DataFrame:
+        return reader.schema(self.schema).parquet(path)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
 
 class KafkaTopic:

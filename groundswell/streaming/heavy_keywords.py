@@ -49,7 +49,7 @@ class HeavyKeywords:
 
     def _summarize(self, counters: DataFrame) -> DataFrame:
         """Add up equal counters, then lower all of a date's by its k-th largest and keep what stays positive."""
-        group = ["post_date", "is_total"]
+        group, order = ["post_date", "is_total"], [F.desc("count"), KEYWORD]
         added = (
             counters.groupBy("post_date", KEYWORD)
             .agg(F.sum("count").alias("count"))
@@ -58,7 +58,7 @@ class HeavyKeywords:
         is_last = ~F.col("is_total") & (F.col("rank") == self.counters)
         cut = F.max(F.when(is_last, F.col("count")).otherwise(0)).over(Window.partitionBy(*group))
         return (
-            top_k(added, group, [F.desc("count"), KEYWORD], self.counters)
+            top_k(added, group, order, self.counters)
             .withColumn("count", F.col("count") - cut)
             .where(F.col("count") > 0)
         )

@@ -44,5 +44,7 @@ def producer_service(
         published = statuses.pop(OK, 0)
         return {"posts_processed": published} | {f"frames_{status}": count for status, count in statuses.items()}
 
-    unique = first_arrivals(frames, ["frame_seq"], "relayed_at", disorder)
+    # Unreadable lines have no number, so only their text tells them apart.
+    frames = frames.withColumn("unnumbered", F.when(F.col("frame_seq").isNull(), F.col("payload")))
+    unique = first_arrivals(frames, ["frame_seq", "unnumbered"], "relayed_at", disorder)
     return Service(checkpoint, Flow("posts", parse_frames(unique, collection=collection), publish))

@@ -4,7 +4,8 @@ import logging
 import threading
 import time
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -74,13 +75,21 @@ class Service:
         self.report = Report()
         self._report_lock = threading.Lock()
 
-    def start(self, every: timedelta) -> list[StreamingQuery]:
-        """Keep processing new input, in a batch ``every`` so often, until the queries are stopped."""
-        return self._start_all(processingTime=interval(every))
+    @staticmethod
+    def run_continuously(services: Sequence["Service"], every: timedelta) -> None:
+        """Keep ``services`` processing new input, in a batch ``every`` so often, until one fails or is stopped."""
+        with ExitStack() as stack:
+            started = [stack.enter_context(service._running(processingTime=interval(every))) for service in services]
+            queries = [query for flows in started for query in flows]
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
 
     def catch_up(self) -> Report:
         """Process the input that is there now and stop. Open windows wait in the checkpoint."""
-        return self.wait_for(self._start_all(availableNow=True))
+        with self._running(availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
+        return self.report
 
     def drain(self) -> Report:
         """Process the remaining input and close all windows. The checkpoint accepts no posts afterwards."""
@@ -94,31 +103,25 @@ class Service:
             mark = self.spark.range(0, 1, numPartitions=1).select(F.lit(END_OF_TIME).alias("created_at"))
             _end_marks(self.spark, self.checkpoint).publish(mark, Load("end", 0))
 
-    def wait_for(self, queries: Sequence[StreamingQuery]) -> Report:
-        """Wait until ``queries`` end. If one fails, stop the others and raise its error."""
-        running = list(queries)
-        try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            for query in queries:
-                query.stop()
-        states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            log.warning("%d rows were ignored because their source delivered them too far out of order", dropped)
-            self.report.counters["rows_behind_watermark"] += dropped
-        return self.report
-
-    def _start_all(self, **trigger: bool | str) -> list[StreamingQuery]:
+    @contextmanager
+    def _running(self, **trigger: bool | str) -> Iterator[list[StreamingQuery]]:
+        """Start all flows, and leave none running however the block ends."""
         queries: list[StreamingQuery] = []
         try:
             for flow in self.flows:
                 queries.append(self._start(flow, trigger))
-        except Exception:
+            yield queries
+        finally:
             for query in queries:
                 query.stop()
-            raise
-        return queries
+                self._count_ignored_rows(query)
+
+    def _count_ignored_rows(self, query: StreamingQuery) -> None:
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if ignored := sum(state.numRowsDroppedByWatermark for state in states):
+            log.warning("ignored %d rows that came too far out of order, or after the service was drained", ignored)
+            with self._report_lock:
+                self.report.counters["rows_behind_watermark"] += ignored
 
     def _start(self, flow: Flow, trigger: Mapping[str, bool | str]) -> StreamingQuery:
         # A batch without input is only worth running if moving the watermark releases rows.
