@@ -29,12 +29,20 @@ def sql_rows(data_dir: str, statement: str) -> list[dict]:
 
 
 def rows_of(result: DataFrame) -> list[dict]:
-    """The rows as dictionaries, with times as aware datetimes."""
-    return result.toArrow().to_pylist()
+    """The rows as dictionaries, with times in UTC."""
+    return [{name: _in_utc(value) for name, value in row.items()} for row in result.toArrow().to_pylist()]
+
+
+def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The values of ``columns``, by default all, in sorted rows. Nulls come first."""
+    rows = (tuple(row.values()) for row in rows_of(result.select(*columns or result.columns)))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    assert_same_table(result.toArrow(), sql_table(data_dir, statement))
+    expected = sql_table(data_dir, statement)
+    assert expected.num_rows, "an empty result would prove nothing"
+    assert_same_table(result.toArrow(), expected)
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
@@ -60,7 +68,8 @@ def _kind(kind: pa.DataType) -> str:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(map(_in_utc, column.to_pylist()) for column in table.columns), strict=True)
+    columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    rows = zip(*(column.to_pylist() for column in columns), strict=True)
     return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 
