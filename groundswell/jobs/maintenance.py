@@ -11,7 +11,7 @@ from groundswell.operators.monitoring import hourly_summaries, readings
 from groundswell.operators.posts import DELIVERY_ORDER
 from groundswell.plans.ranking import first_per_key
 from groundswell.schemas import DOUBLE, LONG, SERIES, STRING, TIMESTAMP, record
-from groundswell.session import run_together
+from groundswell.session import run_together, session_settings
 from groundswell.settings import HOUR
 from groundswell.sources.lake import LakeTable
 from groundswell.sources.table import Table
@@ -30,14 +30,19 @@ HOURLY_SUMMARY = record(
 _SERIES_HOUR = [*SERIES, "hour_start"]
 
 
-def compact(table: Table, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows, min_pieces: int = 2) -> None:
-    """Rewrite the partitions that consist of ``min_pieces`` or more writes into evenly sized files.
+def compact(
+    table: Table, tidy: Callable[[DataFrame], DataFrame] | None = None, min_pieces: int = 2, file_size: str = "256m"
+) -> None:
+    """Rewrite the partitions that consist of ``min_pieces`` or more writes as files of up to about ``file_size``.
 
     The old files serve all reads until the new ones are committed, so stopping midway loses nothing.
     """
     partitions = [value for value, pieces in table.pieces_per_partition().items() if pieces >= min_pieces]
-    if partitions:
-        rows = tidy(table.read(partitions))
+    if not partitions:
+        return
+    rows = tidy(table.read(partitions)) if tidy else table.read(partitions)
+    sizing = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_size}
+    with session_settings(table.spark, sizing):
         table.replace(rows if table.partitioning else rows.hint("rebalance"), partitions)
 
 

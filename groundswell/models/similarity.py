@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.times import step_number
 from groundswell.plans.graphs import both_directions
+from groundswell.plans.joins import join_summary
 from groundswell.plans.ranking import top_k
 from groundswell.plans.reuse import materialize, materialize_and_measure
 from groundswell.settings import HOUR
@@ -35,8 +36,8 @@ def keyword_profiles(posts: DataFrame, reach: int = 2, min_shared: int = 3, size
     by_chance = F.col("uses").cast("double") * F.col("context_uses") / F.lit(totals["pairs"])
     weighted = (
         pairs.where(F.col("count") >= min_shared)
-        .join(pairs.groupBy("keyword").agg(F.sum("count").alias("uses")), "keyword")
-        .join(pairs.groupBy("context").agg(F.sum("count").alias("context_uses")), "context")
+        .transform(join_summary, pairs.groupBy("keyword").agg(F.sum("count").alias("uses")), ["keyword"])
+        .transform(join_summary, pairs.groupBy("context").agg(F.sum("count").alias("context_uses")), ["context"])
         .withColumn("weight", F.sqrt("count") * F.log(F.col("count") / by_chance))
         .where(F.col("weight") > 0)
     )
@@ -70,7 +71,7 @@ def similar_keywords(profiles: DataFrame, min_similarity: float = 0.5, top: int
         .agg(F.min_by("context", -F.log(uniform) / F.pow("weight", 2)).alias("context"))
     )
     hosts = picks.groupBy("draw", "context").agg(F.min_by("keyword", F.xxhash64("draw", "keyword")).alias("target"))
-    met = picks.join(hosts, ["draw", "context"]).select(F.col("keyword").alias("source"), "target")
+    met = join_summary(picks, hosts, ["draw", "context"]).select(F.col("keyword").alias("source"), "target")
     products = F.map_zip_with("profile", "similar_profile", lambda _, own, other: F.coalesce(own * other, F.lit(0.0)))
     cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
     scored = (

@@ -10,6 +10,7 @@ from groundswell.functions.times import floor_time, shift, step_number
 from groundswell.operators.terms import each_term
 from groundswell.operators.trends import posts_behind
 from groundswell.plans.graphs import connected_components, relabel
+from groundswell.plans.joins import join_summary
 from groundswell.plans.ranking import top_k
 from groundswell.plans.reuse import materialize
 from groundswell.plans.windows import for_each_step, in_windows
@@ -61,14 +62,14 @@ def related_keywords(
         .agg(F.count("*").alias("shared_posts"))
         .where(F.col("shared_posts") >= min_shared)
     )
-    related_posts = _posts_per_window(
-        each_term(posts, "related_keyword", once_per_post=True), windows, "related_posts", "related_keyword"
-    )
+    word_posts = _posts_per_window(each_term(posts, once_per_post=True), windows, "posts", "keyword")
+    word_posts = materialize(word_posts.where(F.col("posts") >= min_shared))
+    word = ["window_start", "related_keyword"]
     order = [F.desc("shared_posts"), "related_posts", "related_keyword"]
     by_chance = F.col("related_posts").cast("double") * F.col("alert_posts") / F.col("window_posts")
     return (
-        top_k(shared.join(related_posts, ["window_start", "related_keyword"]), _ALERT, order, top, "related_rank")
-        .join(behind.groupBy(*_ALERT).agg(F.count("*").alias("alert_posts")), _ALERT)
+        top_k(shared.join(word_posts.toDF(*word, "related_posts"), word), _ALERT, order, top, "related_rank")
+        .join(word_posts.toDF(*_ALERT, "alert_posts"), _ALERT)
         .join(_posts_per_window(posts, windows, "window_posts"), "window_start")
         .withColumn("lift", F.col("shared_posts") / by_chance)
         .select(*_ALERT, "related_keyword", "shared_posts", "related_posts", "lift", "related_rank")
@@ -118,7 +119,7 @@ def trend_stories(alerts: DataFrame, posts: DataFrame, rules: TrendRules, min_ov
         F.count("*").alias("story_alerts"),
         F.count_distinct("keyword").alias("story_keywords"),
     )
-    return members.select(*_ALERT, "story").join(stories, "story").drop("story")
+    return join_summary(members.select(*_ALERT, "story"), stories, ["story"]).drop("story")
 
 
 def _posts_per_window(rows: DataFrame, windows: Windows, name: str, *keys: str) -> DataFrame:

@@ -7,6 +7,7 @@ from groundswell.functions.times import floor_time
 from groundswell.operators.terms import each_term, with_mention_terms
 from groundswell.plans.communities import find_communities
 from groundswell.plans.graphs import both_directions, follow_to_roots, page_rank, relabel
+from groundswell.plans.joins import join_summary
 from groundswell.plans.reuse import materialize
 from groundswell.settings import HOUR
 
@@ -107,7 +108,7 @@ def author_communities(edges: DataFrame) -> DataFrame:
     communities = accounts.groupBy("number").agg(
         F.min(F.struct(-F.col("interactions"), "did"))["did"].alias("community"), F.count("*").alias("community_size")
     )
-    return accounts.join(materialize(communities), "number").select(
+    return join_summary(accounts, communities, ["number"]).select(
         "did",
         "community",
         "community_size",

@@ -42,7 +42,8 @@ def detect_trends(
     evidence = _behind(finalists, each_term(posts), pane, by)
     authors = evidence.groupBy(*alert).agg(F.count_distinct("author_did").alias("unique_authors"))
     samples = smallest_values(evidence, alert, "uri", rules.samples, "sample_posts")
-    trends = with_scores(authors.join(samples, alert)).where(F.col("unique_authors") >= rules.min_authors)
+    # As an outer join, this is skipped for a caller that does not select the samples.
+    trends = with_scores(authors.join(samples, alert, "left")).where(F.col("unique_authors") >= rules.min_authors)
     return rank_trends(trends, rules.top, [*by, "window_start"]).select(*by, *ALERT.names)
 
 

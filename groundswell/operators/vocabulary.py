@@ -7,6 +7,7 @@ from groundswell.functions.text import Lexicon
 from groundswell.functions.times import floor_time
 from groundswell.operators.counts import KEYWORD
 from groundswell.operators.terms import each_term, keyword_occurrences, with_keyword_terms, with_phrase_terms
+from groundswell.plans.joins import join_summary
 from groundswell.plans.ranking import top_k
 from groundswell.plans.reuse import materialize
 from groundswell.settings import HOUR
@@ -51,7 +52,7 @@ def collocations(posts: DataFrame, lexicon: Lexicon, min_occurrences: int = 5, m
     )
     common = pairs.where((F.col("occurrences") >= min_occurrences) & (F.col("unique_authors") >= min_authors))
     for word in ("first_word", "second_word"):
-        common = common.join(pairs.groupBy(word).agg(F.sum("occurrences").alias(f"{word}_total")), word)
+        common = join_summary(common, pairs.groupBy(word).agg(F.sum("occurrences").alias(f"{word}_total")), [word])
     all_pairs = pairs.agg(F.sum("occurrences")).scalar()
     by_chance = F.col("first_word_total").cast("double") * F.col("second_word_total") / all_pairs
     return common.withColumn("lift", F.col("occurrences") / by_chance).select(

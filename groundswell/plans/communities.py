@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.plans.graphs import both_directions, relabel
+from groundswell.plans.joins import join_summary
 from groundswell.plans.reuse import materialize, materialize_and_measure
 
 
@@ -72,14 +73,16 @@ def _sweep(links: DataFrame, placed: DataFrame, total: float, sweep: int) -> Dat
     # If all moved at once, neighbours would swap places for ever. Each sweep puts the communities in a
     # new order, and a node may only move down that order.
     place, home_place = (F.xxhash64(F.lit(sweep), name) for name in ("community", "home"))
-    return (
+    choices = (
         relabel(links, "target", placed.select("node", "community"))
         .toDF("node", "community", "weight")
         .unionByName(staying)
         .groupBy("node", "community")
         .agg(F.sum("weight").alias("weight"))
-        .join(volumes, "community")
         .join(placed.select("node", "strength", F.col("community").alias("home")), "node")
+    )
+    return (
+        join_summary(choices, volumes, ["community"])
         .groupBy("node", "strength")
         .agg(
             F.max_by("community", F.when(place <= home_place, F.struct(gain, place))).alias("community"),

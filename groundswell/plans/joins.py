@@ -1,9 +1,24 @@
-"""Joins between a new load and a much larger stored table."""
+"""Joins of sides that differ greatly in size, or in how often they repeat a key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ``rows`` with an aggregation by ``keys``, in a form whose hot keys adaptive execution can split.
+
+    It only splits a join of two fresh shuffles, and an aggregation is partitioned by its keys already.
+    """
+    return rows.join(without_layout(summary), list(keys))
+
+
+def without_layout(rows: DataFrame) -> DataFrame:
+    """The same partitions, with the planner no longer knowing how they are partitioned or sorted."""
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of ``rows``, which are unique by ``keys`` and best cached, whose key ``stored`` lacks.

@@ -4,7 +4,7 @@ A plain window function sends all rows of a key to one task. Here each key is cu
 its order: blocks are processed in parallel, and only one summary row per block meets the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,19 +44,16 @@ def with_running_total(
 
     ``keys`` must not be null, and ``block`` must rise with ``order``.
     """
-    blocks = rows.withColumn("_block", block)
-    across = Window.partitionBy(*keys).orderBy("_block")
-    handed_over = (
-        blocks.groupBy(*keys, "_block")
-        .agg(F.sum(amount).alias("_sum"))
-        .select(*keys, "_block", (F.sum("_sum").over(across) - F.col("_sum")).alias("_before_block"))
-    )
-    inside = Window.partitionBy(*keys, "_block").orderBy(order)
-    return (
-        blocks.withColumn("_so_far", F.sum(amount).over(inside))
-        .join(handed_over, [*keys, "_block"])
-        .select(*rows.columns, (F.col("_before_block") + F.col("_so_far")).alias(name))
-    )
+    total = F.coalesce("_before_block", F.lit(0)) + F.col("_so_far")
+    return _running(rows, keys, order, block, F.sum, amount).select(*rows.columns, total.alias(name))
+
+
+def with_running_max(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column, value: str, name: str
+) -> DataFrame:
+    """Like ``with_running_total``, for the greatest non-null ``value`` so far."""
+    greatest = F.greatest("_before_block", "_so_far")
+    return _running(rows, keys, order, block, F.max, value).select(*rows.columns, greatest.alias(name))
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
@@ -89,3 +86,18 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     return wanted.groupBy(*keys).agg(
         *(F.max(F.when(F.col("_percent") == p, F.col("_known"))).alias(f"p{p}") for p in percents)
     )
+
+
+def _running(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column, aggregate: Callable[[str], Column], value: str
+) -> DataFrame:
+    """Add the ``aggregate`` of ``value`` over the key's earlier blocks, and over the row's own block so far."""
+    blocks = rows.withColumn("_block", block)
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    handed_over = (
+        blocks.groupBy(*keys, "_block")
+        .agg(aggregate(value).alias("_whole_block"))
+        .select(*keys, "_block", aggregate("_whole_block").over(earlier).alias("_before_block"))
+    )
+    inside = Window.partitionBy(*keys, "_block").orderBy(order)
+    return blocks.withColumn("_so_far", aggregate(value).over(inside)).join(handed_over, [*keys, "_block"])

@@ -21,7 +21,8 @@ def language_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_persistence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the earlier alerts which ones last, and give each later alert its chance of lasting."""
     with cached(keyword_posts(spark, data_dir).select(*TERM_COLUMNS)) as posts:
-        cases = materialize(persistence.alert_cases(materialize(detect_trends(posts, RULES)), posts, RULES.windows))
+        alerts = materialize(detect_trends(posts, RULES).drop("sample_posts"))
+        cases = materialize(persistence.alert_cases(alerts, posts, RULES.windows))
     return persistence.predict_persistence(cases, RULES.windows, HELD_OUT_FROM, work_folder(spark, "persistence"))
 
 

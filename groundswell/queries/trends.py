@@ -62,8 +62,8 @@ LANGUAGE_TRENDS_SQL = sql.alerts(sql.occurrences(sql.with_language(sql.KEPT_POST
 
 def mention_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that are suddenly being mentioned."""
-    alerts = _alerts(terms.with_mention_terms(stored_posts(spark, data_dir)), HOURLY_RULES)
-    return alerts.withColumnRenamed("keyword", "mentioned_did").drop("sample_posts")
+    alerts = _alerts(terms.with_mention_terms(stored_posts(spark, data_dir)), HOURLY_RULES, without=["sample_posts"])
+    return alerts.withColumnRenamed("keyword", "mentioned_did")
 
 
 MENTION_TRENDS_SQL = f"""
@@ -127,7 +127,8 @@ def late_post_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_input(spark, data_dir, "posts")
     live, full = live_posts(deliveries), dedupe_posts(deliveries)
     both = live.withColumn("is_live", F.lit(True)).unionByName(full.withColumn("is_live", F.lit(False)))
-    alerts = _alerts(terms.with_keyword_terms(both, stored_lexicon(spark, data_dir)), RULES, by=["is_live"])
+    posts = terms.with_keyword_terms(both, stored_lexicon(spark, data_dir))
+    alerts = _alerts(posts, RULES, by=["is_live"], without=["sample_posts"])
     return backtests.alert_differences(alerts.where("is_live"), alerts.where(~F.col("is_live")))
 
 
@@ -214,12 +215,13 @@ SELECT alert.window_start, alert.keyword, opener.window_start AS story_start, op
 FROM numbered AS alert JOIN stories USING (id) JOIN numbered AS opener ON opener.id = story"""
 
 
-def _alerts(posts: DataFrame, rules: TrendRules, by: Sequence[str] = ()) -> DataFrame:
+def _alerts(posts: DataFrame, rules: TrendRules, by: Sequence[str] = (), without: Sequence[str] = ()) -> DataFrame:
     with cached(posts.select(*by, *TERM_COLUMNS)) as narrow:
-        return materialize(trends.detect_trends(narrow, rules, by))
+        return materialize(trends.detect_trends(narrow, rules, by).drop(*without))
 
 
 def _explained(spark: SparkSession, data_dir: str, explain: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Apply ``explain`` to the keyword alerts and their posts, which are tokenized once for both steps."""
     with cached(keyword_posts(spark, data_dir).select(*TERM_COLUMNS, "reply_to")) as posts:
-        return materialize(explain(materialize(trends.detect_trends(posts, RULES)), posts))
+        alerts = materialize(trends.detect_trends(posts, RULES).drop("sample_posts"))
+        return materialize(explain(alerts, posts))

@@ -1,69 +1,92 @@
-"""Turn alerts into notifications, with a pause after each one sent for a keyword."""
+"""Turn alerts into notifications, with a pause after each one sent for a keyword.
+
+Whether an alert is sent depends on the one sent before it, which suggests scanning each keyword's
+alerts in one task. There is a parallel way. Point every alert at the latest one that is at least a
+pause older, and call the length of the resulting chain its depth. The alerts to send are exactly the
+first of each depth, and the others of that depth are the ones that it holds back.
+"""
 
-import sys
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from groundswell.functions.times import micros
+from groundswell.functions.times import floor_time, shift
 from groundswell.operators.validation import validate_alerts
+from groundswell.plans.graphs import follow_to_roots
+from groundswell.plans.ordered import with_running_max
+from groundswell.plans.ranking import first_per_key
+from groundswell.plans.reuse import materialize
 from groundswell.schemas import LONG, STRING, TIMESTAMP, record
 from groundswell.settings import MINUTE
-from groundswell.sources.table import Table
+from groundswell.sources.table import Load, Table, by_hash
 from groundswell.streaming.service import Flow, Service
+from groundswell.streaming.state import first_arrivals
 
-# Send the state function along with the job, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-NOTIFICATION = record(
-    record_id=LONG, keyword=STRING, emitted_at=TIMESTAMP, window_start=TIMESTAMP, rank=LONG, held_back=LONG
-)
+_ALERT = record(record_id=LONG, keyword=STRING, emitted_at=TIMESTAMP, window_start=TIMESTAMP, rank=LONG)
+NOTIFICATION = record(_ALERT, held_back=LONG)
 
-# Times cross into Python as epoch microseconds, which no time zone or range of pandas can alter.
-_TIMES = ("emitted_at", "window_start")
-_SENT = record(**{field.name: LONG if field.name in _TIMES else field.dataType for field in NOTIFICATION})
-_STATE = record(quiet_until=LONG, held_back=LONG, last_emitted_at=LONG, last_record_id=LONG)
-_NEVER = np.iinfo(np.int64).min
+# A pause is an alert that was sent, with the number of alerts since then, itself included.
+_PAUSE = record(_ALERT, alerts=LONG)
 
 
 def notification_service(
-    records: DataFrame, notifications: Table, checkpoint: str, cooldown: timedelta = 30 * MINUTE
+    records: DataFrame, notifications: Table, checkpoint: str, cooldown: timedelta = 30 * MINUTE, buckets: int = 8
 ) -> Service:
     """Append a keyword's first alert to ``notifications``, then the first after each ``cooldown``.
 
-    ``held_back`` counts the alerts suppressed since the last notification; they do not extend the pause.
+    ``records`` must be in order of emission. ``held_back`` counts the alerts suppressed since the last
+    notification; they do not extend the pause. Each keyword's last pause is kept in one of ``buckets``.
     """
     if cooldown <= timedelta(0):
         raise ValueError("the cooldown must be positive")
-    notify = partial(_notify, micros(cooldown))
-    sent = (
-        validate_alerts(records, "drop", keyed=True)
-        .select("record_id", "keyword", *(F.unix_micros(name).alias(name) for name in _TIMES), "rank")
-        .groupBy("keyword")
-        .applyInPandasWithState(notify, _SENT, _STATE, "update", GroupStateTimeout.NoTimeout)
-        .withColumns({name: F.timestamp_micros(name) for name in _TIMES})
+    last_pauses = Table(records.sparkSession, f"{checkpoint}/pauses", _PAUSE, by_hash("keyword", buckets))
+
+    def notify(batch: DataFrame, load: Load) -> None:
+        resumed = last_pauses.read().join(batch.select("keyword").distinct(), "keyword", "left_semi")
+        alerts = batch.withColumns({"alerts": F.lit(1), "is_new": F.lit(True)}).unionByName(
+            resumed.select(*_PAUSE.names, F.lit(False).alias("is_new"))
+        )
+        pauses = materialize(_pauses(alerts, cooldown))
+        held_back = F.lag("alerts", default=1).over(Window.partitionBy("keyword").orderBy("emitted_at")) - 1
+        # Notifications are committed first: a replay of this batch must start from the earlier pauses.
+        notifications.append(pauses.withColumn("held_back", held_back).where("is_new"), load)
+        last_pauses.merge(pauses, _latest_pauses, load)
+
+    valid = validate_alerts(records, "drop", keyed=True).select(*_ALERT.names)
+    unique = first_arrivals(valid, ["record_id"], "emitted_at", cooldown)
+    return Service(checkpoint, Flow("notifications", unique, notify))
+
+
+def _pauses(alerts: DataFrame, cooldown: timedelta) -> DataFrame:
+    """The first alert of each depth, with the sum of ``alerts`` at that depth."""
+    depths = follow_to_roots(_chain_links(alerts, cooldown)).select("node.*", "depth")
+    first = F.min_by(F.struct(*_ALERT.names, "is_new"), F.struct("is_new", "emitted_at", "record_id"))
+    return (
+        alerts.join(depths, ["keyword", "emitted_at"])
+        .groupBy("keyword", "depth")
+        .agg(first.alias("first"), F.sum("alerts").alias("alerts"))
+        .select("first.*", "alerts")
     )
-    return Service(checkpoint, Flow("notifications", sent, notifications.append))
-
-
-def _notify(cooldown: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    quiet_until, held_back, last_time, last_id = state.get if state.exists else (_NEVER, 0, _NEVER, _NEVER)
-    alerts = pd.concat(chunks).drop_duplicates("record_id").sort_values(["emitted_at", "record_id"])
-    times, ids = alerts["emitted_at"].to_numpy(), alerts["record_id"].to_numpy()
-    is_new = (times > last_time) | ((times == last_time) & (ids > last_id))
-    alerts, times, ids = alerts[is_new], times[is_new], ids[is_new]
-    if alerts.empty:
-        return
-    sent = [-1 - held_back]
-    while (position := int(np.searchsorted(times, quiet_until))) < len(times):
-        sent.append(position)
-        quiet_until = int(times[position]) + cooldown
-    state.update((quiet_until, len(times) - 1 - sent[-1], int(times[-1]), int(ids[-1])))
-    yield alerts.iloc[sent[1:]].assign(held_back=np.diff(sent) - 1)
+
+
+def _chain_links(alerts: DataFrame, cooldown: timedelta) -> DataFrame:
+    """Link each keyword's instants to its latest one that is at least ``cooldown`` earlier."""
+    instant = ["keyword", "emitted_at"]
+    # Each instant appears as itself, and as a probe one cooldown earlier that sees what came up to then.
+    timeline = (
+        alerts.select(*instant)
+        .distinct()
+        .select(*instant, F.posexplode(F.array("emitted_at", shift("emitted_at", -cooldown))).alias("is_probe", "at"))
+        .withColumn("seen", F.when(F.col("is_probe") == 0, F.col("at")))
+    )
+    parent = F.when(F.col("latest").isNotNull(), F.struct("keyword", F.col("latest").alias("emitted_at")))
+    return (
+        with_running_max(timeline, ["keyword"], "at", floor_time("at", MINUTE), "seen", "latest")
+        .where(F.col("is_probe") == 1)
+        .select(F.struct(*instant).alias("node"), parent.alias("parent"))
+    )
+
+
+def _latest_pauses(pauses: DataFrame) -> DataFrame:
+    return first_per_key(pauses, ["keyword"], [F.desc("emitted_at"), F.desc("alerts")])

@@ -10,8 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from groundswell.operators.conversations import interaction_edges
-from groundswell.plans.ordered import exact_percentiles, with_previous, with_running_total
+from groundswell.plans.joins import join_summary
+from groundswell.plans.ordered import exact_percentiles, with_previous, with_running_max, with_running_total
 from groundswell.plans.ranking import smallest_values, top_k
+from groundswell.plans.reuse import materialize
 from groundswell.queries import monitoring, text
 from groundswell.schemas import LONG, record
 from groundswell.session import session_settings
@@ -47,6 +49,8 @@ def test_previous_rows_and_running_totals_carry_across_blocks(spark, numbers):
     assert_same_rows(with_previous(rows, ["key"], "place", block, ["amount"]), lagged)
     summed = rows.withColumn("total", F.sum("amount").over(whole))
     assert_same_rows(with_running_total(rows, ["key"], "place", block, "amount", "total"), summed)
+    highest = rows.withColumn("highest", F.max("amount").over(whole))
+    assert_same_rows(with_running_max(rows, ["key"], "place", block, "amount", "highest"), highest)
 
 
 def test_exact_percentiles_equal_sorting(spark, numbers):
@@ -81,17 +85,34 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(spark, sample_dir):
     assert plan_of(posts).count("from_json(") == 1
 
 
-def test_the_replies_to_a_viral_post_are_split_over_tasks(spark):
-    replies = spark.range(0, 60_000, numPartitions=8).select(
-        F.sha1(F.col("id").cast("string")).alias("uri"), F.md5(F.col("id").cast("string")).alias("author_did")
-    )
-    posts = make(spark, [post(uri="viral")]).unionByName(replies.withColumn("reply_to", F.lit("viral")), True)
-    as_if_large = {
+@pytest.fixture
+def as_if_large(spark):
+    """Scale Spark's size thresholds down, so that small inputs are planned like huge ones."""
+    thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
-    with session_settings(spark, as_if_large):
-        edges = interaction_edges(posts).agg(F.sum("replies"))
-        assert edges.collect()[0][0] == 60_000
-        assert "skew=true" in plan_of(edges)
+    with session_settings(spark, thresholds):
+        yield
+
+
+def replies_to_one_post(spark):
+    number = F.col("id").cast("string")
+    columns = {"uri": F.sha1(number), "author_did": F.md5(number), "reply_to": F.lit("viral")}
+    return materialize(spark.range(0, 60_000, numPartitions=8).withColumns(columns).drop("id"))
+
+
+def test_the_replies_to_a_viral_post_are_split_over_tasks(spark, as_if_large):
+    posts = make(spark, [post(uri="viral")]).unionByName(replies_to_one_post(spark), allowMissingColumns=True)
+    edges = interaction_edges(posts).agg(F.sum("replies"))
+    assert edges.collect()[0][0] == 60_000
+    assert "skew=true" in plan_of(edges)
+
+
+def test_a_hot_key_is_split_when_joined_with_its_own_summary(spark, as_if_large):
+    replies = replies_to_one_post(spark)
+    joined = join_summary(replies, replies.groupBy("reply_to").count(), ["reply_to"]).agg(F.sum("count"), F.max("uri"))
+    assert joined.collect()[0][0] == 60_000**2
+    assert "skew=true" in plan_of(joined)
