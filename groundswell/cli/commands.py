@@ -15,24 +15,28 @@ from groundswell.jobs.alerts import backfill_alerts, rebuild_alerts
 from groundswell.jobs.loads import load_posts
 from groundswell.operators.dashboard import PANEL_POINT, DashboardView, overview_panels
 from groundswell.operators.posts import dedupe_posts
+from groundswell.operators.validation import require_columns
 from groundswell.queries.catalog import QUERIES
 from groundswell.schemas import DELIVERY, LAKE_ALERT, METRIC_SAMPLE, POST, STOP_WORD, flagged
 from groundswell.sources.feed import POST_COLLECTION, REJECTED_FRAME, LandedFrames
-from groundswell.sources.inputs import load_lexicon, read_checked
+from groundswell.sources.inputs import INPUT_SCHEMAS, load_lexicon, read_checked
 from groundswell.sources.lake import LakeTable
 from groundswell.sources.messages import CONSUMED_POST, REJECTED_MESSAGE
 from groundswell.sources.table import Table, open_table
-from groundswell.sources.topics import open_topic
+from groundswell.sources.topics import FolderTopic, open_topic
 from groundswell.streaming.posts import archive_service
 from groundswell.streaming.processor import ProcessorTables, processor_service
 from groundswell.streaming.producer import producer_service
 from groundswell.streaming.service import Service
 from groundswell.streaming.system import build_system
+from groundswell.streaming.trackers import TRACKERS, Setup
 
 type Command = Callable[[SparkSession, Namespace], None]
 
 COMMANDS: dict[str, tuple[Command, tuple[OptionGroup, ...]]] = {}
 
+_TRACKERS = {wire.__name__: wire for wire in TRACKERS}
+
 _TOPIC_ADDRESS = "a folder, or kafka://<servers>/<name>"
 _FRAMES = required("--frames", "folder where raw feed frames land as JSON lines")
 _COLLECTION = option("--collection", "the feed's name for posts", default=POST_COLLECTION)
@@ -108,6 +112,22 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     _serve(args, archiver=archive_service(messages, posts, quarantine, args.checkpoint))
 
 
+@command(
+    option("name", "one of: %(choices)s", choices=list(_TRACKERS), metavar="name"),
+    required("--input", "folder where Parquet files of the tracker's input land"),
+    required("--root", "folder for the tracker's output table and checkpoint"),
+    option("--stop-words", "Parquet input of word and language, for the trackers of keywords"),
+    options.running,
+    options.lateness,
+)
+def track(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the smaller live services on posts, alert records or monitoring samples."""
+    wire = _TRACKERS[args.name]
+    stream = FolderTopic(spark, args.input, INPUT_SCHEMAS[TRACKERS[wire]]).stream()
+    lexicon = _lexicon(spark, args) if args.stop_words else Lexicon()
+    _serve(args, **{args.name: wire(Setup(stream, args.root, lexicon, args.lateness)).service})
+
+
 @command(_DELIVERIES, _ALERTS, _STOP_WORDS, options.trend_rules)
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Detect trends in delivered posts, and replace the whole alert table with them."""
@@ -126,7 +146,7 @@ def detect(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute a range of alerts from a lake table of posts, and replace just that range."""
     # A mistyped path would read as a lake without posts, and the range would be emptied.
-    open_table(spark, args.posts).read().select(*POST.names)
+    require_columns(open_table(spark, args.posts).read(partitions=[]), POST.names)
     posts = LakeTable(spark, args.posts, POST, "created_at")
     alerts = LakeTable(spark, args.alerts, LAKE_ALERT, "window_start")
     backfill_alerts(posts, alerts, args.period, _lexicon(spark, args), args.rules)

@@ -3,6 +3,7 @@
 import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
+from dataclasses import fields
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
@@ -63,6 +64,7 @@ def trend_rules(parser: ArgumentParser) -> None:
     group.add_argument("--min-confidence", type=float, default=rules.min_confidence, help="least confidence")
     group.add_argument("--top", type=int, default=rules.top, help="alerts per window")
     group.add_argument("--samples", type=int, default=rules.samples, help="example posts per alert")
+    group.add_argument("--longest-phrase", type=int, default=rules.longest_phrase, help="most words in a trend")
     group.add_argument("--observed-from", type=moment, help="when collection began; earlier windows are not compared")
 
 
@@ -77,8 +79,8 @@ def lateness(parser: ArgumentParser) -> None:
 def resolve_settings(args: Namespace) -> None:
     """Add ``rules``, ``lateness`` and ``period`` as the command has them, so bad values fail before Spark starts."""
     if "window" in args:
-        names = ("min_frequency", "min_authors", "min_growth", "min_confidence", "top", "samples", "observed_from")
-        args.rules = TrendRules(Windows(args.window, args.slide), **{name: getattr(args, name) for name in names})
+        args.windows = Windows(args.window, args.slide)
+        args.rules = TrendRules(**{field.name: getattr(args, field.name) for field in fields(TrendRules)})
     if "late" in args:
         args.lateness = Lateness(args.late, args.early, args.disorder)
     if "start" in args:

@@ -67,7 +67,8 @@ def during(time: str, period: Period) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """The instant that an ISO 8601 date and time names, UTC unless it says otherwise; else null."""
-    zoned = F.when(text.rlike(rf"\A{ISO_DATE_TIME}{ISO_ZONE}\z"), text).when(
-        text.rlike(rf"\A{ISO_DATE_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+    full = rf"\A{ISO_DATE_TIME}{ISO_ZONE}\z"
+    # The rarer forms leave out the seconds or the zone, or have a decimal comma.
+    with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"(T\d\d:\d\d)(?=[Z+-]|\z)", "$1:00")
+    completed = F.regexp_replace(with_seconds, rf"\A({ISO_DATE_TIME})\z", "$1Z")
+    return F.when(text.rlike(full), text).when(completed.rlike(full), completed).try_cast("timestamp")

@@ -1,4 +1,7 @@
-"""Detect trends in stored posts and keep the alert table up to date."""
+"""From the text of posts to validated alerts, and from those to an up-to-date alert table."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +16,21 @@ from groundswell.sources.lake import LakeTable
 from groundswell.sources.table import Table
 
 
+@contextmanager
+def detected_alerts(
+    posts: DataFrame, lexicon: Lexicon, rules: TrendRules, starting: Period | None = None
+) -> Iterator[DataFrame]:
+    """The validated alerts of the deduplicated ``posts``. Write them inside the block, to tokenize only once."""
+    with cached(with_keyword_terms(posts, lexicon, rules.longest_phrase).select(*TERM_COLUMNS)) as terms:
+        yield validate_alerts(detect_trends(terms, rules, starting=starting), "raise")
+
+
 def rebuild_alerts(
     posts: DataFrame, alerts: Table, lexicon: Lexicon, rules: TrendRules, origin: str = "backfill"
 ) -> None:
     """Replace the whole table ``alerts`` with the trends of the deduplicated ``posts``."""
-    with cached(with_keyword_terms(posts, lexicon).select(*TERM_COLUMNS)) as terms:
-        alerts.replace(_checked(detect_trends(terms, rules), origin))
+    with detected_alerts(posts, lexicon, rules) as detected:
+        alerts.replace(detected.withColumn("origin", F.lit(origin)))
 
 
 def backfill_alerts(posts: LakeTable, alerts: LakeTable, period: Period, lexicon: Lexicon, rules: TrendRules) -> None:
@@ -28,9 +40,5 @@ def backfill_alerts(posts: LakeTable, alerts: LakeTable, period: Period, lexicon
     either side, so the first window has its previous one and the last is complete.
     """
     needed = Period(period.start - rules.windows.size, period.end + rules.windows.size)
-    with cached(with_keyword_terms(posts.read_period(needed), lexicon).select(*TERM_COLUMNS)) as terms:
-        alerts.replace_period(_checked(detect_trends(terms, rules, starting=period), "backfill"), period)
-
-
-def _checked(alerts: DataFrame, origin: str) -> DataFrame:
-    return validate_alerts(alerts, "raise").withColumn("origin", F.lit(origin))
+    with detected_alerts(posts.read_period(needed), lexicon, rules, period) as detected:
+        alerts.replace_period(detected.withColumn("origin", F.lit("backfill")), period)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import language_code, tokens
@@ -42,30 +42,33 @@ def classify_languages(posts: DataFrame, train_before: datetime, folder: str) ->
 def train_language_model(examples: DataFrame, features: int = 2**16) -> PipelineModel | None:
     """Naive Bayes over hashed character runs of ``text``, for a two-letter ``label``. None without examples.
 
-    Training only counts, so it takes one pass, shrugs off a few wrong labels and is repeatable.
+    Training only counts, so it is repeatable and shrugs off a few wrong labels. Words are counted first,
+    so each is cut into runs once, however many posts use it.
     """
     labels = sorted(label for (label,) in examples.select("label").distinct().collect())
     if not labels:
         return None
+    words = (
+        examples.select("label", F.explode_outer(F.array_distinct(tokens("text"))).alias("word"))
+        .groupBy("label", "word")
+        .count()
+        .withColumn("grams", _character_runs(F.col("word")))
+    )
     stages = [
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True),
-        NaiveBayes(labelCol="label_index", smoothing=0.1),
+        HashingTF(inputCol="grams", outputCol="features", numFeatures=features),
+        NaiveBayes(labelCol="label_index", weightCol="count", smoothing=0.01),
         IndexToString(inputCol="prediction", outputCol="predicted_language", labels=labels),
     ]
-    indexed = StringIndexerModel.from_labels(labels, "label", "label_index").transform(examples)
-    return Pipeline(stages=stages).fit(_with_grams(indexed))
+    return Pipeline(stages=stages).fit(StringIndexerModel.from_labels(labels, "label", "label_index").transform(words))
 
 
 def predict_languages(posts: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``predicted_language``, from the text alone. An empty text gets the commonest language."""
-    return model.transform(_with_grams(posts)).select(*posts.columns, "predicted_language")
+    """Add ``predicted_language``, from the text alone. An empty text gets the language with the most words."""
+    words = posts.withColumn("_words", F.array_join(F.array_distinct(tokens("text")), " "))
+    predicted = model.transform(words.withColumn("grams", _character_runs(F.col("_words"))))
+    return predicted.select(*posts.columns, "predicted_language")
 
 
-def _with_grams(posts: DataFrame) -> DataFrame:
-    words = F.nullif(F.array_join("_tokens", " "), F.lit(""))
-    runs = [F.regexp_extract_all("_words", F.lit(f"(?=(.{{{length}}}))"), 1) for length in GRAM_LENGTHS]
-    return (
-        posts.withColumn("_tokens", tokens("text"))
-        .withColumn("_words", F.coalesce(F.concat(F.lit(" "), words, F.lit(" ")), F.lit("")))
-        .withColumn("grams", F.concat(*runs))
-    )
+def _character_runs(words: Column) -> Column:
+    padded = F.when(words != "", F.concat(F.lit(" "), words, F.lit(" "))).otherwise("")
+    return F.concat(*(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{length}}}))"), 1) for length in GRAM_LENGTHS))

@@ -79,8 +79,8 @@ def alert_differences(live: DataFrame, full: DataFrame) -> DataFrame:
 
 def _rising(panes: DataFrame, rules: TrendRules, minutes: int) -> DataFrame:
     rules = replace(rules, windows=Windows(minutes * MINUTE, minutes * MINUTE / 2))
-    growth = term_growth(panes, rules.windows).withColumn("window_minutes", F.lit(minutes).cast("long"))
-    return growth.where(is_rising(rules) & is_warmed_up(rules))
+    growth = term_growth(panes, rules.windows, min_frequency=rules.min_frequency)
+    return growth.where(is_rising(rules) & is_warmed_up(rules)).withColumn("window_minutes", F.lit(minutes))
 
 
 def _with_enough_authors(rising: DataFrame, posts: DataFrame, pane: timedelta, min_authors: int) -> DataFrame:

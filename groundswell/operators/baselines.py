@@ -2,13 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.times import micros, micros_between, shift
+from groundswell.functions.times import micros, micros_between, step_number, utc_hour_of_day
 from groundswell.operators.counts import KEYWORD, hourly_counts
 from groundswell.operators.terms import each_term
-from groundswell.plans.windows import for_each_step
 from groundswell.settings import DAY, HOUR
 
 
@@ -19,16 +18,12 @@ def seasonal_spikes(
 
     The score is the excess in Poisson standard deviations. The first days serve only as baseline.
     """
-    counts = hourly_counts(posts).withColumnRenamed("hour_start", "counted_in")
-    is_current = F.col("hour_start") == F.col("counted_in")
+    same_hour = Window.partitionBy(KEYWORD, utc_hour_of_day("hour_start")).orderBy(step_number("hour_start", DAY))
+    before = F.sum("frequency").over(same_hour.rangeBetween(-days, -1))
     return (
-        for_each_step(counts, "hour_start", F.col("counted_in"), shift("counted_in", days * DAY), DAY)
+        hourly_counts(posts)
+        .withColumn("baseline", F.coalesce(before, F.lit(0)) / days)
         .where(F.col("hour_start") >= observed_from + days * DAY)
-        .groupBy("hour_start", KEYWORD)
-        .agg(
-            F.sum(F.when(is_current, F.col("frequency")).otherwise(0)).alias("frequency"),
-            (F.sum(F.when(~is_current, F.col("frequency")).otherwise(0)) / days).alias("baseline"),
-        )
         .withColumn("score", (F.col("frequency") - F.col("baseline")) / F.sqrt(F.col("baseline") + 1))
         .where((F.col("frequency") >= min_frequency) & (F.col("score") >= min_score))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.times import floor_time, shift
 from groundswell.operators.terms import each_term
-from groundswell.plans.ranking import top_k
+from groundswell.plans.ranking import smallest_values, sort_prefix, top_k
 from groundswell.plans.reuse import materialize
 from groundswell.plans.windows import in_windows
 from groundswell.schemas import COUNT
@@ -19,11 +19,13 @@ def keyword_counts(occurrences: DataFrame, windows: Windows) -> DataFrame:
 
     Authors are counted by grouping on them first, so a hot keyword is spread over all tasks.
     """
+    key = ["_hash", KEYWORD, "window_start"]
     return (
         in_windows(occurrences, "created_at", windows)
-        .groupBy(KEYWORD, "window_start", "author_did")
+        .withColumn("_hash", sort_prefix(KEYWORD, "window_start"))
+        .groupBy(*key, "author_did")
         .agg(F.count("*").alias("count"), F.min("keyword").alias("keyword"))
-        .groupBy(KEYWORD, "window_start")
+        .groupBy(*key)
         .agg(F.sum("count").alias("count"), F.count("*").alias("unique_authors"), F.min("keyword").alias("keyword"))
         .withColumn("window_end", shift("window_start", windows.size))
         .select(*COUNT.names)
@@ -57,20 +59,21 @@ def approx_keyword_counts(posts: DataFrame, windows: Windows, sketch_bits: int =
 def sample_posts(posts: DataFrame, windows: Windows, samples: int = 3) -> DataFrame:
     """Per keyword and window, how many posts use it and the ``samples`` smallest of their uris.
 
-    ``posts`` is read twice. Neither pass shuffles more than ``samples`` rows per task, keyword and pane.
+    Posts are first brought together by pane, a crowded pane over several tasks. A task then sees many
+    uses of few keywords and panes, and passes on just a count and ``samples`` uris for each.
     """
-    pane = [KEYWORD, "pane_start"]
-    uses = each_term(posts, KEYWORD, once_per_post=True).select(
-        KEYWORD, floor_time("created_at", windows.slide).alias("pane_start"), "uri"
-    )
-    counts = uses.groupBy(*pane).count()
-    examples = top_k(uses, pane, ["uri"], samples)
+    pane = ["_hash", KEYWORD, "pane_start"]
+    by_pane = posts.select("uri", "terms", floor_time("created_at", windows.slide).alias("pane_start"))
+    uses = each_term(by_pane.hint("rebalance", "pane_start"), KEYWORD, once_per_post=True)
+    uses = uses.withColumn("_hash", sort_prefix(KEYWORD, "pane_start"))
+    counts = uses.groupBy(*pane).agg(F.count("uri").alias("posts"))
+    panes = counts.join(smallest_values(uses, pane, "uri", samples, "uris"), pane)
     return (
-        in_windows(counts.unionByName(examples, allowMissingColumns=True), "pane_start", windows)
-        .groupBy(KEYWORD, "window_start")
+        in_windows(panes.repartition(KEYWORD), "pane_start", windows)
+        .groupBy(sort_prefix(KEYWORD, "window_start"), KEYWORD, "window_start")
         .agg(
-            F.sum("count").alias("posts"),
-            F.slice(F.sort_array(F.collect_list("uri")), 1, samples).alias("sample_posts"),
+            F.sum("posts").alias("posts"),
+            F.slice(F.sort_array(F.flatten(F.collect_list("uris"))), 1, samples).alias("sample_posts"),
         )
         .select("window_start", KEYWORD, "posts", "sample_posts")
     )
@@ -95,6 +98,6 @@ def hourly_counts(posts: DataFrame) -> DataFrame:
     """The ``frequency`` of each keyword in each hour where it occurs."""
     return (
         each_term(posts, KEYWORD)
-        .groupBy(KEYWORD, floor_time("created_at", HOUR).alias("hour_start"))
+        .groupBy(floor_time("created_at", HOUR).alias("hour_start"), KEYWORD)
         .agg(F.count("*").alias("frequency"))
     )

@@ -10,11 +10,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.times import floor_time, seconds_between, utc_date
+from groundswell.functions.times import during, floor_time, seconds_between, utc_date
 from groundswell.plans.ordered import with_previous
 from groundswell.plans.windows import in_windows
 from groundswell.schemas import SERIES
-from groundswell.settings import HOUR, MINUTE, Windows
+from groundswell.settings import HOUR, MINUTE, Period, Windows
 
 # The jobs that make up the core system, and the metrics that its dashboard shows.
 CORE_JOBS = "kafka|flink.*|redis|minio|feed-producer|trend-processor"
@@ -88,18 +88,23 @@ def latest_gauges(samples: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
-def memory_history(
-    samples: DataFrame, metric: str = CACHE_MEMORY, limit: int = CACHE_LIMIT_BYTES, step: timedelta = 5 * MINUTE
+def gauge_series(
+    samples: DataFrame, metric: str, step: timedelta = 5 * MINUTE, period: Period | None = None
 ) -> DataFrame:
-    """A memory gauge's last and highest value in each ``step``, and how close that came to ``limit``."""
+    """The ``last`` and ``peak`` value of a gauge in each ``step`` with a reading, optionally within ``period``."""
     return (
-        readings(samples, metric)
+        readings(samples if period is None else samples.where(during("ts", period)), metric)
         .groupBy(*TARGET, floor_time("ts", step).alias("step_start"))
-        .agg(F.max_by("value", "ts").alias("last_bytes"), F.max("value").alias("peak_bytes"))
-        .withColumn("limit_share", F.col("peak_bytes") / limit)
+        .agg(F.max_by("value", "ts").alias("last"), F.max("value").alias("peak"))
     )
 
 
+def cache_memory_history(samples: DataFrame, limit: int = CACHE_LIMIT_BYTES) -> DataFrame:
+    """The cache's memory use over time, and how close it came to ``limit``."""
+    series = gauge_series(samples, CACHE_MEMORY).withColumn("limit_share", F.col("peak") / limit)
+    return series.withColumnsRenamed({"last": "last_bytes", "peak": "peak_bytes"})
+
+
 def service_availability(samples: DataFrame, scrape_configs: DataFrame, tolerance: float = 1.5) -> DataFrame:
     """Each instance's daily share of successful scrapes, and the holes in its monitoring.
 

@@ -19,8 +19,10 @@ PHRASE_LENGTHS = (2, 3)
 TERM_COLUMNS = ("uri", "author_did", "created_at", "terms")
 
 
-def with_keyword_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Terms are the normalized keywords, with repeats."""
+def with_keyword_terms(posts: DataFrame, lexicon: Lexicon, longest_phrase: int = 1) -> DataFrame:
+    """Terms are the normalized keywords and their phrases of up to ``longest_phrase`` words, with repeats."""
+    if longest_phrase > 1:
+        return with_phrase_terms(posts, lexicon, range(1, longest_phrase + 1))
     return posts.withColumn("terms", text.keywords("text", lexicon))
 
 

@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.scores import confidence_score, growth_rate
-from groundswell.functions.times import during, floor_time, micros, micros_between, shift
+from groundswell.functions.times import during, floor_time, micros_between, shift, step_number
 from groundswell.operators.terms import each_term
 from groundswell.plans.ranking import smallest_values, top_k
-from groundswell.plans.reuse import materialize
+from groundswell.plans.reuse import materialize, materialize_and_measure
 from groundswell.plans.windows import for_each_step, in_compared_windows, in_windows
 from groundswell.schemas import ALERT
 from groundswell.settings import Period, TrendRules, Windows
 
+# Up to this many terms in doubt are cheaper to look up than to weed out in a step of their own.
+_FEW_DOUBTFUL = 20_000
+
 
 def detect_trends(
     posts: DataFrame, rules: TrendRules, by: Sequence[str] = (), starting: Period | None = None
@@ -32,11 +35,11 @@ def detect_trends(
     behind those. The first pass runs at once, and ``posts`` is worth caching until the second is done.
     """
     pane = rules.windows.slide
-    growth = term_growth(without_sparse_panes(pane_counts(posts, pane, by), rules, by), rules.windows, by)
+    growth = term_growth(pane_counts(posts, pane, by), rules.windows, by, rules.min_frequency)
     rising = growth.where(is_rising(rules) & is_warmed_up(rules))
     if starting is not None:
         rising = rising.where(during("window_start", starting))
-    finalists = materialize(_finalists(rising, rules, by))
+    finalists = _finalists(rising, rules, by)
 
     alert = finalists.columns
     evidence = _behind(finalists, each_term(posts), pane, by)
@@ -61,29 +64,18 @@ def pane_counts(posts: DataFrame, pane: timedelta, by: Sequence[str] = ()) -> Da
     )
 
 
-def without_sparse_panes(panes: DataFrame, rules: TrendRules, by: Sequence[str] = ()) -> DataFrame:
-    """Leave out the panes that play no part in any window that could reach the minimum frequency.
-
-    Most terms are rare, so this is most panes. A term has one row per pane, however hot it is.
-    """
-    size, slide = micros(rules.windows.size), micros(rules.windows.slide)
-    in_time = Window.partitionBy(*by, "keyword").orderBy(F.unix_micros("pane_start"))
-    nearby = F.sum("occurrences").over(in_time.rangeBetween(slide - size, 2 * size - slide))
-    return panes.withColumn("nearby", nearby).where(F.col("nearby") >= rules.min_frequency).drop("nearby")
-
-
-def term_growth(panes: DataFrame, windows: Windows, by: Sequence[str] = ()) -> DataFrame:
-    """Score every term in every window where it occurs against the adjacent earlier window."""
+def term_growth(panes: DataFrame, windows: Windows, by: Sequence[str] = (), min_frequency: int = 1) -> DataFrame:
+    """Score every term, in every window where it has ``min_frequency``, against the adjacent earlier window."""
     current = F.col("is_current")
     return (
-        in_compared_windows(panes, "pane_start", windows)
+        in_compared_windows(_gathered(panes, windows, by, min_frequency), "pane_start", windows)
         .groupBy(*by, "keyword", "window_start")
         .agg(
             F.sum(F.when(current, F.col("occurrences")).otherwise(0)).alias("frequency"),
             F.sum(F.when(~current, F.col("occurrences")).otherwise(0)).alias("previous_frequency"),
             F.bit_count(F.bit_or(F.when(current, F.col("author_bits")))).alias("authors_at_least"),
         )
-        .where(F.col("frequency") > 0)
+        .where(F.col("frequency") >= max(min_frequency, 1))
         .withColumn("window_end", shift("window_start", windows.size))
         .transform(with_scores)
     )
@@ -169,6 +161,18 @@ def trends_from_counts(counts: DataFrame, rules: TrendRules) -> DataFrame:
     return rank_trends(trends, rules.top, ["window_start", "window_end"])
 
 
+def _gathered(panes: DataFrame, windows: Windows, by: Sequence[str], min_frequency: int) -> DataFrame:
+    """Each term's panes in one task, before they multiply into windows. Even a hot term has one row per pane.
+
+    Most terms are rare, so most panes play no part in a window of ``min_frequency`` and are left out.
+    """
+    if min_frequency <= 1:
+        return panes.repartition(*by, "keyword")
+    in_time = Window.partitionBy(*by, "keyword").orderBy(step_number("pane_start", windows.slide))
+    nearby = F.sum("occurrences").over(in_time.rangeBetween(1 - windows.panes, 2 * windows.panes - 1))
+    return panes.withColumn("nearby", nearby).where(F.col("nearby") >= min_frequency)
+
+
 def _behind(alerts: DataFrame, uses: DataFrame, pane: timedelta, by: Sequence[str]) -> DataFrame:
     """Pair alerts with the uses of their keywords. Cutting the windows into panes makes it an equi-join."""
     panes = for_each_step(alerts, "pane_start", F.col("window_start"), shift("window_end", -pane), pane)
@@ -177,7 +181,13 @@ def _behind(alerts: DataFrame, uses: DataFrame, pane: timedelta, by: Sequence[st
 
 
 def _finalists(rising: DataFrame, rules: TrendRules, by: Sequence[str]) -> DataFrame:
-    """The strongest terms that surely have enough authors, and all whose authors are still in doubt."""
+    """The strongest terms that surely have enough authors, and those in doubt that might outrank them."""
+    chart = [*by, "window_start"]
     doubtful = F.when(F.col("authors_at_least") < rules.min_authors, F.col("keyword"))
-    ranked = rank_trends(rising.withColumn("doubtful", doubtful), rules.top, [*by, "window_start", "doubtful"])
+    ranked = rank_trends(rising.withColumn("doubtful", doubtful), rules.top, [*chart, "doubtful"])
+    ranked, counts = materialize_and_measure(ranked, doubtful=F.count("doubtful"))
+    if counts["doubtful"] > _FEW_DOUBTFUL:
+        last_places = ranked.where(F.col("doubtful").isNull() & (F.col("rank") == rules.top))
+        barred = ranked.join(last_places.select(*chart, F.col("confidence_score").alias("bar")), chart, "left")
+        ranked = materialize(barred.where(F.col("confidence_score") >= F.coalesce("bar", F.lit(0.0))))
     return ranked.select("window_start", "window_end", *by, "keyword", "frequency", "previous_frequency")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 type Order = Sequence[Column | str]
 
-# Spark itself trims groups before the shuffle only for a top shorter than this. Longer ones are sharded.
-_LONG_TOP = 1000
+# Spark itself trims groups before the shuffle only for a top of up to this many rows. Longer ones are sharded.
+_LONGEST_TRIMMED_TOP = 1000
 _SHARDS = 256
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each key by ``order``, numbered from 1 in the column ``rank``."""
-    if k >= _LONG_TOP:
+    if k > _LONGEST_TRIMMED_TOP:
         sharded = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), F.lit(_SHARDS)))
         rows = _numbered_top(sharded, [*keys, "_shard"], order, k, rank).select(*rows.columns)
     return _numbered_top(rows, keys, order, k, rank)
@@ -35,11 +35,15 @@ def smallest_values(rows: DataFrame, keys: Sequence[str], column: str, k: int, n
     )
 
 
+def sort_prefix(*keys: str) -> Column:
+    """A hash to group by ahead of ``keys``. Sorts decide on the first 8 bytes if they can, and uris all begin alike."""
+    return F.xxhash64(*keys)
+
+
 def _numbered_top(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
-    # Uris and account ids all begin alike. Leading with a hash lets the sort decide on 8-byte prefixes.
     group = Window.partitionBy("_key_hash", *keys).orderBy(*order)
     return (
-        rows.withColumn("_key_hash", F.xxhash64(*keys))
+        rows.withColumn("_key_hash", sort_prefix(*keys))
         .withColumn(rank, F.row_number().over(group))
         .where(F.col(rank) <= k)
         .withColumn(rank, F.col(rank).cast("long"))

@@ -76,7 +76,7 @@ GROUP BY {_SERIES}, window_start"""
 
 def gauge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache's memory use in five-minute steps, against its limit."""
-    return monitoring.memory_history(_samples(spark, data_dir))
+    return monitoring.cache_memory_history(_samples(spark, data_dir))
 
 
 MEMORY_HISTORY_SQL = f"""

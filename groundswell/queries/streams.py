@@ -4,14 +4,16 @@ Each query replays a capture in arrival order. The service stops after every sli
 checkpoint, its windows are closed at the end, and its output is read back.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundswell.functions.text import Lexicon
 from groundswell.queries import sql
 from groundswell.queries.common import RULES, stored_lexicon
-from groundswell.schemas import ALERT, ALERT_RECORD, COUNT, DELIVERY, POST, flagged
+from groundswell.schemas import ALERT, POST
 from groundswell.session import work_folder
 from groundswell.sources.feed import REJECTED_FRAME
 from groundswell.sources.inputs import read_input
@@ -19,19 +21,15 @@ from groundswell.sources.lake import LakeTable
 from groundswell.sources.messages import CONSUMED_POST, POSITION, REJECTED_MESSAGE, decode_alerts, decode_posts
 from groundswell.sources.table import Table
 from groundswell.sources.topics import FolderTopic
-from groundswell.streaming.cache import TrendCache, cache_service
+from groundswell.streaming import trackers
 from groundswell.streaming.drill import replay_with_crash
-from groundswell.streaming.hashtags import SESSION, session_service, totals_service, totals_table
-from groundswell.streaming.heavy_keywords import HeavyKeywords, heavy_keyword_service
-from groundswell.streaming.notifications import NOTIFICATION, notification_service
-from groundswell.streaming.outages import Outages, outage_service
-from groundswell.streaming.posts import SET_ASIDE_DELIVERY, archive_service, dedupe_service
+from groundswell.streaming.posts import archive_service
 from groundswell.streaming.processor import ProcessorTables, processor_service
 from groundswell.streaming.producer import producer_service
 from groundswell.streaming.replay import Replay
-from groundswell.streaming.replies import REPLY_MATCH, reply_service
 from groundswell.streaming.system import build_system
-from groundswell.streaming.trends import alert_service, count_service
+from groundswell.streaming.trackers import Setup, Tracker
+from groundswell.streaming.trends import alert_service
 
 PLANNED_STOPS = (datetime(2024, 3, 5, tzinfo=UTC), datetime(2024, 3, 8, tzinfo=UTC))
 
@@ -114,11 +112,7 @@ QUALIFY row_number() OVER (PARTITION BY uri ORDER BY appended_at, partition_id,
 
 def trend_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the serving cache current from the alert stream: the newest alert of every keyword."""
-    replay, folder = _replay(spark, data_dir, "alert_records")
-    cache = TrendCache(spark, f"{folder}/cache")
-    quarantine = Table(spark, f"{folder}/quarantine", flagged(ALERT_RECORD))
-    replay.through(cache_service(replay.stream(), cache, quarantine, f"{folder}/checkpoint"))
-    return cache.read()
+    return _tracked(spark, data_dir, trackers.trend_cache)
 
 
 CACHED_ALERTS_SQL = f"""
@@ -129,11 +123,7 @@ QUALIFY row_number() OVER (PARTITION BY keyword ORDER BY window_end DESC, record
 
 def stream_posts_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each live post on once, setting incomplete, late and future-dated rows aside."""
-    replay, folder = _replay(spark, data_dir, "posts")
-    posts = Table(spark, f"{folder}/posts", DELIVERY)
-    set_aside = Table(spark, f"{folder}/set-aside", SET_ASIDE_DELIVERY)
-    replay.through(dedupe_service(replay.stream(), posts, set_aside, f"{folder}/checkpoint"))
-    return posts.read()
+    return _tracked(spark, data_dir, trackers.unique_posts)
 
 
 LIVE_POSTS_SQL = sql.LIVE_POSTS
@@ -141,10 +131,7 @@ LIVE_POSTS_SQL = sql.LIVE_POSTS
 
 def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each sliding window's keyword counts and exact distinct authors once, when it closes."""
-    replay, folder = _replay(spark, data_dir, "posts")
-    counts = LakeTable(spark, f"{folder}/counts", COUNT, "window_start")
-    replay.through(count_service(replay.stream(), counts, f"{folder}/checkpoint", stored_lexicon(spark, data_dir)))
-    return counts.read().drop("lake_date")
+    return _tracked(spark, data_dir, trackers.keyword_counts, stored_lexicon(spark, data_dir))
 
 
 LIVE_COUNTS_SQL = sql.window_counts(sql.LIVE_POSTS)
@@ -152,10 +139,7 @@ LIVE_COUNTS_SQL = sql.window_counts(sql.LIVE_POSTS)
 
 def stream_hashtag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each hashtag's daily totals, updated as posts arrive."""
-    replay, folder = _replay(spark, data_dir, "posts")
-    totals = totals_table(spark, f"{folder}/totals")
-    replay.through(totals_service(replay.stream(), totals, f"{folder}/checkpoint"))
-    return totals.read()
+    return _tracked(spark, data_dir, trackers.hashtag_totals)
 
 
 _TAG_TOTALS = "count(*) AS posts, count(DISTINCT author_did) AS unique_authors"
@@ -167,10 +151,7 @@ FROM ({sql.tag_uses(sql.LIVE_POSTS)}) GROUP BY ALL"""
 
 def stream_hashtag_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each hashtag's spells of activity, closing a spell after half an hour of silence."""
-    replay, folder = _replay(spark, data_dir, "posts")
-    sessions = Table(spark, f"{folder}/sessions", SESSION)
-    replay.through(session_service(replay.stream(), sessions, f"{folder}/checkpoint"))
-    return sessions.read()
+    return _tracked(spark, data_dir, trackers.hashtag_sessions)
 
 
 HASHTAG_SESSIONS_SQL = f"""
@@ -184,10 +165,7 @@ GROUP BY term, spell"""
 
 def stream_reply_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair live replies with parent posts of the hour before, to measure early reaction."""
-    replay, folder = _replay(spark, data_dir, "posts")
-    matches = Table(spark, f"{folder}/matches", REPLY_MATCH)
-    replay.through(reply_service(replay.stream(), matches, f"{folder}/checkpoint"))
-    return matches.read()
+    return _tracked(spark, data_dir, trackers.reply_matches)
 
 
 REPLY_MATCHES_SQL = f"""
@@ -201,18 +179,12 @@ WHERE reply.uri <> parent.uri AND delay_seconds BETWEEN 0 AND 3600"""
 
 def approx_heavy_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each day's most used keywords live, in a summary that does not grow with the vocabulary."""
-    replay, folder = _replay(spark, data_dir, "posts")
-    summary, lexicon = HeavyKeywords(spark, f"{folder}/summary"), stored_lexicon(spark, data_dir)
-    replay.through(heavy_keyword_service(replay.stream(), summary, f"{folder}/checkpoint", lexicon))
-    return summary.read()
+    return _tracked(spark, data_dir, trackers.top_keywords, stored_lexicon(spark, data_dir))
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the alert stream into notifications, at most one per keyword in any half hour."""
-    replay, folder = _replay(spark, data_dir, "alert_records")
-    notifications = Table(spark, f"{folder}/notifications", NOTIFICATION)
-    replay.through(notification_service(replay.stream(), notifications, f"{folder}/checkpoint"))
-    return notifications.read()
+    return _tracked(spark, data_dir, trackers.alert_notifications)
 
 
 NOTIFICATIONS_SQL = f"""
@@ -231,10 +203,7 @@ SELECT record_id, keyword, emitted_at, window_start, rank, held_back FROM sent""
 
 def stream_service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track outages of the monitored services live, from the first failed scrape to recovery."""
-    replay, folder = _replay(spark, data_dir, "metric_samples")
-    outages = Outages(spark, f"{folder}/outages")
-    replay.through(outage_service(replay.stream(), outages, f"{folder}/checkpoint"))
-    return outages.read()
+    return _tracked(spark, data_dir, trackers.service_outages)
 
 
 OUTAGES_SQL = f"""
@@ -244,6 +213,15 @@ FROM (SELECT *, min(ts) FILTER (value >= 1) OVER (PARTITION BY job, instance, la
 WHERE value < 1 GROUP BY job, instance, labels, recovered_at"""
 
 
+def _tracked(
+    spark: SparkSession, data_dir: str, wire: Callable[[Setup], Tracker], lexicon: Lexicon = Lexicon()
+) -> DataFrame:
+    replay, folder = _replay(spark, data_dir, trackers.TRACKERS[wire])
+    tracker = wire(Setup(replay.stream(), folder, lexicon))
+    replay.through(tracker.service)
+    return tracker.read()
+
+
 def _replay(spark: SparkSession, data_dir: str, capture: str) -> tuple[Replay, str]:
     """A replay of the input table ``capture``, and a new work folder for the service that it feeds."""
     folder = work_folder(spark, "service")

@@ -33,7 +33,7 @@ KEYWORD_TRENDS_SQL = sql.KEYWORD_ALERTS
 
 def phrase_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trends with words and phrases of up to three words competing in one ranking."""
-    posts = terms.with_phrase_terms(stored_posts(spark, data_dir), stored_lexicon(spark, data_dir), (1, 2, 3))
+    posts = terms.with_keyword_terms(stored_posts(spark, data_dir), stored_lexicon(spark, data_dir), longest_phrase=3)
     return _alerts(posts, RULES)
 
 

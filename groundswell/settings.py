@@ -44,7 +44,8 @@ class TrendRules:
     """What counts as a trend, and how much of it an alert reports.
 
     ``min_growth`` is in percent. ``observed_from`` is when collection began: a window is skipped if
-    its previous window starts earlier, because every word would seem to be rising.
+    its previous window starts earlier, because every word would seem to be rising. With ``longest_phrase``
+    above 1, jobs that start from text let phrases of up to that many words compete with single keywords.
     """
 
     windows: Windows = Windows()
@@ -55,10 +56,11 @@ class TrendRules:
     top: int = 10
     samples: int = 3
     observed_from: datetime | None = None
+    longest_phrase: int = 1
 
     def __post_init__(self) -> None:
-        if self.top < 1 or self.samples < 1:
-            raise ValueError("top and samples must be at least 1")
+        if min(self.top, self.samples, self.longest_phrase) < 1:
+            raise ValueError("top, samples and longest_phrase must be at least 1")
         if not 0 <= self.min_confidence <= 1:
             raise ValueError(f"min_confidence {self.min_confidence} is outside [0, 1]")
         if self.observed_from is not None and self.observed_from.tzinfo is None:

@@ -146,7 +146,7 @@ class Table:
             # Rebalancing gives few files of even size: small partitions share a task and a hot one is split.
             rows = rows.hint("rebalance", *layout)
         rows.write.mode("append").partitionBy(*layout).parquet(self._files.root)
-        return self._pieces(f"{write_id}*")
+        return self._pieces(write_id if split_by is None else f"{write_id}*")
 
     def _pieces(self, pattern: str) -> list[str]:
         partition = f"{self.partitioning.name}=*/" if self.partitioning else ""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
+from groundswell.jobs.alerts import detected_alerts
 from groundswell.operators.posts import timeliness
 from groundswell.operators.validation import OK
 from groundswell.plans.reuse import cached
@@ -26,7 +27,7 @@ from groundswell.sources.table import Load, Table
 from groundswell.sources.topics import Topic
 from groundswell.streaming.service import Flow, Service, with_closing_watermark
 from groundswell.streaming.state import WindowBuffer, first_arrivals
-from groundswell.streaming.trends import alerts_of, counts_of
+from groundswell.streaming.trends import counts_of
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def processor_service(
         newest_start = closed.starting.end - rules.windows.slide
 
         def write_alerts() -> int:
-            with alerts_of(closed, lexicon, rules) as alerts, cached(alerts):
+            with detected_alerts(closed.posts, lexicon, rules, closed.starting) as alerts, cached(alerts):
                 detected = alerts.count()
                 run_together(
                     batch.sparkSession,

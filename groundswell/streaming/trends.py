@@ -1,18 +1,14 @@
 """Live keyword counts and trend alerts. A window is emitted once, when it closes, and is then final."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from groundswell.functions.text import Lexicon
 from groundswell.functions.times import during
+from groundswell.jobs.alerts import detected_alerts
 from groundswell.operators.counts import keyword_counts
 from groundswell.operators.posts import DELIVERY_ORDER, timely_deliveries
-from groundswell.operators.terms import TERM_COLUMNS, keyword_occurrences, with_keyword_terms
-from groundswell.operators.trends import detect_trends
-from groundswell.operators.validation import validate_alerts, validate_counts
-from groundswell.plans.reuse import cached
+from groundswell.operators.terms import keyword_occurrences
+from groundswell.operators.validation import validate_counts
 from groundswell.schemas import REQUIRED_POST_FIELDS
 from groundswell.settings import Lateness, TrendRules, Windows
 from groundswell.sources.table import Load, Table
@@ -50,9 +46,11 @@ def alert_service(
     buffer = WindowBuffer(rules.windows, lookback=rules.windows.size)
 
     def write(batch: DataFrame, load: Load) -> None:
-        if not alerts.has_taken(load):
-            with alerts_of(buffer.release(batch), lexicon, rules) as detected:
-                alerts.append(detected, load)
+        if alerts.has_taken(load):
+            return
+        closed = buffer.release(batch)
+        with detected_alerts(closed.posts, lexicon, rules, closed.starting) as detected:
+            alerts.append(detected, load)
 
     held = _held_posts(deliveries, buffer, lateness, checkpoint)
     return Service(checkpoint, Flow("alerts", held, write, emits_on_watermark=True))
@@ -64,13 +62,6 @@ def counts_of(closed: ClosedWindows, lexicon: Lexicon, windows: Windows) -> Data
     return validate_counts(counts.where(during("window_start", closed.starting)), "raise")
 
 
-@contextmanager
-def alerts_of(closed: ClosedWindows, lexicon: Lexicon, rules: TrendRules) -> Iterator[DataFrame]:
-    """The validated alerts of the ``closed`` windows, to be written inside the block."""
-    with cached(with_keyword_terms(closed.posts, lexicon).select(*TERM_COLUMNS)) as terms:
-        yield validate_alerts(detect_trends(terms, rules, starting=closed.starting), "raise")
-
-
 def _held_posts(deliveries: DataFrame, buffer: WindowBuffer, lateness: Lateness, checkpoint: str) -> DataFrame:
     posts = timely_deliveries(deliveries, lateness).select(*REQUIRED_POST_FIELDS, *DELIVERY_ORDER)
     return buffer.hold(with_closing_watermark(posts, lateness.watermark_delay, checkpoint), DELIVERY_ORDER)

@@ -54,6 +54,19 @@ def test_detect_load_and_backfill_take_their_settings(spark, tmp_path, run):
         run("backfill --posts @mistyped --alerts @alerts --start 2024-03-04 --end 2024-03-06 WORDS")
 
 
+def test_phrases_can_trend(spark, tmp_path, run):
+    make(spark, crowd("Solar eclipse", at(0))).write.parquet(f"{tmp_path}/deliveries")
+    run("detect --deliveries @deliveries --alerts @alerts WORDS --slide 10m --longest-phrase 2")
+    alerts = open_table(spark, f"{tmp_path}/alerts").read()
+    assert tuples_of(alerts, "keyword") == [("eclipse",), ("solar",), ("solar eclipse",)]
+
+
+def test_a_tracker_runs_on_landed_files(spark, tmp_path, run):
+    make(spark, [sample(0.0, at(0))], METRIC_SAMPLE).write.parquet(f"{tmp_path}/samples")
+    run("track service_outages --input @samples --root @outages")
+    assert tuples_of(open_table(spark, f"{tmp_path}/outages/output").read(), "down_from") == [(at(0),)]
+
+
 def test_the_dashboard_ends_at_the_given_time(spark, tmp_path, run):
     make(spark, [sample(1.0, at(0))], METRIC_SAMPLE).write.parquet(f"{tmp_path}/metrics")
     run("dashboard --metrics @metrics --panels @panels --end 2024-03-04T01:00:40+01:00")

@@ -114,6 +114,6 @@ def test_hourly_summaries_outlive_their_raw_samples(spark, tmp_path):
     samples = make(spark, [sample(1.0, at(-50)), sample(2.0, at(10)), sample(4.0, at(30))] * 2, METRIC_SAMPLE)
     maintenance.downsample_metrics(samples, hourly, raw, at(90), HOUR)
     maintenance.downsample_metrics(raw.read(), hourly, raw, at(90), HOUR)
-    report = maintenance.retention_report(hourly, raw)
-    assert tuples_of(report, "hour_start", "samples", "mean_value", "raw_kept") == [(at(-60), 1, 1, 0), (at(0), 2, 3, 1)]
+    report = maintenance.retention_report(hourly, raw).select("hour_start", "samples", "mean_value", "raw_kept")
+    assert tuples_of(report) == [(at(-60), 1, 1, 0), (at(0), 2, 3, 1)]
     assert [row["ts"] for row in rows_of(raw.read())] == [at(30)]

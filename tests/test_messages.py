@@ -37,9 +37,18 @@ def test_each_frame_gets_the_first_status_that_applies(spark):
 
 
 def test_times_honour_their_offset_and_default_to_utc(spark):
-    written = ["2024-03-04T02:00:00.000001+02:00", "2024-03-03T23:00:00.000001-01:00", "2024-03-04T00:00:00.000001"]
-    messages = make(spark, (post_message(post(), created_at=time) for time in written), MESSAGE)
-    assert tuples_of(decode_posts(messages), "created_at") == [(at(0) + MICROSECOND,)] * 3
+    instants = {
+        "2024-03-04T02:00:00.000001+02:00": at(0) + MICROSECOND,
+        "2024-03-03T23:00:00.000001-01:00": at(0) + MICROSECOND,
+        "2024-03-04T00:00:00.000001": at(0) + MICROSECOND,
+        "2024-03-04T05:30:00,000001999+0530": at(0) + MICROSECOND,
+        "2024-03-04T00:07": at(7),
+        "2024-03-04T01:07+01": at(7),
+        "2024-03-04": None,
+        "2024-03-04T00:07:00 Europe/Paris": None,
+    }
+    messages = make(spark, (post_message(post(), created_at=written) for written in instants), MESSAGE)
+    assert [time for _, time in tuples_of(decode_posts(messages), "msg_offset", "created_at")] == [*instants.values()]
 
 
 def test_bad_messages_are_quarantined_once_with_their_bytes(spark, tmp_path):

@@ -150,7 +150,8 @@ def test_variants_that_never_meet_are_found_by_their_contexts(spark):
         for variant in ["colour"] * 30 + ["color"] * 45
     ]
     similar = similarity.similar_keywords(similarity.keyword_profiles(with_terms(spark, posts)))
-    closest = {row[0]: row[1:] for row in tuples_of(similar.where("rank = 1"), "keyword", "similar_keyword", "is_commoner")}
+    best = tuples_of(similar.where("rank = 1"), "keyword", "similar_keyword", "is_commoner")
+    closest = {row[0]: row[1:] for row in best}
     for story in range(12):
         assert closest[f"colour{story}"] == (f"color{story}", True)
         assert closest[f"color{story}"] == (f"colour{story}", False)

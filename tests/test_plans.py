@@ -63,15 +63,15 @@ def test_exact_percentiles_equal_sorting(spark, numbers):
 
 
 def test_groups_are_trimmed_before_the_shuffle(spark, numbers):
-    rows = make(spark, numbers, ROW)
-    assert ", 999, Partial" in plan_of(top_k(rows, ["key"], ["place"], 999))
+    rows = materialize(make(spark, numbers, ROW))
+    assert ", 1000, Partial" in plan_of(top_k(rows, ["key"], ["place"], 1000))
     assert ", 3, Partial" in plan_of(smallest_values(rows, ["key"], "amount", 3, "smallest"))
 
 
 def test_a_top_too_long_for_spark_to_trim_is_sharded(spark):
-    top = top_k(spark.range(5000).withColumn("key", F.col("id") % 2), ["key"], ["id"], 1000)
+    top = top_k(spark.range(5000).withColumn("key", F.col("id") % 2), ["key"], ["id"], 1001)
     assert "_shard" in plan_of(top)
-    assert tuples_of(top) == [(number, number % 2, number // 2 + 1) for number in range(2000)]
+    assert tuples_of(top) == [(number, number % 2, number // 2 + 1) for number in range(2002)]
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):

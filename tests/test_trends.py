@@ -58,7 +58,9 @@ def test_five_posts_alert_only_at_a_lower_confidence(spark):
     ]
 
 
-def test_authors_that_share_a_bit_still_count_and_floods_take_no_rank(spark):
+@pytest.mark.parametrize("few_doubtful", [0, 100], ids=["weeded", "looked up"])
+def test_authors_that_share_a_bit_still_count_and_floods_take_no_rank(spark, monkeypatch, few_doubtful):
+    monkeypatch.setattr("groundswell.operators.trends._FEW_DOUBTFUL", few_doubtful)
     names = spark.range(1000).select(F.col("id").cast("string").alias("name"))
     alike = [name for (name,) in names.where(F.pmod(F.hash("name"), F.lit(64)) == 0).take(3)]
     posts = [
@@ -66,9 +68,14 @@ def test_authors_that_share_a_bit_still_count_and_floods_take_no_rank(spark):
         *(post("hidden " * 5, at(0), author) for author in alike),
         *crowd("plain", at(0), 9),
         *crowd("weaker", at(0), 8),
+        *(post("faint " * 2, at(minute), author) for author in alike for minute in (0, 9)),
     ]
     alerts = detect_trends(with_terms(spark, posts), TrendRules(Windows(MINUTE, MINUTE), top=2))
-    assert tuples_of(alerts, "rank", "keyword", "unique_authors") == [(1, "hidden", 3), (2, "plain", 9)]
+    assert tuples_of(alerts, "window_start", "rank", "keyword", "unique_authors") == [
+        (at(0), 1, "hidden", 3),
+        (at(0), 2, "plain", 9),
+        (at(9), 1, "faint", 3),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -115,7 +122,8 @@ def test_alerts_equal_a_brute_force_count(spark, rules):
 
     alerts = detect_trends(with_terms(spark, posts).repartition(5), rules)
     assert len(expected) > 30
-    assert tuples_of(alerts, "window_start", "rank", "keyword", "frequency", "unique_authors", "sample_posts") == expected
+    columns = ("window_start", "rank", "keyword", "frequency", "unique_authors", "sample_posts")
+    assert tuples_of(alerts, *columns) == expected
 
 
 def test_repeating_a_word_cannot_lift_a_trend_by_authors(spark):
