@@ -1,5 +1,6 @@
 """Compute a result once and read it many times, in ways that survive the loss of an executor."""
 
+import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -7,13 +8,18 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from groundswell.session import work_folder
+from groundswell.session import session_settings, work_folder
+
+# Without this, adaptive execution may neither merge nor split the last shuffle of a cached plan.
+_ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CACHING = threading.Lock()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside the block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    with _CACHING, session_settings(rows.sparkSession, _ADAPTIVE_CACHING):
+        rows.persist()
     try:
         yield rows
     finally:

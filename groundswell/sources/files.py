@@ -13,6 +13,11 @@ class Files:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is the operating system's own file system rather than HDFS or an object store."""
+        return self._system.getUri().getScheme() == "file"
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -16,7 +16,7 @@ from groundswell.streaming.service import Service
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # A state partition costs files and commits in every batch, so it should not be nearly empty.
-_MIN_ROWS_PER_PARTITION = 4_000
+_MIN_ROWS_PER_PARTITION = 2_000
 _MAX_ROWS_PER_PARTITION = 250_000
 
 

@@ -19,6 +19,7 @@ from groundswell.plans.joins import without_layout
 from groundswell.plans.reuse import cached
 from groundswell.schemas import TIMESTAMP, record
 from groundswell.session import session_settings, unchosen
+from groundswell.sources.files import Files
 from groundswell.sources.table import Load
 from groundswell.sources.topics import FolderTopic
 
@@ -36,6 +37,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted folder, Spark's default way of renaming checkpoint files starts several processes per file.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -125,7 +133,8 @@ class Service:
     def _start(self, flow: Flow, trigger: Mapping[str, bool | str]) -> StreamingQuery:
         # A batch without input is only worth running if moving the watermark releases rows.
         empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flow.emits_on_watermark)}
-        with session_settings(self.spark, unchosen(self.spark, STATE_SETTINGS) | empty_batches):
+        mounted = MOUNTED_CHECKPOINT_SETTINGS if Files(self.spark, self.checkpoint).is_mounted else {}
+        with session_settings(self.spark, unchosen(self.spark, STATE_SETTINGS | mounted) | empty_batches):
             return (
                 flow.rows.writeStream.outputMode("append" if flow.emits_on_watermark else "update")
                 .option("checkpointLocation", f"{self.checkpoint}/{flow.name}")

@@ -1,5 +1,7 @@
 """The services give the same results wherever they are stopped, and after a crash."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -160,6 +162,16 @@ def test_totals_are_live_and_survive_a_crash_between_their_two_commits(spark, tm
     assert tuples_of(totals.read(), "posts", "unique_authors", "first_at", "last_at") == [(4, 2, at(1), at(8))]
 
 
+def test_a_batch_that_loses_its_cache_is_recomputed_to_the_same_rows(spark, tmp_path, checkpoint):
+    source, totals = Source(spark, tmp_path), totals_table(spark, f"{tmp_path}/totals")
+    (flow,) = totals_service(source.stream, totals, checkpoint).flows
+    service = Service(checkpoint, replace(flow, write=lambda batch, load: flow.write(batch.unpersist(True), load)))
+    first = post("#rain", at(0), "a")
+    source.feed(service, [first])
+    source.feed(service, [first, post("#rain", at(1), "b")])
+    assert tuples_of(totals.read(), "posts", "unique_authors") == [(2, 2)]
+
+
 def test_a_delayed_post_joins_two_sessions(spark, tmp_path, checkpoint):
     source, sessions = Source(spark, tmp_path), Table(spark, f"{tmp_path}/sessions", SESSION)
     service = session_service(source.stream, sessions, checkpoint)
