@@ -11,13 +11,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     """Join ``rows`` with an aggregation by ``keys``, in a form whose hot keys adaptive execution can split.
 
     It only splits a join of two fresh shuffles, and an aggregation is partitioned by its keys already.
+    The coalesce merges nothing, but makes the planner forget that partitioning.
     """
-    return rows.join(without_layout(summary), list(keys))
-
-
-def without_layout(rows: DataFrame) -> DataFrame:
-    """The same partitions, with the planner no longer knowing how they are partitioned or sorted."""
-    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(keys))
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

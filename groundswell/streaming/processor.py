@@ -26,7 +26,7 @@ from groundswell.sources.messages import (
 from groundswell.sources.table import Load, Table
 from groundswell.sources.topics import Topic
 from groundswell.streaming.service import Flow, Service, with_closing_watermark
-from groundswell.streaming.state import WindowBuffer, first_arrivals
+from groundswell.streaming.state import ClosedWindows, WindowBuffer, first_arrivals
 from groundswell.streaming.trends import counts_of
 
 
@@ -61,42 +61,37 @@ def processor_service(
     lateness: Lateness = Lateness(),
 ) -> Service:
     """Detect trends in the timely posts of ``messages``, and quarantine all other messages."""
-    buffer = WindowBuffer(rules.windows, lookback=rules.windows.size)
-
-    def write_closed_windows(batch: DataFrame, load: Load) -> dict[str, int]:
-        closed = buffer.release(batch)
-        newest_start = closed.starting.end - rules.windows.slide
+    is_ok = F.col("status") == OK
+    status = F.when(is_ok, timeliness("appended_at", lateness)).otherwise(F.col("status"))
+    judged, delay = decode_posts(messages).withColumn("status", status), lateness.watermark_delay
+    posts = with_closing_watermark(judged.where(is_ok).select(*CONSUMED_POST.names), delay, checkpoint)
+    buffer = WindowBuffer(posts, TOPIC_ORDER, checkpoint, rules.windows, lookback=rules.windows.size)
+    rejected = first_arrivals(judged.where(~is_ok).select(*REJECTED_MESSAGE.names), POSITION, "appended_at", delay)
 
-        def write_alerts() -> int:
-            with detected_alerts(closed.posts, lexicon, rules, closed.starting) as alerts, cached(alerts):
-                detected = alerts.count()
-                run_together(
-                    batch.sparkSession,
-                    lambda: alert_topic.publish(encode_alerts(alerts, "rank", "window_end"), load),
-                    lambda: tables.alerts.append(alerts.withColumn("origin", F.lit("live")), load),
-                    lambda: tables.current.replace(alerts.where(F.col("window_start") == newest_start), load=load),
-                )
-                return detected
+    def write_alerts(closed: ClosedWindows, load: Load) -> int:
+        is_newest = F.col("window_start") == closed.starting.end - rules.windows.slide
+        with detected_alerts(closed.posts, lexicon, rules, closed.starting) as alerts, cached(alerts):
+            detected = alerts.count()
+            run_together(
+                alerts.sparkSession,
+                lambda: alert_topic.publish(encode_alerts(alerts, "rank", "window_end"), load),
+                lambda: tables.alerts.append(alerts.withColumn("origin", F.lit("live")), load),
+                lambda: tables.current.replace(alerts.where(is_newest), load=load),
+            )
+            return detected
 
+    def write_windows(batch: DataFrame, load: Load) -> dict[str, int]:
+        closed = buffer.release(batch, load)
         detected, *_ = run_together(
             batch.sparkSession,
-            write_alerts,
-            lambda: tables.posts.append(closed.posts.where("is_new"), load),
+            lambda: write_alerts(closed, load),
+            lambda: tables.posts.append(closed.new_posts, load),
             lambda: tables.counts.append(counts_of(closed, lexicon, rules.windows), load),
         )
         return {"trends_detected": detected}
 
-    is_ok = F.col("status") == OK
-    judged = decode_posts(messages).withColumn(
-        "status", F.when(is_ok, timeliness("appended_at", lateness)).otherwise(F.col("status"))
-    )
-    posts = judged.where(is_ok).select(*CONSUMED_POST.names)
-    held = buffer.hold(with_closing_watermark(posts, lateness.watermark_delay, checkpoint), TOPIC_ORDER)
-    rejected = first_arrivals(
-        judged.where(~is_ok).select(*REJECTED_MESSAGE.names), POSITION, "appended_at", lateness.watermark_delay
-    )
     return Service(
         checkpoint,
-        Flow("windows", held, write_closed_windows, emits_on_watermark=True),
+        Flow("windows", buffer.held, write_windows, emits_on_watermark=True),
         Flow("quarantine", rejected, tables.quarantine.append),
     )

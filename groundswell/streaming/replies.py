@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.times import from_micros, micros, seconds_between, shift, step_number
+from groundswell.functions.times import from_micros, seconds_between, shift
 from groundswell.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from groundswell.settings import HOUR, Lateness
-from groundswell.sources.table import Load, Partitioning, Table
+from groundswell.sources.table import Load, Table
 from groundswell.streaming.service import Flow, Service
-from groundswell.streaming.state import new_posts
+from groundswell.streaming.state import RecentPosts, new_posts
 
 REPLY_MATCH = record(
     reply_seq=LONG,
@@ -32,21 +32,16 @@ def reply_service(
     A stream-stream join would keep all replies to a viral post in one task. Instead the recent posts are
     kept in a table by hour, and each batch is joined with it, where Spark can split that hot key.
     """
-    by_hour = Partitioning("hour", step_number("created_at", HOUR))
-    recent = Table(deliveries.sparkSession, f"{checkpoint}/recent-posts", _RECENT_POST, by_hour)
+    recent = RecentPosts(deliveries.sparkSession, checkpoint, _RECENT_POST)
 
     def match(batch: DataFrame, load: Load) -> None:
         created = F.unix_micros("created_at")
-        oldest, newest = batch.agg(F.min(created), F.max(created)).first()
-        first_hour = (oldest - micros(within)) // micros(HOUR)
-        earlier = recent.read(hour for hour in recent.pieces_per_partition() if int(hour) >= first_hour)
-        posts = batch.select(*_RECENT_POST.names, F.lit(True).alias("is_new")).unionByName(
-            earlier.select(*_RECENT_POST.names, F.lit(False).alias("is_new"))
-        )
+        oldest, newest = map(from_micros, batch.agg(F.min(created), F.max(created)).first())
+        new = batch.select(*_RECENT_POST.names).withColumn("is_new", F.lit(True))
+        earlier = recent.read(oldest - within).withColumn("is_new", F.lit(False))
         # Matches are committed first: a replay of this batch must not find its own posts among the earlier.
-        matches.append(_new_matches(posts, within), load)
-        still_wanted_from = from_micros(newest) - lateness.watermark_delay - within
-        recent.append(batch.where(F.col("created_at") >= still_wanted_from), load)
+        matches.append(_new_matches(new.unionByName(earlier), within), load)
+        recent.keep(batch, newest - lateness.watermark_delay - within, load)
 
     return Service(checkpoint, Flow("matches", new_posts(deliveries, lateness, *_RECENT_POST.names), match))
 

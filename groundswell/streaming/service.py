@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.functions.times import interval
-from groundswell.plans.joins import without_layout
 from groundswell.plans.reuse import cached
 from groundswell.schemas import TIMESTAMP, record
 from groundswell.session import session_settings, unchosen
@@ -148,8 +147,8 @@ class Service:
         spark = batch.sparkSession
         # The query's id lives in its checkpoint, so a new checkpoint's batches are not taken for replays.
         load = Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        # Spark 4.1 cannot cache a batch that reports a sort order.
-        batch = without_layout(batch)
+        # Spark 4.1 cannot cache a batch that reports a sort order. Passing each row through a generator hides it.
+        batch = batch.select(F.inline(F.array(F.struct(*batch.columns))))
         # Spark turns adaptive execution off for the stateful plan; the batch work after it needs it for skew.
         with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
             counters = (flow.write(batch, load) if batch.count() else None) or {}

@@ -7,14 +7,17 @@ reduces a flood of copies before the shuffle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from groundswell.functions.times import from_micros, interval, shift
+from groundswell.functions.times import EPOCH, from_micros, interval, shift, step_number
 from groundswell.operators.posts import DELIVERY_ORDER, LIVE_IDENTITY, timely_deliveries
-from groundswell.settings import Lateness, Period, Windows
+from groundswell.schemas import record
+from groundswell.settings import HOUR, Lateness, Period, Windows
+from groundswell.sources.table import Load, Partitioning, Table
 
 
 def first_arrivals(
@@ -50,50 +53,67 @@ def settled_posts(posts: DataFrame, order: Sequence[str]) -> DataFrame:
     return posts.groupBy(*keys).agg(_first_row(posts, keys, order)).select(*keys, "_first.*")
 
 
+class RecentPosts:
+    """Posts that have left the streaming state but that later batches still need, in a table by hour."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str, schema: StructType) -> None:
+        by_hour = Partitioning("hour", step_number("created_at", HOUR))
+        self._table = Table(spark, f"{checkpoint}/recent-posts", schema, by_hour)
+
+    def keep(self, posts: DataFrame, since: datetime, load: Load) -> None:
+        self._table.append(posts.where(F.col("created_at") >= since), load)
+
+    def read(self, since: datetime) -> DataFrame:
+        hours = [hour for hour in self._table.pieces_per_partition() if int(hour) >= (since - EPOCH) // HOUR]
+        return self._table.read(hours).where(F.col("created_at") >= since).drop("hour")
+
+
 @dataclass(frozen=True)
 class ClosedWindows:
     """The windows that one batch closed, namely all that start in ``starting``.
 
-    ``posts`` has every post that they need, once. Its column ``is_new`` is false for posts that an
-    earlier batch has released already.
+    ``posts`` has every post that they need, once. ``new_posts`` are those that no earlier batch had.
     """
 
-    posts: DataFrame
     starting: Period
+    posts: DataFrame
+    new_posts: DataFrame
 
 
-@dataclass(frozen=True)
 class WindowBuffer:
-    """Holds posts back until a window closes, and then releases all that the window needs at once.
+    """Deduplicates watermarked ``posts`` and holds them back until their windows close.
 
-    That is the window's own posts and those of ``lookback`` before it. The batch operators do the rest,
-    so live results equal batch results, and state grows with posts rather than with words times authors.
+    Pass each batch of ``held`` to ``release``, which gives the closed windows' own posts and those of
+    ``lookback`` before them. The batch operators do the rest, so live results equal batch results, and
+    the state has one entry per post rather than one per window, word and author.
     """
 
-    windows: Windows
-    lookback: timedelta = timedelta(0)
-
-    def hold(self, posts: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Deduplicate and buffer the watermarked ``posts``. Pass each output batch to ``release``."""
-        span = F.window("created_at", interval(self.windows.size + self.lookback), interval(self.windows.slide))
-        # The time is grouped on as a number, so that only the window decides when a post leaves the state.
-        return (
-            posts.groupBy(F.unix_micros("created_at").alias("_created"), "uri", span)
-            .agg(_first_row(posts, ["uri"], order))
-            .select(F.col("window.end").alias("_window_end"), "uri", "_first.*")
+    def __init__(
+        self, posts: DataFrame, order: Sequence[str], checkpoint: str, windows: Windows, lookback: timedelta
+    ) -> None:
+        self._windows = windows
+        self._span = windows.size + lookback
+        schema = record(**{field.name: field.dataType for field in posts.schema.toNullable()})
+        self._recent = RecentPosts(posts.sparkSession, checkpoint, schema)
+        # A post waits only for its first window to close, the one that ends with its pane. In its later
+        # windows it is blanked, and a window's blanks merge into one entry that says when it has closed.
+        is_first = F.col("created_at") >= shift(F.col("window.end"), -windows.slide)
+        identity = [F.when(is_first, part) for part in (F.unix_micros("created_at"), F.col("uri"))]
+        self.held = (
+            posts.select("*", F.window("created_at", interval(self._span), interval(windows.slide)))
+            .groupBy(*identity, "window")
+            .agg(F.min_by(F.when(is_first, F.struct(*posts.columns)), F.struct(*order)).alias("post"))
+            .select(F.unix_micros("window.end").alias("window_end"), "post")
         )
 
-    def release(self, batch: DataFrame) -> ClosedWindows:
-        end = F.unix_micros("_window_end")
-        first_end, last_end = map(from_micros, batch.agg(F.min(end), F.max(end)).first())
-        size, slide = self.windows.size, self.windows.slide
-        # A post comes once per window. Its first window to close is the one that ends with its pane.
-        posts = (
-            batch.withColumn("is_new", F.col("created_at") >= shift("_window_end", -slide))
-            .where(F.col("is_new") | (F.col("_window_end") == first_end))
-            .drop("_window_end")
-        )
-        return ClosedWindows(posts, Period(first_end - size, last_end - size + slide))
+    def release(self, batch: DataFrame, load: Load) -> ClosedWindows:
+        first_end, last_end = map(from_micros, batch.agg(F.min("window_end"), F.max("window_end")).first())
+        size, slide = self._windows.size, self._windows.slide
+        new = batch.where(F.col("post").isNotNull()).select("post.*")
+        # Earlier posts are told by their time, so a replayed batch does not meet its own among them.
+        earlier = self._recent.read(first_end - self._span).where(F.col("created_at") < first_end - slide)
+        self._recent.keep(new, last_end + slide - self._span, load)
+        return ClosedWindows(Period(first_end - size, last_end + slide - size), new.unionByName(earlier), new)
 
 
 def _first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -1,5 +1,7 @@
 """Live keyword counts and trend alerts. A window is emitted once, when it closes, and is then final."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from groundswell.functions.text import Lexicon
@@ -25,13 +27,12 @@ def count_service(
     lateness: Lateness = Lateness(),
 ) -> Service:
     """Append each window's keyword counts, with exact distinct authors, to ``counts``."""
-    buffer = WindowBuffer(windows)
+    buffer = _buffer(deliveries, checkpoint, lateness, windows, lookback=timedelta(0))
 
     def write(batch: DataFrame, load: Load) -> None:
-        counts.append(counts_of(buffer.release(batch), lexicon, windows), load)
+        counts.append(counts_of(buffer.release(batch, load), lexicon, windows), load)
 
-    held = _held_posts(deliveries, buffer, lateness, checkpoint)
-    return Service(checkpoint, Flow("counts", held, write, emits_on_watermark=True))
+    return Service(checkpoint, Flow("counts", buffer.held, write, emits_on_watermark=True))
 
 
 def alert_service(
@@ -43,17 +44,16 @@ def alert_service(
     lateness: Lateness = Lateness(),
 ) -> Service:
     """Append each window's ranked alerts to ``alerts``."""
-    buffer = WindowBuffer(rules.windows, lookback=rules.windows.size)
+    buffer = _buffer(deliveries, checkpoint, lateness, rules.windows, lookback=rules.windows.size)
 
     def write(batch: DataFrame, load: Load) -> None:
         if alerts.has_taken(load):
             return
-        closed = buffer.release(batch)
+        closed = buffer.release(batch, load)
         with detected_alerts(closed.posts, lexicon, rules, closed.starting) as detected:
             alerts.append(detected, load)
 
-    held = _held_posts(deliveries, buffer, lateness, checkpoint)
-    return Service(checkpoint, Flow("alerts", held, write, emits_on_watermark=True))
+    return Service(checkpoint, Flow("alerts", buffer.held, write, emits_on_watermark=True))
 
 
 def counts_of(closed: ClosedWindows, lexicon: Lexicon, windows: Windows) -> DataFrame:
@@ -62,6 +62,9 @@ def counts_of(closed: ClosedWindows, lexicon: Lexicon, windows: Windows) -> Data
     return validate_counts(counts.where(during("window_start", closed.starting)), "raise")
 
 
-def _held_posts(deliveries: DataFrame, buffer: WindowBuffer, lateness: Lateness, checkpoint: str) -> DataFrame:
+def _buffer(
+    deliveries: DataFrame, checkpoint: str, lateness: Lateness, windows: Windows, lookback: timedelta
+) -> WindowBuffer:
     posts = timely_deliveries(deliveries, lateness).select(*REQUIRED_POST_FIELDS, *DELIVERY_ORDER)
-    return buffer.hold(with_closing_watermark(posts, lateness.watermark_delay, checkpoint), DELIVERY_ORDER)
+    watermarked = with_closing_watermark(posts, lateness.watermark_delay, checkpoint)
+    return WindowBuffer(watermarked, DELIVERY_ORDER, checkpoint, windows, lookback)

@@ -9,8 +9,9 @@ from groundswell import TrendRules, Windows
 from groundswell.operators.counts import keyword_counts
 from groundswell.operators.posts import live_posts
 from groundswell.operators.terms import keyword_occurrences
-from groundswell.schemas import ALERT, ALERT_RECORD, DELIVERY, FRAME, MESSAGE, METRIC_SAMPLE, POST
+from groundswell.schemas import ALERT, ALERT_RECORD, COUNT, DELIVERY, FRAME, MESSAGE, METRIC_SAMPLE, POST
 from groundswell.session import session_settings
+from groundswell.settings import HOUR, MINUTE
 from groundswell.sources.feed import REJECTED_FRAME
 from groundswell.sources.messages import decode_alerts, decode_posts
 from groundswell.sources.table import Table
@@ -25,7 +26,7 @@ from groundswell.streaming.producer import producer_service
 from groundswell.streaming.replay import Replay
 from groundswell.streaming.replies import REPLY_MATCH, reply_service
 from groundswell.streaming.service import Flow, Service
-from groundswell.streaming.trends import alert_service
+from groundswell.streaming.trends import alert_service, count_service
 from tests.builders import (
     LEXICON,
     MICROSECOND,
@@ -141,13 +142,28 @@ def test_the_processor_fills_topic_lake_and_snapshot(spark, tmp_path, checkpoint
 
 def test_tumbling_windows_compare_with_the_window_before_a_stop(spark, tmp_path, checkpoint):
     source, alerts = Source(spark, tmp_path), Table(spark, f"{tmp_path}/alerts", ALERT)
-    rules = TrendRules(Windows(at(10) - at(0), at(10) - at(0)))
+    rules = TrendRules(Windows(10 * MINUTE, 10 * MINUTE))
     service = alert_service(source.stream, alerts, checkpoint, LEXICON, rules)
     source.feed(service, [*crowd("rain", at(0)), *crowd("rain", at(10)), post("clock", at(81))])
     service.drain()
     assert tuples_of(alerts.read(), "window_start", "keyword") == [(at(0), "rain")]
 
 
+def test_long_windows_outlast_many_batches_and_a_crash_before_the_output(spark, tmp_path, checkpoint, monkeypatch):
+    source, counts = Source(spark, tmp_path), Table(spark, f"{tmp_path}/counts", COUNT)
+    windows = Windows(3 * HOUR, 20 * MINUTE)
+    service = count_service(source.stream, counts, checkpoint, LEXICON, windows)
+    posts = [post(f"rain word{n % 4}", at(n * 13), f"a{n % 5}") for n in range(24)]
+    source.feed(service, posts[:10])
+    source.feed(service, posts[10:14])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(counts, "append", lambda *_: 1 / 0)
+        source.feed(service, posts[14:18])
+    source.feed(service, posts[18:])
+    service.drain()
+    assert_same_rows(counts.read(), keyword_counts(keyword_occurrences(make(spark, posts), LEXICON), windows))
+
+
 def test_totals_are_live_and_survive_a_crash_between_their_two_commits(spark, tmp_path, checkpoint, monkeypatch):
     source, totals = Source(spark, tmp_path), totals_table(spark, f"{tmp_path}/totals")
     service = totals_service(source.stream, totals, checkpoint)
