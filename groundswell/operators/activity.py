@@ -51,6 +51,8 @@ def volume_rollup(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
             F.count_if(F.size("hashtags") > 0).alias("tagged_posts"),
         )
     )
+    # Spark's cube of no rows has no grand total, which the report should show even then.
+    grand_total = posts.sparkSession.range(1).select(F.lit("all").alias("post_date"), F.lit("all").alias("language"))
     return (
         per_author.cube("post_date", "language")
         .agg(
@@ -60,7 +62,9 @@ def volume_rollup(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
             F.sum("tagged_posts").alias("tagged_posts"),
         )
         .withColumn("post_date", F.col("post_date").cast("string"))
-        .fillna("all", ["post_date", "language"])
+        .fillna("all", grand_total.columns)
+        .join(grand_total, grand_total.columns, "full")
+        .fillna(0)
     )
 
 

@@ -1,5 +1,6 @@
 """Run streaming queries as one service that can stop, resume and be drained."""
 
+import itertools
 import logging
 import threading
 import time
@@ -80,15 +81,21 @@ class Service:
         self.flows = flows
         self.report = Report()
         self._report_lock = threading.Lock()
+        self._inspected_until: dict[str, str] = {}
 
     @staticmethod
     def run_continuously(services: Sequence["Service"], every: timedelta) -> None:
         """Keep ``services`` processing new input, in a batch ``every`` so often, until one fails or is stopped."""
         with ExitStack() as stack:
-            started = [stack.enter_context(service._running(processingTime=interval(every))) for service in services]
-            queries = [query for flows in started for query in flows]
-            while not any(query.awaitTermination(1) for query in queries):
-                pass
+            running = [
+                (service, query)
+                for service in services
+                for query in stack.enter_context(service._running(processingTime=interval(every)))
+            ]
+            for service, query in itertools.cycle(running):
+                if query.awaitTermination(1):
+                    break
+                service._count_ignored_rows(query)
 
     def catch_up(self) -> Report:
         """Process the input that is there now and stop. Open windows wait in the checkpoint."""
@@ -123,7 +130,13 @@ class Service:
                 self._count_ignored_rows(query)
 
     def _count_ignored_rows(self, query: StreamingQuery) -> None:
-        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        """Report the rows that fell behind the watermark since the last look, which Spark drops in silence."""
+        inspected, latest = self._inspected_until.get(query.id, ""), query.lastProgress
+        if latest is None or latest.timestamp <= inspected:
+            return
+        batches = [batch for batch in query.recentProgress if inspected < batch.timestamp <= latest.timestamp]
+        self._inspected_until[query.id] = latest.timestamp
+        states = [state for batch in batches for state in batch.stateOperators]
         if ignored := sum(state.numRowsDroppedByWatermark for state in states):
             log.warning("ignored %d rows that came too far out of order, or after the service was drained", ignored)
             with self._report_lock:

@@ -34,3 +34,7 @@ def test_no_input_gives_no_rows(spark, empty_dir, name):
 
 def test_a_sweep_reports_zeros_for_every_setting(spark, empty_dir):
     assert [row[3:] for row in QUERIES["trend_threshold_sweep"](spark, empty_dir).collect()] == [(0, 0, 0, 0)] * 27
+
+
+def test_the_volume_report_keeps_its_grand_total(spark, empty_dir):
+    assert QUERIES["post_volume_rollup"](spark, empty_dir).collect() == [("all", "all", 0, 0, 0, 0)]
