@@ -31,7 +31,7 @@ from groundswell.streaming.service import Service
 from groundswell.streaming.system import build_system
 from groundswell.streaming.trackers import TRACKERS, Setup
 
-type Command = Callable[[SparkSession, Namespace], None]
+Command = Callable[[SparkSession, Namespace], None]
 
 COMMANDS: dict[str, tuple[Command, tuple[OptionGroup, ...]]] = {}
 

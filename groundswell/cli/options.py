@@ -9,7 +9,7 @@ from typing import Any
 
 from groundswell.settings import Lateness, Period, TrendRules, Windows
 
-type OptionGroup = Callable[[ArgumentParser], object]
+OptionGroup = Callable[[ArgumentParser], object]
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 

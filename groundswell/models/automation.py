@@ -28,7 +28,7 @@ class Kind(NamedTuple):
     habits: tuple[float, ...]
 
 
-type Mixture = dict[str, Kind]
+Mixture = dict[str, Kind]
 
 # Where learning starts. A flood repeats one message quickly; a feed fills in a template around the clock.
 BELIEFS: Mixture = {

@@ -91,15 +91,15 @@ def with_scores(counts: DataFrame) -> DataFrame:
 
 def with_previous_frequency(counts: DataFrame) -> DataFrame:
     """Add each keyword's ``frequency`` in the equally long window that ends where this one starts."""
-    next_end = F.timestamp_micros(F.unix_micros("window_end") + micros_between("window_start", "window_end"))
-    previous = counts.select(
-        "keyword",
-        F.col("window_end").alias("window_start"),
-        next_end.alias("window_end"),
-        F.col("frequency").alias("previous_frequency"),
+    length = micros_between("window_start", "window_end")
+    # Windows of one length and phase cannot overlap, so even a hot keyword has few in each group.
+    tiling = Window.partitionBy("keyword", "_length", "_phase").orderBy("window_start")
+    is_adjacent = F.lag("window_end").over(tiling) == F.col("window_start")
+    return (
+        counts.withColumns({"_length": length, "_phase": F.pmod(F.unix_micros("window_start"), length)})
+        .withColumn("previous_frequency", F.when(is_adjacent, F.lag("frequency").over(tiling)).otherwise(0))
+        .drop("_length", "_phase")
     )
-    compared = counts.join(previous, ["keyword", "window_start", "window_end"], "left")
-    return compared.fillna(0, ["previous_frequency"])
 
 
 def is_rising(rules: TrendRules) -> Column:
@@ -131,12 +131,10 @@ def posts_behind(alerts: DataFrame, posts: DataFrame, pane: timedelta, by: Seque
 def trends_by_authors(posts: DataFrame, rules: TrendRules) -> DataFrame:
     """Trends in how many people use a term, which floods and repetition by a few cannot lift."""
     counts = (
-        in_windows(each_term(posts, once_per_post=True), "created_at", rules.windows)
+        in_windows(each_term(posts), "created_at", rules.windows)
         .groupBy("keyword", "window_start")
         .agg(F.count_distinct("author_did").alias("frequency"))
-    )
-    counts = materialize(counts).withColumns(
-        {"window_end": shift("window_start", rules.windows.size), "unique_authors": F.col("frequency")}
+        .withColumns({"window_end": shift("window_start", rules.windows.size), "unique_authors": F.col("frequency")})
     )
     return trends_from_counts(counts, rules).select(
         "keyword",

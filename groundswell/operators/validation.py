@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from groundswell.schemas import ALERT, COUNT, POST, REQUIRED_POST_FIELDS, STRINGS
 
-type OnError = Literal["flag", "drop", "raise"]
+OnError = Literal["flag", "drop", "raise"]
 
 OK = "ok"
 MALFORMED = "malformed"

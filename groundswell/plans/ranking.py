@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
 
 # Spark itself trims groups before the shuffle only for a top of up to this many rows. Longer ones are sharded.
 _LONGEST_TRIMMED_TOP = 1000

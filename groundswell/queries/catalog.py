@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.queries import counts, history, lake, models, monitoring, records, social, streams, text, trends
 
-type Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function

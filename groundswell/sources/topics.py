@@ -12,7 +12,7 @@ from groundswell.schemas import MESSAGE
 from groundswell.sources.files import Files
 from groundswell.sources.table import Load
 
-type Reader = DataFrameReader | DataStreamReader
+Reader = DataFrameReader | DataStreamReader
 
 KAFKA_SCHEME = "kafka://"
 

@@ -1,7 +1,7 @@
 """The smaller live services by name, each wired to its own tables under one folder."""
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +13,8 @@ from groundswell.sources.table import Table
 from groundswell.streaming import cache, hashtags, heavy_keywords, notifications, outages, posts, replies, trends
 from groundswell.streaming.service import Service
 
+T = TypeVar("T")
+
 
 class Setup(NamedTuple):
     """A tracker's input ``stream``, its ``folder``, and the settings of those that read posts."""
@@ -26,7 +28,7 @@ class Setup(NamedTuple):
     def checkpoint(self) -> str:
         return f"{self.folder}/checkpoint"
 
-    def store[T](self, kind: Callable[..., T], *details: object, name: str = "output") -> T:
+    def store(self, kind: Callable[..., T], *details: object, name: str = "output") -> T:
         """A table, or something that wraps one, under the tracker's folder."""
         return kind(self.stream.sparkSession, f"{self.folder}/{name}", *details)
 
