@@ -37,13 +37,18 @@ class Lexicon:
         return sorted(frozenset().union(*self.stop_words.values()))
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower case by Unicode's own rules. Plain ``lower`` follows the JVM's locale, where I may become ı."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def normalize(text: Column | str) -> Column:
     """The matching form: lower case, with dotted İ and final ς folded. Accents stay.
 
     The folds make lower-casing independent of context and length, so normalizing a whole text gives
     the same tokens as normalizing each token.
     """
-    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+    lowered = lower_case(F.replace(text, F.lit("İ"), F.lit("i")))
     return F.replace(lowered, F.lit("ς"), F.lit("σ"))
 
 
@@ -90,7 +95,7 @@ def mentions_in(text: Column | str) -> Column:
 
 def primary_language(tag: Column | str) -> Column:
     """The language part of a tag such as 'pt-BR', in lower case."""
-    return F.lower(F.substring_index(tag, "-", 1))
+    return lower_case(F.substring_index(tag, "-", 1))
 
 
 def language_code(tag: Column | str) -> Column:

@@ -13,6 +13,17 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 ISO_DATE_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# What brings the rarer forms to that one: no separators, a decimal comma, or no minutes, seconds or zone.
+_ISO_COMPLETIONS = (
+    (r"\A(\d{8}T\d{4})(\d\d)", "$1:$2"),
+    (r"\A(\d{8}T\d\d)(\d\d)", "$1:$2"),
+    (r"\A(\d{4})(\d\d)(\d\d)T", "$1-$2-$3T"),
+    (",", "."),
+    (r"(T\d\d)(?=[Z+-]|\z)", "$1:00"),
+    (r"(T\d\d:\d\d)(?=[Z+-]|\z)", "$1:00"),
+    (rf"\A({ISO_DATE_TIME})\z", "$1Z"),
+)
+
 # How times are written in messages and landed files, like 2024-03-04T09:05:00.120000Z.
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -66,9 +77,13 @@ def during(time: str, period: Period) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """The instant that an ISO 8601 date and time names, UTC unless it says otherwise; else null."""
+    """The instant that an ISO 8601 calendar date and time names, UTC unless it says otherwise; else null.
+
+    The result is a generator, to be used directly in ``withColumn``, so that no filter on it parses the text again.
+    """
     full = rf"\A{ISO_DATE_TIME}{ISO_ZONE}\z"
-    # The rarer forms leave out the seconds or the zone, or have a decimal comma.
-    with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"(T\d\d:\d\d)(?=[Z+-]|\z)", "$1:00")
-    completed = F.regexp_replace(with_seconds, rf"\A({ISO_DATE_TIME})\z", "$1Z")
-    return F.when(text.rlike(full), text).when(completed.rlike(full), completed).try_cast("timestamp")
+    completed = text
+    for pattern, replacement in _ISO_COMPLETIONS:
+        completed = F.regexp_replace(completed, pattern, replacement)
+    written = F.when(text.rlike(full), text).otherwise(F.regexp_extract(completed, full, 0))
+    return F.explode_outer(F.array(written.try_cast("timestamp")))

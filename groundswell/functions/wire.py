@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import MapType, StructType
 
 from groundswell.functions.times import WIRE_TIME_FORMAT
 from groundswell.schemas import STRING, record
 
 JSON_WRITE_OPTIONS = {"timestampFormat": WIRE_TIME_FORMAT, "timeZone": "UTC"}
+_JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed", "timeZone": "UTC"}
 
 
 def to_json_bytes(*columns: str) -> Column:
@@ -20,22 +21,27 @@ def wire_time(time: Column | str) -> Column:
     return F.btrim(F.to_json(F.array(time), JSON_WRITE_OPTIONS), F.lit('["]'))
 
 
-def parse_json_object(text: Column, schema: StructType) -> Column:
+def parse_json_object(text: Column, schema: StructType, *, allow_nan: bool = False) -> Column:
     """``text`` as a struct, or null unless it is exactly one JSON object whose fields fit ``schema``.
 
-    On its own ``from_json`` ignores whatever follows the first value. Parsed as the content of a list,
-    trailing garbage becomes a syntax error and a second value becomes a second element.
+    On its own ``from_json`` ignores whatever follows the first value. So the text is parsed as a value of
+    a map, between two keys that are made from its own hash. Trailing garbage is then a syntax error, and a
+    text that closes the map or adds to it cannot leave just those two keys. NaN and infinities are no JSON,
+    and are read only with ``allow_nan``.
 
     The result is a generator, to be used directly in ``select`` or ``withColumn``. Filters on parsed
     fields cannot be pushed below it, so the text is parsed once however many fields are tested.
     """
-    listed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit("]}")),
-        record(values=ArrayType(schema), unparsed=STRING),
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed", "timeZone": "UTC"},
+    before = F.hex(F.xxhash64(text))
+    after = F.concat(before, F.lit("."))
+    enclosed = F.from_json(
+        F.concat(F.lit('{"values":{"'), before, F.lit('":'), text, F.lit(',"'), after, F.lit('":null}}')),
+        record(values=MapType(STRING, schema), unparsed=STRING),
+        _JSON_READ_OPTIONS | {"allowNonNumericNumbers": str(allow_nan)},
     )
 
     def only_value(parsed: Column) -> Column:
-        return F.when(parsed["unparsed"].isNull() & (F.size(parsed["values"]) == 1), parsed["values"][0])
+        is_intact = parsed["unparsed"].isNull() & (F.map_keys(parsed["values"]) == F.array(before, after))
+        return F.when(is_intact, F.map_values(parsed["values"])[0])
 
-    return F.explode(F.transform(F.array(listed), only_value))
+    return F.explode(F.transform(F.array(enclosed), only_value))

@@ -38,7 +38,6 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     read, and 'missing_required' if it is empty or lacks a required field.
     """
     post = F.col("_post")
-    fields = {name: post[name] for name in POST.names} | {"created_at": parse_iso_time(post["created_at"])}
     status = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, MISSING_REQUIRED)
         .when(post.isNull() | (post["created_at"].isNotNull() & F.col("created_at").isNull()), MALFORMED)
@@ -46,7 +45,8 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.withColumn("_post", parse_json_object(_value_text(), _WIRE_POST))
-        .withColumns(fields)
+        .withColumns({name: post[name] for name in POST.names})
+        .withColumn("created_at", parse_iso_time(post["created_at"]))
         .transform(conform_posts)
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in POST.names})
@@ -56,7 +56,7 @@ def decode_posts(messages: DataFrame) -> DataFrame:
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """Add the alert fields, which are all null for a message that cannot be read."""
-    parsed = messages.withColumn("_alert", parse_json_object(_value_text(), ALERT))
+    parsed = messages.withColumn("_alert", parse_json_object(_value_text(), ALERT, allow_nan=True))
     return parsed.select(*messages.columns, "_alert.*")
 
 

@@ -36,6 +36,18 @@ def test_each_frame_gets_the_first_status_that_applies(spark):
     assert all((uri is not None) == (status == "ok") for _, status, uri in parsed)
 
 
+def test_text_that_only_begins_with_an_object_or_holds_a_bare_nan_is_malformed(spark):
+    def corruptions(whole):
+        tails = ["]}", "]} junk", '],"x":[1', "}}", ',"x":{}', f'}},"values":{{"x":{whole}', f",{whole}"]
+        return [*(whole + tail for tail in tails), whole[:-1] + ', "unknown": NaN}']
+
+    frames = make(spark, map(frame, corruptions(change()["payload"])), FRAME)
+    values = corruptions(post_message(post())["msg_value"].decode())
+    messages = make(spark, (message(value.encode()) for value in values), MESSAGE)
+    for judged in (parse_frames(frames), decode_posts(messages)):
+        assert tuples_of(judged, "status") == [("malformed",)] * 8
+
+
 def test_times_honour_their_offset_and_default_to_utc(spark):
     instants = {
         "2024-03-04T02:00:00.000001+02:00": at(0) + MICROSECOND,
@@ -44,6 +56,12 @@ def test_times_honour_their_offset_and_default_to_utc(spark):
         "2024-03-04T05:30:00,000001999+0530": at(0) + MICROSECOND,
         "2024-03-04T00:07": at(7),
         "2024-03-04T01:07+01": at(7),
+        "20240304T000700Z": at(7),
+        "20240304T053000,000001+0530": at(0) + MICROSECOND,
+        "20240304T0007": at(7),
+        "20240304T02+01": at(60),
+        "20240304T00070Z": None,
+        "20240304": None,
         "2024-03-04": None,
         "2024-03-04T00:07:00 Europe/Paris": None,
     }

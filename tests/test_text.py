@@ -4,7 +4,7 @@ import regex
 
 from groundswell.functions.text import Lexicon
 from groundswell.operators.posts import with_hashtags, with_language, with_mentions
-from groundswell.operators.terms import keyword_occurrences, phrase_occurrences
+from groundswell.operators.terms import keyword_occurrences, phrase_occurrences, with_keyword_terms
 from groundswell.schemas import STOP_WORD
 from groundswell.sources.inputs import load_lexicon
 from tests.builders import LEXICON, make, post, with_terms
@@ -26,6 +26,17 @@ def test_keywords_keep_their_spelling_and_their_place_among_all_tokens(spark):
     ]
 
 
+def test_lower_casing_ignores_the_locale_of_the_jvm(spark):
+    locale = spark._jvm.java.util.Locale
+    usual, posts = locale.getDefault(), make(spark, [post("RAIN é ÉCLAIR")])
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert tuples_of(keyword_occurrences(posts, LEXICON), "normalized_keyword") == [("rain",), ("éclair",)]
+        assert tuples_of(with_keyword_terms(posts, LEXICON), "terms") == [(["rain", "éclair"],)]
+    finally:
+        locale.setDefault(usual)
+
+
 def test_random_texts_split_as_a_plain_token_by_token_reading_says(spark):
     pieces = [*"aAbİIıΣςσßǅé1٣Ⅷ_ \t\n\u00a0\u0301#@.-𝐁🙂字", "http://", "https://", "THE", "und"]
     draw = random.Random(0)
