@@ -5,6 +5,10 @@ of a smaller graph, and the same is done again. Modularity discounts links that
 explains, so a hub that everyone addresses does not pull the whole graph into one community.
 """
 
+import itertools
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,26 +16,35 @@ from groundswell.plans.graphs import both_directions, relabel
 from groundswell.plans.joins import join_summary
 from groundswell.plans.reuse import materialize, materialize_and_measure
 
+log = logging.getLogger(__name__)
+
+_ROUNDING = 1e-12
+_LOTS = 1 << 40
+
+
+class _Placement(NamedTuple):
+    """``nodes`` with their ``community`` and best ``choice``. ``on_offer`` adds up what each move would gain alone."""
 
-def find_communities(edges: DataFrame, sweeps: int = 4, max_levels: int = 8, min_gain: float = 0.01) -> DataFrame:
+    nodes: DataFrame
+    modularity: float
+    on_offer: float
+
+
+def find_communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Each ``node`` of the (``source``, ``target``, ``weight``) edges with a number for its ``community``.
 
-    Direction is ignored. A level makes up to ``sweeps`` passes of moves, and levels follow each other while
-    they raise modularity by ``min_gain``. The same edges give the same communities.
+    Direction is ignored. Moves are kept only if modularity rises, and the search ends when all nodes' best
+    moves together would raise it by less than ``min_gain``. The same edges give the same communities.
     """
-    edges = materialize(both_directions(edges.select("source", "target", "weight")))
+    if min_gain <= 0:
+        raise ValueError("min_gain must be above 0")
+    edges = both_directions(edges.select("source", "target", "weight"))
+    edges, sums = materialize_and_measure(edges, all=F.sum("weight"))
     members = edges.select(F.col("source").alias("node")).distinct().withColumn("community", F.xxhash64("node"))
     links = _summed(edges.withColumns({end: F.xxhash64(end) for end in ("source", "target")}))
-    nodes, total, modularity = _measured_nodes(links)
-    for _ in range(max_levels if total else 0):
-        labels = _move_nodes(links, nodes, total, sweeps)
+    while sums["all"] and (labels := _move_nodes(links, float(sums["all"]), min_gain)) is not None:
+        members = relabel(members, "community", labels)
         links = _summed(relabel(relabel(links, "source", labels), "target", labels))
-        before = modularity
-        nodes, _, modularity = _measured_nodes(links)
-        if modularity > before:
-            members = relabel(members, "community", labels)
-        if modularity < before + min_gain:
-            break
     return members
 
 
@@ -39,53 +52,54 @@ def _summed(links: DataFrame) -> DataFrame:
     return materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def _measured_nodes(links: DataFrame) -> tuple[DataFrame, float, float]:
-    """The ``strength`` of each node, the sum of all, and the modularity with each node on its own."""
-    inner = F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0))
-    nodes, sums = materialize_and_measure(
-        links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"), inner.alias("inner")),
-        total=F.sum("strength"),
-        inner=F.sum("inner"),
-        squares=F.sum(F.pow("strength", 2)),
+def _move_nodes(links: DataFrame, total: float, min_gain: float) -> DataFrame | None:
+    """The (``node``, ``community``) pairs after starting from one community per node; None if that was good enough."""
+    is_loop = F.col("source") == F.col("target")
+    alone = links.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("strength"), F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inner")
     )
-    total = float(sums["total"] or 0)
-    return nodes, total, total and sums["inner"] / total - sums["squares"] / total**2
-
-
-def _move_nodes(links: DataFrame, nodes: DataFrame, total: float, sweeps: int) -> DataFrame:
-    """The (``node``, ``community``) pairs after starting from one community per node."""
-    links = links.where(F.col("source") != F.col("target"))
-    placed = nodes.select("node", "strength", F.col("node").alias("community"))
-    for sweep in range(sweeps):
-        placed, counts = materialize_and_measure(_sweep(links, placed, total, sweep), restless=F.count_if("restless"))
-        if not counts["restless"]:
-            break
-    return placed.select("node", "community")
+    links = links.where(~is_loop)
+    start = kept = _assess(links, materialize(alone.withColumn("community", F.col("node"))), total)
+    # If all moved at once, neighbours would swap places for ever. So half do, and fewer after a failure.
+    share = 1 / 2
+    for sweep in itertools.count():
+        if kept.on_offer < min_gain:
+            return None if kept is start else kept.nodes.select("node", "community")
+        is_drawn = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(_LOTS)) < share * _LOTS
+        moved = kept.nodes.withColumn("community", F.when(is_drawn, F.col("choice")).otherwise(F.col("community")))
+        trial = _assess(links, moved, total)
+        if trial.modularity > kept.modularity + _ROUNDING:
+            kept, share = trial, 1 / 2
+            log.info("modularity is %.4f", kept.modularity)
+        elif trial.modularity < kept.modularity - _ROUNDING:
+            share /= 2
 
 
-def _sweep(links: DataFrame, placed: DataFrame, total: float, sweep: int) -> DataFrame:
-    """Let all nodes choose a community at once; ``restless`` marks those that found a better one."""
+def _assess(links: DataFrame, placed: DataFrame, total: float) -> _Placement:
+    """Measure a placement, and let every node choose its best community, in one pass."""
     volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
     staying = placed.select("node", "community", F.lit(0).alias("weight"))
     is_home = F.col("community") == F.col("home")
     others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") / total * others
-    # If all moved at once, neighbours would swap places for ever. Each sweep puts the communities in a
-    # new order, and a node may only move down that order.
-    place, home_place = (F.xxhash64(F.lit(sweep), name) for name in ("community", "home"))
-    choices = (
+    surplus = (F.col("weight") - F.col("strength") / total * others) / total
+    options = (
         relabel(links, "target", placed.select("node", "community"))
         .toDF("node", "community", "weight")
         .unionByName(staying)
         .groupBy("node", "community")
         .agg(F.sum("weight").alias("weight"))
-        .join(placed.select("node", "strength", F.col("community").alias("home")), "node")
+        .join(placed.select("node", "strength", "inner", F.col("community").alias("home")), "node")
     )
-    return (
-        join_summary(choices, volumes, ["community"])
-        .groupBy("node", "strength")
+    nodes, measured = materialize_and_measure(
+        join_summary(options, volumes, ["community"])
+        .groupBy("node", "strength", "inner", "home")
         .agg(
-            F.max_by("community", F.when(place <= home_place, F.struct(gain, place))).alias("community"),
-            (F.max(gain) > F.max(F.when(is_home, gain))).alias("restless"),
+            F.max_by("community", F.struct(surplus, is_home, "community")).alias("choice"),
+            F.max(surplus).alias("at_best"),
+            F.max(F.when(is_home, surplus)).alias("at_home"),
         )
+        .withColumnRenamed("home", "community"),
+        modularity=F.sum(F.col("at_home") + F.col("inner") / total - F.pow(F.col("strength") / total, 2)),
+        on_offer=2 * F.sum(F.col("at_best") - F.col("at_home")),
     )
+    return _Placement(nodes, **measured)

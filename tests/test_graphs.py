@@ -6,6 +6,7 @@ import pytest
 
 from groundswell.operators.conversations import author_communities, thread_roots
 from groundswell.plans import graphs
+from groundswell.plans.communities import find_communities
 from groundswell.queries import social
 from groundswell.schemas import LONG, STRING, record
 from tests.builders import make, post
@@ -80,3 +81,20 @@ def test_planted_circles_are_found_despite_a_hub_that_everyone_addresses(spark):
     assert sorted(sorted(group - {"hub"}) for group in members.values()) == [
         sorted(accounts[start : start + 20]) for start in range(0, 100, 20)
     ]
+
+
+def test_modularity_never_falls_and_ends_at_that_of_the_communities_returned(spark, caplog):
+    draw = random.Random(5)
+    edges = [(node, (node + draw.choice([1, 2, 3, 17])) % 40, draw.randrange(1, 4)) for node in list(range(40)) * 3]
+    graph = make(spark, (dict(zip(EDGE.names, edge, strict=True)) for edge in edges), EDGE)
+    with caplog.at_level("INFO", "groundswell.plans.communities"):
+        found = dict(tuples_of(find_communities(graph)))
+    reported = [entry.args[0] for entry in caplog.records if entry.name.endswith("communities")]
+
+    total, volumes = sum(weight for *_, weight in edges), Counter()
+    for source, target, weight in edges:
+        volumes[found[source]] += weight / (2 * total)
+        volumes[found[target]] += weight / (2 * total)
+    inside = sum(weight for source, target, weight in edges if found[source] == found[target]) / total
+    assert reported == sorted(reported) and reported[-1] > 0.4
+    assert reported[-1] == pytest.approx(inside - sum(volume**2 for volume in volumes.values()))
