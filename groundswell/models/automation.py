@@ -5,6 +5,7 @@ account, each with its own typical shares, is fitted by expectation maximization
 its probability of not being a person, so a few posts are never enough for a high one.
 """
 
+import itertools
 import json
 import math
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.text import tokens
 from groundswell.functions.times import step_number
+from groundswell.models.quality import report_quality
 from groundswell.plans.reuse import materialize
 from groundswell.settings import DAY, HOUR, MINUTE
 from groundswell.sources.files import Files
@@ -41,8 +43,8 @@ BELIEFS: Mixture = {
 # off to describe merely active people when there is little automation to find.
 _BELIEF_WEIGHT = 0.02
 
-# An account's posts are not independent, so no account counts as more evidence than this many.
-_MAX_EVIDENCE = 12
+# An account's posts are this much alike, so each further one adds less evidence (Kish's design effect).
+_POST_CORRELATION = 0.06
 
 
 def account_habits(posts: DataFrame) -> DataFrame:
@@ -87,7 +89,8 @@ def account_habits(posts: DataFrame) -> DataFrame:
 def score_automation(posts: DataFrame, folder: str) -> DataFrame:
     """Each author's habits, ``automation_score`` and ``is_automated``. The model is saved in the new ``folder``."""
     accounts = materialize(account_habits(posts))
-    mixture = fit_mixture(accounts)
+    mixture, outcome = fit_mixture(accounts)
+    report_quality(posts.sparkSession, folder, outcome)
     saved = {name: kind._asdict() for name, kind in mixture.items()}
     Files(posts.sparkSession, folder).create_text("model.json", json.dumps(saved))
     return (
@@ -98,18 +101,21 @@ def score_automation(posts: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def fit_mixture(accounts: DataFrame, tolerance: float = 5e-3, max_steps: int = 30) -> Mixture:
-    """Expectation maximization from ``BELIEFS``. Each step is one aggregation over ``accounts``."""
+def fit_mixture(accounts: DataFrame, tolerance: float = 5e-3) -> tuple[Mixture, dict]:
+    """Expectation maximization from ``BELIEFS``, until a step moves no kind's habits by ``tolerance``.
+
+    Each step is one aggregation over ``accounts``. Their number and the last one's change are returned too.
+    """
     membership = F.col("membership")
-    weight = membership * _evidence() / _MAX_EVIDENCE
+    weight = membership * _evidence() * _POST_CORRELATION
     means = [F.avg(membership), F.avg(weight), F.array(*(F.avg(weight * F.col(habit)) for habit in HABITS))]
     mixture = BELIEFS
-    for _ in range(max_steps):
+    for steps in itertools.count(1):
         seen = _memberships(accounts, mixture).groupBy("kind").agg(*means).collect()
         previous, mixture = mixture, BELIEFS | {name: _revised(BELIEFS[name], *figures) for name, *figures in seen}
-        if all(math.dist(kind.habits, previous[name].habits) < tolerance for name, kind in mixture.items()):
-            break
-    return mixture
+        change = max(math.dist(kind.habits, previous[name].habits) for name, kind in mixture.items())
+        if change < tolerance:
+            return mixture, {"steps": steps, "last_change": change}
 
 
 def _memberships(accounts: DataFrame, mixture: Mixture) -> DataFrame:
@@ -139,4 +145,5 @@ def _revised(belief: Kind, prevalence: float, weight: float, weighted_habits: li
 
 def _evidence() -> Column:
     """A first post can repeat nothing and follow nothing, so it is no evidence."""
-    return F.least(F.col("posts") - 1, F.lit(_MAX_EVIDENCE))
+    later = F.col("posts") - 1
+    return later / (1 + (later - 1) * _POST_CORRELATION)

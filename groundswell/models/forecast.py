@@ -4,6 +4,8 @@ One linear model serves all keywords. Its inputs are minima and medians of recen
 passing burst does not move, and it is fitted for absolute rather than squared error for the same reason.
 """
 
+import itertools
+import math
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +20,6 @@ from groundswell.plans.reuse import cached, materialize_and_measure
 from groundswell.settings import HOUR, Period
 
 _DAY_HOURS = 24
-_REWEIGHTINGS = 3
 
 # Errors below this many occurrences all weigh the same, which keeps the weights finite.
 _SMALL_ERROR = 0.25
@@ -36,18 +37,18 @@ def forecast_keyword_volumes(
         training = cases.where(F.col("hour_start") < predict_from)
         later = cases.where(F.col("hour_start") >= predict_from)
         if training.count():
-            model = _fit_least_absolute_error(training)
+            model, outcome = _fit_least_absolute_error(training)
             model.save(f"{folder}/model")
             later = model.transform(_with_features(later))
         else:
-            later = later.withColumn("prediction", F.col("previous_hour"))
+            later, outcome = later.withColumn("prediction", F.col("previous_hour")), {"fits": 0}
         forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
         forecasts, quality = materialize_and_measure(
             later.select(KEYWORD, "hour_start", "actual", "previous_hour", forecast),
             mean_error=F.avg(F.abs(F.col("forecast") - F.col("actual"))),
             previous_hour_error=F.avg(F.abs(F.col("previous_hour") - F.col("actual"))),
         )
-    report_quality(posts.sparkSession, folder, quality)
+    report_quality(posts.sparkSession, folder, quality | outcome)
     return forecasts
 
 
@@ -81,16 +82,22 @@ def _hourly_cases(posts: DataFrame, period: Period, predict_from: datetime, min_
     )
 
 
-def _fit_least_absolute_error(training: DataFrame) -> LinearRegressionModel:
-    """Iteratively reweighted least squares: weighting by 1/|error| turns squared error into absolute."""
+def _fit_least_absolute_error(training: DataFrame, tolerance: float = 0.002) -> tuple[LinearRegressionModel, dict]:
+    """Iteratively reweighted least squares: weighting by 1/|error| turns squared error into absolute.
+
+    It ends when a fit lowers the mean error by less than the share ``tolerance``.
+    """
     # The slight penalty keeps the equations solvable when inputs coincide, as they do for steady keywords.
     regression = LinearRegression(labelCol="actual", weightCol="weight", solver="normal", regParam=1e-6)
-    training = _with_features(training)
-    model = regression.fit(training.withColumn("weight", 1 / (1 + F.array_max("inputs") + F.col("actual"))))
-    for _ in range(_REWEIGHTINGS):
-        error = F.greatest(F.abs(F.col("prediction") - F.col("actual")), F.lit(_SMALL_ERROR))
-        model = regression.fit(model.transform(training).withColumn("weight", 1 / error).drop("prediction"))
-    return model
+    training, error = _with_features(training), F.abs(F.col("prediction") - F.col("actual"))
+    weighted, mean_error = training.withColumn("weight", 1 / (1 + F.array_max("inputs") + F.col("actual"))), math.inf
+    for fits in itertools.count(1):
+        model = regression.fit(weighted)
+        fitted = model.transform(training)
+        before, mean_error = mean_error, fitted.agg(F.avg(error)).first()[0]
+        if mean_error >= before * (1 - tolerance):
+            return model, {"fits": fits, "training_error": mean_error}
+        weighted = fitted.withColumn("weight", 1 / F.greatest(error, F.lit(_SMALL_ERROR))).drop("prediction")
 
 
 def _with_features(cases: DataFrame) -> DataFrame:

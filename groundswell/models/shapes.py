@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.times import utc_date
+from groundswell.models.quality import report_quality
 from groundswell.operators.counts import KEYWORD, hourly_counts
 from groundswell.plans.reuse import materialize
 from groundswell.session import run_together
 from groundswell.sources.files import Files
 
 _DAY_HOURS = 24
+_UNTIL_SETTLED = 2**31 - 1
 
 
 def daily_shapes(posts: DataFrame, min_occurrences: int = 20) -> DataFrame:
@@ -33,26 +35,33 @@ def daily_shapes(posts: DataFrame, min_occurrences: int = 20) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, folder: str, clusters: int = 4) -> DataFrame:
     """Assign each shape to the nearest of at most ``clusters`` centres, numbered from flattest to spikiest.
 
-    The centres are saved in the new ``folder``.
+    The centres, and how the search for them ended, are saved in the new ``folder``.
     """
     shapes = materialize(shapes)
-    centres = learn_centres(shapes, clusters)
+    centres, outcome = learn_centres(shapes, clusters)
+    report_quality(shapes.sparkSession, folder, outcome)
     Files(shapes.sparkSession, folder).create_text("centres.json", json.dumps(centres))
     return shapes.select(
         KEYWORD, "post_date", "occurrences", F.col("shape")[0].alias("peak_share"), _nearest(centres).alias("cluster")
     )
 
 
-def learn_centres(shapes: DataFrame, clusters: int, starts: int = 3) -> list[list[float]]:
-    """K-means centres in ascending order. K-means can settle in a poor optimum, so the best of ``starts`` wins."""
+def learn_centres(
+    shapes: DataFrame, clusters: int, starts: int = 3, tolerance: float = 2e-3
+) -> tuple[list[list[float]], dict]:
+    """K-means centres in ascending order, with the steps taken and the sum of squared distances.
+
+    A search ends when no centre moves by ``tolerance``. It can end in a poor optimum, so the best of ``starts`` wins.
+    """
     different = [shape for (shape,) in shapes.select("shape").distinct().take(clusters + 1)]
     if len(different) <= clusters:
-        return sorted(different)
+        return sorted(different), {"steps": 0, "squared_distances": 0.0}
     points = shapes.select(array_to_vector(F.col("shape")).alias("features"))
-    attempts = [KMeans(k=clusters, seed=seed, maxIter=50, tol=2e-3) for seed in range(starts)]
+    attempts = [KMeans(k=clusters, seed=seed, maxIter=_UNTIL_SETTLED, tol=tolerance) for seed in range(starts)]
     models = run_together(shapes.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    outcome = {"steps": best.summary.numIter, "squared_distances": best.summary.trainingCost}
+    return sorted(centre.tolist() for centre in best.clusterCenters()), outcome
 
 
 def _nearest(centres: list[list[float]]) -> Column:

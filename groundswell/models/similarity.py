@@ -4,19 +4,26 @@ A keyword's contexts are the words around it and the hours in which it is used.
 by pointwise mutual information, and two keywords are as similar as the cosine of their profiles.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.times import step_number
-from groundswell.plans.graphs import both_directions
 from groundswell.plans.joins import join_summary
+from groundswell.plans.ordered import with_running_total
 from groundswell.plans.ranking import top_k
 from groundswell.plans.reuse import materialize, materialize_and_measure
 from groundswell.settings import HOUR
 
+_PAIR = ["keyword", "similar_keyword"]
+_AS_PARTNER = {name: f"similar_{name}" for name in ("keyword", "uses", "tail")}
 
-def keyword_profiles(posts: DataFrame, reach: int = 2, min_shared: int = 3, size: int = 32) -> DataFrame:
-    """Each keyword's ``size`` most telling contexts, as a ``profile`` of unit length, and its ``uses``.
+# How many of a context's keywords the first pass meets, and by what factor each later pass goes deeper.
+_FIRST_DEPTH = 16
+_DEEPENING = 8
+
+
+def keyword_profiles(posts: DataFrame, reach: int = 2, min_shared: int = 3) -> DataFrame:
+    """A row for each ``keyword`` and ``context``, with the keyword's ``uses``. Its ``weight`` values have unit length.
 
     Words count as context up to ``reach`` places away. A context must be seen ``min_shared`` times with
     the keyword, and more often than chance; a keyword needs two such contexts to have a profile.
@@ -41,51 +48,79 @@ def keyword_profiles(posts: DataFrame, reach: int = 2, min_shared: int = 3, size
         .withColumn("weight", F.sqrt("count") * F.log(F.col("count") / by_chance))
         .where(F.col("weight") > 0)
     )
-    return (
-        top_k(weighted, ["keyword"], [F.desc("weight"), "context"], size)
-        .groupBy("keyword", "uses")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("context", "weight"))).alias("profile"),
-            F.sqrt(F.sum(F.pow("weight", 2))).alias("length"),
-        )
-        .where(F.size("profile") > 1)
-        .withColumn("profile", F.transform_values("profile", lambda _, weight: weight / F.col("length")))
-        .drop("length")
+    weighted = materialize(weighted.select("keyword", "uses", "context", "weight"))
+    length = F.sqrt(F.sum(F.pow("weight", 2)))
+    lengths = weighted.groupBy("keyword").agg(F.count("*").alias("size"), length.alias("length"))
+    return join_summary(weighted, lengths.where(F.col("size") > 1), ["keyword"]).select(
+        "keyword", "uses", "context", (F.col("weight") / F.col("length")).alias("weight")
     )
 
 
-def similar_keywords(profiles: DataFrame, min_similarity: float = 0.5, top: int = 5, draws: int = 32) -> DataFrame:
-    """Each keyword's ``top`` most similar ones; ``is_commoner`` if the other is the one to merge into.
+def similar_keywords(profiles: DataFrame, min_similarity: float = 0.5, top: int = 5) -> DataFrame:
+    """Exactly each keyword's ``top`` most similar ones; ``is_commoner`` if the other is the one to merge into.
 
-    In each of ``draws`` weighted MinHash draws, every keyword picks one of its contexts, and similar
-    profiles tend to pick the same. All that picked a context are compared with one of them, chosen
-    afresh in each draw, so the work is linear however many they are. Similarities are exact, but a
-    similar pair can be missed; more draws make that rarer.
+    With contexts ordered from rare to common, a profile's ``tail`` at a context is its length from there on.
+    Two profiles are at most as similar as the product of their tails at the first context they share. So a
+    keyword meets each context's keywords longest tail first, and stops where that product can no longer beat
+    its last place (the threshold algorithm of Fagin et al., PODS 2001). A crowd of equal profiles ends in one pass.
     """
     profiles = materialize(profiles)
-    uniform = (F.pmod(F.xxhash64("draw", "context"), F.lit(2**52)) + 0.5) / 2**52
-    picks = materialize(
-        profiles.select("keyword", F.explode("profile").alias("context", "weight"))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
-        .groupBy("keyword", "draw")
-        .agg(F.min_by("context", -F.log(uniform) / F.pow("weight", 2)).alias("context"))
-    )
-    hosts = picks.groupBy("draw", "context").agg(F.min_by("keyword", F.xxhash64("draw", "keyword")).alias("target"))
-    met = join_summary(picks, hosts, ["draw", "context"]).select(F.col("keyword").alias("source"), "target")
-    products = F.map_zip_with("profile", "similar_profile", lambda _, own, other: F.coalesce(own * other, F.lit(0.0)))
-    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
-    scored = (
-        both_directions(met.where(F.col("source") != F.col("target")))
-        .toDF("keyword", "similar_keyword")
-        .distinct()
-        .join(profiles, "keyword")
-        .join(profiles.toDF(*(f"similar_{name}" for name in profiles.columns)), "similar_keyword")
-        .select(
-            "keyword",
-            "similar_keyword",
-            F.least(F.round(cosine, 9), F.lit(1.0)).alias("similarity"),
-            (F.struct("similar_uses", "keyword") > F.struct("uses", "similar_keyword")).alias("is_commoner"),
+    entries = materialize(_with_tails(profiles).where(F.col("tail") >= min_similarity))
+    best, met, depth = None, 0, _FIRST_DEPTH
+    seekers = entries.withColumn("last_place", F.lit(None))
+    bound = F.round(F.col("tail") * F.col("similar_tail"), 9)
+    may_enter = (bound >= min_similarity) & F.coalesce(_standing(bound) < F.col("last_place"), F.lit(True))
+    while True:
+        wanted = entries.join(seekers.select("context").distinct(), "context", "left_semi")
+        leaders = top_k(wanted, ["context"], [F.desc("tail"), "keyword"], depth + 1, "depth")
+        leaders = materialize(leaders.withColumnsRenamed(_AS_PARTNER))
+        meetings = seekers.join(leaders.where(F.col("depth").between(met + 1, depth)), "context").where(may_enter)
+        scored = _cosines(meetings, profiles).where(F.col("similarity") >= min_similarity)
+        if best is not None:
+            scored = scored.join(best, _PAIR, "left_anti").unionByName(best.drop("rank"))
+        best = materialize(top_k(scored, ["keyword"], [F.desc("similarity"), "similar_keyword"], top))
+
+        last_place = _standing(F.col("similarity")).alias("last_place")
+        seekers, left = materialize_and_measure(
+            seekers.drop("last_place")
+            .join(leaders.where(F.col("depth") > depth), "context")
+            .join(best.where(F.col("rank") == top).select("keyword", last_place), "keyword", "left")
+            .where(may_enter)
+            .select(*seekers.columns),
+            seekers=F.count("*"),
         )
+        if not left["seekers"]:
+            return best
+        met, depth = depth, depth * _DEEPENING
+
+
+def _with_tails(profiles: DataFrame) -> DataFrame:
+    commonness = -F.col("count")
+    ordered = join_summary(profiles, profiles.groupBy("context").count(), ["context"]).withColumns(
+        {"place": F.struct(commonness, "context"), "square": F.pow("weight", 2)}
     )
-    ranked = top_k(scored, ["keyword"], [F.desc("similarity"), "similar_keyword"], top)
-    return ranked.where(F.col("similarity") >= min_similarity)
+    block = F.struct(commonness, F.shiftright("context", 56))
+    summed = with_running_total(ordered, ["keyword"], "place", block, "square", "squares")
+    return summed.select("keyword", "uses", "context", F.round(F.sqrt("squares"), 12).alias("tail"))
+
+
+def _cosines(meetings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``similarity`` of whole profiles. Each pair looks the rarer keyword's contexts up in the commoner's."""
+    is_commoner = F.struct("similar_uses", "keyword") > F.struct("uses", "similar_keyword")
+    pairs = meetings.select(*_PAIR, is_commoner.alias("is_commoner")).where("keyword != similar_keyword")
+    by_use = F.when(F.col("is_commoner"), F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
+    weights = profiles.select("keyword", "context", "weight")
+    return (
+        materialize(pairs.distinct())
+        .withColumns({"rarer": by_use[0], "commoner": by_use[1]})
+        .join(weights.toDF("rarer", "context", "one"), "rarer")
+        .join(weights.toDF("commoner", "context", "other"), ["commoner", "context"])
+        .groupBy(*pairs.columns)
+        .agg(F.round(F.sum(F.col("one") * F.col("other")), 9).alias("similarity"))
+        .select(*_PAIR, "similarity", "is_commoner")
+    )
+
+
+def _standing(similarity: Column) -> Column:
+    """The smaller of two standings ranks first."""
+    return F.struct((-similarity).alias("distance"), "similar_keyword")

@@ -1,79 +1,146 @@
-"""Topics of posts, to catch themes that trend without any one word doing so."""
+"""Topics of posts, to catch themes that trend without any one word doing so.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+A post is short, so it is taken to have one topic: the model is a mixture of unigrams (Nigam et al., Machine
+Learning 2000), fitted by tempered expectation maximization. Keywords are hashed into a fixed number of
+features, so every keyword and every post takes part while the model's size stays bounded.
+"""
+
+import itertools
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.scores import confidence_score, growth_rate
 from groundswell.functions.times import floor_time, step_number
+from groundswell.models.quality import report_quality
 from groundswell.operators.terms import each_term
+from groundswell.plans.ranking import top_k
 from groundswell.plans.reuse import cached, materialize
-from groundswell.schemas import STRINGS
 from groundswell.settings import HOUR
 
+FEATURES = 1 << 18
+
+# Whatever its length, a post is as sure of its topic as this many independent words would make it. Untempered,
+# posts would stay in the topics that the random start put them in.
+_SHARPNESS = 3.0
+_SMOOTHING = 0.05
+
+
+class TopicModel(NamedTuple):
+    """The sorted ``features`` that occur, and for each topic the expected ``counts`` of posts that have them."""
+
+    features: np.ndarray
+    counts: np.ndarray
+
 
-def track_topics(posts: DataFrame, folder: str, topics: int = 20) -> DataFrame:
+def track_topics(posts: DataFrame, folder: str, topics: int = 20, keywords: int = 8) -> DataFrame:
     """Learn topics from the ``terms`` of posts, save the model in the new ``folder``, and chart them by hour.
 
-    Each post counts for its likeliest topic, or for a null topic if the model knows none of its words.
-    Growth and confidence compare a topic's posts with those of the hour before.
+    Each post counts for its likeliest topic, or for a null topic if it has no terms. A topic is named by the
+    ``keywords`` that most of its posts have. Growth and confidence compare its posts with those of the hour before.
     """
-    with cached(posts.select("created_at", F.array_distinct("terms").alias("terms"))) as documents:
-        model = train_topic_model(documents, topics)
-        if model is None:
-            assigned = documents.withColumns({"topic": F.lit(None), "top_keywords": F.lit(None)})
-        else:
-            model.save(f"{folder}/model")
-            assigned = assign_topics(documents, model)
-        hour = floor_time("created_at", HOUR).alias("hour_start")
-        by_topic = assigned.groupBy(hour, F.col("topic").cast("long"), F.col("top_keywords").cast(STRINGS))
-        volumes = materialize(by_topic.agg(F.count("*").alias("posts")))
+    spark = posts.sparkSession
+    hashed = F.transform(F.array_distinct("terms"), lambda term: F.pmod(F.hash(term), F.lit(FEATURES)))
+    with cached(posts.select("created_at", "terms", hashed.alias("features"))) as documents:
+        model, outcome = train_topic_model(documents, topics)
+        columns = {"feature": model.features} | {f"topic_{number}": row for number, row in enumerate(model.counts)}
+        spark.createDataFrame(pa.table(columns)).write.parquet(f"{folder}/model")
+        report_quality(spark, folder, outcome)
+        assigned = assign_topics(documents, model)
+        volumes = assigned.groupBy(floor_time("created_at", HOUR).alias("hour_start"), "topic").count()
+        volumes = materialize(volumes.join(_top_keywords(assigned, keywords), "topic", "left"))
     hour_before = Window.partitionBy("topic").orderBy(step_number("hour_start", HOUR)).rangeBetween(-1, -1)
     now, before = F.col("posts"), F.col("previous_posts")
     return (
-        volumes.withColumn("share", now / F.sum(now).over(Window.partitionBy("hour_start")))
+        volumes.select("hour_start", "topic", "top_keywords", F.col("count").alias("posts"))
+        .withColumn("share", now / F.sum(now).over(Window.partitionBy("hour_start")))
         .withColumn("previous_posts", F.coalesce(F.sum(now).over(hour_before), F.lit(0)))
         .withColumns({"growth_rate": growth_rate(now, before), "confidence_score": confidence_score(now, before)})
     )
 
 
-def train_topic_model(
-    documents: DataFrame, topics: int, vocabulary_size: int = 10_000, min_posts: int = 3
-) -> PipelineModel | None:
-    """Online latent Dirichlet allocation over the commonest terms; None if no term is in ``min_posts`` posts.
+def train_topic_model(documents: DataFrame, topics: int, tolerance: float = 0.02) -> tuple[TopicModel, dict]:
+    """Fit the ``features`` of all ``documents``; also return the number of passes and the last one's change.
 
-    The model has ``topics`` times ``vocabulary_size`` numbers, however many posts there are.
+    Learning ends when a pass moves the counts by at most ``tolerance`` of how much the topics differ.
     """
-    commonest = (
-        each_term(documents)
-        .groupBy("keyword")
-        .count()
-        .where(F.col("count") >= min_posts)
-        .orderBy(F.desc("count"), "keyword")
-        .take(vocabulary_size)
-    )
-    if not commonest:
-        return None
-    vectorizer = CountVectorizerModel.from_vocabulary([row.keyword for row in commonest], "terms", "features")
-    # Twenty mini-batches of a tenth each amount to two passes over the posts.
-    allocation = LDA(k=topics, maxIter=20, subsamplingRate=0.1, learningOffset=1.0, seed=0)
-    return PipelineModel([vectorizer, allocation.fit(vectorizer.transform(documents))])
-
-
-def assign_topics(documents: DataFrame, model: PipelineModel, keywords: int = 8) -> DataFrame:
-    """Add each post's likeliest ``topic`` and that topic's ``top_keywords``."""
-    vectorizer, allocation = model.stages
-    vocabulary = vectorizer.vocabulary
-    strongest = (-allocation.topicsMatrix().toArray()).argsort(axis=0)[:keywords].T
-    names = F.lit([[vocabulary[index] for index in indices] for indices in strongest])
-    best = F.array_max("_mix")
-    return (
-        model.transform(documents)
-        # Exploding a list of one stops the optimizer from running the inference once for each use.
-        .withColumn("_mix", F.explode(F.array(vector_to_array(F.col("topicDistribution")))))
-        .withColumn("topic", F.when(best > 0, F.array_position("_mix", best) - 1))
-        .select(*documents.columns, "topic", F.get(names, F.col("topic").cast("int")).alias("top_keywords"))
-    )
+    used = documents.select(F.explode("features").alias("feature")).distinct().toArrow()
+    features = np.sort(used["feature"].to_numpy())
+    model = TopicModel(features, np.random.default_rng(0).lognormal(size=(topics, len(features))))
+    for passes in itertools.count(1):
+        previous, model = model, TopicModel(features, _expected_counts(documents, model))
+        # The one keeps this finite for topics that do not differ at all.
+        contrast = np.abs(model.counts - model.counts.mean(axis=0)).sum() + 1
+        change = float(np.abs(model.counts - previous.counts).sum() / contrast)
+        if change <= tolerance:
+            return model, {"passes": passes, "last_change": change}
+
+
+def assign_topics(documents: DataFrame, model: TopicModel) -> DataFrame:
+    """Add the likeliest ``topic`` for each post's ``features``, or null if it has none."""
+    memberships = _membership_function(documents.sparkSession.sparkContext.broadcast(_log_likelihoods(model)))
+
+    def likeliest(features: pa.Array) -> pa.Array:
+        return pa.array(memberships(features)[-1].argmax(axis=0), mask=features.value_lengths().to_numpy() == 0)
+
+    return documents.withColumn("topic", F.arrow_udf(likeliest, "long")("features"))
+
+
+def _expected_counts(documents: DataFrame, model: TopicModel) -> np.ndarray:
+    """One pass. Each task adds its posts' memberships into one matrix, so no post is shuffled."""
+    shared = documents.sparkSession.sparkContext.broadcast(_log_likelihoods(model))
+    memberships, shape = _membership_function(shared), model.counts.shape
+    names = [f"topic_{number}" for number in range(shape[0])]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in batches:
+            owners, places, shares = memberships(batch["features"])
+            for total, share in zip(totals, shares, strict=True):
+                total += np.bincount(places, share[owners], len(total))
+        seen = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([seen, *totals[:, seen]], ["place", *names])
+
+    schema = ", ".join(["place long", *(f"{name} double" for name in names)])
+    partial = documents.select("features").mapInArrow(add_up, schema)
+    places, *sums = partial.groupBy("place").sum(*names).toArrow().columns
+    shared.destroy()
+    counts = np.zeros(shape)
+    counts[:, places.to_numpy()] = [column.to_numpy() for column in sums]
+    return counts
+
+
+def _log_likelihoods(model: TopicModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's place, and a row for each topic. Unseen features share a last place that favours none."""
+    places = np.full(FEATURES, len(model.features), np.int32)
+    places[model.features] = np.arange(len(model.features))
+    smoothed = model.counts + _SMOOTHING
+    logs = _SHARPNESS * np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    return places, np.pad(logs, [(0, 0), (0, 1)])
+
+
+def _membership_function(shared: Broadcast) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A closure, which reaches executors that do not have this package."""
+
+    def memberships(features: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The post and the place of every feature in a batch, and each topic's share of each post."""
+        place_of, logs = shared.value
+        sizes = features.value_lengths().to_numpy()
+        owners, places = np.repeat(np.arange(len(sizes)), sizes), place_of[features.flatten().to_numpy()]
+        fits = np.array([np.bincount(owners, row[places], len(sizes)) for row in logs]) / np.maximum(sizes, 1)
+        odds = np.exp(fits - fits.max(axis=0))
+        return owners, places, odds / odds.sum(axis=0)
+
+    return memberships
+
+
+def _top_keywords(assigned: DataFrame, keywords: int) -> DataFrame:
+    counts = each_term(assigned, once_per_post=True).groupBy("topic", "keyword").count()
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "keyword")))["keyword"]
+    ranked = top_k(counts, ["topic"], [F.desc("count"), "keyword"], keywords)
+    return ranked.groupBy("topic").agg(in_order.alias("top_keywords"))

@@ -129,7 +129,7 @@ def test_a_theme_rises_although_each_of_its_words_is_rare(spark, tmp_path):
         return [post(" ".join(f"{theme}{n}" for n in draw.sample(range(30), 8)), at(hours=hour)) for _ in range(size)]
 
     posts = about("sport", 0, 150) + about("sport", 1, 150) + about("storm", 0, 20) + about("storm", 1, 200)
-    chart = rows_of(topics.track_topics(with_terms(spark, [*posts, post("unheard")]), str(tmp_path), topics=2))
+    chart = rows_of(topics.track_topics(with_terms(spark, [*posts, post("the")]), str(tmp_path), topics=2))
     themes = {row["topic"]: {word[:5] for word in row["top_keywords"] or ["none"]} for row in chart}
     assert sorted(
         (*themes[row["topic"]], row["hour_start"], row["posts"], row["previous_posts"]) for row in chart
@@ -142,6 +142,23 @@ def test_a_theme_rises_although_each_of_its_words_is_rare(spark, tmp_path):
     ]
 
 
+def test_a_theme_is_found_among_words_outside_the_ten_thousand_commonest(spark, tmp_path):
+    draw = random.Random(9)
+
+    def using(stem, vocabulary, times, hour):
+        words = [f"{stem}{number}" for _ in range(times) for number in draw.sample(range(vocabulary), vocabulary)]
+        return [post(" ".join(ten), at(hours=hour)) for ten in zip(*[iter(words)] * 10, strict=True)]
+
+    posts = with_terms(spark, using("common", 10_500, 8, 0) + using("rare", 3000, 7, 1))
+    chart = rows_of(topics.track_topics(posts, str(tmp_path), topics=2))
+    (theme,) = [row for row in chart if row["hour_start"] == at(60)]
+    assert theme["posts"] == 2100 and theme["previous_posts"] < 100
+    assert all(word.startswith("rare") for word in theme["top_keywords"])
+    assert read_quality(spark, str(tmp_path))["last_change"] <= 0.02
+    learned = spark.read.parquet(f"{tmp_path}/model").selectExpr("sum(topic_0 + topic_1)").first()[0]
+    assert learned == pytest.approx(10_500 * 8 + 3000 * 7)
+
+
 def test_variants_that_never_meet_are_found_by_their_contexts(spark):
     draw = random.Random(7)
     posts = [
@@ -157,22 +174,36 @@ def test_variants_that_never_meet_are_found_by_their_contexts(spark):
         assert closest[f"color{story}"] == (f"colour{story}", False)
 
 
-def test_similarities_are_exact_and_miss_few_close_partners(spark, sample_dir):
+def test_all_five_ranks_equal_brute_force_on_whole_profiles(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "_FIRST_DEPTH", 2)
     profiles = materialize(similarity.keyword_profiles(keyword_posts(spark, sample_dir)))
+    assert max(size for _, size in tuples_of(profiles.groupBy("keyword").count())) > 32
     holders, cosines = defaultdict(list), defaultdict(lambda: defaultdict(float))
-    for row in rows_of(profiles):
-        for context, weight in row["profile"]:
-            holders[context].append((row["keyword"], weight))
+    for keyword, context, weight in tuples_of(profiles, "keyword", "context", "weight"):
+        holders[context].append((keyword, weight))
     for group in holders.values():
         for (one, own), (other, theirs) in itertools.permutations(group, 2):
             cosines[one][other] += own * theirs
-
-    found = rows_of(similarity.similar_keywords(profiles))
-    assert all(row["similarity"] == pytest.approx(cosines[row["keyword"]][row["similar_keyword"]]) for row in found)
-    best = {row["keyword"]: row["similarity"] for row in found if row["rank"] == 1}
-    closest = {word: max(others.values()) for word, others in cosines.items() if max(others.values()) >= 0.7}
-    assert len(closest) > 50
-    assert np.mean([best.get(word, 0) >= cosine - 0.05 for word, cosine in closest.items()]) >= 0.9
+    expected = {
+        (word, rank, other): others[other]
+        for word, others in cosines.items()
+        for rank, other in enumerate(sorted(others, key=lambda other: (-round(others[other], 9), other))[:5], start=1)
+        if round(others[other], 9) >= 0.5
+    }
+
+    found = tuples_of(similarity.similar_keywords(profiles), "keyword", "rank", "similar_keyword", "similarity")
+    assert sum(rank == 5 for _, rank, _ in expected) > 50
+    assert {row[:3]: row[3] for row in found} == pytest.approx(expected)
+
+
+def test_a_crowd_of_equal_profiles_is_not_compared_pair_by_pair(spark, monkeypatch):
+    cosines, compared = similarity._cosines, []
+    monkeypatch.setattr(similarity, "_cosines", lambda met, rows: compared.append(met.count()) or cosines(met, rows))
+    profile = "inline(array((1L, 0.6D), (2L, 0.8D))) AS (context, weight)"
+    columns = ["format_string('w%04d', id) AS keyword", "9 AS uses", profile]
+    found = similarity.similar_keywords(spark.range(3000).selectExpr(*columns))
+    assert tuples_of(found.where("keyword = 'w0002'"), "similar_keyword") == [(f"w000{n}",) for n in (0, 1, 3, 4, 5)]
+    assert found.count() == 5 * 3000 and sum(compared) <= 40 * 3000
 
 
 def people_and_machines():
