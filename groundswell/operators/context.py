@@ -6,9 +6,9 @@ Each operator takes the alerts together with the posts (with ``terms``) that the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.times import floor_time, shift, step_number
+from groundswell.functions.times import floor_time, shift
 from groundswell.operators.terms import each_term
-from groundswell.operators.trends import posts_behind
+from groundswell.operators.trends import alert_number, posts_behind
 from groundswell.plans.graphs import connected_components, relabel
 from groundswell.plans.joins import join_summary
 from groundswell.plans.ranking import top_k
@@ -109,8 +109,7 @@ def trend_stories(alerts: DataFrame, posts: DataFrame, rules: TrendRules, min_ov
     Alerts are linked if they have one keyword and windows that overlap or touch, or one window and share
     ``min_overlap`` of the posts of the smaller. A story is everything connected by such links.
     """
-    number = step_number("window_start", rules.windows.slide) * rules.top + F.col("rank")
-    alerts = alerts.select(number.alias("alert"), *_ALERT, "window_end")
+    alerts = alerts.select(alert_number(rules).alias("alert"), *_ALERT, "window_end")
     links = _continuations(alerts, rules.windows).unionByName(_overlaps(alerts, posts, rules.windows, min_overlap))
     members = materialize(relabel(alerts.withColumn("story", F.col("alert")), "story", connected_components(links)))
     stories = members.groupBy("story").agg(

@@ -17,14 +17,17 @@ KEYWORD = "normalized_keyword"
 def keyword_counts(occurrences: DataFrame, windows: Windows) -> DataFrame:
     """A window count per keyword and window: occurrences, exact distinct authors and one spelling.
 
-    Authors are counted by grouping on them first, so a hot keyword is spread over all tasks.
+    Occurrences are counted per pane and author, so a hot keyword is spread over all tasks. Panes are copied
+    into windows only once each author's own are together, and those copies are never shuffled.
     """
     key = ["_hash", KEYWORD, "window_start"]
+    pane = floor_time("created_at", windows.slide).alias("pane_start")
+    panes = occurrences.groupBy(KEYWORD, "keyword", pane, "author_did").count()
     return (
-        in_windows(occurrences, "created_at", windows)
+        in_windows(panes.repartition(KEYWORD, "author_did"), "pane_start", windows)
         .withColumn("_hash", sort_prefix(KEYWORD, "window_start"))
         .groupBy(*key, "author_did")
-        .agg(F.count("*").alias("count"), F.min("keyword").alias("keyword"))
+        .agg(F.sum("count").alias("count"), F.min("keyword").alias("keyword"))
         .groupBy(*key)
         .agg(F.sum("count").alias("count"), F.count("*").alias("unique_authors"), F.min("keyword").alias("keyword"))
         .withColumn("window_end", shift("window_start", windows.size))

@@ -6,7 +6,7 @@ operators work on. Keeping terms as one list per post stores the uri and author
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions import text
@@ -28,14 +28,32 @@ def with_keyword_terms(posts: DataFrame, lexicon: Lexicon, longest_phrase: int =
 
 def with_phrase_terms(posts: DataFrame, lexicon: Lexicon, lengths: Sequence[int]) -> DataFrame:
     """Terms are the runs of adjacent keywords of the given ``lengths``; length 1 adds the keywords."""
-    phrases = F.concat(*(text.phrases_by_position(F.col("_keywords"), words) for words in lengths))
     return (
         posts.withColumn("_keywords", text.keywords_by_position("text", lexicon))
-        .withColumn("terms", F.array_compact(phrases))
+        .withColumn("terms", _runs(F.col("_keywords"), lengths))
         .drop("_keywords")
     )
 
 
+def with_spellings(posts: DataFrame, lexicon: Lexicon, longest_phrase: int = 1) -> DataFrame:
+    """The ``terms`` of ``with_keyword_terms``, and what ``spelled_occurrences`` needs, from one reading of the text.
+
+    ``spellings`` and ``keywords`` have an element for each token: as written, and normalized or null.
+    """
+    normalized = F.transform("spellings", text.normalize)
+    return (
+        posts.withColumn("spellings", lexicon.candidates(text.prose("text")))
+        .withColumn("keywords", F.transform(normalized, lambda token: F.when(lexicon.accepts(token), token)))
+        .withColumn("terms", _runs(F.col("keywords"), range(1, longest_phrase + 1)))
+    )
+
+
+def spelled_occurrences(posts: DataFrame) -> DataFrame:
+    """One row per keyword occurrence of posts ``with_spellings``, as written and normalized."""
+    pairs = F.inline_outer(F.arrays_zip("spellings", "keywords")).alias("keyword", "normalized_keyword")
+    return posts.select("author_did", "created_at", pairs).where(F.col("normalized_keyword").isNotNull())
+
+
 def with_tag_terms(posts: DataFrame) -> DataFrame:
     """Terms are the distinct normalized hashtags."""
     return with_hashtags(posts).withColumn("terms", F.array_distinct(F.transform("hashtags", text.normalize)))
@@ -91,3 +109,7 @@ def phrase_occurrences(posts: DataFrame, lexicon: Lexicon, lengths: Sequence[int
         .where(F.col("phrase").isNotNull())
         .select("uri", (F.col("index") + 1).cast("long").alias("token_position"), "words", "phrase")
     )
+
+
+def _runs(keywords_by_position: Column, lengths: Sequence[int]) -> Column:
+    return F.array_compact(F.concat(*(text.phrases_by_position(keywords_by_position, words) for words in lengths)))

@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 from groundswell.functions.scores import confidence_score, growth_rate
 from groundswell.functions.times import during, floor_time, micros_between, shift, step_number
 from groundswell.operators.terms import each_term
-from groundswell.plans.ranking import smallest_values, top_k
-from groundswell.plans.reuse import materialize, materialize_and_measure
+from groundswell.plans.ranking import top_k
+from groundswell.plans.reuse import cached, materialize
 from groundswell.plans.windows import for_each_step, in_compared_windows, in_windows
 from groundswell.schemas import ALERT
 from groundswell.settings import Period, TrendRules, Windows
 
-# Up to this many terms in doubt are cheaper to look up than to weed out in a step of their own.
-_FEW_DOUBTFUL = 20_000
-
 
 def detect_trends(
     posts: DataFrame, rules: TrendRules, by: Sequence[str] = (), starting: Period | None = None
@@ -40,13 +37,9 @@ def detect_trends(
     if starting is not None:
         rising = rising.where(during("window_start", starting))
     finalists = _finalists(rising, rules, by)
-
-    alert = finalists.columns
-    evidence = _behind(finalists, each_term(posts), pane, by)
-    authors = evidence.groupBy(*alert).agg(F.count_distinct("author_did").alias("unique_authors"))
-    samples = smallest_values(evidence, alert, "uri", rules.samples, "sample_posts")
-    # As an outer join, this is skipped for a caller that does not select the samples.
-    trends = with_scores(authors.join(samples, alert, "left")).where(F.col("unique_authors") >= rules.min_authors)
+    evidence = _behind(finalists, each_term(posts, once_per_post=True), pane, by)
+    trends = with_scores(_with_authors_and_samples(evidence, finalists.columns, rules.samples))
+    trends = trends.where(F.col("unique_authors") >= rules.min_authors)
     return rank_trends(trends, rules.top, [*by, "window_start"]).select(*by, *ALERT.names)
 
 
@@ -123,6 +116,11 @@ def rank_trends(trends: DataFrame, top: int, chart: Sequence[str] = ("window_sta
     return top_k(trends, chart, [F.desc("confidence_score"), F.desc("frequency"), "keyword"], top)
 
 
+def alert_number(rules: TrendRules) -> Column:
+    """A number of its own for every alert, which rises with its window and then with its rank."""
+    return step_number("window_start", rules.windows.slide) * rules.top + F.col("rank")
+
+
 def posts_behind(alerts: DataFrame, posts: DataFrame, pane: timedelta, by: Sequence[str] = ()) -> DataFrame:
     """One row per alert and post of its window that has its keyword, with the columns of both."""
     return _behind(alerts, each_term(posts, once_per_post=True), pane, by)
@@ -182,10 +180,29 @@ def _finalists(rising: DataFrame, rules: TrendRules, by: Sequence[str]) -> DataF
     """The strongest terms that surely have enough authors, and those in doubt that might outrank them."""
     chart = [*by, "window_start"]
     doubtful = F.when(F.col("authors_at_least") < rules.min_authors, F.col("keyword"))
-    ranked = rank_trends(rising.withColumn("doubtful", doubtful), rules.top, [*chart, "doubtful"])
-    ranked, counts = materialize_and_measure(ranked, doubtful=F.count("doubtful"))
-    if counts["doubtful"] > _FEW_DOUBTFUL:
+    with cached(rank_trends(rising.withColumn("doubtful", doubtful), rules.top, [*chart, "doubtful"])) as ranked:
         last_places = ranked.where(F.col("doubtful").isNull() & (F.col("rank") == rules.top))
-        barred = ranked.join(last_places.select(*chart, F.col("confidence_score").alias("bar")), chart, "left")
-        ranked = materialize(barred.where(F.col("confidence_score") >= F.coalesce("bar", F.lit(0.0))))
-    return ranked.select("window_start", "window_end", *by, "keyword", "frequency", "previous_frequency")
+        return materialize(
+            ranked.join(last_places.select(*chart, F.col("confidence_score").alias("bar")), chart, "left")
+            .where(F.col("confidence_score") >= F.coalesce("bar", F.lit(0.0)))
+            .select("window_start", "window_end", *by, "keyword", "frequency", "previous_frequency")
+        )
+
+
+def _with_authors_and_samples(evidence: DataFrame, alert: Sequence[str], samples: int) -> DataFrame:
+    """Each alert's ``unique_authors`` and ``sample_posts``, from one pass over the posts behind it.
+
+    A post enters its author's group and a group of all authors, and both are trimmed before the shuffle.
+    """
+    group = Window.partitionBy(*alert, "author_did").orderBy("uri")
+    is_authors = F.col("author_did").isNotNull()
+    return (
+        evidence.select(*alert, "uri", F.explode(F.array("author_did", F.lit(None))).alias("author_did"))
+        .withColumns({"place": F.dense_rank().over(group), "number": F.row_number().over(group)})
+        .where(F.col("place") <= samples)
+        .groupBy(*alert)
+        .agg(
+            F.count_if(is_authors & (F.col("number") == 1)).alias("unique_authors"),
+            F.sort_array(F.collect_set(F.when(~is_authors, F.col("uri")))).alias("sample_posts"),
+        )
+    )

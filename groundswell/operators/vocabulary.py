@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.text import Lexicon
 from groundswell.functions.times import floor_time
 from groundswell.operators.counts import KEYWORD
-from groundswell.operators.terms import each_term, keyword_occurrences, with_keyword_terms, with_phrase_terms
+from groundswell.operators.terms import each_term, with_phrase_terms, with_spellings
 from groundswell.plans.joins import join_summary
 from groundswell.plans.ranking import top_k
 from groundswell.plans.reuse import materialize
@@ -14,31 +14,29 @@ from groundswell.settings import HOUR
 
 
 def keyword_dictionary(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each normalized keyword with its reach, its spellings and when it was first and last used."""
-    spellings = (
-        keyword_occurrences(posts, lexicon)
-        .groupBy(KEYWORD, "keyword")
-        .count()
-        .groupBy(KEYWORD)
-        .agg(
-            F.sum("count").alias("occurrences"),
-            F.count("*").alias("spellings"),
-            F.min(F.struct(-F.col("count"), "keyword"))["keyword"].alias("commonest_spelling"),
-        )
-    )
-    reach = (
-        each_term(with_keyword_terms(posts, lexicon), KEYWORD, once_per_post=True)
+    """Each normalized keyword with its reach, its spellings and when it was first and last used.
+
+    One pass tallies every occurrence under its spelling, and every post's distinct keywords under its author.
+    """
+    is_spelling, count = F.col("spelling").isNotNull(), F.col("count")
+    uses = F.arrays_zip(F.concat("keywords", F.array_distinct("keywords")), "spellings")
+    return (
+        with_spellings(posts, lexicon)
+        .select("author_did", "created_at", F.inline_outer(uses).alias(KEYWORD, "spelling"))
+        .where(F.col(KEYWORD).isNotNull())
+        .groupBy(KEYWORD, "spelling", F.when(~is_spelling, F.col("author_did")).alias("author_did"))
+        .agg(F.count("*").alias("count"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
         .groupBy(KEYWORD)
         .agg(
-            F.count("*").alias("posts"),
-            F.count_distinct("author_did").alias("unique_authors"),
-            F.min("created_at").alias("first_seen"),
-            F.max("created_at").alias("last_seen"),
+            F.sum(F.when(is_spelling, count)).alias("occurrences"),
+            F.sum(F.when(~is_spelling, count)).alias("posts"),
+            F.count("author_did").alias("unique_authors"),
+            F.count("spelling").alias("spellings"),
+            F.min(F.when(is_spelling, F.struct(-count, "spelling")))["spelling"].alias("commonest_spelling"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
     )
-    return spellings.join(reach, KEYWORD).select(
-        KEYWORD, "occurrences", "posts", "unique_authors", "spellings", "commonest_spelling", "first_seen", "last_seen"
-    )
 
 
 def collocations(posts: DataFrame, lexicon: Lexicon, min_occurrences: int = 5, min_authors: int = 3) -> DataFrame:
