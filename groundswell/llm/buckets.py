@@ -16,7 +16,7 @@ from groundswell.llm.tasks import gathered, text_batches
 # Columns of equal length. ``key`` holds well-mixed unsigned 64-bit fingerprints.
 Entries = dict[str, np.ndarray]
 
-_ENTRIES_AT_ONCE = 1 << 20
+_ENTRIES_AT_ONCE = 1 << 19
 
 
 def reduce_by_fingerprint(

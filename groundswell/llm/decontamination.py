@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from groundswell.llm.arrays import GOLDEN, distinct_rows, expand_ranges, is_run_start
-from groundswell.llm.tasks import broadcast, gathered, list_array, struct_array, text_function, text_of, with_fields
+from groundswell.llm.tasks import (
+    broadcast,
+    gathered,
+    list_array,
+    prefer_small_batches,
+    struct_array,
+    text_function,
+    text_of,
+    with_fields,
+)
 from groundswell.llm.words import ALPHANUMERIC_FOLDED, Words
 from groundswell.plans.reuse import materialize
 
@@ -43,6 +52,7 @@ def find_benchmark_overlap(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
+    prefer_small_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text"))
     items = items.withColumn("bytes", F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)
     found = docs.withColumns({"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})

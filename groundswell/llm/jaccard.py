@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from groundswell.llm.arrays import is_run_start
 from groundswell.llm.buckets import Entries, reduce_by_fingerprint
 from groundswell.llm.parity import SizeBands, set_digest, shingle_sets
-from groundswell.llm.tasks import struct_array, text_batches, text_bytes, text_function, text_of, with_fields
+from groundswell.llm.tasks import (
+    prefer_small_batches,
+    struct_array,
+    text_batches,
+    text_bytes,
+    text_function,
+    text_of,
+    with_fields,
+)
 from groundswell.plans.graphs import connected_components, relabel
 from groundswell.plans.joins import join_summary
 from groundswell.plans.reuse import materialize, materialize_and_measure
@@ -45,6 +53,7 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle has at least one word, and the threshold lies in (0, 1]")
+    prefer_small_batches(docs.sparkSession)
     bands = SizeBands(Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select(F.col("doc_id").cast("long"), text_of(text))
     profiles, sociable = run_together(

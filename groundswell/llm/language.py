@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.arrays import segment_sums
-from groundswell.llm.tasks import broadcast, struct_array, text_batches, text_function, text_of, with_fields
+from groundswell.llm.tasks import (
+    broadcast,
+    prefer_small_batches,
+    struct_array,
+    text_batches,
+    text_function,
+    text_of,
+    with_fields,
+)
 from groundswell.llm.words import alphabet
 
 UNDETERMINED = "und"
@@ -93,6 +101,7 @@ def train_language_model(
     Tasks count into one array per language, so what is shuffled and collected does not grow with the
     texts. Repeated rows count each time. Without any labelled text the model knows no language.
     """
+    prefer_small_batches(docs.sparkSession)
     labelled = docs.select(F.col(language).cast("string").alias("language"), text_of(text)).dropna()
     width = 1 << grams.bucket_bits
     sizes = dict(labelled.groupBy("language").count().take(MAX_MATRIX_CELLS // width + 1))
@@ -126,6 +135,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     language. A tie goes to the first language in sorted order. Each row is judged alone, without a
     shuffle, and columns with those two names are replaced.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, model)
     predict = text_function(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
     return with_fields(docs, predict(text_of(text)))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.tasks import broadcast, gathered, text_batches, text_bytes, text_of
+from groundswell.llm.tasks import broadcast, gathered, prefer_small_batches, text_batches, text_bytes, text_of
 from groundswell.llm.tokens import TOKEN_ID, Encoder
 
 _POOL_SEQUENCES = 256
@@ -57,6 +57,7 @@ def pack_documents(
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive and max_padding not negative")
+    prefer_small_batches(docs.sparkSession)
     encoder = broadcast(docs.sparkSession, Encoder(tokenizer_path))
     pool_tokens = _POOL_SEQUENCES * capacity
     pools = text_bytes(docs, text) // (pool_tokens * _USUAL_BYTES_PER_TOKEN) + 1

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.feistel import Permutation
-from groundswell.llm.tasks import struct_array, text_function, text_of, with_fields
+from groundswell.llm.tasks import prefer_small_batches, struct_array, text_function, text_of, with_fields
 
 _SHORTEST_KEY = 16
 
@@ -165,6 +165,7 @@ def _rewrite(docs: DataFrame, pseudonyms: Pseudonyms, text: str) -> DataFrame:
         changed = pa.array([body if spans else None for body, spans in results], pa.string())
         return struct_array(changed=changed, spans=pa.array([spans for _, spans in results], pa.list_(_SPAN)))
 
+    prefer_small_batches(docs.sparkSession)
     rewritten = text_function(rewrite, "changed string, spans array<struct<kind: string, start: long, end: long>>")
     return with_fields(
         docs,

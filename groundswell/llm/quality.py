@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.arrays import is_run_start, mix, run_hashes, segment_sums
-from groundswell.llm.tasks import broadcast, struct_array, text_function, text_of
+from groundswell.llm.tasks import broadcast, prefer_small_batches, struct_array, text_function, text_of
 from groundswell.llm.words import BETWEEN_SPACES, Words
 from groundswell.plans.reuse import cached, materialize_and_measure
 
@@ -106,6 +106,7 @@ def train_quality_model(
     depend on the order or partitioning of the input. Null ids and labels are left out, repeated rows
     count once, and labels that disagree are averaged. Without examples, every text scores 0.5.
     """
+    prefer_small_batches(docs.sparkSession)
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.avg("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
     chosen, sample = materialize_and_measure(
@@ -134,6 +135,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
 
     Null and empty texts get the score of the bias alone. Each row is judged alone, without a shuffle.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, model)
     return docs.withColumn("score", text_function(lambda texts: shared.value.score(texts), "double")(text_of(text)))
 

@@ -9,7 +9,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.tasks import broadcast, gathered, text_batches, text_function, text_of
+from groundswell.llm.tasks import broadcast, gathered, prefer_small_batches, text_batches, text_function, text_of
 from groundswell.llm.words import Words, alphabet
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -64,6 +64,7 @@ def identifier_dictionary(docs: DataFrame, size: int = 4096, text: str = "text")
             totals = pa.table({"word": totals["values"].cast(pa.string()), "uses": totals["counts_sum"]})
             yield from totals.filter(pc.match_substring_regex(totals["word"], _IDENTIFIER)).to_batches()
 
+    prefer_small_batches(docs.sparkSession)
     counts = docs.select(text_of(text)).mapInArrow(count_words, "word string, uses long")
     totals = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
     is_plain = F.col("word").rlike("^([A-Z]?[a-z]{3,})+$|^[A-Z]+$")
@@ -85,6 +86,7 @@ def find_secrets(docs: DataFrame, dictionary: bytes, min_novelty: float = 0.75,
     Findings are ordered by start and then by kind as listed. Null and empty texts have none. Each row is
     judged alone, without a shuffle, and a column named ``secrets`` is replaced.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, dictionary)
     anything = "|".join(f"(?:{pattern})" for pattern in [*(form for form, _ in _PATTERNS.values()), _SENSITIVE])
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.markup import Branch, Page
-from groundswell.llm.tasks import text_batches, text_function, text_of
+from groundswell.llm.tasks import prefer_small_batches, text_batches, text_function, text_of
 from groundswell.plans.joins import join_summary
 from groundswell.plans.reuse import materialize
 
@@ -47,6 +47,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
 
     Pages with the same layout share one decision, which is joined to their blocks.
     """
+    prefer_small_batches(pages.sparkSession)
     host = F.regexp_extract(text_of("url"), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1)
     sources = pages.select("page_id", "url", F.lower(host).alias("host"), text_of("html"))
     sightings = materialize(

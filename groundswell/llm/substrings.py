@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from groundswell.llm.arrays import distinct_rows, is_run_start, mix, run_hashes
 from groundswell.llm.automaton import SuffixAutomaton
 from groundswell.llm.buckets import Entries, reduce_by_fingerprint
-from groundswell.llm.tasks import broadcast, struct_array, text_batches, text_bytes, text_function, text_of
+from groundswell.llm.tasks import (
+    broadcast,
+    prefer_small_batches,
+    struct_array,
+    text_batches,
+    text_bytes,
+    text_function,
+    text_of,
+)
 from groundswell.llm.words import BETWEEN_SPACES, Words
 from groundswell.plans.reuse import materialize
 
@@ -44,6 +52,7 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("a run has at least one word")
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_of(text))
     routes = materialize(_routes(texts.dropna(), min_words, text_bytes(docs, text)))
     tiles = materialize(_wanted_tiles(texts, routes, min_words))

@@ -12,10 +12,22 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundswell.session import unchosen
+
 T = TypeVar("T")
 
 # Working arrays take some tens of bytes per byte of text. A longer text is worked on alone, and whole.
 _SLICE_BYTES = 1 << 19
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that go to Python workers, unless the session has chosen a bound itself.
+
+    Spark's own suits narrow rows. With whole documents it keeps hundreds of megabytes off the heap for each task.
+    """
+    for key, value in unchosen(spark, _SMALL_BATCHES).items():
+        spark.conf.set(key, value)
 
 
 def text_of(column: str) -> Column:
