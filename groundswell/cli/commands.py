@@ -13,7 +13,10 @@ from groundswell.functions.text import Lexicon
 from groundswell.jobs import maintenance
 from groundswell.jobs.alerts import backfill_alerts, rebuild_alerts
 from groundswell.jobs.loads import load_posts
+from groundswell.jobs.retention import RAW_RETENTION, MetricStore
+from groundswell.jobs.revisions import RevisedTrends
 from groundswell.operators.dashboard import PANEL_POINT, DashboardView, overview_panels
+from groundswell.operators.monitoring import counter_rates
 from groundswell.operators.posts import dedupe_posts
 from groundswell.operators.validation import require_columns
 from groundswell.queries.catalog import QUERIES
@@ -24,10 +27,13 @@ from groundswell.sources.lake import LakeTable
 from groundswell.sources.messages import CONSUMED_POST, REJECTED_MESSAGE
 from groundswell.sources.table import Table, open_table
 from groundswell.sources.topics import FolderTopic, open_topic
+from groundswell.streaming.dashboard import LiveDashboard, dashboard_service
+from groundswell.streaming.metrics import PROCESSOR, PRODUCER, ServiceMetrics, recorded_samples
 from groundswell.streaming.posts import archive_service
 from groundswell.streaming.processor import ProcessorTables, processor_service
 from groundswell.streaming.producer import producer_service
 from groundswell.streaming.service import Service
+from groundswell.streaming.serving import build_serving
 from groundswell.streaming.system import build_system
 from groundswell.streaming.trackers import TRACKERS, Setup
 
@@ -47,6 +53,7 @@ _DELIVERIES = required("--deliveries", "Parquet input of delivered posts")
 _POSTS = required("--posts", "lake table of posts")
 _ALERTS = required("--alerts", "lake table of alerts")
 _QUARANTINE = required("--quarantine", "table for rejected input")
+_OWN_METRICS = option("--metrics", "folder in which the service records its own counters and processing times")
 _TABLE = option("table", "the table's folder")
 _OUTPUT = option("--output", "write plain Parquet to this new folder instead of printing the first rows")
 
@@ -61,12 +68,29 @@ def command(*option_groups: OptionGroup) -> Callable[[Command], Command]:
     return register
 
 
-@command(_FRAMES, _POST_TOPIC, _QUARANTINE, _CHECKPOINT, _STOP_WORDS, _COLLECTION, options.running)
+@command(
+    _FRAMES,
+    _POST_TOPIC,
+    _QUARANTINE,
+    _CHECKPOINT,
+    _STOP_WORDS,
+    _COLLECTION,
+    _OWN_METRICS,
+    options.running,
+    options.disorder,
+)
 def produce(spark: SparkSession, args: Namespace) -> None:
     """Turn raw feed frames into validated, enriched posts on the post topic."""
-    frames, topic = LandedFrames(spark, args.frames).stream(), open_topic(spark, args.topic)
-    quarantine = Table(spark, args.quarantine, REJECTED_FRAME)
-    producer = producer_service(frames, topic, quarantine, args.checkpoint, _lexicon(spark, args), args.collection)
+    producer = producer_service(
+        LandedFrames(spark, args.frames).stream(args.limit),
+        open_topic(spark, args.topic),
+        Table(spark, args.quarantine, REJECTED_FRAME),
+        args.checkpoint,
+        _lexicon(spark, args),
+        args.collection,
+        args.disorder,
+        args.metrics and ServiceMetrics(spark, args.metrics, PRODUCER),
+    )
     _serve(args, producer=producer)
 
 
@@ -76,21 +100,26 @@ def produce(spark: SparkSession, args: Namespace) -> None:
     required("--lake", "folder for the tables of posts, counts, alerts, current trends and quarantine"),
     _CHECKPOINT,
     _STOP_WORDS,
+    _OWN_METRICS,
+    option("--serve", "also feed the trend cache and the notifications from the alert topic", action="store_true"),
     options.running,
     options.trend_rules,
     options.lateness,
 )
 def process(spark: SparkSession, args: Namespace) -> None:
     """Detect trends in the post topic, and feed the alert topic and the lake."""
-    messages, alerts = open_topic(spark, args.topic).stream(), open_topic(spark, args.alert_topic)
-    tables, lexicon = ProcessorTables.under(spark, args.lake), _lexicon(spark, args)
-    processor = processor_service(messages, alerts, tables, args.checkpoint, lexicon, args.rules, args.lateness)
-    _serve(args, processor=processor)
+    messages, alerts = open_topic(spark, args.topic).stream(args.limit), open_topic(spark, args.alert_topic)
+    tables, settings = ProcessorTables.under(spark, args.lake), (_lexicon(spark, args), args.rules, args.lateness)
+    metrics = args.metrics and ServiceMetrics(spark, args.metrics, PROCESSOR)
+    services = {"processor": processor_service(messages, alerts, tables, args.checkpoint, *settings, metrics)}
+    if args.serve:
+        services |= build_serving(alerts.stream(args.limit), args.lake, args.checkpoint, args.disorder).services
+    _serve(args, **services)
 
 
 @command(
     _FRAMES,
-    required("--root", "folder for the topics, the lake and the checkpoints"),
+    required("--root", "folder for the topics, the lake, the services' own metrics and the checkpoints"),
     _STOP_WORDS,
     _COLLECTION,
     options.running,
@@ -98,17 +127,18 @@ def process(spark: SparkSession, args: Namespace) -> None:
     options.lateness,
 )
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Run producer and processor together, from raw feed frames to alerts in the lake."""
-    frames = LandedFrames(spark, args.frames).stream()
-    system = build_system(frames, args.root, _lexicon(spark, args), args.rules, args.lateness, args.collection)
-    _serve(args, producer=system.producer, processor=system.processor)
+    """Run the whole system, from raw feed frames to alerts in the lake, the cache and the notifications."""
+    frames, settings = LandedFrames(spark, args.frames).stream(args.limit), (args.rules, args.lateness, args.collection)
+    system = build_system(frames, args.root, _lexicon(spark, args), *settings, args.limit, f"{args.root}/metrics")
+    _serve(args, producer=system.producer, processor=system.processor, **system.serving.services)
 
 
 @command(_POST_TOPIC, _POSTS, _QUARANTINE, _CHECKPOINT, options.running)
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Archive the post topic into a lake table: each post once, however late it comes."""
-    messages, posts = open_topic(spark, args.topic).stream(), LakeTable(spark, args.posts, CONSUMED_POST, "created_at")
-    quarantine = Table(spark, args.quarantine, REJECTED_MESSAGE)
+    messages = open_topic(spark, args.topic).stream(args.limit)
+    posts = LakeTable(spark, args.posts, CONSUMED_POST, "created_at")
+    quarantine = LakeTable(spark, args.quarantine, REJECTED_MESSAGE, "appended_at")
     _serve(args, archiver=archive_service(messages, posts, quarantine, args.checkpoint))
 
 
@@ -117,15 +147,19 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     required("--input", "folder where Parquet files of the tracker's input land"),
     required("--root", "folder for the tracker's output table and checkpoint"),
     option("--stop-words", "Parquet input of word and language, for the trackers of keywords"),
+    option("--output", "new folder for a plain Parquet copy of the tracker's result when it stops"),
     options.running,
     options.lateness,
 )
 def track(spark: SparkSession, args: Namespace) -> None:
     """Run one of the smaller live services on posts, alert records or monitoring samples."""
     wire = _TRACKERS[args.name]
-    stream = FolderTopic(spark, args.input, INPUT_SCHEMAS[TRACKERS[wire]]).stream()
+    stream = FolderTopic(spark, args.input, INPUT_SCHEMAS[TRACKERS[wire]]).stream(args.limit)
     lexicon = _lexicon(spark, args) if args.stop_words else Lexicon()
-    _serve(args, **{args.name: wire(Setup(stream, args.root, lexicon, args.lateness)).service})
+    tracker = wire(Setup(stream, args.root, lexicon, args.lateness))
+    _serve(args, **{args.name: tracker.service})
+    if args.output:
+        _deliver(tracker.read(), args)
 
 
 @command(_DELIVERIES, _ALERTS, _STOP_WORDS, options.trend_rules)
@@ -177,6 +211,54 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     Table(spark, args.panels, PANEL_POINT).replace(overview_panels(samples, view))
 
 
+@command(
+    required("--samples", "folder where Parquet files of monitoring samples land"),
+    required("--root", "folder for the served table, the history and the checkpoint"),
+    option("--refresh", "time between refreshes", type=options.duration, default=DashboardView.refresh),
+    option("--range", "how far back the served points reach", type=options.duration, default=DashboardView.span),
+    option("--disorder", "how long a refresh waits for its samples", type=options.duration, default="30s"),
+    options.running,
+)
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep the four overview panels refreshed from a stream of monitoring samples."""
+    samples = FolderTopic(spark, args.samples, METRIC_SAMPLE).stream(args.limit)
+    panels = LiveDashboard(spark, args.root)
+    service = dashboard_service(samples, panels, f"{args.root}/checkpoint", args.refresh, args.range, args.disorder)
+    _serve(args, dashboard=service)
+
+
+@command(required("--metrics", "folder in which services have recorded their own counters"), _OUTPUT)
+def rates(spark: SparkSession, args: Namespace) -> None:
+    """Report how many posts and trends per second the services have handled."""
+    _deliver(counter_rates(recorded_samples(spark, args.metrics)).orderBy("window_start", ascending=False), args)
+
+
+@command(
+    required("--samples", "Parquet input of new monitoring samples"),
+    required("--root", "folder for the tables of raw samples, hourly summaries and runs"),
+    option("--at", "the time of this run; now if not given", type=options.moment),
+    option("--retention", "how long raw samples are kept", type=options.duration, default=RAW_RETENTION),
+)
+def retain(spark: SparkSession, args: Namespace) -> None:
+    """Add monitoring samples to the raw table and the hourly summaries, and expire old raw ones."""
+    samples = read_checked(spark, args.samples, METRIC_SAMPLE)
+    MetricStore(spark, args.root, args.retention).run(samples, args.at or datetime.now(UTC))
+
+
+@command(
+    _FRAMES,
+    required("--root", "folder for the tables of post versions, counts, alerts and alert changes"),
+    option("--until", "leave loads that end after this time for later; now if not given", type=options.moment),
+    _STOP_WORDS,
+    options.trend_rules,
+)
+def revise(spark: SparkSession, args: Namespace) -> None:
+    """Keep counts and alerts true as posts are edited and deleted, and log the alerts that change."""
+    frames = LandedFrames(spark, args.frames).read().dropna(subset="relayed_at")
+    trends = RevisedTrends(spark, args.root, _lexicon(spark, args), args.rules)
+    trends.merge(frames, until=args.until or datetime.now(UTC))
+
+
 @command(_TABLE)
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table's small files as larger ones, and list the folders that it no longer uses."""

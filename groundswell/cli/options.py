@@ -7,7 +7,7 @@ from dataclasses import fields
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
-from groundswell.settings import Lateness, Period, TrendRules, Windows
+from groundswell.settings import BatchLimit, Lateness, Period, TrendRules, Windows
 
 OptionGroup = Callable[[ArgumentParser], object]
 
@@ -51,6 +51,9 @@ def running(parser: ArgumentParser) -> None:
     mode = group.add_mutually_exclusive_group()
     mode.add_argument("--every", type=duration, help="keep running, with a batch this often")
     mode.add_argument("--drain", action="store_true", help="the input has ended for good: close all open windows")
+    limit = BatchLimit()
+    group.add_argument("--batch-bytes", type=int, default=limit.bytes, help="most bytes of files in one batch")
+    group.add_argument("--batch-messages", type=int, default=limit.messages, help="most broker messages in one batch")
 
 
 def trend_rules(parser: ArgumentParser) -> None:
@@ -73,15 +76,21 @@ def lateness(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("lateness")
     group.add_argument("--late", type=duration, default=allowed.late, help="how long after creation a post may arrive")
     group.add_argument("--early", type=duration, default=allowed.early, help="how far ahead a post may be dated")
-    group.add_argument("--disorder", type=duration, default=allowed.disorder, help="how far the source may reorder")
+    disorder(group)
+
+
+def disorder(parser: ArgumentParser) -> None:
+    parser.add_argument("--disorder", type=duration, default=Lateness.disorder, help="how far the source may reorder")
 
 
 def resolve_settings(args: Namespace) -> None:
-    """Add ``rules``, ``lateness`` and ``period`` as the command has them, so bad values fail before Spark starts."""
+    """Add the settings objects that the command has options for, so bad values fail before Spark starts."""
     if "window" in args:
         args.windows = Windows(args.window, args.slide)
         args.rules = TrendRules(**{field.name: getattr(args, field.name) for field in fields(TrendRules)})
     if "late" in args:
         args.lateness = Lateness(args.late, args.early, args.disorder)
+    if "batch_bytes" in args:
+        args.limit = BatchLimit(args.batch_bytes, args.batch_messages)
     if "start" in args:
         args.period = Period(args.start, args.end)

@@ -1,48 +1,54 @@
 """Daily loads into stored tables. Each day is one commit, and loading a day again changes nothing."""
 
 from collections.abc import Iterator
-from datetime import UTC, date, datetime, time
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.times import during, utc_date
+from groundswell.functions.times import EPOCH, during, shift, step_number, utc_date
 from groundswell.operators.history import ALERT_KEY, latest_counts
 from groundswell.operators.posts import dedupe_posts
 from groundswell.operators.validation import OK, conform_posts, validate_alerts, validate_counts, violations
-from groundswell.plans.ranking import first_per_key
-from groundswell.plans.reuse import cached
-from groundswell.schemas import ALERT, DATE, LONG, POST, STRING, TIMESTAMP, record
+from groundswell.schemas import ALERT, LONG, POST, STRING, TIMESTAMP, record
 from groundswell.session import run_together
 from groundswell.settings import DAY, Period
 from groundswell.sources.feed import parse_frames
-from groundswell.sources.table import Load, Table, by_column
+from groundswell.sources.keyed import FirstRows, LatestRows
+from groundswell.sources.table import Load, Table
 
 ALERT_HISTORY = record(record(record_id=LONG), ALERT, first_emitted_at=TIMESTAMP)
 POST_CHANGE = record(POST, op=STRING, frame_seq=LONG)
 
 
-def daily_arrivals(rows: DataFrame, arrived_at: str) -> Iterator[tuple[date, DataFrame]]:
-    """Each UTC date of ``arrived_at``, oldest first, with its rows as a range filter that reaches the scan."""
-    for (day,) in sorted(rows.select(utc_date(arrived_at)).distinct().collect()):
-        start = datetime.combine(day, time(), UTC)
-        yield day, rows.where(during(arrived_at, Period(start, start + DAY)))
+def arrivals(
+    rows: DataFrame, arrived_at: str, every: timedelta = DAY, offset: timedelta = timedelta(0)
+) -> Iterator[tuple[datetime, DataFrame]]:
+    """The start of each period with rows, oldest first, and those rows as a range filter that reaches the scan.
+
+    Periods last ``every``, and one of them starts ``offset`` after the epoch.
+    """
+    for (number,) in sorted(rows.select(step_number(shift(arrived_at, -offset), every)).distinct().collect()):
+        start = EPOCH + offset + number * every
+        yield start, rows.where(during(arrived_at, Period(start, start + every)))
 
 
 def load_posts(deliveries: DataFrame, lake: Table, quarantine: Table, before: date | None = None) -> None:
     """Add each day's new posts to ``lake``, under their own dates, and quarantine incomplete rows.
 
-    A finished day is recorded in the commit that stores it, so a restart continues with the next. Days
-    from ``before`` on are left for a later run; pass today's date while its rows are still arriving.
+    A finished day is recorded in the commit that stores it, so a restart skips it, and a day that turns up
+    after later ones is still loaded. Days from ``before`` on are left for a later run; pass today's date while
+    its rows are still arriving.
     """
-    for day, rows in daily_arrivals(deliveries, "ingested_at"):
-        if before is not None and day >= before:
+    unique = FirstRows(lake, "uri")
+    for start, rows in arrivals(deliveries, "ingested_at"):
+        if before is not None and start.date() >= before:
             break
-        load = Load("daily-arrivals", day.toordinal())
+        load = Load(f"arrivals of {start.date()}", 0)
         run_together(
             deliveries.sparkSession,
-            partial(lake.insert_new, dedupe_posts(rows), ["uri"], load),
+            partial(unique.insert, dedupe_posts(rows), load),
             partial(quarantine.append, violations(conform_posts(rows)), load),
         )
 
@@ -83,45 +89,40 @@ def post_load_report(deliveries: DataFrame, lake: Table, quarantine: Table) -> D
 def upsert_counts(records: DataFrame, counts: Table, quarantine: Table) -> None:
     """Merge count records into ``counts``, which keeps the valid version with the highest id."""
     quarantine.insert_new(violations(validate_counts(records)).distinct(), ["record_id"])
-    for _, rows in daily_arrivals(validate_counts(records, "drop"), "emitted_at"):
+    for _, rows in arrivals(validate_counts(records, "drop"), "emitted_at"):
         counts.merge(rows, latest_counts)
 
 
 def upsert_alerts(records: DataFrame, history: Table, quarantine: Table) -> None:
     """Merge alert records into ``history``: the valid version with the highest id, and when the first came."""
     quarantine.insert_new(violations(validate_alerts(records, keyed=True)).distinct(), ["record_id"])
-    for _, rows in daily_arrivals(validate_alerts(records, "drop", keyed=True), "emitted_at"):
+    for _, rows in arrivals(validate_alerts(records, "drop", keyed=True), "emitted_at"):
         history.merge(rows.withColumnRenamed("emitted_at", "first_emitted_at"), _combine_alert_versions)
 
 
+def post_changes(frames: DataFrame) -> DataFrame:
+    """The sound creates, updates and deletes of posts among ``frames``."""
+    parsed = parse_frames(frames, ("create", "update", "delete"))
+    return parsed.where(F.col("status") == OK).select(*POST_CHANGE.names)
+
+
 class CurrentPosts:
     """The posts that exist now, according to the feed's creates, updates and deletes.
 
-    A post stays under the date on which the feed first named it. Changes mostly concern recent posts, so
-    a load rewrites few dates. A delete is kept as a tombstone, so that a replayed load cannot undo it.
+    A load appends its own changes and reads no stored post. A delete is kept as a tombstone, so that a
+    replayed load cannot undo it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, record(POST_CHANGE, first_seen=DATE), by_column("first_seen"))
+        self.changes = LatestRows(Table(spark, path, POST_CHANGE), ["uri"], [F.desc("frame_seq")])
 
     def merge(self, frames: DataFrame) -> None:
         """Apply ``frames`` one day at a time. Per post, the change with the highest number decides."""
-        for day, rows in daily_arrivals(frames, "relayed_at"):
-            changes = parse_frames(rows, ("create", "update", "delete")).where(F.col("status") == OK)
-            placed = (
-                _deciding_changes(changes.select(*POST_CHANGE.names))
-                .join(self.table.read().select("uri", "first_seen"), "uri", "left")
-                .withColumn("first_seen", F.coalesce("first_seen", F.lit(day)))
-            )
-            with cached(placed):
-                self.table.merge(placed, _deciding_changes)
+        for _, rows in arrivals(frames, "relayed_at"):
+            self.changes.update(post_changes(rows))
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col("op") != "delete").select(*POST_CHANGE.names)
-
-
-def _deciding_changes(changes: DataFrame) -> DataFrame:
-    return first_per_key(changes, ["uri"], [F.desc("frame_seq")])
+        return self.changes.read().where(F.col("op") != "delete")
 
 
 def _combine_alert_versions(versions: DataFrame) -> DataFrame:

@@ -1,38 +1,16 @@
-"""Keep stored tables small and quick to read: compaction and downsampling."""
-
-from collections.abc import Callable
-from datetime import datetime, timedelta
+"""Keep stored tables quick to read, by rewriting their small files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.times import floor_time
-from groundswell.operators.monitoring import hourly_summaries, readings
 from groundswell.operators.posts import DELIVERY_ORDER
 from groundswell.plans.ranking import first_per_key
-from groundswell.schemas import DOUBLE, LONG, SERIES, STRING, TIMESTAMP, record
-from groundswell.session import run_together, session_settings
-from groundswell.settings import HOUR
+from groundswell.session import session_settings
 from groundswell.sources.lake import LakeTable
-from groundswell.sources.table import Table
-
-RAW_RETENTION = 200 * HOUR
-
-HOURLY_SUMMARY = record(
-    **dict.fromkeys(SERIES, STRING),
-    hour_start=TIMESTAMP,
-    samples=LONG,
-    min_value=DOUBLE,
-    max_value=DOUBLE,
-    mean_value=DOUBLE,
-    closing_value=DOUBLE,
-)
-_SERIES_HOUR = [*SERIES, "hour_start"]
+from groundswell.sources.table import Table, Tidy
 
 
-def compact(
-    table: Table, tidy: Callable[[DataFrame], DataFrame] | None = None, min_pieces: int = 2, file_size: str = "256m"
-) -> None:
+def compact(table: Table, tidy: Tidy | None = None, min_pieces: int = 2, file_size: str = "256m") -> None:
     """Rewrite the partitions that consist of ``min_pieces`` or more writes as files of up to about ``file_size``.
 
     The old files serve all reads until the new ones are committed, so stopping midway loses nothing.
@@ -55,31 +33,6 @@ def compact_posts(lake: LakeTable, min_pieces: int = 1) -> DataFrame:
     )
 
 
-def downsample_metrics(
-    samples: DataFrame, hourly: Table, raw: Table, now: datetime, retention: timedelta = RAW_RETENTION
-) -> None:
-    """Summarize ``samples`` by hour for the long term, and keep in ``raw`` only those within ``retention``.
-
-    A stored summary gives way only to one of more samples, so it outlives the expiry of its samples.
-    """
-
-    def fullest(summaries: DataFrame) -> DataFrame:
-        return first_per_key(summaries, _SERIES_HOUR, [F.desc("samples")])
-
-    run_together(
-        samples.sparkSession,
-        lambda: hourly.merge(hourly_summaries(samples), fullest),
-        lambda: raw.replace(readings(samples).where(F.col("ts") >= now - retention).distinct()),
-    )
-
-
-def retention_report(hourly: Table, raw: Table) -> DataFrame:
-    """The stored hourly summaries, each with ``raw_kept``: how many of its samples are still held."""
-    kept = raw.read().groupBy(*SERIES, floor_time("ts", HOUR).alias("hour_start")).count()
-    summaries = hourly.read().join(kept, _SERIES_HOUR, "left")
-    return summaries.select(*HOURLY_SUMMARY.names, F.coalesce("count", F.lit(0)).alias("raw_kept"))
-
-
 def _measure_dates(lake: LakeTable, when: str) -> DataFrame:
     return (
         lake.read()

@@ -161,7 +161,7 @@ def histogram_quantiles(samples: DataFrame, percents: tuple[int, ...] = (50, 95,
 
 
 def hourly_summaries(samples: DataFrame) -> DataFrame:
-    """The number, range, mean and last of each series' readings in each hour."""
+    """The number, range, mean, last value and span of time of each series' readings in each hour."""
     return (
         readings(samples)
         .distinct()
@@ -172,6 +172,8 @@ def hourly_summaries(samples: DataFrame) -> DataFrame:
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),
             F.max_by("value", "ts").alias("closing_value"),
+            F.min("ts").alias("first_at"),
+            F.max("ts").alias("last_at"),
         )
     )
 

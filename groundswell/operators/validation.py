@@ -20,6 +20,7 @@ OnError = Literal["flag", "drop", "raise"]
 OK = "ok"
 MALFORMED = "malformed"
 MISSING_REQUIRED = "missing_required"
+OUT_OF_ORDER = "out_of_order"
 
 
 def conform_posts(posts: DataFrame, on_error: OnError = "flag") -> DataFrame:

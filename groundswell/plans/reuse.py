@@ -1,19 +1,24 @@
 """Compute a result once and read it many times, in ways that survive the loss of an executor."""
 
 import threading
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from groundswell.session import session_settings, work_folder
+from groundswell.sources.files import Files
 
 # Without this, adaptive execution may neither merge nor split the last shuffle of a cached plan.
 _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _CACHING = threading.Lock()
 
+# A property of the running thread, which the actions of ``run_together`` inherit.
+_STEP_FOLDER = "groundswell.stepFolder"
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -33,7 +38,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     it only if it is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "step")
+    folder = spark.sparkContext.getLocalProperty(_STEP_FOLDER)
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -45,5 +51,18 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """What is materialized inside the block is removed at its end, so a recurring job leaves nothing behind."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_STEP_FOLDER)
+    with Files.temporary(spark) as folder:
+        context.setLocalProperty(_STEP_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_STEP_FOLDER, outer)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

@@ -9,6 +9,7 @@ from groundswell.jobs import loads
 from groundswell.jobs.alerts import backfill_alerts, rebuild_alerts
 from groundswell.jobs.archive import Archive
 from groundswell.jobs.maintenance import compact_posts
+from groundswell.jobs.revisions import RevisedTrends
 from groundswell.operators.posts import dedupe_posts, live_posts
 from groundswell.operators.validation import conform_posts
 from groundswell.queries import sql
@@ -111,6 +112,32 @@ WHERE status = 'ok'
 QUALIFY frame_seq = max(frame_seq) OVER (PARTITION BY uri) AND op <> 'delete'"""
 
 
+def trend_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the feed's edits and deletes in loads of six hours, and log each alert added, revised or retracted."""
+    trends = RevisedTrends(spark, work_folder(spark, "revised-trends"), stored_lexicon(spark, data_dir), RULES)
+    trends.merge(read_input(spark, data_dir, "feed_frames"))
+    return trends.log.read().drop("lake_date")
+
+
+ALERT_CHANGES_SQL = f"""
+WITH loads AS (
+    SELECT load_start, lead(load_start) OVER (ORDER BY load_start) AS next_start
+    FROM (SELECT DISTINCT {sql.floor_to("relayed_at", 360)} AS load_start FROM feed_frames)),
+changes AS MATERIALIZED (SELECT * FROM ({sql.parsed_frames("'create', 'update', 'delete'")}) WHERE status = 'ok'),
+existing AS (
+    SELECT * FROM changes JOIN loads ON relayed_at < load_start + INTERVAL 6 HOUR
+    QUALIFY frame_seq = max(frame_seq) OVER (PARTITION BY load_start, uri) AND op <> 'delete'),
+states AS MATERIALIZED ({sql.alerts(sql.occurrences("FROM existing", "load_start"), by="load_start")}),
+previous AS (
+    SELECT next_start AS load_start, window_start, keyword, [frequency, unique_authors, growth_rate, rank] AS figures
+    FROM states JOIN loads USING (load_start) WHERE next_start IS NOT NULL)
+SELECT load_start, window_start, keyword,
+       CASE WHEN figures IS NULL THEN 'added' WHEN rank IS NULL THEN 'retracted' ELSE 'revised' END AS change,
+       frequency, unique_authors, growth_rate, confidence_score, rank
+FROM states FULL JOIN previous USING (load_start, window_start, keyword)
+WHERE figures IS DISTINCT FROM [frequency, unique_authors, growth_rate, rank]"""
+
+
 def counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge window counts and their revisions day by day into the latest version of each."""
     counts = LakeTable(spark, work_folder(spark, "counts"), COUNT_RECORD, "window_start")

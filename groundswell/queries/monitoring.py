@@ -2,24 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundswell.jobs import maintenance
+from groundswell.jobs.retention import MetricStore
 from groundswell.operators import monitoring, workload
 from groundswell.operators.dashboard import PANEL_POINT, DashboardView, overview_panels
 from groundswell.queries import sql
 from groundswell.queries.common import WEEK
-from groundswell.schemas import METRIC_SAMPLE
 from groundswell.session import work_folder
-from groundswell.settings import MINUTE
+from groundswell.settings import HOUR, MINUTE
 from groundswell.sources.inputs import read_input
-from groundswell.sources.lake import LakeTable
 from groundswell.sources.table import Table
 
 GAUGES_AT = WEEK.end - 2 * MINUTE
+RETENTION_RUNS_AT = 23 * HOUR + 30 * MINUTE
 
-_SERIES = "metric, job, instance, labels"
-_IS_CORE_JOB = "regexp_full_match(job, 'kafka|flink.*|redis|minio|feed-producer|trend-processor')"
 _READINGS = f"SELECT DISTINCT * FROM metric_samples WHERE NOT {sql.IS_NAN}"
-_INCREASE = "if(value < before, value, value - before)"
 _WEEK_END = sql.instant("2024-03-11 00:00")
 
 
@@ -30,23 +26,9 @@ def system_overview_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.read()
 
 
-DASHBOARD_PANELS_SQL = f"""
-WITH seen AS (
-    SELECT * FROM (SELECT DISTINCT * FROM metric_samples)
-    JOIN (SELECT {_WEEK_END} - to_seconds(30 * back) AS eval_at FROM range(121) AS steps(back))
-      ON ts <= eval_at AND ts > eval_at - INTERVAL 5 MINUTE),
-gauges AS (
-    SELECT CASE WHEN metric = 'up' AND {_IS_CORE_JOB} THEN 'health'
-                WHEN metric = 'redis_memory_used_bytes' THEN 'cache_memory'
-                WHEN metric = 'flink_jobmanager_numRunningJobs' THEN 'running_jobs' END AS panel,
-           job, instance, labels, eval_at, arg_max(value, ts) AS value
-    FROM seen GROUP BY ALL)
-SELECT * FROM gauges WHERE panel IS NOT NULL AND NOT {sql.IS_NAN}
-UNION ALL
-SELECT 'message_rate', job, instance, labels, eval_at, sum({_INCREASE}) / ({sql.seconds("min(ts)", "max(ts)")})
-FROM (SELECT *, lag(value) OVER (PARTITION BY {_SERIES}, eval_at ORDER BY ts) AS before FROM seen
-      WHERE metric = 'kafka_server_brokertopicmetrics_messagesinpersec_total' AND NOT {sql.IS_NAN})
-GROUP BY job, instance, labels, eval_at HAVING count(*) >= 2"""
+DASHBOARD_PANELS_SQL = sql.dashboard_panels(
+    f"SELECT {_WEEK_END} - to_seconds(30 * back) AS eval_at FROM range(121) AS steps(back)"
+)
 
 
 def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +39,8 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
 SERVICE_HEALTH_SQL = f"""
 SELECT job, instance, labels, ts, value, if(value >= 1, 'green', 'red') AS color,
        ts <= {_WEEK_END} - INTERVAL 5 MINUTE AS is_stale
-FROM ({_READINGS}) WHERE metric = 'up' AND {_IS_CORE_JOB} AND ts <= {_WEEK_END}
-QUALIFY ts = max(ts) OVER (PARTITION BY {_SERIES})"""
+FROM ({_READINGS}) WHERE metric = 'up' AND {sql.IS_CORE_JOB} AND ts <= {_WEEK_END}
+QUALIFY ts = max(ts) OVER (PARTITION BY {sql.SERIES})"""
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +49,11 @@ def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNTER_RATES_SQL = f"""
-SELECT {_SERIES}, window_start, count(*) AS samples, count(*) FILTER (value < before) AS resets,
-       coalesce(sum({_INCREASE}), 0) AS increase, increase / nullif({sql.seconds("min(ts)", "max(ts)")}, 0) AS rate
-FROM (SELECT *, lag(value) OVER (PARTITION BY {_SERIES}, window_start ORDER BY ts) AS before
+SELECT {sql.SERIES}, window_start, count(*) AS samples, count(*) FILTER (value < before) AS resets,
+       coalesce(sum({sql.INCREASE}), 0) AS increase, increase / nullif({sql.seconds("min(ts)", "max(ts)")}, 0) AS rate
+FROM (SELECT *, lag(value) OVER (PARTITION BY {sql.SERIES}, window_start ORDER BY ts) AS before
       FROM ({sql.windowed(_READINGS, 5, 1, "ts")}) WHERE ends_with(metric, '_total'))
-GROUP BY {_SERIES}, window_start"""
+GROUP BY {sql.SERIES}, window_start"""
 
 
 def gauge_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +73,11 @@ def latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_GAUGES_SQL = f"""
-SELECT DISTINCT {_SERIES}, ts, if({sql.IS_NAN}, NULL, value) AS value,
+SELECT DISTINCT {sql.SERIES}, ts, if({sql.IS_NAN}, NULL, value) AS value,
        {sql.seconds("ts", sql.instant("2024-03-10 23:58"))} AS age_seconds
 FROM metric_samples
 WHERE NOT ends_with(metric, '_total') AND NOT ends_with(metric, '_bucket') AND age_seconds >= 0
-QUALIFY ts = max(ts) OVER (PARTITION BY {_SERIES})"""
+QUALIFY ts = max(ts) OVER (PARTITION BY {sql.SERIES})"""
 
 
 def histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +87,11 @@ def histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BUCKET_QUANTILES_SQL = f"""
 WITH steps AS (
-    SELECT *, lag(value) OVER (PARTITION BY {_SERIES} ORDER BY ts) AS before,
+    SELECT *, lag(value) OVER (PARTITION BY {sql.SERIES} ORDER BY ts) AS before,
            try_cast(regexp_extract(labels, '^le="(\\+Inf|[-+.0-9eE]+)"$', 1) AS DOUBLE) AS bound
     FROM ({_READINGS}) WHERE ends_with(metric, '_bucket')),
 sums AS (
-    SELECT metric, job, {sql.floor_to("ts", 60)} AS hour_start, bound, sum({_INCREASE}) AS added
+    SELECT metric, job, {sql.floor_to("ts", 60)} AS hour_start, bound, sum({sql.INCREASE}) AS added
     FROM steps WHERE before IS NOT NULL AND bound IS NOT NULL GROUP BY ALL),
 raised AS (SELECT *, max(added) OVER (PARTITION BY metric, job, hour_start ORDER BY bound) AS reached FROM sums),
 buckets AS (
@@ -136,26 +118,53 @@ SERVICE_AVAILABILITY_SQL = f"""
 SELECT job, instance, labels, {sql.day_of("ts")} AS scrape_date, count(*) AS scrapes,
        count(*) FILTER (value >= 1) / count(*) AS availability, max(wait) AS longest_wait_seconds,
        if(count(interval_seconds) > 0, count(*) FILTER (wait > 1.5 * interval_seconds), NULL) AS overdue_scrapes
-FROM (SELECT *, {sql.seconds(f"lag(ts) OVER (PARTITION BY {_SERIES} ORDER BY ts)", "ts")} AS wait
+FROM (SELECT *, {sql.seconds(f"lag(ts) OVER (PARTITION BY {sql.SERIES} ORDER BY ts)", "ts")} AS wait
       FROM ({_READINGS}) WHERE metric = 'up')
 LEFT JOIN scrape_configs USING (job) GROUP BY ALL"""
 
 
 def metrics_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly summaries of all metrics and the last 200 hours of raw samples, and read both back."""
-    hourly = LakeTable(spark, work_folder(spark, "hourly-metrics"), maintenance.HOURLY_SUMMARY, "hour_start")
-    raw = LakeTable(spark, work_folder(spark, "raw-metrics"), METRIC_SAMPLE, "ts")
-    maintenance.downsample_metrics(_samples(spark, data_dir), hourly, raw, WEEK.end)
-    return maintenance.retention_report(hourly, raw)
+    store = MetricStore(spark, work_folder(spark, "metrics"))
+    store.add(_samples(spark, data_dir), WEEK.end)
+    return store.summaries()
 
 
 HOURLY_SUMMARIES_SQL = f"""
-SELECT {_SERIES}, {sql.floor_to("ts", 60)} AS hour_start, count(*) AS samples, min(value) AS min_value,
+SELECT {sql.SERIES}, {sql.floor_to("ts", 60)} AS hour_start, count(*) AS samples, min(value) AS min_value,
        max(value) AS max_value, avg(value) AS mean_value, arg_max(value, ts) AS closing_value,
        count(*) FILTER (ts >= {sql.instant("2024-03-02 16:00")}) AS raw_kept
 FROM ({_READINGS}) GROUP BY ALL"""
 
 
+def metrics_retention_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the retention job every night on just that day's samples, and account for each run."""
+    store = MetricStore(spark, work_folder(spark, "metrics"))
+    store.run_daily(_samples(spark, data_dir), RETENTION_RUNS_AT)
+    return store.runs.read()
+
+
+RETENTION_RUNS_SQL = f"""
+WITH dealt AS (
+    SELECT DISTINCT *, {sql.floor_to("ts + INTERVAL 30 MINUTE", 1440)} + INTERVAL 1410 MINUTE AS due
+    FROM metric_samples),
+hours AS (
+    SELECT run_at, count(*) AS samples, count(*) FILTER (due = run_at) AS added,
+           count(*) FILTER (ts >= run_at - INTERVAL 200 HOUR) AS kept,
+           min(ts) FILTER (ts >= run_at - INTERVAL 200 HOUR) AS oldest
+    FROM dealt JOIN (SELECT DISTINCT due AS run_at FROM dealt) ON due <= run_at
+    WHERE NOT {sql.IS_NAN} GROUP BY run_at, {sql.SERIES}, {sql.floor_to("ts", 60)}),
+runs AS (
+    SELECT run_at, coalesce(sum(added), 0)::BIGINT AS loaded,
+           count(*) FILTER (added BETWEEN 1 AND samples - 1) AS summaries_extended,
+           coalesce(sum(kept), 0)::BIGINT AS raw_rows, min(oldest) AS oldest_raw, count(samples) AS summary_rows,
+           coalesce(sum(samples), 0)::BIGINT AS summarized_samples
+    FROM (SELECT DISTINCT due AS run_at FROM dealt) LEFT JOIN hours USING (run_at) GROUP BY run_at)
+SELECT run_at, loaded, lag(raw_rows, 1, 0) OVER (ORDER BY run_at) + loaded - raw_rows AS expired,
+       * EXCLUDE (run_at, loaded)
+FROM runs"""
+
+
 def throughput_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts processed and trends detected, per minute and cumulatively."""
     deliveries, records = (read_input(spark, data_dir, name) for name in ("posts", "alert_records"))

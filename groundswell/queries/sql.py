@@ -18,6 +18,10 @@ SCORES = """
     if(c > p, pow(c - p, 2) / (pow(c - p, 2) + c + p), 0) AS confidence_score"""
 IS_TREND = "c >= 5 AND unique_authors >= 3 AND growth_rate >= 50 AND confidence_score >= 0.8"
 
+SERIES = "metric, job, instance, labels"
+IS_CORE_JOB = "regexp_full_match(job, 'kafka|flink.*|redis|minio|feed-producer|trend-processor')"
+INCREASE = "if(value < before, value, value - before)"
+
 
 def normalized(text: str) -> str:
     return f"replace(lower(replace({text}, 'İ', 'i')), 'ς', 'σ')"
@@ -47,12 +51,12 @@ def timely(posts: str, arrived_at: str, order: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY uri, created_at ORDER BY {arrived_at}, {order}) = 1"""
 
 
-def occurrences(posts: str) -> str:
+def occurrences(posts: str, carried: str = "language, reply_to") -> str:
     """Each keyword of each post, as written (``spelling``) and normalized (``term``)."""
     return f"""
     SELECT *, {normalized("spelling")} AS term
     FROM (SELECT * EXCLUDE (tokens), unnest(tokens) AS spelling, generate_subscripts(tokens, 1) AS token_position
-          FROM (SELECT uri, author_did, created_at, language, reply_to, {TOKENS} AS tokens FROM ({posts})))
+          FROM (SELECT uri, author_did, created_at, {carried}, {TOKENS} AS tokens FROM ({posts})))
     WHERE length(spelling) >= 3 AND regexp_matches(spelling, '\\p{{L}}')
       AND {normalized("spelling")} NOT IN (SELECT {normalized("word")} FROM stop_words)"""
 
@@ -119,6 +123,26 @@ def alerts(uses: str, size: int = 10, slide: int = 5, by: str = "") -> str:
     QUALIFY rank <= 10"""
 
 
+def dashboard_panels(refreshes: str) -> str:
+    """The points of the four panels at every ``eval_at`` of ``refreshes``."""
+    return f"""
+    WITH seen AS (
+        SELECT * FROM (SELECT DISTINCT * FROM metric_samples)
+        JOIN ({refreshes}) ON ts <= eval_at AND ts > eval_at - INTERVAL 5 MINUTE),
+    gauges AS (
+        SELECT CASE WHEN metric = 'up' AND {IS_CORE_JOB} THEN 'health'
+                    WHEN metric = 'redis_memory_used_bytes' THEN 'cache_memory'
+                    WHEN metric = 'flink_jobmanager_numRunningJobs' THEN 'running_jobs' END AS panel,
+               job, instance, labels, eval_at, arg_max(value, ts) AS value
+        FROM seen GROUP BY ALL)
+    SELECT * FROM gauges WHERE panel IS NOT NULL AND NOT {IS_NAN}
+    UNION ALL
+    SELECT 'message_rate', job, instance, labels, eval_at, sum({INCREASE}) / ({seconds("min(ts)", "max(ts)")})
+    FROM (SELECT *, lag(value) OVER (PARTITION BY {SERIES}, eval_at ORDER BY ts) AS before FROM seen
+          WHERE metric = 'kafka_server_brokertopicmetrics_messagesinpersec_total' AND NOT {IS_NAN})
+    GROUP BY job, instance, labels, eval_at HAVING count(*) >= 2"""
+
+
 def iso_time(text: str) -> str:
     shape = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
     return rf"""try_cast(CASE WHEN regexp_full_match({text}, '{shape}') THEN {text} || 'Z'
@@ -167,6 +191,8 @@ LIVE_POSTS = timely(COMPLETE_POSTS, "ingested_at", "seq")
 OCCURRENCES = occurrences(KEPT_POSTS)
 KEYWORD_ALERTS = alerts(OCCURRENCES)
 LIVE_ALERTS = alerts(occurrences(LIVE_POSTS))
+FEED_POSTS = f"SELECT * FROM ({parsed_frames()}) WHERE status = 'ok'"
+FEED_OCCURRENCES = occurrences(timely(FEED_POSTS, "relayed_at", "frame_seq"))
 
 PHRASES = f"""
     SELECT uri, author_did, created_at, token_position, words, array_to_string(terms[1:words], ' ') AS term

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
+from groundswell.operators.monitoring import counter_rates
 from groundswell.queries import sql
 from groundswell.queries.common import RULES, stored_lexicon
 from groundswell.schemas import ALERT, POST
@@ -22,11 +23,14 @@ from groundswell.sources.messages import CONSUMED_POST, POSITION, REJECTED_MESSA
 from groundswell.sources.table import Table
 from groundswell.sources.topics import FolderTopic
 from groundswell.streaming import trackers
+from groundswell.streaming.dashboard import LiveDashboard, dashboard_service
 from groundswell.streaming.drill import replay_with_crash
+from groundswell.streaming.metrics import recorded_samples
 from groundswell.streaming.posts import archive_service
 from groundswell.streaming.processor import ProcessorTables, processor_service
 from groundswell.streaming.producer import producer_service
 from groundswell.streaming.replay import Replay
+from groundswell.streaming.serving import build_serving
 from groundswell.streaming.system import build_system
 from groundswell.streaming.trackers import Setup, Tracker
 from groundswell.streaming.trends import alert_service
@@ -53,10 +57,9 @@ def feed_producer_service(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_FEED_POSTS = f"SELECT * FROM ({sql.parsed_frames()}) WHERE status = 'ok'"
 PRODUCED_POSTS_SQL = f"""
 SELECT frame_seq, uri AS message_key, {sql.POST_FIELDS}
-FROM ({sql.with_language(sql.with_mentions(sql.with_hashtags(_FEED_POSTS)))})"""
+FROM ({sql.with_language(sql.with_mentions(sql.with_hashtags(sql.FEED_POSTS)))})"""
 
 
 def trend_processor_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,15 +75,49 @@ _TOPIC_POSTS = f"SELECT * FROM ({sql.DECODED_MESSAGES}) WHERE status = 'ok'"
 TOPIC_ALERTS_SQL = sql.alerts(sql.occurrences(sql.timely(_TOPIC_POSTS, "appended_at", "partition_id, msg_offset")))
 
 
+def topic_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the processor, the cache and the notifier, and say what became of each alert on the topic between them."""
+    replay, folder = _replay(spark, data_dir, "post_messages")
+    topic, tables = FolderTopic(spark, f"{folder}/topic"), ProcessorTables.under(spark, f"{folder}/lake")
+    checkpoint, lexicon = f"{folder}/checkpoint", stored_lexicon(spark, data_dir)
+    processor = processor_service(replay.stream(), topic, tables, checkpoint, lexicon, RULES)
+    serving = build_serving(topic.stream(), f"{folder}/lake", checkpoint)
+    replay.through(processor, *serving.services.values())
+    return serving.trace(decode_alerts(topic.read()).select(*ALERT.names, *POSITION))
+
+
+SERVED_ALERTS_SQL = f"""
+WITH RECURSIVE published AS MATERIALIZED ({TOPIC_ALERTS_SQL}),
+sent(word, ending) AS (
+    SELECT keyword, min(window_end) FROM published GROUP BY keyword
+    UNION ALL
+    SELECT word, min(window_end) FROM sent JOIN published ON keyword = word
+    WHERE window_end >= ending + INTERVAL 30 MINUTE GROUP BY word)
+SELECT published.*, 0::BIGINT AS partition_id, epoch_us(window_start) // 300000000 * 10 + rank AS msg_offset,
+       window_end = max(window_end) OVER (PARTITION BY keyword) AS cached, word IS NOT NULL AS notified
+FROM published LEFT JOIN sent ON keyword = word AND window_end = ending"""
+
+
 def feed_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system, from raw frames through the post topic to ranked alerts in the lake."""
     replay, folder = _replay(spark, data_dir, "feed_frames")
-    system = build_system(replay.stream(), folder, stored_lexicon(spark, data_dir), RULES)
+    system = build_system(replay.stream(), folder, stored_lexicon(spark, data_dir), RULES, limit=None)
     replay.through(system.producer, system.processor)
     return system.tables.alerts.read().select(*ALERT.names)
 
 
-FEED_ALERTS_SQL = sql.alerts(sql.occurrences(sql.timely(_FEED_POSTS, "relayed_at", "frame_seq")))
+FEED_ALERTS_SQL = sql.alerts(sql.FEED_OCCURRENCES)
+
+
+def service_self_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let producer and processor record their own counters and processing times across a stop, and sum those up."""
+    folder = work_folder(spark, "service")
+    replay = Replay(read_input(spark, data_dir, "feed_frames"), "relayed_at", f"{folder}/input", PLANNED_STOPS[:1])
+    metrics, lexicon = f"{folder}/metrics", stored_lexicon(spark, data_dir)
+    system = build_system(replay.stream(), folder, lexicon, RULES, limit=None, metrics=metrics)
+    replay.through(system.producer, system.processor)
+    counter_rates(recorded_samples(spark, metrics)).write.parquet(f"{folder}/rates")
+    return system.producer.metrics.summary().unionByName(system.processor.metrics.summary())
 
 
 def trend_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +137,7 @@ def topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the post topic into the lake continuously: each post once, however late it comes."""
     replay, folder = _replay(spark, data_dir, "post_messages")
     lake = LakeTable(spark, f"{folder}/posts", CONSUMED_POST, "created_at")
-    quarantine = Table(spark, f"{folder}/quarantine", REJECTED_MESSAGE)
+    quarantine = LakeTable(spark, f"{folder}/quarantine", REJECTED_MESSAGE, "appended_at")
     replay.through(archive_service(replay.stream(), lake, quarantine, f"{folder}/checkpoint"))
     return lake.read().select(*POST.names, "lake_date", *POSITION)
 
@@ -213,6 +250,24 @@ FROM (SELECT *, min(ts) FILTER (value >= 1) OVER (PARTITION BY job, instance, la
 WHERE value < 1 GROUP BY job, instance, labels, recovered_at"""
 
 
+def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the dashboard's panels every 30 seconds from the sample stream, always serving the last hour."""
+    replay, folder = _replay(spark, data_dir, "metric_samples")
+    dashboard = LiveDashboard(spark, folder)
+    replay.through(dashboard_service(replay.stream(), dashboard, f"{folder}/checkpoint"))
+    return dashboard.read()
+
+
+_NEXT_REFRESH = "time_bucket(INTERVAL 30 SECOND, ts - INTERVAL 1 MICROSECOND) + INTERVAL 30 SECOND"
+_LAST_REFRESH = f"(SELECT max({_NEXT_REFRESH}) FROM metric_samples)"
+_REFRESHES = f"""
+    SELECT DISTINCT {_NEXT_REFRESH} + to_seconds(30 * ahead) AS eval_at
+    FROM metric_samples, range(10) AS steps(ahead)"""
+DASHBOARD_HISTORY_SQL = f"""
+SELECT *, eval_at >= {_LAST_REFRESH} - INTERVAL 1 HOUR AS on_display
+FROM ({sql.dashboard_panels(_REFRESHES)}) WHERE eval_at <= {_LAST_REFRESH}"""
+
+
 def _tracked(
     spark: SparkSession, data_dir: str, wire: Callable[[Setup], Tracker], lexicon: Lexicon = Lexicon()
 ) -> DataFrame:

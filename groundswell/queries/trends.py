@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.jobs.alerts import rebuild_alerts
-from groundswell.operators import backtests, context, terms, trends
+from groundswell.operators import backtests, context, engagement, terms, trends
 from groundswell.operators.posts import UNDETERMINED_LANGUAGE, dedupe_posts, live_posts, with_language
 from groundswell.operators.terms import TERM_COLUMNS
 from groundswell.plans.reuse import cached, materialize
@@ -17,6 +17,7 @@ from groundswell.queries.social import author_communities
 from groundswell.schemas import ALERT
 from groundswell.session import work_folder
 from groundswell.settings import TrendRules
+from groundswell.sources.feed import created_posts, parse_reactions
 from groundswell.sources.inputs import read_input
 from groundswell.sources.table import Table
 
@@ -215,6 +216,35 @@ SELECT alert.window_start, alert.keyword, opener.window_start AS story_start, op
 FROM numbered AS alert JOIN stories USING (id) JOIN numbered AS opener ON opener.id = story"""
 
 
+def trend_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each of the feed's trends by the likes, reposts and followers behind its posts."""
+    frames = read_input(spark, data_dir, "feed_frames")
+    posts = terms.with_keyword_terms(live_posts(created_posts(frames)), stored_lexicon(spark, data_dir))
+    with cached(posts.select(*TERM_COLUMNS)) as posts:
+        alerts = materialize(trends.detect_trends(posts, RULES).drop("sample_posts"))
+        return engagement.trend_engagement(alerts, posts, parse_reactions(frames), RULES.windows)
+
+
+TREND_ENGAGEMENT_SQL = f"""
+WITH uses AS MATERIALIZED ({sql.FEED_OCCURRENCES}),
+behind AS (
+    SELECT DISTINCT window_start, keyword, rank, uri, author_did
+    FROM ({sql.alerts("FROM uses")}) JOIN ({sql.windowed("FROM uses")}) USING (window_start) WHERE term = keyword),
+reactions AS (
+    SELECT (frame ->> 'did') AS did, (frame ->> 'collection') AS kind, (frame ->> '$.record.subject') AS subject
+    FROM (SELECT if(json_valid(payload), payload, NULL) AS frame FROM feed_frames)
+    WHERE (frame ->> 'op') = 'create' AND did IS NOT NULL)
+SELECT window_start, keyword, rank, count(DISTINCT uri) AS posts,
+       count(DISTINCT (given.did, uri)) FILTER (given.kind = 'example.feed.like') AS likes,
+       count(DISTINCT (given.did, uri)) FILTER (given.kind = 'example.feed.repost') AS reposts,
+       count(DISTINCT given.did) AS engaged_accounts, count(DISTINCT follow.did) AS audience,
+       row_number() OVER (PARTITION BY window_start ORDER BY count(DISTINCT given.did) DESC, rank) AS engagement_rank
+FROM behind
+LEFT JOIN reactions AS given ON given.subject = uri AND given.kind IN ('example.feed.like', 'example.feed.repost')
+LEFT JOIN reactions AS follow ON follow.subject = author_did AND follow.kind = 'example.graph.follow'
+GROUP BY window_start, keyword, rank"""
+
+
 def _alerts(posts: DataFrame, rules: TrendRules, by: Sequence[str] = (), without: Sequence[str] = ()) -> DataFrame:
     with cached(posts.select(*by, *TERM_COLUMNS)) as narrow:
         return materialize(trends.detect_trends(narrow, rules, by).drop(*without))

@@ -34,6 +34,11 @@ RECOMMENDED_SETTINGS = {
 def build_session(name: str = "groundswell", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and the recommended ones wherever the cluster has not chosen."""
     spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    return with_recommended_settings(spark)
+
+
+def with_recommended_settings(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the recommended settings that it has not chosen itself."""
     for key, value in unchosen(spark, RECOMMENDED_SETTINGS).items():
         spark.conf.set(key, value)
     return spark

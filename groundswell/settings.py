@@ -87,3 +87,15 @@ class Lateness:
     def watermark_delay(self) -> timedelta:
         """The delay at which no admitted post can fall behind the watermark."""
         return self.late + self.early + self.disorder
+
+
+@dataclass(frozen=True)
+class BatchLimit:
+    """How much of a backlog one batch takes: ``bytes`` of files (but at least one), or ``messages`` of a broker."""
+
+    bytes: int = 1 << 30
+    messages: int = 5_000_000
+
+    def __post_init__(self) -> None:
+        if min(self.bytes, self.messages) < 1:
+            raise ValueError("a batch must be allowed at least one byte and one message")

@@ -1,6 +1,6 @@
 """Parse the raw feed: JSON frames that create, update or delete posts and other records."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from groundswell.functions.text import primary_language
 from groundswell.functions.times import parse_iso_time
 from groundswell.functions.wire import JSON_WRITE_OPTIONS, parse_json_object
 from groundswell.operators.validation import MALFORMED, MISSING_REQUIRED, OK, any_null
-from groundswell.schemas import FRAME, STRING, STRINGS, record
+from groundswell.schemas import DELIVERY, FRAME, STRING, STRINGS, record
 from groundswell.sources.topics import FolderTopic, Reader
 
 POST_COLLECTION = "example.feed.post"
+REACTION_COLLECTIONS = {"like": "example.feed.like", "repost": "example.feed.repost", "follow": "example.graph.follow"}
 SKIPPED = "skipped"
 
 REJECTED_FRAME = record(FRAME, status=STRING)
@@ -31,6 +32,7 @@ _PAYLOAD = record(
         facets=ArrayType(record(type=STRING, value=STRING)),
     ),
 )
+_REACTION = record(did=STRING, op=STRING, collection=STRING, record=record(subject=STRING))
 
 
 class LandedFrames(FolderTopic):
@@ -40,7 +42,7 @@ class LandedFrames(FolderTopic):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, FRAME)
+        super().__init__(spark, path, FRAME, "relayed_at")
 
     def _load(self, reader: Reader, path: str) -> DataFrame:
         lines = reader.schema(record(FRAME, unreadable=STRING)).option("timeZone", "UTC")
@@ -94,6 +96,23 @@ def parse_frames(
     )
 
 
+def created_posts(frames: DataFrame) -> DataFrame:
+    """The sound posts that ``frames`` create, as deliveries with their frame's number and time."""
+    posts = parse_frames(frames).where(F.col("status") == OK)
+    return posts.withColumnsRenamed({"frame_seq": "seq", "relayed_at": "ingested_at"}).select(*DELIVERY.names)
+
+
+def parse_reactions(frames: DataFrame, collections: Mapping[str, str] = REACTION_COLLECTIONS) -> DataFrame:
+    """The ``did``, ``kind`` and ``subject`` of every frame that creates a record in one of the ``collections``."""
+    kind = F.coalesce(*(F.when(F.col("frame.collection") == name, kind) for kind, name in collections.items()))
+    return (
+        frames.select(parse_json_object(F.col("payload"), _REACTION).alias("frame"))
+        .where(F.col("frame.op") == "create")
+        .select("frame.did", kind.alias("kind"), "frame.record.subject")
+        .dropna()
+    )
+
+
 def is_rejected_frame() -> Column:
     """Whether a parsed frame belongs in quarantine. Skipped frames are sound, just not wanted."""
     return F.col("status").isin(MALFORMED, MISSING_REQUIRED)

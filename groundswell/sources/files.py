@@ -1,12 +1,17 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import time
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from groundswell.session import work_folder
+
 
 class Files:
-    """The Hadoop file system that holds ``root``. Names are relative to it. Nothing is ever deleted."""
+    """The Hadoop file system that holds ``root``. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
@@ -57,5 +62,23 @@ class Files:
         if not self._system.rename(self._resolve(draft), self._resolve(name)):
             raise OSError(f"could not rename {self.path(draft)} to {self.path(name)}")
 
+    def stamp_in_order(self, names: Iterable[str]) -> None:
+        """Give files strictly rising modification times, the order in which a stream takes them."""
+        millis = 0
+        for name in names:
+            millis = max(millis + 1, time.time_ns() // 1_000_000)
+            self._system.setTimes(self._resolve(name), millis, -1)
+
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[str]:
+        """Make a new folder in the shared checkpoint folder, and remove it again when the block ends."""
+        own = cls(spark, work_folder(spark, "temporary"))
+        own.create_root()
+        try:
+            yield own.root
+        finally:
+            own._system.delete(own._hadoop_path(own.root), True)
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -1,13 +1,13 @@
 """The lake: tables partitioned by the UTC date of their event time."""
 
-from datetime import UTC, date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from groundswell.functions.times import during, utc_date
 from groundswell.settings import DAY, Period
-from groundswell.sources.table import Partitioning, Table
+from groundswell.sources.table import Load, Partitioning, Table
 
 
 class LakeTable(Table):
@@ -28,6 +28,16 @@ class LakeTable(Table):
         neighbours = self.read(dates).where(~inside).select(*self.schema.names)
         self.replace(rows.where(inside).select(*self.schema.names).unionByName(neighbours), dates)
 
+    def replace_instants(self, rows: DataFrame, instants: DataFrame, load: Load | None = None) -> None:
+        """Put ``rows`` in the place of all stored rows whose time is among those of ``instants``."""
+        dates = self.partitions_of(instants)
+        neighbours = self.read(dates).join(instants, self.time, "left_anti").drop("lake_date")
+        self.replace(rows.select(*self.schema.names).unionByName(neighbours), dates, load)
+
+    def dates_before(self, time: datetime) -> list[str]:
+        """The stored dates that have ended by ``time``."""
+        return [day for day in self.pieces_per_partition() if day < time.astimezone(UTC).date().isoformat()]
+
 
 def dates_of(period: Period) -> list[date]:
     """The UTC dates that ``period`` touches."""

@@ -8,20 +8,25 @@ creates a small commit file that lists the folders to read. A table takes one wr
 import json
 import uuid
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from groundswell.sources.files import Files
 
+# This many pieces of one generation are merged into one of the next, so their number grows only logarithmically.
+_MERGE_WIDTH = 16
+
+Tidy = Callable[[DataFrame], DataFrame]
+
 
 class Load(NamedTuple):
-    """The ``number``-th load by one ``writer``. A table takes each load once, so retries are harmless."""
+    """The ``number``-th load by one ``writer``. Numbers must rise: a table takes a lower one for a retry."""
 
     writer: str
     number: int
@@ -38,11 +43,6 @@ def by_column(name: str) -> Partitioning:
     return Partitioning(name, F.col(name))
 
 
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """The column is named after the number of buckets, so that a table refuses a writer with another."""
-    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(column), F.lit(buckets)))
-
-
 class _Commit(NamedTuple):
     version: int
     folders: list[str]
@@ -74,17 +74,35 @@ class Table:
         self.partitioning = partitioning
         self._files = Files(spark, path)
 
+    @property
+    def path(self) -> str:
+        return self._files.root
+
+    @property
+    def version(self) -> int:
+        """The number of changes so far."""
+        return _latest_commit(self._files).version
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as of now, with the partition column. Only the folders of ``partitions`` are listed."""
         folders = _latest_commit(self._files).folders_of(partitions)
-        if not folders:
-            return self._empty
-        reader = self.spark.read.schema(self._empty.schema).option("basePath", self._files.root)
-        return reader.parquet(*map(self._files.path, folders)).select(*self._empty.columns)
+        return self._scan(folders) if folders else self._empty
+
+    def append(
+        self, rows: DataFrame, load: Load | None = None, split_by: Column | None = None, tidy: Tidy | None = None
+    ) -> None:
+        """Add ``rows``. Those that differ in the number ``split_by`` go to different files.
 
-    def append(self, rows: DataFrame, load: Load | None = None, split_by: Column | None = None) -> None:
-        """Add ``rows``. Those that differ in the number ``split_by`` go to different files."""
-        self._commit(rows, [], load, split_by)
+        Small pieces that earlier appends have piled up are merged first, through ``tidy`` if it is given.
+        """
+        if not self.has_taken(load):
+            self._merge_small_pieces(tidy)
+            self._commit(rows, [], load, split_by)
+
+    def append_unseen(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add those distinct ``rows`` that their own partitions do not hold yet."""
+        rows = self._with_partition(rows)
+        self.append(rows.subtract(self.read(self.partitions_of(rows))), load)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
         """Add those of ``rows``, which are unique by ``keys``, whose key no partition holds yet."""
@@ -92,9 +110,14 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None, load: Load | None = None) -> None:
         """Add ``rows`` and drop ``partitions``, by default the whole table, also if there are no rows."""
-        self._commit(rows, partitions, load, None)
+        self._commit(rows, _latest_commit(self._files).folders_of(partitions), load)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
+    def drop(self, partitions: Iterable[object]) -> None:
+        """Stop listing ``partitions``. Their folders become unused."""
+        if folders := _latest_commit(self._files).folders_of(partitions):
+            self._commit(None, folders)
+
+    def merge(self, rows: DataFrame, combine: Tidy, load: Load | None = None) -> None:
         """Rewrite just the partitions that ``rows`` fall in, as ``combine`` of their old rows and ``rows``."""
         if self.has_taken(load):
             return
@@ -119,38 +142,56 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed, to expire once no job is using the table."""
-        unused = set(self._pieces("*")) - set(_latest_commit(self._files).folders)
-        return sorted(map(self._files.path, unused))
+        pieces = self._files.matching(f"{self.partitioning.name}=*/piece=*" if self.partitioning else "piece=*")
+        return sorted(map(self._files.path, set(pieces) - set(_latest_commit(self._files).folders)))
+
+    def _merge_small_pieces(self, tidy: Tidy | None) -> None:
+        alike = defaultdict(list)
+        for folder in _latest_commit(self._files).folders:
+            alike[_partition_value(folder), _generation(folder)].append(folder)
+        for (_, generation), folders in alike.items():
+            if len(folders) >= _MERGE_WIDTH:
+                rows = tidy(self._scan(folders)) if tidy else self._scan(folders)
+                self._commit(rows if self.partitioning else rows.hint("rebalance"), folders, generation=generation + 1)
 
     def _commit(
-        self, rows: DataFrame, dropped: Iterable[object] | None, load: Load | None, split_by: Column | None
+        self,
+        rows: DataFrame | None,
+        dropped: Sequence[str],
+        load: Load | None = None,
+        split_by: Column | None = None,
+        generation: int = 0,
     ) -> None:
         before = _latest_commit(self._files)
         if before.includes(load):
             return
         schema = self._empty.schema
         if before.schema and set(stored := StructType.fromJson(before.schema).names) != set(schema.names):
-            raise ValueError(f"{self._files.root} has the columns {stored}, not {schema.names}")
-        folders = set(before.folders).difference(before.folders_of(dropped)).union(self._write(rows, split_by))
+            raise ValueError(f"{self.path} has the columns {stored}, not {schema.names}")
+        written = [] if rows is None else self._write(rows, f"{generation}w{uuid.uuid4().hex}", split_by)
+        folders = set(before.folders).difference(dropped).union(written)
         last_loads = before.last_loads | ({load.writer: load.number} if load else {})
         partition = self.partitioning.name if self.partitioning else None
         after = _Commit(before.version + 1, sorted(folders), last_loads, schema.jsonValue(), partition)
         self._files.create_text(_commit_name(after.version), json.dumps(after._asdict()))
 
-    def _write(self, rows: DataFrame, split_by: Column | None) -> list[str]:
-        write_id = f"w{uuid.uuid4().hex}"
-        piece = F.lit(write_id) if split_by is None else F.concat_ws("-", F.lit(write_id), split_by)
-        rows, layout = self._with_partition(rows).withColumn("piece", piece), ["piece"]
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._empty.schema).option("basePath", self.path)
+        return reader.parquet(*map(self._files.path, folders)).select(*self._empty.columns)
+
+    def _write(self, rows: DataFrame, piece: str, split_by: Column | None) -> list[str]:
+        """Write new folders and return their names. The rows tell which those are, so no partition is listed."""
+        name = F.lit(piece) if split_by is None else F.concat_ws("-", F.lit(piece), split_by)
+        rows, layout = self._with_partition(rows).withColumn("piece", name), ["piece"]
         if self.partitioning:
             layout.insert(0, self.partitioning.name)
             # Rebalancing gives few files of even size: small partitions share a task and a hot one is split.
             rows = rows.hint("rebalance", *layout)
-        rows.write.mode("append").partitionBy(*layout).parquet(self._files.root)
-        return self._pieces(write_id if split_by is None else f"{write_id}*")
-
-    def _pieces(self, pattern: str) -> list[str]:
-        partition = f"{self.partitioning.name}=*/" if self.partitioning else ""
-        return self._files.matching(f"{partition}piece={pattern}")
+        folder = F.concat_ws("/", *(F.concat_ws("=", F.lit(level), level) for level in layout))
+        written = Observation()
+        rows = rows.observe(written, F.collect_set(folder).alias("folders"))
+        rows.write.mode("append").partitionBy(*layout).parquet(self.path)
+        return list(written.get["folders"])
 
     @cached_property
     def _empty(self) -> DataFrame:
@@ -190,3 +231,8 @@ def _commit_name(version: int) -> str:
 
 def _partition_value(folder: str) -> str:
     return folder.rpartition("/")[0].partition("=")[2]
+
+
+def _generation(folder: str) -> int:
+    """How often a piece's rows have been merged. Its name is this number, 'w' and a random part."""
+    return int(folder.rpartition("=")[2].partition("w")[0] or 0)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from groundswell.schemas import MESSAGE
+from groundswell.settings import BatchLimit
 from groundswell.sources.files import Files
 from groundswell.sources.table import Load
 
@@ -18,13 +19,13 @@ KAFKA_SCHEME = "kafka://"
 
 
 class Topic(Protocol):
-    """Rows that one job publishes and others read, all at once or as a stream."""
+    """Rows that one job publishes and others read, all at once or as a stream of bounded batches."""
 
     def publish(self, rows: DataFrame, load: Load | None = None) -> None: ...
 
     def read(self) -> DataFrame: ...
 
-    def stream(self) -> DataFrame: ...
+    def stream(self, limit: BatchLimit | None = BatchLimit()) -> DataFrame: ...
 
 
 class FolderTopic:
@@ -32,26 +33,35 @@ class FolderTopic:
 
     Each publication is written under a hidden name and then renamed, so readers see it whole, and a
     load that is published again is ignored. This needs a file system that renames folders atomically.
+    Its files follow the order of the column ``arrived_at``, so a stream that takes them in several batches
+    gets the rows in order.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = MESSAGE) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType = MESSAGE, arrived_at: str = "appended_at"
+    ) -> None:
         self.spark = spark
         self.schema = schema
+        self.arrived_at = arrived_at
         self._files = Files(spark, path)
 
-    def publish(self, rows: DataFrame, load: Load | None = None) -> None:
+    def publish(self, rows: DataFrame, load: Load | None = None, files: int | None = None) -> None:
+        """Add ``rows``, in that many ``files`` or as many as their size calls for."""
         attempt = uuid.uuid4().hex
         segment = f"segment-{load.writer}-{load.number:010d}" if load else f"segment-{attempt}"
         if not self._files.exists(segment):
             draft = f"_draft-{attempt}"
-            self._save(rows.select(*self.schema.names), self._files.path(draft))
+            ranges = [files, self.arrived_at] if files else [self.arrived_at]
+            self._save(rows.select(*self.schema.names).repartitionByRange(*ranges), self._files.path(draft))
+            self._files.stamp_in_order(sorted(self._files.matching(f"{draft}/part-*")))
             self._files.publish(draft, segment)
 
     def read(self) -> DataFrame:
         return self._open(self.spark.read)
 
-    def stream(self) -> DataFrame:
-        return self._open(self.spark.readStream)
+    def stream(self, limit: BatchLimit | None = BatchLimit()) -> DataFrame:
+        reader = self.spark.readStream
+        return self._open(reader.option("maxBytesPerTrigger", limit.bytes) if limit else reader)
 
     def _open(self, reader: Reader) -> DataFrame:
         # A consumer may start before anything has been published.
@@ -83,8 +93,9 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self._read_options))
 
-    def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **self._read_options))
+    def stream(self, limit: BatchLimit | None = BatchLimit()) -> DataFrame:
+        bounds = {"maxOffsetsPerTrigger": limit.messages} if limit else {}
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **self._read_options, **bounds))
 
     @property
     def _read_options(self) -> dict[str, str]:

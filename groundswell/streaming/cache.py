@@ -4,29 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.operators.validation import validate_alerts, violations
-from groundswell.plans.ranking import first_per_key
 from groundswell.schemas import ALERT, LONG, record
 from groundswell.session import run_together
-from groundswell.sources.table import Load, Table, by_hash
+from groundswell.sources.keyed import LatestRows
+from groundswell.sources.table import Load, Table
 from groundswell.streaming.service import Flow, Service
 
 _ENTRY = record(record(record_id=LONG), ALERT)
 
 
 class TrendCache:
-    """One entry per keyword, in a fixed number of ``buckets`` of which an update rewrites only its own."""
+    """One entry per keyword. An update writes only the entries that it brings."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16) -> None:
-        self.table = Table(spark, path, _ENTRY, by_hash("keyword", buckets))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.entries = LatestRows(Table(spark, path, _ENTRY), ["keyword"], [F.desc("window_end"), F.desc("record_id")])
 
     def update(self, alerts: DataFrame, load: Load | None = None) -> None:
         """A later window wins, then a later revision. A delayed alert never replaces a newer one."""
-        newest_first = [F.desc("window_end"), F.desc("record_id")]
-        self.table.merge(alerts, lambda entries: first_per_key(entries, ["keyword"], newest_first), load)
+        self.entries.update(alerts, load)
 
     def read(self) -> DataFrame:
         """The entries, with ``is_current`` true for those of the newest window."""
-        entries = self.table.read()
+        entries = self.entries.read()
         newest_end = entries.agg(F.max("window_end")).scalar()
         return entries.select(*_ENTRY.names, (F.col("window_end") == newest_end).alias("is_current"))
 
@@ -38,7 +37,7 @@ def cache_service(records: DataFrame, cache: TrendCache, quarantine: Table, chec
         run_together(
             checked.sparkSession,
             lambda: cache.update(checked.where(F.col("violation").isNull()), load),
-            lambda: quarantine.insert_new(violations(checked).distinct(), ["record_id"], load),
+            lambda: quarantine.append_unseen(violations(checked), load),
         )
 
     return Service(checkpoint, Flow("cache", validate_alerts(records, keyed=True), refresh))

@@ -1,10 +1,11 @@
 """Live hashtag activity with exact author counts.
 
 A set of authors per tag would grow without bound in a single state entry. Both services keep their
-authors as rows of a table in the checkpoint folder instead, which any number of tasks can share.
+authors as rows of a table in the checkpoint folder instead, which any number of tasks can share, and
+only for as long as their date or spell is open.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,9 @@ from groundswell.plans.reuse import cached
 from groundswell.plans.windows import for_each_step
 from groundswell.schemas import DATE, LONG, STRING, TIMESTAMP, record
 from groundswell.settings import MINUTE, Lateness
-from groundswell.sources.lake import LakeTable
 from groundswell.sources.table import Load, Table, by_column
 from groundswell.streaming.service import Flow, Service, with_closing_watermark
-from groundswell.streaming.state import new_posts, settled_posts
+from groundswell.streaming.state import by_hour, new_posts, settled_posts, straggling_posts
 
 DAILY_TOTAL = record(
     post_date=DATE, hashtag=STRING, posts=LONG, unique_authors=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP
@@ -50,7 +50,12 @@ def totals_service(deliveries: DataFrame, totals: Table, checkpoint: str, latene
             totals.merge(changes, _add_up_totals, load)
             authors.append(new_authors, load)
 
-    return Service(checkpoint, Flow("totals", new_posts(with_tag_terms(deliveries), lateness, *TERM_COLUMNS), update))
+    def forget_authors(watermark: datetime) -> None:
+        authors.drop(day for day in authors.pieces_per_partition() if day < watermark.date().isoformat())
+
+    tagged = new_posts(with_tag_terms(deliveries), lateness, *TERM_COLUMNS)
+    stragglers = straggling_posts(deliveries, lateness, checkpoint)
+    return Service(checkpoint, Flow("totals", tagged, update, aside=stragglers, expire=forget_authors))
 
 
 def session_service(
@@ -66,19 +71,23 @@ def session_service(
     close no later. Those are logged under the ``gap``-long slot of time that they began in. No two
     spells of a tag can share a slot, so a closed one finds its authors with an equi-join.
     """
-    authors = LakeTable(deliveries.sparkSession, f"{checkpoint}/authors", _SLOT_AUTHOR, "slot")
+    authors = Table(deliveries.sparkSession, f"{checkpoint}/authors", _SLOT_AUTHOR, by_hour("slot"))
 
     def write(batch: DataFrame, load: Load) -> None:
         first_slot, is_whole_tag = floor_time("first_at", gap), F.col("author_did").isNull()
-        authors.append(batch.where(~is_whole_tag).withColumn("slot", first_slot), load)
         closed = batch.where(is_whole_tag).drop("author_did")
         slots = for_each_step(closed, "slot", first_slot, F.col("last_at"), gap)
+        hours = authors.partitions_of(slots)
+        logged = batch.where(~is_whole_tag).select("hashtag", first_slot.alias("slot"), "author_did")
+        logged = logged.unionByName(authors.read(hours).drop("hour"))
         counted = (
-            slots.join(authors.read(authors.partitions_of(slots)), ["hashtag", "slot"])
+            slots.join(logged, ["hashtag", "slot"])
             .groupBy(*closed.columns)
             .agg(F.count_distinct("author_did").alias("unique_authors"))
         )
+        # Sessions are committed first, since their authors are then forgotten.
         sessions.append(counted, load)
+        authors.replace(logged.join(slots, ["hashtag", "slot"], "left_anti"), hours, load)
 
     tagged = with_tag_terms(timely_deliveries(deliveries, lateness)).select(*TERM_COLUMNS, *DELIVERY_ORDER)
     watermarked = with_closing_watermark(tagged, lateness.watermark_delay, checkpoint)
@@ -89,7 +98,8 @@ def session_service(
         .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"), F.count("*").alias("posts"))
         .drop("session_window")
     )
-    return Service(checkpoint, Flow("sessions", spells, write, emits_on_watermark=True))
+    stragglers = straggling_posts(deliveries, lateness, checkpoint)
+    return Service(checkpoint, Flow("sessions", spells, write, emits_on_watermark=True, aside=stragglers))
 
 
 def _add_up_totals(parts: DataFrame) -> DataFrame:

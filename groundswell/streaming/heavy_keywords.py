@@ -17,7 +17,7 @@ from groundswell.schemas import DATE, LONG, STRING, record
 from groundswell.settings import Lateness
 from groundswell.sources.table import Load, Table, by_column
 from groundswell.streaming.service import Flow, Service
-from groundswell.streaming.state import new_posts
+from groundswell.streaming.state import new_posts, straggling_posts
 
 # The counter without a keyword holds the exact number of all occurrences of its date.
 _COUNTER = record(post_date=DATE, normalized_keyword=STRING, count=LONG)
@@ -69,4 +69,5 @@ def heavy_keyword_service(
 ) -> Service:
     """Count the keywords of each timely post into ``summary``."""
     posts = with_keyword_terms(new_posts(deliveries, lateness, "text"), lexicon).select("created_at", "terms")
-    return Service(checkpoint, Flow("summary", posts, summary.add))
+    stragglers = straggling_posts(deliveries, lateness, checkpoint)
+    return Service(checkpoint, Flow("summary", posts, summary.add, aside=stragglers))

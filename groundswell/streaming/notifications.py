@@ -15,12 +15,12 @@ from groundswell.functions.times import floor_time, shift
 from groundswell.operators.validation import validate_alerts
 from groundswell.plans.graphs import follow_to_roots
 from groundswell.plans.ordered import with_running_max
-from groundswell.plans.ranking import first_per_key
 from groundswell.plans.reuse import materialize
 from groundswell.schemas import LONG, STRING, TIMESTAMP, record
-from groundswell.settings import MINUTE
-from groundswell.sources.table import Load, Table, by_hash
-from groundswell.streaming.service import Flow, Service
+from groundswell.settings import MINUTE, Lateness
+from groundswell.sources.keyed import LatestRows
+from groundswell.sources.table import Load, Table
+from groundswell.streaming.service import Flow, Service, keep_stragglers
 from groundswell.streaming.state import first_arrivals
 
 _ALERT = record(record_id=LONG, keyword=STRING, emitted_at=TIMESTAMP, window_start=TIMESTAMP, rank=LONG)
@@ -31,19 +31,25 @@ _PAUSE = record(_ALERT, alerts=LONG)
 
 
 def notification_service(
-    records: DataFrame, notifications: Table, checkpoint: str, cooldown: timedelta = 30 * MINUTE, buckets: int = 8
+    records: DataFrame,
+    notifications: Table,
+    checkpoint: str,
+    cooldown: timedelta = 30 * MINUTE,
+    disorder: timedelta = Lateness.disorder,
 ) -> Service:
     """Append a keyword's first alert to ``notifications``, then the first after each ``cooldown``.
 
-    ``records`` must be in order of emission. ``held_back`` counts the alerts suppressed since the last
-    notification; they do not extend the pause. Each keyword's last pause is kept in one of ``buckets``.
+    Each keyword's ``records`` must be in order of emission. One that comes more than ``disorder`` and the
+    cooldown behind any other is kept as a straggler. ``held_back`` counts the alerts suppressed since the last
+    notification; they do not extend the pause.
     """
     if cooldown <= timedelta(0):
         raise ValueError("the cooldown must be positive")
-    last_pauses = Table(records.sparkSession, f"{checkpoint}/pauses", _PAUSE, by_hash("keyword", buckets))
+    stored = Table(records.sparkSession, f"{checkpoint}/pauses", _PAUSE)
+    last_pauses = LatestRows(stored, ["keyword"], [F.desc("emitted_at"), F.desc("alerts")])
 
     def notify(batch: DataFrame, load: Load) -> None:
-        resumed = last_pauses.read().join(batch.select("keyword").distinct(), "keyword", "left_semi")
+        resumed = last_pauses.look_up(batch)
         alerts = batch.withColumns({"alerts": F.lit(1), "is_new": F.lit(True)}).unionByName(
             resumed.select(*_PAUSE.names, F.lit(False).alias("is_new"))
         )
@@ -51,11 +57,13 @@ def notification_service(
         held_back = F.lag("alerts", default=1).over(Window.partitionBy("keyword").orderBy("emitted_at")) - 1
         # Notifications are committed first: a replay of this batch must start from the earlier pauses.
         notifications.append(pauses.withColumn("held_back", held_back).where("is_new"), load)
-        last_pauses.merge(pauses, _latest_pauses, load)
+        last_pauses.update(pauses, load)
 
-    valid = validate_alerts(records, "drop", keyed=True).select(*_ALERT.names)
-    unique = first_arrivals(valid, ["record_id"], "emitted_at", cooldown)
-    return Service(checkpoint, Flow("notifications", unique, notify))
+    valid = validate_alerts(records, "drop", keyed=True)
+    delay = max(cooldown, disorder)
+    unique = first_arrivals(valid.select(*_ALERT.names), ["record_id", "keyword"], "emitted_at", delay)
+    stragglers = keep_stragglers(valid, F.col("emitted_at"), checkpoint)
+    return Service(checkpoint, Flow("notifications", unique, notify, aside=stragglers))
 
 
 def _pauses(alerts: DataFrame, cooldown: timedelta) -> DataFrame:
@@ -86,7 +94,3 @@ def _chain_links(alerts: DataFrame, cooldown: timedelta) -> DataFrame:
         .where(F.col("is_probe") == 1)
         .select(F.struct(*instant).alias("node"), parent.alias("parent"))
     )
-
-
-def _latest_pauses(pauses: DataFrame) -> DataFrame:
-    return first_per_key(pauses, ["keyword"], [F.desc("emitted_at"), F.desc("alerts")])

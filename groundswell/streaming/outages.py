@@ -1,18 +1,18 @@
 """Track outages of monitored services, from the first failed scrape to recovery."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.times import floor_time, utc_date
 from groundswell.operators.monitoring import TARGET, UP, readings
+from groundswell.plans.reuse import cached
 from groundswell.schemas import LONG, STRING, TIMESTAMP, record
 from groundswell.settings import MINUTE
+from groundswell.sources.keyed import LatestRows
 from groundswell.sources.table import Load, Partitioning, Table
-from groundswell.streaming.service import Flow, Service
-from groundswell.streaming.state import first_arrivals
+from groundswell.streaming.service import Flow, Service, set_aside, straggler_table
 
 OUTAGE = record(
     **dict.fromkeys(TARGET, STRING),
@@ -21,6 +21,7 @@ OUTAGE = record(
     failed_scrapes=LONG,
     recovered_at=TIMESTAMP,
 )
+_PROGRESS = record(**dict.fromkeys(TARGET, STRING), reached=TIMESTAMP)
 _OPEN = "open"
 
 
@@ -54,12 +55,28 @@ class Outages:
         return self.table.read().select(*OUTAGE.names)
 
 
-def outage_service(
-    samples: DataFrame, outages: Outages, checkpoint: str, repeats_within: timedelta = 5 * MINUTE
-) -> Service:
-    """Keep ``outages`` current from a stream of samples in which each series is in time order."""
-    scrapes = first_arrivals(readings(samples, UP), TARGET, "ts", repeats_within)
-    return Service(checkpoint, Flow("outages", scrapes, outages.update))
+def outage_service(samples: DataFrame, outages: Outages, checkpoint: str) -> Service:
+    """Keep ``outages`` current from a stream of samples in which each series is in time order.
+
+    Every series has its own progress, so one may lag behind the others by any time. A scrape that its series
+    has already passed, usually a repeat, is kept as a straggler.
+    """
+    scrapes = readings(samples, UP)
+    progress = LatestRows(Table(samples.sparkSession, f"{checkpoint}/progress", _PROGRESS), TARGET, [F.desc("reached")])
+    stragglers = straggler_table(scrapes, checkpoint)
+    is_new = F.col("reached").isNull() | (F.col("ts") > F.col("reached"))
+
+    def update(batch: DataFrame, load: Load) -> dict[str, int] | None:
+        if progress.table.has_taken(load):
+            return None
+        with cached(batch.distinct().join(progress.read(), list(TARGET), "left")) as judged:
+            outages.update(judged.where(is_new), load)
+            counters = set_aside(judged.where(~is_new), stragglers, load)
+        # Progress is committed last: a replay of this batch must not take its own scrapes for passed.
+        progress.update(batch.withColumnRenamed("ts", "reached"), load)
+        return counters
+
+    return Service(checkpoint, Flow("outages", scrapes, update))
 
 
 def _join_runs(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:

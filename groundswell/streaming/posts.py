@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.operators.posts import with_delivery_status
-from groundswell.operators.validation import OK
-from groundswell.plans.joins import absent_from
+from groundswell.operators.validation import OK, OUT_OF_ORDER
 from groundswell.plans.ranking import first_per_key
-from groundswell.plans.reuse import cached
 from groundswell.schemas import DELIVERY, POST, STRING, record
 from groundswell.session import run_together
 from groundswell.settings import Lateness
-from groundswell.sources.messages import CONSUMED_POST, POSITION, TOPIC_ORDER, decode_posts
+from groundswell.sources.keyed import FirstRows
+from groundswell.sources.messages import CONSUMED_POST, TOPIC_ORDER, decode_posts
 from groundswell.sources.table import Load, Table
-from groundswell.streaming.service import Flow, Service
+from groundswell.streaming.service import Flow, Service, SideOutput
 from groundswell.streaming.state import new_posts
 
 SET_ASIDE_DELIVERY = record(DELIVERY, status=STRING)
@@ -23,28 +22,28 @@ def dedupe_service(
     deliveries: DataFrame, posts: Table, set_aside: Table, checkpoint: str, lateness: Lateness = Lateness()
 ) -> Service:
     """Append each post's first timely delivery to ``posts``, and unusable rows to ``set_aside``."""
-    unusable = with_delivery_status(deliveries, lateness).where(F.col("status") != OK)
-    return Service(
-        checkpoint,
-        Flow("posts", new_posts(deliveries, lateness, *POST.names), posts.append),
-        Flow("set-aside", unusable, set_aside.append),
+    unusable = SideOutput(
+        with_delivery_status(deliveries, lateness),
+        F.when(F.col("status") == OK, F.col("created_at")),
+        lambda rows, load: set_aside.append(rows.replace(OK, OUT_OF_ORDER, "status"), load),
     )
+    unique = new_posts(deliveries, lateness, *POST.names)
+    return Service(checkpoint, Flow("posts", unique, posts.append, aside=unusable))
 
 
 def archive_service(messages: DataFrame, lake: Table, quarantine: Table, checkpoint: str) -> Service:
     """Store each uri's first sound message in ``lake``, however late it or its repeats come.
 
-    No watermark could ever forget a uri, so the lake itself is the memory: each batch scans its uris.
+    No watermark could ever forget a uri, so the lake's index of uris is the memory.
     """
+    unique = FirstRows(lake, "uri")
 
     def store_posts(decoded: DataFrame, load: Load) -> None:
         sound = decoded.where(F.col("status") == OK).select(*CONSUMED_POST.names)
-        with cached(first_per_key(sound, ["uri"], TOPIC_ORDER)) as posts:
-            lake.append(absent_from(posts, lake.read(), ["uri"]), load)
+        unique.insert(first_per_key(sound, ["uri"], TOPIC_ORDER), load)
 
     def store_rejected(decoded: DataFrame, load: Load) -> None:
-        rejected = decoded.where(F.col("status") != OK).select(*quarantine.schema.names).distinct()
-        quarantine.insert_new(rejected, POSITION, load)
+        quarantine.append_unseen(decoded.where(F.col("status") != OK), load)
 
     def store(decoded: DataFrame, load: Load) -> None:
         run_together(decoded.sparkSession, lambda: store_posts(decoded, load), lambda: store_rejected(decoded, load))

@@ -7,26 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
-from groundswell.jobs.alerts import detected_alerts
 from groundswell.operators.posts import timeliness
-from groundswell.operators.validation import OK
+from groundswell.operators.terms import spelled_occurrences, with_spellings
+from groundswell.operators.trends import alert_number, detect_trends
+from groundswell.operators.validation import OK, OUT_OF_ORDER, validate_alerts
 from groundswell.plans.reuse import cached
-from groundswell.schemas import ALERT, COUNT, LAKE_ALERT
+from groundswell.schemas import ALERT, COUNT, LAKE_ALERT, REQUIRED_POST_FIELDS
 from groundswell.session import run_together
-from groundswell.settings import Lateness, TrendRules
+from groundswell.settings import Lateness, Period, TrendRules
 from groundswell.sources.lake import LakeTable
-from groundswell.sources.messages import (
-    CONSUMED_POST,
-    POSITION,
-    REJECTED_MESSAGE,
-    TOPIC_ORDER,
-    decode_posts,
-    encode_alerts,
-)
+from groundswell.sources.messages import CONSUMED_POST, REJECTED_MESSAGE, TOPIC_ORDER, decode_posts, encode_alerts
 from groundswell.sources.table import Load, Table
 from groundswell.sources.topics import Topic
-from groundswell.streaming.service import Flow, Service, with_closing_watermark
-from groundswell.streaming.state import ClosedWindows, WindowBuffer, first_arrivals
+from groundswell.streaming.metrics import ServiceMetrics
+from groundswell.streaming.service import Flow, Service, SideOutput, with_closing_watermark
+from groundswell.streaming.state import WindowBuffer
 from groundswell.streaming.trends import counts_of
 
 
@@ -59,6 +54,7 @@ def processor_service(
     lexicon: Lexicon,
     rules: TrendRules = TrendRules(),
     lateness: Lateness = Lateness(),
+    metrics: ServiceMetrics | None = None,
 ) -> Service:
     """Detect trends in the timely posts of ``messages``, and quarantine all other messages."""
     is_ok = F.col("status") == OK
@@ -66,15 +62,19 @@ def processor_service(
     judged, delay = decode_posts(messages).withColumn("status", status), lateness.watermark_delay
     posts = with_closing_watermark(judged.where(is_ok).select(*CONSUMED_POST.names), delay, checkpoint)
     buffer = WindowBuffer(posts, TOPIC_ORDER, checkpoint, rules.windows, lookback=rules.windows.size)
-    rejected = first_arrivals(judged.where(~is_ok).select(*REJECTED_MESSAGE.names), POSITION, "appended_at", delay)
+    rejected = SideOutput(
+        judged.select(*REJECTED_MESSAGE.names, "created_at"),
+        F.when(is_ok, buffer.deadline),
+        lambda rows, load: tables.quarantine.append_unseen(rows.replace(OK, OUT_OF_ORDER, "status"), load),
+    )
 
-    def write_alerts(closed: ClosedWindows, load: Load) -> int:
-        is_newest = F.col("window_start") == closed.starting.end - rules.windows.slide
-        with detected_alerts(closed.posts, lexicon, rules, closed.starting) as alerts, cached(alerts):
+    def write_alerts(tokenized: DataFrame, starting: Period, load: Load) -> int:
+        is_newest = F.col("window_start") == starting.end - rules.windows.slide
+        with cached(validate_alerts(detect_trends(tokenized, rules, starting=starting), "raise")) as alerts:
             detected = alerts.count()
             run_together(
                 alerts.sparkSession,
-                lambda: alert_topic.publish(encode_alerts(alerts, "rank", "window_end"), load),
+                lambda: alert_topic.publish(encode_alerts(alerts, alert_number(rules), "window_end"), load),
                 lambda: tables.alerts.append(alerts.withColumn("origin", F.lit("live")), load),
                 lambda: tables.current.replace(alerts.where(is_newest), load=load),
             )
@@ -82,16 +82,16 @@ def processor_service(
 
     def write_windows(batch: DataFrame, load: Load) -> dict[str, int]:
         closed = buffer.release(batch, load)
-        detected, *_ = run_together(
-            batch.sparkSession,
-            lambda: write_alerts(closed, load),
-            lambda: tables.posts.append(closed.new_posts, load),
-            lambda: tables.counts.append(counts_of(closed, lexicon, rules.windows), load),
-        )
+        tokenized = with_spellings(closed.posts.select(*REQUIRED_POST_FIELDS), lexicon, rules.longest_phrase)
+        with cached(tokenized.drop("text")) as tokenized:
+            counts = counts_of(spelled_occurrences(tokenized), rules.windows, closed.starting)
+            detected, *_ = run_together(
+                batch.sparkSession,
+                lambda: write_alerts(tokenized, closed.starting, load),
+                lambda: tables.posts.append(closed.new_posts, load),
+                lambda: tables.counts.append(counts, load),
+            )
         return {"trends_detected": detected}
 
-    return Service(
-        checkpoint,
-        Flow("windows", buffer.held, write_windows, emits_on_watermark=True),
-        Flow("quarantine", rejected, tables.quarantine.append),
-    )
+    flow = Flow("windows", buffer.held, write_windows, emits_on_watermark=True, aside=rejected, expire=buffer.expire)
+    return Service(checkpoint, flow, metrics=metrics)

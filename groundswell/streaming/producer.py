@@ -14,7 +14,8 @@ from groundswell.sources.feed import POST_COLLECTION, is_rejected_frame, parse_f
 from groundswell.sources.messages import encode_posts
 from groundswell.sources.table import Load, Table
 from groundswell.sources.topics import Topic
-from groundswell.streaming.service import Flow, Service
+from groundswell.streaming.metrics import ServiceMetrics
+from groundswell.streaming.service import END_OF_TIME, Flow, Service, keep_stragglers
 from groundswell.streaming.state import first_arrivals
 
 
@@ -26,11 +27,13 @@ def producer_service(
     lexicon: Lexicon,
     collection: str = POST_COLLECTION,
     disorder: timedelta = HOUR,
+    metrics: ServiceMetrics | None = None,
 ) -> Service:
     """Publish a message for each frame that creates a sound post, and quarantine bad frames.
 
-    A repeated frame counts once, and frames may land up to ``disorder`` out of order. The posts' own
-    clocks are not judged here: late and future-dated posts are published like any other.
+    A repeated frame counts once. Frames may land out of order by ``disorder``, and always by an hour; those
+    that are further behind are kept as stragglers. The posts' own clocks are not judged here: late and
+    future-dated posts are published like any other.
     """
 
     def publish(parsed: DataFrame, load: Load) -> dict[str, int]:
@@ -46,5 +49,8 @@ def producer_service(
 
     # Unreadable lines have no number, so only their text tells them apart.
     frames = frames.withColumn("unnumbered", F.when(F.col("frame_seq").isNull(), F.col("payload")))
-    unique = first_arrivals(frames, ["frame_seq", "unnumbered"], "relayed_at", disorder)
-    return Service(checkpoint, Flow("posts", parse_frames(unique, collection=collection), publish))
+    unique = first_arrivals(frames, ["frame_seq", "unnumbered"], "relayed_at", max(disorder, HOUR))
+    deadline = F.coalesce("relayed_at", F.lit(END_OF_TIME))
+    stragglers = keep_stragglers(frames.drop("unnumbered"), deadline, checkpoint)
+    flow = Flow("posts", parse_frames(unique, collection=collection), publish, aside=stragglers)
+    return Service(checkpoint, flow, metrics=metrics)

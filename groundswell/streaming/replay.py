@@ -31,7 +31,7 @@ class Replay:
         self.spark = rows.sparkSession
         self.rows = rows
         self.arrived_at = arrived_at
-        self.landed = FolderTopic(self.spark, folder, rows.schema)
+        self.landed = FolderTopic(self.spark, folder, rows.schema, arrived_at)
         size = rows.count()
         most_partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
         slices = max(2, math.ceil(size / (most_partitions * _MAX_ROWS_PER_PARTITION)))
@@ -39,7 +39,8 @@ class Replay:
         self.partitions = min(most_partitions, size // (slices * _MIN_ROWS_PER_PARTITION) + 1)
 
     def stream(self) -> DataFrame:
-        return self.landed.stream()
+        """The landed rows, a slice to a batch."""
+        return self.landed.stream(limit=None)
 
     def slices(self) -> Iterator[bool]:
         """Land one slice after another, yielding whether it was the last."""
@@ -47,11 +48,11 @@ class Replay:
         for start, end in pairwise([None, *self.cuts, None]):
             rows = self.rows if start is None else self.rows.where(arrival >= start)
             rows = rows if end is None else rows.where(arrival < end)
-            self.landed.publish(rows.repartition(self.partitions))
+            self.landed.publish(rows, files=self.partitions)
             yield end is None
 
     def catch_up(self, service: Service, is_last: bool) -> None:
-        """Run ``service`` on what has landed, and close its windows after the last slice."""
+        """Run ``service``, which must take all that has landed in one batch. Its windows close with the last slice."""
         if is_last:
             service.mark_end_of_input()
         with session_settings(self.spark, {_SHUFFLE_PARTITIONS: str(self.partitions)}):

@@ -10,7 +10,7 @@ from groundswell.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from groundswell.settings import HOUR, Lateness
 from groundswell.sources.table import Load, Table
 from groundswell.streaming.service import Flow, Service
-from groundswell.streaming.state import RecentPosts, new_posts
+from groundswell.streaming.state import RecentPosts, new_posts, straggling_posts
 
 REPLY_MATCH = record(
     reply_seq=LONG,
@@ -43,7 +43,14 @@ def reply_service(
         matches.append(_new_matches(new.unionByName(earlier), within), load)
         recent.keep(batch, newest - lateness.watermark_delay - within, load)
 
-    return Service(checkpoint, Flow("matches", new_posts(deliveries, lateness, *_RECENT_POST.names), match))
+    flow = Flow(
+        "matches",
+        new_posts(deliveries, lateness, *_RECENT_POST.names),
+        match,
+        aside=straggling_posts(deliveries, lateness, checkpoint),
+        expire=lambda watermark: recent.forget(watermark - within),
+    )
+    return Service(checkpoint, flow)
 
 
 def _new_matches(posts: DataFrame, within: timedelta) -> DataFrame:

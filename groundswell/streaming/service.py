@@ -1,6 +1,7 @@
 """Run streaming queries as one service that can stop, resume and be drained."""
 
 import itertools
+import json
 import logging
 import threading
 import time
@@ -11,21 +12,24 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from groundswell.functions.times import interval
-from groundswell.plans.reuse import cached
+from groundswell.functions.times import EPOCH, from_micros, interval
+from groundswell.plans.reuse import cached, short_lived_steps
 from groundswell.schemas import TIMESTAMP, record
-from groundswell.session import session_settings, unchosen
+from groundswell.session import run_together, session_settings, unchosen
 from groundswell.sources.files import Files
-from groundswell.sources.table import Load
+from groundswell.sources.table import Load, Table
 from groundswell.sources.topics import FolderTopic
+from groundswell.streaming.metrics import ServiceMetrics
 
 log = logging.getLogger(__name__)
 
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
+STRAGGLERS = "stragglers"
+_END_MARKS = "end-of-input"
 
 # State lives on the executors' disks rather than their heaps, and only changes go to the checkpoint.
 STATE_SETTINGS = {
@@ -45,6 +49,18 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class SideOutput:
+    """Catches the input ``rows`` that a stateful step ignores, which Spark itself would throw away.
+
+    ``write`` gets those whose ``deadline`` the watermark had reached when they came, and those without one.
+    """
+
+    rows: DataFrame
+    deadline: Column
+    write: Callable[[DataFrame, Load], None]
+
+
 @dataclass(frozen=True)
 class Flow:
     """A streaming DataFrame, and what to do with each of its batches that has rows.
@@ -52,12 +68,15 @@ class Flow:
     ``write`` gets the batch, cached, and a ``Load`` to pass on to its tables and topics, which makes a
     batch that is replayed after a crash harmless. It may return counters for the service's report.
     ``emits_on_watermark`` is for queries that hold rows back until the watermark passes them.
+    ``expire`` is told after each batch up to what time no row can come any more, not even in a replay.
     """
 
     name: str
     rows: DataFrame
     write: Callable[[DataFrame, Load], Mapping[str, int] | None]
     emits_on_watermark: bool = False
+    aside: SideOutput | None = None
+    expire: Callable[[datetime], None] | None = None
 
 
 @dataclass
@@ -75,27 +94,26 @@ class Service:
     The first start fixes the number of state partitions at ``spark.sql.shuffle.partitions``.
     """
 
-    def __init__(self, checkpoint: str, *flows: Flow) -> None:
+    def __init__(self, checkpoint: str, *flows: Flow, metrics: ServiceMetrics | None = None) -> None:
         self.spark = flows[0].rows.sparkSession
         self.checkpoint = checkpoint
         self.flows = flows
+        self.metrics = metrics
         self.report = Report()
         self._report_lock = threading.Lock()
-        self._inspected_until: dict[str, str] = {}
 
     @staticmethod
     def run_continuously(services: Sequence["Service"], every: timedelta) -> None:
         """Keep ``services`` processing new input, in a batch ``every`` so often, until one fails or is stopped."""
         with ExitStack() as stack:
             running = [
-                (service, query)
+                query
                 for service in services
                 for query in stack.enter_context(service._running(processingTime=interval(every)))
             ]
-            for service, query in itertools.cycle(running):
+            for query in itertools.cycle(running):
                 if query.awaitTermination(1):
                     break
-                service._count_ignored_rows(query)
 
     def catch_up(self) -> Report:
         """Process the input that is there now and stop. Open windows wait in the checkpoint."""
@@ -112,9 +130,9 @@ class Service:
 
     def mark_end_of_input(self) -> None:
         """Make the next batch the last: all windows close once it has been taken in."""
-        if any(flow.emits_on_watermark for flow in self.flows):
+        if Files(self.spark, self.checkpoint).exists(_END_MARKS):
             mark = self.spark.range(0, 1, numPartitions=1).select(F.lit(END_OF_TIME).alias("created_at"))
-            _end_marks(self.spark, self.checkpoint).publish(mark, Load("end", 0))
+            _end_marks(self.spark, self.checkpoint).publish(mark, Load("end", 0), files=1)
 
     @contextmanager
     def _running(self, **trigger: bool | str) -> Iterator[list[StreamingQuery]]:
@@ -127,20 +145,6 @@ class Service:
         finally:
             for query in queries:
                 query.stop()
-                self._count_ignored_rows(query)
-
-    def _count_ignored_rows(self, query: StreamingQuery) -> None:
-        """Report the rows that fell behind the watermark since the last look, which Spark drops in silence."""
-        inspected, latest = self._inspected_until.get(query.id, ""), query.lastProgress
-        if latest is None or latest.timestamp <= inspected:
-            return
-        batches = [batch for batch in query.recentProgress if inspected < batch.timestamp <= latest.timestamp]
-        self._inspected_until[query.id] = latest.timestamp
-        states = [state for batch in batches for state in batch.stateOperators]
-        if ignored := sum(state.numRowsDroppedByWatermark for state in states):
-            log.warning("ignored %d rows that came too far out of order, or after the service was drained", ignored)
-            with self._report_lock:
-                self.report.counters["rows_behind_watermark"] += ignored
 
     def _start(self, flow: Flow, trigger: Mapping[str, bool | str]) -> StreamingQuery:
         # A batch without input is only worth running if moving the watermark releases rows.
@@ -148,7 +152,8 @@ class Service:
         mounted = MOUNTED_CHECKPOINT_SETTINGS if Files(self.spark, self.checkpoint).is_mounted else {}
         with session_settings(self.spark, unchosen(self.spark, STATE_SETTINGS | mounted) | empty_batches):
             return (
-                flow.rows.writeStream.outputMode("append" if flow.emits_on_watermark else "update")
+                _with_side_output(flow)
+                .writeStream.outputMode("append" if flow.emits_on_watermark else "update")
                 .option("checkpointLocation", f"{self.checkpoint}/{flow.name}")
                 .foreachBatch(partial(self._write_batch, flow))
                 .trigger(**trigger)
@@ -160,28 +165,87 @@ class Service:
         spark = batch.sparkSession
         # The query's id lives in its checkpoint, so a new checkpoint's batches are not taken for replays.
         load = Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        # Spark 4.1 cannot cache a batch that reports a sort order. Passing each row through a generator hides it.
-        batch = batch.select(F.inline(F.array(F.struct(*batch.columns))))
+        watermark = self._watermark_before(flow, number)
+        batch = batch.where(F.col("deadline").isNull() | (F.col("deadline") <= watermark))
         # Spark turns adaptive execution off for the stateful plan; the batch work after it needs it for skew.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
-            counters = (flow.write(batch, load) if batch.count() else None) or {}
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), short_lived_steps(spark), cached(batch):
+            sizes = batch.agg(*(F.count(name).alias(name) for name in batch.columns)).first()
+            writes = [
+                partial(output.write, batch.where(F.col(name).isNotNull()).select(f"{name}.*"), load)
+                for name, output in (("main", flow), ("aside", flow.aside))
+                if sizes[name]
+            ]
+            counters = Counter(_straggler_counters(sizes["deadline"]))
+            for counted in run_together(spark, *writes):
+                counters.update(counted)
+        if flow.expire:
+            flow.expire(watermark)
         seconds = time.monotonic() - started
-        log.info("%s batch %d took %.2f s: %s", flow.name, number, seconds, counters)
+        log.info("%s batch %d took %.2f s: %s", flow.name, number, seconds, dict(counters))
         with self._report_lock:
+            if self.metrics:
+                self.metrics.record(seconds, counters, load)
             self.report.batches += 1
             self.report.processing_seconds += seconds
             self.report.counters.update(counters)
 
+    def _watermark_before(self, flow: Flow, number: int) -> datetime:
+        """The watermark by which Spark judges a batch's rows: that of the batch before, as its checkpoint has it."""
+        if not number:
+            return EPOCH
+        entry = Files(self.spark, self.checkpoint).read_text(f"{flow.name}/offsets/{number - 1}")
+        return from_micros(1000 * json.loads(entry.splitlines()[1])["batchWatermarkMs"])
+
+
+def straggler_table(rows: DataFrame, checkpoint: str) -> Table:
+    """Where the service at ``checkpoint`` keeps those of its input ``rows`` that came too far out of order."""
+    return Table(rows.sparkSession, f"{checkpoint}/{STRAGGLERS}", rows.schema.toNullable())
+
+
+def keep_stragglers(rows: DataFrame, deadline: Column, checkpoint: str) -> SideOutput:
+    """A side output into the ``straggler_table``."""
+    return SideOutput(rows, deadline, straggler_table(rows, checkpoint).append)
+
+
+def set_aside(stragglers: DataFrame, table: Table, load: Load) -> dict[str, int]:
+    """Store the ``stragglers`` that a service without a watermark has found itself, and count them for its report."""
+    if count := stragglers.count():
+        table.append(stragglers, load)
+    return _straggler_counters(count)
+
+
+def with_end_mark(rows: DataFrame, time: str, checkpoint: str) -> DataFrame:
+    """``rows``, and one whose ``time`` is ``END_OF_TIME`` once the service at ``checkpoint`` is drained.
+
+    That row comes from a side source, so it needs no write access to the input.
+    """
+    marks = _end_marks(rows.sparkSession, checkpoint).stream()
+    return rows.unionByName(marks.toDF(time), allowMissingColumns=True)
+
 
 def with_closing_watermark(posts: DataFrame, delay: timedelta, checkpoint: str) -> DataFrame:
     """``posts`` with a watermark on ``created_at`` that the service at ``checkpoint`` can push to the end.
 
-    The push is a single row from a side source, so it needs no write access to the input. Its own time
-    never passes, and so it never leaves an operator that waits for the watermark.
+    The end mark's own time never passes, and so it never leaves an operator that waits for the watermark.
     """
-    marks = _end_marks(posts.sparkSession, checkpoint).stream()
-    return posts.unionByName(marks, allowMissingColumns=True).withWatermark("created_at", interval(delay))
+    return with_end_mark(posts, "created_at", checkpoint).withWatermark("created_at", interval(delay))
+
+
+def _with_side_output(flow: Flow) -> DataFrame:
+    """Both outputs in one stream. Only within one query do they meet the same watermark in the same batch."""
+    main = flow.rows.select(F.struct("*").alias("main"))
+    if not flow.aside:
+        return main.withColumns({"aside": F.lit(None).cast("int"), "deadline": F.lit(None).cast(TIMESTAMP)})
+    aside = flow.aside.rows.select(F.struct("*").alias("aside"), flow.aside.deadline.alias("deadline"))
+    return main.unionByName(aside, allowMissingColumns=True)
+
+
+def _straggler_counters(count: int) -> dict[str, int]:
+    if not count:
+        return {}
+    log.warning("set aside %d rows that came too far out of order, or after the service was drained", count)
+    return {"rows_behind_watermark": count}
 
 
 def _end_marks(spark: SparkSession, checkpoint: str) -> FolderTopic:
-    return FolderTopic(spark, f"{checkpoint}/end-of-input", record(created_at=TIMESTAMP))
+    return FolderTopic(spark, f"{checkpoint}/{_END_MARKS}", record(created_at=TIMESTAMP), "created_at")

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from groundswell.functions.times import EPOCH, from_micros, interval, shift, step_number
+from groundswell.functions.times import EPOCH, floor_time, from_micros, interval, shift, step_number
 from groundswell.operators.posts import DELIVERY_ORDER, LIVE_IDENTITY, timely_deliveries
 from groundswell.schemas import record
 from groundswell.settings import HOUR, Lateness, Period, Windows
 from groundswell.sources.table import Load, Partitioning, Table
+from groundswell.streaming.service import SideOutput, keep_stragglers
 
 
 def first_arrivals(
@@ -47,6 +48,15 @@ def new_posts(deliveries: DataFrame, lateness: Lateness, *columns: str) -> DataF
     return first_arrivals(posts, LIVE_IDENTITY, "created_at", lateness.watermark_delay, DELIVERY_ORDER)
 
 
+def straggling_posts(deliveries: DataFrame, lateness: Lateness, checkpoint: str) -> SideOutput:
+    """The side output for ``new_posts`` and ``settled_posts``: whole deliveries, which a batch job can load."""
+    return keep_stragglers(timely_deliveries(deliveries, lateness), F.col("created_at"), checkpoint)
+
+
+def by_hour(time: str) -> Partitioning:
+    return Partitioning("hour", step_number(time, HOUR))
+
+
 def settled_posts(posts: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each of the watermarked ``posts`` once, when the watermark passes it. Other state can follow this."""
     keys = ["created_at", "uri"]
@@ -57,8 +67,7 @@ class RecentPosts:
     """Posts that have left the streaming state but that later batches still need, in a table by hour."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, schema: StructType) -> None:
-        by_hour = Partitioning("hour", step_number("created_at", HOUR))
-        self._table = Table(spark, f"{checkpoint}/recent-posts", schema, by_hour)
+        self._table = Table(spark, f"{checkpoint}/recent-posts", schema, by_hour("created_at"))
 
     def keep(self, posts: DataFrame, since: datetime, load: Load) -> None:
         self._table.append(posts.where(F.col("created_at") >= since), load)
@@ -67,6 +76,9 @@ class RecentPosts:
         hours = [hour for hour in self._table.pieces_per_partition() if int(hour) >= (since - EPOCH) // HOUR]
         return self._table.read(hours).where(F.col("created_at") >= since).drop("hour")
 
+    def forget(self, before: datetime) -> None:
+        self._table.drop(hour for hour in self._table.pieces_per_partition() if int(hour) < (before - EPOCH) // HOUR)
+
 
 @dataclass(frozen=True)
 class ClosedWindows:
@@ -97,10 +109,12 @@ class WindowBuffer:
         self._recent = RecentPosts(posts.sparkSession, checkpoint, schema)
         # A post waits only for its first window to close, the one that ends with its pane. In its later
         # windows it is blanked, and a window's blanks merge into one entry that says when it has closed.
-        is_first = F.col("created_at") >= shift(F.col("window.end"), -windows.slide)
+        self.deadline = shift(floor_time("created_at", windows.slide), windows.slide)
+        is_first = F.col("is_first")
         identity = [F.when(is_first, part) for part in (F.unix_micros("created_at"), F.col("uri"))]
         self.held = (
             posts.select("*", F.window("created_at", interval(self._span), interval(windows.slide)))
+            .withColumn("is_first", F.col("created_at") >= shift(F.col("window.end"), -windows.slide))
             .groupBy(*identity, "window")
             .agg(F.min_by(F.when(is_first, F.struct(*posts.columns)), F.struct(*order)).alias("post"))
             .select(F.unix_micros("window.end").alias("window_end"), "post")
@@ -115,6 +129,9 @@ class WindowBuffer:
         self._recent.keep(new, last_end + slide - self._span, load)
         return ClosedWindows(Period(first_end - size, last_end + slide - size), new.unionByName(earlier), new)
 
+    def expire(self, watermark: datetime) -> None:
+        self._recent.forget(watermark - self._span)
+
 
 def _first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.min_by(F.struct(*rows.drop(*keys).columns), F.struct(*order)).alias("_first")

@@ -1,25 +1,28 @@
-"""The producer and the processor wired together through a post topic."""
+"""The producer, the processor and the consumers of its alerts, wired together through topics."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from groundswell.functions.text import Lexicon
-from groundswell.settings import Lateness, TrendRules
+from groundswell.settings import BatchLimit, Lateness, TrendRules
 from groundswell.sources.feed import POST_COLLECTION, REJECTED_FRAME
 from groundswell.sources.table import Table
 from groundswell.sources.topics import FolderTopic
+from groundswell.streaming.metrics import JOBS, ServiceMetrics
 from groundswell.streaming.processor import ProcessorTables, processor_service
 from groundswell.streaming.producer import producer_service
 from groundswell.streaming.service import Service
+from groundswell.streaming.serving import Serving, build_serving
 
 
 @dataclass(frozen=True)
 class System:
-    """Two services with separate checkpoints, so either can stop and resume without the other."""
+    """Services with separate checkpoints, so each can stop and resume without the others."""
 
     producer: Service
     processor: Service
+    serving: Serving
     tables: ProcessorTables
 
 
@@ -30,14 +33,24 @@ def build_system(
     rules: TrendRules = TrendRules(),
     lateness: Lateness = Lateness(),
     collection: str = POST_COLLECTION,
+    limit: BatchLimit | None = BatchLimit(),
+    metrics: str | None = None,
 ) -> System:
-    """The way from a stream of raw ``frames`` to alerts, with topics, lake and checkpoints under ``root``."""
+    """The way from a stream of raw ``frames`` to alerts, with topics, lake and checkpoints under ``root``.
+
+    Producer and processor record their own health in the folder ``metrics``, if one is given.
+    """
     spark = frames.sparkSession
     posts, alerts = FolderTopic(spark, f"{root}/topics/posts"), FolderTopic(spark, f"{root}/topics/alerts")
     bad_frames = Table(spark, f"{root}/lake/quarantine/frames", REJECTED_FRAME)
     tables = ProcessorTables.under(spark, f"{root}/lake")
+    checkpoints, disorder = f"{root}/checkpoints", lateness.disorder
+    produced, processed = (metrics and ServiceMetrics(spark, metrics, job) for job in JOBS)
     return System(
-        producer_service(frames, posts, bad_frames, f"{root}/checkpoints/producer", lexicon, collection),
-        processor_service(posts.stream(), alerts, tables, f"{root}/checkpoints/processor", lexicon, rules, lateness),
+        producer_service(frames, posts, bad_frames, f"{checkpoints}/producer", lexicon, collection, disorder, produced),
+        processor_service(
+            posts.stream(limit), alerts, tables, f"{checkpoints}/processor", lexicon, rules, lateness, processed
+        ),
+        build_serving(alerts.stream(limit), f"{root}/lake", checkpoints, disorder),
         tables,
     )

@@ -17,7 +17,7 @@ T = TypeVar("T")
 
 
 class Setup(NamedTuple):
-    """A tracker's input ``stream``, its ``folder``, and the settings of those that read posts."""
+    """A tracker's input ``stream``, its ``folder``, and the settings that some of them take."""
 
     stream: DataFrame
     folder: str
@@ -73,13 +73,16 @@ def reply_matches(setup: Setup) -> Tracker:
 
 
 def trend_cache(setup: Setup) -> Tracker:
-    entries, quarantine = setup.store(cache.TrendCache), setup.store(Table, flagged(ALERT_RECORD), name="quarantine")
+    entries = setup.store(cache.TrendCache)
+    quarantine = setup.store(LakeTable, flagged(ALERT_RECORD), "emitted_at", name="quarantine")
     return Tracker(cache.cache_service(setup.stream, entries, quarantine, setup.checkpoint), entries.read)
 
 
 def alert_notifications(setup: Setup) -> Tracker:
     table = setup.store(Table, notifications.NOTIFICATION)
-    return Tracker(notifications.notification_service(setup.stream, table, setup.checkpoint), table.read)
+    disorder = setup.lateness.disorder
+    service = notifications.notification_service(setup.stream, table, setup.checkpoint, disorder=disorder)
+    return Tracker(service, table.read)
 
 
 def service_outages(setup: Setup) -> Tracker:

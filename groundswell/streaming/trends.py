@@ -1,5 +1,6 @@
 """Live keyword counts and trend alerts. A window is emitted once, when it closes, and is then final."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,9 @@ from groundswell.operators.posts import DELIVERY_ORDER, timely_deliveries
 from groundswell.operators.terms import keyword_occurrences
 from groundswell.operators.validation import validate_counts
 from groundswell.schemas import REQUIRED_POST_FIELDS
-from groundswell.settings import Lateness, TrendRules, Windows
+from groundswell.settings import Lateness, Period, TrendRules, Windows
 from groundswell.sources.table import Load, Table
-from groundswell.streaming.service import Flow, Service, with_closing_watermark
+from groundswell.streaming.service import Flow, Service, keep_stragglers, with_closing_watermark
 from groundswell.streaming.state import ClosedWindows, WindowBuffer
 
 
@@ -27,12 +28,11 @@ def count_service(
     lateness: Lateness = Lateness(),
 ) -> Service:
     """Append each window's keyword counts, with exact distinct authors, to ``counts``."""
-    buffer = _buffer(deliveries, checkpoint, lateness, windows, lookback=timedelta(0))
 
-    def write(batch: DataFrame, load: Load) -> None:
-        counts.append(counts_of(buffer.release(batch, load), lexicon, windows), load)
+    def write(closed: ClosedWindows, load: Load) -> None:
+        counts.append(counts_of(keyword_occurrences(closed.posts, lexicon), windows, closed.starting), load)
 
-    return Service(checkpoint, Flow("counts", buffer.held, write, emits_on_watermark=True))
+    return _window_service("counts", deliveries, write, checkpoint, lateness, windows, lookback=timedelta(0))
 
 
 def alert_service(
@@ -44,27 +44,39 @@ def alert_service(
     lateness: Lateness = Lateness(),
 ) -> Service:
     """Append each window's ranked alerts to ``alerts``."""
-    buffer = _buffer(deliveries, checkpoint, lateness, rules.windows, lookback=rules.windows.size)
 
-    def write(batch: DataFrame, load: Load) -> None:
-        if alerts.has_taken(load):
-            return
-        closed = buffer.release(batch, load)
-        with detected_alerts(closed.posts, lexicon, rules, closed.starting) as detected:
-            alerts.append(detected, load)
+    def write(closed: ClosedWindows, load: Load) -> None:
+        if not alerts.has_taken(load):
+            with detected_alerts(closed.posts, lexicon, rules, closed.starting) as detected:
+                alerts.append(detected, load)
 
-    return Service(checkpoint, Flow("alerts", buffer.held, write, emits_on_watermark=True))
+    return _window_service("alerts", deliveries, write, checkpoint, lateness, rules.windows, rules.windows.size)
 
 
-def counts_of(closed: ClosedWindows, lexicon: Lexicon, windows: Windows) -> DataFrame:
-    """The validated keyword counts of the ``closed`` windows."""
-    counts = keyword_counts(keyword_occurrences(closed.posts, lexicon), windows)
-    return validate_counts(counts.where(during("window_start", closed.starting)), "raise")
+def counts_of(occurrences: DataFrame, windows: Windows, starting: Period) -> DataFrame:
+    """The validated keyword counts of the windows that start in ``starting``."""
+    return validate_counts(keyword_counts(occurrences, windows).where(during("window_start", starting)), "raise")
 
 
-def _buffer(
-    deliveries: DataFrame, checkpoint: str, lateness: Lateness, windows: Windows, lookback: timedelta
-) -> WindowBuffer:
-    posts = timely_deliveries(deliveries, lateness).select(*REQUIRED_POST_FIELDS, *DELIVERY_ORDER)
+def _window_service(
+    name: str,
+    deliveries: DataFrame,
+    write: Callable[[ClosedWindows, Load], None],
+    checkpoint: str,
+    lateness: Lateness,
+    windows: Windows,
+    lookback: timedelta,
+) -> Service:
+    timely = timely_deliveries(deliveries, lateness)
+    posts = timely.select(*REQUIRED_POST_FIELDS, *DELIVERY_ORDER)
     watermarked = with_closing_watermark(posts, lateness.watermark_delay, checkpoint)
-    return WindowBuffer(watermarked, DELIVERY_ORDER, checkpoint, windows, lookback)
+    buffer = WindowBuffer(watermarked, DELIVERY_ORDER, checkpoint, windows, lookback)
+    flow = Flow(
+        name,
+        buffer.held,
+        lambda batch, load: write(buffer.release(batch, load), load),
+        emits_on_watermark=True,
+        aside=keep_stragglers(timely, buffer.deadline, checkpoint),
+        expire=buffer.expire,
+    )
+    return Service(checkpoint, flow)

@@ -16,6 +16,7 @@ from groundswell.functions.text import Lexicon
 from groundswell.operators.terms import with_keyword_terms
 from groundswell.schemas import DELIVERY
 from groundswell.sources.inputs import INPUT_SCHEMAS, input_path
+from groundswell.sources.topics import FolderTopic
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
@@ -67,6 +68,10 @@ def change(text: str | None = "hi", time: datetime = START, op: str = "create",
     return frame(json.dumps(body), time)
 
 
+def reaction(kind: str, did: str | None, subject: str, op: str = "create") -> dict:
+    return frame(json.dumps({"did": did, "op": op, "collection": f"example.{kind}", "record": {"subject": subject}}))
+
+
 def message(value: bytes | None, appended_at: datetime = START, **fields) -> dict:
     return {"partition_id": 900, "msg_offset": next(_numbers), "appended_at": appended_at, "msg_value": value} | fields
 
@@ -84,6 +89,18 @@ def with_terms(spark: SparkSession, posts: Iterable[dict]) -> DataFrame:
     return with_keyword_terms(make(spark, posts), LEXICON)
 
 
+class Source:
+    """An input folder that a test fills by hand, running its service after each addition."""
+
+    def __init__(self, spark, folder, schema=DELIVERY, arrived_at="ingested_at"):
+        self.topic = FolderTopic(spark, f"{folder}/input", schema, arrived_at)
+        self.stream = self.topic.stream()
+
+    def feed(self, service, rows):
+        self.topic.publish(make(self.topic.spark, rows, self.topic.schema), files=1)
+        return service.catch_up()
+
+
 def write_inputs(folder: Path, base: str | None = None, **rows: list[dict]) -> str:
     """Write every input table: the given ``rows``, after those in the folder ``base`` if there is one."""
     for name, schema in INPUT_SCHEMAS.items():

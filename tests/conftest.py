@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from groundswell.session import build_session
+from groundswell.session import build_session, session_settings
 from tests.awkward import AWKWARD_ROWS
 from tests.builders import write_inputs
 
@@ -20,6 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Generated code that does not compile fails a test, instead of quietly running slower.
+            "spark.sql.codegen.fallback": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Half an hour off, and changing to summer time within the data: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -29,9 +32,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+    assert not spark.streams.active
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A week of sample data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

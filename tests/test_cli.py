@@ -42,6 +42,29 @@ def test_frames_become_alerts_through_producer_processor_and_archive(spark, tmp_
     assert open_table(spark, f"{tmp_path}/archived").read().count() == 5
 
 
+def test_the_whole_system_notifies_and_records_its_own_metrics(spark, tmp_path, run, capsys):
+    (tmp_path / "frames").mkdir()
+    frames = [change("Eclipse", at(1), did=f"a{number}") for number in range(5)]
+    (tmp_path / "frames/one.json").write_text("\n".join(json.dumps(row, default=str) for row in frames))
+    run("run --frames @frames --root @out WORDS --drain --disorder 5h --batch-bytes 1000")
+    services = [json.loads(line)["service"] for line in capsys.readouterr().out.splitlines()]
+    assert services == ["producer", "processor", "cache", "notifier"]
+    assert tuples_of(open_table(spark, f"{tmp_path}/out/lake/notifications").read(), "keyword") == [("eclipse",)]
+    run("rates --metrics @out/metrics --output @rates")
+    increases = spark.read.parquet(f"{tmp_path}/rates").groupBy("metric").max("increase")
+    assert tuples_of(increases) == [("posts_processed_total", 5), ("trends_detected_total", 2)]
+    run("revise --frames @frames --root @revised WORDS")
+    assert open_table(spark, f"{tmp_path}/revised/alert_changes").read().count() == 2
+
+
+def test_retention_and_the_live_dashboard_take_their_settings(spark, tmp_path, run):
+    make(spark, [sample(1.0, at(0)), sample(0.0, at(61))], METRIC_SAMPLE).write.parquet(f"{tmp_path}/samples")
+    run("retain --samples @samples --root @kept --at 2024-03-04T01:30 --retention 1h")
+    assert tuples_of(open_table(spark, f"{tmp_path}/kept/runs").read(), "loaded", "expired") == [(2, 1)]
+    run("watch --samples @samples --root @live --refresh 2m --range 10m --drain")
+    assert tuples_of(open_table(spark, f"{tmp_path}/live/served").read(), "eval_at", "value") == [(at(62), 0)]
+
+
 def test_detect_load_and_backfill_take_their_settings(spark, tmp_path, run):
     posts = make(spark, crowd("rain", at(0), 4) + crowd("snow", at(days=1), 4))
     posts.drop("language").write.parquet(f"{tmp_path}/deliveries")

@@ -8,7 +8,12 @@ NAMES = [
     "detect_trends",
     "trend_stories",
     "trend_community_spread",
+    "trend_engagement",
+    "trend_retractions",
     "feed_to_alerts",
+    "topic_to_notifications",
+    "stream_dashboard_refresh",
+    "metrics_retention_runs",
     "trend_stream_restart",
     "lake_compaction",
     "posts_incremental_load",
@@ -36,5 +41,9 @@ def test_a_sweep_reports_zeros_for_every_setting(spark, empty_dir):
     assert [row[3:] for row in QUERIES["trend_threshold_sweep"](spark, empty_dir).collect()] == [(0, 0, 0, 0)] * 27
 
 
+def test_idle_services_report_zero_totals_for_every_bound(spark, empty_dir):
+    assert [row.counter_total for row in QUERIES["service_self_monitoring"](spark, empty_dir).collect()] == [0] * 30
+
+
 def test_the_volume_report_keeps_its_grand_total(spark, empty_dir):
     assert QUERIES["post_volume_rollup"](spark, empty_dir).collect() == [("all", "all", 0, 0, 0, 0)]

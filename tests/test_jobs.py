@@ -1,9 +1,13 @@
 from datetime import date
 
+import pytest
+
 from groundswell import Period, TrendRules
 from groundswell.jobs import loads, maintenance
 from groundswell.jobs.alerts import backfill_alerts, rebuild_alerts
 from groundswell.jobs.archive import Archive
+from groundswell.jobs.retention import MetricStore
+from groundswell.jobs.revisions import RevisedTrends
 from groundswell.operators.posts import dedupe_posts
 from groundswell.queries import lake as lake_queries
 from groundswell.queries import sql
@@ -65,6 +69,30 @@ def test_daily_loads_resume_and_leave_untouched_dates_unwritten(spark, tmp_path)
     ]
 
 
+def test_a_day_that_turns_up_after_a_later_one_is_still_loaded(spark, tmp_path):
+    lake = LakeTable(spark, f"{tmp_path}/posts", DELIVERY, "created_at")
+    quarantine = Table(spark, f"{tmp_path}/quarantine", flagged(DELIVERY))
+    for day in (2, 1):
+        loads.load_posts(make(spark, [post(str(day), at(days=day)), post(None, at(days=day))]), lake, quarantine)
+    assert tuples_of(lake.read(), "text") == [("1",), ("2",)] and quarantine.read().count() == 2
+
+
+def test_a_revision_that_stops_midway_logs_its_changes_once(spark, tmp_path, monkeypatch):
+    created = [change("rain", at(1), did=f"a{number}", rkey="k") for number in range(5)]
+    frames = make(spark, [*created, change("moved", at(days=1), "update", "a0", "k")], FRAME)
+    trends = RevisedTrends(spark, str(tmp_path), LEXICON)
+    trends.merge(frames, until=at(days=1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(trends.alerts, "replace_instants", lambda *_: 1 / 0)
+        trends.merge(frames)
+    for _ in range(2):
+        trends.merge(frames)
+    logged = tuples_of(trends.log.read(), "load_start", "change")
+    assert logged == [(at(0), "added")] * 2 + [(at(days=1), "retracted")] * 2
+    assert tuples_of(trends.counts.read(), "keyword", "count") == [("moved", 1)] * 2 + [("rain", 4)] * 2
+    assert trends.alerts.read().count() == 0
+
+
 def test_the_highest_valid_revision_wins_in_any_order_of_loads(spark, tmp_path):
     original, revision = alert_record(frequency=50), alert_record(frequency=7, emitted_at=at(days=1))
     rejected = alert_record(frequency=-1, emitted_at=at(days=2))
@@ -109,11 +137,23 @@ def test_compacting_again_removes_no_row(spark, tmp_path):
 
 
 def test_hourly_summaries_outlive_their_raw_samples(spark, tmp_path):
-    hourly = LakeTable(spark, f"{tmp_path}/hourly", maintenance.HOURLY_SUMMARY, "hour_start")
-    raw = LakeTable(spark, f"{tmp_path}/raw", METRIC_SAMPLE, "ts")
+    store = MetricStore(spark, str(tmp_path), HOUR)
     samples = make(spark, [sample(1.0, at(-50)), sample(2.0, at(10)), sample(4.0, at(30))] * 2, METRIC_SAMPLE)
-    maintenance.downsample_metrics(samples, hourly, raw, at(90), HOUR)
-    maintenance.downsample_metrics(raw.read(), hourly, raw, at(90), HOUR)
-    report = maintenance.retention_report(hourly, raw).select("hour_start", "samples", "mean_value", "raw_kept")
+    store.add(samples, at(90))
+    for repeated in (store.raw.read(), samples):
+        store.add(repeated, at(90))
+    report = store.summaries().select("hour_start", "samples", "mean_value", "raw_kept")
     assert tuples_of(report) == [(at(-60), 1, 1, 0), (at(0), 2, 3, 1)]
-    assert [row["ts"] for row in rows_of(raw.read())] == [at(30)]
+    assert [row["ts"] for row in rows_of(store.raw.read())] == [at(30)]
+
+
+def test_two_runs_on_new_samples_equal_one_on_all(spark, tmp_path):
+    first = [sample(float(minute), at(minute)) for minute in (-3000, -2990, 10, 70, 110)]
+    second = [sample(float(minute), at(minute)) for minute in (-2980, 50, 70, 90, 130)]
+    split, whole = MetricStore(spark, f"{tmp_path}/split", 2 * HOUR), MetricStore(spark, f"{tmp_path}/whole", 2 * HOUR)
+    for rows, now in [(first, at(120)), (second, at(150)), (second, at(150))]:
+        split.run(make(spark, rows, METRIC_SAMPLE), now)
+    whole.add(make(spark, first + second, METRIC_SAMPLE), at(150))
+    assert_same_rows(split.summaries(), whole.summaries())
+    assert_same_rows(split.raw.read(), whole.raw.read())
+    assert tuples_of(split.runs.read()) == [(at(120), 5, 2, 0, 3, at(10), 3, 5), (at(150), 4, 2, 3, 5, at(50), 4, 9)]

@@ -10,15 +10,19 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from groundswell.operators.conversations import interaction_edges
+from groundswell.operators.trends import detect_trends
 from groundswell.plans.joins import join_summary
 from groundswell.plans.ordered import exact_percentiles, with_previous, with_running_max, with_running_total
 from groundswell.plans.ranking import smallest_values, top_k
 from groundswell.plans.reuse import materialize
-from groundswell.queries import monitoring, text
-from groundswell.schemas import LONG, record
+from groundswell.queries import counts, monitoring, text
+from groundswell.queries.common import RULES, keyword_posts
+from groundswell.schemas import LONG, STRING, record
 from groundswell.session import session_settings
 from groundswell.sources.feed import parse_frames
 from groundswell.sources.inputs import read_input
+from groundswell.sources.keyed import FirstRows
+from groundswell.sources.table import Table
 from tests.builders import make, post
 from tests.compare import assert_same_rows, tuples_of
 
@@ -85,6 +89,17 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(spark, sample_dir):
     assert plan_of(posts).count("from_json(") == 1
 
 
+def test_occurrences_are_hash_aggregated_by_pane_before_they_are_copied_into_windows(spark, sample_dir):
+    steps = plan_of(counts.keyword_window_counts(spark, sample_dir)).split("\n\n")[1:]
+    first = next(step for step in steps if "Aggregate" in step)
+    assert "HashAggregate" in first and "window_start" not in first
+
+
+def test_the_dictionary_and_the_evidence_for_alerts_take_one_pass(spark, sample_dir):
+    assert plan_of(text.keyword_dictionary(spark, sample_dir)).count("regexp_extract_all(") == 1
+    assert plan_of(detect_trends(keyword_posts(spark, sample_dir), RULES)).count("regexp_extract_all(") == 1
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Scale Spark's size thresholds down, so that small inputs are planned like huge ones."""
@@ -111,6 +126,23 @@ def test_the_replies_to_a_viral_post_are_split_over_tasks(spark, as_if_large):
     assert "skew=true" in plan_of(edges)
 
 
+def test_a_load_shuffles_its_own_keys_and_no_stored_ones(spark, as_if_large, tmp_path):
+    unique, uris = FirstRows(Table(spark, str(tmp_path), record(uri=STRING)), "uri"), "string(id) AS uri"
+    for start in (0, 500):
+        unique.insert(spark.range(start, start + 1000).selectExpr(uris))
+    new = unique.unseen(spark.range(1498, 1502).selectExpr(uris))
+    assert tuples_of(new, "uri") == [("1500",), ("1501",)]
+
+    def shuffled_sources(plan, is_shuffled=False):
+        children = [plan.children().apply(index) for index in range(plan.children().size())]
+        is_shuffled |= "Exchange" in plan.nodeName()
+        below = [source for child in children for source in shuffled_sources(child, is_shuffled)]
+        return below or [(plan.nodeName().split()[0], is_shuffled)]
+
+    plan = new._jdf.queryExecution().executedPlan().initialPlan()
+    assert set(shuffled_sources(plan)) == {("Range", True), ("Scan", False)}
+
+
 def test_a_hot_key_is_split_when_joined_with_its_own_summary(spark, as_if_large):
     replies = replies_to_one_post(spark)
     joined = join_summary(replies, replies.groupBy("reply_to").count(), ["reply_to"]).agg(F.sum("count"), F.max("uri"))

@@ -40,6 +40,7 @@ STATEMENTS = {
     trends.trend_drivers: trends.TREND_DRIVERS_SQL,
     trends.related_keywords: trends.RELATED_KEYWORDS_SQL,
     trends.trend_stories: trends.TREND_STORIES_SQL,
+    trends.trend_engagement: trends.TREND_ENGAGEMENT_SQL,
     history.current_trends: history.CURRENT_TRENDS_SQL,
     history.counts_rollup: history.COUNTS_ROLLUP_SQL,
     history.trends_from_stored_counts: history.RESCORED_TRENDS_SQL,
@@ -50,10 +51,12 @@ STATEMENTS = {
     lake.trend_backfill: lake.BACKFILLED_ALERTS_SQL,
     lake.posts_incremental_load: lake.DAILY_LOADS_SQL,
     lake.feed_changes_merge: lake.EXISTING_POSTS_SQL,
+    lake.trend_retractions: lake.ALERT_CHANGES_SQL,
     lake.counts_upsert: lake.LATEST_COUNTS_SQL,
     lake.alerts_upsert: lake.LATEST_ALERTS_SQL,
     streams.feed_producer_service: streams.PRODUCED_POSTS_SQL,
     streams.trend_processor_service: streams.TOPIC_ALERTS_SQL,
+    streams.topic_to_notifications: streams.SERVED_ALERTS_SQL,
     streams.feed_to_alerts: streams.FEED_ALERTS_SQL,
     streams.trend_stream_restart: streams.LIVE_ALERTS_SQL,
     streams.topic_to_lake: streams.ARCHIVED_POSTS_SQL,
@@ -65,6 +68,7 @@ STATEMENTS = {
     streams.stream_reply_matches: streams.REPLY_MATCHES_SQL,
     streams.stream_alert_cooldown: streams.NOTIFICATIONS_SQL,
     streams.stream_service_outages: streams.OUTAGES_SQL,
+    streams.stream_dashboard_refresh: streams.DASHBOARD_HISTORY_SQL,
     social.author_activity: social.AUTHOR_ACTIVITY_SQL,
     social.copied_text_bursts: social.COPIED_TEXTS_SQL,
     social.post_volume_rollup: social.VOLUME_ROLLUP_SQL,
@@ -80,6 +84,7 @@ STATEMENTS = {
     monitoring.histogram_quantiles: monitoring.BUCKET_QUANTILES_SQL,
     monitoring.service_availability: monitoring.SERVICE_AVAILABILITY_SQL,
     monitoring.metrics_downsample: monitoring.HOURLY_SUMMARIES_SQL,
+    monitoring.metrics_retention_runs: monitoring.RETENTION_RUNS_SQL,
     monitoring.throughput_totals: monitoring.THROUGHPUT_TOTALS_SQL,
     monitoring.duration_histogram: monitoring.DURATION_HISTOGRAM_SQL,
 }

@@ -10,7 +10,6 @@ from groundswell.operators.counts import keyword_counts
 from groundswell.operators.posts import live_posts
 from groundswell.operators.terms import keyword_occurrences
 from groundswell.schemas import ALERT, ALERT_RECORD, COUNT, DELIVERY, FRAME, MESSAGE, METRIC_SAMPLE, POST
-from groundswell.session import session_settings
 from groundswell.settings import HOUR, MINUTE
 from groundswell.sources.feed import REJECTED_FRAME
 from groundswell.sources.messages import decode_alerts, decode_posts
@@ -30,6 +29,7 @@ from groundswell.streaming.trends import alert_service, count_service
 from tests.builders import (
     LEXICON,
     MICROSECOND,
+    Source,
     alert_record,
     at,
     change,
@@ -43,24 +43,7 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows, tuples_of
 
-
-class Source:
-    """An input folder that a test fills by hand, running its service after each addition."""
-
-    def __init__(self, spark, folder, schema=DELIVERY):
-        self.topic = FolderTopic(spark, f"{folder}/input", schema)
-        self.stream = self.topic.stream()
-
-    def feed(self, service, rows):
-        self.topic.publish(make(self.topic.spark, rows, self.topic.schema).coalesce(1))
-        return service.catch_up()
-
-
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
-    assert not spark.streams.active
+pytestmark = pytest.mark.usefixtures("few_state_partitions")
 
 
 @pytest.fixture
@@ -83,6 +66,7 @@ def test_the_first_delivery_is_passed_on_at_once_and_never_again(spark, tmp_path
     assert tuples_of(aside.read(), "status") == [("future_dated",), ("late",), ("missing_required",)]
 
     assert source.feed(restarted, [post("landed days late", at(days=-2))]).counters["rows_behind_watermark"] == 1
+    assert tuples_of(aside.read().where("status = 'out_of_order'"), "text") == [("landed days late",)]
 
 
 def test_a_window_spans_stops_and_a_crash(spark, tmp_path, checkpoint):
@@ -106,7 +90,7 @@ def test_a_window_spans_stops_and_a_crash(spark, tmp_path, checkpoint):
 
 
 def test_the_producer_enriches_quarantines_and_reports(spark, tmp_path, checkpoint):
-    source, topic = Source(spark, tmp_path, FRAME), FolderTopic(spark, f"{tmp_path}/topic")
+    source, topic = Source(spark, tmp_path, FRAME, "relayed_at"), FolderTopic(spark, f"{tmp_path}/topic")
     quarantine = Table(spark, f"{tmp_path}/quarantine", REJECTED_FRAME)
     service = producer_service(source.stream, topic, quarantine, checkpoint, LEXICON)
     # The cut-off payload is made up for the test.
@@ -123,7 +107,7 @@ def test_the_producer_enriches_quarantines_and_reports(spark, tmp_path, checkpoi
 
 
 def test_the_processor_fills_topic_lake_and_snapshot(spark, tmp_path, checkpoint):
-    source, topic = Source(spark, tmp_path, MESSAGE), FolderTopic(spark, f"{tmp_path}/alerts")
+    source, topic = Source(spark, tmp_path, MESSAGE, "appended_at"), FolderTopic(spark, f"{tmp_path}/alerts")
     tables = ProcessorTables.under(spark, f"{tmp_path}/lake")
     service = processor_service(source.stream, topic, tables, checkpoint, LEXICON)
     posts = [*crowd("rain", at(1)), *crowd("snow", at(11)), post("clock", at(86)), post("old", ingested_at=at(61))]
@@ -181,7 +165,12 @@ def test_totals_are_live_and_survive_a_crash_between_their_two_commits(spark, tm
 def test_a_batch_that_loses_its_cache_is_recomputed_to_the_same_rows(spark, tmp_path, checkpoint):
     source, totals = Source(spark, tmp_path), totals_table(spark, f"{tmp_path}/totals")
     (flow,) = totals_service(source.stream, totals, checkpoint).flows
-    service = Service(checkpoint, replace(flow, write=lambda batch, load: flow.write(batch.unpersist(True), load)))
+
+    def write_uncached(batch, load):
+        spark.catalog.clearCache()
+        flow.write(batch, load)
+
+    service = Service(checkpoint, replace(flow, write=write_uncached))
     first = post("#rain", at(0), "a")
     source.feed(service, [first])
     source.feed(service, [first, post("#rain", at(1), "b")])
@@ -214,7 +203,8 @@ def test_a_reply_and_its_parent_may_arrive_in_either_order(spark, tmp_path, chec
 
 
 def test_the_pause_and_the_held_back_count_carry_across_stops(spark, tmp_path, checkpoint):
-    source, sent = Source(spark, tmp_path, ALERT_RECORD), Table(spark, f"{tmp_path}/sent", NOTIFICATION)
+    source = Source(spark, tmp_path, ALERT_RECORD, "emitted_at")
+    sent = Table(spark, f"{tmp_path}/sent", NOTIFICATION)
     service = notification_service(source.stream, sent, checkpoint)
     alerts = [alert_record(emitted_at=at(minute)) for minute in (0, 0, 20, 29, 30, 59, 60, 500)]
     for batch in (alerts[:3] * 2, alerts[2:4], alerts[3:]):
@@ -225,7 +215,7 @@ def test_the_pause_and_the_held_back_count_carry_across_stops(spark, tmp_path, c
 
 
 def test_an_outage_is_visible_while_open_and_closes_in_a_later_batch(spark, tmp_path, checkpoint):
-    source, outages = Source(spark, tmp_path, METRIC_SAMPLE), Outages(spark, f"{tmp_path}/outages")
+    source, outages = Source(spark, tmp_path, METRIC_SAMPLE, "ts"), Outages(spark, f"{tmp_path}/outages")
     service = outage_service(source.stream, outages, checkpoint)
     columns = ("down_from", "last_down_at", "failed_scrapes", "recovered_at")
     source.feed(service, [sample(1.0, at(0)), sample(0.0, at(1)), sample(float("nan"), at(2))])

@@ -1,11 +1,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from groundswell import Period
 from groundswell.jobs.maintenance import compact
 from groundswell.schemas import DELIVERY, POST
 from groundswell.sources.files import Files
+from groundswell.sources.keyed import FirstRows, LatestRows
 from groundswell.sources.lake import LakeTable
 from groundswell.sources.table import Load, Table, open_table
 from tests.builders import MICROSECOND, at, make, post
@@ -55,6 +57,35 @@ def test_a_load_is_taken_once_per_writer(spark, tmp_path):
     assert table.has_taken(Load("a", 5)) and not table.has_taken(Load("a", 6))
 
 
+def test_the_pieces_of_many_appends_are_merged_and_superseded_rows_go_with_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("groundswell.sources.table._MERGE_WIDTH", 3)
+    table = LakeTable(spark, str(tmp_path), DELIVERY, "created_at")
+    latest, listed = LatestRows(table, ["uri"], [F.desc("seq")]), []
+    for number in range(14):
+        latest.update(make(spark, [post(str(number), uri="changing"), post()]), Load("writer", number))
+        listed.append(table.pieces_per_partition().total())
+    assert max(listed) <= 5 and table.read().count() <= 14 + 5
+    assert latest.read().count() == 15 and texts(latest.look_up(make(spark, [post(uri="changing")]))) == {"13"}
+
+
+def test_a_small_update_rewrites_no_stored_row(spark, tmp_path):
+    latest = LatestRows(Table(spark, str(tmp_path), DELIVERY), ["uri"], [F.desc("seq")])
+    latest.update(make(spark, [post("old", uri=str(number)) for number in range(100)]))
+    latest.update(make(spark, [post("new", uri="7")]))
+    assert not latest.table.unused_folders()
+    assert tuples_of(latest.read().groupBy("text").count()) == [("new", 1), ("old", 99)]
+
+
+def test_the_index_of_keys_catches_up_with_other_writers_and_survives_merging(spark, lake, monkeypatch):
+    monkeypatch.setattr("groundswell.sources.table._MERGE_WIDTH", 2)
+    unique = FirstRows(lake, "uri")
+    unique.insert(make(spark, [post("a", uri="a")]))
+    lake.append(make(spark, [post("b", uri="b")]))
+    for new in "cd":
+        unique.insert(make(spark, [post(uri if uri == new else "again", at(days=5), uri=uri) for uri in {*"abc", new}]))
+    assert texts(lake.read()) == {"first", "edge", "second", "third", *"abcd"} and lake.read().count() == 8
+
+
 def test_a_snapshot_can_be_replaced_by_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path), DELIVERY)
     assert table.read().count() == 0
