@@ -55,3 +55,10 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     filled = np.diff(bounds) > 0
     sums[filled] = np.add.reduceat(values, bounds[:-1][filled])
     return sums
+
+
+def roots_of(parents: np.ndarray) -> np.ndarray:
+    """The root of each node in a forest where roots are their own ``parents``."""
+    while (parents[parents] != parents).any():
+        parents = parents[parents]
+    return parents

@@ -10,22 +10,14 @@ from pyspark.sql import functions as F
 
 from groundswell.llm.arrays import is_run_start
 from groundswell.llm.buckets import Entries, reduce_by_fingerprint
+from groundswell.llm.components import components_of
 from groundswell.llm.parity import SizeBands, set_digest, shingle_sets
-from groundswell.llm.tasks import (
-    prefer_small_batches,
-    struct_array,
-    text_batches,
-    text_bytes,
-    text_function,
-    text_of,
-    with_fields,
-)
-from groundswell.plans.graphs import connected_components, relabel
+from groundswell.llm.tasks import prefer_small_batches, struct_array, text_batches, text_function, text_of, with_fields
+from groundswell.plans.graphs import relabel
 from groundswell.plans.joins import join_summary
 from groundswell.plans.reuse import materialize, materialize_and_measure
 from groundswell.session import run_together
 
-_USUAL_BYTES_PER_SEGMENT = 12
 # Sketches are compared in blocks of about this many bytes.
 _BLOCK_BYTES = 1 << 16
 # Marks an entry that its set has counted already, and that stays only for other sets to meet.
@@ -56,15 +48,18 @@ def near_duplicate_groups(
     prefer_small_batches(docs.sparkSession)
     bands = SizeBands(Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select(F.col("doc_id").cast("long"), text_of(text))
-    profiles, sociable = run_together(
+    profiles, size = materialize_and_measure(
+        _profiles(texts, shingle_words), sets=F.count("*"), shingles=F.coalesce(F.sum("n_shingles"), F.lit(0))
+    )
+    folded, sociable = run_together(
         docs.sparkSession,
-        lambda: materialize(_profiles(texts, shingle_words)),
-        lambda: materialize(_sociable_sets(texts, shingle_words, bands, text_bytes(docs, text))),
+        lambda: materialize(_with_nodes(profiles)),
+        lambda: materialize(_sociable_sets(texts, shingle_words, bands, bands.expected_segments(**size))),
     )
-    nodes = profiles.where(F.col("doc_id") == F.col("node")).join(sociable, "set_id", "semi").select("doc_id")
-    sets = materialize(_sets(texts.join(materialize(nodes.distinct()), "doc_id", "semi"), shingle_words))
+    nodes = folded.where(F.col("doc_id") == F.col("node")).join(sociable, "set_id", "semi").select("doc_id")
+    sets = materialize(_sets(texts.join(materialize(nodes), "doc_id", "semi"), shingle_words))
     components = _components(sets, bands)
-    return relabel(profiles, "node", components).select("doc_id", "n_shingles", F.col("node").alias("component_id"))
+    return relabel(folded, "node", components).select("doc_id", "n_shingles", F.col("node").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -77,24 +72,28 @@ def drop_near_duplicates(
 
 
 def _profiles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Each row's ``n_shingles``, ``set_id``, and ``node``: the smallest id with the same non-empty set."""
+    """Each row's ``n_shingles``, and the two halves of its set's digest."""
 
     def profile(batch: pa.Array) -> pa.StructArray:
         sets = shingle_sets(batch, shingle_words)
         set_ids, checks = zip(*map(set_digest, sets))
         return struct_array(n_shingles=[len(shingles) for shingles in sets], set_id=set_ids, set_check=checks)
 
-    rows = with_fields(texts, text_function(profile, "n_shingles long, set_id long, set_check long")("text"))
-    rows = materialize(rows.drop("text"))
-    firsts = rows.groupBy("set_id", "set_check").agg(F.min("doc_id").alias("first"))
+    described = text_function(profile, "n_shingles long, set_id long, set_check long")
+    return with_fields(texts, described("text")).drop("text")
+
+
+def _with_nodes(profiles: DataFrame) -> DataFrame:
+    """Give each row its ``node``: the smallest id with the same non-empty set."""
+    firsts = profiles.groupBy("set_id", "set_check").agg(F.min("doc_id").alias("first"))
     is_linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     node = F.when(is_linkable, F.col("first")).otherwise(F.col("doc_id"))
-    return join_summary(rows, firsts, ["set_id", "set_check"]).select(
+    return join_summary(profiles, firsts, ["set_id", "set_check"]).select(
         "doc_id", "n_shingles", "set_id", node.alias("node")
     )
 
 
-def _sociable_sets(texts: DataFrame, shingle_words: int, bands: SizeBands, size: int) -> DataFrame:
+def _sociable_sets(texts: DataFrame, shingle_words: int, bands: SizeBands, segments: int) -> DataFrame:
     """The ``set_id`` of every set that, in some band, shares enough segments with other sets to have a partner."""
     layout = {"key": np.uint64, "set_id": np.int64, "band": np.int8, "needed": np.int32, "shared": np.int32}
 
@@ -127,7 +126,7 @@ def _sociable_sets(texts: DataFrame, shingle_words: int, bands: SizeBands, size:
         combine=combine,
         reduce=reduce,
         layout=layout,
-        expected_entries=size // _USUAL_BYTES_PER_SEGMENT,
+        expected_entries=segments,
         schema="set_id long, band long, needed long, shared long",
     )
     totals = counts.groupBy("set_id", "band", "needed").agg(F.sum("shared").alias("shared"))
@@ -161,9 +160,9 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _components(sets: DataFrame, bands: SizeBands) -> DataFrame:
     """The (``node``, ``component``) of every set that has a link."""
-    members = materialize(_neighbourhoods(_sketches(sets, bands)))
-    links = _verified(_near_their_pivot(members, bands), sets, bands)
-    components = materialize(connected_components(links))
+    sketches = _sketches(sets, bands)
+    members = materialize(_neighbourhoods(sketches))
+    components = components_of(_verified(_near_their_pivot(members, sketches, bands), sets, bands))
     # One partner each joins up any group of copies that lacks its pivot, before all that is left is listed.
     for one_each in (True, False):
         candidates, found = materialize_and_measure(
@@ -173,7 +172,7 @@ def _components(sets: DataFrame, bands: SizeBands) -> DataFrame:
             break
         links, found = materialize_and_measure(_verified(candidates, sets, bands), pairs=F.count("*"))
         if found["pairs"]:
-            components = materialize(connected_components(links.union(components)))
+            components = components_of(links.union(components))
     return components
 
 
@@ -201,39 +200,34 @@ def _sketches(sets: DataFrame, bands: SizeBands) -> DataFrame:
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """Rows (``pivot``, ``band``, ``node``, ``size``, ``sketch``) in which any two linked sets share a pivot and band.
+    """Rows (``pivot``, ``band``, ``node``, ``size``, ``sketch``). Linked sets share a pivot, or one is the other's.
 
     Linked sets agree on ``needed`` segments, so with all keys in one order, each may pass over its last
-    ``needed - 1`` shared ones: the commonest. The pivot of a key is the smallest node that keeps it.
+    ``needed - 1`` shared ones: the commonest. The pivot of a key is the smallest node that has it.
     """
     owner = ["node", "set_id", "band"]
     segments = sketches.select(*owner, "needed", F.explode("keys").alias("key"))
-    shared = segments.groupBy("key").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy(*owner).orderBy(F.desc("count"), "key")
-    kept = materialize(
-        join_summary(segments, shared, ["key"])
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") >= F.col("needed"))
-        .select(*owner, "key")
+    keys = segments.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("pivot"))
+    met = (
+        join_summary(segments, keys.where(F.col("count") > 1), ["key"])
+        .withColumn("place", F.row_number().over(Window.partitionBy(*owner).orderBy(F.desc("count"), "key")))
+        .where((F.col("place") >= F.col("needed")) & (F.col("pivot") != F.col("node")))
+        .groupBy(*owner)
+        .agg(F.collect_set("pivot").alias("pivots"))
     )
-    pivots = kept.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    met = join_summary(kept, pivots.where(F.col("pivot") < F.col("last")), ["key"])
-    met = met.groupBy(*owner).agg(F.collect_set("pivot").alias("pivots"))
     return met.join(sketches, owner).select(F.explode("pivots").alias("pivot"), "band", "node", "size", "sketch")
 
 
-def _near_their_pivot(members: DataFrame, bands: SizeBands) -> DataFrame:
+def _near_their_pivot(members: DataFrame, sketches: DataFrame, bands: SizeBands) -> DataFrame:
     """The (``source``, ``target``) pairs of a member and its pivot that their sketches do not rule out."""
 
     def are_near(left: pa.Array, right: pa.Array, size_sums: pa.Array) -> pa.Array:
         distances = [np.bitwise_count(a ^ b).sum() for a, b in zip(_unpacked(left), _unpacked(right))]
         return pa.array(distances <= bands.allowed_difference(size_sums.to_numpy()))
 
-    is_pivot = F.col("node") == F.col("pivot")
-    pivots = members.where(is_pivot).select("pivot", "band", F.struct("size", "sketch").alias("own"))
+    pivots = sketches.select(F.col("node").alias("pivot"), "band", F.struct("size", "sketch").alias("own"))
     return (
-        members.where(~is_pivot)
-        .join(pivots, ["pivot", "band"])
+        members.join(pivots, ["pivot", "band"])
         .where(text_function(are_near, "boolean")("sketch", "own.sketch", F.col("size") + F.col("own.size")))
         .select(F.col("node").alias("source"), F.col("pivot").alias("target"))
         .distinct()
@@ -247,8 +241,7 @@ def _near_but_unconnected(members: DataFrame, components: DataFrame, bands: Size
     With ``one_each``, they keep just their smallest partner.
     """
     place = ["pivot", "band"]
-    members = members.where(F.col("node") != F.col("pivot")).withColumn("component", F.col("node"))
-    members = relabel(members, "component", components)
+    members = relabel(members.withColumn("component", F.col("node")), "component", components)
     shares = members.groupBy(*place, "component").agg(F.sum(F.octet_length("sketch") + 24).alias("bytes"))
     divided = shares.groupBy(*place).agg(F.sum("bytes").alias("all"), F.max(F.struct("bytes", "component")).alias("main"))
     is_outside = F.col("component") != F.col("main.component")

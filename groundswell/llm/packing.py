@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.llm.arrays import roots_of
 from groundswell.llm.tasks import broadcast, gathered, prefer_small_batches, text_batches, text_bytes, text_of
 from groundswell.llm.tokens import TOKEN_ID, Encoder
 
@@ -134,9 +135,7 @@ def differencing(sizes: np.ndarray, count: int) -> np.ndarray:
         sums, leaders = sums[order], np.concatenate([leaders, other_leaders[joined:]])[order]
         emptiest = sums[-1] if len(sums) == count else 0
         heapq.heapreplace(heap, (int(emptiest - sums[0]), age, sums, leaders))
-    while (leader_of[leader_of] != leader_of).any():
-        leader_of = leader_of[leader_of]
-    return np.unique(leader_of, return_inverse=True)[1]
+    return np.unique(roots_of(leader_of), return_inverse=True)[1]
 
 
 def _move_overflow(windows: list[list[Piece]], capacity: int) -> None:

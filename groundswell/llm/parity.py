@@ -57,6 +57,10 @@ class SizeBands:
         """A quarter more than the pigeonhole principle needs, so that each set can pass over its commonest ones."""
         return self.allowed_difference(2 << band) * 5 // 4 + 2
 
+    def expected_segments(self, sets: int, shingles: int) -> int:
+        """Roughly how many segments that many sets have in all their bands, given the sum of their sizes."""
+        return self.allowed_difference(shingles * 9 // 2) + 3 * sets
+
     def agreements_needed(self, size: int, band: int) -> int:
         """A set of this size agrees with each of its partners in the band on at least this many segments."""
         largest_partner = min(size * self.threshold.denominator // self.threshold.numerator, (1 << band) - 1)
