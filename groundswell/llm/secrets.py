@@ -105,7 +105,12 @@ class NoveltyMeter:
 
     def __init__(self, dictionary: bytes) -> None:
         primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(level=13, dict_data=primer, write_content_size=False)
+        # The higher levels weigh prices that they cannot know for so short an input, and pass over short words.
+        greedy = zstandard.ZstdCompressionParameters.from_level(
+            9, source_size=4 * _CONTEXT_CHARS, dict_size=len(dictionary), min_match=4, write_content_size=False
+        )
+        primer.precompute_compress(compression_params=greedy)
+        self._compressor = zstandard.ZstdCompressor(dict_data=primer, compression_params=greedy)
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """Added bytes per character. Copies nearby are left out, or a secret written twice would hide itself."""
