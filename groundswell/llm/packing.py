@@ -67,14 +67,14 @@ def pack_documents(
         next_id = key[0].as_py() * _SEQUENCE_IDS_PER_POOL
         # Only repeated rows or very long texts can overfill a pool, which is then packed in parts.
         for part in gathered(text_batches(batches), lambda batch: batch.nbytes, 16 * pool_tokens):
-            rows = pa.Table.from_batches(part).sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            sequences = fill_sequences(list(_pieces(rows, encoder.value, end_id, capacity)), capacity, max_padding)
+            sequences = fill_sequences(list(_pieces(part, encoder.value, end_id, capacity)), capacity, max_padding)
             yield _piece_rows(sequences, next_id)
             next_id += len(sequences)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_of(text))
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(pack_pool, _PIECES)
+    ordered = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
+    return ordered.groupBy("pool").applyInArrow(pack_pool, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -158,9 +158,9 @@ def _move(source: list[Piece], target: list[Piece], amount: int) -> None:
         amount -= len(piece.ids)
 
 
-def _pieces(rows: pa.Table, encoder: Encoder, end_id: int, capacity: int) -> Iterator[Piece]:
+def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int) -> Iterator[Piece]:
     ending = np.array([end_id], TOKEN_ID)
-    for batch in text_batches(rows.to_batches()):
+    for batch in batches:
         for doc_id, body in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             ids = np.concatenate([body, ending])
             for start in range(0, len(ids), capacity):
