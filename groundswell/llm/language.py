@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 # The matrix of languages by buckets is collected and broadcast, so a larger one is refused.
 MAX_MATRIX_CELLS = 1 << 24
 
+_UNKNOWN_LANGUAGE_PRIOR = 0.01
+
 _LETTERS = alphabet("".join(c for c in map(chr, range(128)) if not c.isalpha()))
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -66,7 +68,10 @@ class CharacterGrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_likelihoods`` has a row for each language, a column for each bucket, and a last column of zeros."""
+    """``log_likelihoods`` has a column for each bucket and a last one of zeros.
+
+    It has a row for each language, and a last one for text in none of them, where all buckets are alike.
+    """
 
     grams: CharacterGrams
     languages: tuple[str, ...]
@@ -76,15 +81,15 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         if not self.languages:
             return struct_array(lang_pred=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)))
-        evidence = np.zeros((len(self.languages), len(texts)))
+        evidence = np.zeros((len(self.log_priors), len(texts)))
         for buckets, bounds in self.grams.of(texts):
             evidence += [segment_sums(row.take(buckets), bounds) for row in self.log_likelihoods]
         # Every length of n-gram tells of the same characters again, so their evidence is averaged.
         joint = evidence / len(self.grams.lengths) + self.log_priors[:, None]
-        posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+        posterior = np.exp(joint[:-1].max(axis=0) - np.logaddexp.reduce(joint, axis=0))
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
         return struct_array(
-            lang_pred=pc.if_else(has_letter, pa.array(self.languages).take(joint.argmax(axis=0)), UNDETERMINED),
+            lang_pred=pc.if_else(has_letter, pa.array(self.languages).take(joint[:-1].argmax(axis=0)), UNDETERMINED),
             score=pc.if_else(has_letter, posterior, 0.0),
         )
 
@@ -121,19 +126,19 @@ def train_language_model(
 
     partial = labelled.mapInArrow(count_grams, "cell long, count long")
     cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.full((len(languages), width), smoothing, np.float64)
+    counts = np.full((len(languages) + 1, width), smoothing, np.float64)
     counts.flat[cells["cell"].to_numpy()] += cells["count"].to_numpy()
     log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    log_priors = np.log([sizes[name] / sum(sizes.values()) for name in languages])
+    log_priors = np.log([*(sizes[name] / sum(sizes.values()) for name in languages), _UNKNOWN_LANGUAGE_PRIOR])
     return LanguageModel(grams, languages, log_priors, np.pad(log_likelihoods, [(0, 0), (0, 1)]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no
-    language. A tie goes to the first language in sorted order. Each row is judged alone, without a
-    shuffle, and columns with those two names are replaced.
+    The score is near 0 for text that is unlike all learned languages. A text that is null or has no letter
+    gets ``und`` and 0, as does every text if the model knows no language. A tie goes to the first language
+    in sorted order. Each row is judged alone, without a shuffle, and columns with those two names are replaced.
     """
     prefer_small_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, model)
