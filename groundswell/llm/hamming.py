@@ -42,7 +42,7 @@ def nearest_codes(
     Returns ``query_id``, ``neighbour_id``, ``distance`` and ``rank`` from 1. Ties go to the smaller id, and a
     query that is among the rows finds itself. Rows with a null id or a null or empty code take no part.
     Rows that share an id count once, with their smallest code. Other columns are ignored, an empty side
-    gives no rows, and codes of different lengths are refused.
+    gives no rows, and codes shorter than the longest are padded with zeros.
 
     Each task indexes one shard of about ``shard_rows`` rows and searches it for one block of about
     ``block_queries`` queries. Both are dealt by id, so a common code weighs on no task more than another.
@@ -50,8 +50,7 @@ def nearest_codes(
     if k < 1:
         raise ValueError("k must be at least 1")
     (queries, asked), (rows, held) = _usable(queries), _usable(rows)
-    if len({side[bound] for side in (asked, held) for bound in ("shortest", "longest")} - {None}) > 1:
-        raise ValueError("all codes must have the same length")
+    width = max(asked["width"] or 0, held["width"] or 0)
     shards = held["count"] // shard_rows + 1
     # Large shards make the best indexes, so idle cores are given smaller blocks of queries instead.
     blocks = max(asked["count"] // block_queries + 1, rows.sparkSession.sparkContext.defaultParallelism // shards)
@@ -59,7 +58,8 @@ def nearest_codes(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = np.empty((3, 0), np.int64)
         if len(block) and len(shard):
-            asking, *found = MultiIndex(shard["id"].to_numpy(), _matrix(shard["code"]), k).search(_matrix(block["code"]))
+            index = MultiIndex(shard["id"].to_numpy(), _matrix(shard["code"], width), k)
+            asking, *found = index.search(_matrix(block["code"], width))
             found = [block["id"].to_numpy()[asking], *found]
         return pa.table(list(found), ["query_id", "neighbour_id", "distance"])
 
@@ -156,10 +156,9 @@ def _leading(owners: np.ndarray, keys: list[np.ndarray], count: int) -> np.ndarr
 
 
 def _usable(side: DataFrame) -> tuple[DataFrame, dict]:
-    length = F.octet_length("code")
     side = side.groupBy(F.col("id").cast("long").alias("id")).agg(F.min(F.nullif("code", F.lit(b""))).alias("code"))
-    return materialize_and_measure(side.dropna(), count=F.count("*"), shortest=F.min(length), longest=F.max(length))
+    return materialize_and_measure(side.dropna(), count=F.count("*"), width=F.max(F.octet_length("code")))
 
 
-def _matrix(codes: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
+def _matrix(codes: pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(code.ljust(width, b"\0") for code in codes.to_pylist()), np.uint8).reshape(-1, width)
