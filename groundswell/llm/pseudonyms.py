@@ -21,9 +21,13 @@ from groundswell.llm.tasks import prefer_small_batches, struct_array, text_funct
 
 _SHORTEST_KEY = 16
 
+# The characters of a name in an address, and the classes within which their lower-case forms are permuted.
+_NAME = "A-Za-z0-9À-ÖØ-öø-ÿ"
+_NAME_CLASSES = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", "ßÿ")
+
 # The formats that are recognized, in order of precedence.
 _FORMATS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "email": rf"[{_NAME}][{_NAME}._%+-]{{0,63}}@(?:[{_NAME}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
     "iban": r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?)",
     "ip_address": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
     "date": r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
@@ -94,7 +98,7 @@ class Pseudonyms:
     def email(self, value: str) -> str:
         name, _, top_level = value.rpartition(".")
         symbols = [symbol for symbol in name.lower() if symbol.isalnum()]
-        choices = [string.digits if symbol.isdigit() else string.ascii_lowercase for symbol in symbols]
+        choices = [options for symbol in symbols for options in _NAME_CLASSES if symbol in options]
         moved = iter(self._move("email", symbols, choices))
         lowered = [next(moved) if old.isalnum() else old for old in name]
         return "".join(new.upper() if old.isupper() else new for old, new in zip(name, lowered)) + f".{top_level}"
