@@ -4,15 +4,20 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 on all that the stage before it kept, and all but the last return the columns of ``documents``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.llm.decontamination import drop_contaminated
 from groundswell.llm.jaccard import drop_near_duplicates
 from groundswell.llm.language import keep_identified, train_language_model
+from groundswell.llm.packing import assemble_sequences
 from groundswell.llm.pseudonyms import pseudonymize
 from groundswell.llm.queries import pseudonym_key, read_table, standard_packing
 from groundswell.plans.reuse import materialize
+from groundswell.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token id that fills a sequence up")
+    args = parser.parse_args(arguments)
+    assemble_sequences(run(build_session("corpus pipeline"), args.data), args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
