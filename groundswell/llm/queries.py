@@ -44,8 +44,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, by a model that has not seen the labels of a held-out fifth of them."""
     docs, held_out = _texts(spark, data_dir), _in_fold(0, of=5)
     model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.3).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
