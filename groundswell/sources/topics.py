@@ -51,8 +51,10 @@ class FolderTopic:
         segment = f"segment-{load.writer}-{load.number:010d}" if load else f"segment-{attempt}"
         if not self._files.exists(segment):
             draft = f"_draft-{attempt}"
-            ranges = [files, self.arrived_at] if files else [self.arrived_at]
-            self._save(rows.select(*self.schema.names).repartitionByRange(*ranges), self._files.path(draft))
+            # The hash lets a crowded instant be split over several files.
+            rows, order = rows.select(*self.schema.names), [self.arrived_at, F.hash(*self.schema.names)]
+            ranged = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
+            self._save(ranged, self._files.path(draft))
             self._files.stamp_in_order(sorted(self._files.matching(f"{draft}/part-*")))
             self._files.publish(draft, segment)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.text import Lexicon
 from groundswell.operators.posts import enrich_posts
 from groundswell.operators.validation import OK, conform_posts
+from groundswell.plans.reuse import cached
 from groundswell.session import run_together
 from groundswell.settings import HOUR
 from groundswell.sources.feed import POST_COLLECTION, is_rejected_frame, parse_frames
@@ -38,12 +39,13 @@ def producer_service(
 
     def publish(parsed: DataFrame, load: Load) -> dict[str, int]:
         posts = enrich_posts(conform_posts(parsed.where(F.col("status") == OK), "raise"), lexicon)
-        statuses, *_ = run_together(
-            parsed.sparkSession,
-            lambda: dict(parsed.groupBy("status").count().collect()),
-            lambda: topic.publish(encode_posts(posts, "frame_seq", "relayed_at"), load),
-            lambda: quarantine.append(parsed.where(is_rejected_frame()), load),
-        )
+        with cached(encode_posts(posts, "frame_seq", "relayed_at")) as messages:
+            statuses, *_ = run_together(
+                parsed.sparkSession,
+                lambda: dict(parsed.groupBy("status").count().collect()),
+                lambda: topic.publish(messages, load),
+                lambda: quarantine.append(parsed.where(is_rejected_frame()), load),
+            )
         published = statuses.pop(OK, 0)
         return {"posts_processed": published} | {f"frames_{status}": count for status, count in statuses.items()}
 
