@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.llm.arrays import is_run_start
@@ -18,8 +18,11 @@ from groundswell.plans.joins import join_summary
 from groundswell.plans.reuse import materialize, materialize_and_measure
 from groundswell.session import run_together
 
-# Sketches are compared in blocks of about this many bytes.
-_BLOCK_BYTES = 1 << 16
+# What tells the rows of sketches apart. Rows of the input that share an id may have different sets.
+_OWNER = ["node", "set_id", "band"]
+# Sets are compared in blocks of about this many bytes, counting some for the work that any member costs.
+_BLOCK_BYTES = 1 << 20
+_MEMBER_OVERHEAD = 1 << 13
 # Marks an entry that its set has counted already, and that stays only for other sets to meet.
 _COUNTED = -1
 
@@ -57,8 +60,10 @@ def near_duplicate_groups(
         lambda: materialize(_sociable_sets(texts, shingle_words, bands, bands.expected_segments(**size))),
     )
     nodes = folded.where(F.col("doc_id") == F.col("node")).join(sociable, "set_id", "semi").select("doc_id")
-    sets = materialize(_sets(texts.join(materialize(nodes), "doc_id", "semi"), shingle_words))
-    components = _components(sets, bands)
+    sketches = materialize(_sketches(texts.join(materialize(nodes), "doc_id", "semi"), shingle_words, bands))
+    members = materialize(_neighbourhoods(sketches))
+    components = components_of(_links_to_pivots(members, sketches, bands))
+    components = components_of(_links_between_components(members, components, sketches, bands).union(components))
     return relabel(folded, "node", components).select("doc_id", "n_shingles", F.col("node").alias("component_id"))
 
 
@@ -152,31 +157,9 @@ def _count_per_set(entries: Entries, shared: np.ndarray) -> Entries:
     return {name: entries[name][firsts[sums > 0]] for name in ("set_id", "band", "needed")} | {"shared": sums[sums > 0]}
 
 
-def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct (``node``, ``shingles``) rows."""
-    pack = text_function(lambda batch: pa.array(s.tobytes() for s in shingle_sets(batch, shingle_words)), "binary")
-    return texts.select(F.col("doc_id").alias("node"), pack("text").alias("shingles")).distinct()
-
+def _sketches(texts: DataFrame, shingle_words: int, bands: SizeBands) -> DataFrame:
+    """Each distinct set of each id, once for every band that it is in, with its sketch and segment keys there."""
 
-def _components(sets: DataFrame, bands: SizeBands) -> DataFrame:
-    """The (``node``, ``component``) of every set that has a link."""
-    sketches = _sketches(sets, bands)
-    members = materialize(_neighbourhoods(sketches))
-    components = components_of(_verified(_near_their_pivot(members, sketches, bands), sets, bands))
-    # One partner each joins up any group of copies that lacks its pivot, before all that is left is listed.
-    for one_each in (True, False):
-        candidates, found = materialize_and_measure(
-            _near_but_unconnected(members, components, bands, one_each), pairs=F.count("*")
-        )
-        if not found["pairs"]:
-            break
-        links, found = materialize_and_measure(_verified(candidates, sets, bands), pairs=F.count("*"))
-        if found["pairs"]:
-            components = components_of(links.union(components))
-    return components
-
-
-def _sketches(sets: DataFrame, bands: SizeBands) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "shingles"):
             yield pa.RecordBatch.from_pylist(
@@ -187,119 +170,108 @@ def _sketches(sets: DataFrame, bands: SizeBands) -> DataFrame:
                         "band": band,
                         "size": len(shingles),
                         "needed": bands.agreements_needed(len(shingles), band),
-                        "sketch": bands.sketch(shingles, band).tobytes(),
                         "keys": bands.segment_keys(shingles, band).view(np.int64),
+                        "sketch": bands.sketch(shingles, band).tobytes(),
+                        "shingles": shingles.tobytes(),
                     }
-                    for node, shingles in zip(batch["node"].to_pylist(), _unpacked(batch["shingles"]))
+                    for node, shingles in zip(batch["doc_id"].to_pylist(), _unpacked(batch["shingles"]))
                     for band in bands.of(len(shingles))
                 ]
             )
 
-    schema = "node long, set_id long, band long, size long, needed long, sketch binary, keys array<long>"
-    return materialize(sets.mapInArrow(sketch, schema))
+    pack = text_function(lambda batch: pa.array(s.tobytes() for s in shingle_sets(batch, shingle_words)), "binary")
+    numbers = "node long, set_id long, band long, size long, needed long, keys array<long>"
+    sets = texts.select("doc_id", pack("text").alias("shingles")).distinct()
+    return sets.mapInArrow(sketch, f"{numbers}, sketch binary, shingles binary")
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """Rows (``pivot``, ``band``, ``node``, ``size``, ``sketch``). Linked sets share a pivot, or one is the other's.
+    """Each sketch with each ``pivot`` that it meets. Linked sets share a pivot, or one is the other's.
 
     Linked sets agree on ``needed`` segments, so with all keys in one order, each may pass over its last
     ``needed - 1`` shared ones: the commonest. The pivot of a key is the smallest node that has it.
     """
-    owner = ["node", "set_id", "band"]
-    segments = sketches.select(*owner, "needed", F.explode("keys").alias("key"))
+    segments = sketches.select(*_OWNER, "needed", F.explode("keys").alias("key"))
     keys = segments.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("pivot"))
     met = (
         join_summary(segments, keys.where(F.col("count") > 1), ["key"])
-        .withColumn("place", F.row_number().over(Window.partitionBy(*owner).orderBy(F.desc("count"), "key")))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*_OWNER).orderBy(F.desc("count"), "key")))
         .where((F.col("place") >= F.col("needed")) & (F.col("pivot") != F.col("node")))
-        .groupBy(*owner)
+        .groupBy(*_OWNER)
         .agg(F.collect_set("pivot").alias("pivots"))
     )
-    return met.join(sketches, owner).select(F.explode("pivots").alias("pivot"), "band", "node", "size", "sketch")
+    return met.join(sketches, _OWNER).select(F.explode("pivots").alias("pivot"), *_OWNER, "size", "sketch")
 
 
-def _near_their_pivot(members: DataFrame, sketches: DataFrame, bands: SizeBands) -> DataFrame:
-    """The (``source``, ``target``) pairs of a member and its pivot that their sketches do not rule out."""
+def _links_to_pivots(members: DataFrame, sketches: DataFrame, bands: SizeBands) -> DataFrame:
+    """The (``source``, ``target``) links of members to their pivots. Whole sets meet only if their sketches allow."""
 
     def are_near(left: pa.Array, right: pa.Array, size_sums: pa.Array) -> pa.Array:
         distances = [np.bitwise_count(a ^ b).sum() for a, b in zip(_unpacked(left), _unpacked(right))]
         return pa.array(distances <= bands.allowed_difference(size_sums.to_numpy()))
 
-    pivots = sketches.select(F.col("node").alias("pivot"), "band", F.struct("size", "sketch").alias("own"))
+    def are_linked(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(map(bands.are_linked, _unpacked(left), _unpacked(right)))
+
+    pivots = sketches.toDF(*(f"pivot_{name}" for name in sketches.columns))
+    pivots = pivots.withColumnsRenamed({"pivot_node": "pivot", "pivot_band": "band"})
     return (
-        members.join(pivots, ["pivot", "band"])
-        .where(text_function(are_near, "boolean")("sketch", "own.sketch", F.col("size") + F.col("own.size")))
+        members.join(pivots.select("pivot", "band", "pivot_size", "pivot_sketch"), ["pivot", "band"])
+        .where(text_function(are_near, "boolean")("sketch", "pivot_sketch", F.col("size") + F.col("pivot_size")))
+        .join(sketches.select(*_OWNER, "shingles"), _OWNER)
+        .join(pivots.select("pivot", "band", "pivot_shingles"), ["pivot", "band"])
+        .where(text_function(are_linked, "boolean")("shingles", "pivot_shingles"))
         .select(F.col("node").alias("source"), F.col("pivot").alias("target"))
-        .distinct()
     )
 
 
-def _near_but_unconnected(members: DataFrame, components: DataFrame, bands: SizeBands, one_each: bool) -> DataFrame:
-    """The pairs of a neighbourhood that lie in different components, and that their sketches do not rule out.
+def _links_between_components(
+    members: DataFrame, components: DataFrame, sketches: DataFrame, bands: SizeBands
+) -> DataFrame:
+    """Enough links to connect whatever members of a neighbourhood are linked but in different ``components``.
 
     Only members outside a neighbourhood's largest component look for partners, a block against a block.
-    With ``one_each``, they keep just their smallest partner.
     """
-    place = ["pivot", "band"]
-    members = relabel(members.withColumn("component", F.col("node")), "component", components)
-    shares = members.groupBy(*place, "component").agg(F.sum(F.octet_length("sketch") + 24).alias("bytes"))
-    divided = shares.groupBy(*place).agg(F.sum("bytes").alias("all"), F.max(F.struct("bytes", "component")).alias("main"))
+    place, block = ["pivot", "band"], ["pivot", "band", "outside", "block"]
+    weight = (8 * F.col("size") + _MEMBER_OVERHEAD).alias("bytes")
+    members = members.select("pivot", *_OWNER, weight, F.col("node").alias("component"))
+    members = materialize(relabel(members, "component", components))
+    shares = members.groupBy(*place, "component").agg(F.sum("bytes").alias("bytes"))
+    sizes = shares.groupBy(*place).agg(F.sum("bytes").alias("all"), F.max(F.struct("bytes", "component")).alias("main"))
     is_outside = F.col("component") != F.col("main.component")
     side_bytes = F.when(is_outside, F.col("all") - F.col("main.bytes")).otherwise(F.col("main.bytes"))
     blocks = materialize(
-        join_summary(members, divided.where(F.col("all") > F.col("main.bytes")), place)
-        .groupBy(*place, is_outside.alias("outside"), _block(side_bytes).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("node", "component", "size", "sketch"))).alias("members"))
+        members.join(materialize(sizes.where(F.col("all") > F.col("main.bytes"))), place)
+        .withColumns({"outside": is_outside, "block": F.pmod(F.xxhash64(*_OWNER), F.ceil(side_bytes / _BLOCK_BYTES))})
+        .join(sketches, _OWNER)
+        .groupBy(*block)
+        .agg(F.collect_list(F.struct("component", "sketch", "shingles")).alias("members"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for seekers, others in zip(*batch.columns):
-                yield _near_pairs(seekers.values, others.values, bands, one_each)
-
-    seekers = blocks.where("outside").select(*place, F.col("members").alias("seekers"))
-    meetings = seekers.join(blocks, place).select("seekers", "members").hint("rebalance")
-    pairs = meetings.mapInArrow(compare, "source long, target long")
-    if one_each:
-        pairs = pairs.groupBy("source").agg(F.min("target").alias("target"))
-    ends = ("source", "target")
-    return pairs.select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target")).distinct()
-
-
-def _block(side_bytes: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), F.ceil(side_bytes / _BLOCK_BYTES))
-
-
-def _near_pairs(seekers: pa.StructArray, others: pa.StructArray, bands: SizeBands, one_each: bool) -> pa.RecordBatch:
-    nodes, components, sizes, sketches = _block_columns(others)
-    pairs = []
-    for node, component, size, sketch in zip(*_block_columns(seekers)):
-        distances = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
-        near = nodes[(distances <= bands.allowed_difference(sizes + size)) & (components != component)]
-        near = near[:1] if one_each else near
-        pairs.append([np.full_like(near, node), near])
-    return pa.record_batch(list(np.hstack(pairs)), ["source", "target"])
-
-
-def _block_columns(block: pa.StructArray) -> list[np.ndarray]:
-    *numbers, sketches = block.flatten()
-    return [*(column.to_numpy() for column in numbers), np.array(_unpacked(sketches))]
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, bands: SizeBands) -> DataFrame:
-    """The candidate pairs whose whole sets are similar enough."""
-
-    def is_linked(a: np.ndarray, b: np.ndarray) -> bool:
-        shared = np.count_nonzero(b.take(np.searchsorted(b, a), mode="clip") == a)
-        return len(a) + len(b) - 2 * shared <= bands.allowed_difference(len(a) + len(b))
-
-    are_linked = text_function(lambda a, b: pa.array(map(is_linked, _unpacked(a), _unpacked(b))), "boolean")
-    return (
-        candidates.join(sets.toDF("source", "left"), "source")
-        .join(sets.toDF("target", "right"), "target")
-        .where(are_linked("left", "right"))
-        .select("source", "target")
-    )
+            links = [link for one, other in zip(*batch.columns) for link in _joining_links(one, other, bands)]
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
+
+    seekers = blocks.where("outside").select(*place, F.struct("block", "members").alias("seeking"))
+    meetings = seekers.join(blocks, place).where(~F.col("outside") | (F.col("block") <= F.col("seeking.block")))
+    meetings = meetings.select(F.col("seeking.members").alias("seekers"), "members").hint("rebalance")
+    return meetings.mapInArrow(compare, "source long, target long")
+
+
+def _joining_links(seekers: pa.ListScalar, others: pa.ListScalar, bands: SizeBands) -> Iterator[tuple[int, int]]:
+    """Links between the components of two blocks, each of which joins two that were apart until then."""
+    components, sketches, sets = pa.concat_arrays([seekers.values, others.values]).flatten()
+    components, sketches, sets = components.to_numpy().copy(), np.array(_unpacked(sketches)), _unpacked(sets)
+    sizes, first = np.array(list(map(len, sets))), len(seekers)
+    for seeker in range(first):
+        distances = np.bitwise_count(sketches[first:] ^ sketches[seeker]).sum(axis=1, dtype=np.int64)
+        is_near = distances <= bands.allowed_difference(sizes[first:] + sizes[seeker])
+        for other in first + np.flatnonzero(is_near & (components[first:] != components[seeker])):
+            own, theirs = components[seeker], components[other]
+            if own != theirs and bands.are_linked(sets[seeker], sets[other]):
+                components[components == theirs] = own
+                yield own, theirs
 
 
 def _unpacked(packed: pa.Array) -> list[np.ndarray]:

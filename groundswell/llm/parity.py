@@ -53,6 +53,11 @@ class SizeBands:
         shared, whole = self.threshold.as_integer_ratio()
         return size_sum * (whole - shared) // (whole + shared)
 
+    def are_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two sorted sets, neither of them empty, are similar enough."""
+        shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
+        return len(one) + len(other) - 2 * shared <= self.allowed_difference(len(one) + len(other))
+
     def segments(self, band: int) -> int:
         """A quarter more than the pigeonhole principle needs, so that each set can pass over its commonest ones."""
         return self.allowed_difference(2 << band) * 5 // 4 + 2
