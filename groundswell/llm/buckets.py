@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groundswell.llm.arrays import is_run_start
 from groundswell.llm.tasks import gathered, text_batches
@@ -17,6 +18,7 @@ from groundswell.llm.tasks import gathered, text_batches
 Entries = dict[str, np.ndarray]
 
 _ENTRIES_AT_ONCE = 1 << 19
+_MOST_TASKS = 1 << 18
 
 
 def reduce_by_fingerprint(
@@ -46,7 +48,10 @@ def reduce_by_fingerprint(
         return reduce({name: np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in layout.items()})
 
     packed = texts.mapInArrow(scatter, ", ".join(["bucket long", *(f"{name} binary" for name in layout)]))
-    return packed.groupBy("bucket").applyInArrow(gather, schema)
+    # Hashing so few keys would load tasks unevenly, and the session's number of tasks knows nothing of this size.
+    tasks = min(buckets, _MOST_TASKS)
+    dealt = packed.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "bucket").applyInArrow(gather, schema)
 
 
 def _pack(entries: Entries, layout: Mapping[str, type], buckets: int) -> pa.RecordBatch:
