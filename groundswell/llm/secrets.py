@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from groundswell.llm.tasks import broadcast, gathered, prefer_small_batches, text_batches, text_function, text_of
 from groundswell.llm.words import Words, alphabet
+from groundswell.plans.reuse import materialize
 
 PATTERN_KINDS = ("assign", "access", "hex")
 NOVEL = "novel"
@@ -68,7 +69,9 @@ def identifier_dictionary(docs: DataFrame, size: int = 4096, text: str = "text")
     counts = docs.select(text_of(text)).mapInArrow(count_words, "word string, uses long")
     totals = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
     is_plain = F.col("word").rlike("^([A-Z]?[a-z]{3,})+$|^[A-Z]+$")
-    learned = [row.word for row in totals.where(is_plain).orderBy(F.desc("uses"), "word").take(size)]
+    # Taking the top directly would bring every partition's own top to this process.
+    commonest = materialize(totals.where(is_plain).orderBy(F.desc("uses"), "word").limit(size))
+    learned = [row.word for row in sorted(commonest.collect(), key=lambda row: (-row.uses, row.word))]
     spellings = ["_".join(COMMON_IDENTIFIERS).upper(), "".join(map(str.title, COMMON_IDENTIFIERS))]
     # The end of a dictionary is the cheapest part to point into.
     return "_".join([*reversed(learned), *spellings, *COMMON_IDENTIFIERS, ""]).encode()
