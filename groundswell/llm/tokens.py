@@ -12,6 +12,7 @@ from groundswell.llm.words import BETWEEN_SPACES, Words
 TOKEN_ID = np.dtype("<u4")
 
 _CACHED_IDS = 1 << 23
+_WORDS_PER_LINE = 64
 _TRAILING_MARKS = ".,;:!?"
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
@@ -27,7 +28,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._stands_alone = np.zeros(256, bool)
         for mark in _TRAILING_MARKS:
             attached, apart = self._encode([f"word{mark}", f"word {mark}"])
@@ -35,7 +39,7 @@ class Encoder:
         self._forget()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        if not self._by_word:
+        if not self._ends_word.any():
             return [np.array(ids, TOKEN_ID) for ids in self._encode(texts.to_pylist())]
         words = self._without_trailing_marks(Words.split(texts, BETWEEN_SPACES))
         starts, counts = self._look_up(words)
@@ -56,7 +60,7 @@ class Encoder:
         _, firsts, which = np.unique(keys[missed], return_index=True, return_inverse=True)
         new = missed[firsts]
         spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
-        places[missed] = self._store(self._encode([words.data[start:end].decode() for start, end in spans]))[which]
+        places[missed] = self._learn([words.data[start:end].decode() for start, end in spans])[which]
         new = new[np.unique(slots[new], return_index=True)[1]]
         self._keys[slots[new]], self._places[slots[new]] = keys[new], places[new]
         return places[:, 0], places[:, 1]
@@ -69,12 +73,29 @@ class Encoder:
         slots[taken] = (keys[taken] >> 32) % len(self._keys)
         return slots
 
-    def _store(self, encoded: list[list[int]]) -> np.ndarray:
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        start, self._used = self._used, self._used + counts.sum()
+    def _learn(self, spellings: list[str]) -> np.ndarray:
+        """Encode and store new words. Each text has a fixed cost, so words of letters are encoded a line at a time.
+
+        Their ids are told apart again by the marks of word ends, provided that there is one for each word.
+        """
+        places = np.empty((len(spellings), 2), np.int32)
+        is_plain = np.fromiter(map(str.isalpha, spellings), bool, len(spellings))
+        plain = list(itertools.compress(spellings, is_plain))
+        lines = [" ".join(plain[start : start + _WORDS_PER_LINE]) for start in range(0, len(plain), _WORDS_PER_LINE)]
+        ids, _ = _flattened(self._encode(lines))
+        lasts = np.flatnonzero(self._ends_word[ids])
+        if len(lasts) == len(plain):
+            places[is_plain] = self._store(ids, np.diff(lasts, prepend=-1))
+        else:
+            is_plain[:] = False
+        places[~is_plain] = self._store(*_flattened(self._encode(list(itertools.compress(spellings, ~is_plain)))))
+        return places
+
+    def _store(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
-            self._ids = np.pad(self._ids, (0, self._used // 4 + counts.sum()))
-        self._ids[start : self._used] = np.fromiter(itertools.chain.from_iterable(encoded), TOKEN_ID)
+            self._ids = np.pad(self._ids, (0, self._used // 4 + len(ids)))
+        self._ids[start : self._used] = ids
         return np.column_stack([start + np.cumsum(counts) - counts, counts])
 
     def _forget(self) -> None:
@@ -90,3 +111,7 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _flattened(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(itertools.chain.from_iterable(encoded), TOKEN_ID), np.fromiter(map(len, encoded), np.int64)
