@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.arrays import is_run_start
-from groundswell.llm.tasks import gathered, text_batches
+from groundswell.llm.tasks import gathered, release_memory, text_batches
 
 # Columns of equal length. ``key`` holds well-mixed unsigned 64-bit fingerprints.
 Entries = dict[str, np.ndarray]
@@ -39,6 +39,7 @@ def reduce_by_fingerprint(
     buckets = max(-(-expected_entries // _ENTRIES_AT_ONCE), 8 * texts.sparkSession.sparkContext.defaultParallelism)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for parts in gathered(map(extract, text_batches(batches)), lambda part: len(part["key"]), _ENTRIES_AT_ONCE):
             entries = {name: np.concatenate([part[name] for part in parts]) for name in layout}
             if len(entries["key"]):

@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.arrays import roots_of
-from groundswell.llm.tasks import broadcast, gathered, prefer_small_batches, text_batches, text_bytes, text_of
+from groundswell.llm.tasks import (
+    broadcast,
+    gathered,
+    prefer_small_batches,
+    release_memory,
+    text_batches,
+    text_bytes,
+    text_of,
+)
 from groundswell.llm.tokens import TOKEN_ID, Encoder
 
 _POOL_SEQUENCES = 256
@@ -64,6 +72,7 @@ def pack_documents(
     pools = text_bytes(docs, text) // (pool_tokens * _USUAL_BYTES_PER_TOKEN) + 1
 
     def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         next_id = key[0].as_py() * _SEQUENCE_IDS_PER_POOL
         # Only repeated rows or very long texts can overfill a pool, which is then packed in parts.
         for part in gathered(text_batches(batches), lambda batch: batch.nbytes, 16 * pool_tokens):

@@ -1,6 +1,8 @@
 """Run array code over texts inside Spark tasks, a bounded number of bytes at a time."""
 
+import ctypes
 import pickle
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, TypeVar
@@ -30,6 +32,16 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def release_memory() -> None:
+    """Hand what earlier tasks have freed back to the system.
+
+    Workers are reused and their allocators keep freed pages, so the peaks of different jobs would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_of(column: str) -> Column:
     """The column as tasks want it: valid UTF-8, and empty in place of null."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias("text")

@@ -1,6 +1,7 @@
 """Turn texts into token ids with a ``tokenizers`` vocabulary, encoding each distinct word only once."""
 
 import itertools
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ class Encoder:
         if self._used > _CACHED_IDS:
             self._forget()
         if not len(self._keys):
-            self._keys = np.zeros(_CACHED_IDS // 2, np.uint64)
+            self._keys = np.zeros(_CACHED_IDS // 4, np.uint64)
             self._places = np.zeros((len(self._keys), 2), np.int32)
         keys = words.hashes()
         slots = self._slots(keys)
@@ -110,6 +111,8 @@ class Encoder:
         return Words(words.data, starts, ends, words.bounds + np.searchsorted(marked, words.bounds))
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
+        # A task has one core. Left alone, the library starts a thread with its own heap for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
