@@ -19,6 +19,8 @@ Entries = dict[str, np.ndarray]
 
 _ENTRIES_AT_ONCE = 1 << 19
 _MOST_TASKS = 1 << 18
+# So much of a key tells it from the others of its bucket, but for two in a billion, however many buckets there are.
+_KEY_BYTES = 6
 
 
 def reduce_by_fingerprint(
@@ -34,7 +36,8 @@ def reduce_by_fingerprint(
     """The rows that ``reduce`` makes of each bucket; all entries with one key are in one bucket.
 
     ``extract`` gives the entries of a batch of ``texts``, with the types of ``layout``. ``combine`` runs
-    before the shuffle and must thin out repeated keys, so that a hot one cannot fill its bucket.
+    before the shuffle and must thin out repeated keys, so that a hot one cannot fill its bucket. ``reduce``
+    sees only the high bytes of the keys.
     """
     buckets = max(-(-expected_entries // _ENTRIES_AT_ONCE), 8 * texts.sparkSession.sparkContext.defaultParallelism)
 
@@ -46,7 +49,9 @@ def reduce_by_fingerprint(
                 yield _pack(combine(entries), layout, buckets)
 
     def gather(rows: pa.Table) -> pa.Table:
-        return reduce({name: np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in layout.items()})
+        data = {name: np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8) for name in layout}
+        data["key"] = np.pad(data["key"].reshape(-1, _KEY_BYTES), [(0, 0), (8 - _KEY_BYTES, 0)]).ravel()
+        return reduce({name: data[name].view(kind) for name, kind in layout.items()})
 
     packed = texts.mapInArrow(scatter, ", ".join(["bucket long", *(f"{name} binary" for name in layout)]))
     # Hashing so few keys would load tasks unevenly, and the session's number of tasks knows nothing of this size.
@@ -61,6 +66,9 @@ def _pack(entries: Entries, layout: Mapping[str, type], buckets: int) -> pa.Reco
     firsts = np.flatnonzero(is_run_start(bucket[order]))
     columns = {"bucket": bucket[order[firsts]].astype(np.int64)}
     for name, kind in layout.items():
-        parts = np.split(entries[name].astype(kind, copy=False)[order], firsts[1:])
+        values = entries[name].astype(kind, copy=False)[order]
+        if name == "key":
+            values = values.view(np.uint8).reshape(-1, 8)[:, -_KEY_BYTES:].copy()
+        parts = np.split(values, firsts[1:])
         columns[name] = pa.array([part.tobytes() for part in parts], pa.binary())
     return pa.record_batch(columns)
