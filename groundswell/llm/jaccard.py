@@ -12,7 +12,15 @@ from groundswell.llm.arrays import is_run_start
 from groundswell.llm.buckets import Entries, reduce_by_fingerprint
 from groundswell.llm.components import components_of
 from groundswell.llm.parity import SizeBands, set_digest, shingle_sets
-from groundswell.llm.tasks import prefer_small_batches, struct_array, text_batches, text_function, text_of, with_fields
+from groundswell.llm.tasks import (
+    prefer_small_batches,
+    prompt_shuffle_cleanup,
+    struct_array,
+    text_batches,
+    text_function,
+    text_of,
+    with_fields,
+)
 from groundswell.plans.graphs import relabel
 from groundswell.plans.joins import join_summary
 from groundswell.plans.reuse import materialize, materialize_and_measure
@@ -51,11 +59,25 @@ def near_duplicate_groups(
     prefer_small_batches(docs.sparkSession)
     bands = SizeBands(Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select(F.col("doc_id").cast("long"), text_of(text))
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        return _groups(texts, shingle_words, bands)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, text: str = "text"
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose id is the smallest of its ``near_duplicate_groups`` group, or null."""
+    groups = near_duplicate_groups(docs, shingle_words, threshold, text)
+    copies = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
+
+
+def _groups(texts: DataFrame, shingle_words: int, bands: SizeBands) -> DataFrame:
     profiles, size = materialize_and_measure(
         _profiles(texts, shingle_words), sets=F.count("*"), shingles=F.coalesce(F.sum("n_shingles"), F.lit(0))
     )
     folded, sociable = run_together(
-        docs.sparkSession,
+        texts.sparkSession,
         lambda: materialize(_with_nodes(profiles)),
         lambda: materialize(_sociable_sets(texts, shingle_words, bands, bands.expected_segments(**size))),
     )
@@ -67,15 +89,6 @@ def near_duplicate_groups(
     return relabel(folded, "node", components).select("doc_id", "n_shingles", F.col("node").alias("component_id"))
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, text: str = "text"
-) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose id is the smallest of its ``near_duplicate_groups`` group, or null."""
-    groups = near_duplicate_groups(docs, shingle_words, threshold, text)
-    copies = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
-
-
 def _profiles(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each row's ``n_shingles``, and the two halves of its set's digest."""
 

@@ -1,6 +1,6 @@
 """Remove the passages that a document repeats from earlier ones, by streaming it through suffix automata.
 
-The reference is the corpus itself, and streaming all of it through automata of all of it would be
+A corpus is matched against itself, and streaming all of it through automata of all of it would be
 quadratic. So it is cut into tiles, and fingerprints first tell each document which earlier tiles can matter
 to it. They carry no positions: what is removed follows from the automata's matching statistics alone.
 """
@@ -18,6 +18,7 @@ from groundswell.llm.buckets import Entries, reduce_by_fingerprint
 from groundswell.llm.tasks import (
     broadcast,
     prefer_small_batches,
+    prompt_shuffle_cleanup,
     struct_array,
     text_batches,
     text_bytes,
@@ -54,8 +55,9 @@ def remove_repeated_passages(
         raise ValueError("a run has at least one word")
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_of(text))
-    routes = materialize(_routes(texts.dropna(), min_words, text_bytes(docs, text)))
-    tiles = materialize(_wanted_tiles(texts, routes, min_words))
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        routes = materialize(_routes(texts.dropna(), min_words, text_bytes(docs, text)))
+        tiles = materialize(_wanted_tiles(texts, routes, min_words))
 
     tile_key = ["source", "tile"]
     small = tiles.where(F.octet_length("passage") <= _LARGEST_BROADCAST_TILE)

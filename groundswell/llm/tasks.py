@@ -5,6 +5,7 @@ import pickle
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import Any, TypeVar
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell.session import unchosen
+from groundswell.session import session_settings, unchosen
 
 T = TypeVar("T")
 
@@ -32,6 +33,11 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, Spark frees a step's shuffle files when the step ends, not at some garbage collection."""
+    return session_settings(spark, unchosen(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}))
+
+
 def release_memory() -> None:
     """Hand what earlier tasks have freed back to the system.
 
