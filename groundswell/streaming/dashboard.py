@@ -40,6 +40,7 @@ def dashboard_service(
 
     A refresh is due once a sample more than ``disorder`` after it has come, and is then final. A sample that
     has missed its refresh still counts in later ones, and is listed among the service's stragglers.
+    ``refresh`` and ``disorder`` must stay the same for one ``checkpoint``.
     """
     if refresh <= timedelta(0):
         raise ValueError("the time between refreshes must be positive")
