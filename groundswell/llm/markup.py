@@ -15,15 +15,18 @@ _PROSE = frozenset(
 )
 _BLOCKS = _UNSEEN | _FURNITURE | _PROSE | frozenset("div section article main center fieldset".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_WHOLE_PAGE = frozenset("html head body".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"tr", "td", "th"}} | dict.fromkeys(_HEADINGS, _HEADINGS)
 
-# Words in a class, id or role that mark page furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related share sidebar social sponsor sponsored subscribe widget".split()
+# Words in a class, id, role or custom tag that mark adverts, and page furniture of any kind.
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer "
+    "gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup related replies respond "
+    "share sidebar signup social subscribe toolbar widget".split()
 )
 # A name that begins with one of these describes the element's state or subject, as in "has-sidebar".
 _QUALIFIERS = frozenset("has with without no is tag category".split())
@@ -34,6 +37,9 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])", re.IGNORECASE) for tag in _RAW_TEXT}
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|(?<!-)visibility\s*+:\s*+hidden", re.IGNORECASE)
+# Eight digits are past the last code point already, and Python refuses to convert some thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -58,11 +64,21 @@ class _Element:
     seen: Counter | None = None
 
 
+@dataclass(slots=True)
+class _Skipped:
+    """An inline element whose text is left out. It ends at the latest with the block at ``depth`` around it."""
+
+    tag: str
+    depth: int
+    unclosed: int = 1
+
+
 class Page:
     """``branches``, each after its parent, and the ``blocks`` of text in page order as (branch, text).
 
-    Inline elements do not divide a block. Within an article, plain paragraphs, headings, lists and tables
-    belong to the branch around them, so that they stand or fall together.
+    Inline elements do not divide a block, and add no text to it if they are hidden or adverts. Within an
+    article, plain paragraphs, headings, lists and tables belong to the branch around them, so that they
+    stand or fall together.
     """
 
     def __init__(self, markup: str) -> None:
@@ -73,6 +89,7 @@ class Page:
         self._open_tags = Counter()
         self._pending: list[str] = []
         self._in_link = False
+        self._skipped: _Skipped | None = None
         self._cleared = {-1}
 
         position = 0
@@ -82,25 +99,38 @@ class Page:
             position = token.end()
             closing, tag, attributes = token.groups("")
             tag = tag.lower()
-            if tag in _BLOCKS:
+            if tag in _BLOCKS or _is_custom_furniture(tag):
                 self._close(tag) if closing else self._start(tag, attributes)
-            elif tag == "a":
-                self._in_link = not closing and "href" in attributes.lower()
             elif tag in ("br", "hr"):
                 self._text(" ")
             elif tag in _RAW_TEXT and not closing and not attributes.endswith("/"):
                 end = _RAW_TEXT_ENDS[tag].search(markup, position)
                 position = end.start() if end else len(markup)
+            elif tag not in _VOID and tag not in _WHOLE_PAGE:
+                self._inline(tag, attributes, bool(closing))
         self._text(markup[position:])
         self._end_block()
 
     def _text(self, raw: str) -> None:
         element = self._open[-1]
-        if not element.is_unseen:
-            self._pending.append(html.unescape(raw))
+        if not element.is_unseen and not self._skipped:
+            self._pending.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
             if self._in_link:
                 self.branches[element.branch].link_chars += len(self._pending[-1].strip())
 
+    def _inline(self, tag: str, source: str, is_closing: bool) -> None:
+        if tag == "a":
+            self._in_link = not is_closing and "href" in source.lower()
+        if self._skipped:
+            if tag == self._skipped.tag:
+                self._skipped.unclosed += -1 if is_closing else 1
+                if not self._skipped.unclosed:
+                    self._skipped = None
+        elif source and not is_closing and not source.endswith("/"):
+            attributes = _attributes(source)
+            if _is_hidden(attributes) or not _ADVERT_WORDS.isdisjoint(_names(attributes)):
+                self._skipped = _Skipped(tag, len(self._open))
+
     def _end_block(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
@@ -117,19 +147,20 @@ class Page:
                 self._open_tags[ended] -= 1
             self._open_tags[tag] -= 1
             self._in_link = False
+            if self._skipped and len(self._open) < self._skipped.depth:
+                self._skipped = None
         elif tag == "p":
             self._end_block()
 
     def _start(self, tag: str, source: str) -> None:
-        if tag == "svg" and source.endswith("/"):
+        if (tag == "svg" or "-" in tag) and source.endswith("/"):
             return
         self._end_block()
         while tag not in _UNSEEN and (self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ())):
             self._close(self._open[-1].tag)
-        attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)} if source else {}
-        is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        attributes = _attributes(source)
         outer = self._open[-1]
-        is_unseen = outer.is_unseen or is_hidden or tag in _UNSEEN
+        is_unseen = outer.is_unseen or _is_hidden(attributes) or tag in _UNSEEN
         self._open.append(_Element(tag, outer.branch if is_unseen else self._branch(outer, tag, attributes), is_unseen))
         self._open_tags[tag] += 1
 
@@ -142,7 +173,7 @@ class Page:
             self._clear_wrappers(outer.branch)
         is_prose = parent.in_article and (tag in _PROSE or tag in ("section", "header"))
         is_furniture = not _FURNITURE_WORDS.isdisjoint(names) or tag in _FURNITURE and not is_prose
-        is_furniture |= "header" in names and not parent.in_article
+        is_furniture |= "header" in names and not parent.in_article or _is_custom_furniture(tag)
         label = " ".join([tag, *names])
         if parent.style[-1:] != [label]:
             parent.style.append(label)
@@ -168,6 +199,18 @@ class Page:
             number = branch.parent
 
 
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)} if source else {}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
+
+
+def _is_custom_furniture(tag: str) -> bool:
+    return "-" in tag and not _FURNITURE_WORDS.isdisjoint(tag.split("-"))
+
+
 def _names(attributes: dict[str, str]) -> list[str]:
     """The words of an element's class, id and role, without the numbers that differ from page to page."""
     names = set()

@@ -20,6 +20,12 @@ LONE_PAGES = {
     ),
     "<form><div class='has-sidebar'><main><p>Wrapped</p></main></div></form>": "Wrapped",
     "<nav><a href=/>Home</a></nav><footer>Legal</footer>": "",
+    "<p>Seen <span hidden>un<span>se</span>en</span>again<i style='DISPLAY : none'>unseen</i>": "Seen again",
+    "<main><p>Before <a class=ad-link href=/buy>Buy</a> after</p><ins class=ads><div>Buy</div></ins>": "Before after",
+    "<p>Open <span hidden>never closed<p>Next": "Open Next",
+    "<body hidden><p>One <img hidden><input hidden><span hidden/>two <span class=comment>#3</span>": "One two #3",
+    "<app-sidebar-layout><main><cookie-banner>Accept</cookie-banner><ad-slot/><p>A <x-b>bo</x-b>dy": "A body",
+    f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};": "\ufffd A \ufffd",
     "no markup": "no markup",
     "<p>cut off <a hr": "cut off",
     "": "",
