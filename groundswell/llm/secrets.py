@@ -27,7 +27,18 @@ _SENSITIVE = (
     r"(?i)passw|passphrase|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie|private|salt"
     r"|://[^ /:@]+:"
 )
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+# How the access tokens of well-known services, and JSON web tokens, begin.
+_TOKEN_PREFIX = r"\b(?:AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|[rs]k_live_|sk-|xox[abprs]-)"
+# The letter of an escaped line break or tab is no part of what follows it.
+_CANDIDATE = r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]{16,}(?:\.[A-Za-z0-9+/_-]{16,})*={0,2}"
+# A line break after one of these marks leaves a value still to come.
+_CONTINUED_LINE = r"(?<=[:=(|>\\])-?[ \t\r]*\n"
+# The body of a private key in PEM armour, whose line breaks may be escaped. Only its last line can be short.
+_BASE64, _BREAK = "[A-Za-z0-9+/=]", r"(?:\s|\\[rn])++"
+_KEY_BODY = (
+    rf"PRIVATE KEY(?: BLOCK)?-----{_BREAK}"
+    rf"({_BASE64}{{16,}}+(?:{_BREAK}(?:{_BASE64}{{16,}}+|{_BASE64}++(?={_BREAK}-----)))*+)"
+)
 _ANNOUNCEMENT_CHARS = 48
 _CONTEXT_CHARS = 256
 
@@ -82,16 +93,18 @@ def find_secrets(docs: DataFrame, dictionary: bytes, min_novelty: float = 0.75,
 
     Three kinds go by form: ``assign`` is the value, of 6 characters or more, given to a password, secret,
     token or API key; ``access`` is an access key id; ``hex`` is a run of 24 or more hex digits. ``novel`` is
-    any other string of 16 or more token characters, soon after a sensitive word on its line, whose
-    ``novelty`` is at least ``min_novelty``. That is the compressed bytes that each of its characters adds
-    to the text around it, under a compressor primed with ``dictionary``.
+    any other string of 16 or more token characters in a sensitive context whose ``novelty`` is at least
+    ``min_novelty``. That is the compressed bytes that each of its characters adds to the text around it,
+    under a compressor primed with ``dictionary``. The context is sensitive soon after a telling word in the
+    same statement, if the string begins like a well-known kind of token, and inside a private key's armour.
 
     Findings are ordered by start and then by kind as listed. Null and empty texts have none. Each row is
     judged alone, without a shuffle, and a column named ``secrets`` is replaced.
     """
     prefer_small_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, dictionary)
-    anything = "|".join(f"(?:{pattern})" for pattern in [*(form for form, _ in _PATTERNS.values()), _SENSITIVE])
+    telltales = [*(form for form, _ in _PATTERNS.values()), _SENSITIVE, _TOKEN_PREFIX]
+    anything = "|".join(f"(?:{pattern})" for pattern in telltales)
 
     def scan(texts: pa.Array) -> pa.Array:
         meter = NoveltyMeter(shared.value)
@@ -116,11 +129,11 @@ class NoveltyMeter:
         self._compressor = zstandard.ZstdCompressor(dict_data=primer, compression_params=greedy)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """Added bytes per character. Copies nearby are left out, or a secret written twice would hide itself."""
+        """Added bytes per visible character. Nearby copies are left out, or a repeated secret would hide itself."""
         candidate = text[start:end]
         before = text[max(start - _CONTEXT_CHARS, 0) : start].replace(candidate, "")
         after = text[end : end + _CONTEXT_CHARS].replace(candidate, "")
-        return (self._size(after + before + candidate) - self._size(after + before)) / len(candidate)
+        return (self._size(after + before + candidate) - self._size(after + before)) / len("".join(candidate.split()))
 
     def _size(self, text: str) -> int:
         # The compressor seeks no matches in the last bytes of its input.
@@ -136,11 +149,19 @@ def _findings(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]
             if end - start >= least:
                 found.append((kind, start, end, meter.novelty(text, start, end)))
                 claimed[start:end] = b"\1" * (end - start)
-    for match in re.finditer(_CANDIDATE, text):
-        start, end = match.span()
-        lead = text[max(start - _ANNOUNCEMENT_CHARS, 0) : start].rpartition("\n")[2]
-        if re.search(_SENSITIVE, lead, re.ASCII) and not all(claimed[start:end]):
-            novelty = meter.novelty(text, start, end)
-            if novelty >= min_novelty:
-                found.append((NOVEL, start, end, novelty))
+    for start, end in _sensitive_spans(text):
+        if not all(claimed[start:end]) and (novelty := meter.novelty(text, start, end)) >= min_novelty:
+            found.append((NOVEL, start, end, novelty))
+            claimed[start:end] = b"\1" * (end - start)
     return sorted(found, key=lambda finding: finding[1])
+
+
+def _sensitive_spans(text: str) -> Iterator[tuple[int, int]]:
+    """The candidates in a sensitive context. Whole keys come first, so that their lines are not reported again."""
+    for match in re.finditer(_KEY_BODY, text, re.ASCII):
+        yield match.span(1)
+    for match in re.finditer(_CANDIDATE, text):
+        lead = text[max(match.start() - _ANNOUNCEMENT_CHARS, 0) : match.start()]
+        statement = re.sub(_CONTINUED_LINE, " ", lead).rpartition("\n")[2]
+        if re.search(_SENSITIVE, statement, re.ASCII) or re.match(_TOKEN_PREFIX, match[0]):
+            yield match.span()

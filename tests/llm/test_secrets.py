@@ -1,8 +1,10 @@
 """Every credential here is made up for the tests."""
 
+import base64
 import random
 import re
 import string
+import textwrap
 
 import pytest
 
@@ -59,6 +61,36 @@ def test_random_strings_are_reported_only_after_a_sensitive_word(spark, dictiona
     assert not any(scanned(spark, [f"The key is lost.\nBuild {token}" for token in tokens], dictionary))
 
 
+def test_a_token_is_found_by_its_prefix_and_on_the_line_after_its_name(spark, dictionary):
+    draw = random.Random(23)
+    web_token = "eyJ" + ".".join(random_token(draw, length) for length in (33, 70, 43))
+    cases = [
+        ("clone with ", "ghp_" + random_token(draw, 36)),
+        ("sent ", web_token),
+        ("passphrase: >-\r\n    ", random_token(draw, 32)),
+        ('SIGNATURE = (\n    "', random_token(draw, 32)),
+    ]
+    found = scanned(spark, [f"{lead}{token}. Done" for lead, token in cases], dictionary)
+    assert found == [[(NOVEL, len(lead), len(lead + token))] for lead, token in cases]
+    assert not any(scanned(spark, ["ghp_" + "x" * 36, "npm_config_cache_directory"], dictionary))
+
+
+def test_the_body_of_a_private_key_is_one_finding_unless_it_is_a_placeholder(spark, dictionary):
+    def armoured(body, line_break, kind="PRIVATE"):
+        return line_break.join([f"-----BEGIN {kind} KEY-----", body, f"-----END {kind} KEY-----"])
+
+    draw = random.Random(24)
+    texts, expected = [], []
+    for size in (48, 121, 1192, 2350):
+        for line_break in ("\n", "\r\n    ", "\\n"):
+            body = line_break.join(textwrap.wrap(base64.b64encode(draw.randbytes(size)).decode(), 64))
+            texts.append(armoured(body, line_break))
+            expected.append([(NOVEL, texts[-1].index(body), texts[-1].index(body) + len(body))])
+    assert scanned(spark, texts, dictionary) == expected
+    harmless = [armoured("\n".join(["X" * 64] * 5), "\n"), armoured(random_token(draw, 64), "\n", "PUBLIC")]
+    assert not any(scanned(spark, harmless, dictionary))
+
+
 def test_identifiers_and_placeholders_compress_and_are_not_reported(spark, dictionary):
     texts = [
         "auth uses DefaultCredentialsProviderFactory",
