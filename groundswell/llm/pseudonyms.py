@@ -1,7 +1,7 @@
 """Replace personal data with keyed pseudonyms of the same format, so that equal values stay linked.
 
 Each format numbers its valid values, and a Feistel permutation moves that number. Patterns look only at
-the classes of characters, which pseudonyms keep, so the same places are found again when restoring.
+what pseudonyms keep, such as the classes of characters, so the same places are found again when restoring.
 """
 
 import math
@@ -9,13 +9,13 @@ import re
 import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.llm.dates import DATE_PATTERN, DAYS, read_date
 from groundswell.llm.feistel import Permutation
 from groundswell.llm.tasks import prefer_small_batches, struct_array, text_function, text_of, with_fields
 
@@ -25,15 +25,51 @@ _SHORTEST_KEY = 16
 _NAME = "A-Za-z0-9À-ÖØ-öø-ÿ"
 _NAME_CLASSES = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", "ßÿ")
 
+_HEX_GROUP = "[0-9A-Fa-f]{1,4}"
+_HEX_CLASSES = (string.digits, "abcdef")
+
+# The countries that issue IBANs, by the length of their numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+
 # The formats that are recognized, in order of precedence.
 _FORMATS = {
     "email": rf"[{_NAME}][{_NAME}._%+-]{{0,63}}@(?:[{_NAME}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
-    "iban": r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?)",
+    "iban": rf"(?=[A-Z][A-Z]\d)(?:{_IBAN})",
+    "ipv6_address": (
+        rf"(?:{_HEX_GROUP}(?::{_HEX_GROUP}){{7}}|[0-9A-Fa-f]{{4}}(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}})"
+        r"(?!\.\d)"
+    ),
     "ip_address": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
-    "date": r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
+    "date": DATE_PATTERN,
     "ssn": r"\d{3}-\d\d-\d{4}",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}|\d{3}-\d{4}",
+    "phone": (
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+        r"|\+\d{1,3} ?\(\d{1,4}\)(?:[ .-]?\d){6,11}|\+\d(?:[ .-]?\d){7,14}|\d{3}-\d{4}"
+    ),
 }
 _PERSONAL_DATA = re.compile(
     r"(?<![A-Za-z0-9])(?:"
@@ -43,8 +79,6 @@ _PERSONAL_DATA = re.compile(
 )
 _TELLTALE = "[0-9@]"
 
-_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
-_DATE_LAYOUTS = ("yyyy-mm-dd", "yyyy/mm/dd", "dd.mm.yyyy", "mm/dd/yyyy", "dd/mm/yyyy")
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _NATIONAL_DIGITS = 10
@@ -57,11 +91,12 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     A pseudonym has the length and punctuation of its value and always differs from it. Under one ``key``,
     equal values get equal pseudonyms in every document, and different values different ones.
 
-    - ``card`` (13 to 19 digits) and ``iban`` keep a valid checksum. A card number with a wrong check digit
-      is replaced too, as ``number``, and stays wrong.
+    - ``card`` (13 to 19 digits) and ``iban`` (of its country's length) keep a valid checksum. One with a
+      wrong checksum is replaced too, as ``number``, and stays wrong.
     - ``ip_address`` keeps octets up to 255, ``ssn`` issuable parts, and ``date`` a real day of 1900 to 2099.
-      Strings that fail these checks are left alone.
-    - ``phone`` has its last ten digits permuted, and ``email`` all but its top-level domain.
+      Strings that fail these checks are left alone. A date may name its month in English. As each field
+      keeps its width, one day written with other widths can get another pseudonym.
+    - ``phone`` has its last ten digits permuted, ``ipv6_address`` all, and ``email`` all but its top-level domain.
 
     Null and empty texts stay as they are, without spans. Each row is treated alone, without a shuffle, and
     a column named ``pii_spans`` is replaced. The key travels to the executors with the tasks.
@@ -91,24 +126,24 @@ class Pseudonyms:
             kind, value = match.lastgroup, match[0]
             if pseudonym := getattr(self, kind)(value):
                 parts += [text[done : match.start()], pseudonym]
-                spans.append(("number" if kind == "card" and luhn_remainder(_digits(value)) else kind, *match.span()))
+                spans.append(("number" if _is_mistyped(kind, value) else kind, *match.span()))
                 done = match.end()
         return "".join([*parts, text[done:]]), spans
 
     def email(self, value: str) -> str:
         name, _, top_level = value.rpartition(".")
-        symbols = [symbol for symbol in name.lower() if symbol.isalnum()]
-        choices = [options for symbol in symbols for options in _NAME_CLASSES if symbol in options]
-        moved = iter(self._move("email", symbols, choices))
-        lowered = [next(moved) if old.isalnum() else old for old in name]
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(name, lowered)) + f".{top_level}"
+        return f"{self._move_symbols('email', name, _NAME_CLASSES)}.{top_level}"
 
     def iban(self, value: str) -> str | None:
         account = _digits(value[4:])
-        if not account or value[2:4] != _iban_check(value):
+        if not account:
             return None
         moved = value[:4] + _with_digits(value[4:], self._move_digits("iban", account))
-        return moved[:2] + _iban_check(moved) + moved[4:]
+        return f"{moved[:2]}{(_iban_check(moved) + int(value[2:4]) - _iban_check(value)) % 100:02}{moved[4:]}"
+
+    def ipv6_address(self, value: str) -> str | None:
+        # Without a digit it is more likely a qualified name in code, such as "face::add".
+        return self._move_symbols("ipv6_address", value, _HEX_CLASSES) if _digits(value) else None
 
     def ip_address(self, value: str) -> str | None:
         parts = value.split(".")
@@ -116,14 +151,13 @@ class Pseudonyms:
         return octets and ".".join(map(str, octets))
 
     def date(self, value: str) -> str | None:
-        layout, day = _read_date(value)
-        while layout:
-            (day,) = self._move("date", [day], [_DAYS])
-            moved = date.fromordinal(day).strftime(layout.replace("yyyy", "%Y").replace("mm", "%m").replace("dd", "%d"))
-            # A day-first date must not come out as one that would be read month first.
-            if _read_date(moved)[0] == layout:
+        if not (written := read_date(value)):
+            return None
+        day = written.day
+        while True:
+            (day,) = self._move("date", [day], [DAYS])
+            if moved := written.with_day(day):
                 return moved
-        return None
 
     def ssn(self, value: str) -> str | None:
         parts = self._move("ssn", list(map(int, value.split("-"))), _SSN_PARTS)
@@ -138,6 +172,14 @@ class Pseudonyms:
         digits = _digits(value)
         return _with_digits(value, digits[:-_NATIONAL_DIGITS] + self._move_digits("phone", digits[-_NATIONAL_DIGITS:]))
 
+    def _move_symbols(self, purpose: str, value: str, classes: Sequence[str]) -> str:
+        """Permute the letters and digits of ``value``, each within its one of ``classes`` and in its own case."""
+        symbols = [symbol for symbol in value.lower() if symbol.isalnum()]
+        choices = [options for symbol in symbols for options in classes if symbol in options]
+        moved = iter(self._move(purpose, symbols, choices))
+        lowered = [next(moved) if old.isalnum() else old for old in value]
+        return "".join(new.upper() if old.isupper() else new for old, new in zip(value, lowered))
+
     def _move_digits(self, purpose: str, digits: str) -> str:
         return "".join(self._move(purpose, digits, [string.digits] * len(digits)))
 
@@ -178,23 +220,15 @@ def _rewrite(docs: DataFrame, pseudonyms: Pseudonyms, text: str) -> DataFrame:
     )
 
 
-def _read_date(value: str) -> tuple[str | None, int | None]:
-    """The first layout in which ``value`` is a real day, and the number of that day."""
-    for layout in _DATE_LAYOUTS:
-        if re.fullmatch(re.sub("[ymd]", r"\\d", re.escape(layout)), value):
-            year, month, day = (int(value[layout.index(part) :][: len(part)]) for part in ("yyyy", "mm", "dd"))
-            try:
-                number = date(year, month, day).toordinal()
-            except ValueError:
-                continue
-            if number in _DAYS:
-                return layout, number
-    return None, None
+def _is_mistyped(kind: str, value: str) -> bool:
+    if kind == "iban":
+        return int(value[2:4]) != _iban_check(value)
+    return kind == "card" and luhn_remainder(_digits(value)) != 0
 
 
-def _iban_check(value: str) -> str:
+def _iban_check(value: str) -> int:
     rearranged = value[4:].replace(" ", "") + value[:2] + "00"
-    return f"{98 - int(''.join(str(int(symbol, 36)) for symbol in rearranged)) % 97:02}"
+    return 98 - int("".join(str(int(symbol, 36)) for symbol in rearranged)) % 97
 
 
 def _digits(value: str) -> str:

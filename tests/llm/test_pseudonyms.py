@@ -19,16 +19,26 @@ VALUES = {
     "Jo.Doe+7@mail.example.com": "email",
     "Émile.Großmüller@example.org": "email",
     "GB82 WEST 1234 5698 7654 32": "iban",
+    "GB83WEST12345698765432": "number",
     "192.0.2.17": "ip_address",
+    "2001:db8::8a2e:370:7334": "ipv6_address",
+    "2001:0DB8:0:0:1:0:0:1F": "ipv6_address",
     "1984-02-29": "date",
     "31/12/1999": "date",
+    "7.3.1984": "date",
+    "25/3/1984": "date",
+    "September 3, 1984": "date",
+    "17 May 2001": "date",
+    "03-Feb-1970": "date",
     "078-05-1120": "ssn",
     "4111 1111 1111 1111": "card",
     "4111111111111112": "number",
     "+1 (202) 555-0143": "phone",
     "+44 20 7946 0958": "phone",
+    "+44 (20) 7946 0958": "phone",
 }
 HARMLESS = "version 4.0.|in 1984|1.2.3.4.5|999.1.1.1|2023-02-30|000-12-3456|f4111111111111111a|@home".split("|")
+HARMLESS += "at 12:30:45|face::add|rows[10::2]|June 31, 1990|May 2001|5.1.2.2000".split("|")
 
 
 def shape(text):
@@ -76,6 +86,35 @@ def test_values_that_run_into_each_other_are_still_restored(text):
     assert BACKWARD.rewrite(FORWARD.rewrite(text)[0])[0] == text
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("", "BE68 5390 0754 7034", " EUR"),
+        ("", "ES91 2100 0418 4502 0005 1332", " 2500"),
+        ("Seat AB12 ", "4111 1111 1111 1111", ""),
+        ("Paid May 3, ", "4111 1111 1111 1111", ""),
+        ("2001:db8::", "192.0.2.17", ""),
+    ],
+)
+def test_what_stands_beside_a_value_does_not_hide_it(before, value, after):
+    pseudonym, _ = FORWARD.rewrite(value)
+    assert pseudonym != value and FORWARD.rewrite(before + value + after)[0] == before + pseudonym + after
+
+
+@given(st.from_regex("[0-9]{18}", fullmatch=True))
+def test_an_iban_keeps_its_checksum(account):
+    pseudonym, _ = FORWARD.rewrite(f"DE{98 - int(account + '131400') % 97:02}{account}")
+    assert pseudonym[4:] != account and int(f"{pseudonym[4:]}1314{pseudonym[2:4]}") % 97 == 1
+
+
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
+def test_dates_of_any_width_keep_their_form_and_are_restored(day):
+    for value in (f"{day:%B} {day.day}, {day.year}", f"{day.day} {day:%b %Y}", f"{day.day}/{day.month}/{day.year}"):
+        pseudonym, spans = FORWARD.rewrite(value)
+        assert pseudonym != value and shape(pseudonym) == shape(value)
+        assert BACKWARD.rewrite(pseudonym) == (value, spans)
+
+
 def test_one_value_written_in_two_ways_stays_linked():
     for one, other in [("4111-1111-1111-1111", "4111111111111111"), ("JO@EXAMPLE.COM", "jo@example.com")]:
         assert FORWARD.rewrite(one)[0].replace("-", "").lower() == FORWARD.rewrite(other)[0]
