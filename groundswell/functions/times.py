@@ -77,13 +77,29 @@ def during(time: str, period: Period) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """The instant that an ISO 8601 calendar date and time names, UTC unless it says otherwise; else null.
+    """The instant that an ISO 8601 date and time names, UTC unless it says otherwise; else null.
 
     The result is a generator, to be used directly in ``withColumn``, so that no filter on it parses the text again.
     """
     full = rf"\A{ISO_DATE_TIME}{ISO_ZONE}\z"
-    completed = text
+    completed = _with_calendar_date(text)
     for pattern, replacement in _ISO_COMPLETIONS:
         completed = F.regexp_replace(completed, pattern, replacement)
     written = F.when(text.rlike(full), text).otherwise(F.regexp_extract(completed, full, 0))
     return F.explode_outer(F.array(written.try_cast("timestamp")))
+
+
+def _with_calendar_date(text: Column) -> Column:
+    """``text`` with a valid ordinal date (2024-064) or week date (2024-W10-1) rewritten like 20240304."""
+
+    def number(pattern: str) -> Column:
+        return F.regexp_extract(text, pattern, 1).try_cast("int")
+
+    # Week 1 is the one that holds 4 January.
+    year, week = number(r"\A(\d{4})"), number(r"\A\d{4}-?W(\d\d)-?[1-7]T")
+    fourth = F.make_date(year, F.lit(1), F.lit(4))
+    by_ordinal = F.date_add(fourth, number(r"\A\d{4}-?(\d{3})T") - 4)
+    by_week = F.date_add(fourth, 7 * week + number(r"(\d)T") - 8 - F.weekday(fourth))
+    day = F.when(F.year(by_ordinal) == year, by_ordinal).when(F.weekofyear(by_week) == week, by_week)
+    rewritten = F.concat(F.translate(day.cast("string"), "-", ""), F.regexp_extract(text, "(?s)T.*", 0))
+    return F.when(text.rlike(r"\A\d{4}-?(?:W|\d{3}T)"), rewritten).otherwise(text)

@@ -60,6 +60,17 @@ def test_times_honour_their_offset_and_default_to_utc(spark):
         "20240304T053000,000001+0530": at(0) + MICROSECOND,
         "20240304T0007": at(7),
         "20240304T02+01": at(60),
+        "2024-064T00:07:00Z": at(7),
+        "2024064T0107+01": at(7),
+        "2024-W10-1T00:07:00Z": at(7),
+        "2024W097T2307-01": at(7),
+        "2020-W53-5T00:00Z": at(0).replace(year=2021, month=1, day=1),
+        "2025-W01-1T00:00Z": at(0).replace(month=12, day=30),
+        "2024-366T00:00Z": at(0).replace(month=12, day=31),
+        "2023-366T00:00Z": None,
+        "2024-000T00:00Z": None,
+        "2024-W53-1T00:00Z": None,
+        "2024-W10-8T00:00Z": None,
         "20240304T00070Z": None,
         "20240304": None,
         "2024-03-04": None,
