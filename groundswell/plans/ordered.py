@@ -37,6 +37,28 @@ def with_previous(
     )
 
 
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, name: str
+) -> DataFrame:
+    """Add the column ``name``, which numbers each key's rows from 1 by ``order``. Tied rows get different numbers.
+
+    ``keys`` and ``block`` must not be null, and ``block`` must rise with ``order``.
+    """
+    blocks = rows.withColumn("_block", block)
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    handed_over = (
+        blocks.groupBy(*keys, "_block")
+        .count()
+        .select(*keys, "_block", F.sum("count").over(earlier).alias("_before_block"))
+        .dropna(subset="_before_block")
+    )
+    return (
+        blocks.withColumn("_place", F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(*order)))
+        .join(handed_over, [*keys, "_block"], "left")
+        .select(*rows.columns, (F.coalesce("_before_block", F.lit(0)) + F.col("_place")).alias(name))
+    )
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, amount: str, name: str
 ) -> DataFrame:
