@@ -6,6 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from groundswell.llm.arrays import expand_ranges, mix
 
@@ -26,6 +28,11 @@ BETWEEN_SPACES_FOLDED = alphabet(string.whitespace, fold_case=True)
 ALPHANUMERIC_FOLDED = alphabet("".join(c for c in map(chr, range(128)) if not c.isalnum()), fold_case=True)
 
 
+def count_words(text: str) -> Column:
+    """How many words lie between the ASCII white space of the column ``text``. Null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
 @dataclass(frozen=True)
 class Words:
     """Word ``w`` is ``data[starts[w] : ends[w]]``, and text ``t`` has the words ``bounds[t] : bounds[t + 1]``."""
