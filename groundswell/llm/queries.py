@@ -10,6 +10,7 @@ from groundswell.llm.decontamination import find_benchmark_overlap
 from groundswell.llm.hamming import nearest_codes, sign_code
 from groundswell.llm.jaccard import near_duplicate_groups
 from groundswell.llm.language import identify_languages, train_language_model
+from groundswell.llm.mixing import cycled_weights, mix_sources
 from groundswell.llm.packing import pack_documents
 from groundswell.llm.pseudonyms import pseudonymize
 from groundswell.llm.quality import score_quality, train_quality_model
@@ -108,6 +109,13 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.select("doc_id", "text", F.size("pii_spans").cast("long").alias("n_replaced"))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of the same size, where sources weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    mix = mix_sources(docs, cycled_weights(docs, (5, 2, 1)), share=1.0, max_copies=3)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
 def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs`` under the vocabulary in ``tokenizer_dir`` (or ``$TOKENIZER_DIR``), with checksums."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
