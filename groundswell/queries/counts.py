@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.operators import baselines, counts
 from groundswell.operators.counts import KEYWORD
+from groundswell.operators.rises import RiseRules, slow_rises
+from groundswell.operators.significance import SignificanceRules, significant_keywords
 from groundswell.operators.terms import keyword_occurrences
 from groundswell.operators.trends import pane_counts, term_growth
+from groundswell.plans.reuse import cached
 from groundswell.queries import sql
 from groundswell.queries.common import RULES, WEEK, keyword_posts, stored_lexicon, stored_posts
 from groundswell.settings import DAY, HOUR, Windows
@@ -95,3 +98,64 @@ SELECT term AS normalized_keyword, count(*) AS occurrences, sum(pow(0.5, hours /
 FROM (SELECT term, {sql.seconds("created_at", sql.instant("2024-03-11 00:00"))} / 3600 AS hours
       FROM ({sql.OCCURRENCES}))
 WHERE hours BETWEEN 0 AND 168 GROUP BY term"""
+
+
+def keyword_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keywords that rose against the hour before by more than chance, at a false discovery rate of 5%."""
+    with cached(keyword_posts(spark, data_dir).select("created_at", "terms")) as posts:
+        return significant_keywords(posts, SignificanceRules(observed_from=WEEK.start))
+
+
+_COMPARED = f"""
+    SELECT {sql.floor_to("created_at", 5)} + to_minutes(5 * ahead) AS window_start, ahead <= 0 AS is_inside, *
+    FROM range(-1, 13) AS later(ahead)"""
+SIGNIFICANT_KEYWORDS_SQL = f"""
+WITH volumes AS (
+    SELECT window_start, 100 * (count(*) FILTER (is_inside) + 1) / (count(*) + 2) AS a, 100 - a AS b
+    FROM ({_COMPARED}, ({sql.KEPT_POSTS})) WHERE window_start >= {sql.instant("2024-03-04 01:00")} GROUP BY 1),
+tests AS MATERIALIZED (
+    SELECT window_start, term, a, b, count(DISTINCT uri) FILTER (is_inside) AS c, count(DISTINCT uri) AS n
+    FROM ({_COMPARED}, ({sql.OCCURRENCES})) JOIN volumes USING (window_start) GROUP BY ALL HAVING n >= 5),
+tails AS (
+    SELECT a, c, n, greatest(1e-300, sum(exp(
+               lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + lgamma(k + a) + lgamma(n - k + b) - lgamma(n + 100)
+               + lgamma(100) - lgamma(a) - lgamma(b)))) AS p_value
+    FROM (SELECT *, unnest(range(c, n + 1)) AS k FROM (SELECT DISTINCT a, b, c, n FROM tests)) GROUP BY ALL),
+scaled AS (
+    SELECT *, p_value / cume_dist() OVER (PARTITION BY window_start ORDER BY p_value) AS bound
+    FROM tests JOIN tails USING (a, c, n))
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, term AS keyword, c AS posts,
+       n - c AS baseline_posts, p_value, min(bound) OVER (PARTITION BY window_start ORDER BY p_value DESC) AS q_value,
+       1 - q_value AS confidence_score
+FROM scaled QUALIFY q_value <= 0.05"""
+
+
+def keyword_slow_rises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keywords whose use stays above its past level for long, judged from the second day on."""
+    return slow_rises(keyword_posts(spark, data_dir), RiseRules(scored_from=WEEK.start + DAY))
+
+
+SLOW_RISES_SQL = f"""
+WITH steps AS (
+    SELECT *, d / (sum(d) OVER (ORDER BY step) - d + 1) AS pace
+    FROM (SELECT {sql.floor_to("created_at", 10)} AS step, count(*) AS d FROM ({sql.KEPT_POSTS}) GROUP BY ALL)),
+uses AS (
+    SELECT term, {sql.floor_to("created_at", 10)} AS step, count(DISTINCT uri) AS n
+    FROM ({sql.OCCURRENCES}) GROUP BY ALL),
+grid AS (
+    SELECT term, step, coalesce(n, 0) AS r, pace * (sum(r) OVER (PARTITION BY term ORDER BY step) - r + 1) AS e
+    FROM (FROM steps, (SELECT term FROM uses GROUP BY term HAVING sum(n) * ln(1.5) >= 7))
+    LEFT JOIN uses USING (term, step)),
+walks AS (
+    SELECT *, sum(least(2, r * ln(1.5) - e / 2)) OVER (PARTITION BY term ORDER BY step) AS walk
+    FROM grid WHERE step >= {sql.instant("2024-03-05 00:00")}),
+runs AS (
+    SELECT *, step + INTERVAL 10 MINUTE AS step_end,
+           count(*) FILTER (score = 0) OVER (PARTITION BY term ORDER BY step) AS run
+    FROM (SELECT *, walk - least(0, min(walk) OVER (PARTITION BY term ORDER BY step)) AS score FROM walks)),
+climbs AS (
+    FROM runs WHERE score > 0
+    QUALIFY step <= first_value(step) OVER (PARTITION BY term, run ORDER BY score DESC, step))
+SELECT term AS keyword, min(step) AS rise_start, min(step_end) FILTER (score >= 7) AS detected_at,
+       max(step_end) AS peak_at, max(score) AS peak_score, sum(r)::BIGINT AS posts, sum(e) AS expected_posts
+FROM climbs GROUP BY term, run HAVING peak_score >= 7"""
