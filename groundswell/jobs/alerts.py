@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
+from groundswell.operators.spellings import canonical_forms, with_canonical_terms
 from groundswell.operators.terms import TERM_COLUMNS, with_keyword_terms
 from groundswell.operators.trends import detect_trends
 from groundswell.operators.validation import validate_alerts
+from groundswell.operators.vocabulary import keyword_dictionary
 from groundswell.plans.reuse import cached
 from groundswell.settings import Period, TrendRules
 from groundswell.sources.lake import LakeTable
@@ -18,18 +20,29 @@ from groundswell.sources.table import Table
 
 @contextmanager
 def detected_alerts(
-    posts: DataFrame, lexicon: Lexicon, rules: TrendRules, starting: Period | None = None
+    posts: DataFrame, lexicon: Lexicon, rules: TrendRules, starting: Period | None = None, respell: bool = False
 ) -> Iterator[DataFrame]:
-    """The validated alerts of the deduplicated ``posts``. Write them inside the block, to tokenize only once."""
-    with cached(with_keyword_terms(posts, lexicon, rules.longest_phrase).select(*TERM_COLUMNS)) as terms:
+    """The validated alerts of the deduplicated ``posts``. Write them inside the block, to tokenize only once.
+
+    With ``respell``, the rare misspellings among the posts' keywords count towards their canonical forms.
+    """
+    terms = with_keyword_terms(posts, lexicon, rules.longest_phrase).select(*TERM_COLUMNS)
+    if respell:
+        terms = with_canonical_terms(terms, canonical_forms(keyword_dictionary(posts, lexicon)))
+    with cached(terms):
         yield validate_alerts(detect_trends(terms, rules, starting=starting), "raise")
 
 
 def rebuild_alerts(
-    posts: DataFrame, alerts: Table, lexicon: Lexicon, rules: TrendRules, origin: str = "backfill"
+    posts: DataFrame,
+    alerts: Table,
+    lexicon: Lexicon,
+    rules: TrendRules,
+    origin: str = "backfill",
+    respell: bool = False,
 ) -> None:
     """Replace the whole table ``alerts`` with the trends of the deduplicated ``posts``."""
-    with detected_alerts(posts, lexicon, rules) as detected:
+    with detected_alerts(posts, lexicon, rules, respell=respell) as detected:
         alerts.replace(detected.withColumn("origin", F.lit(origin)))
 
 

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell.operators import terms, vocabulary
+from groundswell.jobs.alerts import rebuild_alerts
+from groundswell.models import segmentation
+from groundswell.operators import phrases, spellings, terms, vocabulary
 from groundswell.operators.posts import UNDETERMINED_LANGUAGE, with_hashtags, with_language, with_mentions
+from groundswell.plans.reuse import materialize
 from groundswell.queries import sql
-from groundswell.queries.common import stored_lexicon, stored_posts
+from groundswell.queries.common import RULES, stored_lexicon, stored_posts
+from groundswell.schemas import ALERT, REQUIRED_POST_FIELDS
+from groundswell.session import work_folder
+from groundswell.sources.table import Table
 
 
 def post_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +101,85 @@ FROM (SELECT language, term AS normalized_keyword, count(DISTINCT {sql.floor_to(
 WHERE unique_authors >= 3 QUALIFY rank <= 50"""
 
 
+def unspaced_text_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clause written without spaces, split into learned words. The words and their alerts are stored too."""
+    split, _ = _segmented(spark, data_dir)
+    return split
+
+
+def unspaced_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword trends where the learned words of text without spaces stand in place of its clauses."""
+    _, alerts = _segmented(spark, data_dir)
+    return alerts
+
+
+def whole_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring phrases of any length, so that a slogan is one row and not also each of its fragments."""
+    return phrases.whole_phrases(stored_posts(spark, data_dir), stored_lexicon(spark, data_dir))
+
+
+WHOLE_PHRASES_SQL = f"""
+WITH RECURSIVE places AS MATERIALIZED (
+    SELECT uri, token_position, written.author_did, written.created_at, {sql.normalized("token")} AS token,
+           term IS NOT NULL AS is_keyword
+    FROM (SELECT *, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS token_position
+          FROM (SELECT *, {sql.TOKENS} AS tokens FROM ({sql.KEPT_POSTS}))) AS written
+    LEFT JOIN ({sql.OCCURRENCES}) USING (uri, token_position)),
+grown AS (
+    SELECT *, token AS phrase, 1::BIGINT AS words FROM places WHERE is_keyword
+    UNION ALL
+    SELECT places.*, grown.phrase || ' ' || places.token AS longer, words + 1
+    FROM grown JOIN places ON places.uri = grown.uri AND places.token_position = grown.token_position + 1
+    QUALIFY count(DISTINCT places.uri) OVER (PARTITION BY longer) >= 5),
+recurring AS MATERIALIZED (
+    SELECT phrase, words, count(DISTINCT uri) AS posts, count(DISTINCT author_did) AS unique_authors,
+           min(created_at) AS first_seen, max(created_at) AS last_seen
+    FROM grown WHERE is_keyword AND words >= 2 GROUP BY ALL)
+SELECT part.* FROM recurring AS part ANTI JOIN recurring AS whole
+  ON whole.posts = part.posts AND whole.first_seen = part.first_seen AND whole.words > part.words
+ AND contains(' ' || whole.phrase || ' ', ' ' || part.phrase || ' ')
+WHERE unique_authors >= 3"""
+
+
+def keyword_canonical_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword's canonical form, reached by correcting rare misspellings to a far commoner neighbour."""
+    return spellings.canonical_forms(keyword_dictionary(spark, data_dir))
+
+
+CANONICAL_FORMS_SQL = f"""
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT normalized_keyword AS word, posts, occurrences FROM ({KEYWORD_DICTIONARY_SQL})),
+deletions AS MATERIALIZED (
+    SELECT word, posts, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT *, unnest(range(1, length(word) + 1)) AS place FROM words WHERE length(word) >= 5)),
+pairs AS (
+    SELECT one.word, one.posts, other.word AS other, other.posts AS other_posts
+    FROM deletions AS one JOIN deletions AS other USING (place, rest)
+    UNION SELECT deletions.word, deletions.posts, rest, words.posts
+    FROM deletions JOIN words ON words.word = rest WHERE length(rest) >= 5),
+corrections AS MATERIALIZED (
+    SELECT word, first(other ORDER BY other_posts DESC, other) AS correction
+    FROM (FROM pairs UNION SELECT other, other_posts, word, posts FROM pairs)
+    WHERE other_posts >= 10 * posts GROUP BY word),
+forms(word, canonical_keyword) AS (
+    SELECT word, word FROM words ANTI JOIN corrections USING (word)
+    UNION ALL SELECT corrections.word, canonical_keyword FROM corrections JOIN forms ON correction = forms.word)
+SELECT word AS normalized_keyword, posts, correction, canonical_keyword,
+       (sum(occurrences) OVER (PARTITION BY canonical_keyword))::BIGINT AS canonical_occurrences
+FROM words JOIN forms USING (word) LEFT JOIN corrections USING (word)"""
+
+
+def _segmented(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Learn and store the vocabulary. Returns the split clauses, and the stored alerts that they lead to."""
+    folder = work_folder(spark, "segmentation")
+    words, alerts = Table(spark, f"{folder}/words", segmentation.VOCABULARY), Table(spark, f"{folder}/alerts", ALERT)
+    posts = materialize(stored_posts(spark, data_dir).select(*REQUIRED_POST_FIELDS))
+    clauses = materialize(segmentation.clause_occurrences(posts))
+    words.replace(segmentation.learn_vocabulary(clauses))
+    split = segmentation.split_clauses(clauses, words.read())
+    rebuild_alerts(segmentation.with_spaced_text(posts, split), alerts, stored_lexicon(spark, data_dir), RULES)
+    return split, alerts.read()
+
+
 def _with_origin(posts: DataFrame, field: str) -> DataFrame:
     return posts.select("uri", field, F.col(f"{field}_origin").alias("origin"))
