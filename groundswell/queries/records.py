@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from groundswell.jobs import transfers
 from groundswell.operators.arrivals import audit_offsets, lateness_profile
+from groundswell.operators.drift import schema_drift
 from groundswell.operators.validation import conform_posts, validate_alerts, validate_counts
 from groundswell.queries import sql
 from groundswell.queries.common import stored_posts
@@ -12,7 +13,7 @@ from groundswell.schemas import ALERT, ALERT_RECORD, COUNT, POST, flagged
 from groundswell.session import work_folder
 from groundswell.sources.feed import REJECTED_FRAME, LandedFrames
 from groundswell.sources.inputs import input_path, read_input
-from groundswell.sources.messages import REJECTED_MESSAGE, decode_alerts, decode_posts
+from groundswell.sources.messages import POSITION, REJECTED_MESSAGE, decode_alerts, decode_posts, value_text
 from groundswell.sources.table import Table
 from groundswell.sources.topics import FolderTopic
 
@@ -135,6 +136,37 @@ FROM (SELECT ingested_at, {sql.seconds("created_at", "ingested_at")} AS delay FR
 GROUP BY hour_start"""
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's JSON fields and types in the feed and on the post topic, so that no new one goes unnoticed."""
+    frames, messages = (read_input(spark, data_dir, name) for name in ("feed_frames", "post_messages"))
+    feed = frames.select(F.lit("feed"), F.array("frame_seq"), "relayed_at", "payload")
+    topic = messages.select(F.lit("topic"), F.array(*POSITION), "appended_at", value_text())
+    return schema_drift(feed.union(topic).toDF("source", "position", "arrived_at", "json"))
+
+
+FIELD_SIGHTINGS_SQL = f"""
+WITH RECURSIVE arrived AS (
+    SELECT DISTINCT 'feed' AS source, [frame_seq] AS id, relayed_at AS arrived_at, payload AS body FROM feed_frames
+    UNION ALL
+    SELECT DISTINCT 'topic', [partition_id, msg_offset], appended_at, try(decode(msg_value)) FROM post_messages),
+objects AS MATERIALIZED (
+    SELECT *, {sql.day_of("arrived_at")} AS arrival_date, count(*) OVER (PARTITION BY source, arrival_date) AS total
+    FROM arrived WHERE json_type(if(json_valid(body), body, NULL)) = 'OBJECT'),
+walk(source, id, path, node) AS (
+    SELECT source, id, '$', body::JSON FROM objects
+    UNION ALL
+    SELECT source, walk.id, walk.path || if(json_type(node) = 'ARRAY', '[]', '.' || member.key), member.value
+    FROM walk, json_each(node) AS member WHERE json_type(node) IN ('OBJECT', 'ARRAY'))
+SELECT source, arrival_date, path, json_type, count(DISTINCT id) AS documents, documents / total AS share,
+       min(min(arrived_at)) OVER (PARTITION BY source, path, json_type) AS first_seen,
+       {sql.day_of("first_seen")} = arrival_date AS is_new
+FROM (SELECT *, CASE WHEN json_type(node) = 'VARCHAR' THEN 'string'
+                     WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                     ELSE coalesce(lower(json_type(node)), 'null') END AS json_type
+      FROM walk WHERE path <> '$')
+JOIN objects USING (source, id) GROUP BY source, arrival_date, path, json_type, total"""
+
+
 def _as_written(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input with the columns that its files have. A declared schema would hide an absent one."""
     return spark.read.parquet(input_path(data_dir, name))

@@ -25,10 +25,12 @@ def encode_posts(posts: DataFrame, number: str, sent_at: str) -> DataFrame:
     return _messages(posts, F.col("uri"), POST.names, number, sent_at)
 
 
-def encode_alerts(alerts: DataFrame, number: Column | str, sent_at: str) -> DataFrame:
+def encode_alerts(
+    alerts: DataFrame, number: Column | str, sent_at: str, fields: Sequence[str] = tuple(ALERT.names)
+) -> DataFrame:
     """Messages keyed by '<window start>|<keyword>', so all versions of an alert share a key."""
     key = F.concat(wire_time("window_start"), F.lit("|"), F.coalesce("keyword", F.lit("")))
-    return _messages(alerts, key, ALERT.names, number, sent_at)
+    return _messages(alerts, key, fields, number, sent_at)
 
 
 def decode_posts(messages: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def decode_posts(messages: DataFrame) -> DataFrame:
         .otherwise(F.coalesce("violation", F.lit(OK)))
     )
     return (
-        messages.withColumn("_post", parse_json_object(_value_text(), _WIRE_POST))
+        messages.withColumn("_post", parse_json_object(value_text(), _WIRE_POST))
         .withColumns({name: post[name] for name in POST.names})
         .withColumn("created_at", parse_iso_time(post["created_at"]))
         .transform(conform_posts)
@@ -56,11 +58,12 @@ def decode_posts(messages: DataFrame) -> DataFrame:
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """Add the alert fields, which are all null for a message that cannot be read."""
-    parsed = messages.withColumn("_alert", parse_json_object(_value_text(), ALERT, allow_nan=True))
+    parsed = messages.withColumn("_alert", parse_json_object(value_text(), ALERT, allow_nan=True))
     return parsed.select(*messages.columns, "_alert.*")
 
 
-def _value_text() -> Column:
+def value_text() -> Column:
+    """A message's value as text, or null if it is no UTF-8."""
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
