@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.jobs.alerts import rebuild_alerts
-from groundswell.operators import backtests, context, engagement, terms, trends
+from groundswell.jobs.digest import digest_table, publish_digest
+from groundswell.operators import backtests, context, engagement, spellings, summaries, terms, trends
 from groundswell.operators.posts import UNDETERMINED_LANGUAGE, dedupe_posts, live_posts, with_language
 from groundswell.operators.terms import TERM_COLUMNS
 from groundswell.plans.reuse import cached, materialize
 from groundswell.queries import sql
 from groundswell.queries.common import HOURLY_RULES, RULES, keyword_posts, stored_lexicon, stored_posts
 from groundswell.queries.social import author_communities
+from groundswell.queries.text import CANONICAL_FORMS_SQL, keyword_canonical_forms
 from groundswell.schemas import ALERT
 from groundswell.session import work_folder
 from groundswell.settings import TrendRules
@@ -43,6 +45,18 @@ SELECT uri, author_did, created_at, term FROM ({sql.OCCURRENCES})
 UNION ALL SELECT uri, author_did, created_at, term FROM ({sql.PHRASES})""")
 
 
+def canonical_keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trends in which the misspellings of a keyword count towards its canonical form."""
+    forms = keyword_canonical_forms(spark, data_dir)
+    with cached(keyword_posts(spark, data_dir).select(*TERM_COLUMNS)) as posts:
+        return _alerts(spellings.with_canonical_terms(posts, forms), RULES)
+
+
+CANONICAL_TRENDS_SQL = sql.alerts(f"""
+SELECT uri, author_did, created_at, canonical_keyword AS term
+FROM ({sql.OCCURRENCES}) AS uses JOIN ({CANONICAL_FORMS_SQL}) ON normalized_keyword = uses.term""")
+
+
 def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending hashtags in hour-long sliding windows."""
     return _alerts(terms.with_tag_terms(stored_posts(spark, data_dir)), HOURLY_RULES)
@@ -183,6 +197,34 @@ SELECT window_start, keyword, related_keyword, shared_posts, related_posts,
 FROM shared JOIN volumes USING (window_start) WHERE shared_posts >= 2 QUALIFY related_rank <= 5"""
 
 
+def trend_telling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alert, three posts by different authors that together cover what is being said with its keyword."""
+    return _explained(spark, data_dir, partial(summaries.telling_examples, windows=RULES.windows))
+
+
+TELLING_EXAMPLES_SQL = f"""
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT DISTINCT window_start, keyword, uri, author_did, created_at FROM ({_WINDOW_WORDS})),
+weighed AS MATERIALIZED (
+    SELECT own.*, other.keyword AS word, count(*) OVER (PARTITION BY window_start, own.keyword, other.keyword) AS reach,
+           if(reach >= 2 AND word <> own.keyword, reach, 0) AS weight
+    FROM (SELECT * FROM words SEMI JOIN ({sql.KEYWORD_ALERTS}) USING (window_start, keyword)) AS own
+    JOIN words AS other USING (window_start, uri)),
+picked AS (
+    SELECT window_start, keyword, 0::BIGINT AS pick, '' AS uri, '' AS author_did, 0::BIGINT AS gain,
+           0::BIGINT AS gained, sum(weight) AS total, []::VARCHAR[] AS covered, []::VARCHAR[] AS authors
+    FROM (SELECT DISTINCT window_start, keyword, word, weight FROM weighed) GROUP BY window_start, keyword
+    UNION ALL
+    SELECT window_start, keyword, pick + 1, weighed.uri, weighed.author_did,
+           sum(if(word IN covered, 0, weight)) AS more, gained + more, total, covered || list(word),
+           authors || [weighed.author_did]
+    FROM picked JOIN weighed USING (window_start, keyword) WHERE pick < 3 AND weighed.author_did NOT IN authors
+    GROUP BY window_start, keyword, pick, weighed.uri, weighed.author_did, created_at, gained, total, covered, authors
+    QUALIFY row_number() OVER (PARTITION BY window_start, keyword ORDER BY more DESC, created_at, weighed.uri) = 1)
+SELECT window_start, keyword, pick, uri, author_did, gain, if(total > 0, gained / total, 1) AS coverage
+FROM picked WHERE pick > 0"""
+
+
 def trend_community_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each alert, how many communities its authors come from, to tell one circle's trend from a broad one."""
     spread = partial(context.community_spread, communities=author_communities(spark, data_dir), windows=RULES.windows)
@@ -216,6 +258,32 @@ SELECT alert.window_start, alert.keyword, opener.window_start AS story_start, op
 FROM numbered AS alert JOIN stories USING (id) JOIN numbered AS opener ON opener.id = story"""
 
 
+def daily_story_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each day's stories, ranked by the people involved, with their headlines and most answered posts."""
+    digest = digest_table(spark, work_folder(spark, "digest"))
+    publish_digest(stored_posts(spark, data_dir), digest, stored_lexicon(spark, data_dir), RULES)
+    return digest.read().select("digest_date", *summaries.STORY.names)
+
+
+STORY_DIGEST_SQL = f"""
+WITH members AS MATERIALIZED (FROM ({TREND_STORIES_SQL}) JOIN ({sql.KEYWORD_ALERTS}) USING (window_start, keyword)),
+outlines AS (
+    SELECT story_start, story_keyword, max(window_end) AS story_end,
+           first(keyword ORDER BY frequency DESC, window_start, rank) AS headline,
+           list_sort(list(DISTINCT keyword)) AS keywords
+    FROM members GROUP BY ALL),
+answers AS (SELECT reply_to AS answered, count(*) AS replies FROM ({sql.KEPT_POSTS}) WHERE reply_to <> uri GROUP BY 1),
+reach AS (
+    SELECT story_start, story_keyword, count(DISTINCT uri) AS posts, count(DISTINCT author_did) AS unique_authors,
+           first(uri ORDER BY replies DESC NULLS LAST, created_at, uri) AS top_uri,
+           coalesce(max(replies), 0) AS top_replies
+    FROM members JOIN ({_WINDOW_WORDS}) USING (window_start, keyword) LEFT JOIN answers ON answered = uri GROUP BY ALL)
+SELECT {sql.day_of("story_start")} AS digest_date,
+       row_number() OVER (PARTITION BY digest_date ORDER BY unique_authors DESC, story_start, story_keyword)
+           AS digest_rank, *
+FROM outlines JOIN reach USING (story_start, story_keyword)"""
+
+
 def trend_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each of the feed's trends by the likes, reposts and followers behind its posts."""
     frames = read_input(spark, data_dir, "feed_frames")
