@@ -15,6 +15,7 @@ DELIVERY_ORDER = ("ingested_at", "seq")
 LIVE_IDENTITY = ("uri", "created_at")
 
 UNDETERMINED_LANGUAGE = "und"
+LATE, FUTURE_DATED = "late", "future_dated"
 
 
 def dedupe_posts(deliveries: DataFrame) -> DataFrame:
@@ -25,8 +26,8 @@ def dedupe_posts(deliveries: DataFrame) -> DataFrame:
 def timeliness(arrived_at: str, lateness: Lateness) -> Column:
     """'late', 'future_dated' or 'ok'. It depends on the row alone, never on what arrived around it."""
     return (
-        F.when(F.col("created_at") < shift(arrived_at, -lateness.late), "late")
-        .when(F.col("created_at") > shift(arrived_at, lateness.early), "future_dated")
+        F.when(F.col("created_at") < shift(arrived_at, -lateness.late), LATE)
+        .when(F.col("created_at") > shift(arrived_at, lateness.early), FUTURE_DATED)
         .otherwise(OK)
     )
 

@@ -8,6 +8,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from groundswell.session import session_settings, work_folder
 from groundswell.sources.files import Files
@@ -64,5 +65,15 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_STEP_FOLDER, outer)
 
 
+def computed_once(rows: DataFrame, *spread_by: str) -> DataFrame:
+    """``rows`` behind a shuffle that all their readers in one query share. Unlike a cache, this works on a stream.
+
+    Spark reuses a shuffle only if it is the same for every reader, so the rows cross it as one struct, which a
+    generator unpacks: no reader's filters or choice of columns can be pushed below that.
+    """
+    packed = rows.select(F.struct("*").alias("row"))
+    return packed.repartition(*(F.col("row")[name] for name in spread_by)).select(F.inline(F.array("row")))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

@@ -51,7 +51,7 @@ class ServiceMetrics:
         now, number = datetime.now(UTC), int(hashlib.sha256(repr(load).encode()).hexdigest()[:15], 16)
         if self.durations.has_taken(load):
             seconds = _newest_date(self.durations).where(F.col("observation_id") == number).first().duration_seconds
-        _append(self.durations, [(number, self.job.name, self.instance, now, seconds)], load)
+        append_rows(self.durations, [(number, self.job.name, self.instance, now, seconds)], load)
 
         added = {(self.job.histogram, _label(bound)): int(seconds <= float(bound)) for bound in HISTOGRAM_BOUNDS}
         added[self.job.total, ""] = counters.get(self.job.counter, 0)
@@ -61,7 +61,7 @@ class ServiceMetrics:
         if not totals:
             points += [(*series, now - timedelta(seconds=seconds), 0) for series in added]
         target = (self.job.name, self.instance)
-        _append(self.samples, [(metric, *target, labels, ts, float(n)) for metric, labels, ts, n in points], load)
+        append_rows(self.samples, [(metric, *target, labels, ts, float(n)) for metric, labels, ts, n in points], load)
 
     def summary(self) -> DataFrame:
         """For each bound ``le`` its latest count, beside the latest total and the number and sum of all durations."""
@@ -87,14 +87,15 @@ def recorded_samples(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(ServiceMetrics(spark, folder, job).samples.read().drop("lake_date") for job in JOBS)
 
 
+def append_rows(table: Table, rows: Sequence[tuple], load: Load) -> None:
+    """Append a few ``rows`` that a service has measured itself."""
+    columns = pa.table([list(column) for column in zip(*rows, strict=True)], table.schema.names)
+    table.append(table.spark.createDataFrame(columns), load)
+
+
 def _label(bound: str) -> str:
     return f'le="{bound}"'
 
 
 def _newest_date(table: LakeTable) -> DataFrame:
     return table.read(sorted(table.pieces_per_partition())[-1:])
-
-
-def _append(table: Table, rows: Sequence[tuple], load: Load) -> None:
-    columns = pa.table([list(column) for column in zip(*rows, strict=True)], table.schema.names)
-    table.append(table.spark.createDataFrame(columns), load)

@@ -11,15 +11,23 @@ from groundswell.operators.posts import timeliness
 from groundswell.operators.terms import spelled_occurrences, with_spellings
 from groundswell.operators.trends import alert_number, detect_trends
 from groundswell.operators.validation import OK, OUT_OF_ORDER, validate_alerts
-from groundswell.plans.reuse import cached
+from groundswell.plans.reuse import cached, computed_once
 from groundswell.schemas import ALERT, COUNT, LAKE_ALERT, REQUIRED_POST_FIELDS
 from groundswell.session import run_together
 from groundswell.settings import Lateness, Period, TrendRules
 from groundswell.sources.lake import LakeTable
-from groundswell.sources.messages import CONSUMED_POST, REJECTED_MESSAGE, TOPIC_ORDER, decode_posts, encode_alerts
+from groundswell.sources.messages import (
+    CONSUMED_POST,
+    POSITION,
+    REJECTED_MESSAGE,
+    TOPIC_ORDER,
+    decode_posts,
+    encode_alerts,
+)
 from groundswell.sources.table import Load, Table
 from groundswell.sources.topics import Topic
 from groundswell.streaming.metrics import ServiceMetrics
+from groundswell.streaming.progress import StreamProgress
 from groundswell.streaming.service import Flow, Service, SideOutput, with_closing_watermark
 from groundswell.streaming.state import WindowBuffer
 from groundswell.streaming.trends import counts_of
@@ -46,6 +54,12 @@ class ProcessorTables:
         )
 
 
+def judge_messages(messages: DataFrame, lateness: Lateness) -> DataFrame:
+    """Decode ``messages``, and leave the ``status`` 'ok' only to those that are neither late nor future-dated."""
+    status = F.when(F.col("status") == OK, timeliness("appended_at", lateness)).otherwise(F.col("status"))
+    return decode_posts(messages).withColumn("status", status)
+
+
 def processor_service(
     messages: DataFrame,
     alert_topic: Topic,
@@ -55,11 +69,11 @@ def processor_service(
     rules: TrendRules = TrendRules(),
     lateness: Lateness = Lateness(),
     metrics: ServiceMetrics | None = None,
+    progress: StreamProgress | None = None,
 ) -> Service:
     """Detect trends in the timely posts of ``messages``, and quarantine all other messages."""
-    is_ok = F.col("status") == OK
-    status = F.when(is_ok, timeliness("appended_at", lateness)).otherwise(F.col("status"))
-    judged, delay = decode_posts(messages).withColumn("status", status), lateness.watermark_delay
+    is_ok, delay = F.col("status") == OK, lateness.watermark_delay
+    judged = computed_once(judge_messages(progress.observed(messages) if progress else messages, lateness), *POSITION)
     posts = with_closing_watermark(judged.where(is_ok).select(*CONSUMED_POST.names), delay, checkpoint)
     buffer = WindowBuffer(posts, TOPIC_ORDER, checkpoint, rules.windows, lookback=rules.windows.size)
     rejected = SideOutput(
@@ -94,4 +108,4 @@ def processor_service(
         return {"trends_detected": detected}
 
     flow = Flow("windows", buffer.held, write_windows, emits_on_watermark=True, aside=rejected, expire=buffer.expire)
-    return Service(checkpoint, flow, metrics=metrics)
+    return Service(checkpoint, flow, metrics=metrics, progress=progress)

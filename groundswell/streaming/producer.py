@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
 from groundswell.operators.posts import enrich_posts
-from groundswell.operators.validation import OK, conform_posts
+from groundswell.operators.validation import MALFORMED, MISSING_REQUIRED, OK, conform_posts
 from groundswell.plans.reuse import cached
 from groundswell.session import run_together
 from groundswell.settings import HOUR
-from groundswell.sources.feed import POST_COLLECTION, is_rejected_frame, parse_frames
+from groundswell.sources.feed import POST_COLLECTION, SKIPPED, is_rejected_frame, parse_frames
 from groundswell.sources.messages import encode_posts
 from groundswell.sources.table import Load, Table
 from groundswell.sources.topics import Topic
@@ -19,6 +19,8 @@ from groundswell.streaming.metrics import ServiceMetrics
 from groundswell.streaming.service import END_OF_TIME, Flow, Service, keep_stragglers
 from groundswell.streaming.state import first_arrivals
 
+_COUNTERS = {OK: "posts_processed"} | {status: f"frames_{status}" for status in (SKIPPED, MALFORMED, MISSING_REQUIRED)}
+
 
 def producer_service(
     frames: DataFrame,
@@ -37,22 +39,20 @@ def producer_service(
     future-dated posts are published like any other.
     """
 
-    def publish(parsed: DataFrame, load: Load) -> dict[str, int]:
+    def publish(parsed: DataFrame, load: Load) -> None:
         posts = enrich_posts(conform_posts(parsed.where(F.col("status") == OK), "raise"), lexicon)
         with cached(encode_posts(posts, "frame_seq", "relayed_at")) as messages:
-            statuses, *_ = run_together(
+            run_together(
                 parsed.sparkSession,
-                lambda: dict(parsed.groupBy("status").count().collect()),
                 lambda: topic.publish(messages, load),
                 lambda: quarantine.append(parsed.where(is_rejected_frame()), load),
             )
-        published = statuses.pop(OK, 0)
-        return {"posts_processed": published} | {f"frames_{status}": count for status, count in statuses.items()}
 
     # Unreadable lines have no number, so only their text tells them apart.
     frames = frames.withColumn("unnumbered", F.when(F.col("frame_seq").isNull(), F.col("payload")))
     unique = first_arrivals(frames, ["frame_seq", "unnumbered"], "relayed_at", max(disorder, HOUR))
     deadline = F.coalesce("relayed_at", F.lit(END_OF_TIME))
     stragglers = keep_stragglers(frames.drop("unnumbered"), deadline, checkpoint)
-    flow = Flow("posts", parse_frames(unique, collection=collection), publish, aside=stragglers)
+    counted = {name: F.col("status") == status for status, name in _COUNTERS.items()}
+    flow = Flow("posts", parse_frames(unique, collection=collection), publish, aside=stragglers, counted=counted)
     return Service(checkpoint, flow, metrics=metrics)

@@ -7,12 +7,12 @@ import threading
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,7 @@ from groundswell.sources.files import Files
 from groundswell.sources.table import Load, Table
 from groundswell.sources.topics import FolderTopic
 from groundswell.streaming.metrics import ServiceMetrics
+from groundswell.streaming.progress import COUNTED_STATE, StreamProgress
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +70,7 @@ class Flow:
     batch that is replayed after a crash harmless. It may return counters for the service's report.
     ``emits_on_watermark`` is for queries that hold rows back until the watermark passes them.
     ``expire`` is told after each batch up to what time no row can come any more, not even in a replay.
+    ``counted`` names further counters, each of the rows that meet a condition. They cost no pass of their own.
     """
 
     name: str
@@ -77,6 +79,7 @@ class Flow:
     emits_on_watermark: bool = False
     aside: SideOutput | None = None
     expire: Callable[[datetime], None] | None = None
+    counted: Mapping[str, Column] = field(default_factory=dict)
 
 
 @dataclass
@@ -92,13 +95,21 @@ class Service:
     """Flows that run side by side and keep their progress and state under one ``checkpoint`` folder.
 
     The first start fixes the number of state partitions at ``spark.sql.shuffle.partitions``.
+    ``progress`` measures a flow's input by the rows of its side output.
     """
 
-    def __init__(self, checkpoint: str, *flows: Flow, metrics: ServiceMetrics | None = None) -> None:
+    def __init__(
+        self,
+        checkpoint: str,
+        *flows: Flow,
+        metrics: ServiceMetrics | None = None,
+        progress: StreamProgress | None = None,
+    ) -> None:
         self.spark = flows[0].rows.sparkSession
         self.checkpoint = checkpoint
         self.flows = flows
         self.metrics = metrics
+        self.progress = progress
         self.report = Report()
         self._report_lock = threading.Lock()
 
@@ -138,19 +149,21 @@ class Service:
     def _running(self, **trigger: bool | str) -> Iterator[list[StreamingQuery]]:
         """Start all flows, and leave none running however the block ends."""
         queries: list[StreamingQuery] = []
-        try:
-            for flow in self.flows:
-                queries.append(self._start(flow, trigger))
-            yield queries
-        finally:
-            for query in queries:
-                query.stop()
+        with self.progress.listening(queries) if self.progress else nullcontext():
+            try:
+                for flow in self.flows:
+                    queries.append(self._start(flow, trigger))
+                yield queries
+            finally:
+                for query in queries:
+                    query.stop()
 
     def _start(self, flow: Flow, trigger: Mapping[str, bool | str]) -> StreamingQuery:
         # A batch without input is only worth running if moving the watermark releases rows.
         empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flow.emits_on_watermark)}
         mounted = MOUNTED_CHECKPOINT_SETTINGS if Files(self.spark, self.checkpoint).is_mounted else {}
-        with session_settings(self.spark, unchosen(self.spark, STATE_SETTINGS | mounted) | empty_batches):
+        needed = empty_batches | (COUNTED_STATE if self.progress else {})
+        with session_settings(self.spark, unchosen(self.spark, STATE_SETTINGS | mounted) | needed):
             return (
                 _with_side_output(flow)
                 .writeStream.outputMode("append" if flow.emits_on_watermark else "update")
@@ -166,16 +179,25 @@ class Service:
         # The query's id lives in its checkpoint, so a new checkpoint's batches are not taken for replays.
         load = Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         watermark = self._watermark_before(flow, number)
-        batch = batch.where(F.col("deadline").isNull() | (F.col("deadline") <= watermark))
+        is_wanted = F.col("deadline").isNull() | (F.col("deadline") <= watermark)
+        inputs = self.progress.input_measures(F.col("aside")) if self.progress else {}
+        measures = {name: F.count_if(is_wanted & F.col(name).isNotNull()) for name in batch.columns} | inputs
+        observation = Observation()
+        batch = batch.observe(observation, *(value.alias(name) for name, value in measures.items())).where(is_wanted)
         # Spark turns adaptive execution off for the stateful plan; the batch work after it needs it for skew.
         with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), short_lived_steps(spark), cached(batch):
-            sizes = batch.agg(*(F.count(name).alias(name) for name in batch.columns)).first()
+            # This one pass runs the streaming plan, fills the cache and takes all measures.
+            batch.write.format("noop").mode("append").save()
+            sizes = observation.get
+            if self.progress:
+                self.progress.record({name: sizes[name] for name in inputs}, load)
             writes = [
                 partial(output.write, batch.where(F.col(name).isNotNull()).select(f"{name}.*"), load)
                 for name, output in (("main", flow), ("aside", flow.aside))
                 if sizes[name]
             ]
-            counters = Counter(_straggler_counters(sizes["deadline"]))
+            counters = Counter(straggler_counters(sizes["deadline"]))
+            counters.update({name: sizes[name] for name in flow.counted if sizes[name]})
             for counted in run_together(spark, *writes):
                 counters.update(counted)
         if flow.expire:
@@ -211,7 +233,15 @@ def set_aside(stragglers: DataFrame, table: Table, load: Load) -> dict[str, int]
     """Store the ``stragglers`` that a service without a watermark has found itself, and count them for its report."""
     if count := stragglers.count():
         table.append(stragglers, load)
-    return _straggler_counters(count)
+    return straggler_counters(count)
+
+
+def straggler_counters(count: int) -> dict[str, int]:
+    """Warn of ``count`` rows that were set aside, and name them for a service's report."""
+    if not count:
+        return {}
+    log.warning("set aside %d rows that came too far out of order, or after the service was drained", count)
+    return {"rows_behind_watermark": count}
 
 
 def with_end_mark(rows: DataFrame, time: str, checkpoint: str) -> DataFrame:
@@ -233,19 +263,13 @@ def with_closing_watermark(posts: DataFrame, delay: timedelta, checkpoint: str)
 
 def _with_side_output(flow: Flow) -> DataFrame:
     """Both outputs in one stream. Only within one query do they meet the same watermark in the same batch."""
-    main = flow.rows.select(F.struct("*").alias("main"))
+    marks = (F.when(condition, True).alias(name) for name, condition in flow.counted.items())
+    main = flow.rows.select(F.struct("*").alias("main"), *marks)
     if not flow.aside:
         return main.withColumns({"aside": F.lit(None).cast("int"), "deadline": F.lit(None).cast(TIMESTAMP)})
     aside = flow.aside.rows.select(F.struct("*").alias("aside"), flow.aside.deadline.alias("deadline"))
     return main.unionByName(aside, allowMissingColumns=True)
 
 
-def _straggler_counters(count: int) -> dict[str, int]:
-    if not count:
-        return {}
-    log.warning("set aside %d rows that came too far out of order, or after the service was drained", count)
-    return {"rows_behind_watermark": count}
-
-
 def _end_marks(spark: SparkSession, checkpoint: str) -> FolderTopic:
     return FolderTopic(spark, f"{checkpoint}/{_END_MARKS}", record(created_at=TIMESTAMP), "created_at")

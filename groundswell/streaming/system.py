@@ -12,6 +12,7 @@ from groundswell.sources.topics import FolderTopic
 from groundswell.streaming.metrics import JOBS, ServiceMetrics
 from groundswell.streaming.processor import ProcessorTables, processor_service
 from groundswell.streaming.producer import producer_service
+from groundswell.streaming.progress import StreamProgress
 from groundswell.streaming.service import Service
 from groundswell.streaming.serving import Serving, build_serving
 
@@ -46,11 +47,10 @@ def build_system(
     tables = ProcessorTables.under(spark, f"{root}/lake")
     checkpoints, disorder = f"{root}/checkpoints", lateness.disorder
     produced, processed = (metrics and ServiceMetrics(spark, metrics, job) for job in JOBS)
+    settings = (lexicon, rules, lateness, processed, metrics and StreamProgress(spark, metrics))
     return System(
         producer_service(frames, posts, bad_frames, f"{checkpoints}/producer", lexicon, collection, disorder, produced),
-        processor_service(
-            posts.stream(limit), alerts, tables, f"{checkpoints}/processor", lexicon, rules, lateness, processed
-        ),
+        processor_service(posts.stream(limit), alerts, tables, f"{checkpoints}/processor", *settings),
         build_serving(alerts.stream(limit), f"{root}/lake", checkpoints, disorder),
         tables,
     )
