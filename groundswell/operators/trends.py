@@ -31,16 +31,19 @@ def detect_trends(
     only numbers and picks the few terms per window that can reach the top; a second looks up the posts
     behind those. The first pass runs at once, and ``posts`` is worth caching until the second is done.
     """
-    pane = rules.windows.slide
-    growth = term_growth(pane_counts(posts, pane, by), rules.windows, by, rules.min_frequency)
-    rising = growth.where(is_rising(rules) & is_warmed_up(rules))
-    if starting is not None:
-        rising = rising.where(during("window_start", starting))
-    finalists = _finalists(rising, rules, by)
-    evidence = _behind(finalists, each_term(posts, once_per_post=True), pane, by)
-    trends = with_scores(_with_authors_and_samples(evidence, finalists.columns, rules.samples))
-    trends = trends.where(F.col("unique_authors") >= rules.min_authors)
-    return rank_trends(trends, rules.top, [*by, "window_start"]).select(*by, *ALERT.names)
+    return _detect(posts, rules, by, starting)
+
+
+def provisional_trends(
+    posts: DataFrame, rules: TrendRules, arrived_at: str, grace: timedelta, starting: Period | None = None
+) -> DataFrame:
+    """The alerts that each window had ``grace`` after its end, from just the posts that had arrived before then.
+
+    A post that misses one window's deadline still counts for later windows, also as part of their previous one.
+    """
+    slide = rules.windows.slide
+    first_window = shift(floor_time(shift(arrived_at, -grace - rules.windows.size), slide), slide)
+    return _detect(posts.withColumn("first_window", first_window), rules, (), starting, counted_from="first_window")
 
 
 def pane_counts(posts: DataFrame, pane: timedelta, by: Sequence[str] = ()) -> DataFrame:
@@ -57,11 +60,17 @@ def pane_counts(posts: DataFrame, pane: timedelta, by: Sequence[str] = ()) -> Da
     )
 
 
-def term_growth(panes: DataFrame, windows: Windows, by: Sequence[str] = (), min_frequency: int = 1) -> DataFrame:
-    """Score every term, in every window where it has ``min_frequency``, against the adjacent earlier window."""
+def term_growth(
+    panes: DataFrame, windows: Windows, by: Sequence[str] = (), min_frequency: int = 1, counted_from: str | None = None
+) -> DataFrame:
+    """Score every term, in every window where it has ``min_frequency``, against the adjacent earlier window.
+
+    ``counted_from`` may name a column with the first window start that a row of ``panes`` counts for.
+    """
     current = F.col("is_current")
     return (
         in_compared_windows(_gathered(panes, windows, by, min_frequency), "pane_start", windows)
+        .where(_is_counted(counted_from))
         .groupBy(*by, "keyword", "window_start")
         .agg(
             F.sum(F.when(current, F.col("occurrences")).otherwise(0)).alias("frequency"),
@@ -157,6 +166,26 @@ def trends_from_counts(counts: DataFrame, rules: TrendRules) -> DataFrame:
     return rank_trends(trends, rules.top, ["window_start", "window_end"])
 
 
+def _detect(
+    posts: DataFrame, rules: TrendRules, by: Sequence[str], starting: Period | None, counted_from: str | None = None
+) -> DataFrame:
+    pane = rules.windows.slide
+    panes = pane_counts(posts, pane, [*by, counted_from] if counted_from else by)
+    growth = term_growth(panes, rules.windows, by, rules.min_frequency, counted_from)
+    rising = growth.where(is_rising(rules) & is_warmed_up(rules))
+    if starting is not None:
+        rising = rising.where(during("window_start", starting))
+    finalists = _finalists(rising, rules, by)
+    evidence = _behind(finalists, each_term(posts, once_per_post=True), pane, by).where(_is_counted(counted_from))
+    trends = with_scores(_with_authors_and_samples(evidence, finalists.columns, rules.samples))
+    trends = trends.where(F.col("unique_authors") >= rules.min_authors)
+    return rank_trends(trends, rules.top, [*by, "window_start"]).select(*by, *ALERT.names)
+
+
+def _is_counted(counted_from: str | None) -> Column:
+    return F.col("window_start") >= F.col(counted_from) if counted_from else F.lit(True)
+
+
 def _gathered(panes: DataFrame, windows: Windows, by: Sequence[str], min_frequency: int) -> DataFrame:
     """Each term's panes in one task, before they multiply into windows. Even a hot term has one row per pane.
 

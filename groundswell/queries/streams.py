@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
+from groundswell.functions.times import floor_time, from_micros
 from groundswell.operators.monitoring import counter_rates
 from groundswell.queries import sql
 from groundswell.queries.common import RULES, stored_lexicon
 from groundswell.schemas import ALERT, POST
 from groundswell.session import work_folder
+from groundswell.settings import HOUR
 from groundswell.sources.feed import REJECTED_FRAME
 from groundswell.sources.inputs import read_input
 from groundswell.sources.lake import LakeTable
@@ -25,10 +27,12 @@ from groundswell.sources.topics import FolderTopic
 from groundswell.streaming import trackers
 from groundswell.streaming.dashboard import LiveDashboard, dashboard_service
 from groundswell.streaming.drill import replay_with_crash
+from groundswell.streaming.early import LOGGED_ALERT, AlertLog, early_alert_service
 from groundswell.streaming.metrics import recorded_samples
 from groundswell.streaming.posts import archive_service
 from groundswell.streaming.processor import ProcessorTables, processor_service
 from groundswell.streaming.producer import producer_service
+from groundswell.streaming.progress import StreamProgress
 from groundswell.streaming.replay import Replay
 from groundswell.streaming.serving import build_serving
 from groundswell.streaming.system import build_system
@@ -36,6 +40,7 @@ from groundswell.streaming.trackers import Setup, Tracker
 from groundswell.streaming.trends import alert_service
 
 PLANNED_STOPS = (datetime(2024, 3, 5, tzinfo=UTC), datetime(2024, 3, 8, tzinfo=UTC))
+REPORTING_PERIOD = 6 * HOUR
 
 _ARRIVAL_TIMES = {
     "posts": "ingested_at",
@@ -72,7 +77,52 @@ def trend_processor_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _TOPIC_POSTS = f"SELECT * FROM ({sql.DECODED_MESSAGES}) WHERE status = 'ok'"
-TOPIC_ALERTS_SQL = sql.alerts(sql.occurrences(sql.timely(_TOPIC_POSTS, "appended_at", "partition_id, msg_offset")))
+_USED_POSTS = sql.timely(_TOPIC_POSTS, "appended_at", "partition_id, msg_offset")
+TOPIC_ALERTS_SQL = sql.alerts(sql.occurrences(_USED_POSTS))
+
+
+def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log provisional alerts five minutes after their window ends, and confirm or withdraw each when it closes."""
+    replay, folder = _replay(spark, data_dir, "post_messages")
+    log, lexicon = AlertLog(spark, f"{folder}/log"), stored_lexicon(spark, data_dir)
+    quarantine = LakeTable(spark, f"{folder}/quarantine", REJECTED_MESSAGE, "appended_at")
+    replay.through(early_alert_service(replay.stream(), log, quarantine, f"{folder}/checkpoint", lexicon, RULES))
+    return log.read().select(*LOGGED_ALERT.names)
+
+
+_SEEN_BY_DEADLINE = f"""
+    SELECT *, {sql.floor_to("created_at", 5)} + to_minutes(5 * ahead) AS judged
+    FROM uses, range(-1, 3) AS later(ahead) WHERE appended_at < judged + INTERVAL 15 MINUTE"""
+ALERT_LOG_SQL = f"""
+WITH uses AS MATERIALIZED ({sql.occurrences(_USED_POSTS, "appended_at")}),
+lasting AS MATERIALIZED ({sql.alerts("FROM uses")}),
+early AS MATERIALIZED (
+    SELECT {sql.ALERT_FIELDS} FROM ({sql.alerts(_SEEN_BY_DEADLINE, by="judged")}) WHERE window_start = judged)
+SELECT 'provisional' AS status, * FROM early
+UNION ALL SELECT 'confirmed', * FROM lasting SEMI JOIN early USING (window_start, keyword)
+UNION ALL SELECT 'withdrawn', * FROM early ANTI JOIN lasting USING (window_start, keyword)
+UNION ALL SELECT 'added', * FROM lasting ANTI JOIN early USING (window_start, keyword)"""
+
+
+def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the processor, and report every six hours' input, rejects, event-time lag and state from its own samples."""
+    folder, messages = work_folder(spark, "service"), read_input(spark, data_dir, "post_messages")
+    periods = messages.select(F.unix_micros(floor_time("appended_at", REPORTING_PERIOD))).distinct().collect()
+    replay = Replay(messages, "appended_at", f"{folder}/input", sorted(from_micros(start) for (start,) in periods)[1:])
+    topic, tables = FolderTopic(spark, f"{folder}/topic"), ProcessorTables.under(spark, f"{folder}/lake")
+    progress, settings = StreamProgress(spark, f"{folder}/metrics"), (stored_lexicon(spark, data_dir), RULES)
+    service = processor_service(replay.stream(), topic, tables, f"{folder}/checkpoint", *settings, progress=progress)
+    replay.through(service)
+    return progress.report(REPORTING_PERIOD)
+
+
+# The other columns of that report depend on how the batches fall.
+PERIOD_INPUT_SQL = f"""
+SELECT {sql.floor_to("appended_at", 360)} AS period_start, count(*) AS input_rows,
+       count(*) FILTER (status <> 'ok') AS bad_rows,
+       count(*) FILTER (status = 'ok' AND created_at < appended_at - INTERVAL 60 MINUTE) AS late_rows,
+       count(*) FILTER (status = 'ok' AND created_at > appended_at + INTERVAL 5 MINUTE) AS future_rows
+FROM post_messages JOIN ({sql.DECODED_MESSAGES}) USING (partition_id, msg_offset, appended_at) GROUP BY ALL"""
 
 
 def topic_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +175,8 @@ def trend_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "recovery-drill")
     replay = Replay(read_input(spark, data_dir, "posts"), "ingested_at", f"{folder}/input", PLANNED_STOPS)
     alerts = LakeTable(spark, f"{folder}/alerts", ALERT, "window_start")
-    lexicon = stored_lexicon(spark, data_dir)
-    replay_with_crash(replay, alert_service(replay.stream(), alerts, f"{folder}/checkpoint", lexicon, RULES))
+    service = alert_service(replay.stream(), alerts, f"{folder}/checkpoint", stored_lexicon(spark, data_dir), RULES)
+    replay_with_crash(replay, service, crashing_run=replay.cuts.index(PLANNED_STOPS[0]) + 2)
     return alerts.read().drop("lake_date")
 
 
