@@ -1,6 +1,6 @@
 """Keep the overview panels current from a stream of monitoring samples."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.times import EPOCH, from_micros
 from groundswell.operators.dashboard import PANEL_POINT, DashboardView, overview_panels
 from groundswell.schemas import METRIC_SAMPLE
-from groundswell.settings import Period
+from groundswell.settings import Lateness, Period
 from groundswell.sources.lake import LakeTable
 from groundswell.sources.table import Load, Table
 from groundswell.streaming.service import END_OF_TIME, Flow, Service, set_aside, straggler_table, with_end_mark
@@ -40,6 +40,8 @@ def dashboard_service(
 
     A refresh is due once a sample more than ``disorder`` after it has come, and is then final. A sample that
     has missed its refresh still counts in later ones, and is listed among the service's stragglers.
+    A wrong clock cannot hurry the refreshes: samples dated after the present are only listed there, and those of
+    one instant that is far ahead of all others wait until a second one bears it out.
     ``refresh`` and ``disorder`` must stay the same for one ``checkpoint``.
     """
     if refresh <= timedelta(0):
@@ -49,24 +51,27 @@ def dashboard_service(
 
     def due_refreshes(seen: DataFrame) -> tuple[datetime | None, datetime | None]:
         """The first refresh that shows any of the samples ``seen``, and the last that they make due."""
-        instant = F.when(F.col("ts") < END_OF_TIME, F.unix_micros("ts"))
-        oldest, newest, has_ended = seen.agg(F.min(instant), F.max(instant), F.max("ts") >= END_OF_TIME).first()
-        if oldest is None:
+        instants = seen.where(F.col("ts") < END_OF_TIME).select(F.unix_micros("ts").alias("instant")).distinct()
+        latest = [from_micros(instant) for (instant,) in instants.orderBy(F.desc("instant")).take(2)]
+        oldest, has_ended = seen.agg(F.min(F.unix_micros("ts")), F.max("ts") >= END_OF_TIME).first()
+        if len(latest) < (1 if has_ended else 2):
             return None, None
-        reached = from_micros(newest) if has_ended else from_micros(newest) - disorder - refresh
+        is_lone = latest[0] - latest[-1] > DashboardView.lookback
+        reached = latest[0] if has_ended else latest[1 if is_lone else 0] - disorder - refresh
         return _round_up(from_micros(oldest), refresh), _round_up(reached, refresh)
 
     def write(batch: DataFrame, load: Load) -> dict[str, int] | None:
         if recent.has_taken(load):
             return None
         known = recent.read()
-        seen = batch.select(*known.columns).unionByName(known)
+        is_ahead = (F.col("ts") > datetime.now(UTC) + Lateness.early) & (F.col("ts") != END_OF_TIME)
+        seen = batch.where(~is_ahead).select(*known.columns).unionByName(known)
         (_, done), (first, last) = due_refreshes(known), due_refreshes(seen)
         if last != done:
             view = DashboardView(last, last - (done + refresh if done else first), refresh)
             dashboard.history.append(overview_panels(seen, view), load)
             dashboard.served.replace(dashboard.history.read_period(Period(last - span, last + refresh)), load=load)
-        counters = set_aside(batch.where(F.col("ts") <= done), stragglers, load) if done else None
+        counters = set_aside(batch.where(is_ahead | (F.col("ts") <= done)), stragglers, load)
         # The samples are committed last: a replay of this batch must find the same refreshes due.
         recent.replace(seen.where(F.col("ts") > last - refresh - DashboardView.lookback) if last else seen, load=load)
         return counters

@@ -17,26 +17,26 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # A state partition costs files and commits in every batch, so it should not be nearly empty.
 _MIN_ROWS_PER_PARTITION = 2_000
-_MAX_ROWS_PER_PARTITION = 250_000
+MAX_ROWS_PER_PARTITION = 250_000
 
 
 class Replay:
     """Lands ``rows`` in a folder, in consecutive slices of their column ``arrived_at``.
 
-    Without explicit ``cuts``, the slices are of similar size and grow in number with the capture, so a
-    micro-batch stays bounded. There are always at least two, so that a service stops and resumes.
+    The slices grow in number with the capture, so a micro-batch stays bounded, and one also ends at each of the
+    planned ``stops``. Without those there are at least two, so that a service stops and resumes.
     """
 
-    def __init__(self, rows: DataFrame, arrived_at: str, folder: str, cuts: Sequence[datetime] | None = None) -> None:
+    def __init__(self, rows: DataFrame, arrived_at: str, folder: str, stops: Sequence[datetime] | None = None) -> None:
         self.spark = rows.sparkSession
         self.rows = rows
         self.arrived_at = arrived_at
         self.landed = FolderTopic(self.spark, folder, rows.schema, arrived_at)
         size = rows.count()
         most_partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
-        slices = max(2, math.ceil(size / (most_partitions * _MAX_ROWS_PER_PARTITION)))
-        self.cuts = self._even_cuts(slices) if cuts is None else sorted(cuts)
-        self.partitions = min(most_partitions, size // (slices * _MIN_ROWS_PER_PARTITION) + 1)
+        slices = max(math.ceil(size / (most_partitions * MAX_ROWS_PER_PARTITION)), 2 if stops is None else 1)
+        self.cuts = sorted({*self._even_cuts(slices), *(stops or ())})
+        self.partitions = min(most_partitions, size // ((len(self.cuts) + 1) * _MIN_ROWS_PER_PARTITION) + 1)
 
     def stream(self) -> DataFrame:
         """The landed rows, a slice to a batch."""
@@ -65,6 +65,7 @@ class Replay:
                 self.catch_up(service, is_last)
 
     def _even_cuts(self, slices: int) -> list[datetime]:
-        shares = [number / slices for number in range(1, slices)]
+        if not (shares := [number / slices for number in range(1, slices)]):
+            return []
         (cuts,) = self.rows.agg(F.percentile_approx(F.unix_micros(self.arrived_at), shares)).first()
         return sorted(set(map(from_micros, cuts or [])))

@@ -1,5 +1,6 @@
 """What a service loses, keeps and records when it runs for long or falls behind."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,7 @@ from groundswell.streaming.dashboard import LiveDashboard, dashboard_service
 from groundswell.streaming.metrics import PRODUCER, ServiceMetrics, recorded_samples
 from groundswell.streaming.processor import ProcessorTables, processor_service
 from groundswell.streaming.producer import producer_service
+from groundswell.streaming.replay import Replay
 from groundswell.streaming.service import STRAGGLERS
 from groundswell.streaming.serving import build_serving
 from groundswell.streaming.trackers import Setup
@@ -149,3 +151,19 @@ def test_a_refresh_waits_for_its_samples_and_the_served_range_moves_on(spark, tm
     assert tuples_of(dashboard.read(), "eval_at", "value", "on_display") == [
         (at(minute), minute == 0, minute == 5) for minute in range(6)
     ]
+
+
+def test_samples_with_a_fast_clock_leave_the_other_series_on_display(spark, tmp_path):
+    source, dashboard = Source(spark, tmp_path, METRIC_SAMPLE, "ts"), LiveDashboard(spark, str(tmp_path))
+    service = dashboard_service(source.stream, dashboard, f"{tmp_path}/checkpoint", MINUTE, 2 * MINUTE)
+    ahead = [sample(1.0, at(days=days), instance="fast") for days in (1, 99_998, 99_999)]
+    source.feed(service, [sample(1.0, at(0)), *ahead])
+    assert source.feed(service, [sample(1.0, at(n)) for n in range(1, 6)]).counters == {"rows_behind_watermark": 2}
+    assert tuples_of(dashboard.served.read(), "instance", "eval_at") == [("test:1", at(n)) for n in (2, 3, 4)]
+
+
+def test_planned_stops_do_not_lift_the_bound_on_a_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("groundswell.streaming.replay.MAX_ROWS_PER_PARTITION", 10)
+    replay = Replay(make(spark, [post("", at(n)) for n in range(100)]), "ingested_at", str(tmp_path), [at(7)])
+    assert at(7) in replay.cuts
+    assert max(end - start for start, end in pairwise([at(0), *replay.cuts, at(99)])) <= 20 * MINUTE
