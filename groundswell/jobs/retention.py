@@ -1,6 +1,9 @@
 """Keep hourly summaries of monitoring samples for good, and the samples themselves only for a while."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +44,14 @@ RETENTION_RUN = record(
 _SERIES_HOUR = [*SERIES, "hour_start"]
 
 
+class _Change(NamedTuple):
+    """What the two tables are to hold for some ``dates``, and for any that they lack so far."""
+
+    dates: list[str]
+    hourly: DataFrame
+    raw: DataFrame
+
+
 class MetricStore:
     """Tables under ``root`` of ``raw`` samples, ``hourly`` summaries, and the ``runs`` that have filled them."""
 
@@ -49,6 +60,7 @@ class MetricStore:
         self.raw = LakeTable(spark, f"{root}/raw", METRIC_SAMPLE, "ts")
         self.hourly = LakeTable(spark, f"{root}/hourly", HOURLY_SUMMARY, "hour_start")
         self.runs = Table(spark, f"{root}/runs", RETENTION_RUN)
+        self._open_accounts = Table(spark, f"{root}/open-accounts", RETENTION_RUN)
 
     def add(self, samples: DataFrame, now: datetime) -> None:
         """Add ``samples`` to both tables, then expire the raw ones that are older than the retention at ``now``.
@@ -56,30 +68,61 @@ class MetricStore:
         Samples may be new or given before, and count once. Where an hour's raw samples have expired, one that
         lies between the first and the last of its summary is taken to be a repeat.
         """
-        samples, horizon = readings(samples), now - self.retention
-        dates = self.hourly.partitions_of(samples.select(F.col("ts").alias("hour_start")))
-        rewritten = [*dates, *self.raw.dates_before(horizon + DAY)]
-        with cached(self.raw.read(rewritten).drop("lake_date").unionByName(samples).distinct()) as held:
-            # Summaries are committed first, so that no sample expires before it has been counted.
-            self.hourly.replace(_brought_up_to_date(self.hourly.read(rewritten).drop("lake_date"), held), rewritten)
-            self.raw.replace(held.where(F.col("ts") >= horizon), rewritten)
+        with self._planned(samples, now) as change:
+            self._apply(change)
 
     def run(self, samples: DataFrame, now: datetime) -> None:
-        """``add`` the samples and account for that in ``runs``. A run that has finished is not made again."""
+        """``add`` the samples and account for that in ``runs``. A run that has finished is not made again.
+
+        The account is drawn up before anything changes, so a run that is restarted reports the same figures.
+        """
         load = Load(f"run at {now.timestamp()}", 0)
         if self.runs.has_taken(load):
             return
-        raw_before, hourly_before = self.raw.read(), self.hourly.read()
-        self.add(samples, now)
+        with self._planned(samples, now) as change:
+            self._open_accounts.append(self._account(change, now), load)
+            self._apply(change)
+        self.runs.append(self._open_accounts.read().where(F.col("run_at") == now), load)
+
+    def run_daily(self, samples: DataFrame, time_of_day: timedelta) -> None:
+        """Catch up on a daily schedule: each sample goes to the first run after it, and idle days are skipped."""
+        for start, rows in arrivals(samples, "ts", DAY, time_of_day):
+            self.run(rows, start + DAY)
+
+    def summaries(self) -> DataFrame:
+        """The hourly summaries, each with ``raw_kept``: how many of its samples are still held."""
+        kept = self.raw.read().groupBy(*SERIES, floor_time("ts", HOUR).alias("hour_start")).count()
+        summaries = self.hourly.read().drop("first_at", "last_at", "lake_date")
+        return summaries.join(kept.withColumnRenamed("count", "raw_kept"), _SERIES_HOUR, "left").fillna(0, "raw_kept")
+
+    @contextmanager
+    def _planned(self, samples: DataFrame, now: datetime) -> Iterator[_Change]:
+        samples, horizon = readings(samples), now - self.retention
+        touched = self.hourly.partitions_of(samples.select(F.col("ts").alias("hour_start")))
+        dates = [*touched, *self.raw.dates_before(horizon + DAY)]
+        with cached(self.raw.read(dates).drop("lake_date").unionByName(samples).distinct()) as held:
+            summaries = _brought_up_to_date(self.hourly.read(dates).drop("lake_date"), held)
+            with cached(summaries.select(*HOURLY_SUMMARY.names)) as hourly:
+                yield _Change(dates, hourly, held.where(F.col("ts") >= horizon))
+
+    def _apply(self, change: _Change) -> None:
+        # Summaries are committed first, so that no sample expires before it has been counted.
+        self.hourly.replace(change.hourly, change.dates)
+        self.raw.replace(change.raw, change.dates)
+
+    def _account(self, change: _Change, now: datetime) -> DataFrame:
+        def after(table: LakeTable, rows: DataFrame) -> DataFrame:
+            return table.read(set(table.pieces_per_partition()) - set(change.dates)).drop("lake_date").unionByName(rows)
+
         gained = F.col("samples") - F.coalesce("before", F.lit(0))
         raw = {
-            "rows_before": raw_before.agg(F.count("*")),
-            "raw_rows": self.raw.read().agg(F.count("*")),
-            "oldest_raw": self.raw.read().agg(F.min("ts")),
+            "rows_before": self.raw.read().agg(F.count("*")),
+            "raw_rows": after(self.raw, change.raw).agg(F.count("*")),
+            "oldest_raw": after(self.raw, change.raw).agg(F.min("ts")),
         }
-        account = (
-            self.hourly.read()
-            .join(hourly_before.select(*_SERIES_HOUR, F.col("samples").alias("before")), _SERIES_HOUR, "left")
+        return (
+            after(self.hourly, change.hourly)
+            .join(self.hourly.read().select(*_SERIES_HOUR, F.col("samples").alias("before")), _SERIES_HOUR, "left")
             .agg(
                 F.coalesce(F.sum(gained), F.lit(0)).alias("loaded"),
                 F.count_if(F.col("samples") > F.col("before")).alias("summaries_extended"),
@@ -89,18 +132,6 @@ class MetricStore:
             .withColumns({name: figure.scalar() for name, figure in raw.items()})
             .withColumns({"run_at": F.lit(now), "expired": F.col("rows_before") + F.col("loaded") - F.col("raw_rows")})
         )
-        self.runs.append(account, load)
-
-    def run_daily(self, samples: DataFrame, time_of_day: timedelta) -> None:
-        """Catch up on a daily schedule: each sample goes to the first run after it, and idle days are skipped."""
-        for start, rows in arrivals(samples, "ts", DAY, time_of_day):
-            self.run(rows, start + DAY)
-
-    def summaries(self) -> DataFrame:
-        """The hourly summaries, each with ``raw_kept``: how many of its samples are still held."""
-        kept = self.raw.read().groupBy(*SERIES, floor_time("ts", HOUR).alias("hour_start")).count()
-        summaries = self.hourly.read().drop("first_at", "last_at", "lake_date")
-        return summaries.join(kept.withColumnRenamed("count", "raw_kept"), _SERIES_HOUR, "left").fillna(0, "raw_kept")
 
 
 def _brought_up_to_date(stored: DataFrame, held: DataFrame) -> DataFrame:

@@ -157,3 +157,13 @@ def test_two_runs_on_new_samples_equal_one_on_all(spark, tmp_path):
     assert_same_rows(split.summaries(), whole.summaries())
     assert_same_rows(split.raw.read(), whole.raw.read())
     assert tuples_of(split.runs.read()) == [(at(120), 5, 2, 0, 3, at(10), 3, 5), (at(150), 4, 2, 3, 5, at(50), 4, 9)]
+
+
+def test_a_run_that_stops_before_its_account_reports_what_it_did(spark, tmp_path, monkeypatch):
+    store = MetricStore(spark, str(tmp_path), 2 * HOUR)
+    samples = make(spark, [sample(float(minute), at(minute)) for minute in (-3000, -2990, 10, 70, 110)], METRIC_SAMPLE)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store.runs, "append", lambda *_: 1 / 0)
+        store.run(samples, at(120))
+    store.run(samples, at(120))
+    assert tuples_of(store.runs.read()) == [(at(120), 5, 2, 0, 3, at(10), 3, 5)]
