@@ -11,13 +11,20 @@ from pyspark.sql.types import StructType
 
 from groundswell.plans.joins import absent_from
 from groundswell.plans.ranking import Order, first_per_key
-from groundswell.plans.reuse import cached
+from groundswell.plans.reuse import cached, materialize, short_lived_steps
 from groundswell.schemas import BINARY, record
+from groundswell.session import session_settings
 from groundswell.sources.table import Load, Table
 
 _BUCKET_COUNT = "_buckets"
 _INDEX_ENTRY = record(fingerprint=BINARY)
 
+# Files are sorted by key, so with short pages Parquet's own page index leads a look-up to a few kilobytes.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
+# Up to this many keys are pushed down one by one. Far more would overflow the stack of Parquet's filters.
+MOST_PUSHED_KEYS = 400
+_PUSH_EACH_KEY = {"spark.sql.parquet.pushdown.inFilterThreshold": str(MOST_PUSHED_KEYS)}
+
 
 class BucketedTable(Table):
     """A table whose files are bucketed by ``key``, so that a join on it shuffles only the other side.
@@ -41,7 +48,7 @@ class BucketedTable(Table):
 
     def _write(self, rows: DataFrame, piece: str, split_by: Column | None) -> list[str]:
         folder = f"piece={piece}"
-        writer = self._with_partition(rows).repartition(self.buckets, self.key).write
+        writer = self._with_partition(rows).repartition(self.buckets, self.key).write.options(**_SHORT_PAGES)
         with _catalog_entry(rows.sparkSession) as name:
             writer.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(
                 name, "parquet", path=self._files.path(folder)
@@ -53,7 +60,8 @@ class FirstRows:
     """Adds to ``table`` only the rows whose text ``key`` none of its partitions holds yet.
 
     Keys are looked up in a bucketed index of 128-bit fingerprints. The index records which version of the
-    table it describes, and is rebuilt if a crash or another job has left it behind.
+    table it describes, and is rebuilt if a crash or another job has left it behind. A load of up to
+    ``MOST_PUSHED_KEYS`` rows reads only the pages that could hold its keys; a larger one scans the index.
     """
 
     def __init__(self, table: Table, key: str) -> None:
@@ -65,7 +73,9 @@ class FirstRows:
         """Add the new ones of ``rows``, which are unique by the key."""
         if self.table.has_taken(load):
             return
-        with cached(rows), cached(self.unseen(rows)) as new:
+        with session_settings(self.table.spark, _PUSH_EACH_KEY), short_lived_steps(self.table.spark), cached(rows):
+            # A cache would not do: writing to the table drops those that have read from under its path.
+            new = materialize(self.unseen(rows))
             self.table.append(new, load)
             self._index.append(new, Load("table", self.table.version))
 
@@ -74,7 +84,10 @@ class FirstRows:
         current = Load("table", self.table.version)
         if current.number and not self._index.has_taken(current):
             self._index.replace(self.table.read().select(self._fingerprint), load=current)
-        return absent_from(rows.select("*", self._fingerprint), self._index.read(), ["fingerprint"])
+        known, some = self._index.read(), rows.select(self._fingerprint).take(MOST_PUSHED_KEYS + 1)
+        if len(some) <= MOST_PUSHED_KEYS:
+            known = known.where(F.col("fingerprint").isin([fingerprint for (fingerprint,) in some]))
+        return absent_from(rows.select("*", self._fingerprint), known, ["fingerprint"])
 
 
 @dataclass(frozen=True)

@@ -86,6 +86,20 @@ def test_the_index_of_keys_catches_up_with_other_writers_and_survives_merging(sp
     assert texts(lake.read()) == {"first", "edge", "second", "third", *"abcd"} and lake.read().count() == 8
 
 
+def test_a_small_load_reads_a_small_part_of_a_large_index(spark, tmp_path):
+    stored = spark.range(300_000).selectExpr("string(id) AS uri")
+    unique, context = FirstRows(Table(spark, str(tmp_path), stored.schema.toNullable()), "uri"), spark.sparkContext
+    unique.insert(stored)
+    context.setJobGroup("small load", "")
+    unique.insert(spark.range(299_998, 300_002).selectExpr("string(id) AS uri"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup("small load"))
+    stages = map(context._jsc.sc().statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    assert 0 < sum(stage.inputRecords() for stage in stages) < 17_000
+    assert unique.table.read().count() == 300_002
+
+
 def test_a_snapshot_can_be_replaced_by_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path), DELIVERY)
     assert table.read().count() == 0
