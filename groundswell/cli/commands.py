@@ -12,9 +12,11 @@ from groundswell.cli.options import OptionGroup, option, required
 from groundswell.functions.text import Lexicon
 from groundswell.jobs import maintenance
 from groundswell.jobs.alerts import backfill_alerts, rebuild_alerts
+from groundswell.jobs.digest import digest_table, publish_digest
 from groundswell.jobs.loads import load_posts
 from groundswell.jobs.retention import RAW_RETENTION, MetricStore
 from groundswell.jobs.revisions import RevisedTrends
+from groundswell.models import segmentation
 from groundswell.operators.dashboard import PANEL_POINT, DashboardView, overview_panels
 from groundswell.operators.monitoring import counter_rates
 from groundswell.operators.posts import dedupe_posts
@@ -28,10 +30,12 @@ from groundswell.sources.messages import CONSUMED_POST, REJECTED_MESSAGE
 from groundswell.sources.table import Table, open_table
 from groundswell.sources.topics import FolderTopic, open_topic
 from groundswell.streaming.dashboard import LiveDashboard, dashboard_service
+from groundswell.streaming.early import AlertLog, early_alert_service
 from groundswell.streaming.metrics import PROCESSOR, PRODUCER, ServiceMetrics, recorded_samples
 from groundswell.streaming.posts import archive_service
 from groundswell.streaming.processor import ProcessorTables, processor_service
 from groundswell.streaming.producer import producer_service
+from groundswell.streaming.progress import StreamProgress
 from groundswell.streaming.service import Service
 from groundswell.streaming.serving import build_serving
 from groundswell.streaming.system import build_system
@@ -111,7 +115,8 @@ def process(spark: SparkSession, args: Namespace) -> None:
     messages, alerts = open_topic(spark, args.topic).stream(args.limit), open_topic(spark, args.alert_topic)
     tables, settings = ProcessorTables.under(spark, args.lake), (_lexicon(spark, args), args.rules, args.lateness)
     metrics = args.metrics and ServiceMetrics(spark, args.metrics, PROCESSOR)
-    services = {"processor": processor_service(messages, alerts, tables, args.checkpoint, *settings, metrics)}
+    gauges = args.metrics and StreamProgress(spark, args.metrics)
+    services = {"processor": processor_service(messages, alerts, tables, args.checkpoint, *settings, metrics, gauges)}
     if args.serve:
         services |= build_serving(alerts.stream(args.limit), args.lake, args.checkpoint, args.disorder).services
     _serve(args, **services)
@@ -133,6 +138,34 @@ def run(spark: SparkSession, args: Namespace) -> None:
     _serve(args, producer=system.producer, processor=system.processor, **system.serving.services)
 
 
+@command(
+    _POST_TOPIC,
+    required("--log", "lake table of provisional alerts and what became of them"),
+    option("--alert-topic", f"a topic that gets the same rows: {_TOPIC_ADDRESS}"),
+    option("--grace", "how long after its end a window is first judged; a slide if not given", type=options.duration),
+    _QUARANTINE,
+    _CHECKPOINT,
+    _STOP_WORDS,
+    options.running,
+    options.trend_rules,
+    options.lateness,
+)
+def alert(spark: SparkSession, args: Namespace) -> None:
+    """Raise provisional alerts minutes after a window ends, and confirm or withdraw them when it closes."""
+    service = early_alert_service(
+        open_topic(spark, args.topic).stream(args.limit),
+        AlertLog(spark, args.log),
+        LakeTable(spark, args.quarantine, REJECTED_MESSAGE, "appended_at"),
+        args.checkpoint,
+        _lexicon(spark, args),
+        args.rules,
+        args.lateness,
+        args.grace,
+        args.alert_topic and open_topic(spark, args.alert_topic),
+    )
+    _serve(args, alerter=service)
+
+
 @command(_POST_TOPIC, _POSTS, _QUARANTINE, _CHECKPOINT, options.running)
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Archive the post topic into a lake table: each post once, however late it comes."""
@@ -162,11 +195,36 @@ def track(spark: SparkSession, args: Namespace) -> None:
         _deliver(tracker.read(), args)
 
 
-@command(_DELIVERIES, _ALERTS, _STOP_WORDS, options.trend_rules)
+@command(_DELIVERIES, required("--vocabulary", "table for the words"))
+def learn(spark: SparkSession, args: Namespace) -> None:
+    """Learn the words of text that is written without spaces, and replace the vocabulary table with them."""
+    clauses = segmentation.clause_occurrences(dedupe_posts(read_checked(spark, args.deliveries, DELIVERY)))
+    Table(spark, args.vocabulary, segmentation.VOCABULARY).replace(segmentation.learn_vocabulary(clauses))
+
+
+@command(
+    _DELIVERIES,
+    _ALERTS,
+    _STOP_WORDS,
+    option("--vocabulary", "table of learned words, by which to split text that has no spaces"),
+    option("--respell", "count rare misspellings towards the common spelling", action="store_true"),
+    options.trend_rules,
+)
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Detect trends in delivered posts, and replace the whole alert table with them."""
     posts = dedupe_posts(read_checked(spark, args.deliveries, DELIVERY))
-    rebuild_alerts(posts, LakeTable(spark, args.alerts, LAKE_ALERT, "window_start"), _lexicon(spark, args), args.rules)
+    if args.vocabulary:
+        words, clauses = open_table(spark, args.vocabulary).read(), segmentation.clause_occurrences(posts)
+        posts = segmentation.with_spaced_text(posts, segmentation.split_clauses(clauses, words))
+    alerts = LakeTable(spark, args.alerts, LAKE_ALERT, "window_start")
+    rebuild_alerts(posts, alerts, _lexicon(spark, args), args.rules, respell=args.respell)
+
+
+@command(_DELIVERIES, required("--stories", "table of each day's stories"), _STOP_WORDS, options.trend_rules)
+def digest(spark: SparkSession, args: Namespace) -> None:
+    """Group the trends of delivered posts into ranked stories, and replace those of their dates."""
+    posts = dedupe_posts(read_checked(spark, args.deliveries, DELIVERY))
+    publish_digest(posts, digest_table(spark, args.stories), _lexicon(spark, args), args.rules)
 
 
 @command(
@@ -233,6 +291,16 @@ def rates(spark: SparkSession, args: Namespace) -> None:
     _deliver(counter_rates(recorded_samples(spark, args.metrics)).orderBy("window_start", ascending=False), args)
 
 
+@command(
+    required("--metrics", "folder in which the processor has recorded its progress"),
+    option("--period", "length of the periods of arrival time to sum up", type=options.duration, default="6h"),
+    _OUTPUT,
+)
+def progress(spark: SparkSession, args: Namespace) -> None:
+    """Report the processor's input, rejects, event-time lag and state size."""
+    _deliver(StreamProgress(spark, args.metrics).report(args.period).orderBy("period_start", ascending=False), args)
+
+
 @command(
     required("--samples", "Parquet input of new monitoring samples"),
     required("--root", "folder for the tables of raw samples, hourly summaries and runs"),

@@ -6,7 +6,7 @@ from groundswell.cli import main
 from groundswell.schemas import METRIC_SAMPLE
 from groundswell.session import session_settings
 from groundswell.sources.table import open_table
-from tests.builders import at, change, crowd, make, sample
+from tests.builders import at, change, crowd, make, post, sample
 from tests.compare import tuples_of
 
 
@@ -53,6 +53,13 @@ def test_the_whole_system_notifies_and_records_its_own_metrics(spark, tmp_path,
     run("rates --metrics @out/metrics --output @rates")
     increases = spark.read.parquet(f"{tmp_path}/rates").groupBy("metric").max("increase")
     assert tuples_of(increases) == [("posts_processed_total", 5), ("trends_detected_total", 2)]
+    run("progress --metrics @out/metrics --output @progress")
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/progress"), "period_start", "input_rows") == [(at(0), 5)]
+    run("alert --topic @out/topics/posts --log @log --quarantine @bad --checkpoint @early WORDS --drain --grace 0s")
+    assert tuples_of(open_table(spark, f"{tmp_path}/log").read().groupBy("status").count()) == [
+        ("confirmed", 2),
+        ("provisional", 2),
+    ]
     run("revise --frames @frames --root @revised WORDS")
     assert open_table(spark, f"{tmp_path}/revised/alert_changes").read().count() == 2
 
@@ -105,3 +112,16 @@ def test_the_dashboard_ends_at_the_given_time(spark, tmp_path, run):
 def test_wrong_settings_are_usage_errors(run, wrong):
     with pytest.raises(SystemExit, match="2"):
         run(f"detect --deliveries @deliveries --alerts @alerts WORDS {wrong}")
+
+
+def test_learned_words_and_corrected_spellings_trend_and_make_the_digest(spark, tmp_path, run):
+    clauses = [post(f"{one}ひまわり{other}", at(1), one) for one, other in zip("あいうえお", "かきくけこ", strict=True)]
+    spellings = [*crowd("eclipse", at(days=-1), 10), *crowd("eclipse", at(1), 4), post("eclipze", at(1))]
+    make(spark, clauses + spellings).write.parquet(f"{tmp_path}/posts")
+    settings = "--deliveries @posts WORDS --slide 10m --observed-from 2024-03-03T12:00"
+    run("learn --deliveries @posts --vocabulary @words")
+    run(f"detect --alerts @alerts --vocabulary @words --respell {settings}")
+    alerts = open_table(spark, f"{tmp_path}/alerts").read()
+    assert tuples_of(alerts, "keyword", "frequency") == [("eclipse", 5), ("ひまわり", 5)]
+    run(f"digest --stories @stories --min-frequency 4 {settings}")
+    assert tuples_of(open_table(spark, f"{tmp_path}/stories").read(), "headline", "posts") == [("eclipse", 4)]

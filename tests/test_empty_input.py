@@ -27,6 +27,16 @@ NAMES = [
     "post_topics",
     "similar_keywords",
     "automated_author_scores",
+    "unspaced_text_words",
+    "whole_phrases",
+    "canonical_keyword_trends",
+    "keyword_significance",
+    "keyword_slow_rises",
+    "schema_drift_report",
+    "trend_telling_examples",
+    "daily_story_digest",
+    "stream_early_alerts",
+    "stream_progress_metrics",
 ]
 
 

@@ -15,6 +15,7 @@ STATEMENTS = {
     records.alert_messages_publish: records.PUBLISHED_ALERTS_SQL,
     records.topic_offset_audit: records.OFFSET_AUDIT_SQL,
     records.arrival_lateness_profile: records.LATENESS_PROFILE_SQL,
+    records.schema_drift_report: records.FIELD_SIGHTINGS_SQL,
     text.post_hashtags: text.POST_HASHTAGS_SQL,
     text.post_mentions: text.POST_MENTIONS_SQL,
     text.post_languages: text.POST_LANGUAGES_SQL,
@@ -23,14 +24,19 @@ STATEMENTS = {
     text.keyword_dictionary: text.KEYWORD_DICTIONARY_SQL,
     text.phrase_collocations: text.COLLOCATIONS_SQL,
     text.stop_word_candidates: text.STOP_WORD_CANDIDATES_SQL,
+    text.whole_phrases: text.WHOLE_PHRASES_SQL,
+    text.keyword_canonical_forms: text.CANONICAL_FORMS_SQL,
     counts.keyword_window_counts: counts.WINDOW_COUNTS_SQL,
     counts.keyword_sample_posts: counts.SAMPLE_POSTS_SQL,
     counts.keyword_growth: counts.KEYWORD_GROWTH_SQL,
     counts.top_keywords_hourly: counts.HOURLY_TOP_KEYWORDS_SQL,
     counts.keyword_seasonal_spikes: counts.SEASONAL_SPIKES_SQL,
     counts.keyword_decayed_scores: counts.DECAYED_SCORES_SQL,
+    counts.keyword_significance: counts.SIGNIFICANT_KEYWORDS_SQL,
+    counts.keyword_slow_rises: counts.SLOW_RISES_SQL,
     trends.detect_trends: trends.KEYWORD_TRENDS_SQL,
     trends.phrase_trends: trends.PHRASE_TRENDS_SQL,
+    trends.canonical_keyword_trends: trends.CANONICAL_TRENDS_SQL,
     trends.hashtag_trends: trends.HASHTAG_TRENDS_SQL,
     trends.language_trends: trends.LANGUAGE_TRENDS_SQL,
     trends.mention_trends: trends.MENTION_TRENDS_SQL,
@@ -40,6 +46,8 @@ STATEMENTS = {
     trends.trend_drivers: trends.TREND_DRIVERS_SQL,
     trends.related_keywords: trends.RELATED_KEYWORDS_SQL,
     trends.trend_stories: trends.TREND_STORIES_SQL,
+    trends.trend_telling_examples: trends.TELLING_EXAMPLES_SQL,
+    trends.daily_story_digest: trends.STORY_DIGEST_SQL,
     trends.trend_engagement: trends.TREND_ENGAGEMENT_SQL,
     history.current_trends: history.CURRENT_TRENDS_SQL,
     history.counts_rollup: history.COUNTS_ROLLUP_SQL,
@@ -56,6 +64,7 @@ STATEMENTS = {
     lake.alerts_upsert: lake.LATEST_ALERTS_SQL,
     streams.feed_producer_service: streams.PRODUCED_POSTS_SQL,
     streams.trend_processor_service: streams.TOPIC_ALERTS_SQL,
+    streams.stream_early_alerts: streams.ALERT_LOG_SQL,
     streams.topic_to_notifications: streams.SERVED_ALERTS_SQL,
     streams.feed_to_alerts: streams.FEED_ALERTS_SQL,
     streams.trend_stream_restart: streams.LIVE_ALERTS_SQL,
