@@ -5,6 +5,7 @@ Karmarkar and Karp, "The Differencing Method of Set Partitioning", 1982.
 
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from groundswell.llm.arrays import roots_of
 from groundswell.llm.tasks import (
     broadcast,
     gathered,
+    integer_id,
     prefer_small_batches,
     release_memory,
     text_batches,
@@ -26,6 +28,7 @@ from groundswell.llm.tokens import TOKEN_ID, Encoder
 
 _POOL_SEQUENCES = 256
 _USUAL_BYTES_PER_TOKEN = 4
+_MOST_TASKS = 1 << 20
 _SEQUENCE_IDS_PER_POOL = 1 << 32
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -38,34 +41,26 @@ class Piece(NamedTuple):
     start: int
     ids: np.ndarray
 
-    def cut(self, length: int) -> tuple["Piece", "Piece"]:
-        return self._replace(ids=self.ids[:length]), self._replace(start=self.start + length, ids=self.ids[length:])
-
 
 def pack_documents(
-    docs: DataFrame,
-    tokenizer_path: str,
-    end_id: int,
-    capacity: int = 4096,
-    max_padding: float = 0.02,
-    text: str = "text",
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096, text: str = "text"
 ) -> DataFrame:
     """Tokenize each document, add ``end_id``, and place every id in one sequence of at most ``capacity``.
 
     Returns a row per piece: ``doc_id``, ``start``, ``length`` and ``doc_tokens`` place it in its document,
     ``sequence_id`` (unique, with gaps) and ``offset`` in its sequence, and ``ids`` holds it as
-    little-endian 32-bit numbers. A document is cut every ``capacity`` ids, and elsewhere only if keeping
-    all pieces whole would take more than ``max_padding`` extra sequences.
+    little-endian 32-bit numbers. A document is cut as ``piece_bounds`` says, however long it is.
 
     Null and empty texts are the one id ``end_id``. Every row is packed, also a repeated one or one with a
-    null id. Other columns are ignored, and an empty table gives no pieces.
+    null id. Ids must be integers. Other columns are ignored, and an empty table gives no pieces.
 
     One shuffle deals the documents by hash into pools of some hundred sequences, which are packed
     independently, so the result does not depend on the order or partitioning of the input.
     ``tokenizer_path`` need only be readable where the job is submitted.
     """
-    if capacity < 1 or max_padding < 0:
-        raise ValueError("capacity must be positive and max_padding not negative")
+    if capacity < 1:
+        raise ValueError("capacity must be positive")
+    texts = docs.select(integer_id(docs), text_of(text))
     prefer_small_batches(docs.sparkSession)
     encoder = broadcast(docs.sparkSession, Encoder(tokenizer_path))
     pool_tokens = _POOL_SEQUENCES * capacity
@@ -73,17 +68,17 @@ def pack_documents(
 
     def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
-        next_id = key[0].as_py() * _SEQUENCE_IDS_PER_POOL
+        next_id = key[-1].as_py() * _SEQUENCE_IDS_PER_POOL
         # Only repeated rows or very long texts can overfill a pool, which is then packed in parts.
         for part in gathered(text_batches(batches), lambda batch: batch.nbytes, 16 * pool_tokens):
-            sequences = fill_sequences(list(_pieces(part, encoder.value, end_id, capacity)), capacity, max_padding)
+            sequences = fill_sequences(list(_pieces(part, encoder.value, end_id, capacity)), capacity)
             yield _piece_rows(sequences, next_id)
             next_id += len(sequences)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_of(text))
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
-    ordered = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
-    return ordered.groupBy("pool").applyInArrow(pack_pool, _PIECES)
+    pool, tasks = F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)), min(pools, _MOST_TASKS)
+    pooled = texts.withColumn("pool", pool).withColumn("task", (F.col("pool") % tasks).cast("int"))
+    ordered = pooled.repartitionById(tasks, "task").sortWithinPartitions("task", "pool", "doc_id", "text")
+    return ordered.groupBy("task", "pool").applyInArrow(pack_pool, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -99,25 +94,34 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), ids.alias("ids"))
 
 
-def fill_sequences(pieces: Sequence[Piece], capacity: int, max_padding: float) -> list[list[Piece]]:
+def piece_bounds(length: int, capacity: int) -> list[int]:
+    """Where a document of ``length`` ids begins, is cut and ends.
+
+    It is cut every ``capacity`` ids. Long rests would leave windows half empty, so a rest of more than half a
+    window has that half cut off, and then likewise a quarter. Shorter documents always stay whole.
+    """
+    cuts = [length - length % capacity]
+    for part in (capacity // 2, capacity // 4):
+        if length - cuts[-1] > part:
+            cuts.append(cuts[-1] + part)
+    return sorted({*range(0, length, capacity), *cuts, length})
+
+
+def fill_sequences(pieces: Sequence[Piece], capacity: int) -> list[list[Piece]]:
     """Spread ``pieces`` evenly over the fewest windows that could hold them, and over more while one overflows."""
     full = [[piece] for piece in pieces if len(piece.ids) == capacity]
     pieces = [piece for piece in pieces if len(piece.ids) < capacity]
     if not pieces:
         return full
     sizes = np.array([len(piece.ids) for piece in pieces])
-    count = -(-int(sizes.sum()) // capacity)
-    most = int(count * (1 + max_padding))
-    while True:
+    count, excess = 0, int(sizes.sum())
+    while excess:
+        count += -(-excess // capacity)
         places = differencing(sizes, count)
-        fullest = int(np.bincount(places, sizes).max())
-        if fullest <= capacity or count == most:
-            break
-        count = min(max(count + 1, count * fullest // capacity), most)
+        excess = int(np.maximum(np.bincount(places, sizes) - capacity, 0).sum())
     windows = [[] for _ in range(count)]
     for piece, place in zip(pieces, places):
         windows[place].append(piece)
-    _move_overflow(windows, capacity)
     return full + [window for window in windows if window]
 
 
@@ -147,33 +151,13 @@ def differencing(sizes: np.ndarray, count: int) -> np.ndarray:
     return np.unique(roots_of(leader_of), return_inverse=True)[1]
 
 
-def _move_overflow(windows: list[list[Piece]], capacity: int) -> None:
-    """Cut what does not fit off the overfull windows, and into the room that the others have."""
-    rooms = [capacity - sum(len(piece.ids) for piece in window) for window in windows]
-    offcuts = []
-    for window, room in zip(windows, rooms):
-        _move(window, offcuts, -room)
-    for window, room in sorted(zip(windows, rooms), key=lambda pair: -pair[1]):
-        _move(offcuts, window, room)
-
-
-def _move(source: list[Piece], target: list[Piece], amount: int) -> None:
-    while source and amount > 0:
-        piece = source.pop()
-        if len(piece.ids) > amount:
-            kept, piece = piece.cut(len(piece.ids) - amount)
-            source.append(kept)
-        target.append(piece)
-        amount -= len(piece.ids)
-
-
 def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int) -> Iterator[Piece]:
     ending = np.array([end_id], TOKEN_ID)
     for batch in batches:
         for doc_id, body in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             ids = np.concatenate([body, ending])
-            for start in range(0, len(ids), capacity):
-                yield Piece(doc_id, len(ids), start, ids[start : start + capacity])
+            for start, end in pairwise(piece_bounds(len(ids), capacity)):
+                yield Piece(doc_id, len(ids), start, ids[start:end])
 
 
 def _piece_rows(sequences: Iterable[list[Piece]], first_id: int) -> pa.RecordBatch:

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from groundswell.session import session_settings, unchosen
 
@@ -53,6 +54,14 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias("text")
 
 
+def integer_id(docs: DataFrame) -> Column:
+    """The column ``doc_id`` as 64-bit integers. Any other kind of id is refused before a job starts."""
+    kind = docs.schema["doc_id"].dataType
+    if not isinstance(kind, IntegralType):
+        raise TypeError(f"doc_id must be an integer, not {kind.simpleString()}")
+    return F.col("doc_id").cast("long")
+
+
 def text_bytes(rows: DataFrame, column: str = "text") -> int:
     """The size of a text column, counting one more byte for each row."""
     return rows.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)) + 1)).first()[0] or 0

@@ -11,10 +11,17 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from groundswell.llm import packing, tokens
-from groundswell.llm.packing import Piece, assemble_sequences, differencing, fill_sequences, pack_documents
+from groundswell.llm.packing import (
+    Piece,
+    assemble_sequences,
+    differencing,
+    fill_sequences,
+    pack_documents,
+    piece_bounds,
+)
 from groundswell.llm.tokens import TOKEN_ID, Encoder
 from tests.compare import assert_same_rows, rows_of, tuples_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing
 
 END = 2
 FRAGMENTS = [*"aZ9 \n\x1c\xa0.,!'İΣ́🙂", "word", "'s", "<|endoftext|>"]
@@ -56,22 +63,26 @@ def test_two_windows_differ_by_what_repeated_differencing_leaves(sizes):
     assert np.ptp(np.bincount(differencing(np.array(sizes), 2), sizes, minlength=2)) == -heap[0]
 
 
-def test_windows_are_added_on_overflow_until_that_would_pad_too_much():
-    def lengths(max_padding):
-        windows = fill_sequences(pieces_of([6] * 3), 10, max_padding)
-        return sorted([len(piece.ids) for piece in window] for window in windows)
+@given(st.lists(st.integers(1, 500), min_size=1, max_size=30), st.integers(1, 7))
+def test_any_number_of_windows_get_the_sums_of_plain_multiway_differencing(sizes, count):
+    partials = [(age, [size] + [0] * (count - 1)) for age, size in enumerate(sizes)]
+    while len(partials) > 1:
+        (age, one), (_, other), *rest = sorted(partials, key=lambda entry: (min(entry[1]) - max(entry[1]), entry[0]))
+        partials = [(age, [a + b for a, b in zip(sorted(one), sorted(other)[::-1], strict=True)]), *rest]
+    assert sorted(np.bincount(differencing(np.array(sizes), count), sizes, minlength=count)) == sorted(partials[0][1])
 
-    assert lengths(max_padding=1) == [[6], [6], [6]]
-    assert lengths(max_padding=0) == [[6, 2], [6, 4]]
 
+def test_windows_are_added_on_every_overflow_and_long_rests_are_cut_first():
+    assert [len(window) for window in fill_sequences(pieces_of([6] * 3), 10)] == [1, 1, 1]
+    assert [piece_bounds(n, 8) for n in (2, 3, 8, 23)] == [[0, 2], [0, 2, 3], [0, 8], [0, 8, 16, 20, 22, 23]]
+    assert len(fill_sequences(pieces_of([*np.diff(piece_bounds(2500, 4096))] * 40), 4096)) == 25
 
-@given(st.lists(st.integers(1, 32), max_size=60), st.sampled_from([0, 0.1, 1]))
-def test_every_id_lands_in_one_window_that_has_room(sizes, max_padding):
-    windows = fill_sequences(pieces_of(sizes), 32, max_padding)
-    placed = sorted((p.doc_id, p.start + place, own) for w in windows for p in w for place, own in enumerate(p.ids))
-    assert placed == [(number, place, place) for number, size in enumerate(sizes) for place in range(size)]
+
+@given(st.lists(st.integers(1, 32), max_size=60))
+def test_every_piece_lands_whole_in_one_window_that_has_room(sizes):
+    windows = fill_sequences(pieces_of(sizes), 32)
+    assert sorted((piece.doc_id, len(piece.ids)) for window in windows for piece in window) == list(enumerate(sizes))
     assert all(0 < sum(len(piece.ids) for piece in window) <= 32 for window in windows)
-    assert len(windows) <= -(-sum(sizes) // 32) * (1 + max_padding)
 
 
 def test_documents_come_back_whole_from_their_sequences(spark, monkeypatch):
@@ -106,3 +117,8 @@ def test_repeats_and_null_ids_are_packed_and_only_a_power_of_two_goes_unpadded(s
 
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), vocabulary(), END).count() == 0
+
+
+def test_ids_that_are_no_integers_are_refused(spark):
+    with pytest.raises(TypeError, match="must be an integer"):
+        pack_documents(table(spark, [("a", "text")], "doc_id string, text string"), vocabulary(), END)
