@@ -21,9 +21,17 @@ from groundswell.llm.tasks import prefer_small_batches, struct_array, text_funct
 
 _SHORTEST_KEY = 16
 
-# The characters of a name in an address, and the classes within which their lower-case forms are permuted.
-_NAME = "A-Za-z0-9À-ÖØ-öø-ÿ"
-_NAME_CLASSES = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", "ßÿ")
+# Beyond ASCII, the Latin, Greek, Cyrillic and Armenian letters that a name in an address may have.
+_ALPHABETS = (("À", "ÿ"), ("Ā", "ɏ"), ("Ḁ", "ỿ"), ("Ά", "ώ"), ("Ѐ", "џ"), ("Ѡ", "ӿ"), ("Ա", "ֆ"))
+_LETTERS = ["".join(filter(str.isalpha, map(chr, range(ord(first), ord(last) + 1)))) for first, last in _ALPHABETS]
+_LETTER = "A-Za-z" + "".join(_LETTERS)
+_NAME = f"0-9{_LETTER}"
+# The classes within which characters are permuted, each in its own case. The few letters of only one case stay.
+_NAME_CLASSES = (
+    string.digits,
+    string.ascii_lowercase,
+    *("".join(c for c in some if c.islower() and c.upper() in some and c.upper().lower() == c) for some in _LETTERS),
+)
 
 _HEX_GROUP = "[0-9A-Fa-f]{1,4}"
 _HEX_CLASSES = (string.digits, "abcdef")
@@ -56,7 +64,7 @@ _IBAN = "|".join(
 
 # The formats that are recognized, in order of precedence.
 _FORMATS = {
-    "email": rf"[{_NAME}][{_NAME}._%+-]{{0,63}}@(?:[{_NAME}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
+    "email": rf"[{_NAME}][{_NAME}._%+-]{{0,63}}@(?:[{_NAME}-]{{1,63}}\.){{1,8}}[{_LETTER}]{{2,24}}",
     "iban": rf"(?=[A-Z][A-Z]\d)(?:{_IBAN})",
     "ipv6_address": (
         rf"(?:{_HEX_GROUP}(?::{_HEX_GROUP}){{7}}|[0-9A-Fa-f]{{4}}(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}})"
@@ -65,7 +73,7 @@ _FORMATS = {
     "ip_address": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
     "date": DATE_PATTERN,
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    "card": r"(?<!\d\.)\d{13,19}(?!\.\d)|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3} ?\(\d{1,4}\)(?:[ .-]?\d){6,11}|\+\d(?:[ .-]?\d){7,14}|\d{3}-\d{4}"
@@ -79,6 +87,17 @@ _PERSONAL_DATA = re.compile(
 )
 _TELLTALE = "[0-9@]"
 
+# Card numbers have sixteen digits, but for the two networks whose shorter ones begin like this.
+_CARD_SHAPES = re.compile(r"\d{16}|3[47]\d{13}|3[068]\d{12}")
+_NETWORK_DIGITS = 2
+# Other long numbers, and seven digits with a hyphen, are personal only soon after a word that says so.
+_CUES = {
+    "card": re.compile(r"\b(?:account|acct|card|cc|credit|debit|maestro|visa)", re.IGNORECASE),
+    "phone": re.compile(r"(?:\b(?:call|cell|contact|dial|fax|mobile|tel)|phone)\b", re.IGNORECASE),
+}
+_CUE_REACH = 30
+_LOCAL_DIGITS = 7
+
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _NATIONAL_DIGITS = 10
@@ -92,14 +111,18 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     equal values get equal pseudonyms in every document, and different values different ones.
 
     - ``card`` (13 to 19 digits) and ``iban`` (of its country's length) keep a valid checksum. One with a
-      wrong checksum is replaced too, as ``number``, and stays wrong.
+      wrong checksum is replaced too, as ``number``, and stays wrong. A card has sixteen digits, is of a
+      network with shorter numbers, or follows a word such as "card". So ISBNs and decimals stay.
     - ``ip_address`` keeps octets up to 255, ``ssn`` issuable parts, and ``date`` a real day of 1900 to 2099.
       Strings that fail these checks are left alone. A date may name its month in English. As each field
       keeps its width, one day written with other widths can get another pseudonym.
     - ``phone`` has its last ten digits permuted, ``ipv6_address`` all, and ``email`` all but its top-level domain.
+      A phone number without an area code must follow a word such as "call", or it is taken for a range.
+      An address may be in Latin, Greek, Cyrillic or Armenian letters.
 
-    Null and empty texts stay as they are, without spans. Each row is treated alone, without a shuffle, and
-    a column named ``pii_spans`` is replaced. The key travels to the executors with the tasks.
+    Null and empty texts stay as they are, without spans, and long ones are read to their end. Each row is
+    treated alone, without a shuffle, so repeats get the same text and an empty table stays empty. A column
+    named ``pii_spans`` is replaced. The key travels to the executors with the tasks.
     """
     return _rewrite(docs, Pseudonyms(key, 1), text)
 
@@ -124,6 +147,10 @@ class Pseudonyms:
         parts, spans, done = [], [], 0
         for match in _PERSONAL_DATA.finditer(text):
             kind, value = match.lastgroup, match[0]
+            # A cue inside an earlier value would be gone when restoring.
+            lead = text[max(done, match.start() - _CUE_REACH) : match.start()]
+            if _needs_cue(kind, value) and not _CUES[kind].search(lead):
+                continue
             if pseudonym := getattr(self, kind)(value):
                 parts += [text[done : match.start()], pseudonym]
                 spans.append(("number" if _is_mistyped(kind, value) else kind, *match.span()))
@@ -165,7 +192,7 @@ class Pseudonyms:
 
     def card(self, value: str) -> str:
         digits = _digits(value)
-        body = self._move_digits("card", digits[:-1])
+        body = digits[:_NETWORK_DIGITS] + self._move_digits("card", digits[_NETWORK_DIGITS:-1])
         return _with_digits(value, body + str((luhn_remainder(digits) - luhn_remainder(body + "0")) % 10))
 
     def phone(self, value: str) -> str:
@@ -174,11 +201,10 @@ class Pseudonyms:
 
     def _move_symbols(self, purpose: str, value: str, classes: Sequence[str]) -> str:
         """Permute the letters and digits of ``value``, each within its one of ``classes`` and in its own case."""
-        symbols = [symbol for symbol in value.lower() if symbol.isalnum()]
-        choices = [options for symbol in symbols for options in classes if symbol in options]
-        moved = iter(self._move(purpose, symbols, choices))
-        lowered = [next(moved) if old.isalnum() else old for old in value]
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(value, lowered))
+        cased = [*classes, *map(str.upper, classes)]
+        choices = {place: options for place, symbol in enumerate(value) for options in cased if symbol in options}
+        moved = dict(zip(choices, self._move(purpose, [value[place] for place in choices], list(choices.values()))))
+        return "".join(moved.get(place, symbol) for place, symbol in enumerate(value))
 
     def _move_digits(self, purpose: str, digits: str) -> str:
         return "".join(self._move(purpose, digits, [string.digits] * len(digits)))
@@ -220,6 +246,12 @@ def _rewrite(docs: DataFrame, pseudonyms: Pseudonyms, text: str) -> DataFrame:
     )
 
 
+def _needs_cue(kind: str, value: str) -> bool:
+    if kind == "card":
+        return not _CARD_SHAPES.fullmatch(_digits(value))
+    return kind == "phone" and len(_digits(value)) == _LOCAL_DIGITS
+
+
 def _is_mistyped(kind: str, value: str) -> bool:
     if kind == "iban":
         return int(value[2:4]) != _iban_check(value)

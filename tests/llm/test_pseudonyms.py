@@ -1,6 +1,9 @@
 """The keys and all personal data here are made up for the tests."""
 
+import hashlib
+import hmac
 import ipaddress
+import math
 from datetime import date
 
 import pytest
@@ -18,6 +21,9 @@ FORWARD, BACKWARD = Pseudonyms(KEY, 1), Pseudonyms(KEY, -1)
 VALUES = {
     "Jo.Doe+7@mail.example.com": "email",
     "Émile.Großmüller@example.org": "email",
+    "Michał@example.pl": "email",
+    "иван@пример.рф": "email",
+    "İpek.Οδός@example.gr": "email",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "GB83WEST12345698765432": "number",
     "192.0.2.17": "ip_address",
@@ -33,12 +39,15 @@ VALUES = {
     "078-05-1120": "ssn",
     "4111 1111 1111 1111": "card",
     "4111111111111112": "number",
+    "9111111111111112": "number",
+    "378282246310005": "card",
     "+1 (202) 555-0143": "phone",
     "+44 20 7946 0958": "phone",
     "+44 (20) 7946 0958": "phone",
 }
 HARMLESS = "version 4.0.|in 1984|1.2.3.4.5|999.1.1.1|2023-02-30|000-12-3456|f4111111111111111a|@home".split("|")
 HARMLESS += "at 12:30:45|face::add|rows[10::2]|June 31, 1990|May 2001|5.1.2.2000".split("|")
+HARMLESS += "pi is 3.14159265358979|0.4111111111111111|from 500-1000 people|ISBN 9780306406157|1709510400000".split("|")
 
 
 def shape(text):
@@ -101,6 +110,26 @@ def test_what_stands_beside_a_value_does_not_hide_it(before, value, after):
     assert pseudonym != value and FORWARD.rewrite(before + value + after)[0] == before + pseudonym + after
 
 
+@pytest.mark.parametrize("text", ["Call me on 555-0143.", "Card no. 9780306406157", "card@example.com 9780306406157"])
+def test_a_doubtful_number_is_replaced_only_after_a_cue_that_stays(text):
+    replaced, spans = FORWARD.rewrite(text)
+    assert len(spans) == 1 and replaced != text and BACKWARD.rewrite(replaced) == (text, spans)
+
+
+@pytest.mark.parametrize("size", [2, 10, 257])
+def test_a_step_follows_the_cycle_of_a_plainly_tabulated_network(size):
+    key, half = hmac.digest(KEY, f"test:{size:x}".encode(), "sha256"), 2 ** math.ceil(math.log2(size) / 2)
+
+    def network(value):
+        left, right = divmod(value, half)
+        for number in range(10):
+            left, right = right, left ^ hashlib.shake_256(key + bytes([number, right])).digest(1)[0] % half
+        return right * half + left if right * half + left < size else network(right * half + left)
+
+    cycle = sorted(range(size), key=network)
+    assert [Permutation(KEY, "test", size).shift(value, 1) for value in cycle] == cycle[1:] + cycle[:1]
+
+
 @given(st.from_regex("[0-9]{18}", fullmatch=True))
 def test_an_iban_keeps_its_checksum(account):
     pseudonym, _ = FORWARD.rewrite(f"DE{98 - int(account + '131400') % 97:02}{account}")
