@@ -2,8 +2,12 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. It works
 on all that the stage before it kept, and all but the last return the columns of ``documents``.
+
+Every stage reads each text to its end, however long, and gives an empty table for an empty one. All but the
+last pass further columns on unchanged, whatever their names; the last ignores them.
 """
 
+import warnings
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -12,20 +16,28 @@ from pyspark.sql import functions as F
 
 from groundswell.llm.decontamination import drop_contaminated
 from groundswell.llm.jaccard import drop_near_duplicates
-from groundswell.llm.language import keep_identified, train_language_model
+from groundswell.llm.language import LanguageModel, keep_identified, train_language_model
 from groundswell.llm.packing import assemble_sequences
 from groundswell.llm.pseudonyms import pseudonymize
-from groundswell.llm.queries import pseudonym_key, read_table, standard_packing
-from groundswell.plans.reuse import materialize
-from groundswell.session import build_session
+from groundswell.llm.queries import PSEUDONYM_SECRET, pseudonym_key, read_table, standard_packing
+from groundswell.llm.secrets import dictionary_of, find_secrets, without_secrets
+from groundswell.plans.reuse import materialize, short_lived_steps
+from groundswell.session import build_session, work_folder
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in a language learned from their ``lang`` column.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Keep the documents that are clearly in a language of ``model``, by default learned from their ``lang``.
 
-    Texts that are null or have no letter go, and so does everything if no row has a ``lang``.
+    Texts that are null or have no letter go. If no row has a ``lang`` there is nothing to judge the others by,
+    so they all stay, with a warning. Repeated rows stay or go together.
     """
-    return keep_identified(docs, train_language_model(docs))
+    model = model or train_language_model(docs)
+    if model.languages:
+        return keep_identified(docs, model)
+    warnings.warn("no document has a language to learn from, so all that have a letter are kept", stacklevel=2)
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,18 +49,29 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, such items match nothing, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. Every row stays, and no text changes its length."""
-    replaced = pseudonymize(docs.select(F.struct("*").alias("row"), "text"), pseudonym_key(spark))
+    """Put asterisks in place of credentials, and pseudonyms in place of personal data.
+
+    Every row stays, and no text changes its length. Null stays null, and repeated rows get the same text.
+    The scan knows no words of the corpus, which spares a pass over it and errs on the side of masking.
+    """
+    scanned = find_secrets(docs.select(F.struct("*").alias("row"), "text"), dictionary_of())
+    replaced = pseudonymize(scanned.select("row", without_secrets().alias("text")), pseudonym_key(spark))
     return replaced.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, as pieces placed in sequences of 4,096."""
+    """The token ids of every row, as pieces placed in sequences of 4,096.
+
+    A null or empty text is just the end-of-document id. Repeated rows and null ids are packed like any other.
+    """
     return standard_packing(docs)
 
 
@@ -62,12 +85,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to ``documents``, writing each one's result to the shared checkpoint folder for the next."""
-    *filters, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    """Apply ``STAGES`` to ``documents``, writing each one's result to the shared checkpoint folder for the next.
+
+    Only the input of the last stage stays there. The copies that still held personal data are removed.
+    """
+    *filters, (_, protect), (_, last) = STAGES
+    docs, protected = read_table(spark, sf_dir, "documents"), work_folder(spark, "protected-documents")
+    with short_lived_steps(spark):
+        for _, stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        protect(spark, docs, sf_dir).write.parquet(protected)
+    return last(spark, spark.read.parquet(protected), sf_dir)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -76,7 +104,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("output", help="new folder for the sequences, as Parquet")
     parser.add_argument("--pad-id", type=int, default=0, help="the token id that fills a sequence up")
     args = parser.parse_args(arguments)
-    assemble_sequences(run(build_session("corpus pipeline"), args.data), args.pad_id).write.parquet(args.output)
+    spark = build_session("corpus pipeline")
+    if spark.conf.get(PSEUDONYM_SECRET, None) is None:
+        parser.error(f"set {PSEUDONYM_SECRET}, or anyone could undo the pseudonyms")
+    assemble_sequences(run(spark, args.data), args.pad_id).write.parquet(args.output)
 
 
 if __name__ == "__main__":

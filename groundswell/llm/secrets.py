@@ -1,12 +1,12 @@
 """Find credentials by their form, and by how little they compress beside ordinary code."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.tasks import broadcast, gathered, prefer_small_batches, text_batches, text_function, text_of
@@ -82,7 +82,11 @@ def identifier_dictionary(docs: DataFrame, size: int = 4096, text: str = "text")
     is_plain = F.col("word").rlike("^([A-Z]?[a-z]{3,})+$|^[A-Z]+$")
     # Taking the top directly would bring every partition's own top to this process.
     commonest = materialize(totals.where(is_plain).orderBy(F.desc("uses"), "word").limit(size))
-    learned = [row.word for row in sorted(commonest.collect(), key=lambda row: (-row.uses, row.word))]
+    return dictionary_of([row.word for row in sorted(commonest.collect(), key=lambda row: (-row.uses, row.word))])
+
+
+def dictionary_of(learned: Sequence[str] = ()) -> bytes:
+    """A compression dictionary of common identifiers, and of the ``learned`` words, the commonest first."""
     spellings = ["_".join(COMMON_IDENTIFIERS).upper(), "".join(map(str.title, COMMON_IDENTIFIERS))]
     # The end of a dictionary is the cheapest part to point into.
     return "_".join([*reversed(learned), *spellings, *COMMON_IDENTIFIERS, ""]).encode()
@@ -98,8 +102,9 @@ def find_secrets(docs: DataFrame, dictionary: bytes, min_novelty: float = 0.75,
     under a compressor primed with ``dictionary``. The context is sensitive soon after a telling word in the
     same statement, if the string begins like a well-known kind of token, and inside a private key's armour.
 
-    Findings are ordered by start and then by kind as listed. Null and empty texts have none. Each row is
-    judged alone, without a shuffle, and a column named ``secrets`` is replaced.
+    Findings are ordered by start and then by kind as listed. Null and empty texts have none, and long ones
+    are read to their end. Each row is judged alone, without a shuffle, so repeats get the same findings and an
+    empty table stays empty. A column named ``secrets`` is replaced.
     """
     prefer_small_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, dictionary)
@@ -116,6 +121,16 @@ def find_secrets(docs: DataFrame, dictionary: bytes, min_novelty: float = 0.75,
     return docs.withColumn("secrets", findings(text_of(text)))
 
 
+def without_secrets(text: str = "text", secrets: str = "secrets") -> Column:
+    """The column ``text`` with an asterisk for every code point of its ``secrets``, which may overlap."""
+
+    def blank(done: Column, finding: Column) -> Column:
+        length = (finding["end"] - finding["start"]).cast("int")
+        return F.overlay(done, F.repeat(F.lit("*"), length), (finding["start"] + 1).cast("int"), length)
+
+    return F.when(F.size(secrets) > 0, F.aggregate(secrets, F.make_valid_utf8(text), blank)).otherwise(F.col(text))
+
+
 class NoveltyMeter:
     """Measures what a string adds to the compressed size of its surroundings."""
 

@@ -1,6 +1,7 @@
-"""The corpus pipeline on planted cases. The key and the address here are made up for the tests."""
+"""The corpus pipeline on planted cases. The key, the address and the credentials here are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ import corpus_pipeline
 from groundswell.llm.packing import assemble_sequences
 from groundswell.llm.queries import PSEUDONYM_SECRET
 from groundswell.plans.reuse import materialize
-from groundswell.session import session_settings
+from groundswell.session import CHECKPOINT_DIR, session_settings
 from groundswell.sources.inputs import input_path
 from tests.compare import assert_same_rows, tuples_of
 from tests.llm.corpus import edited, prose, table, with_clashing
@@ -16,6 +17,7 @@ from tests.llm.corpus import edited, prose, table, with_clashing
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(random.Random(20), 30)
 ADDRESS = "someone@mail.example.com"
+CREDENTIALS = f"🙂 password = hunter22; token: {'0123456789abcdef' * 2}xyz"
 
 
 @pytest.fixture(autouse=True)
@@ -45,7 +47,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, data_di
         (2, original.upper()),
         (3, edited(draw, original, 2)),
         (4, f"{prose(draw, 80)} {ITEM} {prose(draw, 80)}"),
-        (5, f"{prose(draw, 20)} {ADDRESS}"),
+        (5, f"{prose(draw, 20)} {ADDRESS} {CREDENTIALS}"),
         (6, None),
         (7, ""),
         (8, "12 345 !"),
@@ -68,12 +70,30 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, data_di
     assert_same_rows(filtered[-1].where("doc_id != 5"), docs.where("doc_id IN (1, 9, 10)"))
     ((text, n_chars),) = tuples_of(filtered[-1].where("doc_id = 5"), "text", "n_chars")
     assert ADDRESS not in text and len(text) == n_chars
+    assert text.endswith(f"🙂 password = {'*' * 8}; token: {'*' * 35}")
     assert tuples_of(pieces.where("start = 0"), "doc_id") == tuples_of(filtered[-1], "doc_id")
 
     docs.write.parquet(input_path(data_dir, "documents"))
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.iterdir())
     corpus_pipeline.main([data_dir, f"{data_dir}/sequences"])
+    (left_behind,) = set(shared.iterdir()) - before
+    assert_same_rows(spark.read.parquet(str(left_behind)), filtered[-1])
     assert_same_rows(spark.read.parquet(f"{data_dir}/sequences"), assemble_sequences(pieces, pad_id=0))
 
 
+def test_documents_without_any_language_are_kept_with_a_warning(spark, data_dir):
+    docs = table(spark, [(1, "words", None, None, 5), (2, "1 2", None, None, 3), (3, None, None, None, None)], DOCUMENT)
+    with pytest.warns(UserWarning, match="no document has a language"):
+        assert tuples_of(corpus_pipeline.identify_language(spark, docs, data_dir), "doc_id") == [(1,)]
+
+
+def test_the_command_refuses_to_run_without_a_key(spark, data_dir):
+    spark.conf.unset(PSEUDONYM_SECRET)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([data_dir, f"{data_dir}/sequences"])
+
+
+@pytest.mark.filterwarnings("ignore:no document has a language")
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     assert not any(output.count() for output in stage_outputs(spark, table(spark, [], DOCUMENT), data_dir).values())
