@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.llm.arrays import is_run_start
@@ -13,6 +13,7 @@ from groundswell.llm.buckets import Entries, reduce_by_fingerprint
 from groundswell.llm.components import components_of
 from groundswell.llm.parity import SizeBands, set_digest, shingle_sets
 from groundswell.llm.tasks import (
+    integer_id,
     prefer_small_batches,
     prompt_shuffle_cleanup,
     struct_array,
@@ -28,9 +29,13 @@ from groundswell.session import run_together
 
 # What tells the rows of sketches apart. Rows of the input that share an id may have different sets.
 _OWNER = ["node", "set_id", "band"]
+_PLACE = ["pivot", "band"]
 # Sets are compared in blocks of about this many bytes, counting some for the work that any member costs.
 _BLOCK_BYTES = 1 << 20
 _MEMBER_OVERHEAD = 1 << 13
+# How many meetings a crowded neighbourhood gets for each of its blocks at first, and how that grows by the round.
+_FIRST_EFFORT = 4
+_EFFORT_GROWTH = 8
 # Marks an entry that its set has counted already, and that stays only for other sets to meet.
 _COUNTED = -1
 
@@ -47,7 +52,8 @@ def near_duplicate_groups(
 
     Null and blank texts have empty sets and link with nothing. Rows that share an id are one document
     that links wherever one of its texts does. A row with a null id links with nothing and has a null
-    component. Other columns are ignored, and an empty table gives no rows.
+    component. Ids must be integers. A text of any length is read whole. Other columns are ignored, and an
+    empty table gives no rows.
 
     Equal sets are folded into one, and sets with too few shared segments to have a partner are put
     aside. The others meet through their rarest segments. Each is first compared only with the smallest
@@ -58,7 +64,7 @@ def near_duplicate_groups(
         raise ValueError("a shingle has at least one word, and the threshold lies in (0, 1]")
     prefer_small_batches(docs.sparkSession)
     bands = SizeBands(Fraction(threshold).limit_denominator(1_000_000))
-    texts = docs.select(F.col("doc_id").cast("long"), text_of(text))
+    texts = docs.select(integer_id(docs), text_of(text))
     with prompt_shuffle_cleanup(docs.sparkSession):
         return _groups(texts, shingle_words, bands)
 
@@ -84,8 +90,7 @@ def _groups(texts: DataFrame, shingle_words: int, bands: SizeBands) -> DataFrame
     nodes = folded.where(F.col("doc_id") == F.col("node")).join(sociable, "set_id", "semi").select("doc_id")
     sketches = materialize(_sketches(texts.join(materialize(nodes), "doc_id", "semi"), shingle_words, bands))
     members = materialize(_neighbourhoods(sketches))
-    components = components_of(_links_to_pivots(members, sketches, bands))
-    components = components_of(_links_between_components(members, components, sketches, bands).union(components))
+    components = _fully_joined(members, components_of(_links_to_pivots(members, sketches, bands)), sketches, bands)
     return relabel(folded, "node", components).select("doc_id", "n_shingles", F.col("node").alias("component_id"))
 
 
@@ -238,37 +243,62 @@ def _links_to_pivots(members: DataFrame, sketches: DataFrame, bands: SizeBands)
     )
 
 
-def _links_between_components(
-    members: DataFrame, components: DataFrame, sketches: DataFrame, bands: SizeBands
-) -> DataFrame:
-    """Enough links to connect whatever members of a neighbourhood are linked but in different ``components``.
+def _fully_joined(members: DataFrame, components: DataFrame, sketches: DataFrame, bands: SizeBands) -> DataFrame:
+    """``components``, merged wherever two members of a neighbourhood are linked.
 
-    Only members outside a neighbourhood's largest component look for partners, a block against a block.
+    Only members outside a neighbourhood's largest component look for partners, a block against a block. Where
+    they are many, they first meet a sample of the blocks, and most have joined that component by the next round.
+    The samples grow until all who are still outside have met every block, so no link is missed.
     """
-    place, block = ["pivot", "band"], ["pivot", "band", "outside", "block"]
+    effort = _FIRST_EFFORT
+    while True:
+        is_complete = F.col("seeking_blocks") <= 2 * effort
+        blocks, found = materialize_and_measure(
+            _blocks(members, components, sketches, effort), sampled=F.count_if(~is_complete)
+        )
+        components = components_of(_links_between_blocks(blocks, is_complete, effort, bands).union(components))
+        if not found["sampled"]:
+            return components
+        members = members.join(materialize(blocks.where(~is_complete).select(*_PLACE).distinct()), _PLACE, "semi")
+        effort *= _EFFORT_GROWTH
+
+
+def _blocks(members: DataFrame, components: DataFrame, sketches: DataFrame, seed: int) -> DataFrame:
+    """The ``members`` of each ``block`` of a divided neighbourhood. The first ``seeking_blocks`` hold its outsiders."""
     weight = (8 * F.col("size") + _MEMBER_OVERHEAD).alias("bytes")
     members = members.select("pivot", *_OWNER, weight, F.col("node").alias("component"))
     members = materialize(relabel(members, "component", components))
-    shares = members.groupBy(*place, "component").agg(F.sum("bytes").alias("bytes"))
-    sizes = shares.groupBy(*place).agg(F.sum("bytes").alias("all"), F.max(F.struct("bytes", "component")).alias("main"))
-    is_outside = F.col("component") != F.col("main.component")
-    side_bytes = F.when(is_outside, F.col("all") - F.col("main.bytes")).otherwise(F.col("main.bytes"))
-    blocks = materialize(
-        members.join(materialize(sizes.where(F.col("all") > F.col("main.bytes"))), place)
-        .withColumns({"outside": is_outside, "block": F.pmod(F.xxhash64(*_OWNER), F.ceil(side_bytes / _BLOCK_BYTES))})
+    shares = members.groupBy(*_PLACE, "component").agg(F.sum("bytes").alias("bytes"))
+    sizes = shares.groupBy(*_PLACE).agg(
+        F.max(F.struct("bytes", "component"))["component"].alias("main"),
+        F.ceil((F.sum("bytes") - F.max("bytes")) / _BLOCK_BYTES).alias("seeking_blocks"),
+        F.ceil(F.max("bytes") / _BLOCK_BYTES).alias("main_blocks"),
+    )
+    lot = F.xxhash64("pivot", *_OWNER, F.lit(seed))
+    in_main = F.when(F.col("component") == F.col("main"), F.col("seeking_blocks") + F.pmod(lot, "main_blocks"))
+    return (
+        members.join(materialize(sizes.where(F.col("seeking_blocks") > 0)), _PLACE)
+        .withColumn("block", in_main.otherwise(F.pmod(lot, "seeking_blocks")))
         .join(sketches, _OWNER)
-        .groupBy(*block)
+        .groupBy(*_PLACE, "seeking_blocks", "main_blocks", "block")
         .agg(F.collect_list(F.struct("component", "sketch", "shingles")).alias("members"))
     )
 
+
+def _links_between_blocks(blocks: DataFrame, is_complete: Column, effort: int, bands: SizeBands) -> DataFrame:
+    """Let each seeking block meet all later ones, or else so many that there are ``effort`` meetings to a block."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [link for one, other in zip(*batch.columns) for link in _joining_links(one, other, bands)]
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
 
-    seekers = blocks.where("outside").select(*place, F.struct("block", "members").alias("seeking"))
-    meetings = seekers.join(blocks, place).where(~F.col("outside") | (F.col("block") <= F.col("seeking.block")))
-    meetings = meetings.select(F.col("seeking.members").alias("seekers"), "members").hint("rebalance")
+    own, count = F.col("block"), F.col("seeking_blocks") + F.col("main_blocks")
+    sample = F.sequence(own, own + count - 1, F.ceil(F.col("seeking_blocks") / effort))
+    partners = F.explode(F.when(is_complete, F.sequence(own, count - 1)).otherwise(sample))
+    seekers = blocks.where(own < F.col("seeking_blocks")).withColumn("partner", partners)
+    seekers = seekers.select(*_PLACE, (F.col("partner") % count).alias("block"), F.col("members").alias("seekers"))
+    meetings = seekers.join(blocks, [*_PLACE, "block"]).select("seekers", "members").hint("rebalance")
     return meetings.mapInArrow(compare, "source long, target long")
 
 

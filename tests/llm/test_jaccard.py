@@ -61,6 +61,17 @@ def test_groups_equal_brute_force(spark, monkeypatch, shingle_words, threshold):
     assert tuples_of(found) == groups_by_brute_force(texts, shingle_words, threshold)
 
 
+def test_a_crowd_from_one_template_loses_no_link_to_the_sampled_rounds(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK_BYTES", 30_000)
+    monkeypatch.setattr(jaccard, "_FIRST_EFFORT", 1)
+    draw = random.Random(7)
+    template = prose(draw, 150)
+    texts = [edited(draw, template, draw.choice([2, 3, 3])) for _ in range(250)]
+    expected = groups_by_brute_force(texts, 4, 0.85)
+    assert 1 < len({component for *_, component in expected}) < 200
+    assert tuples_of(near_duplicate_groups(documents(spark, enumerate(texts)), 4, 0.85)) == expected
+
+
 @pytest.mark.parametrize("links_per_shard", [20, 1000])
 def test_components_are_whole_however_the_links_are_sharded(spark, monkeypatch, links_per_shard):
     monkeypatch.setattr(components, "_LINKS_PER_SHARD", links_per_shard)
