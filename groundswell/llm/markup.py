@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 
 # Groups of HTML elements, by how they are parsed and what they hold.
 _RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes".split())
@@ -21,12 +22,20 @@ _WHOLE_PAGE = frozenset("html head body".split())
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"tr", "td", "th"}} | dict.fromkeys(_HEADINGS, _HEADINGS)
 
-# Words in a class, id, role or custom tag that mark adverts, and page furniture of any kind.
+# Words in a class, id, role or custom tag that mark adverts, readers' comments, and page furniture of any kind.
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer "
-    "gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup related replies respond "
-    "share sidebar signup social subscribe toolbar widget".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus giscus replies respond utterances".split())
+_FOREIGN_WORDS = _ADVERT_WORDS | _COMMENT_WORDS
+_FURNITURE_WORDS = _FOREIGN_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer gdpr masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup related share sidebar signup social "
+    "subscribe toolbar widget".split()
+)
+# Words for the main text, and words that only say what shape or place something has.
+_CONTENT_WORDS = frozenset("article body content entry main page post story text".split())
+_NEUTRAL_WORDS = _CONTENT_WORDS | frozenset(
+    "area articles bar block bottom box buttons container icons left links list posts right section stories "
+    "thread tools top wrap wrapper".split()
 )
 # A name that begins with one of these describes the element's state or subject, as in "has-sidebar".
 _QUALIFIERS = frozenset("has with without no is tag category".split())
@@ -42,6 +51,19 @@ _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|(?<!-)visibility\s*+:\s*+hidde
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+class Suspicion(IntEnum):
+    """How strongly an element's own markup says that it is furniture."""
+
+    NONE = 0
+    # A name such as "content-sidebar-wrap", or a form, which some sites put around a whole page.
+    SLIGHT = 1
+    NAMED = 2
+    # Adverts and comments, which can vary from page to page as much as an article does.
+    FOREIGN = 3
+    # A tag that is made for furniture.
+    CERTAIN = 4
+
+
 @dataclass(slots=True)
 class Branch:
     """The elements of a page that have one path of labels from the root."""
@@ -49,7 +71,9 @@ class Branch:
     parent: int
     label: str
     in_article: bool = False
-    is_furniture: bool = False
+    suspicion: Suspicion = Suspicion.NONE
+    # Whether a table cell in it holds mostly digits.
+    has_figures: bool = False
     # The labels of the children in page order, without immediate repeats.
     style: list[str] = field(default_factory=list)
     chars: int = 0
@@ -128,14 +152,17 @@ class Page:
                     self._skipped = None
         elif source and not is_closing and not source.endswith("/"):
             attributes = _attributes(source)
-            if _is_hidden(attributes) or not _ADVERT_WORDS.isdisjoint(_names(attributes)):
+            if _is_hidden(attributes) or any(_ADVERT_WORDS & name for name in _names(attributes, "class")):
                 self._skipped = _Skipped(tag, len(self._open))
 
     def _end_block(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
-                self.blocks.append((self._open[-1].branch, text))
-                self.branches[self._open[-1].branch].chars += len(text)
+                element = self._open[-1]
+                self.blocks.append((element.branch, text))
+                self.branches[element.branch].chars += len(text)
+                if element.tag == "td" and 2 * sum(map(str.isdigit, text)) >= len(text):
+                    self.branches[element.branch].has_figures = True
             self._pending.clear()
 
     def _close(self, tag: str) -> None:
@@ -167,17 +194,20 @@ class Page:
     def _branch(self, outer: _Element, tag: str, attributes: dict[str, str]) -> int:
         """The number of the branch that a new child of ``outer`` belongs to."""
         parent = self.branches[outer.branch]
-        names = _names(attributes) if attributes else []
+        names = _names(attributes, "class") + _names(attributes, "role")
+        # The id of a heading or a section is usually its title, whose words say nothing of its purpose.
+        is_titled = tag in _HEADINGS or tag == "section"
+        names += [name for name in _names(attributes, "id") if not is_titled or _is_furniture_name(name)]
+        words = set().union(*names)
         is_main = tag == "main" or attributes.get("role") == "main"
         if is_main or tag == "h1" and parent.in_article:
             self._clear_wrappers(outer.branch)
         is_prose = parent.in_article and (tag in _PROSE or tag in ("section", "header"))
-        is_furniture = not _FURNITURE_WORDS.isdisjoint(names) or tag in _FURNITURE and not is_prose
-        is_furniture |= "header" in names and not parent.in_article or _is_custom_furniture(tag)
-        label = " ".join([tag, *names])
+        suspicion = Suspicion.NONE if is_main else _suspicion(tag, names, parent.in_article)
+        label = " ".join([tag, *sorted(words)])
         if parent.style[-1:] != [label]:
             parent.style.append(label)
-        if is_prose and not is_furniture:
+        if is_prose and _FURNITURE_WORDS.isdisjoint(words):
             return outer.branch
         if label in ("div", "section", "td"):
             # Only their order tells unnamed containers apart.
@@ -187,7 +217,7 @@ class Page:
         number = self._numbers.setdefault((outer.branch, label), len(self.branches))
         if number == len(self.branches):
             in_article = parent.in_article or is_main or tag == "article"
-            self.branches.append(Branch(outer.branch, label, in_article, is_furniture and not is_main))
+            self.branches.append(Branch(outer.branch, label, in_article, suspicion))
         return number
 
     def _clear_wrappers(self, number: int) -> None:
@@ -195,7 +225,8 @@ class Page:
         while number not in self._cleared:
             self._cleared.add(number)
             branch = self.branches[number]
-            branch.is_furniture &= branch.label.partition(" ")[0] in _FURNITURE - {"form"}
+            if branch.suspicion != Suspicion.CERTAIN:
+                branch.suspicion = Suspicion.NONE
             number = branch.parent
 
 
@@ -211,11 +242,29 @@ def _is_custom_furniture(tag: str) -> bool:
     return "-" in tag and not _FURNITURE_WORDS.isdisjoint(tag.split("-"))
 
 
-def _names(attributes: dict[str, str]) -> list[str]:
-    """The words of an element's class, id and role, without the numbers that differ from page to page."""
-    names = set()
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+def _suspicion(tag: str, names: list[set[str]], in_article: bool) -> Suspicion:
+    if tag in _FURNITURE and tag != "form" and not (tag == "header" and in_article):
+        return Suspicion.CERTAIN
+    if "-" in tag:
+        names = [*names, set(tag.split("-"))]
+    words = set().union(*names)
+    if words & _FOREIGN_WORDS:
+        return Suspicion.FOREIGN
+    # Inside an article, a name such as "market-share" is more likely to give its subject.
+    if any(map(_is_furniture_name, names)) if in_article else words & _FURNITURE_WORDS or "header" in words:
+        return Suspicion.SLIGHT if words & _CONTENT_WORDS else Suspicion.NAMED
+    return Suspicion.SLIGHT if tag == "form" else Suspicion.NONE
+
+
+def _is_furniture_name(name: set[str]) -> bool:
+    return bool(name & _FURNITURE_WORDS) and name - _FURNITURE_WORDS <= _NEUTRAL_WORDS
+
+
+def _names(attributes: dict[str, str], key: str) -> list[set[str]]:
+    """The words of each name in the attribute ``key``, without the numbers that differ from page to page."""
+    names = []
+    for name in attributes.get(key, "").split():
         words = [word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", name)]
         if words and words[0] not in _QUALIFIERS:
-            names.update(stem for word in words if (stem := word.rstrip("0123456789")).isalpha())
-    return sorted(names)
+            names.append({stem for word in words if (stem := word.rstrip("0123456789")).isalpha()})
+    return names

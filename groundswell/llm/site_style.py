@@ -5,13 +5,16 @@ the same across a site's pages is template, and what varies is content. A site's
 for each path, so a host of any size is merged by ordinary aggregations.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from groundswell.llm.markup import Branch, Page
 from groundswell.llm.tasks import prefer_small_batches, text_batches, text_function, text_of
@@ -24,11 +27,27 @@ _PRESENTATION_SHARE = 0.1
 _FURNITURE_WEIGHT = 0.01
 _BESIDE_ARTICLE_WEIGHT = 0.04
 _LINK_LIST_WEIGHT = 0.25
+# How much of its varied text a branch brings into the contest for the main text, by the suspicion on it.
+_CREDIT = (1.0, 0.5, 0.1, 0.01, 0.0)
 # A host is taken to have shown this much variety, so that markup decides between branches that never vary.
 _LEAST_ENTROPY = 0.1
 
-_LAYOUT = "array<struct<node: long, weight: double, has_text: boolean>>"
-_LAYOUT_FIELDS = {"node": pa.int64(), "weight": pa.float64(), "has_text": pa.bool_()}
+
+class Node(NamedTuple):
+    """A branch of a page as a node of its site's tree. The ``id`` is a hash of the host and the path."""
+
+    id: int
+    parent: int
+    suspicion: int
+    in_article: bool
+    is_title: bool
+    is_link_list: bool
+    has_text: bool
+    holds_title: bool
+
+
+_NODE = pa.struct({name: pa.bool_() if kind is bool else pa.int64() for name, kind in Node.__annotations__.items()})
+_LAYOUT = from_arrow_type(pa.list_(_NODE)).simpleString()
 _STYLE, _CONTENT, _WHOLE_LAYOUT = range(3)
 
 
@@ -36,14 +55,13 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     """Each row's ``page_id``, ``url`` and ``text``: the blocks of its ``html`` that lie in important branches.
 
     The pages of a host are merged by the paths of their block elements. A node's presentation and content
-    importance are the entropies of its child sequences and of its texts over those pages, scaled down
-    where markup calls it furniture, it is mostly links, or it lies beside a marked article. A branch is
-    removed if nothing in it has ``min_importance`` times the importance of the page's main text.
+    importance are the entropies of its child sequences and of its texts over those pages. ``kept_branches``
+    finds the main text from these, and removes what has less than ``min_importance`` times its importance.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by one space.
-    Null or empty html, and a page of furniture only, give an empty text. Pages without a host in their url
-    count as one site. Repeated rows each count in the tree, and get the same answer. Other columns are
-    ignored, and an empty table gives no rows.
+    Null or empty html, and a page of furniture only, give an empty text. A page of any length or depth is read
+    whole. Pages without a host in their url count as one site. Repeated rows each count in the tree, and get
+    the same answer. Other columns are ignored, and an empty table gives no rows.
 
     Pages with the same layout share one decision, which is joined to their blocks.
     """
@@ -63,6 +81,27 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     return parsed.join(decisions, "layout_id").select("page_id", "url", F.array_join(kept["text"], " ").alias("text"))
 
 
+def kept_branches(
+    layout: Sequence[Node], entropies: Sequence[float], chars: Sequence[float], min_importance: float
+) -> list[bool]:
+    """Whether to keep the text of each branch, given its entropy and its mean length over the site.
+
+    Varied text is added up from the leaves to the root, and followed down again to the main text. Whatever their
+    names, the branches on that way are no furniture. Elsewhere, markup scales a branch's entropy down.
+    """
+    chars = [amount * node.has_text for node, amount in zip(layout, chars)]
+    *_, main = path = _main_path(layout, entropies, chars)
+    marks = [node.suspicion > 0 for node in layout]
+    for number in path:
+        marks[number] = False
+    is_marked = _inherited(marks, layout)
+    importance = [
+        max(entropy, _LEAST_ENTROPY) * (_FURNITURE_WEIGHT if marked else weight)
+        for entropy, marked, weight in zip(entropies, is_marked, _weights(layout, chars, is_marked))
+    ]
+    return [value >= min_importance * importance[main] for value in importance]
+
+
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many pages show each style and each text at each node, and each layout once, for a batch at a time."""
     for batch in batches:
@@ -78,8 +117,8 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for (node, *_), branch, own in zip(layout, page.branches, texts):
                     pages[node, _STYLE, _hash("/".join(branch.style))] += 1
                     if own:
-                        # Dates and counters do not make a template's text new.
-                        content = node, _CONTENT, _hash(" ".join(own), without=b"0123456789")
+                        # Dates and counters do not make a template's text new, but a table's figures are its text.
+                        content = node, _CONTENT, _hash(" ".join(own), b"" if branch.has_figures else b"0123456789")
                         pages[content] += 1
                         chars[content] += branch.chars
         keys = [*pages, *layouts]
@@ -91,13 +130,13 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "value": values,
                 "pages": [pages[key] for key in keys],
                 "chars": [chars[key] for key in keys],
-                "layout": pa.array(map(layouts.get, keys), pa.list_(pa.struct(_LAYOUT_FIELDS))),
+                "layout": pa.array(map(layouts.get, keys), pa.list_(_NODE)),
             }
         )
 
 
 def _style_tree(sightings: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``importance``, from the entropies of its styles and texts, and its mean ``chars``."""
+    """Each ``node`` with the ``entropy`` of its styles and texts together, and its mean ``chars``."""
     counts = sightings.where(F.col("facet") != _WHOLE_LAYOUT).groupBy("node", "facet", "value")
     counts = counts.agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
 
@@ -112,27 +151,70 @@ def _style_tree(sightings: DataFrame) -> DataFrame:
 
     variety = _PRESENTATION_SHARE * entropy(_STYLE) + (1 - _PRESENTATION_SHARE) * entropy(_CONTENT)
     return counts.groupBy("node").agg(
-        F.greatest(F.round(variety, 6), F.lit(_LEAST_ENTROPY)).alias("importance"),
+        F.greatest(F.round(variety, 6), F.lit(0.0)).alias("entropy"),
         (F.sum("chars") / total(_STYLE, F.col("pages"))).alias("chars"),
     )
 
 
 def _decisions(sightings: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
-    """For each ``layout_id``, whether it ``keeps`` the text of each of its branches.
+    """For each ``layout_id``, whether it ``keeps`` the text of each of its branches."""
+
+    def decide(layouts: pa.Array) -> pa.Array:
+        keeps = []
+        for branches in layouts:
+            _, nodes, entropies, chars = (column.to_pylist() for column in branches.values.flatten())
+            keeps.append(kept_branches([Node(**node) for node in nodes], entropies, chars, min_importance))
+        return pa.array(keeps, pa.list_(pa.bool_()))
 
-    The yardstick is the branch, other than furniture, with the most importance times length.
-    """
     layouts = sightings.where(F.col("facet") == _WHOLE_LAYOUT).select(F.col("node").alias("layout_id"), "layout")
     branches = layouts.distinct().select("layout_id", F.posexplode("layout").alias("number", "branch"))
-    branches = join_summary(branches.select("layout_id", "number", "branch.*"), tree, ["node"])
-    branches = branches.withColumn("importance", F.col("importance") * F.col("weight"))
-    may_lead = F.col("has_text") & (F.col("weight") > _FURNITURE_WEIGHT)
-    gathered = branches.groupBy("layout_id").agg(
-        F.sort_array(F.collect_list(F.struct("number", "importance"))).alias("branches"),
-        F.max(F.when(may_lead, F.struct(F.col("importance") * F.col("chars"), "importance"))).alias("main"),
+    measured = F.sort_array(F.collect_list(F.struct("number", "branch", "entropy", "chars")))
+    return (
+        join_summary(branches.withColumn("node", F.col("branch.id")), tree, ["node"])
+        .groupBy("layout_id")
+        .agg(measured.alias("branches"))
+        .select("layout_id", F.arrow_udf(decide, "array<boolean>")("branches").alias("keeps"))
     )
-    keeps = F.transform("branches.importance", lambda value: value >= min_importance * F.col("main.importance"))
-    return gathered.select("layout_id", keeps.alias("keeps"))
+
+
+def _main_path(layout: Sequence[Node], entropies: Sequence[float], chars: Sequence[float]) -> list[int]:
+    """The branches from the root to the main text, taking at each step the child that holds the most varied text."""
+    is_marked = _inherited([node.suspicion > 0 for node in layout], layout)
+    # Text that never varies counts for a little, but only where markup has nothing against it.
+    varied = [entropy + (not marked) * _LEAST_ENTROPY**2 for entropy, marked in zip(entropies, is_marked)]
+    own = [math.prod(factors) for factors in zip(varied, chars, _weights(layout, chars, is_marked))]
+    held, best = own.copy(), [(amount, None) for amount in own]
+    for number in range(len(layout) - 1, 0, -1):
+        parent, credited = layout[number].parent, held[number] * _CREDIT[layout[number].suspicion]
+        held[parent] += credited
+        if credited > best[parent][0]:
+            best[parent] = (credited, number)
+    path = [0]
+    while (child := best[path[-1]][1]) is not None:
+        path.append(child)
+    return path
+
+
+def _weights(layout: Sequence[Node], chars: Sequence[float], is_marked: Sequence[bool]) -> list[float]:
+    """What each branch's links and place leave of its importance.
+
+    What is marked as an article outweighs the rest if it has a title or a fair share of the text, unlike teasers.
+    """
+    plain = [(node, amount) for node, amount, marked in zip(layout, chars, is_marked) if not marked]
+    inside = sum(amount for node, amount in plain if node.in_article)
+    has_title = any(node.in_article and node.holds_title for node, _ in plain)
+    beside = _BESIDE_ARTICLE_WEIGHT if has_title or 4 * inside > sum(amount for _, amount in plain) else 1.0
+    return [
+        (1.0 if node.in_article or node.is_title else beside) * (_LINK_LIST_WEIGHT if node.is_link_list else 1.0)
+        for node in layout
+    ]
+
+
+def _inherited(marks: Sequence[bool], layout: Sequence[Node]) -> list[bool]:
+    inherited = [False]
+    for mark, node in zip(marks[1:], layout[1:]):
+        inherited.append(mark or inherited[node.parent])
+    return inherited
 
 
 def _blocks(markups: pa.Array, hosts: pa.Array) -> pa.StructArray:
@@ -142,31 +224,16 @@ def _blocks(markups: pa.Array, hosts: pa.Array) -> pa.StructArray:
     return pa.array(rows, pa.struct({"layout_id": pa.int64(), "blocks": pa.list_(block)}))
 
 
-def _layout(host: str, page: Page) -> list[tuple[int, float, bool]]:
-    """The (node, weight, has_text) of each branch. A node is a hash of the host and the path."""
-    nodes, furniture = [_hash(host)], [False]
-    for branch in page.branches[1:]:
-        nodes.append(_hash(f"{nodes[branch.parent]} {branch.label}"))
-        furniture.append(furniture[branch.parent] or branch.is_furniture)
-    has_article = _has_article([branch for branch, marked in zip(page.branches, furniture) if not marked])
+def _layout(host: str, page: Page) -> list[tuple]:
+    """The fields of a ``Node`` for each branch."""
     layout = []
-    for node, branch, marked in zip(nodes, page.branches, furniture):
-        if marked:
-            weight = _FURNITURE_WEIGHT
-        elif has_article and not branch.in_article:
-            weight = _BESIDE_ARTICLE_WEIGHT
-        else:
-            weight = _LINK_LIST_WEIGHT if 3 * branch.link_chars > 2 * branch.chars else 1.0
-        layout.append((node, weight, branch.chars > 0))
+    for branch in page.branches:
+        node = _hash(f"{layout[branch.parent][0]} {branch.label}" if layout else host)
+        marks = int(branch.suspicion), branch.in_article, branch.label.startswith("h1")
+        holds = 3 * branch.link_chars > 2 * branch.chars, branch.chars > 0, any(s[:2] == "h1" for s in branch.style)
+        layout.append((node, branch.parent, *marks, *holds))
     return layout
 
 
-def _has_article(branches: Sequence[Branch]) -> bool:
-    """Whether what is marked as an article has a title or a fair share of the text, unlike a row of teasers."""
-    inside = [branch for branch in branches if branch.in_article]
-    has_title = any(label.startswith("h1") for branch in inside for label in branch.style)
-    return has_title or 4 * sum(branch.chars for branch in inside) > sum(branch.chars for branch in branches)
-
-
 def _hash(text: str, without: bytes = b"") -> int:
     return xxhash.xxh3_64_intdigest(text.encode().translate(None, without)) - (1 << 63)

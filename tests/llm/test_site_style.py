@@ -1,4 +1,5 @@
 import random
+import re
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -31,6 +32,22 @@ LONE_PAGES = {
     "": "",
     None: "",
 }
+# Made-up sites, each with the main text of its pages. The fields differ from page to page.
+SITES = {
+    '<div class="content-sidebar-wrap"><div><p>{a}</div><div class=sidebar>{b}</div></div>': "{a}",
+    '<div class="story social-science"><h1>{a}</h1><p>{b}</div>': "{a} {b}",
+    "<div class=social-science><p>{a}<p>{b}</div>": "{a} {b}",
+    "<form><div class=menu>Home</div><div><p>{a}<p>{b}</div></form>": "{a} {b}",
+    '<article><p>{a}<section id="related-work"><h2 id="market-share">Share</h2><p>{b}</article>': "{a} Share {b}",
+    '<article><h2><span id="AD_79">AD 79</span></h2><p>{a}</article>': "AD 79 {a}",
+    "<article><p>{a}<div><table><tr><td>Sales<td>{n}</table></div></article>": "{a} Sales {n}",
+    "<h1>{a}</h1><article><p>{b}</article>": "{a} {b}",
+    '<div><p>{a}</div><div id="disqus_thread"><p>{b} {b} {b}</div>': "{a}",
+}
+TEMPLATE = (
+    "<div class=navbar>Home News Sport</div><div id=cookie-notice>We use cookies to make this site work.</div>"
+    "{}<div class=footer>All rights reserved. No part of this site may be copied without our consent.</div>"
+)
 SOUP = "<div> </div> <p> </p> <li> </ul> <td> <tr> <h1> </h2> <main> <a> </b> x &amp;".split()
 
 
@@ -58,6 +75,17 @@ def test_entropy_tells_template_from_content_where_markup_says_nothing(spark):
     assert tuples_of(extract_main_text(pages(spark, rows).repartition(3)), "page_id", "text") == expected
 
 
+def test_no_name_costs_an_article_its_text_and_the_template_goes_without_names(spark):
+    draw, rows, expected = random.Random(15), [], []
+    scrambled = re.sub(r"(class|id)=[\w-]+", lambda named: f"{named[1]}=x{named[0][::-1][:4]}", TEMPLATE)
+    for site, (template, body) in enumerate((template, body) for template in (TEMPLATE, scrambled) for body in SITES):
+        for number in range(20):
+            fields = {"a": sentence(draw), "b": sentence(draw), "n": 100 + number}
+            expected.append((len(rows), SITES[body].format(**fields)))
+            rows.append((len(rows), f"https://site{site}.example/{number}", template.format(body.format(**fields))))
+    assert tuples_of(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
 def test_an_unmarked_box_that_every_article_repeats_is_removed(spark):
     draw = random.Random(14)
     bodies = [(sentence(draw), sentence(draw)) for _ in range(12)]
