@@ -45,7 +45,8 @@ def find_benchmark_overlap(
 
     Null and empty texts have no words and match nothing, on either side. Each row is judged alone, so
     repeated rows get the same answer. Items that share an id are one item; one without an id gives hits
-    but is not listed. An empty benchmark hits nothing.
+    but is not listed. Texts of any length are read whole. An empty benchmark hits nothing, and an empty
+    ``docs`` gives no rows.
 
     Documents are not shuffled. The benchmark is broadcast in shards of at most ``shard_bytes`` (or one
     item), and every shard after the first costs another pass over the documents.

@@ -17,6 +17,7 @@ from groundswell.llm.automaton import SuffixAutomaton
 from groundswell.llm.buckets import Entries, reduce_by_fingerprint
 from groundswell.llm.tasks import (
     broadcast,
+    integer_id,
     prefer_small_batches,
     prompt_shuffle_cleanup,
     struct_array,
@@ -45,8 +46,8 @@ def remove_repeated_passages(
     document's repeats of itself stay.
 
     Null and blank texts have no words. Rows that share an id are not earlier than one another. A row with a
-    null id neither loses words nor takes any from others. Other columns are ignored, and an empty table
-    gives no rows.
+    null id neither loses words nor takes any from others. Ids must be integers. A text of any length is
+    read whole. Other columns are ignored, and an empty table gives no rows.
 
     The ``broadcast_tiles`` tiles in most demand, of at most 2 KB each, are one shard whose automaton is
     broadcast. Any other tile goes only to the documents that need it, as a shard of their own.
@@ -54,7 +55,7 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("a run has at least one word")
     prefer_small_batches(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), text_of(text))
+    texts = docs.select(integer_id(docs), text_of(text))
     with prompt_shuffle_cleanup(docs.sparkSession):
         routes = materialize(_routes(texts.dropna(), min_words, text_bytes(docs, text)))
         tiles = materialize(_wanted_tiles(texts, routes, min_words))

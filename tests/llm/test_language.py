@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from functools import reduce
 
 import pytest
 
@@ -80,3 +81,26 @@ def test_an_empty_table_teaches_no_language(spark):
     untrained = train_language_model(labelled(spark, []))
     assert tuples_of(identify_languages(documents(spark, [(1, "a")]), untrained), "lang_pred", "score") == [("und", 0)]
     assert identify_languages(documents(spark, []), untrained).count() == 0
+
+
+def test_all_lengths_of_hashed_ngrams_equal_plain_naive_bayes(spark):
+    def buckets(text):
+        points = list(map(ord, f" {text} "))
+        runs = (points[start : start + size] for size in (1, 2, 3, 4) for start in range(len(points) - size + 1))
+        return [reduce(lambda state, point: (state + point) * 0x9E3779B1 % 2**32, run, 1) >> 16 for run in runs]
+
+    draw = random.Random(12)
+    rows = [(name, speak(draw, name, 5)) for name in draw.choices(list(SYLLABLES), k=12)]
+    counts = {name: Counter(b for own, text in rows if own == name for b in buckets(text)) for name in SYLLABLES}
+
+    def predicted(text):
+        joint = {None: 0.01 * 2 ** (-4 * len(buckets(text)))}
+        for name, seen in counts.items():
+            chances = [((seen[bucket] + 0.1) / (seen.total() + 6553.6)) ** 0.25 for bucket in buckets(text)]
+            joint[name] = math.prod(chances) * sum(own == name for own, _ in rows) / len(rows)
+        best = max(counts, key=joint.get)
+        return best, pytest.approx(joint[best] / sum(joint.values()), rel=1e-4)
+
+    texts = ["ka", "akalo", "tu ut", "жиka", "zzz"]
+    found = identify_languages(documents(spark, enumerate(texts)), train_language_model(labelled(spark, rows)))
+    assert tuples_of(found, "doc_id", "lang_pred", "score") == [(n, *predicted(text)) for n, text in enumerate(texts)]

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -79,3 +80,27 @@ def test_without_examples_every_score_is_a_half(spark):
     untrained = train_quality_model(documents(spark, []), labels(spark, []))
     assert tuples_of(score_quality(documents(spark, [(1, "a b")]), untrained), "score") == [(0.5,)]
     assert score_quality(documents(spark, []), untrained).count() == 0
+
+
+def test_scores_equal_those_of_a_plain_sequential_learner(spark, examples):
+    docs, z, n = documents(spark, examples[:30]), Counter(), Counter()
+
+    def weight(feature):
+        shrunk = math.copysign(max(abs(z[feature]) - 0.01, 0), z[feature])
+        return -shrunk / (0.05 + math.sqrt(n[feature]) + 0.01)
+
+    def vector_and_score(text):
+        _, features, values = (part.tolist() for part in hashed_ngrams(pa.array([text])))
+        vector = list(zip(features, values, strict=True))
+        return vector, 1 / (1 + math.exp(-sum(weight(feature) * value for feature, value in vector)))
+
+    for _, doc_id, text in tuples_of(docs.selectExpr("xxhash64(doc_id, text)", "*").toDF("turn", "id", "text")) * 2:
+        vector, score = vector_and_score(text)
+        for feature, value in vector:
+            gradient = (score - doc_id % 2) * value
+            z[feature] += gradient - (math.sqrt(n[feature] + gradient**2) - math.sqrt(n[feature])) * weight(feature)
+            n[feature] += gradient**2
+
+    learned = train_quality_model(docs, labels(spark, [(number, number % 2) for number in range(30)]), passes=2)
+    scores = tuples_of(score_quality(documents(spark, examples[30:40]), learned), "doc_id", "score")
+    assert scores == [(doc_id, pytest.approx(vector_and_score(text)[1], rel=1e-4)) for doc_id, text in examples[30:40]]

@@ -17,6 +17,7 @@ from groundswell.llm import queries, sql
 from groundswell.session import session_settings
 from groundswell.sources.inputs import input_path
 from tests.compare import assert_same_table, rows_of, tuples_of
+from tests.llm.test_mixing import targets_by_resharing, totals
 from tests.llm.test_secrets import forms_by_brute_force
 
 STATEMENTS = {
@@ -114,3 +115,14 @@ def test_only_documents_with_personal_data_change(spark, sample_dir, texts):
 def test_pseudonyms_without_a_key_come_with_a_warning(spark):
     with pytest.warns(UserWarning, match="anyone can undo"):
         queries.pseudonym_key(spark)
+
+
+def test_every_source_of_the_mix_comes_near_its_target(spark, sample_dir, texts):
+    rows = rows_of(queries.source_mix(spark, sample_dir))
+    assert {row["doc_id"]: row["size"] for row in rows} == {n: len(text.encode().split()) for n, text in texts.items()}
+    sizes, taken = totals(rows, "size"), totals(rows, "taken")
+    targets = targets_by_resharing(sizes, {name: (5, 2, 1)[place % 3] for place, name in enumerate(sorted(sizes))})
+    assert {row["source"]: row["target"] for row in rows} == pytest.approx(targets)
+    assert all(row["taken"] <= 3 * row["size"] for row in rows)
+    for name, target in targets.items():
+        assert abs(taken[name] - target) <= max(row["size"] for row in rows if row["source"] == name) / 2
