@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from groundswell.operators.conversations import interaction_edges
 from groundswell.operators.trends import detect_trends
 from groundswell.plans.joins import join_summary
-from groundswell.plans.ordered import exact_percentiles, with_previous, with_running_max, with_running_total
+from groundswell.plans.ordered import exact_percentiles, with_position, with_previous, with_running_max, with_running_total
 from groundswell.plans.ranking import smallest_values, top_k
 from groundswell.plans.reuse import materialize
 from groundswell.queries import counts, monitoring, text
@@ -148,3 +148,9 @@ def test_a_hot_key_is_split_when_joined_with_its_own_summary(spark, as_if_large)
     joined = join_summary(replies, replies.groupBy("reply_to").count(), ["reply_to"]).agg(F.sum("count"), F.max("uri"))
     assert joined.collect()[0][0] == 60_000**2
     assert "skew=true" in plan_of(joined)
+
+
+def test_positions_run_on_across_blocks_and_tell_ties_apart(spark):
+    rows = spark.range(60).selectExpr("id % 2 AS key", "id div 4 AS time").repartition(3)
+    numbered = with_position(rows, ["key"], ["time"], F.floor(F.col("time") / 4), "position")
+    assert tuples_of(numbered) == [(key, place // 2, place + 1) for key in (0, 1) for place in range(30)]
