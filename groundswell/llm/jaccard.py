@@ -298,7 +298,7 @@ def _links_between_blocks(blocks: DataFrame, is_complete: Column, effort: int, b
     partners = F.explode(F.when(is_complete, F.sequence(own, count - 1)).otherwise(sample))
     seekers = blocks.where(own < F.col("seeking_blocks")).withColumn("partner", partners)
     seekers = seekers.select(*_PLACE, (F.col("partner") % count).alias("block"), F.col("members").alias("seekers"))
-    meetings = seekers.join(blocks, [*_PLACE, "block"]).select("seekers", "members").hint("rebalance")
+    meetings = seekers.join(blocks, [*_PLACE, "block"]).select("seekers", "members")
     return meetings.mapInArrow(compare, "source long, target long")
 
 
