@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from groundswell.operators.conversations import interaction_edges
 from groundswell.operators.trends import detect_trends
 from groundswell.plans.joins import join_summary
-from groundswell.plans.ordered import exact_percentiles, with_position, with_previous, with_running_max, with_running_total
+from groundswell.plans.ordered import (
+    exact_percentiles,
+    with_position,
+    with_previous,
+    with_running_max,
+    with_running_total,
+)
 from groundswell.plans.ranking import smallest_values, top_k
 from groundswell.plans.reuse import materialize
 from groundswell.queries import counts, monitoring, text
