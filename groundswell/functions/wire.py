@@ -2,13 +2,14 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from groundswell.functions.times import WIRE_TIME_FORMAT
 from groundswell.schemas import STRING, record
 
 JSON_WRITE_OPTIONS = {"timestampFormat": WIRE_TIME_FORMAT, "timeZone": "UTC"}
 _JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed", "timeZone": "UTC"}
+_SEAL = "_seal"
 
 
 def to_json_bytes(*columns: str) -> Column:
@@ -24,24 +25,28 @@ def wire_time(time: Column | str) -> Column:
 def parse_json_object(text: Column, schema: StructType, *, allow_nan: bool = False) -> Column:
     """``text`` as a struct, or null unless it is exactly one JSON object whose fields fit ``schema``.
 
-    On its own ``from_json`` ignores whatever follows the first value. So the text is parsed as a value of
-    a map, between two keys that are made from its own hash. Trailing garbage is then a syntax error, and a
-    text that closes the map or adds to it cannot leave just those two keys. NaN and infinities are no JSON,
-    and are read only with ``allow_nan``.
+    On its own ``from_json`` ignores whatever follows the first value. So the text is parsed as an element of
+    an array, between two that hold its own hash. Trailing garbage is then a syntax error, and a text that closes
+    the array or adds to it cannot leave just those two around it. The hash is a value and not a key, because the
+    parser copies its table of known keys whenever it meets a new one. NaN and infinities are no JSON, and are
+    read only with ``allow_nan``.
 
     The result is a generator, to be used directly in ``select`` or ``withColumn``. Filters on parsed
     fields cannot be pushed below it, so the text is parsed once however many fields are tested.
     """
-    before = F.hex(F.xxhash64(text))
-    after = F.concat(before, F.lit("."))
+    seal = F.hex(F.xxhash64(text))
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
     enclosed = F.from_json(
-        F.concat(F.lit('{"values":{"'), before, F.lit('":'), text, F.lit(',"'), after, F.lit('":null}}')),
-        record(values=MapType(STRING, schema), unparsed=STRING),
+        F.concat(F.lit('{"values":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}")),
+        record(values=ArrayType(record(schema, **{_SEAL: STRING})), unparsed=STRING),
         _JSON_READ_OPTIONS | {"allowNonNumericNumbers": str(allow_nan)},
     )
 
     def only_value(parsed: Column) -> Column:
-        is_intact = parsed["unparsed"].isNull() & (F.map_keys(parsed["values"]) == F.array(before, after))
-        return F.when(is_intact, F.map_values(parsed["values"])[0])
+        values = parsed["values"]
+        seals = F.array(F.get(values, 0)[_SEAL], F.get(values, 2)[_SEAL])
+        is_intact = parsed["unparsed"].isNull() & (F.size(values) == 3) & (seals == F.array_repeat(seal, 2))
+        fields = (values[1][name].alias(name) for name in schema.names)
+        return F.when(is_intact & F.get(values, 1).isNotNull(), F.struct(*fields))
 
     return F.explode(F.transform(F.array(enclosed), only_value))

@@ -46,7 +46,8 @@ def decode_posts(messages: DataFrame) -> DataFrame:
         .otherwise(F.coalesce("violation", F.lit(OK)))
     )
     return (
-        messages.withColumn("_post", parse_json_object(value_text(), _WIRE_POST))
+        messages.withColumn("_post", value_text())
+        .withColumn("_post", parse_json_object(post, _WIRE_POST))
         .withColumns({name: post[name] for name in POST.names})
         .withColumn("created_at", parse_iso_time(post["created_at"]))
         .transform(conform_posts)
@@ -58,7 +59,8 @@ def decode_posts(messages: DataFrame) -> DataFrame:
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """Add the alert fields, which are all null for a message that cannot be read."""
-    parsed = messages.withColumn("_alert", parse_json_object(value_text(), ALERT, allow_nan=True))
+    texts = messages.withColumn("_alert", value_text())
+    parsed = texts.withColumn("_alert", parse_json_object(F.col("_alert"), ALERT, allow_nan=True))
     return parsed.select(*messages.columns, "_alert.*")
 
 
