@@ -51,6 +51,7 @@ _TOPIC_ADDRESS = "a folder, or kafka://<servers>/<name>"
 _FRAMES = required("--frames", "folder where raw feed frames land as JSON lines")
 _COLLECTION = option("--collection", "the feed's name for posts", default=POST_COLLECTION)
 _POST_TOPIC = required("--topic", f"the post topic: {_TOPIC_ADDRESS}")
+_SINCE = option("--since", "skip what was published to a folder topic before this UTC day", type=options.day)
 _CHECKPOINT = required("--checkpoint", "folder for the service's progress and state")
 _STOP_WORDS = required("--stop-words", "Parquet input of word and language")
 _DELIVERIES = required("--deliveries", "Parquet input of delivered posts")
@@ -100,6 +101,7 @@ def produce(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     _POST_TOPIC,
+    _SINCE,
     required("--alert-topic", f"the alert topic: {_TOPIC_ADDRESS}"),
     required("--lake", "folder for the tables of posts, counts, alerts, current trends and quarantine"),
     _CHECKPOINT,
@@ -112,7 +114,8 @@ def produce(spark: SparkSession, args: Namespace) -> None:
 )
 def process(spark: SparkSession, args: Namespace) -> None:
     """Detect trends in the post topic, and feed the alert topic and the lake."""
-    messages, alerts = open_topic(spark, args.topic).stream(args.limit), open_topic(spark, args.alert_topic)
+    messages = open_topic(spark, args.topic, args.since).stream(args.limit)
+    alerts = open_topic(spark, args.alert_topic)
     tables, settings = ProcessorTables.under(spark, args.lake), (_lexicon(spark, args), args.rules, args.lateness)
     metrics = args.metrics and ServiceMetrics(spark, args.metrics, PROCESSOR)
     gauges = args.metrics and StreamProgress(spark, args.metrics)
@@ -140,6 +143,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     _POST_TOPIC,
+    _SINCE,
     required("--log", "lake table of provisional alerts and what became of them"),
     option("--alert-topic", f"a topic that gets the same rows: {_TOPIC_ADDRESS}"),
     option("--grace", "how long after its end a window is first judged; a slide if not given", type=options.duration),
@@ -153,7 +157,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Raise provisional alerts minutes after a window ends, and confirm or withdraw them when it closes."""
     service = early_alert_service(
-        open_topic(spark, args.topic).stream(args.limit),
+        open_topic(spark, args.topic, args.since).stream(args.limit),
         AlertLog(spark, args.log),
         LakeTable(spark, args.quarantine, REJECTED_MESSAGE, "appended_at"),
         args.checkpoint,
@@ -166,10 +170,10 @@ def alert(spark: SparkSession, args: Namespace) -> None:
     _serve(args, alerter=service)
 
 
-@command(_POST_TOPIC, _POSTS, _QUARANTINE, _CHECKPOINT, options.running)
+@command(_POST_TOPIC, _SINCE, _POSTS, _QUARANTINE, _CHECKPOINT, options.running)
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Archive the post topic into a lake table: each post once, however late it comes."""
-    messages = open_topic(spark, args.topic).stream(args.limit)
+    messages = open_topic(spark, args.topic, args.since).stream(args.limit)
     posts = LakeTable(spark, args.posts, CONSUMED_POST, "created_at")
     quarantine = LakeTable(spark, args.quarantine, REJECTED_MESSAGE, "appended_at")
     _serve(args, archiver=archive_service(messages, posts, quarantine, args.checkpoint))

@@ -1,6 +1,7 @@
 """Transports between services: a folder that is filled in segments, or a Kafka topic."""
 
 import uuid
+from datetime import UTC, date, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -35,30 +36,44 @@ class FolderTopic:
     load that is published again is ignored. This needs a file system that renames folders atomically.
     Its files follow the order of the column ``arrived_at``, so a stream that takes them in several batches
     gets the rows in order.
+
+    Publications lie under the UTC day on which they were made, whatever the times of their rows. A stream lists
+    its folders before every batch, so a consumer that has read everything published before the day ``since`` can
+    name it, and keep its checkpoint: earlier days are then neither listed nor read.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType = MESSAGE, arrived_at: str = "appended_at"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType = MESSAGE,
+        arrived_at: str = "appended_at",
+        since: date | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.arrived_at = arrived_at
+        self.since = since
         self._files = Files(spark, path)
 
     def publish(self, rows: DataFrame, load: Load | None = None, files: int | None = None) -> None:
         """Add ``rows``, in that many ``files`` or as many as their size calls for."""
         attempt = uuid.uuid4().hex
         segment = f"segment-{load.writer}-{load.number:010d}" if load else f"segment-{attempt}"
-        if not self._files.exists(segment):
+        if not (load and self._files.matching(f"????-??-??/{segment}")):
             draft = f"_draft-{attempt}"
             # The hash lets a crowded instant be split over several files.
             rows, order = rows.select(*self.schema.names), [self.arrived_at, F.hash(*self.schema.names)]
             ranged = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
             self._save(ranged, self._files.path(draft))
             self._files.stamp_in_order(sorted(self._files.matching(f"{draft}/part-*")))
-            self._files.publish(draft, segment)
+            day = _today().isoformat()
+            Files(self.spark, self._files.path(day)).create_root()
+            self._files.publish(draft, f"{day}/{segment}")
 
     def read(self) -> DataFrame:
+        if self.since and not self._files.matching(days_from(self.since)):
+            return self.spark.createDataFrame([], self.schema)
         return self._open(self.spark.read)
 
     def stream(self, limit: BatchLimit | None = BatchLimit()) -> DataFrame:
@@ -68,7 +83,8 @@ class FolderTopic:
     def _open(self, reader: Reader) -> DataFrame:
         # A consumer may start before anything has been published.
         self._files.create_root()
-        return self._load(reader.option("recursiveFileLookup", "true"), self._files.root)
+        path = self._files.path(days_from(self.since)) if self.since else self._files.root
+        return self._load(reader.option("recursiveFileLookup", "true"), path)
 
     def _load(self, reader: Reader, path: str) -> DataFrame:
         return reader.schema(self.schema).parquet(path)
@@ -104,16 +120,25 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, since: date | None = None) -> Topic:
     """The topic of keyed messages at ``kafka://<servers>/<name>``, or in the folder ``address``."""
     if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, since=since)
+    if since:
+        raise ValueError("only a folder has days to skip; a broker's topic resumes from the checkpoint's offsets")
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {KAFKA_SCHEME}<servers>/<name>, got {address}")
     return KafkaTopic(spark, servers, name)
 
 
+def days_from(first: date) -> str:
+    """A glob for the ISO names of ``first`` and all later days: those that first differ from it by a greater digit."""
+    name = first.isoformat()
+    later = [f"{name[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(name) if digit not in "-9"]
+    return "{" + ",".join([name, *later]) + "}"
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
@@ -126,3 +151,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
+
+
+def _today() -> date:
+    return datetime.now(UTC).date()

@@ -1,13 +1,16 @@
 """Frames and messages. The corrupt ones are made up for the tests."""
 
 import json
+from datetime import date
 
 import pytest
 
 from groundswell.jobs import transfers
 from groundswell.queries import records, sql
 from groundswell.schemas import ALERT_RECORD, BINARY, FRAME, LONG, MESSAGE, POST, TIMESTAMP, flagged, record
+from groundswell.sources import topics
 from groundswell.sources.feed import REJECTED_FRAME, parse_frames
+from groundswell.sources.files import Files
 from groundswell.sources.messages import REJECTED_MESSAGE, decode_posts
 from groundswell.sources.table import Load, Table
 from groundswell.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
@@ -48,6 +51,15 @@ def test_text_that_only_begins_with_an_object_or_holds_a_bare_nan_is_malformed(s
         assert tuples_of(judged, "status") == [("malformed",)] * 8
 
 
+def test_a_message_cannot_pass_for_one_object_by_imitating_its_envelope(spark):
+    whole = post_message(post())["msg_value"].decode()
+    forged = [f'{whole}],"values":[{{}},{whole}', f'{whole},{{"_seal":"0"}}],"x":[1', f"{whole},{{}}]}}", "null", '""']
+    sound = [whole[:-1] + ',"_seal":[1],"values":2,"unparsed":{}}', f" {whole}\n"]
+    messages = make(spark, (message(value.encode()) for value in forged + sound), MESSAGE)
+    statuses = [status for _, status in tuples_of(decode_posts(messages), "msg_offset", "status")]
+    assert statuses == ["malformed"] * len(forged) + ["ok"] * len(sound)
+
+
 def test_times_honour_their_offset_and_default_to_utc(spark):
     instants = {
         "2024-03-04T02:00:00.000001+02:00": at(0) + MICROSECOND,
@@ -135,6 +147,39 @@ def test_a_folder_topic_ignores_replays_and_unfinished_publications(spark, tmp_p
     assert topic.read().count() == 2
 
 
+def test_a_consumer_resumes_without_its_finished_days_and_still_gets_later_ones(spark, tmp_path, monkeypatch):
+    folder, consumed = f"{tmp_path}/topic", []
+
+    def publish(day, number):
+        monkeypatch.setattr(topics, "_today", lambda: day)
+        FolderTopic(spark, folder).publish(make(spark, [message(b"%d" % number)], MESSAGE), Load("one", number))
+
+    def consume(since):
+        writer = open_topic(spark, folder, since).stream().writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda batch, _: consumed.extend(tuples_of(batch, "msg_value")))
+        writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+
+    publish(date(2024, 12, 30), 0)
+    publish(date(2024, 12, 31), 1)
+    consume(None)
+    for replayed_or_new in (0, 2):
+        publish(date(2025, 1, 1), replayed_or_new)
+    consume(date(2024, 12, 31))
+    consume(date(2025, 1, 2))
+    assert consumed == [(b"0",), (b"1",), (b"2",)]
+    listed = open_topic(spark, folder, date(2024, 12, 31)).read().inputFiles()
+    assert {name.split("/")[-3] for name in listed} == {"2024-12-31", "2025-01-01"}
+    assert open_topic(spark, folder, date(2025, 1, 2)).read().count() == 0
+
+
+def test_the_pattern_of_days_matches_exactly_those_from_the_first(spark, tmp_path):
+    days = ["1999-12-31", "2024-02-29", "2024-09-09", "2024-09-10", "2024-09-19", "2024-10-01", "2030-01-01"]
+    for name in [*days, "_draft-unfinished"]:
+        (tmp_path / name).mkdir()
+    for place, first in enumerate(days):
+        assert sorted(Files(spark, str(tmp_path)).matching(topics.days_from(date.fromisoformat(first)))) == days[place:]
+
+
 def test_kafka_addresses_and_records_map_to_keyed_messages(spark):
     topic = open_topic(spark, "kafka://a.example:9092,b.example:9092/posts")
     assert isinstance(topic, KafkaTopic) and (topic.servers, topic.name) == ("a.example:9092,b.example:9092", "posts")
