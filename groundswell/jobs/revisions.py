@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
-from groundswell.functions.times import floor_time, shift, utc_date
+from groundswell.functions.times import floor_time, shift
 from groundswell.jobs.loads import POST_CHANGE, arrivals, post_changes
 from groundswell.operators.counts import keyword_counts
 from groundswell.operators.posts import LIVE_IDENTITY
@@ -20,7 +20,7 @@ from groundswell.schemas import ALERT, COUNT, DOUBLE, LONG, REQUIRED_POST_FIELDS
 from groundswell.session import run_together
 from groundswell.settings import HOUR, TrendRules
 from groundswell.sources.keyed import BucketedTable, LatestRows
-from groundswell.sources.lake import LakeTable
+from groundswell.sources.lake import HourlyTable, LakeTable
 from groundswell.sources.table import Load
 
 _FIGURES = record(frequency=LONG, unique_authors=LONG, growth_rate=DOUBLE, confidence_score=DOUBLE, rank=LONG)
@@ -33,15 +33,16 @@ _DECISION = record(uri=STRING, frame_seq=LONG, created_at=TIMESTAMP)
 class RevisedTrends:
     """Tables under ``root`` of post ``versions``, the ``counts`` and ``alerts`` of those that exist, and a ``log``.
 
-    A version lies under the date of its own time, and so does the tombstone that withdraws it. A load therefore
-    recomputes only the windows that its changes touch, and reads and rewrites only their dates.
+    A version lies under the hour of its own time, and so does the tombstone that withdraws it. A load therefore
+    recomputes only the windows that its changes touch, and reads the posts and rewrites the counts of only their
+    hours. Alerts are few, and lie under their dates.
     """
 
     def __init__(self, spark: SparkSession, root: str, lexicon: Lexicon, rules: TrendRules = TrendRules()) -> None:
         self.lexicon = lexicon
         self.rules = rules
-        self.versions = LakeTable(spark, f"{root}/post_versions", POST_CHANGE, "created_at")
-        self.counts = LakeTable(spark, f"{root}/counts", COUNT, "window_start")
+        self.versions = HourlyTable(spark, f"{root}/post_versions", POST_CHANGE, "created_at")
+        self.counts = HourlyTable(spark, f"{root}/counts", COUNT, "window_start")
         self.alerts = LakeTable(spark, f"{root}/alerts", ALERT, "window_start")
         self.log = LakeTable(spark, f"{root}/alert_changes", ALERT_CHANGE, "load_start")
         by_uri = BucketedTable(spark, f"{root}/_index/uri", _DECISION, "uri")
@@ -79,8 +80,8 @@ class RevisedTrends:
         size, slide = self.rules.windows.size, self.rules.windows.slide
         first, last = shift("window_start", -size), shift("window_start", size - slide)
         panes = for_each_step(windows, "pane_start", first, last, slide).select("pane_start")
-        dates = [day for (day,) in panes.select(utc_date("pane_start")).distinct().collect()]
-        versions = self.versions.read(dates).withColumn("pane_start", floor_time("created_at", slide))
+        hours = self.versions.partitions_of(panes.toDF("created_at"))
+        versions = self.versions.read(hours).withColumn("pane_start", floor_time("created_at", slide))
         nearby = versions.join(panes, "pane_start", "left_semi")
         existing = first_per_key(nearby, LIVE_IDENTITY, [F.desc("frame_seq")]).where(F.col("op") != "delete")
         posts = existing.select(*REQUIRED_POST_FIELDS)

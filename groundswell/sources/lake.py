@@ -1,16 +1,36 @@
-"""The lake: tables partitioned by the UTC date of their event time."""
+"""The lake: tables partitioned by the UTC date, or the hour, of their event time."""
 
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from groundswell.functions.times import during, utc_date
-from groundswell.settings import DAY, Period
+from groundswell.functions.times import during, step_number, utc_date
+from groundswell.settings import DAY, HOUR, Period
 from groundswell.sources.table import Load, Partitioning, Table
 
 
-class LakeTable(Table):
+class TimedTable(Table):
+    """A table that is partitioned by a function of its column ``time``."""
+
+    time: str
+
+    def replace_instants(self, rows: DataFrame, instants: DataFrame, load: Load | None = None) -> None:
+        """Put ``rows`` in the place of all stored rows whose time is among those of ``instants``."""
+        touched = self.partitions_of(instants)
+        neighbours = self.read(touched).join(instants, self.time, "left_anti").drop(self.partitioning.name)
+        self.replace(rows.select(*self.schema.names).unionByName(neighbours), touched, load)
+
+
+class HourlyTable(TimedTable):
+    """A table for frequent small revisions. Rows lie under ``lake_hour``, the hours from the epoch to ``time``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str) -> None:
+        super().__init__(spark, path, schema, Partitioning("lake_hour", step_number(time, HOUR)))
+        self.time = time
+
+
+class LakeTable(TimedTable):
     """A table whose rows lie under ``lake_date``, the UTC date of their column ``time``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str) -> None:
@@ -28,12 +48,6 @@ class LakeTable(Table):
         neighbours = self.read(dates).where(~inside).select(*self.schema.names)
         self.replace(rows.where(inside).select(*self.schema.names).unionByName(neighbours), dates)
 
-    def replace_instants(self, rows: DataFrame, instants: DataFrame, load: Load | None = None) -> None:
-        """Put ``rows`` in the place of all stored rows whose time is among those of ``instants``."""
-        dates = self.partitions_of(instants)
-        neighbours = self.read(dates).join(instants, self.time, "left_anti").drop("lake_date")
-        self.replace(rows.select(*self.schema.names).unionByName(neighbours), dates, load)
-
     def dates_before(self, time: datetime) -> list[str]:
         """The stored dates that have ended by ``time``."""
         return [day for day in self.pieces_per_partition() if day < time.astimezone(UTC).date().isoformat()]

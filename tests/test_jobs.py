@@ -93,6 +93,16 @@ def test_a_revision_that_stops_midway_logs_its_changes_once(spark, tmp_path, mon
     assert trends.alerts.read().count() == 0
 
 
+def test_a_deletion_rewrites_the_counts_of_its_own_hour_only(spark, tmp_path):
+    created = [change(word, at(60 * hour + 20), rkey=word) for hour, word in enumerate(["rain", "snow", "hail"])]
+    frames = make(spark, [*created, change(time=at(days=1), op="delete", rkey="snow")], FRAME)
+    trends = RevisedTrends(spark, str(tmp_path), LEXICON)
+    trends.merge(frames)
+    assert tuples_of(trends.counts.read(), "keyword") == [("hail",)] * 2 + [("rain",)] * 2
+    replaced = spark.read.parquet(*trends.counts.unused_folders())
+    assert tuples_of(replaced, "keyword") == [("snow",)] * 2
+
+
 def test_the_highest_valid_revision_wins_in_any_order_of_loads(spark, tmp_path):
     original, revision = alert_record(frequency=50), alert_record(frequency=7, emitted_at=at(days=1))
     rejected = alert_record(frequency=-1, emitted_at=at(days=2))
