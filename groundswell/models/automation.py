@@ -5,7 +5,6 @@ account, each with its own typical shares, is fitted by expectation maximization
 its probability of not being a person, so a few posts are never enough for a high one.
 """
 
-import itertools
 import json
 import math
 from typing import NamedTuple
@@ -101,21 +100,23 @@ def score_automation(posts: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def fit_mixture(accounts: DataFrame, tolerance: float = 5e-3) -> tuple[Mixture, dict]:
+def fit_mixture(accounts: DataFrame, tolerance: float = 5e-3, max_steps: int = 1000) -> tuple[Mixture, dict]:
     """Expectation maximization from ``BELIEFS``, until a step moves no kind's habits by ``tolerance``.
 
     Each step is one aggregation over ``accounts``. Their number and the last one's change are returned too.
+    A mixture that has not settled after ``max_steps`` is an error.
     """
     membership = F.col("membership")
     weight = membership * _evidence() * _POST_CORRELATION
     means = [F.avg(membership), F.avg(weight), F.array(*(F.avg(weight * F.col(habit)) for habit in HABITS))]
     mixture = BELIEFS
-    for steps in itertools.count(1):
+    for steps in range(1, max_steps + 1):
         seen = _memberships(accounts, mixture).groupBy("kind").agg(*means).collect()
         previous, mixture = mixture, BELIEFS | {name: _revised(BELIEFS[name], *figures) for name, *figures in seen}
         change = max(math.dist(kind.habits, previous[name].habits) for name, kind in mixture.items())
         if change < tolerance:
             return mixture, {"steps": steps, "last_change": change}
+    raise RuntimeError(f"the kinds of account did not settle in {max_steps} steps")
 
 
 def _memberships(accounts: DataFrame, mixture: Mixture) -> DataFrame:

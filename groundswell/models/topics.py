@@ -5,7 +5,6 @@ Learning 2000), fitted by tempered expectation maximization. Keywords are hashed
 features, so every keyword and every post takes part while the model's size stays bounded.
 """
 
-import itertools
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -64,21 +63,25 @@ def track_topics(posts: DataFrame, folder: str, topics: int = 20, keywords: int
     )
 
 
-def train_topic_model(documents: DataFrame, topics: int, tolerance: float = 0.02) -> tuple[TopicModel, dict]:
+def train_topic_model(
+    documents: DataFrame, topics: int, tolerance: float = 0.02, max_passes: int = 1000
+) -> tuple[TopicModel, dict]:
     """Fit the ``features`` of all ``documents``; also return the number of passes and the last one's change.
 
     Learning ends when a pass moves the counts by at most ``tolerance`` of how much the topics differ.
+    A model that has not settled after ``max_passes`` is an error.
     """
     used = documents.select(F.explode("features").alias("feature")).distinct().toArrow()
     features = np.sort(used["feature"].to_numpy())
     model = TopicModel(features, np.random.default_rng(0).lognormal(size=(topics, len(features))))
-    for passes in itertools.count(1):
+    for passes in range(1, max_passes + 1):
         previous, model = model, TopicModel(features, _expected_counts(documents, model))
         # The one keeps this finite for topics that do not differ at all.
         contrast = np.abs(model.counts - model.counts.mean(axis=0)).sum() + 1
         change = float(np.abs(model.counts - previous.counts).sum() / contrast)
         if change <= tolerance:
             return model, {"passes": passes, "last_change": change}
+    raise RuntimeError(f"the topics did not settle in {max_passes} passes")
 
 
 def assign_topics(documents: DataFrame, model: TopicModel) -> DataFrame:

@@ -232,3 +232,9 @@ def test_automation_is_told_from_busy_people(spark, tmp_path):
 def test_a_flood_by_three_accounts_is_no_trend_without_automation(spark, tmp_path):
     data_dir = write_inputs(tmp_path, posts=people_and_machines() + crowd("eclipse", at(600), 7))
     assert set(tuples_of(models.trends_without_automation(spark, data_dir), "keyword")) == {("eclipse",)}
+
+
+def test_a_topic_model_that_does_not_settle_is_an_error(spark):
+    documents = spark.range(6).selectExpr("array(int(id % 3), int(id + 3)) AS features")
+    with pytest.raises(RuntimeError, match="did not settle in 2 passes"):
+        topics.train_topic_model(documents, 2, tolerance=-1, max_passes=2)
