@@ -2,13 +2,19 @@
 
 One shuffled row per fingerprint would cost several times its bytes. Here a row carries all the entries
 that a stretch of one task has for one hash bucket, and there are as many buckets as keep each one small.
+
+With very many buckets such rows would shrink to single entries again. So no task deals to more than a fixed
+number of others: entries go to ranges of buckets first, and are relayed from there to narrower ranges.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.arrays import is_run_start
@@ -19,6 +25,7 @@ Entries = dict[str, np.ndarray]
 
 _ENTRIES_AT_ONCE = 1 << 19
 _MOST_TASKS = 1 << 18
+_FAN_OUT = 1 << 10
 # So much of a key tells it from the others of its bucket, but for two in a billion, however many buckets there are.
 _KEY_BYTES = 6
 
@@ -40,35 +47,67 @@ def reduce_by_fingerprint(
     sees only the high bytes of the keys.
     """
     buckets = max(-(-expected_entries // _ENTRIES_AT_ONCE), 8 * texts.sparkSession.sparkContext.defaultParallelism)
+    widths = range_widths(buckets)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
-        for parts in gathered(map(extract, text_batches(batches)), lambda part: len(part["key"]), _ENTRIES_AT_ONCE):
-            entries = {name: np.concatenate([part[name] for part in parts]) for name in layout}
-            if len(entries["key"]):
-                yield _pack(combine(entries), layout, buckets)
+        for entries in _stretches(map(extract, text_batches(batches)), layout):
+            yield pack_entries(combine(entries), layout, buckets, widths[0])
+
+    def relay(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in _stretches((_unpack(batch, layout, whole_keys=True) for batch in batches), layout):
+            yield pack_entries(entries, layout, buckets, width)
 
     def gather(rows: pa.Table) -> pa.Table:
-        data = {name: np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8) for name in layout}
-        data["key"] = np.pad(data["key"].reshape(-1, _KEY_BYTES), [(0, 0), (8 - _KEY_BYTES, 0)]).ravel()
-        return reduce({name: data[name].view(kind) for name, kind in layout.items()})
+        return reduce(_unpack(rows, layout, whole_keys=False))
 
-    packed = texts.mapInArrow(scatter, ", ".join(["bucket long", *(f"{name} binary" for name in layout)]))
     # Hashing so few keys would load tasks unevenly, and the session's number of tasks knows nothing of this size.
     tasks = min(buckets, _MOST_TASKS)
-    dealt = packed.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
-    return dealt.groupBy("task", "bucket").applyInArrow(gather, schema)
+
+    def deal(rows: DataFrame, place: Column) -> DataFrame:
+        return rows.withColumn("task", (place % tasks).cast("int")).repartitionById(tasks, "task")
+
+    packed = texts.mapInArrow(scatter, ", ".join(["bucket long", *(f"{name} binary" for name in layout)]))
+    for width, narrower in pairwise(widths):
+        # A range is shared among as many tasks as it has buckets, so each of them gets about a bucket's load.
+        shared = deal(packed, F.col("bucket") + F.pmod(F.xxhash64("key"), F.lit(width)))
+        packed = shared.sortWithinPartitions("bucket").mapInArrow(partial(relay, narrower), packed.schema)
+    return deal(packed, F.col("bucket")).groupBy("task", "bucket").applyInArrow(gather, schema)
 
 
-def _pack(entries: Entries, layout: Mapping[str, type], buckets: int) -> pa.RecordBatch:
-    bucket = (entries["key"] % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    firsts = np.flatnonzero(is_run_start(bucket[order]))
-    columns = {"bucket": bucket[order[firsts]].astype(np.int64)}
+def range_widths(buckets: int) -> list[int]:
+    """How many of all ``buckets`` share a row in each shuffle, falling evenly to one."""
+    shuffles = 1
+    while _FAN_OUT**shuffles < buckets:
+        shuffles += 1
+    ways = min(math.ceil(buckets ** (1 / shuffles)), _FAN_OUT)
+    return [ways**later for later in reversed(range(shuffles))]
+
+
+def pack_entries(entries: Entries, layout: Mapping[str, type], buckets: int, width: int) -> pa.RecordBatch:
+    """A row for each range of ``width`` buckets, named by its first ``bucket``. Keys stay whole until it is one."""
+    ranges = (entries["key"] % buckets // width).astype(np.min_scalar_type(buckets // width))
+    order = np.argsort(ranges, kind="stable")
+    firsts = np.flatnonzero(is_run_start(ranges[order]))
+    columns = {"bucket": ranges[order[firsts]].astype(np.int64) * width}
     for name, kind in layout.items():
-        values = entries[name].astype(kind, copy=False)[order]
-        if name == "key":
-            values = values.view(np.uint8).reshape(-1, 8)[:, -_KEY_BYTES:].copy()
-        parts = np.split(values, firsts[1:])
-        columns[name] = pa.array([part.tobytes() for part in parts], pa.binary())
+        values = entries[name].astype(kind, copy=False)[order].view(np.uint8).reshape(-1, np.dtype(kind).itemsize)
+        if name == "key" and width == 1:
+            values = values[:, -_KEY_BYTES:].copy()
+        offsets = pa.array(np.append(firsts, len(order)) * values.shape[1], pa.int32())
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(firsts), [*offsets.buffers(), pa.py_buffer(values)])
     return pa.record_batch(columns)
+
+
+def _unpack(rows: pa.Table | pa.RecordBatch, layout: Mapping[str, type], whole_keys: bool) -> Entries:
+    data = {name: np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8) for name in layout}
+    if not whole_keys:
+        data["key"] = np.pad(data["key"].reshape(-1, _KEY_BYTES), [(0, 0), (8 - _KEY_BYTES, 0)]).ravel()
+    return {name: data[name].view(kind) for name, kind in layout.items()}
+
+
+def _stretches(parts: Iterator[Entries], layout: Mapping[str, type]) -> Iterator[Entries]:
+    for held in gathered(parts, lambda part: len(part["key"]), _ENTRIES_AT_ONCE):
+        entries = {name: np.concatenate([part[name] for part in held]) for name in layout}
+        if len(entries["key"]):
+            yield entries
