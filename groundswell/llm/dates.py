@@ -1,10 +1,13 @@
 """Read dates as people write them, and write another day in the very same form."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+YEARS = range(1900, 2100)
+# Days of the month with one digit, those with two that could also be a month, and the others.
+_DAY_GROUPS = (range(1, 10), range(10, 13), range(13, 32))
 
 _MONTHS = "January February March April May June July August September October November December".split()
 _MONTH_NUMBERS = {spelling: number for number, name in enumerate(_MONTHS, 1) for spelling in (name, name[:3])}
@@ -28,32 +31,43 @@ DATE_PATTERN = re.sub(r"\?P<\w+>", "?:", "|".join(_LAYOUTS))
 
 @dataclass(frozen=True)
 class WrittenDate:
-    """One of ``DAYS``, and where its fields lie in the text that names it."""
+    """A day of one of ``YEARS``, and where its fields lie in the text that names it."""
 
-    day: int
+    day: date
     fields: re.Match
 
-    def with_day(self, day: int) -> str | None:
-        """The text for another day, or None if a field's width would change or it would be read another way."""
-        moved, text = date.fromordinal(day), self.fields.string
+    def with_day(self, day: date) -> str:
+        """The text for another day, which must be among the ``look_alikes`` of this one."""
+        text = self.fields.string
         for name, old in self.fields.groupdict().items():
-            number = getattr(moved, name)
-            new = str(number).zfill(len(old)) if old.isdigit() else _MONTHS[number - 1][: 3 if len(old) == 3 else None]
-            if len(new) != len(old):
-                return None
+            number = getattr(day, name)
+            new = str(number).zfill(len(old)) if old.isdigit() else _MONTHS[number - 1][: len(old)]
             text = text[: self.fields.start(name)] + new + text[self.fields.end(name) :]
-        return text if read_date(text).fields.re == self.fields.re else None
+        return text
+
+
+def look_alikes(day: date) -> tuple[Sequence[int], ...]:
+    """The years, months and days that can stand for those of ``day`` in every layout: as wide, and read alike."""
+
+    def widths(month: int) -> tuple[int, int]:
+        return len(str(month)), len(_MONTHS[month - 1])
+
+    months = [month for month in range(1, 13) if widths(month) == widths(day.month)]
+    return YEARS, months, next(days for days in _DAY_GROUPS if day.day in days)
 
 
 def read_date(text: str) -> WrittenDate | None:
-    """``text`` in the first layout in which it is one of ``DAYS``."""
+    """``text`` in the first layout in which it is a day of one of ``YEARS``."""
     for layout in _LAYOUTS:
         if fields := re.fullmatch(layout, text):
             month = _MONTH_NUMBERS.get(fields["month"]) or int(fields["month"])
-            try:
-                day = date(int(fields["year"]), month, int(fields["day"])).toordinal()
-            except ValueError:
-                continue
-            if day in DAYS:
+            if (day := real_day(int(fields["year"]), month, int(fields["day"]))) and day.year in YEARS:
                 return WrittenDate(day, fields)
     return None
+
+
+def real_day(year: int, month: int, day: int) -> date | None:
+    try:
+        return date(year, month, day)
+    except ValueError:
+        return None

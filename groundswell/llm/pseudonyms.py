@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.dates import DATE_PATTERN, DAYS, read_date
+from groundswell.llm.dates import DATE_PATTERN, look_alikes, read_date, real_day
 from groundswell.llm.feistel import Permutation
 from groundswell.llm.tasks import prefer_small_batches, struct_array, text_function, text_of, with_fields
 
@@ -114,8 +114,10 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
       wrong checksum is replaced too, as ``number``, and stays wrong. A card has sixteen digits, is of a
       network with shorter numbers, or follows a word such as "card". So ISBNs and decimals stay.
     - ``ip_address`` keeps octets up to 255, ``ssn`` issuable parts, and ``date`` a real day of 1900 to 2099.
-      Strings that fail these checks are left alone. A date may name its month in English. As each field
-      keeps its width, one day written with other widths can get another pseudonym.
+      Strings that fail these checks are left alone. A date may name its month in English. One day becomes the
+      same other day however it is written. As every layout must keep its widths, the year is hidden wholly, the
+      day within 1-9, 10-12 or 13-31, and the month only between March and April, June and July, or November and
+      December; the other months stay.
     - ``phone`` has its last ten digits permuted, ``ipv6_address`` all, and ``email`` all but its top-level domain.
       A phone number without an area code must follow a word such as "call", or it is taken for a range.
       An address may be in Latin, Greek, Cyrillic or Armenian letters.
@@ -180,11 +182,12 @@ class Pseudonyms:
     def date(self, value: str) -> str | None:
         if not (written := read_date(value)):
             return None
-        day = written.day
+        _, months, days = choices = look_alikes(written.day)
+        parts = written.day.timetuple()[:3]
         while True:
-            (day,) = self._move("date", [day], [DAYS])
-            if moved := written.with_day(day):
-                return moved
+            parts = self._move(f"date from {months[0]}-{days[0]}", parts, choices)
+            if day := real_day(*parts):
+                return written.with_day(day)
 
     def ssn(self, value: str) -> str | None:
         parts = self._move("ssn", list(map(int, value.split("-"))), _SSN_PARTS)

@@ -4,7 +4,7 @@ import hashlib
 import hmac
 import ipaddress
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from hypothesis import given
@@ -150,6 +150,21 @@ def test_one_value_written_in_two_ways_stays_linked():
     assert FORWARD.rewrite("29.02.1984")[0].split(".")[::-1] == FORWARD.rewrite("1984-02-29")[0].split("-")
 
 
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
+def test_one_day_becomes_the_same_other_day_in_every_layout(day):
+    moved = date.fromisoformat(FORWARD.rewrite(day.isoformat())[0])
+    layouts = ["{0:%B} {0.day}, {0:%Y}", "{0:%d-%b-%Y}", "{0.day}.{0.month}.{0:%Y}", "{0:%m/%d/%Y}", "{0:%Y/%m/%d}"]
+    for layout in layouts + ["{0.day}/{0.month}/{0:%Y}"] * (day.day > 12):
+        assert FORWARD.rewrite(layout.format(day))[0] == layout.format(moved)
+
+
+def test_all_days_of_a_leap_year_get_different_pseudonyms_and_are_restored():
+    days = [(date(2024, 1, 1) + timedelta(number)).isoformat() for number in range(366)]
+    pseudonyms = [FORWARD.rewrite(day)[0] for day in days]
+    assert len(set(pseudonyms)) == 366 and len({pseudonym[:4] for pseudonym in pseudonyms}) > 100
+    assert [BACKWARD.rewrite(pseudonym)[0] for pseudonym in pseudonyms] == days
+
+
 def test_a_table_with_odd_rows_makes_an_exact_round_trip(spark):
     everything = ", ".join(VALUES)
     rows = [*enumerate(ODD_TEXTS), (50, everything), (50, everything), (None, "🙂 " * 400_000 + everything)]
