@@ -5,10 +5,12 @@ import random
 import re
 import string
 import textwrap
+from itertools import groupby
 
 import pytest
+import zstandard
 
-from groundswell.llm.secrets import COMMON_IDENTIFIERS, NOVEL, find_secrets, identifier_dictionary
+from groundswell.llm.secrets import COMMON_IDENTIFIERS, NOVEL, dictionary_of, find_secrets, identifier_dictionary
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing
 
@@ -120,3 +122,41 @@ def test_repeats_null_ids_clashing_columns_and_an_empty_table(spark, dictionary)
     docs = with_clashing(documents(spark, [(None, "token=made-up")] * 2 + [(1, None)]), "secrets", "word", "uses")
     assert [len(row["secrets"]) for row in rows_of(find_secrets(docs, identifier_dictionary(docs)))] == [1, 1, 0]
     assert find_secrets(documents(spark, []), dictionary).count() == 0
+
+
+def novel_spans_by_brute_force(text, dictionary):
+    """Judge every run of token characters of a short text, with a new compressor for each measurement."""
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        9, source_size=1024, dict_size=len(dictionary), min_match=4, write_content_size=False
+    )
+
+    def size(sample):
+        primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        primer.precompute_compress(compression_params=settings)
+        compressor = zstandard.ZstdCompressor(dict_data=primer, compression_params=settings)
+        return len(compressor.compress((sample + "\n" * 16).encode()))
+
+    end = 0
+    for is_token, run in groupby(text, lambda symbol: symbol.isalnum() or symbol in "+/_-"):
+        run = "".join(run)
+        start, end = end, end + len(run)
+        lead = text[:start].split("\n")[-1][-48:].lower()
+        if is_token and len(run) >= 16 and any(word in lead for word in ("bearer", "cookie", "salt")):
+            around = text[end:].replace(run, "") + text[:start].replace(run, "")
+            if (novelty := (size(around + run) - size(around)) / len(run)) >= 0.75:
+                yield {"kind": NOVEL, "start": start, "end": end, "novelty": novelty}
+
+
+def test_novel_strings_are_those_that_plain_compression_finds(spark):
+    draw, dictionary = random.Random(21), dictionary_of()
+
+    def line():
+        noise = "".join(draw.choices(string.ascii_letters + string.digits, k=draw.randrange(12, 40)))
+        value = draw.choice([noise, noise[:4] * 8, "_".join(draw.sample(COMMON_IDENTIFIERS, 3))])
+        return f"{draw.choice(['Bearer', 'cookie', 'SALT', 'colour', 'title'])} '{value}';"
+
+    texts = ["\n".join(line() for _ in range(4)) for _ in range(120)]
+    expected = [list(novel_spans_by_brute_force(text, dictionary)) for text in texts]
+    found = find_secrets(documents(spark, enumerate(texts)), dictionary).orderBy("doc_id").toArrow()
+    novel = [[finding for finding in row if finding["kind"] == NOVEL] for row in found["secrets"].to_pylist()]
+    assert novel == expected and 40 < sum(map(len, expected)) < 150

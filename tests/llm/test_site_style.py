@@ -1,5 +1,8 @@
+import math
 import random
 import re
+import string
+from collections import Counter
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -114,3 +117,31 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_tags_in_any_order_lose_no_text(parts):
     read = "".join(text for _, text in Page("".join(parts)).blocks)
     assert read == "".join(part for part in parts if not part.startswith("<")).replace("&amp;", "&")
+
+
+def main_texts_by_plain_tree(site, min_importance):
+    """For pages that each hold one text in each of the same unmarked branches."""
+    entropies = [
+        0.9 * -sum(n / len(site) * math.log(n / len(site), len(site)) for n in Counter(texts).values())
+        for texts in zip(*site)
+    ]
+    masses = [(entropy + 0.01) * sum(map(len, texts)) for entropy, texts in zip(entropies, zip(*site))]
+    least = min_importance * max(entropies[masses.index(max(masses))], 0.1)
+    return [" ".join(text for text, entropy in zip(page, entropies) if max(entropy, 0.1) >= least) for page in site]
+
+
+def test_unmarked_sites_are_cleaned_as_a_plain_style_tree_cleans_them(spark):
+    draw, rows, expected = random.Random(8), [], []
+    for host in range(40):
+        pools = [
+            ["".join(draw.choices(string.ascii_lowercase, k=length)) for _ in range(draw.choice([1, 2, 3, 5, 9, 60]))]
+            for length in draw.sample(range(20, 200), 5)
+        ]
+        site = [[draw.choice(pool) for pool in pools] for _ in range(draw.randrange(8, 30))]
+        for page, text in zip(site, main_texts_by_plain_tree(site, 0.6)):
+            markup = "".join(f"<div class=zq{name}>{part}</div>" for name, part in zip("vwxyz", page))
+            expected.append((len(rows), text))
+            rows.append((len(rows), f"https://site{host}.example/", markup))
+    pages = table(spark, rows, "page_id long, url string, html string").repartition(3)
+    assert tuples_of(extract_main_text(pages, 0.6), "page_id", "text") == expected
+    assert {len(text.split()) for _, text in expected} >= {1, 2, 3, 4}
