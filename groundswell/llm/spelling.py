@@ -14,19 +14,20 @@ from groundswell.plans.graphs import both_directions, follow_to_roots
 from groundswell.plans.reuse import materialize
 
 # The letters of ASCII, and the upper end of Latin-1 where the accented ones are.
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 
 
-def letter_runs(docs: DataFrame, pattern: str = LETTERS) -> DataFrame:
-    """A row of ``doc_id`` and ``word`` for each match of ``pattern`` in each whole ``text``, with A-Z in lower case.
+def letter_runs(docs: DataFrame, letters: str = LETTERS, min_length: int = 1) -> DataFrame:
+    """A row of ``doc_id`` and ``word`` for each longest run of ``letters`` in each whole ``text``, A-Z in lower case.
 
-    Null and empty texts give no rows, and a repeated row gives its words again.
+    Runs shorter than ``min_length`` give no rows, nor do null and empty texts. A repeated row gives its words again.
     """
-    run = F.col("run")
-    lowered = F.when(run.rlike("[A-Z]"), F.translate(run, string.ascii_uppercase, string.ascii_lowercase))
+    run, pattern = F.col("run"), F.lit(f"{letters}{{{max(min_length, 1)},}}")
+    only_ascii_lowered = F.translate(run, string.ascii_uppercase, string.ascii_lowercase)
+    word = F.when(F.octet_length(run) == F.length(run), F.lower(run)).otherwise(only_ascii_lowered)
     # For a plain explode Spark adds a test for empty lists, and matches the text again for that test.
-    runs = docs.select("doc_id", F.explode_outer(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("run"))
-    return runs.where(run.isNotNull()).select("doc_id", F.coalesce(lowered, run).alias("word"))
+    runs = docs.select("doc_id", F.explode_outer(F.regexp_extract_all("text", pattern, 0)).alias("run"))
+    return runs.where(run.isNotNull()).select("doc_id", word.alias("word"))
 
 
 def group_spelling_variants(

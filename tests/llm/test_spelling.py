@@ -105,3 +105,8 @@ def test_null_words_give_no_rows_and_bad_settings_are_refused(spark):
     assert group_spelling_variants(letter_runs(documents(spark, []))).count() == 0
     with pytest.raises(ValueError, match="dominance"):
         group_spelling_variants(occurrences(spark, []), dominance=1)
+
+
+def test_short_runs_are_skipped_whole_and_only_ascii_letters_are_lowered(spark):
+    docs = documents(spark, [(1, "Four FIVES ÉCOLES Édit IMPLICIT ab1cde"), (2, None)])
+    assert sorted(tuples_of(letter_runs(docs, min_length=5), "word")) == [("fives",), ("implicit",), ("Écoles",)]
