@@ -41,6 +41,11 @@ def test_frames_become_alerts_through_producer_processor_and_archive(spark, tmp_
     assert tuples_of(alerts, "window_start", "keyword", "origin") == [(at(0), "eclipse", "live")]
     assert open_table(spark, f"{tmp_path}/archived").read().count() == 5
 
+    run("archive --topic @topic --since 9000-01-01 --posts @recent --quarantine @unreadable --checkpoint @c4")
+    assert json.loads(capsys.readouterr().out)["batches"] == 0
+    run("archive --topic @topic --since 2024-03-04 --posts @recent --quarantine @unreadable --checkpoint @c4")
+    assert open_table(spark, f"{tmp_path}/recent").read().count() == 5
+
 
 def test_the_whole_system_notifies_and_records_its_own_metrics(spark, tmp_path, run, capsys):
     (tmp_path / "frames").mkdir()
