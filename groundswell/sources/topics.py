@@ -60,7 +60,7 @@ class FolderTopic:
         """Add ``rows``, in that many ``files`` or as many as their size calls for."""
         attempt = uuid.uuid4().hex
         segment = f"segment-{load.writer}-{load.number:010d}" if load else f"segment-{attempt}"
-        if not (load and self._files.matching(f"????-??-??/{segment}")):
+        if not (load and self._holds(segment)):
             draft = f"_draft-{attempt}"
             # The hash lets a crowded instant be split over several files.
             rows, order = rows.select(*self.schema.names), [self.arrived_at, F.hash(*self.schema.names)]
@@ -80,6 +80,10 @@ class FolderTopic:
         reader = self.spark.readStream
         return self._open(reader.option("maxBytesPerTrigger", limit.bytes) if limit else reader)
 
+    def _holds(self, segment: str) -> bool:
+        """Whether ``segment`` lies under any day, or at the top, where topics without days have theirs."""
+        return self._files.exists(segment) or bool(self._files.matching(f"????-??-??/{segment}"))
+
     def _open(self, reader: Reader) -> DataFrame:
         # A consumer may start before anything has been published.
         self._files.create_root()

@@ -147,6 +147,13 @@ def test_a_folder_topic_ignores_replays_and_unfinished_publications(spark, tmp_p
     assert topic.read().count() == 2
 
 
+def test_a_segment_outside_any_day_is_read_and_not_published_again(spark, tmp_path):
+    topic, messages = FolderTopic(spark, str(tmp_path)), make(spark, [message(b"x")], MESSAGE)
+    messages.write.parquet(f"{tmp_path}/segment-one-0000000000")
+    topic.publish(messages, Load("one", 0))
+    assert topic.read().count() == 1
+
+
 def test_a_consumer_resumes_without_its_finished_days_and_still_gets_later_ones(spark, tmp_path, monkeypatch):
     folder, consumed = f"{tmp_path}/topic", []
 
