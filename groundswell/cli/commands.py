@@ -17,6 +17,7 @@ from groundswell.jobs.loads import load_posts
 from groundswell.jobs.retention import RAW_RETENTION, MetricStore
 from groundswell.jobs.revisions import RevisedTrends
 from groundswell.models import segmentation
+from groundswell.models.wording import CORRECTION, Wording, learn_corrections
 from groundswell.operators.dashboard import PANEL_POINT, DashboardView, overview_panels
 from groundswell.operators.monitoring import counter_rates
 from groundswell.operators.posts import dedupe_posts
@@ -111,6 +112,7 @@ def produce(spark: SparkSession, args: Namespace) -> None:
     options.running,
     options.trend_rules,
     options.lateness,
+    options.wording,
 )
 def process(spark: SparkSession, args: Namespace) -> None:
     """Detect trends in the post topic, and feed the alert topic and the lake."""
@@ -119,7 +121,8 @@ def process(spark: SparkSession, args: Namespace) -> None:
     tables, settings = ProcessorTables.under(spark, args.lake), (_lexicon(spark, args), args.rules, args.lateness)
     metrics = args.metrics and ServiceMetrics(spark, args.metrics, PROCESSOR)
     gauges = args.metrics and StreamProgress(spark, args.metrics)
-    services = {"processor": processor_service(messages, alerts, tables, args.checkpoint, *settings, metrics, gauges)}
+    settings += (metrics, gauges, _wording(spark, args))
+    services = {"processor": processor_service(messages, alerts, tables, args.checkpoint, *settings)}
     if args.serve:
         services |= build_serving(alerts.stream(args.limit), args.lake, args.checkpoint, args.disorder).services
     _serve(args, **services)
@@ -133,11 +136,13 @@ def process(spark: SparkSession, args: Namespace) -> None:
     options.running,
     options.trend_rules,
     options.lateness,
+    options.wording,
 )
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole system, from raw feed frames to alerts in the lake, the cache and the notifications."""
     frames, settings = LandedFrames(spark, args.frames).stream(args.limit), (args.rules, args.lateness, args.collection)
-    system = build_system(frames, args.root, _lexicon(spark, args), *settings, args.limit, f"{args.root}/metrics")
+    settings += (args.limit, f"{args.root}/metrics", _wording(spark, args))
+    system = build_system(frames, args.root, _lexicon(spark, args), *settings)
     _serve(args, producer=system.producer, processor=system.processor, **system.serving.services)
 
 
@@ -153,6 +158,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     options.running,
     options.trend_rules,
     options.lateness,
+    options.wording,
 )
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Raise provisional alerts minutes after a window ends, and confirm or withdraw them when it closes."""
@@ -166,6 +172,7 @@ def alert(spark: SparkSession, args: Namespace) -> None:
         args.lateness,
         args.grace,
         args.alert_topic and open_topic(spark, args.alert_topic),
+        _wording(spark, args),
     )
     _serve(args, alerter=service)
 
@@ -199,11 +206,20 @@ def track(spark: SparkSession, args: Namespace) -> None:
         _deliver(tracker.read(), args)
 
 
-@command(_DELIVERIES, required("--vocabulary", "table for the words"))
+@command(
+    _DELIVERIES,
+    required("--vocabulary", "table for the words"),
+    option("--corrections", "table for the misspellings and their canonical forms"),
+    option("--stop-words", "Parquet input of word and language, so that no keyword is corrected to a stop word"),
+)
 def learn(spark: SparkSession, args: Namespace) -> None:
-    """Learn the words of text that is written without spaces, and replace the vocabulary table with them."""
-    clauses = segmentation.clause_occurrences(dedupe_posts(read_checked(spark, args.deliveries, DELIVERY)))
-    Table(spark, args.vocabulary, segmentation.VOCABULARY).replace(segmentation.learn_vocabulary(clauses))
+    """Learn the words of text that is written without spaces, and optionally misspellings, and replace their tables."""
+    posts = dedupe_posts(read_checked(spark, args.deliveries, DELIVERY))
+    words = segmentation.learn_vocabulary(segmentation.clause_occurrences(posts))
+    Table(spark, args.vocabulary, segmentation.VOCABULARY).replace(words)
+    if args.corrections:
+        lexicon = _lexicon(spark, args) if args.stop_words else Lexicon()
+        Table(spark, args.corrections, CORRECTION).replace(learn_corrections(Wording(words).spaced(posts), lexicon))
 
 
 @command(
@@ -238,6 +254,7 @@ def digest(spark: SparkSession, args: Namespace) -> None:
     required("--end", "first window start to leave alone", type=options.moment),
     _STOP_WORDS,
     options.trend_rules,
+    options.wording,
 )
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute a range of alerts from a lake table of posts, and replace just that range."""
@@ -245,7 +262,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     require_columns(open_table(spark, args.posts).read(partitions=[]), POST.names)
     posts = LakeTable(spark, args.posts, POST, "created_at")
     alerts = LakeTable(spark, args.alerts, LAKE_ALERT, "window_start")
-    backfill_alerts(posts, alerts, args.period, _lexicon(spark, args), args.rules)
+    backfill_alerts(posts, alerts, args.period, _lexicon(spark, args), args.rules, _wording(spark, args))
 
 
 @command(
@@ -360,6 +377,15 @@ def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
     return load_lexicon(read_checked(spark, args.stop_words, STOP_WORD))
 
 
+def _wording(spark: SparkSession, args: Namespace) -> Wording:
+    """The learned tables. A wrong one fails here, and not in a service's first batch."""
+
+    def learned(path: str | None, columns: list[str]) -> DataFrame | None:
+        return open_table(spark, path).read().select(*columns) if path else None
+
+    return Wording(learned(args.vocabulary, segmentation.VOCABULARY.names), learned(args.corrections, CORRECTION.names))
+
+
 def _serve(args: Namespace, **services: Service) -> None:
     """Run ``services``, of which each may feed the next, and print a line of JSON on what each did."""
     try:

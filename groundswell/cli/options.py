@@ -75,6 +75,12 @@ def trend_rules(parser: ArgumentParser) -> None:
     group.add_argument("--observed-from", type=moment, help="when collection began; earlier windows are not compared")
 
 
+def wording(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("wording", "Tables that the learn command wrote. They are read as at the start.")
+    group.add_argument("--vocabulary", help="table of words, by which to split text that has no spaces")
+    group.add_argument("--corrections", help="table of misspellings, to be counted towards their canonical forms")
+
+
 def lateness(parser: ArgumentParser) -> None:
     allowed = Lateness()
     group = parser.add_argument_group("lateness")

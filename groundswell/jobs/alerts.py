@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
+from groundswell.models.wording import Wording
 from groundswell.operators.spellings import canonical_forms, with_canonical_terms
-from groundswell.operators.terms import TERM_COLUMNS, with_keyword_terms
+from groundswell.operators.terms import TERM_COLUMNS
 from groundswell.operators.trends import detect_trends
 from groundswell.operators.validation import validate_alerts
 from groundswell.operators.vocabulary import keyword_dictionary
@@ -20,13 +21,18 @@ from groundswell.sources.table import Table
 
 @contextmanager
 def detected_alerts(
-    posts: DataFrame, lexicon: Lexicon, rules: TrendRules, starting: Period | None = None, respell: bool = False
+    posts: DataFrame,
+    lexicon: Lexicon,
+    rules: TrendRules,
+    starting: Period | None = None,
+    respell: bool = False,
+    wording: Wording = Wording(),
 ) -> Iterator[DataFrame]:
     """The validated alerts of the deduplicated ``posts``. Write them inside the block, to tokenize only once.
 
     With ``respell``, the rare misspellings among the posts' keywords count towards their canonical forms.
     """
-    terms = with_keyword_terms(posts, lexicon, rules.longest_phrase).select(*TERM_COLUMNS)
+    terms = wording.with_terms(posts, lexicon, rules.longest_phrase).select(*TERM_COLUMNS)
     if respell:
         terms = with_canonical_terms(terms, canonical_forms(keyword_dictionary(posts, lexicon)))
     with cached(terms):
@@ -46,12 +52,20 @@ def rebuild_alerts(
         alerts.replace(detected.withColumn("origin", F.lit(origin)))
 
 
-def backfill_alerts(posts: LakeTable, alerts: LakeTable, period: Period, lexicon: Lexicon, rules: TrendRules) -> None:
+def backfill_alerts(
+    posts: LakeTable,
+    alerts: LakeTable,
+    period: Period,
+    lexicon: Lexicon,
+    rules: TrendRules,
+    wording: Wording = Wording(),
+) -> None:
     """Recompute the alerts of the windows that start in ``period``, and replace just those.
 
     This is how posts that came too late for the live service get counted. One window length is read on
-    either side, so the first window has its previous one and the last is complete.
+    either side, so the first window has its previous one and the last is complete. Give it the ``wording`` that
+    the live service has.
     """
     needed = Period(period.start - rules.windows.size, period.end + rules.windows.size)
-    with detected_alerts(posts.read_period(needed), lexicon, rules, period) as detected:
+    with detected_alerts(posts.read_period(needed), lexicon, rules, period, wording=wording) as detected:
         alerts.replace_period(detected.withColumn("origin", F.lit("backfill")), period)

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
 from groundswell.functions.times import EPOCH, during, from_micros, shift
+from groundswell.models.wording import Wording
 from groundswell.operators.posts import LIVE_IDENTITY
 from groundswell.operators.terms import TERM_COLUMNS, with_keyword_terms
 from groundswell.operators.trends import alert_number, detect_trends, provisional_trends
 from groundswell.operators.validation import OK, OUT_OF_ORDER, validate_alerts
 from groundswell.plans.ranking import first_per_key
 from groundswell.plans.reuse import cached, materialize, union_all
-from groundswell.schemas import ALERT, LONG, STRING, record
+from groundswell.schemas import ALERT, LONG, REQUIRED_POST_FIELDS, STRING, record
 from groundswell.session import run_together
 from groundswell.settings import Lateness, Period, TrendRules, Windows
 from groundswell.sources.lake import LakeTable
@@ -35,6 +36,7 @@ PROVISIONAL, CONFIRMED, WITHDRAWN, ADDED = "provisional", "confirmed", "withdraw
 LOGGED_ALERT = record(record(status=STRING), ALERT)
 
 _KEY = ["window_start", "keyword"]
+_WAITING = [*TERM_COLUMNS, *TOPIC_ORDER]
 
 
 class AlertLog(LakeTable):
@@ -80,13 +82,15 @@ def early_alert_service(
     lateness: Lateness = Lateness(),
     grace: timedelta | None = None,
     topic: Topic | None = None,
+    wording: Wording = Wording(),
 ) -> Service:
     """Append each window's alerts to ``log`` twice, and publish the same rows on ``topic`` if there is one.
 
     The 'provisional' ones come from the messages appended until ``grace`` after the window's end, by default a
     slide, in the first batch that reads a later message. When the window closes, each is 'confirmed' with its
     final values or 'withdrawn', and any other final alert is 'added'. Final alerts equal the processor's.
-    Unusable messages go to ``quarantine``. The settings must stay the same for one ``checkpoint``.
+    Unusable messages go to ``quarantine``. The settings must stay the same for one ``checkpoint``, but for the
+    ``wording``: a new one applies to the posts that arrive from then on.
     """
     spark, windows = messages.sparkSession, rules.windows
     early = Deadline(windows, windows.slide if grace is None else grace)
@@ -95,10 +99,12 @@ def early_alert_service(
         raise ValueError("grace cannot be negative")
 
     def tokenized(posts: DataFrame) -> DataFrame:
-        return with_keyword_terms(posts, lexicon, rules.longest_phrase).select(*TERM_COLUMNS, *TOPIC_ORDER)
+        if not wording.is_plain:
+            posts = first_per_key(posts.select(*REQUIRED_POST_FIELDS, *TOPIC_ORDER), LIVE_IDENTITY, TOPIC_ORDER)
+        return wording.with_terms(posts, lexicon, rules.longest_phrase).select(*_WAITING)
 
     judged = with_end_mark(judge_messages(messages, lateness), "appended_at", checkpoint)
-    waiting = RecentPosts(spark, checkpoint, tokenized(judged).schema.toNullable())
+    waiting = RecentPosts(spark, checkpoint, with_keyword_terms(judged, lexicon).select(*_WAITING).schema.toNullable())
     clock = Table(spark, f"{checkpoint}/clock", record(micros=LONG))
 
     def detected(starting: Period, is_early: bool) -> DataFrame:

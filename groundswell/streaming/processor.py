@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
+from groundswell.models.wording import Wording
 from groundswell.operators.posts import timeliness
 from groundswell.operators.terms import spelled_occurrences, with_spellings
 from groundswell.operators.trends import alert_number, detect_trends
@@ -70,8 +71,12 @@ def processor_service(
     lateness: Lateness = Lateness(),
     metrics: ServiceMetrics | None = None,
     progress: StreamProgress | None = None,
+    wording: Wording = Wording(),
 ) -> Service:
-    """Detect trends in the timely posts of ``messages``, and quarantine all other messages."""
+    """Detect trends in the timely posts of ``messages``, and quarantine all other messages.
+
+    Alerts follow the ``wording``. Counts use its words but keep misspellings apart, and posts are stored as written.
+    """
     is_ok, delay = F.col("status") == OK, lateness.watermark_delay
     judged = computed_once(judge_messages(progress.observed(messages) if progress else messages, lateness), *POSITION)
     posts = with_closing_watermark(judged.where(is_ok).select(*CONSUMED_POST.names), delay, checkpoint)
@@ -96,8 +101,8 @@ def processor_service(
 
     def write_windows(batch: DataFrame, load: Load) -> dict[str, int]:
         closed = buffer.release(batch, load)
-        tokenized = with_spellings(closed.posts.select(*REQUIRED_POST_FIELDS), lexicon, rules.longest_phrase)
-        with cached(tokenized.drop("text")) as tokenized:
+        texts = wording.spaced(closed.posts.select(*REQUIRED_POST_FIELDS))
+        with cached(wording.respelled(with_spellings(texts, lexicon, rules.longest_phrase).drop("text"))) as tokenized:
             counts = counts_of(spelled_occurrences(tokenized), rules.windows, closed.starting)
             detected, *_ = run_together(
                 batch.sparkSession,

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from groundswell.functions.text import Lexicon
+from groundswell.models.wording import Wording
 from groundswell.settings import BatchLimit, Lateness, TrendRules
 from groundswell.sources.feed import POST_COLLECTION, REJECTED_FRAME
 from groundswell.sources.table import Table
@@ -36,6 +37,7 @@ def build_system(
     collection: str = POST_COLLECTION,
     limit: BatchLimit | None = BatchLimit(),
     metrics: str | None = None,
+    wording: Wording = Wording(),
 ) -> System:
     """The way from a stream of raw ``frames`` to alerts, with topics, lake and checkpoints under ``root``.
 
@@ -47,7 +49,7 @@ def build_system(
     tables = ProcessorTables.under(spark, f"{root}/lake")
     checkpoints, disorder = f"{root}/checkpoints", lateness.disorder
     produced, processed = (metrics and ServiceMetrics(spark, metrics, job) for job in JOBS)
-    settings = (lexicon, rules, lateness, processed, metrics and StreamProgress(spark, metrics))
+    settings = (lexicon, rules, lateness, processed, metrics and StreamProgress(spark, metrics), wording)
     return System(
         producer_service(frames, posts, bad_frames, f"{checkpoints}/producer", lexicon, collection, disorder, produced),
         processor_service(posts.stream(limit), alerts, tables, f"{checkpoints}/processor", *settings),

@@ -124,7 +124,8 @@ def test_learned_words_and_corrected_spellings_trend_and_make_the_digest(spark,
     spellings = [*crowd("eclipse", at(days=-1), 10), *crowd("eclipse", at(1), 4), post("eclipze", at(1))]
     make(spark, clauses + spellings).write.parquet(f"{tmp_path}/posts")
     settings = "--deliveries @posts WORDS --slide 10m --observed-from 2024-03-03T12:00"
-    run("learn --deliveries @posts --vocabulary @words")
+    run("learn --deliveries @posts --vocabulary @words --corrections @fixes WORDS")
+    assert tuples_of(open_table(spark, f"{tmp_path}/fixes").read()) == [("eclipze", "eclipse", "eclipse")]
     run(f"detect --alerts @alerts --vocabulary @words --respell {settings}")
     alerts = open_table(spark, f"{tmp_path}/alerts").read()
     assert tuples_of(alerts, "keyword", "frequency") == [("eclipse", 5), ("ひまわり", 5)]
