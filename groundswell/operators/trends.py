@@ -46,6 +46,25 @@ def provisional_trends(
     return _detect(posts.withColumn("first_window", first_window), rules, (), starting, counted_from="first_window")
 
 
+def calibrated_trends(posts: DataFrame, discoveries: DataFrame, rules: TrendRules) -> DataFrame:
+    """Whole alerts for the ``discoveries`` that ``significance.significant_keywords`` made in the same windows.
+
+    Their ``confidence_score`` is one minus the ``q_value``, and they rank by ``p_value``, then by frequency. The test
+    takes the place of the thresholds on growth and confidence, so a burst stays an alert while it is far above its
+    baseline, even if it has stopped growing. The other ``rules`` hold. The false discovery rate is that of all
+    discoveries; it is not proven for those that these rules pick from them.
+    """
+    pane, alert = rules.windows.slide, ["window_start", "window_end", "keyword"]
+    found = materialize(discoveries.select(*alert, "confidence_score", "p_value", "q_value"))
+    panes = pane_counts(posts, pane).join(found.select("keyword"), "keyword", "left_semi")
+    growth = term_growth(panes, rules.windows, min_frequency=rules.min_frequency).where(is_warmed_up(rules))
+    finalists = materialize(growth.select(*alert, "frequency", "growth_rate").join(found, alert))
+    trends = _with_authors_and_samples(posts_behind(finalists, posts, pane), finalists.columns, rules.samples)
+    trends = trends.where(F.col("unique_authors") >= rules.min_authors)
+    ranked = top_k(trends, ["window_start"], ["p_value", F.desc("frequency"), "keyword"], rules.top)
+    return ranked.select(*ALERT.names, "p_value", "q_value")
+
+
 def pane_counts(posts: DataFrame, pane: timedelta, by: Sequence[str] = ()) -> DataFrame:
     """Occurrences per ``keyword`` and ``pane_start``. Counts of panes add up to counts of windows.
 

@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from groundswell import TrendRules
 from groundswell.operators.rises import RiseRules, slow_rises
 from groundswell.operators.significance import SignificanceRules, beta_binomial_tails, significant_keywords
-from groundswell.operators.trends import detect_trends
+from groundswell.operators.trends import calibrated_trends, detect_trends
+from groundswell.operators.validation import validate_alerts
 from groundswell.queries.common import keyword_posts
-from groundswell.settings import MINUTE
-from tests.builders import at, make, post, with_terms
+from groundswell.settings import MINUTE, Windows
+from tests.builders import at, crowd, make, post, with_terms
 from tests.compare import rows_of, tuples_of
 
 
@@ -116,3 +117,19 @@ def test_impossible_rules_are_refused():
         SignificanceRules(baseline=7 * MINUTE)
     with pytest.raises(ValueError, match="factor"):
         RiseRules(at(0), factor=1)
+
+
+def test_calibrated_alerts_ignore_a_busier_window_and_a_lone_account(spark):
+    rows = [row for minute in range(0, 60, 5) for row in crowd("weather", at(minute), 20)]
+    rows += [*crowd("weather", at(61), 120), *crowd("weather comet", at(61), 12)]
+    rows += [post("weather bargain", at(61), "flooder") for _ in range(20)]
+    posts, windows = with_terms(spark, rows), Windows(10 * MINUTE, 10 * MINUTE)
+    rules = TrendRules(windows, observed_from=at(0))
+    assert tuples_of(detect_trends(posts, rules), "keyword") == [("comet",), ("weather",)]
+
+    discoveries = significant_keywords(posts, SignificanceRules(windows, observed_from=at(0)))
+    q_values = dict(tuples_of(discoveries, "keyword", "q_value"))
+    assert sorted(q_values) == ["bargain", "comet"]
+    alerts = validate_alerts(calibrated_trends(posts, discoveries, rules), "raise")
+    fields = ("keyword", "frequency", "growth_rate", "unique_authors", "rank", "confidence_score")
+    assert tuples_of(alerts, *fields) == [("comet", 12, 1200, 12, 1, 1 - q_values["comet"])]
