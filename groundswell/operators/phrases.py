@@ -7,6 +7,8 @@ too rare, or always comes after one and the same link, for then whatever starts
 (Wang and Han, "BIDE: Efficient Mining of Frequent Closed Sequences", 2004).
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,14 @@ from groundswell.plans.reuse import materialize, materialize_and_measure, union_
 _ALONE = 0
 
 
+@dataclass(frozen=True)
+class MinedPhrases:
+    """The ``phrases`` with a ``phrase_id`` each, and as ``uses`` one row for every ``text_id`` that holds one."""
+
+    phrases: DataFrame
+    uses: DataFrame
+
+
 def whole_phrases(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5, min_authors: int = 3) -> DataFrame:
     """Each ``phrase`` in ``min_posts`` posts by ``min_authors``, unless a longer one around it is in just as many.
 
@@ -25,8 +35,13 @@ def whole_phrases(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5, min_au
     of ``words``, its ``posts`` and ``unique_authors``, and the times ``first_seen`` and ``last_seen``. Posts with
     the same tokens are mined as one text, so a flood of copies costs no more than counting them.
     """
+    return mine_phrases(posts, lexicon, min_posts, min_authors).phrases.drop("phrase_id")
+
+
+def mine_phrases(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5, min_authors: int = 3) -> MinedPhrases:
+    """The ``whole_phrases`` of ``posts``, and the texts that they are in."""
     postings = materialize(
-        posts.groupBy(F.array_join(tokens("text"), " ").alias("wording"), "author_did")
+        posts.groupBy(_wording("text").alias("wording"), "author_did")
         .agg(F.count("*").alias("posts"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
         .withColumn("text_id", _digest("wording"))
     )
@@ -45,7 +60,16 @@ def whole_phrases(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5, min_au
         )
         .where(F.col("unique_authors") >= min_authors)
     )
-    return _spelled_out(places, texts).join(reach, "phrase_id").drop("phrase_id")
+    return MinedPhrases(_spelled_out(places, texts).join(reach, "phrase_id"), places.select("phrase_id", "text_id"))
+
+
+def text_id(text: str) -> Column:
+    """An id that all texts with the same normalized tokens share."""
+    return _digest(_wording(text))
+
+
+def _wording(text: str) -> Column:
+    return F.array_join(tokens(text), " ")
 
 
 def _as_links(texts: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -4,8 +4,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from groundswell.operators.phrases import whole_phrases
+from groundswell import TrendRules
+from groundswell.operators.phrases import mine_phrases, whole_phrases
+from groundswell.operators.slogans import slogan_chart, with_slogans
 from groundswell.operators.spellings import canonical_forms, with_canonical_terms
+from groundswell.operators.trends import detect_trends
 from tests.builders import LEXICON, at, crowd, make, post, with_terms
 from tests.compare import tuples_of
 
@@ -81,3 +84,13 @@ def test_canonical_forms_of_short_and_very_long_keywords_equal_brute_force(spark
     typo = next(word for word in corrections if corrections[word] in corrections)
     respelled = with_canonical_terms(with_terms(spark, [post(f"{typo} unknown {typo}"), post("")]), forms)
     assert tuples_of(respelled, "terms") == [([],), ([canonical(typo), "unknown", canonical(typo)],)]
+
+
+def test_the_words_of_a_slogan_are_one_trend_unless_they_are_mostly_used_without_it(spark):
+    slogan = "clean water and fresh bread"
+    rows = [*crowd(f"{slogan.title()}!", at(1), 6), *crowd("water", at(1), 7), *crowd("bread", at(1), 6)]
+    posts, rules = with_terms(spark, [*rows, *crowd("comet", at(1))]), TrendRules()
+    alerts = with_slogans(detect_trends(posts, rules), posts, mine_phrases(posts, LEXICON), rules.windows.slide)
+    chart = tuples_of(slogan_chart(alerts), "window_start", "rank", "headline", "keywords", "frequency")
+    expected = [(1, "water", ["water"], 13), (2, slogan, ["bread", "clean", "fresh"], 12), (3, "comet", ["comet"], 5)]
+    assert chart == [(start, *row) for start in (at(-5), at(0)) for row in expected]
