@@ -5,12 +5,23 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.operators.trends import is_rising, is_warmed_up, pane_counts, posts_behind, rank_trends, term_growth
+from groundswell.operators.trends import (
+    detect_trends,
+    is_rising,
+    is_warmed_up,
+    pane_counts,
+    posts_behind,
+    provisional_trends,
+    rank_trends,
+    term_growth,
+)
 from groundswell.plans.reuse import materialize, union_all
+from groundswell.session import run_together
 from groundswell.settings import MINUTE, TrendRules, Windows
 
 _SETTING = ["window_minutes", "min_frequency", "min_confidence_percent"]
@@ -77,6 +88,43 @@ def alert_differences(live: DataFrame, full: DataFrame) -> DataFrame:
     )
 
 
+def sweep_graces(
+    posts: DataFrame, rules: TrendRules, arrived_at: str, grace_minutes: Sequence[int] = (0, 1, 5, 15, 30)
+) -> DataFrame:
+    """What would become of provisional alerts raised each of ``grace_minutes`` after their window's end.
+
+    ``posts`` are those that the live services use. Each wait gets a row, also if it raises nothing: how many alerts
+    are ``confirmed``, ``withdrawn`` or only ``added`` at the end, and how many of the confirmed are ``reranked``.
+    ``precision`` is the confirmed share of the provisional alerts and ``recall`` that of the final ones, or null.
+    """
+    if not grace_minutes or min(grace_minutes) < 0:
+        raise ValueError("there must be a grace to try, and none can be negative")
+    graces, key = sorted(set(grace_minutes)), ["grace_minutes", "window_start", "keyword"]
+
+    def raised_after(minutes: int) -> DataFrame:
+        alerts = provisional_trends(posts, rules, arrived_at, minutes * MINUTE).withColumnRenamed("rank", "early")
+        return alerts.withColumn("grace_minutes", F.lit(minutes).cast("long")).select(*key, "early")
+
+    early = union_all(run_together(posts.sparkSession, *(partial(raised_after, minutes) for minutes in graces)))
+    final = detect_trends(posts, rules).select(_combinations(grace_minutes=graces), *key[1:], "rank")
+    every_wait = posts.sparkSession.range(1).select(_combinations(grace_minutes=graces))
+    is_early, is_final = F.col("early").isNotNull(), F.col("rank").isNotNull()
+    confirmed = F.count_if(is_early & is_final)
+    return (
+        early.join(final, key, "full")
+        .unionByName(every_wait, allowMissingColumns=True)
+        .groupBy("grace_minutes")
+        .agg(
+            confirmed.alias("confirmed"),
+            F.count_if(is_early & ~is_final).alias("withdrawn"),
+            F.count_if(~is_early & is_final).alias("added"),
+            F.count_if(F.col("early") != F.col("rank")).alias("reranked"),
+            F.try_divide(confirmed, F.count("early")).alias("precision"),
+            F.try_divide(confirmed, F.count("rank")).alias("recall"),
+        )
+    )
+
+
 def _rising(panes: DataFrame, rules: TrendRules, minutes: int) -> DataFrame:
     rules = replace(rules, windows=Windows(minutes * MINUTE, minutes * MINUTE / 2))
     growth = term_growth(panes, rules.windows, min_frequency=rules.min_frequency)

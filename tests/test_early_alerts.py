@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from groundswell import TrendRules
+from groundswell.operators.backtests import sweep_graces
 from groundswell.operators.posts import live_posts
 from groundswell.operators.trends import detect_trends, provisional_trends
 from groundswell.schemas import ALERT, MESSAGE
-from groundswell.settings import MINUTE
+from groundswell.settings import MINUTE, Windows
 from groundswell.sources.messages import REJECTED_MESSAGE
 from groundswell.sources.table import Table
 from groundswell.sources.topics import FolderTopic
@@ -36,6 +37,22 @@ def test_a_post_that_misses_one_deadline_still_counts_for_later_windows(spark):
     ]
 
 
+def test_a_backtest_shows_what_each_wait_gets_wrong(spark):
+    posts = [
+        *crowd("rain", at(11)),
+        *crowd("usual", at(11)),
+        *crowd("usual", at(1), ingested_at=at(22)),
+        *crowd("hail", at(11), 6, ingested_at=at(25)),
+    ]
+    rules = TrendRules(Windows(10 * MINUTE, 10 * MINUTE), observed_from=at(0))
+    assert tuples_of(sweep_graces(with_terms(spark, posts), rules, "ingested_at", [0, 5, 5, 6])) == [
+        (0, 1, 1, 1, 1, 0.5, 0.5),
+        (5, 1, 0, 1, 1, 1.0, 0.5),
+        (6, 2, 0, 0, 0, 1.0, 1.0),
+    ]
+    assert tuples_of(sweep_graces(with_terms(spark, []), rules, "ingested_at", [5])) == [(5, 0, 0, 0, 0, None, None)]
+
+
 def test_alerts_are_raised_on_time_and_settled_once_across_stops_and_a_crash(spark, tmp_path, monkeypatch):
     source, topic = Source(spark, tmp_path, MESSAGE, "appended_at"), FolderTopic(spark, f"{tmp_path}/topic")
     log, quarantine = AlertLog(spark, f"{tmp_path}/log"), Table(spark, f"{tmp_path}/quarantine", REJECTED_MESSAGE)
