@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
 from groundswell.functions.times import floor_time, from_micros
+from groundswell.models.wording import Wording, learn_corrections
 from groundswell.operators.monitoring import counter_rates
+from groundswell.plans.reuse import materialize
 from groundswell.queries import sql
-from groundswell.queries.common import RULES, stored_lexicon
+from groundswell.queries.common import RULES, stored_lexicon, stored_posts
+from groundswell.queries.text import CANONICAL_FORMS_SQL
 from groundswell.schemas import ALERT, POST
 from groundswell.session import work_folder
 from groundswell.settings import HOUR
@@ -81,6 +84,21 @@ _USED_POSTS = sql.timely(_TOPIC_POSTS, "appended_at", "partition_id, msg_offset"
 TOPIC_ALERTS_SQL = sql.alerts(sql.occurrences(_USED_POSTS))
 
 
+def stream_respelled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn misspellings from the stored posts, and have the processor count them towards their forms on the topic."""
+    replay, folder = _replay(spark, data_dir, "post_messages")
+    topic, tables = FolderTopic(spark, f"{folder}/topic"), ProcessorTables.under(spark, f"{folder}/lake")
+    lexicon, checkpoint = stored_lexicon(spark, data_dir), f"{folder}/checkpoint"
+    wording = Wording(corrections=materialize(learn_corrections(stored_posts(spark, data_dir), lexicon)))
+    replay.through(processor_service(replay.stream(), topic, tables, checkpoint, lexicon, RULES, wording=wording))
+    return decode_alerts(topic.read()).select(*ALERT.names)
+
+
+RESPELLED_ALERTS_SQL = sql.alerts(f"""
+SELECT uri, author_did, created_at, coalesce(canonical_keyword, uses.term) AS term
+FROM ({sql.occurrences(_USED_POSTS)}) AS uses LEFT JOIN ({CANONICAL_FORMS_SQL}) ON normalized_keyword = uses.term""")
+
+
 def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log provisional alerts five minutes after their window ends, and confirm or withdraw each when it closes."""
     replay, folder = _replay(spark, data_dir, "post_messages")

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from groundswell.jobs.alerts import rebuild_alerts
 from groundswell.jobs.digest import digest_table, publish_digest
-from groundswell.operators import backtests, context, engagement, spellings, summaries, terms, trends
+from groundswell.operators import backtests, context, engagement, phrases, slogans, spellings, summaries, terms, trends
 from groundswell.operators.posts import UNDETERMINED_LANGUAGE, dedupe_posts, live_posts, with_language
+from groundswell.operators.significance import SignificanceRules, significant_keywords
 from groundswell.operators.terms import TERM_COLUMNS
 from groundswell.plans.reuse import cached, materialize
 from groundswell.queries import sql
 from groundswell.queries.common import HOURLY_RULES, RULES, keyword_posts, stored_lexicon, stored_posts
+from groundswell.queries.counts import SIGNIFICANT_KEYWORDS_SQL
 from groundswell.queries.social import author_communities
-from groundswell.queries.text import CANONICAL_FORMS_SQL, keyword_canonical_forms
+from groundswell.queries.text import CANONICAL_FORMS_SQL, WHOLE_PHRASES_SQL, keyword_canonical_forms
 from groundswell.schemas import ALERT
 from groundswell.session import work_folder
 from groundswell.settings import TrendRules
@@ -57,6 +59,59 @@ SELECT uri, author_did, created_at, canonical_keyword AS term
 FROM ({sql.OCCURRENCES}) AS uses JOIN ({CANONICAL_FORMS_SQL}) ON normalized_keyword = uses.term""")
 
 
+def calibrated_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts chosen and ranked by a significance test, whose confidence is one minus their q-value."""
+    with cached(keyword_posts(spark, data_dir).select(*TERM_COLUMNS)) as posts:
+        discoveries = significant_keywords(posts, SignificanceRules(RULES.windows, observed_from=RULES.observed_from))
+        return materialize(trends.calibrated_trends(posts, discoveries, RULES))
+
+
+CALIBRATED_TRENDS_SQL = f"""
+WITH counted AS MATERIALIZED (
+    SELECT term AS keyword, window_start, count(*) AS frequency, count(DISTINCT author_did) AS unique_authors,
+           list_sort(list(DISTINCT uri))[1:3] AS sample_posts
+    FROM ({sql.windowed(sql.OCCURRENCES)}) GROUP BY ALL),
+earlier AS (SELECT keyword, window_start + INTERVAL 10 MINUTE AS window_start, frequency AS before FROM counted)
+SELECT keyword, frequency, 100 * (frequency - coalesce(before, 0))::DOUBLE / coalesce(before, 1) AS growth_rate,
+       confidence_score, window_start, window_end, sample_posts, unique_authors,
+       row_number() OVER (PARTITION BY window_start ORDER BY p_value, frequency DESC, keyword) AS rank, p_value, q_value
+FROM ({SIGNIFICANT_KEYWORDS_SQL}) JOIN counted USING (keyword, window_start)
+LEFT JOIN earlier USING (keyword, window_start)
+WHERE frequency >= 5 AND unique_authors >= 3 QUALIFY rank <= 10"""
+
+
+def slogan_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend chart with the alerts for the words of one recurring phrase merged under that phrase."""
+    with cached(keyword_posts(spark, data_dir).select(*TERM_COLUMNS, "text")) as posts:
+        alerts = materialize(trends.detect_trends(posts.drop("text"), RULES).drop("sample_posts"))
+        mined = phrases.mine_phrases(posts, stored_lexicon(spark, data_dir))
+        return slogans.slogan_chart(slogans.with_slogans(alerts, posts, mined, RULES.windows.slide))
+
+
+SLOGAN_TRENDS_SQL = f"""
+WITH alerts AS MATERIALIZED ({sql.KEYWORD_ALERTS}),
+wordings AS (
+    SELECT uri, ' ' || {sql.normalized(f"array_to_string({sql.TOKENS}, ' ')")} || ' ' AS wording
+    FROM ({sql.KEPT_POSTS})),
+behind AS MATERIALIZED (
+    SELECT window_start, keyword, wording, count(*) OVER (PARTITION BY window_start, keyword) AS total
+    FROM (SELECT DISTINCT window_start, term AS keyword, uri FROM ({sql.windowed(sql.OCCURRENCES)}))
+    JOIN alerts USING (window_start, keyword) JOIN wordings USING (uri)),
+members AS MATERIALIZED (
+    SELECT phrase, words, unnest(list_distinct(string_split(phrase, ' '))) AS keyword FROM ({WHOLE_PHRASES_SQL})),
+held AS (
+    SELECT window_start, keyword, phrase, words, total, count(*) AS holders FROM behind JOIN members USING (keyword)
+    WHERE contains(wording, ' ' || phrase || ' ') GROUP BY ALL),
+slogans AS (
+    SELECT window_start, keyword, first(phrase ORDER BY words DESC, holders DESC, phrase) AS slogan
+    FROM held WHERE 2 * holders >= total GROUP BY ALL),
+chart AS (
+    SELECT window_start, window_end, coalesce(slogan, keyword) AS headline, list(keyword ORDER BY rank) AS keywords,
+           arg_min(frequency, rank) AS frequency, arg_min(confidence_score, rank) AS confidence_score, min(rank) AS best
+    FROM alerts LEFT JOIN slogans USING (window_start, keyword) GROUP BY ALL)
+SELECT * EXCLUDE (best), row_number() OVER (PARTITION BY window_start ORDER BY best) AS rank FROM chart"""
+
+
 def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending hashtags in hour-long sliding windows."""
     return _alerts(terms.with_tag_terms(stored_posts(spark, data_dir)), HOURLY_RULES)
@@ -158,6 +213,30 @@ FROM live FULL JOIN whole USING (window_start, keyword)
 WHERE [live_frequency, live_authors, live_rank] IS DISTINCT FROM [full_frequency, full_authors, full_rank]"""
 
 
+def early_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many provisional alerts would last after each of five waits, to choose how early to raise them."""
+    posts = terms.with_keyword_terms(live_posts(read_input(spark, data_dir, "posts")), stored_lexicon(spark, data_dir))
+    with cached(posts.select(*TERM_COLUMNS, "ingested_at")) as narrow:
+        return materialize(backtests.sweep_graces(narrow, RULES, "ingested_at"))
+
+
+_SEEN_WITHIN_GRACE = f"""
+    SELECT *, {sql.floor_to("created_at", 5)} + to_minutes(5 * ahead) AS judged
+    FROM uses, graces, range(-1, 3) AS later(ahead) WHERE ingested_at < judged + to_minutes(10 + grace_minutes)"""
+GRACE_SWEEP_SQL = f"""
+WITH uses AS MATERIALIZED ({sql.occurrences(sql.LIVE_POSTS, "ingested_at")}),
+graces AS (SELECT unnest([0, 1, 5, 15, 30])::BIGINT AS grace_minutes),
+lasting AS (SELECT grace_minutes, window_start, keyword, rank FROM ({sql.alerts("FROM uses")}), graces),
+raised AS (
+    SELECT grace_minutes, window_start, keyword, rank AS early
+    FROM ({sql.alerts(_SEEN_WITHIN_GRACE, by="grace_minutes, judged")}) WHERE window_start = judged),
+outcomes AS (FROM raised FULL JOIN lasting USING (grace_minutes, window_start, keyword))
+SELECT grace_minutes, count(early + rank) AS confirmed, count(early) - confirmed AS withdrawn,
+       count(rank) - confirmed AS added, count(*) FILTER (early <> rank) AS reranked,
+       confirmed / nullif(count(early), 0) AS "precision", confirmed / nullif(count(rank), 0) AS recall
+FROM graces LEFT JOIN outcomes USING (grace_minutes) GROUP BY grace_minutes"""
+
+
 def trend_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each alert, who posted first and whether a few accounts produce most of it."""
     return _explained(spark, data_dir, partial(context.trend_drivers, windows=RULES.windows))

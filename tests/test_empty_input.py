@@ -30,6 +30,9 @@ NAMES = [
     "unspaced_text_words",
     "whole_phrases",
     "canonical_keyword_trends",
+    "calibrated_trends",
+    "slogan_trends",
+    "stream_respelled_alerts",
     "keyword_significance",
     "keyword_slow_rises",
     "schema_drift_report",

@@ -37,12 +37,15 @@ STATEMENTS = {
     trends.detect_trends: trends.KEYWORD_TRENDS_SQL,
     trends.phrase_trends: trends.PHRASE_TRENDS_SQL,
     trends.canonical_keyword_trends: trends.CANONICAL_TRENDS_SQL,
+    trends.calibrated_trends: trends.CALIBRATED_TRENDS_SQL,
+    trends.slogan_trends: trends.SLOGAN_TRENDS_SQL,
     trends.hashtag_trends: trends.HASHTAG_TRENDS_SQL,
     trends.language_trends: trends.LANGUAGE_TRENDS_SQL,
     trends.mention_trends: trends.MENTION_TRENDS_SQL,
     trends.spam_resistant_trends: trends.AUTHOR_TRENDS_SQL,
     trends.trend_threshold_sweep: trends.THRESHOLD_SWEEP_SQL,
     trends.late_post_corrections: trends.LATE_POST_CORRECTIONS_SQL,
+    trends.early_alert_backtest: trends.GRACE_SWEEP_SQL,
     trends.trend_drivers: trends.TREND_DRIVERS_SQL,
     trends.related_keywords: trends.RELATED_KEYWORDS_SQL,
     trends.trend_stories: trends.TREND_STORIES_SQL,
@@ -64,6 +67,7 @@ STATEMENTS = {
     lake.alerts_upsert: lake.LATEST_ALERTS_SQL,
     streams.feed_producer_service: streams.PRODUCED_POSTS_SQL,
     streams.trend_processor_service: streams.TOPIC_ALERTS_SQL,
+    streams.stream_respelled_alerts: streams.RESPELLED_ALERTS_SQL,
     streams.stream_early_alerts: streams.ALERT_LOG_SQL,
     streams.topic_to_notifications: streams.SERVED_ALERTS_SQL,
     streams.feed_to_alerts: streams.FEED_ALERTS_SQL,
