@@ -45,8 +45,9 @@ def group_spelling_variants(
     if min_length < SHORTEST_WORD or dominance <= 1:
         raise ValueError(f"min_length must be at least {SHORTEST_WORD}, and dominance above 1")
     with prompt_shuffle_cleanup(occurrences.sparkSession):
-        counts = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
-        words = materialize(counts.where((F.col("n") >= min_count) & F.is_valid_utf8("word")))
+        counts = materialize(occurrences.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
+        # Any earlier, these tests would sink below the count, and each would compute every occurrence's word again.
+        words = counts.where((F.length("word") >= min_length) & F.is_valid_utf8("word"))
         neighbours = both_directions(materialize(near_pairs(words, zones))).join(words.toDF("target", "n"), "target")
         nearest = neighbours.groupBy(F.col("source").alias("word")).agg(
             F.count("*").alias("n_near"), F.min(F.struct(-F.col("n"), "target", "n")).alias("best")
