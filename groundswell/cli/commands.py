@@ -18,10 +18,13 @@ from groundswell.jobs.retention import RAW_RETENTION, MetricStore
 from groundswell.jobs.revisions import RevisedTrends
 from groundswell.models import segmentation
 from groundswell.models.wording import CORRECTION, Wording, learn_corrections
+from groundswell.operators.backtests import GRACE_MINUTES, sweep_graces
 from groundswell.operators.dashboard import PANEL_POINT, DashboardView, overview_panels
 from groundswell.operators.monitoring import counter_rates
-from groundswell.operators.posts import dedupe_posts
+from groundswell.operators.posts import dedupe_posts, live_posts
+from groundswell.operators.terms import TERM_COLUMNS
 from groundswell.operators.validation import require_columns
+from groundswell.plans.reuse import cached
 from groundswell.queries.catalog import QUERIES
 from groundswell.schemas import DELIVERY, LAKE_ALERT, METRIC_SAMPLE, POST, STOP_WORD, flagged
 from groundswell.sources.feed import POST_COLLECTION, REJECTED_FRAME, LandedFrames
@@ -229,6 +232,7 @@ def learn(spark: SparkSession, args: Namespace) -> None:
     option("--vocabulary", "table of learned words, by which to split text that has no spaces"),
     option("--respell", "count rare misspellings towards the common spelling", action="store_true"),
     options.trend_rules,
+    options.significance,
 )
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Detect trends in delivered posts, and replace the whole alert table with them."""
@@ -237,7 +241,25 @@ def detect(spark: SparkSession, args: Namespace) -> None:
         words, clauses = open_table(spark, args.vocabulary).read(), segmentation.clause_occurrences(posts)
         posts = segmentation.with_spaced_text(posts, segmentation.split_clauses(clauses, words))
     alerts = LakeTable(spark, args.alerts, LAKE_ALERT, "window_start")
-    rebuild_alerts(posts, alerts, _lexicon(spark, args), args.rules, respell=args.respell)
+    lexicon = _lexicon(spark, args)
+    rebuild_alerts(posts, alerts, lexicon, args.rules, respell=args.respell, significance=args.significance)
+
+
+@command(
+    _DELIVERIES,
+    _STOP_WORDS,
+    option("--grace-minutes", "the waits to try", type=int, nargs="+", default=GRACE_MINUTES),
+    _OUTPUT,
+    options.trend_rules,
+    options.lateness,
+    options.wording,
+)
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Count the provisional alerts that each grace would get right and wrong on delivered posts."""
+    posts = live_posts(read_checked(spark, args.deliveries, DELIVERY), args.lateness)
+    terms = _wording(spark, args).with_terms(posts, _lexicon(spark, args), args.rules.longest_phrase)
+    with cached(terms.select(*TERM_COLUMNS, "ingested_at")) as narrow:
+        _deliver(sweep_graces(narrow, args.rules, "ingested_at", args.grace_minutes).orderBy("grace_minutes"), args)
 
 
 @command(_DELIVERIES, required("--stories", "table of each day's stories"), _STOP_WORDS, options.trend_rules)

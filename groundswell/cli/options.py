@@ -7,6 +7,7 @@ from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
+from groundswell.operators.significance import SignificanceRules
 from groundswell.settings import BatchLimit, Lateness, Period, TrendRules, Windows
 
 OptionGroup = Callable[[ArgumentParser], object]
@@ -75,6 +76,12 @@ def trend_rules(parser: ArgumentParser) -> None:
     group.add_argument("--observed-from", type=moment, help="when collection began; earlier windows are not compared")
 
 
+def significance(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("significance", "A test can take the place of --min-growth and --min-confidence.")
+    group.add_argument("--false-discovery-rate", type=float, help="use the test, at this rate for each window")
+    group.add_argument("--baseline", type=duration, default=SignificanceRules.baseline, help="time to test against")
+
+
 def wording(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("wording", "Tables that the learn command wrote. They are read as at the start.")
     group.add_argument("--vocabulary", help="table of words, by which to split text that has no spaces")
@@ -98,6 +105,10 @@ def resolve_settings(args: Namespace) -> None:
     if "window" in args:
         args.windows = Windows(args.window, args.slide)
         args.rules = TrendRules(**{field.name: getattr(args, field.name) for field in fields(TrendRules)})
+    if "baseline" in args:
+        rate = args.false_discovery_rate
+        chosen = {"false_discovery_rate": rate, "observed_from": args.observed_from}
+        args.significance = None if rate is None else SignificanceRules(args.windows, args.baseline, **chosen)
     if "late" in args:
         args.lateness = Lateness(args.late, args.early, args.disorder)
     if "batch_bytes" in args:

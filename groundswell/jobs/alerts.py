@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon
+from groundswell.functions.times import during
 from groundswell.models.wording import Wording
+from groundswell.operators.significance import SignificanceRules, significant_keywords
 from groundswell.operators.spellings import canonical_forms, with_canonical_terms
 from groundswell.operators.terms import TERM_COLUMNS
-from groundswell.operators.trends import detect_trends
+from groundswell.operators.trends import calibrated_trends, detect_trends
 from groundswell.operators.validation import validate_alerts
 from groundswell.operators.vocabulary import keyword_dictionary
 from groundswell.plans.reuse import cached
@@ -27,16 +29,26 @@ def detected_alerts(
     starting: Period | None = None,
     respell: bool = False,
     wording: Wording = Wording(),
+    significance: SignificanceRules | None = None,
 ) -> Iterator[DataFrame]:
     """The validated alerts of the deduplicated ``posts``. Write them inside the block, to tokenize only once.
 
     With ``respell``, the rare misspellings among the posts' keywords count towards their canonical forms.
+    With ``significance``, which needs the windows of ``rules``, that test chooses and ranks the alerts.
     """
+    if significance and significance.windows != rules.windows:
+        raise ValueError("the significance test and the trend rules must have the same windows")
     terms = wording.with_terms(posts, lexicon, rules.longest_phrase).select(*TERM_COLUMNS)
     if respell:
         terms = with_canonical_terms(terms, canonical_forms(keyword_dictionary(posts, lexicon)))
     with cached(terms):
-        yield validate_alerts(detect_trends(terms, rules, starting=starting), "raise")
+        if significance:
+            discoveries = significant_keywords(terms, significance)
+            is_wanted = during("window_start", starting) if starting else F.lit(True)
+            alerts = calibrated_trends(terms, discoveries.where(is_wanted), rules)
+        else:
+            alerts = detect_trends(terms, rules, starting=starting)
+        yield validate_alerts(alerts, "raise")
 
 
 def rebuild_alerts(
@@ -46,9 +58,10 @@ def rebuild_alerts(
     rules: TrendRules,
     origin: str = "backfill",
     respell: bool = False,
+    significance: SignificanceRules | None = None,
 ) -> None:
     """Replace the whole table ``alerts`` with the trends of the deduplicated ``posts``."""
-    with detected_alerts(posts, lexicon, rules, respell=respell) as detected:
+    with detected_alerts(posts, lexicon, rules, respell=respell, significance=significance) as detected:
         alerts.replace(detected.withColumn("origin", F.lit(origin)))
 
 

@@ -24,6 +24,8 @@ from groundswell.plans.reuse import materialize, union_all
 from groundswell.session import run_together
 from groundswell.settings import MINUTE, TrendRules, Windows
 
+GRACE_MINUTES = (0, 1, 5, 15, 30)
+
 _SETTING = ["window_minutes", "min_frequency", "min_confidence_percent"]
 
 
@@ -89,7 +91,7 @@ def alert_differences(live: DataFrame, full: DataFrame) -> DataFrame:
 
 
 def sweep_graces(
-    posts: DataFrame, rules: TrendRules, arrived_at: str, grace_minutes: Sequence[int] = (0, 1, 5, 15, 30)
+    posts: DataFrame, rules: TrendRules, arrived_at: str, grace_minutes: Sequence[int] = GRACE_MINUTES
 ) -> DataFrame:
     """What would become of provisional alerts raised each of ``grace_minutes`` after their window's end.
 

@@ -131,3 +131,14 @@ def test_learned_words_and_corrected_spellings_trend_and_make_the_digest(spark,
     assert tuples_of(alerts, "keyword", "frequency") == [("eclipse", 5), ("ひまわり", 5)]
     run(f"digest --stories @stories --min-frequency 4 {settings}")
     assert tuples_of(open_table(spark, f"{tmp_path}/stories").read(), "headline", "posts") == [("eclipse", 4)]
+
+
+def test_a_significance_test_can_choose_the_alerts_and_a_backtest_the_grace(spark, tmp_path, run):
+    usual = [row for minute in range(0, 60, 5) for row in crowd("weather", at(minute), 20)]
+    burst = [*crowd("weather", at(61), 120), *crowd("comet", at(61), 12, ingested_at=at(72))]
+    make(spark, usual + burst).write.parquet(f"{tmp_path}/posts")
+    settings = "--deliveries @posts WORDS --slide 10m --observed-from 2024-03-04"
+    run(f"detect --alerts @alerts --false-discovery-rate 0.05 {settings}")
+    assert tuples_of(open_table(spark, f"{tmp_path}/alerts").read(), "keyword", "rank") == [("comet", 1)]
+    run(f"backtest --grace-minutes 1 5 --output @waits {settings}")
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/waits"), "grace_minutes", "recall") == [(1, 0.5), (5, 1.0)]
