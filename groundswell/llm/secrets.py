@@ -92,7 +92,9 @@ def dictionary_of(learned: Sequence[str] = ()) -> bytes:
     return "_".join([*reversed(learned), *spellings, *COMMON_IDENTIFIERS, ""]).encode()
 
 
-def find_secrets(docs: DataFrame, dictionary: bytes, min_novelty: float = 0.75, text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, dictionary: bytes, min_novelty: float = 0.75, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """``docs`` with ``secrets``, a list of (``kind``, ``start``, ``end``, ``novelty``) in code points, end exclusive.
 
     Three kinds go by form: ``assign`` is the value, of 6 characters or more, given to a password, secret,
@@ -102,6 +104,9 @@ def find_secrets(docs: DataFrame, dictionary: bytes, min_novelty: float = 0.75,
     under a compressor primed with ``dictionary``. The context is sensitive soon after a telling word in the
     same statement, if the string begins like a well-known kind of token, and inside a private key's armour.
 
+    With ``whole_matches``, an ``assign`` starts at the name that the value is given to. That suits a report,
+    whereas masking needs the value alone. Its novelty is that of the value either way.
+
     Findings are ordered by start and then by kind as listed. Null and empty texts have none, and long ones
     are read to their end. Each row is judged alone, without a shuffle, so repeats get the same findings and an
     empty table stays empty. A column named ``secrets`` is replaced.
@@ -115,7 +120,8 @@ def find_secrets(docs: DataFrame, dictionary: bytes, min_novelty: float = 0.75,
         meter = NoveltyMeter(shared.value)
         # One pass of a linear-time matcher clears most texts before any slower one sees them.
         suspects = pc.if_else(pc.match_substring_regex(texts, anything), texts, "").to_pylist()
-        return pa.array([_findings(body, meter, min_novelty) if body else [] for body in suspects], pa.list_(_FINDING))
+        found = [_findings(body, meter, min_novelty, whole_matches) if body else [] for body in suspects]
+        return pa.array(found, pa.list_(_FINDING))
 
     findings = text_function(scan, "array<struct<kind: string, start: long, end: long, novelty: double>>")
     return docs.withColumn("secrets", findings(text_of(text)))
@@ -155,14 +161,14 @@ class NoveltyMeter:
         return len(self._compressor.compress(text.encode() + b"\n" * 16))
 
 
-def _findings(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]:
+def _findings(text: str, meter: NoveltyMeter, min_novelty: float, whole_matches: bool) -> list[tuple]:
     found = []
     claimed = bytearray(len(text))
     for kind, (pattern, least) in _PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             start, end = match.span(match.lastindex)
             if end - start >= least:
-                found.append((kind, start, end, meter.novelty(text, start, end)))
+                found.append((kind, match.start() if whole_matches else start, end, meter.novelty(text, start, end)))
                 claimed[start:end] = b"\1" * (end - start)
     for start, end in _sensitive_spans(text):
         if not all(claimed[start:end]) and (novelty := meter.novelty(text, start, end)) >= min_novelty:

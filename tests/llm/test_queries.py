@@ -75,7 +75,7 @@ def test_secret_counts_and_digests(spark, sample_dir, texts):
     rows = rows_of(queries.secret_findings(spark, sample_dir))
     assert sorted(row["doc_id"] for row in rows) == sorted(texts) and any(row["spans"] for row in rows)
     for row in rows:
-        spans = ["{}:{}:{}".format(*span) for span in forms_by_brute_force(texts[row["doc_id"]])]
+        spans = ["{}:{}:{}".format(*span) for span in forms_by_brute_force(texts[row["doc_id"]], whole_matches=True)]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         for kind in ("assign", "access", "hex"):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)

@@ -21,9 +21,9 @@ FORMS = [
 ]
 
 
-def forms_by_brute_force(text):
+def forms_by_brute_force(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in FORMS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -55,6 +55,13 @@ def test_forms_equal_plain_regular_expressions(spark, dictionary):
     assert {span[0] for spans in found for span in spans} == {"assign", "access", "hex"}
 
 
+def test_a_whole_match_starts_at_the_name_and_still_needs_a_long_value(spark, dictionary):
+    docs = documents(spark, [(1, f"🙂 Token = '{'ab' * 12}' secret=12345")])
+    (row,) = rows_of(find_secrets(docs, dictionary, whole_matches=True))
+    spans = [(each["kind"], each["start"], each["end"]) for each in row["secrets"]]
+    assert spans == [("assign", 2, 35), ("hex", 11, 35)]
+
+
 def test_random_strings_are_reported_only_after_a_sensitive_word(spark, dictionary):
     draw = random.Random(16)
     tokens = [random_token(draw, draw.randrange(20, 60)) for _ in range(100)]
