@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from groundswell.functions.times import step_number
 from groundswell.plans.joins import join_summary
 from groundswell.plans.ordered import with_running_total
+from groundswell.plans.products import greatest_products
 from groundswell.plans.ranking import top_k
-from groundswell.plans.reuse import materialize, materialize_and_measure
+from groundswell.plans.reuse import materialize, materialize_and_measure, small_tasks
 from groundswell.settings import HOUR
 
 _PAIR = ["keyword", "similar_keyword"]
-_AS_PARTNER = {name: f"similar_{name}" for name in ("keyword", "uses", "tail")}
+_AS_PARTNER = {name: f"similar_{name}" for name in ("keyword", "tail")}
 
-# How many of a context's keywords the first pass meets, and by what factor each later pass goes deeper.
+# How many of a context's keywords the first pass meets, and the most contexts of a keyword that tries it.
 _FIRST_DEPTH = 16
-_DEEPENING = 8
+_SHORT_PROFILE = 4
 
 
 def keyword_profiles(posts: DataFrame, reach: int = 2, min_shared: int = 3) -> DataFrame:
@@ -31,15 +32,16 @@ def keyword_profiles(posts: DataFrame, reach: int = 2, min_shared: int = 3) -> D
     place = F.col("place")
     neighbours = [F.get("hashed", place + offset) for offset in range(-reach, reach + 1) if offset]
     contexts = F.array(step_number("created_at", HOUR), *neighbours)
-    pairs, totals = materialize_and_measure(
+    counted = (
         posts.withColumn("hashed", F.transform("terms", lambda term: F.xxhash64(term)))
         .select("created_at", "hashed", F.posexplode_outer("terms").alias("place", "keyword"))
         .select("keyword", F.explode(contexts).alias("context"))
         .dropna()
         .groupBy("keyword", "context")
-        .count(),
-        pairs=F.sum("count"),
+        .count()
     )
+    with small_tasks(posts.sparkSession):
+        pairs, totals = materialize_and_measure(counted, pairs=F.sum("count"))
     by_chance = F.col("uses").cast("double") * F.col("context_uses") / F.lit(totals["pairs"])
     weighted = (
         pairs.where(F.col("count") >= min_shared)
@@ -61,37 +63,56 @@ def similar_keywords(profiles: DataFrame, min_similarity: float = 0.5, top: int
 
     With contexts ordered from rare to common, a profile's ``tail`` at a context is its length from there on.
     Two profiles are at most as similar as the product of their tails at the first context they share. So a
-    keyword meets each context's keywords longest tail first, and stops where that product can no longer beat
-    its last place (the threshold algorithm of Fagin et al., PODS 2001). A crowd of equal profiles ends in one pass.
+    keyword with few contexts first meets their keywords of the longest tails, and is done if that product can no
+    longer beat its last place (the threshold algorithm of Fagin et al., PODS 2001). That settles crowds of equal
+    profiles. All other keywords are multiplied with every profile, block by block, which shuffles no pairs.
     """
     profiles = materialize(profiles)
+    keywords = materialize(profiles.groupBy("keyword", "uses").count())
+    short = keywords.where(F.col("count") <= _SHORT_PROFILE).select("keyword")
+    best, unsettled = _first_pass(profiles, short, min_similarity, top)
+    settled = materialize(short.join(unsettled, "keyword", "left_anti").withColumn("is_settled", F.lit(True)))
+
+    # The same sum in another order may be rounded the other way, so a last place is a floor only with some room.
+    floor = F.greatest(F.col("similarity") - 1e-8, F.lit(min_similarity))
+    vectors = (
+        profiles.groupBy("keyword")
+        .agg(F.collect_list(F.struct("context", "weight")).alias("entries"))
+        .join(best.where(F.col("rank") == top), "keyword", "left")
+        .join(settled, "keyword", "left")
+        .select("keyword", F.when(F.col("is_settled").isNull(), floor), "entries.context", "entries.weight")
+        .toDF("key", "floor", "dimensions", "weights")
+    )
+    others = greatest_products(vectors, top).toDF(*_PAIR, "similarity", "rank")
+    uses = keywords.select("keyword", "uses")
+    is_commoner = F.struct("similar_uses", "keyword") > F.struct("uses", "similar_keyword")
+    return (
+        materialize(best.join(settled, "keyword", "left_semi").unionByName(others))
+        .join(uses, "keyword")
+        .join(uses.toDF("similar_keyword", "similar_uses"), "similar_keyword")
+        .select(*_PAIR, "similarity", is_commoner.alias("is_commoner"), "rank")
+    )
+
+
+def _first_pass(profiles: DataFrame, short: DataFrame, min_similarity: float, top: int) -> tuple[DataFrame, DataFrame]:
+    """The best partners of the ``short`` keywords among their contexts' leaders, and those who may have better ones."""
     entries = materialize(_with_tails(profiles).where(F.col("tail") >= min_similarity))
-    best, met, depth = None, 0, _FIRST_DEPTH
-    seekers = entries.withColumn("last_place", F.lit(None))
+    seekers = entries.join(short, "keyword", "left_semi")
+    wanted = entries.join(seekers.select("context").distinct(), "context", "left_semi")
+    leaders = top_k(wanted, ["context"], [F.desc("tail"), "keyword"], _FIRST_DEPTH + 1, "depth")
+    leaders = materialize(leaders.withColumnsRenamed(_AS_PARTNER))
     bound = F.round(F.col("tail") * F.col("similar_tail"), 9)
-    may_enter = (bound >= min_similarity) & F.coalesce(_standing(bound) < F.col("last_place"), F.lit(True))
-    while True:
-        wanted = entries.join(seekers.select("context").distinct(), "context", "left_semi")
-        leaders = top_k(wanted, ["context"], [F.desc("tail"), "keyword"], depth + 1, "depth")
-        leaders = materialize(leaders.withColumnsRenamed(_AS_PARTNER))
-        meetings = seekers.join(leaders.where(F.col("depth").between(met + 1, depth)), "context").where(may_enter)
-        scored = _cosines(meetings, profiles).where(F.col("similarity") >= min_similarity)
-        if best is not None:
-            scored = scored.join(best, _PAIR, "left_anti").unionByName(best.drop("rank"))
-        best = materialize(top_k(scored, ["keyword"], [F.desc("similarity"), "similar_keyword"], top))
-
-        last_place = _standing(F.col("similarity")).alias("last_place")
-        seekers, left = materialize_and_measure(
-            seekers.drop("last_place")
-            .join(leaders.where(F.col("depth") > depth), "context")
-            .join(best.where(F.col("rank") == top).select("keyword", last_place), "keyword", "left")
-            .where(may_enter)
-            .select(*seekers.columns),
-            seekers=F.count("*"),
-        )
-        if not left["seekers"]:
-            return best
-        met, depth = depth, depth * _DEEPENING
+    meetings = seekers.join(leaders, "context").where(bound >= min_similarity)
+    scored = _cosines(meetings.where(F.col("depth") <= _FIRST_DEPTH), profiles)
+    scored = scored.where(F.col("similarity") >= min_similarity)
+    best = materialize(top_k(scored, ["keyword"], [F.desc("similarity"), "similar_keyword"], top))
+    last_place = _standing(F.col("similarity")).alias("last_place")
+    unsettled = (
+        meetings.where(F.col("depth") > _FIRST_DEPTH)
+        .join(best.where(F.col("rank") == top).select("keyword", last_place), "keyword", "left")
+        .where(F.coalesce(_standing(bound) < F.col("last_place"), F.lit(True)))
+    )
+    return best, unsettled.select("keyword")
 
 
 def _with_tails(profiles: DataFrame) -> DataFrame:
@@ -101,23 +122,18 @@ def _with_tails(profiles: DataFrame) -> DataFrame:
     )
     block = F.struct(commonness, F.shiftright("context", 56))
     summed = with_running_total(ordered, ["keyword"], "place", block, "square", "squares")
-    return summed.select("keyword", "uses", "context", F.round(F.sqrt("squares"), 12).alias("tail"))
+    return summed.select("keyword", "context", F.round(F.sqrt("squares"), 12).alias("tail"))
 
 
 def _cosines(meetings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The ``similarity`` of whole profiles. Each pair looks the rarer keyword's contexts up in the commoner's."""
-    is_commoner = F.struct("similar_uses", "keyword") > F.struct("uses", "similar_keyword")
-    pairs = meetings.select(*_PAIR, is_commoner.alias("is_commoner")).where("keyword != similar_keyword")
-    by_use = F.when(F.col("is_commoner"), F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
+    """The ``similarity`` of whole profiles. Each pair looks its keyword's few contexts up in the partner's."""
     weights = profiles.select("keyword", "context", "weight")
     return (
-        materialize(pairs.distinct())
-        .withColumns({"rarer": by_use[0], "commoner": by_use[1]})
-        .join(weights.toDF("rarer", "context", "one"), "rarer")
-        .join(weights.toDF("commoner", "context", "other"), ["commoner", "context"])
-        .groupBy(*pairs.columns)
+        materialize(meetings.select(*_PAIR).where("keyword != similar_keyword").distinct())
+        .join(weights.toDF("keyword", "context", "one"), "keyword")
+        .join(weights.toDF("similar_keyword", "context", "other"), ["similar_keyword", "context"])
+        .groupBy(*_PAIR)
         .agg(F.round(F.sum(F.col("one") * F.col("other")), 9).alias("similarity"))
-        .select(*_PAIR, "similarity", "is_commoner")
     )
 
 

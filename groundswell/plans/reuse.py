@@ -3,20 +3,23 @@
 import threading
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell.session import session_settings, work_folder
+from groundswell.session import session_settings, unchosen, work_folder
 from groundswell.sources.files import Files
 
 # Without this, adaptive execution may neither merge nor split the last shuffle of a cached plan.
 _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _CACHING = threading.Lock()
 
+_SMALL_TASK_BYTES = 8 << 20
+_SMALL_TASK_PARTITIONS = 512
+
 # A property of the running thread, which the actions of ``run_together`` inherit.
 _STEP_FOLDER = "groundswell.stepFolder"
 
@@ -52,6 +55,23 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block tasks read little each, for steps that multiply their input and then aggregate or sort it.
+
+    Spark sizes a task by the compressed bytes that it reads. A hash table with an entry for each word of those
+    rows is tens of times as large, so shuffles are cut finer here and merged only up to a few megabytes.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _SMALL_TASK_PARTITIONS)
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes")
+    finer = unchosen(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)})
+    return session_settings(spark, dict.fromkeys(sizes, str(_SMALL_TASK_BYTES)) | finer)
+
+
+def materialize_in_small_tasks(rows: DataFrame) -> DataFrame:
+    with small_tasks(rows.sparkSession):
+        return materialize(rows)
+
+
 @contextmanager
 def short_lived_steps(spark: SparkSession) -> Iterator[None]:
     """What is materialized inside the block is removed at its end, so a recurring job leaves nothing behind."""

@@ -12,6 +12,7 @@ from groundswell import Period, TrendRules
 from groundswell.models import automation, forecast, languages, persistence, shapes, similarity, topics
 from groundswell.models.quality import read_quality
 from groundswell.operators.trends import detect_trends
+from groundswell.plans import products
 from groundswell.plans.reuse import materialize
 from groundswell.queries import models, sql
 from groundswell.queries.common import keyword_posts
@@ -206,6 +207,27 @@ def test_a_crowd_of_equal_profiles_is_not_compared_pair_by_pair(spark, monkeypat
     assert found.count() == 5 * 3000 and sum(compared) <= 40 * 3000
 
 
+def test_long_profiles_are_ranked_exactly_across_blocks_without_joining_their_pairs(spark, monkeypatch):
+    cosines, compared = similarity._cosines, []
+    monkeypatch.setattr(similarity, "_cosines", lambda met, rows: compared.append(met.count()) or cosines(met, rows))
+    for name, value in {"_BLOCK_WEIGHTS": 2000, "_PRODUCTS_AT_ONCE": 500, "_DENSE_CELLS": 300}.items():
+        monkeypatch.setattr(products, name, value)
+    draw = np.random.default_rng(4)
+    weights = draw.permuted(np.pad(draw.random((150, 9)), [(0, 0), (0, 21)]), axis=1)
+    weights[140:] = weights[0]
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    rows = [(f"w{n:03d}", 9, context, float(weight)) for (n, context), weight in np.ndenumerate(weights) if weight]
+    profiles = spark.createDataFrame(rows, "keyword string, uses long, context long, weight double")
+    expected = [
+        (f"w{n:03d}", rank, f"w{other:03d}")
+        for n, scores in enumerate((weights @ weights.T).round(9) - np.eye(150))
+        for rank, other in enumerate(np.argsort(-scores, kind="stable")[:5], start=1)
+        if scores[other] >= 0.5
+    ]
+    assert tuples_of(similarity.similar_keywords(profiles), "keyword", "rank", "similar_keyword") == expected
+    assert sum(compared) == 0
+
+
 def people_and_machines():
     draw = random.Random(8)
 
