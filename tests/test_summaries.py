@@ -36,6 +36,17 @@ def test_examples_equal_a_plain_greedy_choice(spark):
     assert tuples_of(chosen) == sorted(pick for alert in alerts for pick in greedy_picks(rows, *alert, picks=4))
 
 
+def test_words_of_a_crowded_window_are_weighed_across_its_shards(spark, monkeypatch):
+    monkeypatch.setattr("groundswell.operators.summaries._SHARD_WORDS", 25)
+    draw, words = random.Random(12), [f"word{number}" for number in range(150)]
+    texts = [" ".join(["storm", *draw.choices([*words, *["flood"] * 30], k=draw.randrange(6))]) for _ in range(90)]
+    rows = [post(text, at(draw.randrange(10)), f"a{draw.randrange(6)}") for text in texts]
+    alerts = [("storm", 0), ("flood", 0), ("storm", 5)]
+    raised = make(spark, [alert_record(*alert) for alert in alerts], ALERT_RECORD)
+    chosen = telling_examples(raised, with_terms(spark, rows), Windows())
+    assert tuples_of(chosen) == sorted(pick for alert in alerts for pick in greedy_picks(rows, *alert, picks=3))
+
+
 def test_a_story_that_passes_midnight_is_stored_once_and_other_dates_stay(spark, tmp_path):
     digest, storm = digest_table(spark, str(tmp_path)), crowd("storm storm flood", at(-1), 6)
     replies = [post("", at(days=9), reply_to=storm[3]["uri"]) for _ in range(2)]
