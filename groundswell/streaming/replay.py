@@ -17,6 +17,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # A state partition costs files and commits in every batch, so it should not be nearly empty.
 _MIN_ROWS_PER_PARTITION = 2_000
+# Every task of every step also sends its metrics back, so partitions outnumber the cores only when this full.
+_FULL_PARTITION_ROWS = 100_000
 MAX_ROWS_PER_PARTITION = 250_000
 
 
@@ -36,7 +38,9 @@ class Replay:
         most_partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
         slices = max(math.ceil(size / (most_partitions * MAX_ROWS_PER_PARTITION)), 2 if stops is None else 1)
         self.cuts = sorted({*self._even_cuts(slices), *(stops or ())})
-        self.partitions = min(most_partitions, size // ((len(self.cuts) + 1) * _MIN_ROWS_PER_PARTITION) + 1)
+        per_slice = size // (len(self.cuts) + 1)
+        useful = max(self.spark.sparkContext.defaultParallelism, math.ceil(per_slice / _FULL_PARTITION_ROWS))
+        self.partitions = min(most_partitions, useful, per_slice // _MIN_ROWS_PER_PARTITION + 1)
 
     def stream(self) -> DataFrame:
         """The landed rows, a slice to a batch."""

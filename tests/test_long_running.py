@@ -12,7 +12,7 @@ from groundswell.operators.counts import keyword_counts
 from groundswell.operators.monitoring import counter_rates
 from groundswell.operators.terms import keyword_occurrences
 from groundswell.schemas import ALERT_RECORD, COUNT, FRAME, MESSAGE, METRIC_SAMPLE
-from groundswell.session import CHECKPOINT_DIR
+from groundswell.session import CHECKPOINT_DIR, session_settings
 from groundswell.settings import DAY, HOUR, MINUTE, BatchLimit
 from groundswell.sources.feed import REJECTED_FRAME
 from groundswell.sources.table import Table, open_table
@@ -167,3 +167,13 @@ def test_planned_stops_do_not_lift_the_bound_on_a_batch(spark, tmp_path, monkeyp
     replay = Replay(make(spark, [post("", at(n)) for n in range(100)]), "ingested_at", str(tmp_path), [at(7)])
     assert at(7) in replay.cuts
     assert max(end - start for start, end in pairwise([at(0), *replay.cuts, at(99)])) <= 20 * MINUTE
+
+
+def test_a_replay_takes_more_partitions_than_cores_only_when_they_are_full(spark, tmp_path):
+    def partitions(rows_per_slice):
+        capture = spark.range(rows_per_slice).selectExpr("timestamp_seconds(id) AS arrived_at")
+        return Replay(capture, "arrived_at", str(tmp_path), stops=[]).partitions
+
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(50 * cores)}):
+        assert [partitions(rows) for rows in (10, 50_000 * cores, 300_000 * cores)] == [1, cores, 3 * cores]
