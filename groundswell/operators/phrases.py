@@ -5,6 +5,9 @@ Places where a phrase might start are pruned level by level, by the block of lin
 double in length at each level, so a slogan of a thousand words takes ten. A place is given up if its block is
 too rare, or always comes after one and the same link, for then whatever starts there is only a fragment
 (Wang and Han, "BIDE: Efficient Mining of Frequent Closed Sequences", 2004).
+
+Links, blocks and phrases go by 64-bit hashes, and only the phrases found are spelled out. Most links are too rare
+for any phrase, and are blanked before the first level.
 """
 
 from dataclasses import dataclass
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import Lexicon, keywords_by_position, tokens
+from groundswell.plans.joins import sifted
 from groundswell.plans.ranking import first_per_key
 from groundswell.plans.reuse import materialize, materialize_and_measure, union_all
 
@@ -40,27 +44,27 @@ def whole_phrases(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5, min_au
 
 def mine_phrases(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5, min_authors: int = 3) -> MinedPhrases:
     """The ``whole_phrases`` of ``posts``, and the texts that they are in."""
-    postings = materialize(
-        posts.groupBy(_wording("text").alias("wording"), "author_did")
-        .agg(F.count("*").alias("posts"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
-        .withColumn("text_id", _digest("wording"))
-    )
-    texts = materialize(_as_links(postings.groupBy("text_id", "wording").agg(F.sum("posts").alias("posts")), lexicon))
-    candidates = _candidates(texts, min_posts)
+    postings = materialize(posts.select(_wording("text").alias("wording"), "author_did", "created_at"))
+    texts = _with_links(postings.groupBy("wording").agg(F.count("*").alias("posts")), lexicon)
+    hashed = F.transform("links", lambda link: F.xxhash64(link))
+    texts = materialize(texts.select(_digest("wording").alias("text_id"), "posts", hashed.alias("links")))
+    postings = postings.withColumn("text_id", _digest("wording"))
+    candidates = _candidates(materialize(_without_rare_links(texts, min_posts)), min_posts)
     found = candidates.join(materialize(_closed(candidates, min_posts)), "phrase_id", "left_semi")
     places = materialize(found.groupBy("phrase_id", "length", "text_id").agg(F.min("start").alias("start")))
     reach = (
         places.join(postings, "text_id")
         .groupBy("phrase_id")
         .agg(
-            F.sum("posts").alias("posts"),
+            F.count("*").alias("posts"),
             F.count_distinct("author_did").alias("unique_authors"),
-            F.min("first").alias("first_seen"),
-            F.max("last").alias("last_seen"),
+            F.min("created_at").alias("first_seen"),
+            F.max("created_at").alias("last_seen"),
         )
         .where(F.col("unique_authors") >= min_authors)
     )
-    return MinedPhrases(_spelled_out(places, texts).join(reach, "phrase_id"), places.select("phrase_id", "text_id"))
+    phrases = _spelled_out(places, postings, lexicon).join(reach, "phrase_id")
+    return MinedPhrases(phrases, places.select("phrase_id", "text_id"))
 
 
 def text_id(text: str) -> Column:
@@ -72,8 +76,8 @@ def _wording(text: str) -> Column:
     return F.array_join(tokens(text), " ")
 
 
-def _as_links(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Put ``links`` in place of the ``wording``: its tokens from each keyword to the next, both included."""
+def _with_links(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add the ``links`` of the ``wording``: its tokens from each keyword to the next, both included."""
     places = F.transform(keywords_by_position("wording", lexicon), lambda word, i: F.when(word.isNotNull(), i + 1))
     links = F.zip_with(
         "places",
@@ -82,7 +86,30 @@ def _as_links(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
     # As the output of a generator, the two lists cannot be copied into the loop that reads them.
     lists = F.inline(F.array(F.struct(F.split("wording", " "), F.array_compact(places)))).alias("tokens", "places")
-    return texts.select("text_id", "posts", lists).select("text_id", "posts", F.array_compact(links).alias("links"))
+    return texts.select("*", lists).select(*texts.columns, F.array_compact(links).alias("links"))
+
+
+def _without_rare_links(texts: DataFrame, min_posts: int) -> DataFrame:
+    """Put null for nearly all ``links`` that are in fewer than ``min_posts``, and keep the texts with any left.
+
+    A text that has a link twice may hold a phrase twice, and gets its own id as ``repeater``.
+    """
+    held = texts.select("posts", F.explode(F.array_distinct("links")).alias("link"))
+    common = held.groupBy("link").agg(F.sum("posts").alias("posts")).where(F.col("posts") >= min_posts)
+
+    def after_gap(entry: Column, index: Column) -> Column:
+        gap = entry["start"] - F.coalesce(F.get("kept", index - 1)["start"] + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(None).cast("long"), gap), entry["link"])
+
+    repeater = F.when(F.size(F.array_distinct("kept.link")) < F.size("kept"), F.col("text_id")).alias("repeater")
+    # The generator keeps the sorting of a text's links from being copied into the loop that reads them.
+    return (
+        sifted(texts.select("text_id", "posts", F.posexplode("links").alias("start", "link")), common, "link")
+        .groupBy("text_id", "posts")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "link"))).alias("kept"))
+        .select("text_id", "posts", F.explode(F.array("kept")).alias("kept"))
+        .select("text_id", "posts", repeater, F.flatten(F.transform("kept", after_gap)).alias("links"))
+    )
 
 
 def _candidates(texts: DataFrame, min_posts: int) -> DataFrame:
@@ -90,26 +117,30 @@ def _candidates(texts: DataFrame, min_posts: int) -> DataFrame:
     level = texts.withColumns({"blocks": F.col("links"), "starts": F.transform("links", lambda _, index: index)})
     span, stretches = 1, []
     while True:
-        level = _with_promising_starts(level, min_posts)
         second_halves = F.slice("blocks", span + 1, F.size("blocks"))
-        doubled = F.zip_with("blocks", second_halves, lambda one, other: F.md5(F.concat(one, F.lit("|"), other)))
+        doubled = F.zip_with("blocks", second_halves, _joined)
+        may_grow = F.exists("starts", lambda start: F.get("blocks", start + span).isNotNull())
         level, measured = materialize_and_measure(
-            level.withColumn("doubled", F.array_compact(doubled)), may_grow=F.count_if(F.size("doubled") > 0)
+            _with_promising_starts(level, min_posts).withColumn("may_grow", may_grow), growing=F.count_if("may_grow")
         )
         stretches.append(_stretches(level, span))
-        if not measured["may_grow"]:
+        if not measured["growing"]:
             return union_all(stretches)
-        level, span = level.withColumn("blocks", F.col("doubled")), 2 * span
+        level, span = level.where("may_grow").withColumn("blocks", doubled), 2 * span
 
 
 def _with_promising_starts(level: DataFrame, min_posts: int) -> DataFrame:
     """Keep the ``starts`` whose block is in enough posts and not always after the same link, and texts with any."""
-    before = F.xxhash64(F.get("links", F.col("start") - 1)).alias("before")
-    starts = _each_start(level).select("text_id", "posts", "start", "block", before)
-    is_free = (F.min("start") == 0) | (F.min("least") != F.max("greatest"))
+    starts = _each_start(level).withColumn("before", F.get("links", F.col("start") - 1))
+    is_free = F.bool_or("opens") | (F.min("least") != F.max("greatest"))
     promising = materialize(
-        starts.groupBy("block", "text_id", "posts")
-        .agg(F.min("start").alias("start"), F.min("before").alias("least"), F.max("before").alias("greatest"))
+        starts.groupBy("block", "repeater")
+        .agg(
+            _posts_once(),
+            F.bool_or(F.col("before").isNull()).alias("opens"),
+            F.min("before").alias("least"),
+            F.max("before").alias("greatest"),
+        )
         .groupBy("block")
         .agg(((F.sum("posts") >= min_posts) & is_free).alias("is_promising"))
         .where("is_promising")
@@ -121,14 +152,16 @@ def _with_promising_starts(level: DataFrame, min_posts: int) -> DataFrame:
 def _stretches(level: DataFrame, span: int) -> DataFrame:
     """The phrases of ``span`` links or more, but fewer than twice that. Their first and last blocks identify them."""
     start, extra = F.col("start"), F.col("extra")
-    most = F.least(F.size("blocks") - 1 - start, F.lit(span - 1))
+    most, last_block = F.least(F.size("blocks") - 1 - start, F.lit(span - 1)), F.get("blocks", start + extra)
     return (
         _each_start(level)
         .withColumn("extra", F.explode(F.sequence(F.lit(0), most)))
+        .where(last_block.isNotNull())
         .select(
-            _digest(span + extra, "block", F.get("blocks", start + extra)).alias("phrase_id"),
+            F.xxhash64(span + extra, "block", last_block).alias("phrase_id"),
             (span + extra).alias("length"),
             "text_id",
+            "repeater",
             "posts",
             "start",
             F.get("links", start - 1).alias("before"),
@@ -142,9 +175,10 @@ def _closed(candidates: DataFrame, min_posts: int) -> DataFrame:
     sides = [F.when(F.col(side).isNotNull(), F.xxhash64(F.lit(side), side)) for side in ("before", "after")]
     is_alone, posts = F.col("neighbour") == _ALONE, F.col("posts")
     return (
-        candidates.select("phrase_id", "text_id", "posts", F.explode(F.array(F.lit(_ALONE), *sides)).alias("neighbour"))
-        .dropna()
-        .distinct()
+        candidates.withColumn("neighbour", F.explode(F.array(F.lit(_ALONE), *sides)))
+        .dropna(subset="neighbour")
+        .groupBy("phrase_id", "neighbour", "repeater")
+        .agg(_posts_once())
         .groupBy("phrase_id", "neighbour")
         .agg(F.sum("posts").alias("posts"))
         .where(posts >= min_posts)
@@ -155,18 +189,28 @@ def _closed(candidates: DataFrame, min_posts: int) -> DataFrame:
     )
 
 
-def _spelled_out(places: DataFrame, texts: DataFrame) -> DataFrame:
+def _spelled_out(places: DataFrame, postings: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The text of each phrase, from one of its ``places``. Each link repeats the last keyword of the one before."""
     links = F.slice("links", F.col("start") + 1, F.col("length"))
     phrase = F.regexp_replace(F.array_join(links, "|"), r"\|[^ ]+", "")
-    examples = first_per_key(places, ["phrase_id"], ["text_id"]).join(texts, "text_id")
+    examples = materialize(first_per_key(places, ["phrase_id"], ["text_id"]))
+    texts = _with_links(sifted(postings, examples, "text_id").select("text_id", "wording").distinct(), lexicon)
     words = F.size(F.split("phrase", " ")).cast("long")
-    return examples.select("phrase_id", phrase.alias("phrase")).withColumn("words", words)
+    return examples.join(texts, "text_id").select("phrase_id", phrase.alias("phrase")).withColumn("words", words)
 
 
 def _each_start(level: DataFrame) -> DataFrame:
-    starts = level.withColumn("start", F.explode_outer("starts")).where(F.col("start") < F.size("blocks"))
-    return starts.withColumn("block", F.get("blocks", "start"))
+    starts = level.withColumn("start", F.explode_outer("starts"))
+    return starts.withColumn("block", F.get("blocks", "start")).where(F.col("block").isNotNull())
+
+
+def _posts_once() -> Column:
+    """The ``posts`` of a group by ``repeater``: its rows are either all of one text, or each of another."""
+    return F.when(F.col("repeater").isNull(), F.sum("posts")).otherwise(F.max("posts")).alias("posts")
+
+
+def _joined(one: Column, other: Column) -> Column:
+    return F.when(one.isNotNull() & other.isNotNull(), F.xxhash64(one, other))
 
 
 def _digest(*parts: Column | str) -> Column:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from groundswell import TrendRules
+from groundswell.operators import phrases
 from groundswell.operators.phrases import mine_phrases, whole_phrases
 from groundswell.operators.slogans import slogan_chart, with_slogans
 from groundswell.operators.spellings import canonical_forms, with_canonical_terms
@@ -58,6 +59,15 @@ def test_overlapping_and_repeating_phrases_equal_brute_force(spark):
     assert tuples_of(whole_phrases(make(spark, rows), LEXICON)) == list(phrases_by_brute_force(rows))
 
 
+def test_texts_of_rare_links_are_left_out_before_the_levels(spark, monkeypatch):
+    candidates, mined = phrases._candidates, []
+    monkeypatch.setattr(phrases, "_candidates", lambda texts, n: mined.append(texts.count()) or candidates(texts, n))
+    rows = [post(f"own{n} more{n} own{n} more{n}") for n in range(200)]
+    rows += [post(f"lead{n} red green gap{n} green the blue", at(n), f"a{n}") for n in range(5)]
+    found = tuples_of(whole_phrases(make(spark, rows), LEXICON), "phrase", "posts")
+    assert found == [("green the blue", 5), ("red green", 5)] and mined == [5]
+
+
 def test_canonical_forms_of_short_and_very_long_keywords_equal_brute_force(spark):
     draw = random.Random(9)
     posts = {"".join(draw.choices("aé𝐛", [5, 2, 1], k=draw.randint(4, 7))): 10 ** draw.randrange(4) for _ in range(500)}
