@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.operators.trends import posts_behind
-from groundswell.plans.reuse import materialize
+from groundswell.plans.reuse import materialize, materialize_in_small_tasks
 from groundswell.settings import Windows
 
 _ALERT = ["window_start", "keyword", "rank"]
+_SUBJECT = ["is_account", "subject"]
 
 
 def trend_engagement(alerts: DataFrame, posts: DataFrame, reactions: DataFrame, windows: Windows) -> DataFrame:
@@ -17,31 +18,52 @@ def trend_engagement(alerts: DataFrame, posts: DataFrame, reactions: DataFrame,
     post or an account. Repeats count once. Accounts are grouped on before they are counted, so a viral post
     or a famous author is spread over all tasks.
     """
-    kind, subject = F.col("kind"), ["is_account", "subject"]
+    numbered = alerts.select(*_ALERT).distinct().orderBy(*_ALERT).withColumn("alert", F.monotonically_increasing_id())
+    numbered = materialize(numbered)
+    spans = materialize(alerts.select(*_ALERT, "window_end").join(numbered, _ALERT))
     subjects = materialize(
-        posts_behind(alerts.select(*_ALERT, "window_end"), posts, windows.slide)
-        .select(*_ALERT, F.posexplode(F.array("uri", "author_did")).alias(*subject))
+        posts_behind(spans, posts, windows.slide)
+        .select("alert", F.posexplode(F.array("uri", "author_did")).alias(*_SUBJECT))
         .distinct()
     )
+    kind = F.col("kind")
     reactions = materialize(reactions.select("did", "kind", "subject").distinct())
-    received = (
-        reactions.withColumn("is_account", (kind == "follow").cast("int"))
-        .join(subjects, subject)
-        .groupBy(*_ALERT, "did")
-        .agg(*(F.count_if(kind == name).alias(f"{name}s") for name in ("like", "repost", "follow")))
-        .groupBy(*_ALERT)
-        .agg(
-            F.sum("likes").alias("likes"),
-            F.sum("reposts").alias("reposts"),
-            F.count_if(F.col("likes") + F.col("reposts") > 0).alias("engaged_accounts"),
-            F.count_if(F.col("follows") > 0).alias("audience"),
-        )
+    reactions = reactions.withColumn("is_account", (kind == "follow").cast("int"))
+    received = reactions.groupBy(*_SUBJECT).agg(*(F.count_if(kind == name).alias(name) for name in ("like", "repost")))
+    totals = (
+        subjects.where(F.col("is_account") == 0)
+        .join(received, _SUBJECT, "left")
+        .groupBy("alert")
+        .agg(F.count("*").alias("posts"), F.sum("like").alias("likes"), F.sum("repost").alias("reposts"))
     )
+    accounts = _reacting_accounts(reactions.where(kind.isin("like", "repost", "follow")), subjects)
     most_engaging = Window.partitionBy("window_start").orderBy(F.desc("engaged_accounts"), "rank")
     return (
-        subjects.groupBy(*_ALERT)
-        .agg(F.count_if(F.col("is_account") == 0).alias("posts"))
-        .join(received, _ALERT, "left")
+        numbered.join(totals, "alert")
+        .join(accounts, "alert", "left")
+        .drop("alert")
         .fillna(0)
         .withColumn("engagement_rank", F.row_number().over(most_engaging).cast("long"))
     )
+
+
+def _reacting_accounts(reactions: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Each ``alert``'s distinct ``engaged_accounts`` and ``audience``.
+
+    A busy author is behind most alerts, so each follower meets them 64 at a time, as the bits of one number.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("alert") % 64).cast("int"))
+    sets = subjects.groupBy(*_SUBJECT, F.shiftright("alert", 6).alias("block")).agg(F.bit_or(bit).alias("bits"))
+    return materialize_in_small_tasks(
+        reactions.join(materialize(sets), _SUBJECT)
+        .repartition("did", "block")
+        .groupBy("did", "block", "is_account")
+        .agg(F.bit_or("bits").alias("bits"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("bits", "place") == 1)
+        .groupBy((F.col("block") * 64 + F.col("place")).alias("alert"))
+        .agg(
+            F.count_if(F.col("is_account") == 0).alias("engaged_accounts"),
+            F.count_if(F.col("is_account") == 1).alias("audience"),
+        )
+    )
