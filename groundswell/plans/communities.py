@@ -58,8 +58,10 @@ def _move_nodes(links: DataFrame, total: float, min_gain: float) -> DataFrame |
     alone = links.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("strength"), F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inner")
     )
-    links = links.where(~is_loop)
-    start = kept = _assess(links, materialize(alone.withColumn("community", F.col("node"))), total)
+    alone = materialize(alone.withColumn("community", F.col("node")))
+    strengths = alone.select(F.col("node").alias("source"), "strength").hint("shuffle_hash")
+    links = materialize(links.where(~is_loop).join(strengths, "source"))
+    start = kept = _assess(links, alone, total)
     # If all moved at once, neighbours would swap places for ever. So half do, and fewer after a failure.
     share = 1 / 2
     for sweep in itertools.count():
@@ -76,27 +78,30 @@ def _move_nodes(links: DataFrame, total: float, min_gain: float) -> DataFrame |
 
 
 def _assess(links: DataFrame, placed: DataFrame, total: float) -> _Placement:
-    """Measure a placement, and let every node choose its best community, in one pass."""
-    volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
-    staying = placed.select("node", "community", F.lit(0).alias("weight"))
-    is_home = F.col("community") == F.col("home")
+    """Measure a placement, and let every node choose its best community, in one pass.
+
+    Each join of the links shuffles them or broadcasts all nodes, so there is just one: ``links`` bring their source's
+    ``strength`` along, and get a community and its volume together.
+    """
+    volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume")).hint("shuffle_hash")
+    placed = materialize(join_summary(placed.select("node", "strength", "inner", "community"), volumes, ["community"]))
+    # Only the row for staying at home has ``inner``.
+    is_home = F.col("own_inner").isNotNull()
     others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
     surplus = (F.col("weight") - F.col("strength") / total * others) / total
-    options = (
-        relabel(links, "target", placed.select("node", "community"))
-        .toDF("node", "community", "weight")
-        .unionByName(staying)
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"))
-        .join(placed.select("node", "strength", "inner", F.col("community").alias("home")), "node")
-    )
     nodes, measured = materialize_and_measure(
-        join_summary(options, volumes, ["community"])
-        .groupBy("node", "strength", "inner", "home")
+        links.join(placed.select(F.col("node").alias("target"), "community", "volume"), "target")
+        .withColumnRenamed("source", "node")
+        .unionByName(placed.withColumn("weight", F.lit(0)), allowMissingColumns=True)
+        .groupBy("node", "strength", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.max("inner").alias("own_inner"))
+        .groupBy("node", "strength")
         .agg(
             F.max_by("community", F.struct(surplus, is_home, "community")).alias("choice"),
             F.max(surplus).alias("at_best"),
             F.max(F.when(is_home, surplus)).alias("at_home"),
+            F.max(F.when(is_home, F.col("community"))).alias("home"),
+            F.max("own_inner").alias("inner"),
         )
         .withColumnRenamed("home", "community"),
         modularity=F.sum(F.col("at_home") + F.col("inner") / total - F.pow(F.col("strength") / total, 2)),

@@ -5,12 +5,13 @@ import numpy as np
 import pytest
 
 from groundswell.operators.conversations import author_communities, thread_roots
-from groundswell.plans import graphs
+from groundswell.plans import communities, graphs
 from groundswell.plans.communities import find_communities
 from groundswell.queries import social
 from groundswell.schemas import LONG, STRING, record
 from tests.builders import make, post
 from tests.compare import rows_of, sql_rows, tuples_of
+from tests.test_plans import plan_of
 
 EDGE = record(source=LONG, target=LONG, weight=LONG)
 
@@ -98,3 +99,16 @@ def test_modularity_never_falls_and_ends_at_that_of_the_communities_returned(spa
     inside = sum(weight for source, target, weight in edges if found[source] == found[target]) / total
     assert reported == sorted(reported) and reported[-1] > 0.4
     assert reported[-1] == pytest.approx(inside - sum(volume**2 for volume in volumes.values()))
+
+
+def test_a_sweep_joins_the_links_only_once(spark, monkeypatch):
+    measure, plans = communities.materialize_and_measure, []
+
+    def planned(rows, **measures):
+        plans.append(plan_of(rows))
+        return measure(rows, **measures)
+
+    monkeypatch.setattr(communities, "materialize_and_measure", planned)
+    found = dict(tuples_of(find_communities(spark.createDataFrame([(1, 2, 1), (3, 4, 1)], EDGE))))
+    assert found[1] == found[2] != found[3] == found[4]
+    assert max(plan.count("Join type:") for plan in plans) == 1
