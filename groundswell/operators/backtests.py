@@ -15,6 +15,7 @@ from groundswell.operators.trends import (
     is_rising,
     is_warmed_up,
     pane_counts,
+    panes_by_arrival,
     posts_behind,
     provisional_trends,
     rank_trends,
@@ -102,10 +103,12 @@ def sweep_graces(
     if not grace_minutes or min(grace_minutes) < 0:
         raise ValueError("there must be a grace to try, and none can be negative")
     graces, key = sorted(set(grace_minutes)), ["grace_minutes", "window_start", "keyword"]
+    panes = panes_by_arrival(posts, rules, arrived_at, [minutes * MINUTE for minutes in graces])
 
     def raised_after(minutes: int) -> DataFrame:
-        alerts = provisional_trends(posts, rules, arrived_at, minutes * MINUTE).withColumnRenamed("rank", "early")
-        return alerts.withColumn("grace_minutes", F.lit(minutes).cast("long")).select(*key, "early")
+        alerts = provisional_trends(posts, rules, arrived_at, minutes * MINUTE, panes=panes)
+        alerts = alerts.withColumn("grace_minutes", F.lit(minutes).cast("long"))
+        return alerts.select(*key, F.col("rank").alias("early"))
 
     early = union_all(run_together(posts.sparkSession, *(partial(raised_after, minutes) for minutes in graces)))
     final = detect_trends(posts, rules).select(_combinations(grace_minutes=graces), *key[1:], "rank")

@@ -4,6 +4,7 @@ The operators take posts with a ``terms`` list (see ``operators.terms``), so the
 trending keywords, phrases, hashtags and accounts, in batch and in the streaming services.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.scores import confidence_score, growth_rate
-from groundswell.functions.times import during, floor_time, micros_between, shift, step_number
+from groundswell.functions.times import during, floor_time, micros, micros_between, shift, step_number
 from groundswell.operators.terms import each_term
 from groundswell.plans.ranking import top_k
 from groundswell.plans.reuse import cached, materialize
@@ -35,15 +36,35 @@ def detect_trends(
 
 
 def provisional_trends(
-    posts: DataFrame, rules: TrendRules, arrived_at: str, grace: timedelta, starting: Period | None = None
+    posts: DataFrame,
+    rules: TrendRules,
+    arrived_at: str,
+    grace: timedelta,
+    starting: Period | None = None,
+    panes: DataFrame | None = None,
 ) -> DataFrame:
     """The alerts that each window had ``grace`` after its end, from just the posts that had arrived before then.
 
     A post that misses one window's deadline still counts for later windows, also as part of their previous one.
+    Calls for several graces can share the ``panes`` of ``panes_by_arrival``, instead of each counting the posts.
     """
     slide = rules.windows.slide
-    first_window = shift(floor_time(shift(arrived_at, -grace - rules.windows.size), slide), slide)
-    return _detect(posts.withColumn("first_window", first_window), rules, (), starting, counted_from="first_window")
+    first_window = {"first_window": shift(floor_time(shift(arrived_at, -grace - rules.windows.size), slide), slide)}
+    panes = None if panes is None else panes.withColumns(first_window)
+    return _detect(posts.withColumns(first_window), rules, (), starting, "first_window", panes)
+
+
+def panes_by_arrival(posts: DataFrame, rules: TrendRules, arrived_at: str, graces: Sequence[timedelta]) -> DataFrame:
+    """The pane counts that can play a part in an alert, with arrivals told apart as finely as ``graces`` need.
+
+    No grace may be negative, so whatever arrives before its pane ends is in time for every window.
+    """
+    slide = rules.windows.slide
+    step = timedelta(microseconds=math.gcd(*map(micros, [slide, *graces])))
+    arrival = F.greatest(floor_time(arrived_at, step), shift(floor_time("created_at", slide), slide - step))
+    panes = pane_counts(posts.withColumn("_arrival", arrival), slide, ["_arrival"])
+    relevant = _gathered(panes, rules.windows, (), rules.min_frequency)
+    return materialize(relevant.select(*panes.columns).withColumnRenamed("_arrival", arrived_at))
 
 
 def calibrated_trends(posts: DataFrame, discoveries: DataFrame, rules: TrendRules) -> DataFrame:
@@ -186,10 +207,16 @@ def trends_from_counts(counts: DataFrame, rules: TrendRules) -> DataFrame:
 
 
 def _detect(
-    posts: DataFrame, rules: TrendRules, by: Sequence[str], starting: Period | None, counted_from: str | None = None
+    posts: DataFrame,
+    rules: TrendRules,
+    by: Sequence[str],
+    starting: Period | None,
+    counted_from: str | None = None,
+    panes: DataFrame | None = None,
 ) -> DataFrame:
     pane = rules.windows.slide
-    panes = pane_counts(posts, pane, [*by, counted_from] if counted_from else by)
+    if panes is None:
+        panes = pane_counts(posts, pane, [*by, counted_from] if counted_from else by)
     growth = term_growth(panes, rules.windows, by, rules.min_frequency, counted_from)
     rising = growth.where(is_rising(rules) & is_warmed_up(rules))
     if starting is not None:

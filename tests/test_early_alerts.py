@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from groundswell import TrendRules
 from groundswell.operators.backtests import sweep_graces
 from groundswell.operators.posts import live_posts
-from groundswell.operators.trends import detect_trends, provisional_trends
+from groundswell.operators.trends import detect_trends, pane_counts, panes_by_arrival, provisional_trends
 from groundswell.schemas import ALERT, MESSAGE
 from groundswell.settings import MINUTE, Windows
 from groundswell.sources.messages import REJECTED_MESSAGE
@@ -90,3 +90,16 @@ def test_alerts_are_raised_on_time_and_settled_once_across_stops_and_a_crash(spa
     published = dict(tuples_of(topic.read(), "msg_offset", "msg_value"))
     assert sorted(json.loads(value)["status"] for value in published.values()) == statuses
     assert tuples_of(quarantine.read(), "status") == [("late",), *[("missing_required",)] * 2, ("out_of_order",)]
+
+
+def test_all_graces_share_one_count_of_the_posts(spark, monkeypatch):
+    rows = [post("rain", at(n / 4), f"a{n}", ingested_at=at(n / 4 + n % 9 * 1.5 - 1)) for n in range(60)]
+    posts, rules, graces = with_terms(spark, rows), TrendRules(), [0 * MINUTE, 1.5 * MINUTE]
+    panes = panes_by_arrival(posts, rules, "ingested_at", graces)
+    for grace in graces:
+        alone = provisional_trends(posts, rules, "ingested_at", grace)
+        assert_same_rows(provisional_trends(posts, rules, "ingested_at", grace, panes=panes), alone)
+
+    calls = []
+    monkeypatch.setattr("groundswell.operators.trends.pane_counts", lambda *args: calls.append(1) or pane_counts(*args))
+    assert sweep_graces(posts, rules, "ingested_at", [0, 1, 5]).count() == 3 and len(calls) == 2
