@@ -9,7 +9,7 @@ from groundswell.operators.counts import KEYWORD
 from groundswell.operators.terms import each_term, with_phrase_terms, with_spellings
 from groundswell.plans.joins import join_summary
 from groundswell.plans.ranking import top_k
-from groundswell.plans.reuse import materialize
+from groundswell.plans.reuse import materialize, materialize_in_small_tasks
 from groundswell.settings import HOUR
 
 
@@ -70,4 +70,5 @@ def stop_word_candidates(posts: DataFrame, top: int = 50, min_authors: int = 3)
         )
         .where(F.col("unique_authors") >= min_authors)
     )
-    return top_k(usage, ["language"], [F.desc("active_hours"), F.desc("unique_authors"), KEYWORD], top)
+    order = [F.desc("active_hours"), F.desc("unique_authors"), KEYWORD]
+    return materialize_in_small_tasks(top_k(usage, ["language"], order, top))
