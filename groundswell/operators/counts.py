@@ -17,14 +17,16 @@ KEYWORD = "normalized_keyword"
 def keyword_counts(occurrences: DataFrame, windows: Windows) -> DataFrame:
     """A window count per keyword and window: occurrences, exact distinct authors and one spelling.
 
-    Occurrences are counted per pane and author, so a hot keyword is spread over all tasks. Panes are copied
-    into windows only once each author's own are together, and those copies are never shuffled.
+    Occurrences are shuffled once, by keyword and author, so a hot keyword is spread over all tasks. They are
+    counted per pane there, and only then copied into windows, so those copies are never shuffled.
     """
     key = ["_hash", KEYWORD, "window_start"]
     pane = floor_time("created_at", windows.slide).alias("pane_start")
-    panes = occurrences.groupBy(KEYWORD, "keyword", pane, "author_did").count()
+    # Most words are written as they are normalized, and need not cross the shuffle twice.
+    uses = occurrences.select(KEYWORD, F.nullif("keyword", KEYWORD).alias("keyword"), pane, "author_did")
+    panes = uses.repartition(KEYWORD, "author_did").groupBy(*uses.columns).count()
     return (
-        in_windows(panes.repartition(KEYWORD, "author_did"), "pane_start", windows)
+        in_windows(panes.withColumn("keyword", F.coalesce("keyword", KEYWORD)), "pane_start", windows)
         .withColumn("_hash", sort_prefix(KEYWORD, "window_start"))
         .groupBy(*key, "author_did")
         .agg(F.sum("count").alias("count"), F.min("keyword").alias("keyword"))

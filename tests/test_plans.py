@@ -101,6 +101,11 @@ def test_occurrences_are_hash_aggregated_by_pane_before_they_are_copied_into_win
     assert "HashAggregate" in first and "window_start" not in first
 
 
+def test_window_counts_shuffle_each_authors_keywords_once(spark, sample_dir):
+    steps = plan_of(counts.keyword_window_counts(spark, sample_dir)).split("\n\n")[1:]
+    assert sum(all(part in step for part in ("Exchange", "normalized_keyword", "author_did")) for step in steps) == 1
+
+
 def test_the_dictionary_and_the_evidence_for_alerts_take_one_pass(spark, sample_dir):
     assert plan_of(text.keyword_dictionary(spark, sample_dir)).count("regexp_extract_all(") == 1
     assert plan_of(detect_trends(keyword_posts(spark, sample_dir), RULES)).count("regexp_extract_all(") == 1
