@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.text import tokens
 from groundswell.functions.times import step_number
 from groundswell.models.quality import report_quality
-from groundswell.plans.reuse import materialize
+from groundswell.plans.reuse import materialize_in_small_tasks
 from groundswell.settings import DAY, HOUR, MINUTE
 from groundswell.sources.files import Files
 
@@ -87,7 +87,7 @@ def account_habits(posts: DataFrame) -> DataFrame:
 
 def score_automation(posts: DataFrame, folder: str) -> DataFrame:
     """Each author's habits, ``automation_score`` and ``is_automated``. The model is saved in the new ``folder``."""
-    accounts = materialize(account_habits(posts))
+    accounts = materialize_in_small_tasks(account_habits(posts))
     mixture, outcome = fit_mixture(accounts)
     report_quality(posts.sparkSession, folder, outcome)
     saved = {name: kind._asdict() for name, kind in mixture.items()}

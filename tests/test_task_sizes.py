@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from groundswell.models.automation import score_automation
 from groundswell.operators.vocabulary import stop_word_candidates
 from groundswell.session import session_settings
 from tests.builders import at, post, with_terms
@@ -24,3 +25,9 @@ def test_stop_word_candidates_take_as_many_tasks_as_their_posts_call_for(spark,
     posts, observation = watched
     assert len(stop_word_candidates(posts).collect()) == 2
     assert observation.get["tasks"] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_habits_take_as_many_tasks_as_their_posts_call_for(spark, watched, tmp_path):
+    posts, observation = watched
+    assert score_automation(posts, str(tmp_path)).count() == 50
+    assert observation.get["tasks"] > int(spark.conf.get("spark.sql.shuffle.partitions"))
