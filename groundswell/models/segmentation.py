@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import WORD, prose
-from groundswell.plans.reuse import materialize, materialize_and_measure
+from groundswell.plans.reuse import materialize, materialize_and_measure, small_tasks
 from groundswell.schemas import DOUBLE, LONG, STRING, STRINGS, record
 
 # Send the Viterbi search along with the job, so that executors need no copy of this package.
@@ -51,7 +51,8 @@ def learn_vocabulary(
         raise ValueError("longest_word must be at least 1, and rounds cannot be negative")
     clauses = materialize(occurrences.groupBy("clause").agg(F.length(F.bin(F.count("*"))).alias("weight")))
     is_word = (F.length("word") == 1) | (F.col("entropy") >= min_entropy)
-    vocabulary = _priced(branching_entropies(clauses, longest_word).where(is_word))
+    with small_tasks(clauses.sparkSession):
+        vocabulary = _priced(branching_entropies(clauses, longest_word).where(is_word))
     for _ in range(rounds):
         used = _with_words(clauses, vocabulary, longest_word).select(F.explode("words").alias("word"), "weight")
         vocabulary = _priced(used.groupBy("word").agg(F.sum("weight").alias("uses")))
@@ -80,16 +81,19 @@ def with_spaced_text(posts: DataFrame, split: DataFrame) -> DataFrame:
 def branching_entropies(clauses: DataFrame, longest_word: int) -> DataFrame:
     """Each substring ``word`` of the weighted ``clauses``, its ``uses``, and the lesser ``entropy`` of its two sides.
 
-    The edge of a clause counts as another neighbour each time, since anything might have stood there.
+    The edge of a clause counts as another neighbour each time, since anything might have stood there. A substring
+    crosses the shuffles with both its neighbours, and the two sides are counted apart only after them.
     """
     weight, total = F.col("weight"), F.sum("weight")
     sameness = F.sum(F.when(F.col("neighbour") != " ", weight * F.ln(weight)).otherwise(0.0)) / total
     return (
         _substrings(clauses, longest_word)
+        .groupBy("word", "before", "after")
+        .agg(total.alias("weight"))
+        .repartition("word")
         .select("word", "weight", F.posexplode(F.array("before", "after")).alias("side", "neighbour"))
         .groupBy("word", "side", "neighbour")
         .agg(total.alias("weight"))
-        .repartition("word")
         .groupBy("word", "side")
         .agg(total.alias("uses"), F.round(F.ln(total) - sameness, 9).alias("entropy"))
         .groupBy("word")

@@ -16,6 +16,7 @@ from groundswell.operators.trends import detect_trends
 from groundswell.queries import text
 from tests.builders import LEXICON, at, make, post
 from tests.compare import tuples_of
+from tests.test_plans import plan_of
 
 
 def least_cost_by_search(clause, costs):
@@ -84,3 +85,11 @@ def test_words_that_often_stand_alone_in_the_sample_are_found_inside_longer_clau
     found = [word in splits[clause] for word in known for clause in splits if word in clause]
     assert len(known) >= 10 and sum(splits[word] == [word] for word in known) >= 0.9 * len(known)
     assert sum(found) >= 0.85 * len(found)
+
+
+def test_a_substring_is_not_shuffled_once_for_each_side(spark):
+    clauses = spark.createDataFrame([("あかい", 1), ("うかい", 1), ("あかえ", 2)], "clause string, weight int")
+    entropies = segmentation.branching_entropies(clauses, 2)
+    assert not any("side#" in step for step in plan_of(entropies).split("\n\n")[1:] if "Exchange" in step)
+    found = {word: (uses, entropy) for word, uses, entropy in tuples_of(entropies)}
+    assert found["か"] == (4, pytest.approx(math.log(4) - 0.75 * math.log(3)))
