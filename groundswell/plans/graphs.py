@@ -82,7 +82,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
     edges = materialize(edges.select("source", "target", "weight"))
-    nodes = materialize(_node_weights(edges))
+    # The steps shuffle every node many times, so a short number stands in for its name.
+    named = _node_weights(edges).withColumnRenamed("node", "name")
+    nodes = materialize(named.withColumn("node", F.when(F.col("name").isNotNull(), F.monotonically_increasing_id())))
+    for end in ("target", "source"):
+        numbers = nodes.select(F.col("name").alias(end), "node")
+        edges = edges.join(numbers, end, "left").drop(end).withColumnRenamed("node", end)
     flows = materialize(_flows(edges, nodes))
     scores = nodes.select("node", "shards", F.lit(1.0).alias("score"))
     base = 1 - damping
@@ -97,8 +102,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
             mean=F.coalesce(F.avg("score"), F.lit(1.0)),
         )
         if step["rise"] - step["fall"] <= tolerance * (base - step["rise"]):
-            scaled = scores.select("node", (F.col("score") / step["mean"]).alias("score"))
-            return scaled.join(nodes.select("node", "in_weight", "out_weight"), "node")
+            scaled = scores.select("node", (F.col("score") / step["mean"]).alias("score")).join(nodes, "node")
+            return scaled.select(F.col("name").alias("node"), "score", "in_weight", "out_weight")
         # Moving the base to the level that the scores already have removes the slowest part of the error.
         base -= step["drift"]
 

@@ -52,6 +52,20 @@ def test_page_rank_with_a_sharded_hub_a_trap_and_dead_ends(spark, monkeypatch):
     assert dict(tuples_of(scores, "node", "score")) == pytest.approx(solved_page_rank(edges), rel=0.005)
 
 
+def test_page_rank_steps_carry_no_names(spark, monkeypatch):
+    step, kinds = graphs._rank_step, set()
+
+    def watched(scores, flows, *settings):
+        kinds.update(kind for _, kind in scores.dtypes + flows.dtypes)
+        return step(scores, flows, *settings)
+
+    monkeypatch.setattr(graphs, "_rank_step", watched)
+    edges = [("a", "b", 2), ("b", "c", 1), ("a", "c", 1), ("d", "a", 3)]
+    ranks = graphs.page_rank(spark.createDataFrame(edges, "source string, target string, weight long"))
+    assert dict(tuples_of(ranks, "node", "score")) == pytest.approx(solved_page_rank(edges), rel=0.005)
+    assert "string" not in kinds
+
+
 def test_influence_solves_the_page_rank_equations(spark, awkward_dir):
     graph = f"SELECT source_did, target_did, weight FROM ({social.INTERACTION_EDGES_SQL})"
     edges = [tuple(row.values()) for row in sql_rows(awkward_dir, graph)]
