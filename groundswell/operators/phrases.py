@@ -42,14 +42,19 @@ def whole_phrases(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5, min_au
     return mine_phrases(posts, lexicon, min_posts, min_authors).phrases.drop("phrase_id")
 
 
-def mine_phrases(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5, min_authors: int = 3) -> MinedPhrases:
-    """The ``whole_phrases`` of ``posts``, and the texts that they are in."""
+def mine_phrases(
+    posts: DataFrame, lexicon: Lexicon, min_posts: int = 5, min_authors: int = 3, along: DataFrame | None = None
+) -> MinedPhrases:
+    """The ``whole_phrases`` of ``posts``, and the texts that they are in.
+
+    With ``along``, a ``link`` column of values from ``with_link_ids``, the search need not follow any other link.
+    Each whole phrase made of those links is found, with its figures over all posts. Others may come in pieces.
+    """
     postings = materialize(posts.select(_wording("text").alias("wording"), "author_did", "created_at"))
     texts = _with_links(postings.groupBy("wording").agg(F.count("*").alias("posts")), lexicon)
-    hashed = F.transform("links", lambda link: F.xxhash64(link))
-    texts = materialize(texts.select(_digest("wording").alias("text_id"), "posts", hashed.alias("links")))
+    texts = materialize(texts.select(_digest("wording").alias("text_id"), "posts", _link_ids()))
     postings = postings.withColumn("text_id", _digest("wording"))
-    candidates = _candidates(materialize(_without_rare_links(texts, min_posts)), min_posts)
+    candidates = _candidates(materialize(_without_rare_links(texts, min_posts, along)), min_posts)
     found = candidates.join(materialize(_closed(candidates, min_posts)), "phrase_id", "left_semi")
     places = materialize(found.groupBy("phrase_id", "length", "text_id").agg(F.min("start").alias("start")))
     reach = (
@@ -72,6 +77,15 @@ def text_id(text: str) -> Column:
     return _digest(_wording(text))
 
 
+def with_link_ids(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add ``links``: the id of each link of the ``text``, in order."""
+    return _with_links(posts.withColumn("wording", _wording("text")), lexicon).select(*posts.columns, _link_ids())
+
+
+def _link_ids() -> Column:
+    return F.transform("links", lambda link: F.xxhash64(link)).alias("links")
+
+
 def _wording(text: str) -> Column:
     return F.array_join(tokens(text), " ")
 
@@ -89,12 +103,14 @@ def _with_links(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return texts.select("*", lists).select(*texts.columns, F.array_compact(links).alias("links"))
 
 
-def _without_rare_links(texts: DataFrame, min_posts: int) -> DataFrame:
+def _without_rare_links(texts: DataFrame, min_posts: int, along: DataFrame | None) -> DataFrame:
     """Put null for nearly all ``links`` that are in fewer than ``min_posts``, and keep the texts with any left.
 
-    A text that has a link twice may hold a phrase twice, and gets its own id as ``repeater``.
+    A text that has a link twice may hold a phrase twice, and gets its own id as ``repeater``. If ``along`` is given,
+    the links that it lacks count as rare.
     """
     held = texts.select("posts", F.explode(F.array_distinct("links")).alias("link"))
+    held = held if along is None else sifted(held, along, "link")
     common = held.groupBy("link").agg(F.sum("posts").alias("posts")).where(F.col("posts") >= min_posts)
 
     def after_gap(entry: Column, index: Column) -> Column:

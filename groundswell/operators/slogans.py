@@ -5,14 +5,52 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.operators.phrases import MinedPhrases, text_id
+from groundswell.functions.text import Lexicon
+from groundswell.functions.times import floor_time, shift
+from groundswell.operators.phrases import MinedPhrases, text_id, with_link_ids
+from groundswell.operators.terms import each_term
 from groundswell.operators.trends import posts_behind
-from groundswell.plans.joins import join_summary
+from groundswell.plans.joins import join_summary, sifted
 from groundswell.plans.ranking import first_per_key
-from groundswell.plans.reuse import materialize
+from groundswell.plans.reuse import materialize, materialize_in_small_tasks
+from groundswell.plans.windows import for_each_step
 
 _ALERT = ["window_start", "keyword"]
 
+_POSTS_PER_SHARD = 20_000
+_ROUNDING = 1e-6
+
+
+def slogan_links(
+    alerts: DataFrame, posts: DataFrame, lexicon: Lexicon, pane: timedelta, min_share: float = 0.5
+) -> DataFrame:
+    """Every ``link`` that ``min_share`` of some alert's posts hold, and a few others.
+
+    Phrases mined ``along`` these give ``with_slogans`` the same result for that share as all phrases do: each link of
+    a slogan is in as many of the alert's posts, and so is any link that would show it to be a mere fragment.
+
+    A large alert is counted in shards. What has that share of its posts has it in at least one of them.
+    """
+    use, group = ["keyword", "pane_start"], [*_ALERT, "shard"]
+    alerts = alerts.select(*_ALERT, "window_end", F.ceil(F.col("frequency") / _POSTS_PER_SHARD).alias("shards"))
+    panes = for_each_step(alerts, "pane_start", F.col("window_start"), shift("window_end", -pane), pane)
+    uses = each_term(posts, once_per_post=True).withColumn("pane_start", floor_time("created_at", pane))
+    # Where the alerts are too many to broadcast, the sieve keeps a text from being shuffled with each of its words.
+    uses = with_link_ids(sifted(uses.select(*use, "uri", "text"), panes, *use), lexicon)
+    # Every post holds the null link, which thereby counts the posts of its shard.
+    return materialize_in_small_tasks(
+        uses.join(panes, use)
+        .withColumn("shard", F.pmod(F.xxhash64("uri"), "shards"))
+        .repartition(*group)
+        .select(*group, F.explode(F.array_append(F.array_distinct("links"), F.lit(None).cast("long"))).alias("link"))
+        .groupBy(*group, "link")
+        .count()
+        .withColumn("total", F.max("count").over(Window.partitionBy(*group)))
+        .where(F.col("link").isNotNull() & (F.col("count") + _ROUNDING >= min_share * F.col("total")))
+        .select("link")
+        .distinct()
+    )
+
 
 def with_slogans(
     alerts: DataFrame, posts: DataFrame, mined: MinedPhrases, pane: timedelta, min_share: float = 0.5

@@ -28,13 +28,13 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(known, list(keys), "left_anti").select(*rows.columns)
 
 
-def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sifted(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """All ``rows`` whose ``key`` is in ``wanted``, and a few others, without a shuffle of ``rows``.
 
     The keys are broadcast as a Bloom filter of at most a million 64-bit words. The more keys there are, the more
     other rows pass, so this only thins out the input of an exact step.
     """
-    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    hashed, one = F.xxhash64(*key), F.lit(1).cast("long")
     word = F.shiftrightunsigned(hashed, 64 - _SIEVE_WORD_BITS)
     places = (F.shiftright(hashed, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6))
     first, second = (F.call_function("shiftleft", one, place) for place in places)

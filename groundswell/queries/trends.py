@@ -84,8 +84,9 @@ def slogan_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend chart with the alerts for the words of one recurring phrase merged under that phrase."""
     with cached(keyword_posts(spark, data_dir).select(*TERM_COLUMNS, "text")) as posts:
         alerts = materialize(trends.detect_trends(posts.drop("text"), RULES).drop("sample_posts"))
-        mined = phrases.mine_phrases(posts, stored_lexicon(spark, data_dir))
-        return slogans.slogan_chart(slogans.with_slogans(alerts, posts, mined, RULES.windows.slide))
+        lexicon, pane = stored_lexicon(spark, data_dir), RULES.windows.slide
+        mined = phrases.mine_phrases(posts, lexicon, along=slogans.slogan_links(alerts, posts, lexicon, pane))
+        return slogans.slogan_chart(slogans.with_slogans(alerts, posts, mined, pane))
 
 
 SLOGAN_TRENDS_SQL = f"""

@@ -7,9 +7,10 @@ from itertools import combinations
 from groundswell import TrendRules
 from groundswell.operators import phrases
 from groundswell.operators.phrases import mine_phrases, whole_phrases
-from groundswell.operators.slogans import slogan_chart, with_slogans
+from groundswell.operators.slogans import slogan_chart, slogan_links, with_slogans
 from groundswell.operators.spellings import canonical_forms, with_canonical_terms
 from groundswell.operators.trends import detect_trends
+from groundswell.plans.reuse import materialize
 from tests.builders import LEXICON, at, crowd, make, post, with_terms
 from tests.compare import tuples_of
 
@@ -104,3 +105,16 @@ def test_the_words_of_a_slogan_are_one_trend_unless_they_are_mostly_used_without
     chart = tuples_of(slogan_chart(alerts), "window_start", "rank", "headline", "keywords", "frequency")
     expected = [(1, "water", ["water"], 13), (2, slogan, ["bread", "clean", "fresh"], 12), (3, "comet", ["comet"], 5)]
     assert chart == [(start, *row) for start in (at(-5), at(0)) for row in expected]
+
+
+def test_mining_along_the_links_of_alerts_skips_everyday_phrases_and_finds_the_same_slogans(spark, monkeypatch):
+    monkeypatch.setattr("groundswell.operators.slogans._POSTS_PER_SHARD", 4)
+    texts = ["comet over town"] * 3 + ["comet"] * 3 + ["clean the water now"] * 4 + ["clean the water"] * 5
+    rows = [post(text, at(1), f"a{n}") for n, text in enumerate(texts)]
+    rows += [post(text, at(60 * n), f"b{n}") for n in range(1, 7) for text in ("good morning", "comet over town")]
+    posts, pane = materialize(with_terms(spark, rows)), TrendRules().windows.slide
+    alerts = materialize(detect_trends(posts, TrendRules()))
+    mined = mine_phrases(posts, LEXICON, along=slogan_links(alerts, posts, LEXICON, pane))
+    assert tuples_of(mined.phrases, "phrase", "posts") == [("clean the water", 9), ("comet over town", 9)]
+    expected = [("clean", "clean the water"), ("comet", "comet over town"), ("water", "clean the water")]
+    assert tuples_of(with_slogans(alerts, posts, mined, pane), "keyword", "slogan") == sorted(2 * expected)
