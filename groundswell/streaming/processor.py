@@ -12,7 +12,7 @@ from groundswell.operators.posts import timeliness
 from groundswell.operators.terms import spelled_occurrences, with_spellings
 from groundswell.operators.trends import alert_number, detect_trends
 from groundswell.operators.validation import OK, OUT_OF_ORDER, validate_alerts
-from groundswell.plans.reuse import cached, computed_once
+from groundswell.plans.reuse import cached, computed_once, materialize
 from groundswell.schemas import ALERT, COUNT, LAKE_ALERT, REQUIRED_POST_FIELDS
 from groundswell.session import run_together
 from groundswell.settings import Lateness, Period, TrendRules
@@ -100,7 +100,8 @@ def processor_service(
             return detected
 
     def write_windows(batch: DataFrame, load: Load) -> dict[str, int]:
-        closed = buffer.release(batch, load)
+        # A task that descends from the batch reports the metrics of the whole streaming plan; one on files does not.
+        closed = buffer.release(materialize(batch), load)
         texts = wording.spaced(closed.posts.select(*REQUIRED_POST_FIELDS))
         with cached(wording.respelled(with_spellings(texts, lexicon, rules.longest_phrase).drop("text"))) as tokenized:
             counts = counts_of(spelled_occurrences(tokenized), rules.windows, closed.starting)
