@@ -49,6 +49,8 @@ def notification_service(
     last_pauses = LatestRows(stored, ["keyword"], [F.desc("emitted_at"), F.desc("alerts")])
 
     def notify(batch: DataFrame, load: Load) -> None:
+        # Alerts are few and are read by many steps, none of which should need a task for every state partition.
+        batch = materialize(batch.hint("rebalance"))
         resumed = last_pauses.look_up(batch)
         alerts = batch.withColumns({"alerts": F.lit(1), "is_new": F.lit(True)}).unionByName(
             resumed.select(*_PAUSE.names, F.lit(False).alias("is_new"))

@@ -33,3 +33,11 @@ def test_the_processor_stores_released_posts_before_its_many_steps(spark, tmp_pa
     files = files_read_by(monkeypatch, tables.posts, "append")
     processor_service(messages, topic, tables, f"{tmp_path}/checkpoint", LEXICON).drain()
     assert files and all(files) and tables.posts.read().count() == 1
+
+
+def test_the_notifier_gathers_its_alerts_from_the_state_partitions(spark, tmp_path, monkeypatch):
+    records = stream_of(spark, tmp_path, [alert_record(f"word{n}") for n in range(9)], ALERT_RECORD, "emitted_at")
+    sent = Table(spark, f"{tmp_path}/sent", notifications.NOTIFICATION)
+    files = files_read_by(monkeypatch, notifications, "_pauses")
+    notifications.notification_service(records, sent, f"{tmp_path}/checkpoint").catch_up()
+    assert files == [1] and sent.read().count() == 9
