@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.text import Lexicon
 from groundswell.operators.posts import enrich_posts
 from groundswell.operators.validation import MALFORMED, MISSING_REQUIRED, OK, conform_posts
-from groundswell.plans.reuse import cached
+from groundswell.plans.reuse import materialize
 from groundswell.session import run_together
 from groundswell.settings import HOUR
 from groundswell.sources.feed import POST_COLLECTION, SKIPPED, is_rejected_frame, parse_frames
@@ -41,12 +41,12 @@ def producer_service(
 
     def publish(parsed: DataFrame, load: Load) -> None:
         posts = enrich_posts(conform_posts(parsed.where(F.col("status") == OK), "raise"), lexicon)
-        with cached(encode_posts(posts, "frame_seq", "relayed_at")) as messages:
-            run_together(
-                parsed.sparkSession,
-                lambda: topic.publish(messages, load),
-                lambda: quarantine.append(parsed.where(is_rejected_frame()), load),
-            )
+        # A topic may read twice. Over a cache, each of those tasks would report the whole streaming plan's metrics.
+        run_together(
+            parsed.sparkSession,
+            lambda: topic.publish(materialize(encode_posts(posts, "frame_seq", "relayed_at")), load),
+            lambda: quarantine.append(parsed.where(is_rejected_frame()), load),
+        )
 
     # Unreadable lines have no number, so only their text tells them apart.
     frames = frames.withColumn("unnumbered", F.when(F.col("frame_seq").isNull(), F.col("payload")))

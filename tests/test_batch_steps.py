@@ -41,3 +41,11 @@ def test_the_notifier_gathers_its_alerts_from_the_state_partitions(spark, tmp_pa
     files = files_read_by(monkeypatch, notifications, "_pauses")
     notifications.notification_service(records, sent, f"{tmp_path}/checkpoint").catch_up()
     assert files == [1] and sent.read().count() == 9
+
+
+def test_the_producer_stores_its_messages_before_the_topic_orders_them(spark, tmp_path, monkeypatch):
+    frames = stream_of(spark, tmp_path, [change("rain"), change("snow")], FRAME, "relayed_at")
+    topic, quarantine = FolderTopic(spark, f"{tmp_path}/topic"), Table(spark, f"{tmp_path}/bad", REJECTED_FRAME)
+    files = files_read_by(monkeypatch, topic, "publish")
+    producer_service(frames, topic, quarantine, f"{tmp_path}/checkpoint", LEXICON).catch_up()
+    assert files and all(files) and topic.read().count() == 2
