@@ -81,10 +81,13 @@ def processor_service(
     judged = computed_once(judge_messages(progress.observed(messages) if progress else messages, lateness), *POSITION)
     posts = with_closing_watermark(judged.where(is_ok).select(*CONSUMED_POST.names), delay, checkpoint)
     buffer = WindowBuffer(posts, TOPIC_ORDER, checkpoint, rules.windows, lookback=rules.windows.size)
+
+    def quarantine(rows: DataFrame, load: Load) -> None:
+        # Rejects are few and are read twice, so they are first gathered from the batch's many partitions.
+        tables.quarantine.append_unseen(materialize(rows.replace(OK, OUT_OF_ORDER, "status").hint("rebalance")), load)
+
     rejected = SideOutput(
-        judged.select(*REJECTED_MESSAGE.names, "created_at"),
-        F.when(is_ok, buffer.deadline),
-        lambda rows, load: tables.quarantine.append_unseen(rows.replace(OK, OUT_OF_ORDER, "status"), load),
+        judged.select(*REJECTED_MESSAGE.names, "created_at"), F.when(is_ok, buffer.deadline), quarantine
     )
 
     def write_alerts(tokenized: DataFrame, starting: Period, load: Load) -> int:

@@ -49,3 +49,12 @@ def test_the_producer_stores_its_messages_before_the_topic_orders_them(spark, tm
     files = files_read_by(monkeypatch, topic, "publish")
     producer_service(frames, topic, quarantine, f"{tmp_path}/checkpoint", LEXICON).catch_up()
     assert files and all(files) and topic.read().count() == 2
+
+
+def test_the_processor_gathers_its_rejects_before_it_looks_them_up(spark, tmp_path, monkeypatch):
+    # These messages are made up for the test, and broken on purpose.
+    messages = stream_of(spark, tmp_path, [message(b"{") for _ in range(9)], MESSAGE, "appended_at")
+    topic, tables = FolderTopic(spark, f"{tmp_path}/topic"), ProcessorTables.under(spark, f"{tmp_path}/lake")
+    files = files_read_by(monkeypatch, tables.quarantine, "append_unseen")
+    processor_service(messages, topic, tables, f"{tmp_path}/checkpoint", LEXICON).catch_up()
+    assert files == [1] and tables.quarantine.read().count() == 9
