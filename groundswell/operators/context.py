@@ -90,7 +90,7 @@ def community_spread(alerts: DataFrame, posts: DataFrame, communities: DataFrame
         .distinct()
     )
     return (
-        authors.join(communities, "did", "left")
+        authors.join(communities.hint("shuffle_hash"), "did", "left")
         .groupBy(*_ALERT, "community")
         .count()
         .groupBy(*_ALERT)

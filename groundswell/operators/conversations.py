@@ -95,7 +95,7 @@ def author_communities(edges: DataFrame) -> DataFrame:
     ``inside_share`` is the part of the account's interactions that stay in its community.
     """
     graph = materialize(as_graph(edges))
-    members = materialize(find_communities(graph))
+    members = materialize(find_communities(graph)).hint("shuffle_hash")
     accounts = materialize(
         relabel(both_directions(graph), "target", members)
         .join(members.toDF("source", "number"), "source")

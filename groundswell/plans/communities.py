@@ -7,19 +7,24 @@ explains, so a hub that everyone addresses does not pull the whole graph into on
 
 import itertools
 import logging
+import math
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.plans.graphs import both_directions, relabel
 from groundswell.plans.joins import join_summary
-from groundswell.plans.reuse import materialize, materialize_and_measure
+from groundswell.plans.reuse import cached, materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
 _ROUNDING = 1e-12
 _LOTS = 1 << 40
+_MIN_LINKS_PER_TASK = 20_000
+_MAX_LINKS_PER_TASK = 1_000_000
 
 
 class _Placement(NamedTuple):
@@ -43,6 +48,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     members = edges.select(F.col("source").alias("node")).distinct().withColumn("community", F.xxhash64("node"))
     links = _summed(edges.withColumns({end: F.xxhash64(end) for end in ("source", "target")}))
     while sums["all"] and (labels := _move_nodes(links, float(sums["all"]), min_gain)) is not None:
+        labels = labels.hint("shuffle_hash")
         members = relabel(members, "community", labels)
         links = _summed(relabel(relabel(links, "source", labels), "target", labels))
     return members
@@ -56,12 +62,26 @@ def _move_nodes(links: DataFrame, total: float, min_gain: float) -> DataFrame |
     """The (``node``, ``community``) pairs after starting from one community per node; None if that was good enough."""
     is_loop = F.col("source") == F.col("target")
     alone = links.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("strength"), F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inner")
+        F.sum("weight").alias("strength"),
+        F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inner"),
+        F.count("*").alias("degree"),
     )
-    alone = materialize(alone.withColumn("community", F.col("node")))
+    # Each hub has links enough to fill a task, so there are fewer hubs than tasks.
+    hubs = F.collect_list(F.when(F.col("degree") > _MAX_LINKS_PER_TASK, F.col("node")))
+    alone, found = materialize_and_measure(alone.withColumn("community", F.col("node")), all=F.sum("degree"), hubs=hubs)
     strengths = alone.select(F.col("node").alias("source"), "strength").hint("shuffle_hash")
-    links = materialize(links.where(~is_loop).join(strengths, "source"))
-    start = kept = _assess(links, alone, total)
+    busy_cores = min(links.sparkSession.sparkContext.defaultParallelism, math.ceil(found["all"] / _MIN_LINKS_PER_TASK))
+    tasks = max(busy_cores, math.ceil(found["all"] / _MAX_LINKS_PER_TASK))
+    shards = F.when(F.col("target").isin(list(found["hubs"])), tasks).otherwise(1)
+    links = links.where(~is_loop).join(strengths, "source").withColumn("shard", F.pmod(F.hash("source"), shards))
+    with cached(materialize(links).repartition(tasks, "target", "shard")) as links:
+        # The planner learns how a cache is partitioned only once it is filled.
+        links.count()
+        return _sweep(partial(_assess, links, shards, total), alone, min_gain)
+
+
+def _sweep(assess: Callable[[DataFrame], _Placement], alone: DataFrame, min_gain: float) -> DataFrame | None:
+    start = kept = assess(alone)
     # If all moved at once, neighbours would swap places for ever. So half do, and fewer after a failure.
     share = 1 / 2
     for sweep in itertools.count():
@@ -69,7 +89,7 @@ def _move_nodes(links: DataFrame, total: float, min_gain: float) -> DataFrame |
             return None if kept is start else kept.nodes.select("node", "community")
         is_drawn = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(_LOTS)) < share * _LOTS
         moved = kept.nodes.withColumn("community", F.when(is_drawn, F.col("choice")).otherwise(F.col("community")))
-        trial = _assess(links, moved, total)
+        trial = assess(moved)
         if trial.modularity > kept.modularity + _ROUNDING:
             kept, share = trial, 1 / 2
             log.info("modularity is %.4f", kept.modularity)
@@ -77,20 +97,23 @@ def _move_nodes(links: DataFrame, total: float, min_gain: float) -> DataFrame |
             share /= 2
 
 
-def _assess(links: DataFrame, placed: DataFrame, total: float) -> _Placement:
+def _assess(links: DataFrame, shards: Column, total: float, placed: DataFrame) -> _Placement:
     """Measure a placement, and let every node choose its best community, in one pass.
 
-    Each join of the links shuffles them or broadcasts all nodes, so there is just one: ``links`` bring their source's
-    ``strength`` along, and get a community and its volume together.
+    A broadcast would collect all nodes in one place at every sweep. Instead the ``links`` stay in their partitions,
+    and a node is sent to each of the ``shards`` that the links to it lie in. There is just one such join: links bring
+    their source's ``strength`` along, and get a community and its volume together.
     """
     volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume")).hint("shuffle_hash")
     placed = materialize(join_summary(placed.select("node", "strength", "inner", "community"), volumes, ["community"]))
+    shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+    targets = placed.select(F.col("node").alias("target"), "community", "volume").select("*", shard)
     # Only the row for staying at home has ``inner``.
     is_home = F.col("own_inner").isNotNull()
     others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
     surplus = (F.col("weight") - F.col("strength") / total * others) / total
     nodes, measured = materialize_and_measure(
-        links.join(placed.select(F.col("node").alias("target"), "community", "volume"), "target")
+        links.join(targets.hint("shuffle_hash"), ["target", "shard"])
         .withColumnRenamed("source", "node")
         .unionByName(placed.withColumn("weight", F.lit(0)), allowMissingColumns=True)
         .groupBy("node", "strength", "community", "volume")

@@ -126,3 +126,18 @@ def test_a_sweep_joins_the_links_only_once(spark, monkeypatch):
     found = dict(tuples_of(find_communities(spark.createDataFrame([(1, 2, 1), (3, 4, 1)], EDGE))))
     assert found[1] == found[2] != found[3] == found[4]
     assert max(plan.count("Join type:") for plan in plans) == 1
+
+
+def test_sweeps_broadcast_no_nodes_and_spread_the_links_of_a_hub(spark, monkeypatch):
+    measure, plans = communities.materialize_and_measure, []
+
+    def planned(rows, **measures):
+        plans.append(plan_of(rows))
+        return measure(rows, **measures)
+
+    monkeypatch.setattr(communities, "materialize_and_measure", planned)
+    monkeypatch.setattr(communities, "_MAX_LINKS_PER_TASK", 3)
+    stars = [(hub + leaf, hub, 1) for hub in (0, 10) for leaf in range(1, 5)]
+    found = dict(tuples_of(find_communities(spark.createDataFrame(stars, EDGE))))
+    assert all(found[leaf] == found[hub] for leaf, hub, _ in stars) and found[0] != found[10]
+    assert not any("BroadcastExchange" in plan for plan in plans)
