@@ -39,7 +39,9 @@ class Replay:
         slices = max(math.ceil(size / (most_partitions * MAX_ROWS_PER_PARTITION)), 2 if stops is None else 1)
         self.cuts = sorted({*self._even_cuts(slices), *(stops or ())})
         per_slice = size // (len(self.cuts) + 1)
-        useful = max(self.spark.sparkContext.defaultParallelism, math.ceil(per_slice / _FULL_PARTITION_ROWS))
+        # A multiple of the cores, so that none stands idle during the last tasks of each step.
+        cores = self.spark.sparkContext.defaultParallelism
+        useful = cores * max(math.ceil(per_slice / (cores * _FULL_PARTITION_ROWS)), 1)
         self.partitions = min(most_partitions, useful, per_slice // _MIN_ROWS_PER_PARTITION + 1)
 
     def stream(self) -> DataFrame:

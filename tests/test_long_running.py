@@ -177,3 +177,10 @@ def test_a_replay_takes_more_partitions_than_cores_only_when_they_are_full(spark
     cores = spark.sparkContext.defaultParallelism
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(50 * cores)}):
         assert [partitions(rows) for rows in (10, 50_000 * cores, 300_000 * cores)] == [1, cores, 3 * cores]
+
+
+def test_a_replay_takes_partitions_that_keep_all_cores_busy_to_the_end(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    capture = spark.range(130_000 * cores).selectExpr("timestamp_seconds(id) AS arrived_at")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(50 * cores)}):
+        assert Replay(capture, "arrived_at", str(tmp_path), stops=[]).partitions == 2 * cores
