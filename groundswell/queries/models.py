@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groundswell.models import automation, forecast, languages, persistence, shapes, similarity, topics
 from groundswell.operators.terms import TERM_COLUMNS
 from groundswell.operators.trends import detect_trends
-from groundswell.plans.reuse import cached, materialize
+from groundswell.plans.reuse import cached, materialize, small_tasks
 from groundswell.queries.common import RULES, WEEK, keyword_posts, stored_posts
 from groundswell.session import work_folder
 from groundswell.settings import DAY
@@ -56,4 +56,5 @@ def trends_without_automation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword trends that remain when the accounts that behave like automation are left out."""
     automated = materialize(automated_author_scores(spark, data_dir).where("is_automated").select("author_did"))
     with cached(keyword_posts(spark, data_dir).join(automated, "author_did", "anti").select(*TERM_COLUMNS)) as posts:
-        return materialize(detect_trends(posts, RULES))
+        with small_tasks(spark):
+            return materialize(detect_trends(posts, RULES))

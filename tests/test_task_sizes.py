@@ -5,9 +5,11 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from groundswell.models.automation import score_automation
+from groundswell.operators import trends
 from groundswell.operators.vocabulary import stop_word_candidates
+from groundswell.queries import models
 from groundswell.session import session_settings
-from tests.builders import at, post, with_terms
+from tests.builders import at, crowd, post, with_terms, write_inputs
 
 
 @pytest.fixture
@@ -31,3 +33,20 @@ def test_habits_take_as_many_tasks_as_their_posts_call_for(spark, watched, tmp_p
     posts, observation = watched
     assert score_automation(posts, str(tmp_path)).count() == 50
     assert observation.get["tasks"] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_trends_without_automation_are_scored_in_as_many_tasks_as_their_words_call_for(spark, tmp_path, monkeypatch):
+    term_growth, tasks = trends.term_growth, []
+
+    def watched_growth(*arguments):
+        growth = term_growth(*arguments)
+        tasks.append(growth.rdd.getNumPartitions())
+        return growth
+
+    monkeypatch.setattr("groundswell.plans.reuse._SMALL_TASK_BYTES", 2000)
+    monkeypatch.setattr(trends, "term_growth", watched_growth)
+    folder = write_inputs(tmp_path, posts=crowd(" ".join(f"word{number}" for number in range(600)), at(30)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+            assert models.trends_without_automation(spark, folder).count() == 20
+    assert tasks[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
