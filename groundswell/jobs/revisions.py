@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from groundswell.functions.text import Lexicon
 from groundswell.functions.times import floor_time, shift
 from groundswell.jobs.loads import POST_CHANGE, arrivals, post_changes
-from groundswell.operators.counts import keyword_counts
-from groundswell.operators.posts import LIVE_IDENTITY
-from groundswell.operators.terms import spelled_occurrences, with_spellings
-from groundswell.operators.trends import detect_trends
+from groundswell.operators.recounts import Revision, revised_counts
+from groundswell.operators.terms import with_spelled_terms, with_spellings
+from groundswell.operators.trends import count_growth, detect_trends
 from groundswell.operators.validation import validate_alerts, validate_counts
 from groundswell.plans.ranking import first_per_key
-from groundswell.plans.reuse import cached, materialize, short_lived_steps
+from groundswell.plans.reuse import materialize, short_lived_steps
 from groundswell.plans.windows import for_each_step, in_compared_windows
-from groundswell.schemas import ALERT, COUNT, DOUBLE, LONG, REQUIRED_POST_FIELDS, STRING, TIMESTAMP, record
-from groundswell.session import run_together
+from groundswell.schemas import ALERT, COUNT, DOUBLE, LONG, STRING, STRINGS, TIMESTAMP, record
+from groundswell.session import run_together, session_settings, unchosen
 from groundswell.settings import HOUR, TrendRules
 from groundswell.sources.keyed import BucketedTable, LatestRows
 from groundswell.sources.lake import HourlyTable, LakeTable
@@ -29,19 +28,30 @@ ALERT_CHANGE = record(record(load_start=TIMESTAMP, window_start=TIMESTAMP, keywo
 # The change that decides a uri. Its time is null after a delete.
 _DECISION = record(uri=STRING, frame_seq=LONG, created_at=TIMESTAMP)
 
+# A version is stored with its tokens, and with the name of the load that brought it.
+_VERSION = record(POST_CHANGE, spellings=STRINGS, keywords=STRINGS, load=STRING)
+_COUNTED = ("uri", "author_did", "created_at", "spellings", "keywords")
+
+# Late changes leave many tiny files. Weighed at Spark's 4 MB each, they would crowd the large ones into a few tasks.
+_LIGHT_FILES = {"spark.sql.files.openCostInBytes": str(64 << 10)}
+
 
 class RevisedTrends:
     """Tables under ``root`` of post ``versions``, the ``counts`` and ``alerts`` of those that exist, and a ``log``.
 
     A version lies under the hour of its own time, and so does the tombstone that withdraws it. A load therefore
-    recomputes only the windows that its changes touch, and reads the posts and rewrites the counts of only their
+    revises only the windows that its changes touch, and reads the posts and rewrites the counts of only their
     hours. Alerts are few, and lie under their dates.
+
+    On a busy feed that is nearly every earlier window. So a version is tokenized once, when it comes; counts are
+    corrected by what came and went, and keywords are ranked from them. Keep to one lexicon and one kind of window
+    for each ``root``.
     """
 
     def __init__(self, spark: SparkSession, root: str, lexicon: Lexicon, rules: TrendRules = TrendRules()) -> None:
         self.lexicon = lexicon
         self.rules = rules
-        self.versions = HourlyTable(spark, f"{root}/post_versions", POST_CHANGE, "created_at")
+        self.versions = HourlyTable(spark, f"{root}/post_versions", _VERSION, "created_at")
         self.counts = HourlyTable(spark, f"{root}/counts", COUNT, "window_start")
         self.alerts = LakeTable(spark, f"{root}/alerts", ALERT, "window_start")
         self.log = LakeTable(spark, f"{root}/alert_changes", ALERT_CHANGE, "load_start")
@@ -50,14 +60,17 @@ class RevisedTrends:
 
     def merge(self, frames: DataFrame, every: timedelta = 6 * HOUR, until: datetime | None = None) -> None:
         """Apply ``frames`` in loads of ``every``, each once. Loads that end after ``until`` wait for a later run."""
-        for start, rows in arrivals(frames, "relayed_at", every):
-            load = Load(f"{every} from {start}", 0)
+        spark = frames.sparkSession
+        loads = [(Load(f"{every} from {at}", 0), at, rows) for at, rows in arrivals(frames, "relayed_at", every)]
+        # A load that stopped midway is finished first, as the next one corrects the counts that it leaves.
+        for load, start, rows in sorted(loads, key=lambda entry: not self.versions.has_taken(entry[0])):
             if (until is None or start + every <= until) and not self._decisions.table.has_taken(load):
-                with short_lived_steps(frames.sparkSession):
+                with short_lived_steps(spark), session_settings(spark, unchosen(spark, _LIGHT_FILES)):
                     self._apply(rows, start, load)
 
     def _apply(self, frames: DataFrame, start: datetime, load: Load) -> None:
-        offered = materialize(first_per_key(post_changes(frames), ["uri"], [F.desc("frame_seq")]))
+        # The frames of one load lie together in a few files, so they are spread before the costly parsing.
+        offered = materialize(first_per_key(post_changes(frames.hint("rebalance")), ["uri"], [F.desc("frame_seq")]))
         changes = materialize(
             offered.join(self._decisions.look_up(offered).toDF("uri", "earlier_seq", "earlier_time"), "uri", "left")
             .where(F.col("earlier_seq").isNull() | (F.col("frame_seq") > F.col("earlier_seq")))
@@ -66,35 +79,47 @@ class RevisedTrends:
         versions = _versions_and_tombstones(changes)
         panes = versions.select(floor_time("created_at", self.rules.windows.slide).alias("pane_start"))
         touched = in_compared_windows(panes, "pane_start", self.rules.windows).select("window_start").distinct()
+        tokenized = with_spellings(versions, self.lexicon).withColumn("load", F.lit(load.writer))
         spark = frames.sparkSession
-        windows, _ = run_together(spark, lambda: materialize(touched), lambda: self.versions.append(versions, load))
-        with cached(self._existing_posts(windows)) as posts:
-            run_together(
-                spark, lambda: self._recount(posts, windows, load), lambda: self._detect(posts, windows, start, load)
-            )
+        windows, _ = run_together(spark, lambda: materialize(touched), lambda: self.versions.append(tokenized, load))
+        posts = self._revision(windows, load)
+        if not self.counts.has_taken(load):
+            self._recount(posts, windows, load)
+        self._detect(posts.existing, windows, start, load)
         # Decisions are committed last: a load that stopped midway must find the same changes again.
         self._decisions.update(changes, load)
 
-    def _existing_posts(self, windows: DataFrame) -> DataFrame:
-        """The tokenized posts of ``windows`` and of the windows that these are compared with."""
+    def _revision(self, windows: DataFrame, load: Load) -> Revision:
+        """What ``load`` did to the posts in the hours of ``windows`` and of those that they are compared with."""
         size, slide = self.rules.windows.size, self.rules.windows.slide
         first, last = shift("window_start", -size), shift("window_start", size - slide)
-        panes = for_each_step(windows, "pane_start", first, last, slide).select("pane_start")
-        hours = self.versions.partitions_of(panes.toDF("created_at"))
-        versions = self.versions.read(hours).withColumn("pane_start", floor_time("created_at", slide))
-        nearby = versions.join(panes, "pane_start", "left_semi")
-        existing = first_per_key(nearby, LIVE_IDENTITY, [F.desc("frame_seq")]).where(F.col("op") != "delete")
-        posts = existing.select(*REQUIRED_POST_FIELDS)
-        return with_spellings(posts, self.lexicon, self.rules.longest_phrase).drop("text")
-
-    def _recount(self, posts: DataFrame, windows: DataFrame, load: Load) -> None:
-        counts = keyword_counts(spelled_occurrences(posts), self.rules.windows)
-        touched = counts.join(windows, "window_start", "left_semi")
-        self.counts.replace_instants(validate_counts(touched, "raise"), windows, load)
+        hours = self.versions.partitions_of(for_each_step(windows, "created_at", first, last, slide))
+        stored = self.versions.read(hours).withColumn("uri_hash", F.xxhash64("uri"))
+        is_new, is_tombstone, version = F.col("load") == load.writer, F.col("op") == "delete", ["frame_seq", "uri_hash"]
+        tombstones = materialize(stored.where(is_tombstone).select(*version, "load"))
+        earlier = stored.where(~is_tombstone & ~is_new)
+        return Revision(
+            added=stored.where(~is_tombstone & is_new).select(*_COUNTED),
+            withdrawn=materialize(earlier.join(tombstones.where(is_new), version, "left_semi").select(*_COUNTED)),
+            kept=earlier.join(tombstones, version, "left_anti").select(*_COUNTED),
+        )
+
+    def _recount(self, posts: Revision, windows: DataFrame, load: Load) -> None:
+        hours = self.counts.partitions_of(windows)
+        counts = revised_counts(self.counts.read(hours), posts, windows, self.rules.windows)
+        self.counts.replace(validate_counts(counts, "raise"), hours, load)
+
+    def _stored_growth(self, windows: DataFrame) -> DataFrame:
+        compared = windows.union(windows.select(shift("window_start", -self.rules.windows.size)))
+        growth = count_growth(self.counts.read(self.counts.partitions_of(compared)))
+        return growth.join(windows, "window_start", "left_semi")
 
     def _detect(self, posts: DataFrame, windows: DataFrame, start: datetime, load: Load) -> None:
         before = self.alerts.read(self.alerts.partitions_of(windows)).join(windows, "window_start", "left_semi")
-        after = detect_trends(posts, self.rules).join(windows, "window_start", "left_semi")
+        # Phrases have no stored counts, so where they compete the growth has to come from the posts.
+        growth = self._stored_growth(windows) if self.rules.longest_phrase == 1 else None
+        posts = with_spelled_terms(posts, self.rules.longest_phrase)
+        after = detect_trends(posts, self.rules, growth=growth).join(windows, "window_start", "left_semi")
         after = materialize(validate_alerts(after, "raise"))
         # The log is committed first, while the alerts that it compares with are still there.
         self.log.append(_alert_changes(before, after).withColumn("load_start", F.lit(start)), load)
@@ -102,9 +127,8 @@ class RevisedTrends:
 
 
 def _versions_and_tombstones(changes: DataFrame) -> DataFrame:
-    """Each change's new version, and a tombstone at the earlier version's time unless the new one has that too."""
-    moved = changes.where(~F.col("earlier_time").eqNullSafe(F.col("created_at")))
-    tombstones = moved.selectExpr("uri", "frame_seq", "earlier_time AS created_at", "'delete' AS op")
+    """Each change's new version, and a tombstone with the number and time of the version that it withdraws."""
+    tombstones = changes.selectExpr("uri", "earlier_seq AS frame_seq", "earlier_time AS created_at", "'delete' AS op")
     return changes.unionByName(tombstones, allowMissingColumns=True).dropna(subset="created_at")
 
 

@@ -44,10 +44,15 @@ def with_spellings(posts: DataFrame, lexicon: Lexicon, longest_phrase: int = 1)
     return (
         posts.withColumn("spellings", lexicon.candidates(text.prose("text")))
         .withColumn("keywords", F.transform(normalized, lambda token: F.when(lexicon.accepts(token), token)))
-        .withColumn("terms", _runs(F.col("keywords"), range(1, longest_phrase + 1)))
+        .transform(with_spelled_terms, longest_phrase)
     )
 
 
+def with_spelled_terms(posts: DataFrame, longest_phrase: int = 1) -> DataFrame:
+    """The ``terms`` of posts that were stored with the ``keywords`` of ``with_spellings``."""
+    return posts.withColumn("terms", _runs(F.col("keywords"), range(1, longest_phrase + 1)))
+
+
 def spelled_occurrences(posts: DataFrame) -> DataFrame:
     """One row per keyword occurrence of posts ``with_spellings``, as written and normalized."""
     pairs = F.inline_outer(F.arrays_zip("spellings", "keywords")).alias("keyword", "normalized_keyword")

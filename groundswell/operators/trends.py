@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.scores import confidence_score, growth_rate
 from groundswell.functions.times import during, floor_time, micros, micros_between, shift, step_number
 from groundswell.operators.terms import each_term
-from groundswell.plans.ranking import top_k
+from groundswell.plans.ranking import smallest_values, sort_prefix, top_k
 from groundswell.plans.reuse import cached, materialize
 from groundswell.plans.windows import for_each_step, in_compared_windows, in_windows
 from groundswell.schemas import ALERT
@@ -22,7 +22,11 @@ from groundswell.settings import Period, TrendRules, Windows
 
 
 def detect_trends(
-    posts: DataFrame, rules: TrendRules, by: Sequence[str] = (), starting: Period | None = None
+    posts: DataFrame,
+    rules: TrendRules,
+    by: Sequence[str] = (),
+    starting: Period | None = None,
+    growth: DataFrame | None = None,
 ) -> DataFrame:
     """The ranked alerts of every window, separately for each value of the non-null columns ``by``.
 
@@ -31,8 +35,15 @@ def detect_trends(
     Exact author counts and example posts are costly, so they are computed last. A first pass shuffles
     only numbers and picks the few terms per window that can reach the top; a second looks up the posts
     behind those. The first pass runs at once, and ``posts`` is worth caching until the second is done.
+
+    A caller that keeps the window counts of ``posts`` can give their ``count_growth`` as ``growth``. The first pass
+    then reads no post, and the second only looks for examples.
     """
-    return _detect(posts, rules, by, starting)
+    if growth is None:
+        return _detect(posts, rules, by, starting)
+    trends = _rising(growth, rules, starting).where(F.col("unique_authors") >= rules.min_authors)
+    alerts = materialize(rank_trends(trends, rules.top, [*by, "window_start"]))
+    return _with_samples(alerts, posts, rules, by).select(*by, *ALERT.names)
 
 
 def provisional_trends(
@@ -123,6 +134,21 @@ def term_growth(
     )
 
 
+def count_growth(counts: DataFrame) -> DataFrame:
+    """Score ``keyword_counts`` against the adjacent earlier window, keeping their exact ``unique_authors``."""
+
+    def keyed(start: str, *figures: str) -> DataFrame:
+        rows = counts.selectExpr("normalized_keyword AS keyword", f"{start} AS window_start", *figures)
+        return rows.withColumn("_hash", sort_prefix("keyword", "window_start"))
+
+    return with_scores(
+        keyed("window_start", "window_end", "count AS frequency", "unique_authors")
+        .join(keyed("window_end", "count AS previous_frequency"), ["_hash", "keyword", "window_start"], "left")
+        .fillna({"previous_frequency": 0})
+        .drop("_hash")
+    )
+
+
 def with_scores(counts: DataFrame) -> DataFrame:
     """Add ``growth_rate`` and ``confidence_score`` from ``frequency`` and ``previous_frequency``."""
     current, previous = F.col("frequency"), F.col("previous_frequency")
@@ -218,16 +244,18 @@ def _detect(
     if panes is None:
         panes = pane_counts(posts, pane, [*by, counted_from] if counted_from else by)
     growth = term_growth(panes, rules.windows, by, rules.min_frequency, counted_from)
-    rising = growth.where(is_rising(rules) & is_warmed_up(rules))
-    if starting is not None:
-        rising = rising.where(during("window_start", starting))
-    finalists = _finalists(rising, rules, by)
+    finalists = _finalists(_rising(growth, rules, starting), rules, by)
     evidence = _behind(finalists, each_term(posts, once_per_post=True), pane, by).where(_is_counted(counted_from))
     trends = with_scores(_with_authors_and_samples(evidence, finalists.columns, rules.samples))
     trends = trends.where(F.col("unique_authors") >= rules.min_authors)
     return rank_trends(trends, rules.top, [*by, "window_start"]).select(*by, *ALERT.names)
 
 
+def _rising(growth: DataFrame, rules: TrendRules, starting: Period | None) -> DataFrame:
+    rising = growth.where(is_rising(rules) & is_warmed_up(rules))
+    return rising if starting is None else rising.where(during("window_start", starting))
+
+
 def _is_counted(counted_from: str | None) -> Column:
     return F.col("window_start") >= F.col(counted_from) if counted_from else F.lit(True)
 
@@ -264,6 +292,17 @@ def _finalists(rising: DataFrame, rules: TrendRules, by: Sequence[str]) -> DataF
         )
 
 
+def _with_samples(alerts: DataFrame, posts: DataFrame, rules: TrendRules, by: Sequence[str]) -> DataFrame:
+    """Each alert's ``sample_posts``. The uses of its keyword are trimmed per pane, before they multiply or shuffle."""
+    slide, pane = rules.windows.slide, [*by, "keyword", "pane_start"]
+    panes = for_each_step(alerts, "pane_start", F.col("window_start"), shift("window_end", -slide), slide)
+    uses = each_term(posts.withColumn("pane_start", floor_time("created_at", slide))).join(panes, pane, "left_semi")
+    hashed = uses.withColumn("_hash", sort_prefix(*pane))
+    smallest = smallest_values(hashed, ["_hash", *pane], "uri", rules.samples, "uris")
+    samples = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("uris")))), 1, rules.samples)
+    return smallest.join(panes, pane).groupBy(*alerts.columns).agg(samples.alias("sample_posts"))
+
+
 def _with_authors_and_samples(evidence: DataFrame, alert: Sequence[str], samples: int) -> DataFrame:
     """Each alert's ``unique_authors`` and ``sample_posts``, from one pass over the posts behind it.
 
